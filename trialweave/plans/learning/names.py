@@ -1,0 +1,171 @@
+"""Recognising a substance behind an unfamiliar name."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trialweave.functions.text import WHITE_SPACE, combination_key, numeric_id
+from trialweave.operators import learning
+from trialweave.operators.aliases import real_aliases, unresolved_names
+from trialweave.operators.cleaning import spelling_counts
+from trialweave.operators.dedupe import dedupe_keep_first
+from trialweave.operators.enrich import missing_names
+from trialweave.operators.graph import connected_components
+from trialweave.operators.identifiers import best_identifier
+from trialweave.operators.learning import steps_reached, tagged
+from trialweave.operators.similarity import edit_candidates, jaccard, trigrams
+from trialweave.operators.skew import skew_join
+from trialweave.plans.learning.labels import HOLD_OUT_EVERY, report_evaluation
+from trialweave.sources.tables import Tables
+from trialweave.workspace import checkpoint, materialize
+
+# Words that give a product's form, route or salt rather than its substance.
+FORMULATION_WORDS = (
+    "capsule", "capsules", "cream", "depot", "gel", "hydrochloride", "infusion", "inhaled", "injection",
+    "intravenous", "lipid complex", "liposomal", "mesylate", "nasal", "oral", "sodium", "solution", "spray",
+    "sulfate", "tablet", "tablets", "topical",
+)
+DOSE_UNITS = ("%", "g", "iu", "mcg", "mg", "ml", "units", "µg")
+
+# A misspelling has at most one edit for this many characters.
+CHARACTERS_PER_EDIT = 4
+
+
+def learn_name_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from past corrections how names get misspelt, and match unresolved names to catalog compounds.
+
+    Catalog spellings close to a name are its candidates. Corrections show what a true match looks like, and
+    compounds that merely resemble one another show a false one. Rules whose wrong name has a length
+    divisible by five are held out; the accuracy on them is published as ``evaluation`` in ``output_dir``.
+    """
+    tables = Tables(spark, data_dir)
+    compounds = tables.compounds.select(F.col("compound_name").alias("drug")).distinct()
+    rules = tables.corrections.select(F.col("wrong_name").alias("drug"), F.col("right_name").alias("answer"))
+    examples = skew_join(rules.join(compounds, "drug", "left_anti"), compounds.toDF("answer"), "answer", "left_semi")
+    examples = examples.withColumn("held_out", F.length("drug") % HOLD_OUT_EVERY == 0)
+    unresolved = unresolved_names(spelling_counts(tables.trials, tables.corrections), tables.compounds)
+    known = examples.union(compounds.select("drug", "drug", F.lit(False)))
+    names = known.join(unresolved, "drug", "full").fillna({"held_out": False})
+    names = materialize(names.withColumn("name", combination_key("drug")))
+
+    owners = real_aliases(tables.compounds).groupBy(combination_key("spelling").alias("match"), "compound_name")
+    owners = owners.agg(F.bool_and(F.col("spelling") != F.col("compound_name")).alias("by_alias"))
+    # Of a spelling's owners only the first could win a tie, so the others need not be scored.
+    owners = materialize(dedupe_keep_first(owners, ["match"], ["by_alias", *_conventional_first()]))
+    near = edit_candidates(names.select("name").distinct(), owners.select("match"))
+    candidates = checkpoint(skew_join(names, skew_join(near, owners, "match"), "name").withColumn("tokens", _differences()))
+
+    is_catalogued, is_right = F.col("drug") == F.col("answer"), F.lower("compound_name") == F.lower("answer")
+    training = candidates.where(F.col("answer").isNotNull() & ~F.col("held_out") & ~(is_catalogued & is_right))
+    is_asked = F.col("held_out") | F.col("n_mentions").isNotNull()
+    scored = learning.score(training.withColumn("label", is_right), candidates.where(is_asked), penalty=0.001)
+    best = dedupe_keep_first(
+        scored.select("drug", "score", "by_alias", "compound_name"), ["drug"], [-F.col("score"), "by_alias", "compound_name"]
+    )
+    matches = checkpoint(names.where(is_asked).join(best, "drug", "left").fillna({"score": 0.0}))
+    held_out = matches.where("held_out").select(F.col("answer").alias("label"), F.col("compound_name").alias("predicted"))
+    report_evaluation(learning.accuracy(held_out, None).drop("baseline_accuracy"), output_dir)
+    return matches.select("drug", "held_out", "compound_name", F.col("score").alias("confidence"))
+
+
+def cluster_missing_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the missing names that denote one substance, so that curators add each substance once.
+
+    Names belong together if they agree without case, dose and formulation, if the registry gives them one
+    identifier, or if one is a misspelling of the other. Each name gets its group's most mentioned spelling
+    as ``cluster_name``, and a ``compound_name`` if the group turns out to be catalogued under another name.
+    """
+    tables = Tables(spark, data_dir)
+    missing = missing_names(tables.trials, tables.compounds, tables.corrections, tables.ignored_names)
+    missing = materialize(missing.withColumn("core", _core(F.col("drug"))))
+    cores = materialize(_known_cores(missing, tables))
+
+    # Node names start with their kind, and the least node of a group is a compound if it has one.
+    node = F.concat(F.lit("name:"), "core")
+    anchors = F.array(F.concat(F.lit("compound:"), "owner"), F.concat(F.lit("id:"), "number"))
+    misspelt = _misspellings(cores).select(node, F.concat(F.lit("name:"), "match"))
+    roots = connected_components(cores.select(node.alias("a"), F.explode(anchors).alias("b")).union(misspelt))
+
+    members = skew_join(missing.withColumn("node", node), roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    clusters = members.groupBy("root").agg(
+        F.min_by("drug", F.struct(-F.col("n_mentions"), F.length("drug"), "drug")).alias("cluster_name"),
+        F.count("*").alias("cluster_size"),
+        F.sum("n_mentions").alias("cluster_mentions"),
+    )
+    catalogued = F.when(F.col("root").startswith("compound:"), F.substr("root", F.lit(len("compound:") + 1)))
+    return skew_join(members, clusters, "root").select(
+        "drug", "n_mentions", "cluster_name", "cluster_size", "cluster_mentions", catalogued.alias("compound_name")
+    )
+
+
+def _conventional_first() -> list[Column]:
+    """Of names that differ in case only, prefer one in mixed case, and then the least."""
+    name = F.col("compound_name")
+    return [(name == F.upper(name)) | (name == F.lower(name)), name]
+
+
+def _digits(name: str) -> Column:
+    return F.regexp_replace(name, "[^0-9]", "")
+
+
+def _differences() -> Column:
+    """Tokens that say how ``name`` differs from ``match``. Sorting the letters undoes swaps."""
+    letters = [F.array_join(F.sort_array(F.split(side, "")), "") for side in ("name", "match")]
+    changes = {
+        "first_letter": F.left("name", F.lit(1)) != F.left("match", F.lit(1)),
+        "ending": F.right("name", F.lit(3)) != F.right("match", F.lit(3)),
+        "digits": _digits("name") != _digits("match"),
+    }
+    return F.concat(
+        steps_reached("edits", F.levenshtein("name", "match"), [1, 2, 3, 4]),
+        steps_reached("letter_edits", F.levenshtein(*letters), [1, 2, 3, 4]),
+        steps_reached("growth", F.length("name") - F.length("match"), [-1, 0, 1, 2]),
+        steps_reached("length", F.length("name"), [5, 8, 11, 14, 18]),
+        steps_reached("overlap", jaccard(trigrams("name"), trigrams("match")), [0.2, 0.35, 0.5, 0.65]),
+        tagged("changed", F.array(*(F.when(test, part) for part, test in changes.items()))),
+    )
+
+
+def _core(name: Column) -> Column:
+    """A name without case, trademark signs, remarks in brackets, doses and trailing formulation words."""
+    spaced = F.regexp_replace(F.lower(name), f"[{WHITE_SPACE}]+", " ")
+    dose = rf"[0-9]+(?:\.[0-9]+)? ?(?:{'|'.join(DOSE_UNITS)})"
+    extras = rf"[®™]|(?<=[^ /])(?: \([^()]*\)|[ -](?:{dose}|{'|'.join(FORMULATION_WORDS)})(?![\p{{L}}\p{{N}}]))"
+    return combination_key(F.regexp_replace(spaced, extras, ""))
+
+
+def _known_cores(missing: DataFrame, tables: Tables) -> DataFrame:
+    """Per ``core`` of a missing, ignored or catalogued name: ``n_mentions``, whether anything has ``vouched``
+    for it, and its ``owner`` and identifier ``number``. Those two are null if ambiguous, and then link nothing.
+    """
+    ignored = tables.ignored_names.select("drug", F.lit(True).alias("curated")).dropna().distinct()
+    outside = best_identifier(missing.drop("core").unionByName(ignored, allowMissingColumns=True), tables.name_registry)
+    # A catalog identifier that several compounds claim is wrong for all but one of them.
+    numbers = tables.compounds.groupBy(numeric_id("pubchem").alias("best_cid")).agg(_sole("compound_name").alias("drug"))
+    inside = real_aliases(tables.compounds).select(F.col("spelling").alias("drug"), "compound_name", F.lit(True).alias("curated"))
+    names = outside.unionByName(inside, allowMissingColumns=True).unionByName(numbers.dropna(), allowMissingColumns=True)
+    return names.withColumn("number", numeric_id("best_cid")).groupBy(_core(F.col("drug")).alias("core")).agg(
+        F.coalesce(F.sum("n_mentions"), F.lit(0)).alias("n_mentions"),
+        F.bool_or(F.col("curated").isNotNull() | F.col("best_cid").isNotNull()).alias("vouched"),
+        _sole("compound_name").alias("owner"),
+        _sole("number").alias("number"),
+    )
+
+
+def _sole(name: str) -> Column:
+    """Aggregate: the group's one non-null value, ignoring case; null if it has several."""
+    return F.when(F.min(F.lower(name)) == F.max(F.lower(name)), F.min(name))
+
+
+def _misspellings(cores: DataFrame) -> DataFrame:
+    """Tie each ``core`` that nothing vouches for to its nearest better-attested ``match`` with the same digits.
+
+    With one such link per name, a misspelling cannot bridge two substances.
+    """
+    standing = F.struct("vouched", "n_mentions", "core")
+    doubtful = cores.where(~F.col("vouched")).select(F.col("core").alias("name"), standing.alias("own"))
+    attested = cores.select(F.col("core").alias("match"), standing.alias("other"))
+    near = edit_candidates(doubtful.select("name"), attested.select("match")).withColumn("edits", F.levenshtein("name", "match"))
+    near = near.where((F.col("edits") * CHARACTERS_PER_EDIT <= F.length("name")) & (_digits("name") == _digits("match")))
+    better = skew_join(skew_join(near, doubtful, "name"), attested, "match").where(F.col("other") > F.col("own"))
+    preference = ["edits", ~F.col("other.vouched"), -F.col("other.n_mentions"), "match"]
+    return dedupe_keep_first(better, ["name"], preference).select(F.col("name").alias("core"), "match")
