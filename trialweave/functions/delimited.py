@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trialweave.functions.text import literal_array
+
 # What spreadsheets and statistics packages write for a missing value.
 NULL_TOKENS = (
     "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null",
@@ -43,7 +45,7 @@ def unquote(field: Column) -> Column:
 
 def null_if_token(field: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """``field``, or null if it is exactly one of ``null_tokens``."""
-    return F.when(~field.isin(*null_tokens), field)
+    return F.when(~F.array_contains(literal_array(null_tokens), field), field)
 
 
 def field_under(fields: Column, header: Column, name: str) -> Column:
@@ -53,4 +55,4 @@ def field_under(fields: Column, header: Column, name: str) -> Column:
 
 def absent_headers(header: Column, names: Sequence[str]) -> Column:
     """Those of ``names`` that the header lacks; a null header lacks them all."""
-    return F.array_except(F.lit(list(names)), F.coalesce(header, F.array()))
+    return F.array_except(literal_array(names), F.coalesce(header, F.array()))

@@ -9,14 +9,18 @@ ANCHOR = r'\A<a href="([^"]*)">([^<]*)</a>'
 
 def anchor_text(value: Column | str) -> Column:
     """The text of a leading anchor, or the value itself when it has none."""
-    return F.regexp_replace(value, f"(?s){ANCHOR}.*", "$2")
+    return F.coalesce(_anchor_part(value, 2), value)
 
 
 def anchor_url(value: Column | str) -> Column:
     """The address of a leading anchor, or null when the value has none."""
-    return F.when(F.rlike(value, F.lit(ANCHOR)), F.regexp_extract(value, ANCHOR, 1))
+    return _anchor_part(value, 1)
 
 
 def visible_text(value: Column | str) -> Column:
     """``value`` without its tags."""
     return F.regexp_replace(value, "<[^>]*+>", "")
+
+
+def _anchor_part(value: Column | str, group: int) -> Column:
+    return F.when(F.rlike(value, F.lit(ANCHOR)), F.regexp_extract(value, ANCHOR, group))

@@ -1,26 +1,35 @@
 """White space, comma lists, flags and identifiers."""
 
+import json
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four information separators. Java's \s and SQL's trim know far fewer.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# One character of Unicode white space, or one of the four information separators.
+# Java's \s and SQL's trim know far fewer.
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+
+
+def quoted(name: str) -> str:
+    """How to refer to the column called exactly ``name``; headers from files may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def named(name: str) -> Column:
-    """The column called exactly ``name``; headers taken from files may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column called exactly ``name``."""
+    return F.col(quoted(name))
+
+
+def literal_array(values: Iterable, element_type: str = "string") -> Column:
+    """A constant array, handed to the JVM in one piece rather than value by value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def strip(text: Column | str) -> Column:
     """``text`` without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"\A{SPACE}++|{SPACE}(?<!{SPACE}{{2}}){SPACE}*+\z", "")
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -36,7 +45,7 @@ def null_to_empty(text: Column | str) -> Column:
 def split_commas(text: Column | str) -> Column:
     """Split at each comma and the white space after it. Empty tokens stay and null gives null."""
     # ``split`` compiles a pattern for every row, but not when the separator is one plain character.
-    return F.split(F.regexp_replace(text, f",[{WHITE_SPACE}]+", ","), ",")
+    return F.split(F.regexp_replace(text, f",{SPACE}++", ","), ",")
 
 
 def parse_list(text: Column | str) -> Column:

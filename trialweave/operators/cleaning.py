@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.markup import anchor_text, anchor_url
-from trialweave.functions.text import named, parse_flag, parse_list, split_commas
+from trialweave.functions.text import named, parse_flag, parse_list, quoted, split_commas
 from trialweave.operators.skew import skew_join
 from trialweave.schema import FLAG_COLUMNS, require_columns
 
@@ -73,15 +73,10 @@ def correct_values(df: DataFrame, col: str, corrections: Corrections, into: str
 
     ``corrections`` is a mapping, or a table of any size with a unique ``wrong_name`` and its ``right_name``.
     """
-    if not isinstance(corrections, DataFrame):
-        corrections = df.sparkSession.createDataFrame(
-            list(corrections.items()), "wrong_name string, right_name string"
-        )
-    require_columns(corrections, ("wrong_name", "right_name"), "corrections")
-    rules = corrections.select(F.col("wrong_name").alias(col), F.col("right_name").alias("_right"))
-    columns = {name: named(name) for name in df.columns}
-    columns[into or col] = F.coalesce("_right", named(col)).alias(into or col)
-    return skew_join(df, rules, col, "left").select(*columns.values())
+    rules = _rules(df, corrections).toDF(col, "_right")
+    columns = {name: quoted(name) for name in df.columns}
+    columns[into or col] = f"coalesce(_right, {quoted(col)}) AS {quoted(into or col)}"
+    return skew_join(df, rules, col, "left").selectExpr(*columns.values())
 
 
 def filter_mentions(df: DataFrame, col: str = "drug", prefixes: Sequence[str] = NON_DRUG_PREFIXES) -> DataFrame:
@@ -101,6 +96,16 @@ def drug_mentions(trials: DataFrame, corrections: Corrections) -> DataFrame:
     return _corrected_drugs(drug_tokens(trials), corrections)
 
 
+def mentions_of(trials: DataFrame, corrections: Corrections, names: DataFrame) -> DataFrame:
+    """The ``drug_mentions`` that exactly equal a unique ``drug`` of ``names``, with that row's other columns.
+
+    The rules are applied backwards to the names, so the much larger feed goes through one join, not two.
+    """
+    names, rules = filter_mentions(names), _rules(trials, corrections).toDF("raw_drug", "drug")
+    as_written = names.withColumn("raw_drug", F.col("drug")).join(rules.select("raw_drug"), "raw_drug", "left_anti")
+    return skew_join(drug_tokens(trials), as_written.unionByName(skew_join(rules, names, "drug")), "raw_drug")
+
+
 def lower_mentions(trials: DataFrame, corrections: Corrections) -> DataFrame:
     """The nonempty ``drug_mentions`` with their ``lower_name``, for analyses in which case does not matter."""
     return drug_mentions(trials, corrections).where(F.col("drug") != "").withColumn("lower_name", F.lower("drug"))
@@ -127,6 +132,13 @@ def spelling_counts(trials: DataFrame, corrections: Corrections) -> DataFrame:
     return mention_tallies(trials, corrections).groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
 
 
+def _rules(df: DataFrame, corrections: Corrections) -> DataFrame:
+    if not isinstance(corrections, DataFrame):
+        return df.sparkSession.createDataFrame(list(corrections.items()), "wrong_name string, right_name string")
+    require_columns(corrections, ("wrong_name", "right_name"), "corrections")
+    return corrections.select("wrong_name", "right_name")
+
+
 def _corrected_drugs(tokens: DataFrame, corrections: Corrections) -> DataFrame:
     return filter_mentions(correct_values(tokens, "raw_drug", corrections, into="drug"))
 

@@ -88,23 +88,23 @@ class Cooccurrence:
         totals = self.members.groupBy("item").agg(
             F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("n_groups")
         )
-        shared = skew_join(self.members, totals, "item").select(
-            "item", F.concat(F.lit("g"), "group").alias("hub"), "weight", F.lit(1).cast("long").alias("gain")
-        )
-        private = totals.select("item", F.concat(F.lit("i"), "item"), "weight", -F.col("n_groups"))
-        links = materialize(shared.union(private))
-        ranked = links.where(F.col("gain") < 0)
-        n_items = max(ranked.count(), 1)
-        inward = SkewedTable(links.select("item", "hub", "weight"), "item")
-        outward = SkewedTable(links.select("item", "hub", "gain"), "hub")
+        # The passes join on numbers. They are stored at once, so a rerun task cannot renumber them.
+        items = materialize(totals.withColumn("node", F.monotonically_increasing_id()))
+        hubs = materialize(self.members.select("group").distinct().withColumn("hub", F.monotonically_increasing_id()))
+        shared = skew_join(skew_join(self.members, items, "item"), hubs, "group")
+        private = items.select("node", F.bitwise_not("node"), "weight", -F.col("n_groups"))
+        links = materialize(shared.select("node", "hub", "weight", F.lit(1).alias("gain")).union(private))
+        inward, outward = SkewedTable(links.drop("gain"), "node"), SkewedTable(links.drop("weight"), "hub")
+
+        n_items = max(items.count(), 1)
         pool = F.sum(F.col("score") / F.col("weight")).alias("pooled")
         score = ((1 - damping) / n_items + damping * F.sum(F.col("gain") * F.col("pooled"))).alias("score")
-        scores = ranked.select("item", F.lit(1 / n_items).alias("score"))
+        scores = items.select("node", F.lit(1 / n_items).alias("score"))
         for done in range(1, passes + 1):
-            scores = outward.join(inward.join(scores).groupBy("hub").agg(pool)).groupBy("item").agg(score)
+            scores = outward.join(inward.join(scores).groupBy("hub").agg(pool)).groupBy("node").agg(score)
             if done % _PASSES_PER_TABLE == 0:
                 scores = materialize(scores)
-        return scores
+        return items.join(scores, "node").select("item", "score")
 
     def _away(self) -> DataFrame:
         """The memberships outside the item's home, with the columns of ``items``."""

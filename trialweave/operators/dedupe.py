@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialweave.functions.text import named
+from trialweave.functions.text import quoted
 from trialweave.schema import ROW_ORDER
 
 
@@ -34,8 +34,8 @@ def _keep_one(
     pick: Callable[[Column, Column], Column],
     totals: dict[str, Column],
 ) -> DataFrame:
-    others = [named(name) for name in df.columns if name not in keys and name not in totals]
-    key_columns = [named(key) for key in keys]
+    others = [quoted(name) for name in df.columns if name not in keys and name not in totals]
+    key_columns = [quoted(key) for key in keys]
     kept = df.groupBy(*key_columns).agg(
         pick(F.struct(*others), F.struct(*order_by)).alias("_row"),
         *(total.alias(name) for name, total in totals.items()),

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialweave.functions.text import named
+from trialweave.functions.text import named, quoted
 from trialweave.operators.aliases import (
     build_alias_index,
     exclude_ignored,
@@ -17,6 +17,7 @@ from trialweave.operators.cleaning import (
     Corrections,
     drug_mentions,
     identified,
+    mentions_of,
     parse_list_columns,
     spelling_counts,
 )
@@ -59,7 +60,7 @@ def enrich_catalog(
     """Append the columns of ``rollup``, which has one row per key, to every catalog row with that exact name."""
     added = [name for name in rollup.columns if name != key_col]
     joined = skew_join(catalog, rollup.withColumnRenamed(key_col, name_col), name_col, "left")
-    return joined.select(*map(named, catalog.columns + added))
+    return joined.selectExpr(*map(quoted, catalog.columns + added))
 
 
 def derive_status(
@@ -95,7 +96,7 @@ def refresh_catalog(
     require_columns(catalog, ("compound_name", *NAME_LIST_COLUMNS, "drug_status"), "compounds")
     listings = identified(trials.select(*order_by, "raw_id", "drugs"))
     if match == "exact":
-        enriched = _attach_by_name(drug_mentions(listings, corrections), catalog, order_by)
+        enriched = _attach_by_name(mentions_of(listings, corrections, _alias_counts(catalog)), catalog, order_by)
     elif match == "canonical":
         enriched = _attach_by_alias(drug_mentions(listings, corrections), catalog, order_by)
     else:
@@ -123,12 +124,18 @@ def missing_report(
     return lookup_identifiers(missing_names(trials, catalog, corrections, ignored), registry)
 
 
+def _alias_counts(catalog: DataFrame) -> DataFrame:
+    """Each distinct compound name as ``drug``, with the ``n_aliases`` that equal it in lower case."""
+    own_name = F.when(F.col("spelling") == F.col("compound_name"), F.col("spelling")).alias("drug")
+    counts = build_alias_index(catalog).groupBy("alias", own_name).count()
+    # However many rows share an alias, it is down to one row here, and one for each case variant that is a name.
+    n_aliases = F.sum("count").over(Window.partitionBy("alias")).cast("int").alias("n_aliases")
+    return counts.select("drug", n_aliases).dropna()
+
+
 def _attach_by_name(mentions: DataFrame, catalog: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    # Counting a name's aliases and repeating its links avoids multiplying the mentions in a join.
-    n_aliases = build_alias_index(catalog).groupBy("alias").agg(F.count("*").cast("int").alias("n_aliases"))
-    names = catalog.select(F.col("compound_name").alias("drug")).distinct()
-    linked = skew_join(mentions, resolve_aliases(names, n_aliases, how="inner"), "drug")
-    linked = linked.withColumn("links", _repeated(F.col("raw_id"), F.col("n_aliases")))
+    # Repeating a link in place avoids multiplying the mentions in a join to the alias index.
+    linked = mentions.withColumn("links", F.array_join(F.array_repeat("raw_id", "n_aliases"), LIST_SEPARATOR))
     return enrich_catalog(catalog, collect_trials(linked, "drug", "links", order_by).drop("n_mentions"))
 
 
@@ -139,7 +146,3 @@ def _attach_by_alias(mentions: DataFrame, catalog: DataFrame, order_by: Sequence
     firsts = dedupe_keep_first(credits, ["compound_ord", "trial_id"], order_by)
     rollup = collect_trials(firsts, "compound_ord", "raw_id", order_by).withColumnRenamed("n_mentions", "n_trials")
     return enrich_catalog(catalog, rollup, ROW_ORDER, "compound_ord").fillna({"n_trials": 0})
-
-
-def _repeated(link: Column, times: Column) -> Column:
-    return F.array_join(F.array_repeat(link, times), LIST_SEPARATOR)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.operators.skew import SkewedTable, skew_join
-from trialweave.workspace import materialize, materialize_counting
+from trialweave.workspace import materialize
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task follows links among about this many of its rows at a time.
 CHUNK_ROWS = 500_000
 
+_JUMPS_PER_PASS = 3
+
 
 def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for each end of an edge ``a``-``b`` but the roots.
@@ -63,12 +65,13 @@ def follow_chains(rules: DataFrame, source: str, target: str) -> DataFrame:
     starts = rules.select(F.col(source).alias("end"), F.lit(True).alias("open"))
     first = rules.select(source, F.col(target).alias("end"), F.lit(1).cast("long").alias("n_steps"))
     is_open = F.col("open")
-    chains, n_open = materialize_counting(skew_join(first, starts, "end", "left").fillna({"open": False}), is_open)
+    chains = materialize(skew_join(first, starts, "end", "left").fillna({"open": False}))
     n_before = None
-    while n_open not in (0, n_before):
-        n_before = n_open
-        advanced = _jump(_jump(chains.where(is_open), chains, source), chains, source)
-        chains, n_open = materialize_counting(advanced.unionByName(chains.where(~is_open)), is_open)
+    while (n_open := chains.where(is_open).count()) not in (0, n_before):
+        advanced = chains.where(is_open)
+        for _ in range(_JUMPS_PER_PASS):
+            advanced = _jump(advanced, chains, source)
+        chains, n_before = materialize(advanced.unionByName(chains.where(~is_open))), n_open
     return chains.select(
         source,
         F.when(~is_open, F.col("end")).alias("end"),
@@ -89,15 +92,14 @@ def nearest_sources(nodes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     nearest = F.min(F.struct("hops", "nearest"))
     reached = links.where("is_source").groupBy("key").agg(F.lit(0).alias("hops"), F.min("node").alias("nearest"))
     bridges = SkewedTable(links.where(~F.col("is_source") & (F.col("n_keys") > 1)).select("node", "key"), "key")
-    n_improved = None
-    while n_improved != 0:
+    settled = False
+    while not settled:
         # A node's keys came from one cell, so they fit one row again.
         spans = bridges.join(reached, "left").groupBy("node").agg(F.collect_list(F.struct("key", "hops", "nearest")))
         offers = spans.mapInArrow(partial(_relax, chunk_rows), reached.schema.toNullable())
         merged = reached.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
-        best = merged.groupBy("key").agg(nearest.alias("best"), F.bool_or("improved").alias("improved"))
-        best, n_improved = materialize_counting(best, F.col("improved"))
-        reached = best.select("key", "best.*")
+        best = materialize(merged.groupBy("key").agg(nearest.alias("best"), F.bool_or("improved").alias("improved")))
+        reached, settled = best.select("key", "best.*"), best.where("improved").isEmpty()
     others = skew_join(links.where(~F.col("is_source")).select("node", "key"), reached, "key")
     others = others.groupBy("node").agg(nearest.alias("best"))
     sources = nodes.where("is_source").select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))

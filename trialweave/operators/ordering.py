@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialweave.functions.text import literal_array
 from trialweave.operators.skew import skew_join
 from trialweave.schema import ROW_ORDER
 from trialweave.workspace import checkpoint
@@ -31,7 +31,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "pl
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.lit(np.fromiter(starts, np.int64)), partition)
+    start = F.get(literal_array(starts, "long"), partition)
     return ordered.withColumn(name, start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1))
 
 

@@ -5,22 +5,23 @@ The names that meet are then compared exactly, so no pair is missed and none is
 Inputs have one column of distinct names; results have ``name`` from the first and ``match`` from the second.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.periods import floor_div
-from trialweave.operators.ordering import ordered_list
-from trialweave.operators.skew import SkewedTable, skew_join
-from trialweave.workspace import materialize
+from trialweave.functions.text import literal_array
+from trialweave.operators.skew import before_fan_out, skew_join
+from trialweave.workspace import checkpoint
 
 MAX_EDITS = 2
 
 # Signatures by deletion or by gram triples grow steeply with length; longer names get simpler ones.
 SHORT_NAME = 40
 
+_GRAM_SLOTS = 2**14
+
 
 def edit_neighbours(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """All pairs within ``MAX_EDITS`` insertions, deletions or replacements of a code point, with ``distance``."""
@@ -34,7 +35,7 @@ def edit_candidates(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     Short names meet if deleting up to two characters from each leaves the same text, which stays selective
     however many names share a stem. A long name is cut in three, and one part must survive two edits.
     """
-    names, vocabulary = _dealt(names), _dealt(vocabulary)
+    names, vocabulary = checkpoint(_dealt(names)), checkpoint(_dealt(vocabulary))
     length = F.length("text")
     probes = _deletions(names.where(length <= SHORT_NAME + MAX_EDITS)).union(
         _thirds(names.where(length > SHORT_NAME - MAX_EDITS), slack=MAX_EDITS)
@@ -42,7 +43,7 @@ def edit_candidates(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     index = _deletions(vocabulary.where(length <= SHORT_NAME)).union(
         _thirds(vocabulary.where(length > SHORT_NAME), slack=0)
     )
-    return _meet(probes, index).distinct()
+    return _meet(probes, index).select("name", "match").distinct()
 
 
 def trigrams(text: Column | str) -> Column:
@@ -64,28 +65,25 @@ def trigram_neighbours(names: DataFrame, vocabulary: DataFrame, threshold: float
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sides = _dealt(names).withColumn("known", F.lit(False)).union(_dealt(vocabulary).withColumn("known", F.lit(True)))
-    grams = sides.withColumn("gram", F.explode(trigrams("text")))
-    counted = SkewedTable(grams, "gram", spread_by=["text"]).join(grams.groupBy("gram").count(), "left")
-    rarest_first = ordered_list(F.xxhash64("gram"), ["count"]).alias("grams")
-    ranked = materialize(counted.groupBy("text", "known").agg(rarest_first))
-    signatures = _rare_gram_signatures(Fraction(str(threshold)))
-    probes, index = (signatures(_dealt(ranked.where(F.col("known") == known))) for known in (False, True))
-    similarity = jaccard(trigrams("name"), trigrams("match"))
-    pairs = _meet(probes, index).groupBy("name", "match").agg(F.count("*").alias("n_met"))
-    return pairs.select("name", "match", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    names, vocabulary = (checkpoint(_dealt(side).withColumn("grams", _hashed_grams())) for side in (names, vocabulary))
+    rarest_first = _rarest_first(names.union(vocabulary))
+    exact = Fraction(str(threshold))
+    probes, index = (_gram_signatures(side.withColumn("grams", rarest_first), exact) for side in (names, vocabulary))
+    met = _meet(probes, index.withColumnRenamed("size", "match_size"))
+    fitting = met.where(F.least("size", "match_size") >= _least_shared(F.greatest("size", "match_size"), exact))
+    # As an aggregate's result the similarity is computed once per pair, not once per shared signature.
+    similarity = F.when(F.count("*") > 0, jaccard(trigrams("name"), trigrams("match"))).alias("similarity")
+    return fitting.groupBy("name", "match").agg(similarity).where(F.col("similarity") >= threshold)
 
 
 def _dealt(names: DataFrame) -> DataFrame:
-    """Names over all cores, in column ``text``. Sized by their bytes they would get few, but each fans out."""
-    named = names.withColumnRenamed(names.columns[0], "text")
-    return named.repartition(names.sparkSession.sparkContext.defaultParallelism, "text")
+    return before_fan_out(names.toDF("text"))
 
 
 def _meet(probes: DataFrame, index: DataFrame) -> DataFrame:
     # The planner sizes a side before its fan-out and might broadcast it; the hint rules that out.
     index = index.withColumnRenamed("text", "match").hint("merge")
-    return skew_join(probes.withColumnRenamed("text", "name"), index, "signature").select("name", "match")
+    return skew_join(probes.withColumnRenamed("text", "name"), index, "signature")
 
 
 def _deletions(names: DataFrame) -> DataFrame:
@@ -114,25 +112,38 @@ def _thirds(names: DataFrame, slack: int) -> DataFrame:
     return cuts.where(start + F.col("shift") >= 0).select("text", F.xxhash64(full, part, piece).alias("signature"))
 
 
-def _rare_gram_signatures(threshold: Fraction) -> Callable[[DataFrame], DataFrame]:
-    size = F.size("grams")
-    least_shared = -floor_div(-size.cast("long") * threshold.numerator, threshold.denominator).cast("int")
-    # The n-th shared gram comes at most this many places after place n.
-    slack = size - least_shared
-
-    def combinations(ranked: DataFrame, width: int) -> DataFrame:
-        chosen = ranked.select("text", "grams", F.lit(-1).alias("place"), F.lit(width).cast("long").alias("signature"))
-        for nth in range(width):
-            place = F.explode(F.sequence(F.col("place") + 1, slack + nth)).alias("place")
-            chosen = chosen.select("text", "grams", "signature", place)
-            chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("grams", "place")))
-        return chosen.select("text", "signature")
-
-    def signatures(ranked: DataFrame) -> DataFrame:
-        # Single grams serve the pairs that triples cannot: those sharing under three, or with a long name.
-        needs_singles = (least_shared < 3) | (size > float(threshold * SHORT_NAME))
-        return combinations(ranked.where(size.between(3, SHORT_NAME)), 3).union(
-            combinations(ranked.where(needs_singles), 1)
-        )
-
-    return signatures
+def _hashed_grams() -> Column:
+    return F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+
+
+def _rarest_first(named: DataFrame) -> Column:
+    """``grams`` in one order for all names. Any order is correct, so a fixed-size table of counts will do."""
+
+    def slot(gram: Column | str) -> Column:
+        return F.pmod(gram, F.lit(_GRAM_SLOTS)).cast("int")
+
+    counts = dict(named.select(F.explode("grams").alias("gram")).groupBy(slot("gram")).count().collect())
+    table = literal_array((counts.get(index, 0) for index in range(_GRAM_SLOTS)), "long")
+    ranked = F.transform("grams", lambda gram: F.struct(F.get(table, slot(gram)).alias("n"), gram.alias("gram")))
+    return F.sort_array(ranked)["gram"]
+
+
+def _least_shared(size: Column, threshold: Fraction) -> Column:
+    """How many grams a name of this size shares with any name similar to it."""
+    return -floor_div(-size.cast("long") * threshold.numerator, threshold.denominator).cast("int")
+
+
+def _gram_signatures(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    size = F.col("size")
+    sized = ranked.withColumn("size", F.size("grams")).withColumn("shared", _least_shared(size, threshold))
+    # Single grams serve the pairs that triples cannot: those sharing under three, or with a long name.
+    needs_singles = (size > 0) & ((F.col("shared") < 3) | (size > float(threshold * SHORT_NAME)))
+    widths = F.array(F.when(size.between(3, SHORT_NAME), 3), F.when(needs_singles, 1))
+    chosen = sized.withColumn("width", F.explode(widths)).dropna(subset="width")
+    chosen = chosen.withColumns({"place": F.lit(-1), "signature": F.col("width")})
+    for nth in range(3):
+        # The n-th shared gram is at most as far beyond place n as the name has grams to spare.
+        later = F.sequence(F.col("place") + 1, size - F.col("shared") + nth)
+        chosen = chosen.withColumn("place", F.explode(F.when(F.col("width") > nth, later).otherwise(F.array("place"))))
+        chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("grams", "place")))
+    return chosen.select("text", "size", "signature")

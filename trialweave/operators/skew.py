@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from trialweave.functions.text import named
+from trialweave.functions.text import quoted
 from trialweave.schema import ROW_ORDER
 
 # A key is salted from this share of the rows, so there are at most 1 / HOT_SHARE such keys.
@@ -15,39 +16,46 @@ MAX_SALTS = 1024
 # A stream cannot be profiled ahead, so all its keys are salted, and therefore more sparingly.
 STREAM_SALTS = 8
 
-_SALT = "_salt"
+_LANE = "_lane"
 
 
 class SkewedTable:
     """A table prepared for equi-joins on keys of which a few may hold most rows.
 
     Where adaptive execution can see hot partitions, it splits them at no extra cost, but only if both
-    sides are shuffled for the join alone and nothing after it relies on that partitioning. A second join
-    key derived from the first ensures both. Elsewhere the hot keys are found with a fixed-size sketch,
-    their rows are salted by ``spread_by``, and just their partners are replicated.
+    sides are shuffled for the join alone and nothing after it relies on that partitioning. Joining on a
+    *lane* derived from the keys ensures both. Elsewhere the hot keys are found with a fixed-size sketch,
+    their rows are salted over many lanes by ``spread_by``, and just their partners are replicated.
 
     Nothing is hinted for broadcast: Spark does so when it finds a side below its size threshold.
     """
 
     def __init__(self, df: DataFrame, on: str | Sequence[str], spread_by: Sequence[str] | None = None):
         self._keys = [on] if isinstance(on, str) else list(on)
-        key = F.xxhash64(*map(named, self._keys))
-        if not df.isStreaming and splits_hot_partitions(df.sparkSession):
-            row_salt = self._partner_salt = key
-        else:
-            n_salts = F.lit(STREAM_SALTS) if df.isStreaming else _salts_per_key(df, key)
+        self._implied_keys = []
+        lane = F.xxhash64(*map(quoted, self._keys))
+        if df.isStreaming or not splits_hot_partitions(df.sparkSession):
+            n_salts = F.lit(STREAM_SALTS) if df.isStreaming else _salts_per_key(df, lane)
             spread_by = spread_by or ([ROW_ORDER] if ROW_ORDER in df.columns else df.columns)
+            self._partner_lane = F.explode(F.transform(F.sequence(F.lit(0), n_salts - 1), lambda salt: lane.bitwiseXOR(salt)))
             # A salt made from the row's own values stays the same when a lost task is rerun.
-            row_salt = F.pmod(F.hash(*map(named, spread_by)), n_salts)
-            self._partner_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-        self._rows = df.withColumn(_SALT, row_salt)
+            lane = lane.bitwiseXOR(F.pmod(F.hash(*map(quoted, spread_by)), n_salts))
+        else:
+            if [df.schema[key].dataType for key in self._keys] == [LongType()]:
+                # A lane that stands for the key one to one can replace it, which keeps the join on one number.
+                lane, self._implied_keys = F.bitwise_not(quoted(self._keys[0])), self._keys
+            self._partner_lane = lane
+        self._rows = df.withColumn(_LANE, lane)
 
     def join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to ``partners`` on the key columns; ``how`` is inner, left, left_semi or left_anti."""
+        """Join to ``partners`` on key columns of the same types; ``how`` is inner, left, left_semi or left_anti."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return replicated rows")
-        salted = partners.withColumn(_SALT, self._partner_salt)
-        return self._rows.join(salted, [*self._keys, _SALT], how).drop(_SALT)
+        laned = partners.withColumn(_LANE, self._partner_lane)
+        if self._implied_keys:
+            return self._rows.join(laned.drop(*self._implied_keys), _LANE, how).drop(_LANE)
+        # The lane leads because sorts compare its eight bytes first, and codes often share their own first eight.
+        return self._rows.join(laned, [_LANE, *self._keys], how).drop(_LANE)
 
 
 def skew_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,21 +68,27 @@ def splits_hot_partitions(spark: SparkSession) -> bool:
 
     Very wide shuffles report average block sizes, which hide skew, unless told to record outliers.
     """
-    sql, core = spark.conf, spark.sparkContext.getConf()
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
-    if any(sql.get(switch).lower() != "true" for switch in switches):
+    if any(spark.conf.get(switch).lower() != "true" for switch in switches):
         return False
-    narrow = _shuffle_width(spark) <= int(core.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
-    return narrow or float(core.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    if _shuffle_width(spark) <= int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000")):
+        return True
+    return float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all of them, ahead of costly per-row work.
+    """Deal a small scan out to all cores ahead of costly per-row work, as one row group goes to one task.
 
-    A table large enough to fill the cluster is returned as it is, without a shuffle.
+    A table with more splits than there are cores is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
+def before_fan_out(df: DataFrame) -> DataFrame:
+    """Deal out rows that are about to multiply; sized by their own bytes they would get too few tasks."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, _shuffle_width(spark)))
 
 
 def _shuffle_width(spark: SparkSession) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.functions.text import WHITE_SPACE, combination_key, numeric_id
+from trialweave.functions.text import SPACE, combination_key, numeric_id
 from trialweave.operators import learning
 from trialweave.operators.aliases import real_aliases, unresolved_names
 from trialweave.operators.cleaning import spelling_counts
@@ -127,7 +127,7 @@ def _differences() -> Column:
 
 def _core(name: Column) -> Column:
     """A name without case, trademark signs, remarks in brackets, doses and trailing formulation words."""
-    spaced = F.regexp_replace(F.lower(name), f"[{WHITE_SPACE}]+", " ")
+    spaced = F.regexp_replace(F.lower(name), f"{SPACE}+", " ")
     dose = rf"[0-9]+(?:\.[0-9]+)? ?(?:{'|'.join(DOSE_UNITS)})"
     extras = rf"[®™]|(?<=[^ /])(?: \([^()]*\)|[ -](?:{dose}|{'|'.join(FORMULATION_WORDS)})(?![\p{{L}}\p{{N}}]))"
     return combination_key(F.regexp_replace(spaced, extras, ""))

@@ -18,7 +18,7 @@ from trialweave.workspace import materialize
 def recommend_drug_partners(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Suggest for each compound the best partners with which it has never shared a trial.
 
-    A partner's ``score`` is one more than its number of combination trials, times the lift of the best thing
+    A partner's ``score`` grows with the logarithm of its combination trials, times the lift of the best thing
     the two have in common: a target, a mechanism or a regular partner. Lifts are learnt from the pairs that
     were tested repeatedly. ``basis`` and ``shared`` name that evidence; ``popularity`` means there is none.
     """
@@ -30,7 +30,7 @@ def recommend_drug_partners(spark: SparkSession, data_dir: str, top: int = 5) ->
 
     n_combined = network.members.groupBy("item").count()
     traits = skew_join(_traits(tables.compounds, regulars), n_combined, "item", "left")
-    traits = materialize(traits.withColumn("appeal", F.coalesce("count", F.lit(0)) + 1).drop("count"))
+    traits = materialize(traits.withColumn("appeal", F.log(F.coalesce("count", F.lit(0)) + 2)).drop("count"))
     lift = F.lit(1.0)
     for kind, learnt in trait_lifts(regulars, traits.where(F.col("kind") != "popularity")).collect():
         lift = F.when(F.col("kind") == kind, learnt).otherwise(lift)
