@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trialweave.operators.skew import SkewedTable, skew_join
 from trialweave.workspace import materialize
 
-# Groups are matched in tiles of about this many items a side, so no task takes a large group whole.
+# Groups are matched in tiles of about this many items, so no task takes a large group whole.
 TILE_ITEMS = 512
 
 # Ranking passes per written table; the passes in between share their shuffles of the memberships.
@@ -111,9 +111,8 @@ class Cooccurrence:
         return skew_join(self.members, self.items, "item").where(F.col("group") != F.col("home"))
 
     def _tiled_join(self, left: DataFrame, right: DataFrame, left_cols: list[str], right_cols: list[str]) -> DataFrame:
-        """Match two sets of memberships by group, each combination in exactly one tile."""
+        """Match two sets of memberships by group; a left row visits each tile of its group's right rows."""
         n_tiles = F.ceil(F.col("size") / self._tile_items).cast("int")
-        own, every = F.pmod(F.hash("item"), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
-        rows = left.select("group", own.alias("tile_row"), every.alias("tile_column"), *left_cols)
-        columns = right.select("group", every.alias("tile_row"), own.alias("tile_column"), *right_cols)
-        return rows.join(columns, ["group", "tile_row", "tile_column"]).select(*left_cols, *right_cols)
+        visitors = left.select("group", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"), *left_cols)
+        tiles = right.select("group", F.pmod(F.hash("item"), n_tiles).alias("tile"), *right_cols)
+        return skew_join(visitors, tiles, ["group", "tile"]).select(*left_cols, *right_cols)
