@@ -65,7 +65,7 @@ def test_csv_fields_match_a_strict_parser(evaluate):
     well_quoted = [value for value, ok in zip(values, evaluate(delimited.is_csv_record, values)) if ok]
     assert {'"a""",', '"",a', values[-1]} <= set(well_quoted) and not {'a"a', '"a"a', '"a'} & set(well_quoted)
     expected = list(csv.reader(well_quoted, strict=True))
-    fields = evaluate(lambda line: F.transform(delimited.split_quoted(line, ","), delimited.unquote), well_quoted)
+    fields = evaluate(lambda line: delimited.quoted_fields(line, ","), well_quoted)
     assert fields == expected
     has_second = evaluate(lambda line: delimited.has_csv_field(line, 2), well_quoted)
     assert has_second == [any(record[1:2]) for record in expected]

@@ -27,12 +27,12 @@ def land(folder, files):
 def test_a_folder_gives_inner_paths_landing_times_and_empty_files(spark, tmp_path):
     files = [("a b+%20.txt", awkward.MARCH, b"\x96"), ("deep/er/c.txt", awkward.MAY, b"c"), ("none", awkward.MAY, b"")]
     folder = LandingFolder(spark, land(tmp_path / "in box", files))
-    assert rows(folder.small_files()) == bag(*files[:2], ("none", None, b""))
+    assert rows(folder.files()) == bag(*files[:2], ("none", None, b""))
 
 
 def test_a_restored_archive_reads_back_unchanged(spark, awkward_dir):
     archive = Tables(spark, awkward_dir).feed_files
-    assert rows(restore_archive(archive).small_files()) == rows(archive)
+    assert rows(restore_archive(archive).files()) == rows(archive)
 
 
 def test_each_feed_file_chooses_its_own_encoding(spark, awkward_dir):
@@ -62,13 +62,15 @@ def test_sheet_lines_are_set_aside_with_a_reason(spark, awkward_dir):
     ("parse", "files"),
     [(parse_feed, awkward.FEED_FILES), (parse_sheets, awkward.SHEET_FILES), (scan_clean_lines, awkward.SHEET_FILES)],
 )
-def test_files_read_in_splits_parse_like_files_read_whole(spark, tmp_path, parse, files):
-    path = land(tmp_path, files)
-    whole = rows(parse(LandingFolder(spark, path)))
+def test_outsized_files_parse_like_files_read_whole(spark, tmp_path, monkeypatch, parse, files):
+    folder = LandingFolder(spark, land(tmp_path, files))
+    whole = rows(parse(folder))
+    monkeypatch.setattr("trialweave.sources.landing.WHOLE_FILE_BYTES", (60, 60))
+    monkeypatch.setattr("trialweave.sources.lines._RUN_LINES", 2)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50", "spark.sql.files.openCostInBytes": "0"}):
-        folder = LandingFolder(spark, path, whole_file_bytes=60)
-        assert folder.large_file_lines().select("split").distinct().count() > 2
+        assert folder.split_lines(60).select("split").distinct().count() > 2
         assert rows(parse(folder)) == whole
+    assert rows(parse(folder.files())) == whole
 
 
 def test_delimited_scan_pads_short_lines_and_reads_null_tokens(spark, tmp_path):

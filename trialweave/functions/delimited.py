@@ -1,7 +1,7 @@
 """Fields of one line of delimited text."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,16 +29,16 @@ def has_csv_field(line: Column, position: int) -> Column:
     return line.rlike(rf'\A(?:{_CSV_FIELD},){{{position - 1}}}(?!(?:"")?(?:,|\z))')
 
 
-def split_quoted(line: Column, separator: str) -> Column:
-    """Split at each ``separator`` outside a quoted field. The fields keep their quotes."""
+def quoted_fields(line: Column, separator: str) -> Column:
+    """Split at each ``separator`` outside a quoted field, and ``unquote`` the fields."""
     mark = re.escape(separator)
     field = rf"({_QUOTED}|[^{mark}]*+){mark}"
-    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1), unquote)
 
 
 def unquote(field: Column) -> Column:
     """Take enclosing double quotes off and halve the doubled ones inside. Other fields stay as they are."""
-    enclosed = field.like('"%"')
+    enclosed = field.startswith('"') & field.endswith('"') & (F.octet_length(field) > 1)
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -48,9 +48,18 @@ def null_if_token(field: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Co
     return F.when(~F.array_contains(literal_array(null_tokens), field), field)
 
 
-def field_under(fields: Column, header: Column, name: str) -> Column:
-    """The field below the first header cell equal to ``name``; null if either is absent."""
-    return F.get(fields, F.array_position(header, name).cast("int") - 1)
+def header_positions(header: Column, names: Iterable[str]) -> Column:
+    """For each of ``names``, the place from 0 of the first header cell equal to it; -1 if there is none."""
+    return F.transform(literal_array(names), lambda name: F.array_position(header, name).cast("int") - 1)
+
+
+def fields_at(fields: Column, positions: Column) -> Column:
+    """The fields at ``positions``; null for a place that the line does not have.
+
+    Parsers tidy this array as a whole. One expression per column would make the generated code too long for
+    the JVM to compile, and several times slower.
+    """
+    return F.transform(positions, lambda position: F.get(fields, position))
 
 
 def absent_headers(header: Column, names: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.periods import floor_div
 from trialweave.functions.text import literal_array
 from trialweave.operators.skew import before_fan_out, skew_join
-from trialweave.workspace import checkpoint
+from trialweave.workspace import checkpoint, materialize
 
 MAX_EDITS = 2
 
@@ -43,7 +43,8 @@ def edit_candidates(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     index = _deletions(vocabulary.where(length <= SHORT_NAME)).union(
         _thirds(vocabulary.where(length > SHORT_NAME), slack=0)
     )
-    return _meet(probes, index).select("name", "match").distinct()
+    # Storing the pairs keeps a caller's comparisons from being pushed down to every shared signature.
+    return materialize(_meet(probes, index).select("name", "match").distinct())
 
 
 def trigrams(text: Column | str) -> Column:

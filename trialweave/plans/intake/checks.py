@@ -9,7 +9,6 @@ from trialweave.functions import encoding
 from trialweave.functions.delimited import absent_headers
 from trialweave.functions.periods import utc_month
 from trialweave.operators import audit
-from trialweave.operators.skew import spread
 from trialweave.schema import FEED_HEADERS, REQUIRED_FEED_HEADERS, REQUIRED_SHEET_HEADERS, SHEET_HEADERS
 from trialweave.sources import feed
 from trialweave.sources.sheets import sheet_headers
@@ -44,14 +43,14 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's non-ASCII and invalid UTF-8 values per month and column, with sample bytes."""
-    values = feed.raw_values(spread(Tables(spark, data_dir).feed_files))
+    values = feed.raw_values(Tables(spark, data_dir).feed_files)
     dated = values.withColumn("landed_month", utc_month("landed_at"))
     return audit.audit_encoding(dated, "value", ["landed_month", "column_name"])
 
 
 def scan_raw_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read feed files cell by cell without loss: a column is text only if all its values are UTF-8."""
-    return feed.scan_raw_delimited(spread(Tables(spark, data_dir).feed_files))
+    return feed.scan_raw_delimited(Tables(spark, data_dir).feed_files)
 
 
 def _header_problems(files: DataFrame, kind: str, expected: Sequence[str], required: Sequence[str]) -> DataFrame:

@@ -137,7 +137,7 @@ def sheet_cell_changes(spark: SparkSession, data_dir: str, landing_dir: str | No
 
 
 def _deliveries(tables: Tables, kind: str, landing_dir: str | None) -> Files:
-    return spread(archived_files(tables, kind)) if landing_dir is None else LandingFolder(tables.spark, landing_dir)
+    return archived_files(tables, kind) if landing_dir is None else LandingFolder(tables.spark, landing_dir)
 
 
 def _with_source(rows: DataFrame) -> DataFrame:

@@ -23,13 +23,13 @@ def scan_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_legacy_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the feed files' rows as decoded text with the encoding used, even where a required column is absent."""
-    parsed = feed.scan_legacy_encoded(spread(Tables(spark, data_dir).feed_files), FEED_HEADERS)
+    parsed = feed.scan_legacy_encoded(Tables(spark, data_dir).feed_files, FEED_HEADERS)
     return accepted(parsed, "file_path", "line_no", "read_as", *FEED_COLUMNS)
 
 
 def scan_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the sheet exports' records exactly as written, null tokens included."""
-    parsed = sheets.scan_sheet_export(spread(Tables(spark, data_dir).sheet_files))
+    parsed = sheets.scan_sheet_export(Tables(spark, data_dir).sheet_files)
     return accepted(parsed, "file_path", "line_no", *SHEET_COLUMNS)
 
 

@@ -1,14 +1,23 @@
 """Downloads of the trial feed: tab-separated text in a legacy encoding, headed by its first line."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions import encoding
-from trialweave.functions.delimited import NULL_TOKENS, absent_headers, field_under, null_if_token, unquote
+from trialweave.functions.delimited import (
+    NULL_TOKENS,
+    absent_headers,
+    fields_at,
+    header_positions,
+    null_if_token,
+    unquote,
+)
+from trialweave.operators.skew import spread
 from trialweave.schema import FEED_HEADERS, REQUIRED_FEED_HEADERS
-from trialweave.sources.lines import LINE_ORDER, Files, Layout, describe_files, read_lines, verdict
+from trialweave.sources.lines import Files, Layout, describe_files, parsed_lines, read_lines, rejection
 
 # The one way the feed writes a time, such as 2020-03-01T10:00:00Z.
 POSTED_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
@@ -23,34 +32,34 @@ def scan_legacy_encoded(
 ) -> DataFrame:
     """Parse headered files as windows-1252, or wholly as latin1 where a byte rules that out.
 
-    Gives each file's first line and its other nonempty ones, with ``read_as``, a text column for each of
-    ``headers`` and the ``lines.verdict``. A file that lacks a ``required`` header is not ``accepted``, and
-    all its lines are set aside, as are lines with more fields than the header. ``sep`` always separates.
+    Gives each file's first line and its other nonempty ones as ``parsed_lines``, with ``read_as`` and a text
+    column for each of ``headers``. A file that lacks a ``required`` header is not ``accepted``, and all its
+    lines are set aside, as are lines with more fields than the header. ``sep`` always separates.
     """
+    separator, fields, header = re.escape(sep), F.col("fields"), F.col("header")
 
-    def describe(described: DataFrame) -> DataFrame:
-        read_as = encoding.legacy_encoding(F.col("unassigned").isNotNull())
-        header = F.transform(F.split(encoding.decode_legacy(F.col("top.line"), F.col("read_as")), sep), unquote)
-        described = described.withColumn("read_as", read_as).withColumn("header", header)
-        return described.withColumn("absent", absent_headers(F.col("header"), required)).drop("top", "unassigned")
+    def decoded(line: str) -> Column:
+        return encoding.decode_legacy(F.col(line), F.col("read_as"))
 
-    landmarks = {"top": _is_first, "unassigned": lambda line, _: encoding.needs_latin1(line)}
-    lines = read_lines(files, Layout(encoding.to_byte_text, landmarks=landmarks, describe=describe))
-    lines = lines.where((F.col("line_no") == 1) | (F.col("line") != ""))
-    lines = lines.withColumn("line", encoding.decode_legacy(F.col("line"), F.col("read_as")))
+    def describe(found: DataFrame) -> DataFrame:
+        return (
+            found.withColumn("read_as", encoding.legacy_encoding(F.col("unassigned").isNotNull()))
+            .withColumn("header", F.transform(F.split(decoded("top.line"), separator), unquote))
+            .withColumns({"absent": absent_headers(header, required), "positions": header_positions(header, headers)})
+            .drop("top", "unassigned")
+        )
 
-    fields, header, is_accepted = F.col("fields"), F.col("header"), F.size("absent") == 0
-    reason = F.when(~is_accepted, F.concat(F.lit("file lacks "), F.array_join("absent", ", "))).when(
-        F.size(fields) > F.size(header), "more fields than the header"
-    )
-    picked = lines.withColumn("fields", F.split("line", sep)).select(
-        *LINE_ORDER,
-        "read_as",
-        is_accepted.alias("accepted"),
-        *verdict(reason, F.col("line_no") > 1),
-        *(field_under(fields, header, name).alias(column) for name, column in headers.items()),
+    landmarks = {"top": _is_first, "unassigned": lambda line, _: encoding.needs_latin1(line)}
+    lines = (
+        read_lines(files, Layout(encoding.to_byte_text, landmarks=landmarks, describe=describe))
+        .where((F.col("line_no") == 1) | (F.col("line") != ""))
+        .withColumn("line", decoded("line"))
+        .withColumns({"fields": F.split("line", separator), "accepted": F.size("absent") == 0})
     )
-    return picked.withColumns({name: null_if_token(unquote(F.col(name)), null_tokens) for name in headers.values()})
+    reason = rejection(F.col("absent")).when(F.size(fields) > F.size(header), "more fields than the header")
+    cells = F.transform(fields_at(fields, F.col("positions")), unquote)
+    cells = F.transform(cells, lambda cell: null_if_token(cell, null_tokens))
+    return parsed_lines(lines, reason, F.col("line_no") > 1, cells, headers.values(), keep=["read_as", "accepted"])
 
 
 def parse_feed(files: Files) -> DataFrame:
@@ -88,11 +97,12 @@ def scan_raw_delimited(files: DataFrame, sep: str = "\t") -> DataFrame:
     otherwise in ``hex_value``. There is no quoting, and lines with under two fields are dropped.
     """
     layout = Layout(encoding.to_byte_text, clean=lambda line: F.btrim(line, F.lit("\r")))
+    separator = re.escape(sep)
     records = F.transform(
         F.filter("lines", lambda entry: entry["line"].contains(sep)),
-        lambda entry: F.struct(entry["line_no"].alias("line_no"), F.split(entry["line"], sep).alias("fields")),
+        lambda entry: F.struct(entry["line_no"].alias("line_no"), F.split(entry["line"], separator).alias("fields")),
     )
-    tables = describe_files(files, layout).select("file_path", records.alias("records"))
+    tables = describe_files(spread(files), layout).select("file_path", records.alias("records"))
     tables = tables.where(F.size("records") > 1).select(
         "file_path",
         F.col("records")[0]["fields"].alias("header"),

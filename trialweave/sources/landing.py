@@ -22,8 +22,8 @@ from trialweave.workspace import new_folder
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Larger files are read in splits by many tasks.
-WHOLE_FILE_BYTES = 64 * 2**20
+# One task always takes a file of up to the first size, and never one above the second.
+WHOLE_FILE_BYTES = (2**20, 64 * 2**20)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -35,21 +35,19 @@ class LandingFolder:
     gives the ``file_path`` and ``landed_at`` of each ``file_name``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        manifest: DataFrame | None = None,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, path: str, manifest: DataFrame | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._manifest = manifest
-        self._is_large = F.col("_metadata.file_size") > whole_file_bytes
 
-    def small_files(self) -> DataFrame:
-        """The files that one task reads whole, empty ones included."""
-        return self._whole(self._scan.where(~self._is_large)).unionByName(self.empty_files())
+    def sizes(self) -> DataFrame:
+        """The ``length`` of each nonempty file, without reading any."""
+        return self._scan.select("length")
+
+    def files(self, up_to_bytes: int | None = None) -> DataFrame:
+        """The files, each read whole, including empty ones and leaving out those above a size."""
+        scan = self._scan if up_to_bytes is None else self._scan.where(F.col("_metadata.file_size") <= up_to_bytes)
+        return self._whole(scan).unionByName(self.empty_files())
 
     def empty_files(self) -> DataFrame:
         """The files without a byte. Spark lists them but leaves them out of every scan."""
@@ -58,13 +56,10 @@ class LandingFolder:
         empty = listed.select(self._inner_path("uri")).join(scanned, "file_path", "left_anti")
         return self._labelled(empty.withColumns({"landed_at": F.lit(None).cast("timestamp"), "content": F.lit(b"")}))
 
-    def has_large_files(self) -> bool:
-        """Whether any file is too large to be read whole."""
-        return not self._scan.where(self._is_large).isEmpty()
-
-    def large_file_lines(self) -> DataFrame:
-        """The large files with one line per ``content``, its ``split``, and a ``serial`` that counts up in that."""
-        lines = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True).where(self._is_large)
+    def split_lines(self, above_bytes: int) -> DataFrame:
+        """Large files read in splits: a line per ``content``, its ``split``, and a ``serial`` that counts up in it."""
+        lines = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
+        lines = lines.where(F.col("_metadata.file_size") > above_bytes)
         return self._labelled(
             lines.select(
                 *self._identity(),
@@ -104,6 +99,14 @@ class LandingFolder:
         return by_name.drop("file_path", "landed_at").join(self._manifest, "file_name", "left").select(*files.columns)
 
 
+def outsized_above(sizes: DataFrame) -> int | None:
+    """The size above which a file is more than one task's share of these files; None if no file is."""
+    total, largest = sizes.agg(F.sum("length"), F.max("length")).first()
+    least, most = WHOLE_FILE_BYTES
+    share = min(max((total or 0) // sizes.sparkSession.sparkContext.defaultParallelism, least), most)
+    return share if (largest or 0) > share else None
+
+
 def restore_archive(archive: DataFrame) -> LandingFolder:
     """Unpack an archive table into a new shared folder, so that its downloads can be replayed as files.
 

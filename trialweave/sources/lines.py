@@ -1,13 +1,14 @@
 """Numbered lines of raw files, each carrying the facts about its file that are needed to parse it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialweave.operators.skew import SkewedTable
-from trialweave.sources.landing import LandingFolder, landing_time
+from trialweave.functions.text import quoted
+from trialweave.operators.skew import SkewedTable, before_fan_out, spread
+from trialweave.sources.landing import LandingFolder, landing_time, outsized_above
 from trialweave.workspace import materialize
 
 # An archive table or a folder.
@@ -15,6 +16,8 @@ Files = DataFrame | LandingFolder
 
 LINE_ORDER = ("landed_at", "file_path", "line_no")
 
+_RUN_LINES = 1000
+
 
 def as_utf8(content: Column) -> Column:
     """Bytes read as UTF-8, with U+FFFD for ill-formed ones."""
@@ -54,15 +57,19 @@ def describe_files(files: DataFrame, layout: Layout) -> DataFrame:
 def read_lines(files: Files, layout: Layout) -> DataFrame:
     """One row per line: ``file_path``, ``landed_at``, the layout's facts, ``line_no`` from 1 and ``line``.
 
-    Files that fit a task need no shuffle. Large files of a folder are read in splits.
+    Files that fit a task need no shuffle. An outsized file is read in splits if it lies in a folder, and dealt
+    out in runs of lines if it is a table's cell.
     """
-    if isinstance(files, DataFrame):
-        # Every file has a line; the outer form only spares the optimizer's second evaluation of them.
-        return describe_files(files, layout).select("*", F.inline_outer("lines")).drop("lines")
-    lines = read_lines(files.small_files(), layout)
-    if files.has_large_files():
-        lines = lines.unionByName(_number_split_lines(files.large_file_lines(), layout))
-    return lines
+    if isinstance(files, LandingFolder):
+        limit = outsized_above(files.sizes())
+        lines = _explode_lines(describe_files(files.files(limit), layout))
+        return lines if limit is None else lines.unionByName(_number_split_lines(files.split_lines(limit), layout))
+    length = F.octet_length("content")
+    limit = outsized_above(files.select(length.alias("length")))
+    if limit is None:
+        return _explode_lines(describe_files(spread(files), layout))
+    runs = describe_files(files.where(length > limit), layout).withColumn("lines", F.explode(_runs()))
+    return _explode_lines(describe_files(spread(files.where(length <= limit)), layout).union(before_fan_out(runs)))
 
 
 def scan_clean_lines(files: Files) -> DataFrame:
@@ -80,13 +87,38 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line")
 
 
-def verdict(reason: Column, is_record: Column) -> list[Column]:
-    """A parser's ``reason`` for setting a line aside, the ``line`` only then, and whether it is ``loaded``."""
-    return [
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("line")).alias("line"),
-        (reason.isNull() & is_record).alias("loaded"),
-    ]
+def parsed_lines(
+    lines: DataFrame, reason: Column, is_record: Column, cells: Column, names: Iterable[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """What every parser returns: a line's place, the columns ``keep``, its verdict, and its ``cells`` by ``names``.
+
+    The verdict is the ``reason`` for setting the line aside, the ``line`` only then, and whether it is ``loaded``.
+    """
+    # Going through a generator keeps later filters from being pushed below the parsing and repeating it.
+    judged = F.inline(F.array(F.struct(reason.alias("reason"), is_record.alias("is_record"), cells.alias("cells"))))
+    return lines.select(*LINE_ORDER, *keep, "line", judged).selectExpr(
+        *LINE_ORDER,
+        *keep,
+        "reason",
+        "IF(reason IS NULL, NULL, line) AS line",
+        "reason IS NULL AND is_record IS TRUE AS loaded",
+        *(f"get(cells, {index}) AS {quoted(name)}" for index, name in enumerate(names)),
+    )
+
+
+def rejection(absent: Column) -> Column:
+    """The reason for setting aside a file whose header lacks the names ``absent``; null if it lacks none."""
+    return F.when(F.size(absent) > 0, F.concat(F.lit("file lacks "), F.array_join(absent, ", ")))
+
+
+def _explode_lines(described: DataFrame) -> DataFrame:
+    # Every file has a line; the outer form only spares the optimizer's second evaluation of them.
+    return described.select("*", F.inline_outer("lines")).drop("lines")
+
+
+def _runs() -> Column:
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(_RUN_LINES))
+    return F.transform(starts, lambda start: F.slice("lines", start, _RUN_LINES))
 
 
 def _first_line(test: Callable[[Column, Column], Column]) -> Column:

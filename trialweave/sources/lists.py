@@ -3,38 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialweave.functions.delimited import is_csv_record, null_if_token, split_quoted, unquote
+from trialweave.functions.delimited import is_csv_record, null_if_token, quoted_fields
 from trialweave.functions.text import empty_to_null
-from trialweave.sources.lines import Files, Layout, read_lines, verdict
+from trialweave.sources.lines import Files, Layout, parsed_lines, read_lines
 
 # Lines end at LF or CRLF; any other carriage return is data.
 _LAYOUT = Layout(clean=lambda line: F.regexp_replace(line, r"\r\z", ""))
 
 
 def parse_ignore_lists(files: Files) -> DataFrame:
-    """``drug`` and ``ignore_reason`` of each tab-separated line after the header, with its ``lines.verdict``.
+    """The tab-separated lines after the header as ``parsed_lines`` with ``drug`` and ``ignore_reason``.
 
     A line without a tab has no reason; one with a third field is set aside.
     """
-    lines = _nonempty_lines(files).where(F.col("line_no") > 1)
-    return lines.withColumn("fields", split_quoted(F.col("line"), "\t")).select(
-        "file_path",
-        "line_no",
-        *verdict(F.when(F.size("fields") > 2, "more than two fields"), F.lit(True)),
-        null_if_token(unquote(F.get("fields", 0))).alias("drug"),
-        null_if_token(unquote(F.get("fields", 1))).alias("ignore_reason"),
-    )
+    lines = _nonempty_lines(files).where(F.col("line_no") > 1).withColumn("fields", quoted_fields(F.col("line"), "\t"))
+    reason = F.when(F.size("fields") > 2, "more than two fields")
+    cells = F.transform("fields", lambda field: null_if_token(field))
+    return parsed_lines(lines, reason, F.lit(True), cells, ["drug", "ignore_reason"])
 
 
 def scan_id_list(files: Files) -> DataFrame:
-    """The first field of each line of headerless CSV as ``trial_code``, with its ``lines.verdict``."""
+    """The lines of headerless CSV as ``parsed_lines`` with their first field as ``trial_code``."""
     line = F.col("line")
-    return _nonempty_lines(files).select(
-        "file_path",
-        "line_no",
-        empty_to_null(unquote(F.get(split_quoted(line, ","), 0))).alias("trial_code"),
-        *verdict(F.when(~is_csv_record(line), "broken quoting"), F.lit(True)),
-    )
+    reason = F.when(~is_csv_record(line), "broken quoting")
+    parsed = parsed_lines(_nonempty_lines(files), reason, F.lit(True), quoted_fields(line, ","), ["trial_code"])
+    return parsed.withColumn("trial_code", empty_to_null("trial_code"))
 
 
 def _nonempty_lines(files: Files) -> DataFrame:

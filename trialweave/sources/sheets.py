@@ -1,22 +1,22 @@
 """CSV exports of the catalog sheet: a preamble, a header, and records mixed with section lines and notes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.delimited import (
-    NULL_TOKENS,
     absent_headers,
-    field_under,
+    fields_at,
     has_csv_field,
+    header_positions,
     is_csv_record,
     null_if_token,
-    split_quoted,
-    unquote,
+    quoted_fields,
 )
+from trialweave.functions.text import empty_to_null
 from trialweave.schema import NAME_LIST_COLUMNS, REQUIRED_SHEET_HEADERS, SHEET_COLUMNS, SHEET_HEADERS
-from trialweave.sources.lines import LINE_ORDER, Files, Layout, describe_files, read_lines, verdict
+from trialweave.sources.lines import Files, Layout, describe_files, parsed_lines, read_lines, rejection
 
 # An export opens with this many lines of instructions, and every real record fills this field.
 PREAMBLE_LINES = 3
@@ -29,29 +29,25 @@ def scan_sheet_export(
     required: Sequence[str] = REQUIRED_SHEET_HEADERS,
     skip: int = PREAMBLE_LINES,
     required_field: int = REQUIRED_FIELD,
+    convert: Callable[[Column, Column], Column] = lambda cell, _: cell,
 ) -> DataFrame:
-    """Parse exports with one record per line into a text column for each of ``headers``, as written.
+    """Parse exports with one record per line into ``parsed_lines`` with a text column for each of ``headers``.
 
     After ``skip`` lines, those that fill field number ``required_field`` count, and the first is the header.
-    Each line has its ``lines.verdict``: set aside are the lines of a file that lacks a ``required`` header,
-    and lines with broken quoting or more fields than the header.
+    Set aside are the lines of a file that lacks a ``required`` header, and lines with broken quoting or more
+    fields than the header. Cells stay as written unless ``convert``, given one and its place, changes them.
     """
-    lines = read_lines(files, _layout(skip, required_field))
-    line, line_no, fields, header = F.col("line"), F.col("line_no"), F.col("fields"), F.col("header")
-    lines = lines.where((line_no == 1) | (line != "")).withColumns(
-        {"absent": absent_headers(header, required), "well_quoted": is_csv_record(line), "fields": _fields(line)}
-    )
+    line, line_no, fields = F.col("line"), F.col("line_no"), F.col("fields")
+    lines = read_lines(files, _layout(headers, required, skip, required_field))
+    lines = lines.where((line_no == 1) | (line != "")).withColumn("fields", quoted_fields(line, ","))
     is_record = (line_no > F.col("header_no")) & (F.get(fields, required_field - 1) != "")
     reason = (
-        F.when(F.size("absent") > 0, F.concat(F.lit("file lacks "), F.array_join("absent", ", ")))
-        .when((line_no > skip) & ~F.col("well_quoted"), "broken quoting")
-        .when(is_record & (F.size(fields) > F.size(header)), "more fields than the header")
-    )
-    return lines.select(
-        *LINE_ORDER,
-        *verdict(reason, F.coalesce(is_record, F.lit(False))),
-        *(field_under(fields, header, name).alias(column) for name, column in headers.items()),
+        rejection(F.col("absent"))
+        .when((line_no > skip) & ~is_csv_record(line), "broken quoting")
+        .when(is_record & (F.size(fields) > F.size("header")), "more fields than the header")
     )
+    cells = F.transform(fields_at(fields, F.col("positions")), convert)
+    return parsed_lines(lines, reason, is_record, cells, headers.values())
 
 
 def parse_sheets(files: Files) -> DataFrame:
@@ -59,27 +55,30 @@ def parse_sheets(files: Files) -> DataFrame:
 
     Name lists keep such tokens, since a substance may well be called ``NA``.
     """
-    cells = {
-        name: null_if_token(F.col(name), [""] if name in NAME_LIST_COLUMNS else NULL_TOKENS) for name in SHEET_COLUMNS
-    }
-    parsed = scan_sheet_export(files).withColumns(cells)
+
+    def convert(cell: Column, place: Column) -> Column:
+        is_name_list = place.isin([SHEET_COLUMNS.index(name) for name in NAME_LIST_COLUMNS])
+        return F.when(is_name_list, empty_to_null(cell)).otherwise(null_if_token(cell))
+
+    parsed = scan_sheet_export(files, convert=convert)
     return parsed.withColumn("loaded", F.col("loaded") & F.col("compound_name").isNotNull())
 
 
 def sheet_headers(files: DataFrame) -> DataFrame:
     """Each export's ``header``; null if it has none."""
-    return describe_files(files, _layout(PREAMBLE_LINES, REQUIRED_FIELD)).select("file_path", "header")
+    return describe_files(files, _layout((), (), PREAMBLE_LINES, REQUIRED_FIELD)).select("file_path", "header")
 
 
-def _layout(skip: int, required_field: int) -> Layout:
+def _layout(headers: Iterable[str], required: Sequence[str], skip: int, required_field: int) -> Layout:
     def counts(line: Column, line_no: Column) -> Column:
         return (line_no > skip) & has_csv_field(line, required_field) & is_csv_record(line)
 
-    def describe(files: DataFrame) -> DataFrame:
-        return files.withColumns({"header_no": F.col("top.line_no"), "header": _fields(F.col("top.line"))}).drop("top")
+    def describe(found: DataFrame) -> DataFrame:
+        header = F.col("header")
+        return (
+            found.withColumns({"header_no": F.col("top.line_no"), "header": quoted_fields(F.col("top.line"), ",")})
+            .withColumns({"absent": absent_headers(header, required), "positions": header_positions(header, headers)})
+            .drop("top")
+        )
 
     return Layout(landmarks={"top": counts}, describe=describe)
-
-
-def _fields(line: Column) -> Column:
-    return F.transform(split_quoted(line, ","), unquote)

@@ -35,13 +35,14 @@ def stream_feed_files(
     store = TableStore(spark, output_dir)
 
     def ingest(files: DataFrame) -> dict[str, DataFrame]:
-        parsed = materialize(parse_feed(store.unseen("files", files, ["file_path"])))
+        parsed = materialize(parse_feed(files))
         log_fallbacks(parsed)
         rows = accepted(parsed, "file_path", "line_no", *FEED_COLUMNS)
         return {"trials": rows, "quarantine": quarantined(parsed), "files": file_ledger(parsed)}
 
     drain(folder.stream(**source_options(files_per_batch)), store, ingest)
-    store.commit("empty-files", ingest(folder.empty_files()))
+    empty = checkpoint(store.unseen("files", folder.empty_files(), ["file_path"]))
+    store.commit("empty-files", ingest(empty))
     return store.read("files")
 
 
