@@ -23,7 +23,9 @@ TRIALS = [
     _trial(link("NCT01"), "Alphavir, Betamab", title="Alphavir-based and (betamab)", ctl="Y", ma="N", row_ord=-7),
     _trial(link("NCT02"), f"alphavir,{NBSP}\tGamma-X,\x1cAlphavri", trial_type="Drug Repurposing", ctl="y", ma="Y "),
     _trial("ISR-14", "Alphavri, ND:oxygen, nd:rest, Oxygen, ND:fixable", APRIL, trial_type="Drug Repurposing, Vaccine"),
-    _trial("see " + link("N14"), "Plasma, plasma, PLASMA, Novelin", MAY, trial_type="Cell", title="Alphavirs, xAlphavir"),
+    _trial(
+        "see " + link("N14"), "Plasma, plasma, PLASMA, Novelin", MAY, trial_type="Cell", title="Alphavirs, xAlphavir"
+    ),
     _trial("ISR5", None, None, trial_type="Device", title=""),
     _trial("ISR6", "Betamab, Shared,", None, trial_type="", title="Use of c++ (oral), of + and of C++ (oral)x"),
     _trial(None, "Deltacin, Unlisted, Betamab", title="Deltacin 2, deltacin\N{LATIN SMALL LETTER E WITH ACUTE}"),
@@ -164,8 +166,16 @@ FEED_FILES = [
         b"NCT10\ta\tb\tc\td\te\tf\tg\ttoo long\r\n"
         b"\tno id\tNewmab\t\t\t\t2020-3-1T10:00:00Z",
     ),
-    ("feed/latin.txt", MARCH, _FEED_HEADER + b"\nNCT09\tx\x96y\tNewmab\nNCT11\t\x81\tAlphavir\t\t\t\t2020-03-01T25:00:00Z\n"),
-    ("../_odd name%20+[1].txt", MARCH, b"MA\tCtl\tType\tDrugs\tDrugs\tID\tSit\xe9s\nY\tN\t\xc3\xa9\tNewmab\tsecond\tNCT09\n"),
+    (
+        "feed/latin.txt",
+        MARCH,
+        _FEED_HEADER + b"\nNCT09\tx\x96y\tNewmab\nNCT11\t\x81\tAlphavir\t\t\t\t2020-03-01T25:00:00Z\n",
+    ),
+    (
+        "../_odd name%20+[1].txt",
+        MARCH,
+        b"MA\tCtl\tType\tDrugs\tDrugs\tID\tSit\xe9s\nY\tN\t\xc3\xa9\tNewmab\tsecond\tNCT09\n",
+    ),
     ("feed/utf8.txt", APRIL, _FEED_HEADER + f"\nNCT12\t{PILL}\nNCT12\t{PILL}\n".encode()),
     ("feed/cut.txt", APRIL, b"note\nID\tDrug(s)\n\xe2\x82\xac\t\xe2\x82\n\xed\xa0\x80\t\rx\ry\r\r\n"),
     ("feed/empty.txt", MAY, b""),

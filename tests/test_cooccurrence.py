@@ -76,6 +76,8 @@ def test_candidates_hold_the_best_untried_partners(spark, network, weights):
         return sorted(partners, key=lambda partner: (-appeal[partner], partner))[:3]
 
     for item, _, trait, _ in traits:
-        untried = {other for other, _, held, _ in traits if held == trait and other != item and not weights[item, other]}
+        untried = {
+            other for other, _, held, _ in traits if held == trait and other != item and not weights[item, other]
+        }
         assert set(found[item, trait]) <= untried
         assert best(found[item, trait]) == best(untried)

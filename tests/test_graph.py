@@ -12,7 +12,9 @@ from trialweave.plans.insights.networks import target_hops_to_trial
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
+    with settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    ):
         yield
 
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tests.support import mapping, rows, write_tables
-from trialweave.plans.learning import labels, names, partners
+from trialweave.plans.learning import clustering, labels, matching, partners
 
 ENDINGS = {"Biologic": "mab", "Small molecule": "vir", "Immunisation": " vaccine"}
 
@@ -17,7 +17,8 @@ def chance():
 
 
 def stem(chance):
-    return "".join(chance.choice("bdfgklmnprstz") + chance.choice("aeiou") for _ in range(chance.randrange(4, 7))).title()
+    syllables = (chance.choice("bdfgklmnprstz") + chance.choice("aeiou") for _ in range(chance.randrange(4, 7)))
+    return "".join(syllables).title()
 
 
 def evaluation(spark, folder):
@@ -53,7 +54,9 @@ def test_strong_binders_outscore_weak_ones(spark, tmp_path, chance):
         {"compound_name": "c", "affinity_nm": f"{10**power:,.1f}", "promising": "YN"[power + chance.gauss(0, 0.5) > 2]}
         for power in potencies
     ] + [{"compound_name": "odd", "affinity_nm": "n.d.", "promising": "maybe"}]
-    result = labels.score_promising_compounds(spark, write_tables(tmp_path / "a", compounds=compounds), tmp_path / "out")
+    result = labels.score_promising_compounds(
+        spark, write_tables(tmp_path / "a", compounds=compounds), tmp_path / "out"
+    )
     scores = mapping(result, "row_ord", "score")
     yes, no = ([scores[n] for n in range(5, 501, 5) if compounds[n - 1]["promising"] == flag] for flag in "YN")
     auc = sum((a > b) + (a == b) / 2 for a in yes for b in no) / (len(yes) * len(no))
@@ -62,7 +65,8 @@ def test_strong_binders_outscore_weak_ones(spark, tmp_path, chance):
 
     for compound in compounds[4:500:5]:
         compound["promising"] = "Y"
-    assert rows(labels.score_promising_compounds(spark, write_tables(tmp_path / "b", compounds=compounds))) == rows(result)
+    relabelled = write_tables(tmp_path / "b", compounds=compounds)
+    assert rows(labels.score_promising_compounds(spark, relabelled)) == rows(result)
 
 
 def test_misspellings_find_their_compound(spark, tmp_path, chance):
@@ -76,21 +80,26 @@ def test_misspellings_find_their_compound(spark, tmp_path, chance):
         "compounds": [{"compound_name": name} for name in catalog],
         "trials": [{"drugs": f"{catalog[0]}e, Unrelated, {catalog[1]},"}],
     }
-    result = names.learn_name_matcher(spark, write_tables(tmp_path / "a", corrections=rules.items(), **tables), tmp_path)
+    result = matching.learn_name_matcher(
+        spark, write_tables(tmp_path / "a", corrections=rules.items(), **tables), tmp_path
+    )
     found = mapping(result, "drug", "compound_name")
     held_out = [wrong for wrong in rules if len(wrong) % 5 == 0]
     assert found.keys() == {*held_out, f"{catalog[0]}e", "Unrelated", ""}
     assert (found[f"{catalog[0]}e"], found["Unrelated"]) == (catalog[0], None)
-    assert evaluation(spark, tmp_path).accuracy == sum(found[name] == rules[name] for name in held_out) / len(held_out) > 0.95
+    accuracy = sum(found[name] == rules[name] for name in held_out) / len(held_out)
+    assert evaluation(spark, tmp_path).accuracy == accuracy > 0.95
 
     rules |= dict.fromkeys(held_out, catalog[5])
-    assert rows(names.learn_name_matcher(spark, write_tables(tmp_path / "b", corrections=rules.items(), **tables))) == rows(result)
+    relabelled = write_tables(tmp_path / "b", corrections=rules.items(), **tables)
+    assert rows(matching.learn_name_matcher(spark, relabelled)) == rows(result)
 
 
 def test_names_of_one_substance_form_one_cluster(spark, tmp_path):
     substances = {
         ("Novelinamab", None): {
-            "Novelinamab", "NOVELINAMAB ", "Novleinamab", "Novelinamab 200 mg", "Novelinamab (inhaled)", "Brandex®", "NV-101",
+            "Novelinamab", "NOVELINAMAB ", "Novleinamab", "Novelinamab 200 mg", "Novelinamab (inhaled)",
+            "Brandex®", "NV-101",
         },
         ("NV-102", None): {"NV-102"},
         ("Otheravir/novelinamab", None): {"Otheravir/novelinamab", "Novelinamab / Otheravir"},
@@ -99,13 +108,13 @@ def test_names_of_one_substance_form_one_cluster(spark, tmp_path):
     }
     data_dir = write_tables(
         tmp_path,
-        trials=[{"drugs": name} for group in substances.values() for name in group] + [{"drugs": "Novelinamab, Hidden"}],
+        trials=[{"drugs": name} for name in ("Novelinamab, Hidden", *set().union(*substances.values()))],
         compounds=[{"compound_name": "Catalogavir", "clinical_name": "Tradenamex"}],
         ignored_names=[{"drug": "Hidden"}, {}],
         name_registry=[("novelinamab", "1", 1), ("BRANDEX®", "1", 1), ("nv-101", "01", 1), ("nv-102", "2", 1)],
     )
     clusters = defaultdict(set)
-    for row in names.cluster_missing_names(spark, data_dir).collect():
+    for row in clustering.cluster_missing_names(spark, data_dir).collect():
         clusters[row.cluster_name, row.compound_name].add(row.drug)
     assert clusters == substances
 
@@ -113,12 +122,16 @@ def test_names_of_one_substance_form_one_cluster(spark, tmp_path):
 def test_withheld_combinations_are_recommended(spark, tmp_path):
     families = [[f"Drug{family}{member}" for member in "abcd"] for family in range(12)]
     tried = [(family[i], family[j]) for family in families for i, j in [(0, 1), (1, 2), (2, 3), (0, 2), (1, 3)]]
-    compounds = [{"compound_name": name, "human_target": f"T{n}"} for n, family in enumerate(families) for name in family]
+    compounds = [
+        {"compound_name": name, "human_target": f"T{n}"} for n, family in enumerate(families) for name in family
+    ]
     trials = [{"raw_id": f"{pair}{repeat}", "drugs": ", ".join(pair)} for pair in tried for repeat in range(2)]
     data_dir = write_tables(tmp_path, trials=trials, compounds=[*compounds, {"compound_name": "Newcomer"}])
     found = partners.recommend_drug_partners(spark, data_dir, top=3).collect()
     best = {row.compound_name: row for row in found if row.place == 1}
     assert len(found) == 3 * 49
     assert not {frozenset((row.compound_name, row.partner_name)) for row in found} & set(map(frozenset, tried))
-    assert all((best[first].partner_name, best[first].basis != "popularity") == (last, True) for first, *_, last in families)
+    assert all(
+        (best[first].partner_name, best[first].basis != "popularity") == (last, True) for first, *_, last in families
+    )
     assert best["Newcomer"].basis == "popularity"

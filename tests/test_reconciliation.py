@@ -126,7 +126,9 @@ def test_case_audits_break_ties_by_name(mentions):
         "plasma": ["Plasma", "plasma"],
     }
     assert rows(audit.top_collisions(mentions)) == bag(("alphavir", 2))
-    assert rows(audit.profile_top_collision(mentions.select("drug", "ma"))) == bag(("Alphavir", 2, 1), ("alphavir", 1, 1))
+    assert rows(audit.profile_top_collision(mentions.select("drug", "ma"))) == bag(
+        ("Alphavir", 2, 1), ("alphavir", 1, 1)
+    )
 
 
 def test_types_without_a_drug_are_not_listed(mentions):
@@ -145,7 +147,9 @@ def test_null_audit_is_false_on_no_rows(trials):
 
 def test_deduplication_keeps_whole_rows_even_with_nulls(spark):
     entries = spark.createDataFrame(
-        [(2, "a", "second"), (1, "a", None), (3, None, "x"), (4, None, None)], "row_ord long, drug string, reason string"
+        [
+            (2, "a", "second"), (1, "a", None), (3, None, "x"), (4, None, None)
+        ], "row_ord long, drug string, reason string"
     )
     assert rows(dedupe_keep_first(entries, ["drug"])) == bag(("a", 1, None), (None, 3, "x"))
     assert rows(dedupe_keep_last(entries, ["drug"])) == bag(("a", 2, "second"), (None, 4, None))

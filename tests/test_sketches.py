@@ -30,14 +30,17 @@ def test_frequent_names_stand_out_from_a_long_tail(spark, tmp_path):
     counts.update(f"tail{number}" for number in range(100_000 - counts.total()))
     names = list(counts.elements())
     random.Random(9).shuffle(names)
-    found = sketches.approx_frequent_drugs(spark, write_tables(tmp_path, trials=[{"drugs": n} for n in names])).collect()
+    data_dir = write_tables(tmp_path, trials=[{"drugs": name} for name in names])
+    found = sketches.approx_frequent_drugs(spark, data_dir).collect()
     assert {row.drug for row in found} - {"Between"} == {"Hot", "", "Just"}
     assert all(row.n_total == 100_000 and abs(row.approx_mentions - counts[row.drug]) <= 50 for row in found)
 
 
 def test_quantiles_skip_values_that_are_not_plain_numbers(spark, tmp_path):
     values = random.Random(10).sample(range(1, 60_001), 60_000)
-    compounds = [{"compound_name": "c", "affinity_type": "Ki", "affinity_nm": f"{value:,}, >5, 1-2"} for value in values]
+    compounds = [
+        {"compound_name": "c", "affinity_type": "Ki", "affinity_nm": f"{value:,}, >5, 1-2"} for value in values
+    ]
     compounds.append({"compound_name": "untyped", "affinity_nm": "1"})
     (found,) = sketches.approx_affinity_quantiles(spark, write_tables(tmp_path, compounds=compounds)).collect()
     assert (found.measure, found.n_values) == ("Ki", 60_000)

@@ -89,6 +89,8 @@ def test_written_text_comes_back_unchanged_by_either_parser(spark, tmp_path):
     records = [(value, value) for value in [*values, "NA", "00123", "#"]]
     table = spark.createDataFrame([*records, ("x", ""), ("y", None)], "a string, b string")
     sinks.write_tsv(table, str(tmp_path / "out"))
-    assert rows(delimited.read_back(spark, str(tmp_path / "out"), table.schema)) == bag(*records, ("x", None), ("y", None))
+    assert rows(delimited.read_back(spark, str(tmp_path / "out"), table.schema)) == bag(
+        *records, ("x", None), ("y", None)
+    )
     lines = [tuple(line) for part in read_delimited(tmp_path / "out") for line in part[1:]]
     assert bag(*lines) == bag(*records, ("x", ""), ("y", ""))

@@ -36,7 +36,11 @@ def test_a_failed_commit_changes_no_table(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "table", "n_quarantined"),
-    [(merge_feed_files, "feed_files", 9), (merge_sheet_exports, "sheet_files", 10), (merge_study_records, "study_records", 5)],
+    [
+        (merge_feed_files, "feed_files", 9),
+        (merge_sheet_exports, "sheet_files", 10),
+        (merge_study_records, "study_records", 5),
+    ],
 )
 def test_merges_ignore_order_and_replays(spark, awkward_dir, tmp_path, job, table, n_quarantined):
     deliveries = awkward.TABLES[table]

@@ -70,6 +70,11 @@ def numeric_id(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(r"\A[0-9]+\z")), F.ltrim(text, F.lit("0")))
 
 
+def digits_of(text: Column | str) -> Column:
+    """Just the ASCII digits of ``text``."""
+    return F.regexp_replace(text, "[^0-9]+", "")
+
+
 def combination_parts(name: Column | str) -> Column:
     """The stripped ingredients of a combination written like ``A / b``."""
     return F.transform(F.split(name, "/"), strip)

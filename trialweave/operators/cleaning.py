@@ -132,6 +132,11 @@ def spelling_counts(trials: DataFrame, corrections: Corrections) -> DataFrame:
     return mention_tallies(trials, corrections).groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
 
 
+def mentioned_names(trials: DataFrame, corrections: Corrections) -> DataFrame:
+    """Each ``lower_name`` that is mentioned in any case, once."""
+    return mention_tallies(trials, corrections).select(F.lower("drug").alias("lower_name")).distinct()
+
+
 def _rules(df: DataFrame, corrections: Corrections) -> DataFrame:
     if not isinstance(corrections, DataFrame):
         return df.sparkSession.createDataFrame(list(corrections.items()), "wrong_name string, right_name string")

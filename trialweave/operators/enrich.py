@@ -26,6 +26,7 @@ from trialweave.operators.identifiers import lookup_identifiers
 from trialweave.operators.ordering import ordered_join, row_block
 from trialweave.operators.skew import skew_join
 from trialweave.schema import NAME_LIST_COLUMNS, ROW_ORDER, require_columns
+from trialweave.workspace import checkpoint
 
 # The status that a compound gains by being in a trial.
 TRIAL_TAG = "Covid trial"
@@ -33,24 +34,31 @@ TRIAL_TAG = "Covid trial"
 LIST_SEPARATOR = ", "
 
 
-def collect_trials(
-    mentions: DataFrame,
-    key: str = "drug",
-    value: str = "raw_id",
-    order_by: Sequence[str] = (ROW_ORDER,),
+def collect_trial_blocks(
+    mentions: DataFrame, key: str = "drug", value: str = "raw_id", order_by: Sequence[str] = (ROW_ORDER,)
 ) -> DataFrame:
-    """Per ``key``, its ``n_mentions`` and ``trials_html``: every non-null ``value``, joined in order.
+    """``collect_trials`` for each ``block`` of consecutive feed rows, so that no cell grows with the feed.
 
-    The last column of ``order_by`` must be a row or line number. Runs of consecutive rows are sorted and
-    joined in parallel, so the task that finishes a hot key only strings finished pieces together.
+    The last column of ``order_by`` must be a row or line number; any before it also part the blocks.
     """
     *sections, number = order_by
-    pieces = mentions.groupBy(named(key), *sections, row_block(number).alias("_block")).agg(
-        F.count("*").alias("n_mentions"), ordered_join(named(value), [number], LIST_SEPARATOR).alias("_piece")
+    return mentions.groupBy(quoted(key), *sections, row_block(number).alias("block")).agg(
+        F.count("*").alias("n_mentions"), ordered_join(named(value), [number], LIST_SEPARATOR).alias("trials_html")
     )
-    return pieces.groupBy(named(key)).agg(
+
+
+def collect_trials(
+    mentions: DataFrame, key: str = "drug", value: str = "raw_id", order_by: Sequence[str] = (ROW_ORDER,)
+) -> DataFrame:
+    """Per ``key``, its ``n_mentions`` and ``trials_html``: every non-null ``value``, joined in order.
+
+    Blocks are sorted and joined in parallel, so the task that finishes a hot key only strings them together.
+    The list is never cut, and so must fit one Spark value of 2 GB; beyond that, keep the blocks.
+    """
+    blocks = collect_trial_blocks(mentions, key, value, order_by)
+    return blocks.groupBy(quoted(key)).agg(
         F.sum("n_mentions").alias("n_mentions"),
-        ordered_join(F.col("_piece"), [*sections, "_block"], LIST_SEPARATOR).alias("trials_html"),
+        ordered_join(F.col("trials_html"), [*order_by[:-1], "block"], LIST_SEPARATOR).alias("trials_html"),
     )
 
 
@@ -121,7 +129,7 @@ def missing_report(
     trials: DataFrame, catalog: DataFrame, corrections: Corrections, ignored: DataFrame, registry: DataFrame
 ) -> DataFrame:
     """The curator's queue: ``missing_names`` with the candidate identifiers of each in ``cids``."""
-    return lookup_identifiers(missing_names(trials, catalog, corrections, ignored), registry)
+    return lookup_identifiers(checkpoint(missing_names(trials, catalog, corrections, ignored)), registry)
 
 
 def _alias_counts(catalog: DataFrame) -> DataFrame:

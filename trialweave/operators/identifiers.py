@@ -17,8 +17,13 @@ def registry_hits(registry: DataFrame) -> DataFrame:
 
 
 def lookup_identifiers(names: DataFrame, registry: DataFrame, col: str = "drug") -> DataFrame:
-    """Add ``cids``: the distinct identifiers found for the name in any case, best first; empty if none."""
-    ranked = registry_hits(registry).groupBy("lower_name", "cid").agg(F.min("hit_rank").alias("hit_rank"))
+    """Add ``cids``: the distinct identifiers found for the name in any case, best first; empty if none.
+
+    Lists are built only for the names asked for. That reads ``names`` twice, so checkpoint a costly input.
+    """
+    wanted = names.select(F.lower(named(col)).alias("lower_name")).distinct()
+    hits = skew_join(registry_hits(registry), wanted, "lower_name", "left_semi")
+    ranked = hits.groupBy("lower_name", "cid").agg(F.min("hit_rank").alias("hit_rank"))
     found = ranked.groupBy("lower_name").agg(ordered_list(F.col("cid"), _best_first()).alias("cids"))
     return _attach(names, found, col).withColumn("cids", F.coalesce("cids", F.array()))
 

@@ -4,12 +4,15 @@ Rows describe themselves in an array column ``tokens``. Tokens are hashed, so a
 depend on the vocabulary, and equal tokens always give equal predictions.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialweave.functions.text import literal_array
 from trialweave.workspace import new_folder
 
 # A classifier holds a weight per class and hashed token, so it learns at most this many classes.
@@ -52,14 +55,14 @@ def score(training: DataFrame, rows: DataFrame, penalty: float, n_features: int
     return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], SCORE_DIGITS).alias("score"))
 
 
-def accuracy(held_out: DataFrame, baseline: str | None) -> DataFrame:
-    """One row: ``n_held_out``, the ``accuracy`` of ``predicted``, and that of always answering ``baseline``."""
-    label = F.col("label")
-    return held_out.agg(
-        F.count("*").alias("n_held_out"),
-        F.avg(label.eqNullSafe(F.col("predicted")).cast("int")).alias("accuracy"),
-        F.avg(label.eqNullSafe(F.lit(baseline)).cast("int")).alias("baseline_accuracy"),
-    )
+def accuracy(held_out: DataFrame, classes: Sequence[str] = ()) -> DataFrame:
+    """One row: ``n_held_out``, the ``accuracy`` of ``predicted``, and that of always answering the first class."""
+
+    def share_right(answer: Column) -> Column:
+        return F.avg(F.col("label").eqNullSafe(answer).cast("int"))
+
+    baseline = [share_right(F.lit(commonest)).alias("baseline_accuracy") for commonest in classes[:1]]
+    return held_out.agg(F.count("*").alias("n_held_out"), share_right(F.col("predicted")).alias("accuracy"), *baseline)
 
 
 def ranking_quality(held_out: DataFrame) -> DataFrame:
@@ -74,8 +77,8 @@ def ranking_quality(held_out: DataFrame) -> DataFrame:
 
 
 def tagged(tag: str, tokens: Column) -> Column:
-    """An array's non-null tokens, marked so that they differ from equal tokens of another field."""
-    return F.transform(F.array_compact(F.coalesce(tokens, F.array())), lambda token: F.concat(F.lit(f"{tag}="), token))
+    """An array of tokens, marked so that they differ from equal tokens of another field; null has none."""
+    return F.transform(F.coalesce(tokens, F.array()), lambda token: F.concat(F.lit(f"{tag}="), token))
 
 
 def words(text: Column | str) -> Column:
@@ -85,14 +88,22 @@ def words(text: Column | str) -> Column:
 
 def name_tokens(name: Column) -> Column:
     """What a drug's name says of its kind: how it ends, the words after the first, and its shape if a code."""
-    plain = F.regexp_replace(F.lower(name), "[0-9]", "0")
+    plain = F.lower(name)
     stem = F.regexp_extract(plain, r"\p{L}+", 0)
-    endings = F.array(*(F.right(stem, F.lit(length)) for length in range(2, 7)))
-    shape = F.regexp_replace(plain, r"\p{L}+", "a")
+    endings = F.regexp_extract_all(F.right(stem, F.lit(6)), F.lit("(?=(..+))."), 1)
+    shape = F.regexp_replace(F.regexp_replace(plain, r"\p{L}+", "a"), "[0-9]+", "0")
     rest = F.regexp_extract_all(plain, F.lit(r" (\p{L}+)"), 1)
     return F.concat(tagged("end", endings), tagged("rest", rest), tagged("shape", F.array(shape)))
 
 
-def steps_reached(tag: str, value: Column, thresholds: list[float]) -> Column:
+def steps_reached(tag: str, value: Column, thresholds: Sequence[float]) -> Column:
     """A token for each threshold that ``value`` reaches, which lets a linear model learn a curve."""
-    return tagged(tag, F.array(*(F.when(value >= threshold, str(threshold)) for threshold in thresholds)))
+    steps = literal_array(thresholds, "double")
+    # The outer function binds the value, which the inner one would otherwise compute for every step.
+    reached = F.transform(F.array(value), lambda bound: F.filter(steps, lambda step: bound >= step))
+    return tagged(tag, reached[0].cast("array<string>"))
+
+
+def tokens_where(tests: Mapping[str, Column]) -> Column:
+    """The names of those ``tests`` that a row passes."""
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))

@@ -35,7 +35,9 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "pl
     return ordered.withColumn(name, start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1))
 
 
-def number_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str = "place") -> DataFrame:
+def number_within(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str = "place"
+) -> DataFrame:
     """Number the rows of each non-null key from 1, like ``row_number`` but with a hot key sorted by many tasks."""
     numbered = number_rows(df, [*keys, *order_by], name)
     starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))

@@ -37,7 +37,8 @@ class SkewedTable:
         if df.isStreaming or not splits_hot_partitions(df.sparkSession):
             n_salts = F.lit(STREAM_SALTS) if df.isStreaming else _salts_per_key(df, lane)
             spread_by = spread_by or ([ROW_ORDER] if ROW_ORDER in df.columns else df.columns)
-            self._partner_lane = F.explode(F.transform(F.sequence(F.lit(0), n_salts - 1), lambda salt: lane.bitwiseXOR(salt)))
+            salts = F.sequence(F.lit(0), n_salts - 1)
+            self._partner_lane = F.explode(F.transform(salts, lambda salt: lane.bitwiseXOR(salt)))
             # A salt made from the row's own values stays the same when a lost task is rerun.
             lane = lane.bitwiseXOR(F.pmod(F.hash(*map(quoted, spread_by)), n_salts))
         else:

@@ -46,7 +46,9 @@ def suggest_case_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = spelling_counts(tables.trials, tables.corrections).withColumn("lower_name", F.lower("drug"))
     names = tables.compounds.select(F.col("compound_name").alias("drug")).distinct()
     catalogued = names.groupBy(F.lower("drug").alias("lower_name")).agg(F.min("drug").alias("catalogued"))
-    choices = spellings.groupBy("lower_name").agg(_commonest().alias("commonest")).join(catalogued, "lower_name", "left")
+    choices = spellings.groupBy("lower_name").agg(_commonest().alias("commonest")).join(
+        catalogued, "lower_name", "left"
+    )
     proposals = skew_join(spellings.join(names, "drug", "left_anti"), choices, "lower_name").select(
         F.col("drug").alias("wrong_name"),
         F.coalesce("catalogued", "commonest").alias("right_name"),
@@ -70,13 +72,14 @@ def suggest_spelling_corrections(spark: SparkSession, data_dir: str) -> DataFram
     """Propose the nearest catalog alias for each missing name that is at most two edits from one."""
     tables = Tables(spark, data_dir)
     missing = missing_names(tables.trials, tables.compounds, tables.corrections, tables.ignored_names)
-    missing = checkpoint(missing.select("drug", F.lower("drug").alias("name")).where(F.length("name") >= MIN_COMPARED_LENGTH))
+    missing = missing.select("drug", F.lower("drug").alias("name"))
+    missing = checkpoint(missing.where(F.length("name") >= MIN_COMPARED_LENGTH))
     index = build_alias_index(tables.compounds).where(F.length("alias") >= MIN_COMPARED_LENGTH)
-    owners = index.groupBy("alias").agg(F.min("compound_name").alias("compound_name"))
+    owners = index.groupBy(F.col("alias").alias("match")).agg(F.min("compound_name").alias("compound_name"))
 
-    near = edit_neighbours(missing.select("name").distinct(), owners.select("alias")).withColumnRenamed("match", "alias")
-    nearest = skew_join(dedupe_keep_first(near, ["name"], ["distance", "alias"]), owners, "alias")
-    return skew_join(missing, nearest, "name").select("drug", "alias", "compound_name", "distance")
+    near = edit_neighbours(missing.select("name").distinct(), owners.select("match"))
+    nearest = skew_join(dedupe_keep_first(near, ["name"], ["distance", "match"]), owners, "match")
+    return skew_join(missing, nearest, "name").selectExpr("drug", "match AS alias", "compound_name", "distance")
 
 
 def _commonest() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.text import null_to_empty, numeric_id
 from trialweave.operators import identifiers
 from trialweave.operators.aliases import unresolved_names
-from trialweave.operators.cleaning import mention_tallies, spelling_counts
+from trialweave.operators.cleaning import mentioned_names, spelling_counts
 from trialweave.operators.similarity import trigram_neighbours
 from trialweave.operators.skew import skew_join
 from trialweave.schema import PLACEHOLDER
@@ -45,6 +45,6 @@ def approx_registry_matches(spark: SparkSession, data_dir: str, min_similarity:
     """Find similar registry names, by shared trigrams, for mentions whose exact lookup gives no identifier."""
     tables = Tables(spark, data_dir)
     known = identifiers.registry_hits(tables.name_registry).select("lower_name").distinct()
-    mentioned = mention_tallies(tables.trials, tables.corrections).select(F.lower("drug").alias("lower_name")).distinct()
+    mentioned = mentioned_names(tables.trials, tables.corrections)
     pairs = trigram_neighbours(mentioned.join(known, "lower_name", "left_anti"), known, min_similarity)
     return pairs.withColumnsRenamed({"name": "lower_name", "match": "registry_name"})

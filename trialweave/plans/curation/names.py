@@ -22,7 +22,9 @@ def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the spellings that match no catalog alias by their mentions; ignored ones get no priority."""
     tables = Tables(spark, data_dir)
     tallies = mention_tallies(tables.trials, tables.corrections, first_ord=F.min("row_ord"))
-    spellings = tallies.groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"), F.min("first_ord").alias("first_ord"))
+    spellings = tallies.groupBy("drug").agg(
+        F.sum("n_mentions").alias("n_mentions"), F.min("first_ord").alias("first_ord")
+    )
     names = aliases.flag_ignored(aliases.unresolved_names(spellings, tables.compounds), tables.ignored_names)
     ranked = number_rows(names, ["ignored", F.desc("n_mentions"), "drug"], "priority")
     return ranked.withColumn("priority", F.when(~F.col("ignored"), F.col("priority")))
@@ -104,7 +106,9 @@ def extend_ignore_list(spark: SparkSession, data_dir: str, output_dir: str | Non
     insert("curated", dedupe.dedupe_keep_first(tables.ignored_names.dropna(subset="drug"), ["drug"]), added=False)
 
     trials = tables.trials.where(~F.col("trial_type").eqNullSafe(REPURPOSING))
-    tallies = mention_tallies(trials, tables.corrections, by=[F.col("trial_type").alias("reason")], row_ord=F.min("row_ord"))
+    tallies = mention_tallies(
+        trials, tables.corrections, by=[F.col("trial_type").alias("reason")], row_ord=F.min("row_ord")
+    )
     firsts = dedupe.dedupe_keep_first(tallies.select("drug", "reason", "row_ord"), ["drug"])
     unknown = aliases.unresolved_names(firsts, tables.compounds).withColumn("lower_name", F.lower("drug"))
     identifiable = registry_hits(tables.name_registry).select("lower_name").distinct()

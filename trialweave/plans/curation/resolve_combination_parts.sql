@@ -4,7 +4,9 @@ owners AS (SELECT DISTINCT alias, compound_name FROM aliases WHERE alias <> '-')
 pieces AS (
     SELECT
         drug, generate_subscripts(string_split(drug, '/'), 1) - 1 AS pos,
-        regexp_replace(unnest(string_split(drug, '/')), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g') AS ingredient
+        regexp_replace(
+            unnest(string_split(drug, '/')), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'
+        ) AS ingredient
     FROM spellings ANTI JOIN owners ON lower(drug) = alias
     WHERE contains(drug, '/')
 )

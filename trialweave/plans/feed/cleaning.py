@@ -17,7 +17,10 @@ def drop_empty_columns(spark: SparkSession, data_dir: str, output_dir: str | Non
     # A table needs a column, so an empty feed is stored with all of its own.
     keep = () if any(filled.values()) else trials.columns
     publish_table(output_dir, "trials", cleaning.drop_empty_columns(trials, keep, filled))
-    findings = [F.struct(F.lit(name), F.lit(place), F.lit(count).cast("long")) for place, (name, count) in enumerate(filled.items())]
+    findings = [
+        F.struct(F.lit(name), F.lit(place), F.lit(count).cast("long"))
+        for place, (name, count) in enumerate(filled.items())
+    ]
     report = spark.tvf.inline(F.array(*findings)).toDF("column_name", "col_no", "n_filled")
     return report.withColumn("kept", F.col("n_filled") > 0)
 
@@ -53,6 +56,12 @@ def collect_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.collect_trials(cleaning.drug_mentions(tables.trials, tables.corrections))
 
 
+def collect_trial_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View the feed by drug in numbered blocks of bounded size, for feeds whose whole lists outgrow a cell."""
+    tables = Tables(spark, data_dir)
+    return enrich.collect_trial_blocks(cleaning.drug_mentions(tables.trials, tables.corrections))
+
+
 def trial_drug_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which drugs each revision of a trial added or removed."""
     tables = Tables(spark, data_dir)
@@ -66,4 +75,6 @@ def trial_drug_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     names = cleaning.lower_mentions(edits.select(*step, both_lists), tables.corrections)
     sides = names.groupBy(*step, "lower_name").agg(F.min("is_new").alias("first"), F.max("is_new").alias("last"))
     change = F.when(F.col("first") == 1, "added").otherwise("removed").alias("change")
-    return sides.where(F.col("first") == F.col("last")).select("row_ord", "lower_name", "trial_id", "previous_ord", change)
+    return sides.where(F.col("first") == F.col("last")).select(
+        "row_ord", "lower_name", "trial_id", "previous_ord", change
+    )

@@ -1,6 +1,8 @@
 WITH names AS (
     SELECT DISTINCT
-        lower(regexp_replace(compound_name, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')) AS lower_name,
+        lower(
+            regexp_replace(compound_name, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
+        ) AS lower_name,
         '(^|[^\pL\p{Nd}])' || regexp_escape(lower_name) || '($|[^\pL\p{Nd}])' AS pattern
     FROM compounds
 ),

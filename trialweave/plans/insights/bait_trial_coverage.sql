@@ -6,7 +6,9 @@ SELECT
 FROM (
     SELECT
         viral_bait, compound_name, unnest(targets || [NULL]) AS target,
-        row_ord IN (SELECT aliases.row_ord FROM aliases JOIN mentions ON lower(drug) = alias AND alias <> '-') AS trialled
+        row_ord IN (
+            SELECT aliases.row_ord FROM aliases JOIN mentions ON lower(drug) = alias AND alias <> '-'
+        ) AS trialled
     FROM entries
 )
 GROUP BY viral_bait

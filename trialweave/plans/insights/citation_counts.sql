@@ -3,7 +3,9 @@ WITH cited AS (
     FROM (
         SELECT
             compound_name,
-            regexp_replace(unnest(string_split(refs, ',')), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g') AS ref
+            regexp_replace(
+                unnest(string_split(refs, ',')), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'
+            ) AS ref
         FROM compounds
     )
     WHERE ref <> ''

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.citations import citation_key
 from trialweave.functions.text import parse_list, strip
 from trialweave.operators.aliases import real_aliases
-from trialweave.operators.cleaning import mention_tallies
+from trialweave.operators.cleaning import mentioned_names
 from trialweave.operators.display import numeric_measurements
 from trialweave.operators.ordering import top_per_group
 from trialweave.operators.skew import skew_join
@@ -25,7 +25,7 @@ def best_binders_per_target(spark: SparkSession, data_dir: str, top: int = 3) ->
 def bait_trial_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each viral bait how many of its compounds and human targets have reached a trial."""
     tables = Tables(spark, data_dir)
-    mentioned = mention_tallies(tables.trials, tables.corrections).select(F.lower("drug").alias("alias")).distinct()
+    mentioned = mentioned_names(tables.trials, tables.corrections).toDF("alias")
     trialled = skew_join(real_aliases(tables.compounds), mentioned, "alias", "left_semi")
     trialled = trialled.select("row_ord", F.lit(True).alias("trialled")).distinct()
 

@@ -53,4 +53,6 @@ def approx_affinity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     sketch = F.percentile_approx("value_nm", list(quantiles.values()), _QUANTILE_ACCURACY)
     by_type = numeric_measurements(Tables(spark, data_dir).compounds).groupBy("measure")
-    return by_type.agg(F.count("*").alias("n_values"), *(sketch[index].alias(name) for index, name in enumerate(quantiles)))
+    return by_type.agg(
+        F.count("*").alias("n_values"), *(sketch[index].alias(name) for index, name in enumerate(quantiles))
+    )

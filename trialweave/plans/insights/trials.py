@@ -21,7 +21,9 @@ def compound_trial_links(spark: SparkSession, data_dir: str, output_dir: str | N
         .when(F.bool_or(F.lower("drug") == F.lower("compound_name")), "case")
         .otherwise("alias")
     )
-    return publish_table(output_dir, "links", links.agg(F.min("row_ord").alias("first_ord"), matched_by.alias("matched_by")))
+    return publish_table(
+        output_dir, "links", links.agg(F.min("row_ord").alias("first_ord"), matched_by.alias("matched_by"))
+    )
 
 
 def lost_alias_trials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,9 @@ def monthly_compound_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = _linked_mentions(Tables(spark, data_dir)).dropna(subset="posted_at")
     links = dated.groupBy("compound_name", "trial_id").agg(utc_month(F.min("posted_at")).alias("posted_month"))
     months = links.groupBy("compound_name", "posted_month").agg(F.count("*").alias("n_new"))
-    return months.withColumn("n_total", F.sum("n_new").over(Window.partitionBy("compound_name").orderBy("posted_month")))
+    return months.withColumn(
+        "n_total", F.sum("n_new").over(Window.partitionBy("compound_name").orderBy("posted_month"))
+    )
 
 
 def top_drugs_per_type(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

@@ -37,7 +37,9 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find renamed, dropped and added columns in feed and sheet files, and say which would block a load."""
     tables = Tables(spark, data_dir)
     in_feeds = _header_problems(feed.raw_headers(tables.feed_files), "feed", list(FEED_HEADERS), REQUIRED_FEED_HEADERS)
-    in_sheets = _header_problems(sheet_headers(tables.sheet_files), "sheet", list(SHEET_HEADERS), REQUIRED_SHEET_HEADERS)
+    in_sheets = _header_problems(
+        sheet_headers(tables.sheet_files), "sheet", list(SHEET_HEADERS), REQUIRED_SHEET_HEADERS
+    )
     return in_feeds.union(in_sheets)
 
 

@@ -51,7 +51,7 @@ def load_ignore_lists(
 ) -> DataFrame:
     """Load hand-kept ignore lists into the table ``ignored_names``, including lines that give no reason."""
     parsed = materialize(parse_ignore_lists(landed_files(Tables(spark, data_dir), "ignore", landing_dir)))
-    rows = accepted(parsed, "file_path", "line_no", "drug", "ignore_reason").withColumnRenamed("ignore_reason", "reason")
+    rows = accepted(parsed, "file_path", "line_no", "drug", F.col("ignore_reason").alias("reason"))
     return publish_table(output_dir, "ignored_names", rows, quarantine=quarantined(parsed))
 
 

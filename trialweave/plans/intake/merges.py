@@ -78,7 +78,9 @@ def merge_sheet_exports(
         store.commit("seed", {"catalog": current.withColumn("seed", _cell_digest())})
 
     parsed = materialize(parse_sheets(_deliveries(tables, "sheet", landing_dir)))
-    versions = _with_source(accepted(parsed, *LINE_ORDER, *SHEET_COLUMNS)).withColumn("seed", F.lit(None).cast("string"))
+    versions = _with_source(accepted(parsed, *LINE_ORDER, *SHEET_COLUMNS)).withColumn(
+        "seed", F.lit(None).cast("string")
+    )
     store.commit(
         "files",
         {
@@ -120,7 +122,9 @@ def merge_study_records(spark: SparkSession, data_dir: str, output_dir: str | No
         n_fetches=F.sum("n_fetches"),
         n_failed=F.sum("n_failed"),
     )
-    store.commit("fetches", {"records": merged, "fetches": fresh.select("fetch_id"), "quarantine": fresh.where(~usable)})
+    store.commit(
+        "fetches", {"records": merged, "fetches": fresh.select("fetch_id"), "quarantine": fresh.where(~usable)}
+    )
     return store.read("records")
 
 
@@ -141,7 +145,9 @@ def _deliveries(tables: Tables, kind: str, landing_dir: str | None) -> Files:
 
 
 def _with_source(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _SOURCE_TYPES.items() if name not in rows.columns})
+    return rows.withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in _SOURCE_TYPES.items() if name not in rows.columns}
+    )
 
 
 def _winning_versions(store: TableStore, table: str, key: str, versions: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -27,7 +27,9 @@ MIN_REASON_SHARE = 0.02
 def predict_trial_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a trial's leading category from its title and drug list, to fill in rows that lack one."""
     trials = Tables(spark, data_dir).trials
-    trials = trials.select("row_ord", "title", "drugs", empty_to_null(F.substring_index("trial_type", ",", 1)).alias("label"))
+    trials = trials.select(
+        "row_ord", "title", "drugs", empty_to_null(F.substring_index("trial_type", ",", 1)).alias("label")
+    )
     classes = learning.commonest_labels(trials.where(_trains()))
 
     # The leading category describes the drug that is listed first.
@@ -35,7 +37,7 @@ def predict_trial_type(spark: SparkSession, data_dir: str, output_dir: str | Non
     tokens = F.concat(words(null_to_empty("title")), name_tokens(lead), tagged("drug", words(lead)))
     training, others = (spread(trials.where(part)).withColumn("tokens", tokens) for part in (_trains(), ~_trains()))
     predictions = checkpoint(learning.classify(training, others, classes).select("row_ord", "label", "predicted"))
-    report_evaluation(learning.accuracy(predictions.dropna(subset="label"), next(iter(classes), None)), output_dir)
+    report_evaluation(learning.accuracy(predictions.dropna(subset="label"), classes), output_dir)
     return predictions.select("row_ord", _held_out(), F.col("predicted").alias("predicted_type"))
 
 
@@ -47,7 +49,7 @@ def predict_ignore_reason(spark: SparkSession, data_dir: str, output_dir: str |
     classes = learning.commonest_labels(training, MIN_REASON_SHARE)
     predictions = learning.classify(training, entries.where(~_trains()), classes)
     predictions = checkpoint(predictions.where(F.col("label").isNull() | F.col("label").isin(classes)).drop("tokens"))
-    report_evaluation(learning.accuracy(predictions.dropna(subset="label"), next(iter(classes), None)), output_dir)
+    report_evaluation(learning.accuracy(predictions.dropna(subset="label"), classes), output_dir)
     return predictions.select("row_ord", "drug", _held_out(), F.col("predicted").alias("predicted_reason"))
 
 
@@ -63,8 +65,12 @@ def score_promising_compounds(spark: SparkSession, data_dir: str, output_dir: st
         steps_reached("n_refs", F.size(parse_list("refs")), [1, 2, 3, 4, 6]),
     )
     compounds = Tables(spark, data_dir).compounds
-    described = checkpoint(compounds.select("row_ord", "compound_name", parse_flag("promising").alias("label"), tokens.alias("tokens")))
-    scored = checkpoint(learning.score(described.where(_trains()), described.where(~_trains()), penalty=0.003).drop("tokens"))
+    described = checkpoint(
+        compounds.select("row_ord", "compound_name", parse_flag("promising").alias("label"), tokens.alias("tokens"))
+    )
+    scored = checkpoint(
+        learning.score(described.where(_trains()), described.where(~_trains()), penalty=0.003).drop("tokens")
+    )
     report_evaluation(learning.ranking_quality(scored.dropna(subset="label")), output_dir)
     return scored.select("row_ord", "compound_name", _held_out(), "score")
 

@@ -36,7 +36,9 @@ def recommend_drug_partners(spark: SparkSession, data_dir: str, top: int = 5) ->
         lift = F.when(F.col("kind") == kind, learnt).otherwise(lift)
 
     scored = untried_candidates(network, traits, top).withColumn("score", F.round(lift * F.col("appeal"), 3))
-    best = dedupe_keep_first(scored, ["item", "partner"], [-F.col("score"), F.col("kind") == "popularity", "kind", "trait"])
+    best = dedupe_keep_first(
+        scored, ["item", "partner"], [-F.col("score"), F.col("kind") == "popularity", "kind", "trait"]
+    )
     return top_per_group(best, ["item"], [F.desc("score"), "partner"], top).select(
         F.col("item").alias("compound_name"),
         "place",

@@ -6,7 +6,9 @@ listed AS (
         list_transform(
             [clinical_name, other_names],
             lambda cell: list_filter(
-                regexp_split_to_array(coalesce(cell, ''), '^[\pZ\t-\r\x1c-\x1f\x85]+|,[\pZ\t-\r\x1c-\x1f\x85]*|[\pZ\t-\r\x1c-\x1f\x85]+$'),
+                regexp_split_to_array(
+                    coalesce(cell, ''), '^[\pZ\t-\r\x1c-\x1f\x85]+|,[\pZ\t-\r\x1c-\x1f\x85]*|[\pZ\t-\r\x1c-\x1f\x85]+$'
+                ),
                 lambda token: token <> ''
             )
         ) AS lists

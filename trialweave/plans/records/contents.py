@@ -108,4 +108,6 @@ def _search(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _report(searched: DataFrame, output_dir: str | None, **outputs: Writer) -> None:
     unreadable = documents.unreadable_fetches(searched)
     folder = publish(searched.sparkSession, output_dir, {"unreadable": unreadable.write.parquet, **outputs})
-    preview(f"Unreadable fetches, listed in {folder}/unreadable:", unreadable.groupBy("doc_state").count(), logging.WARNING)
+    preview(
+        f"Unreadable fetches, listed in {folder}/unreadable:", unreadable.groupBy("doc_state").count(), logging.WARNING
+    )

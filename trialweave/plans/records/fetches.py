@@ -17,7 +17,9 @@ from trialweave.workspace import checkpoint
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the code list to the last entry for each trial, placed where the trial first appeared."""
     lasts = dedupe.dedupe_keep_last(Tables(spark, data_dir).trial_codes, ["trial_code"], first_ord=F.min("row_ord"))
-    return number_rows(lasts.select("first_ord", "trial_code", "drug", F.col("row_ord").alias("last_ord")), ["first_ord"])
+    return number_rows(
+        lasts.select("first_ord", "trial_code", "drug", F.col("row_ord").alias("last_ord")), ["first_ord"]
+    )
 
 
 def attach_documents(spark: SparkSession, data_dir: str) -> DataFrame:

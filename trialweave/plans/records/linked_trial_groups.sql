@@ -1,6 +1,8 @@
 -- uses: json_values
 WITH RECURSIVE
-stated AS (SELECT trial_code AS here, text_value AS there FROM json_values WHERE key = 'SecondaryId' AND text_value <> ''),
+stated AS (
+    SELECT trial_code AS here, text_value AS there FROM json_values WHERE key = 'SecondaryId' AND text_value <> ''
+),
 links AS (FROM stated UNION SELECT there, here FROM stated),
 reach AS (
     SELECT trial_code, trial_code AS member FROM (SELECT trial_code FROM study_records UNION SELECT here FROM links)

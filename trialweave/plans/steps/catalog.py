@@ -31,7 +31,9 @@ def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each compound's status before and after the refresh."""
     tables = Tables(spark, data_dir)
-    catalog = tables.compounds.select("row_ord", "compound_name", F.col("drug_status").alias("old_status"), "drug_status")
+    catalog = tables.compounds.select(
+        "row_ord", "compound_name", F.col("drug_status").alias("old_status"), "drug_status"
+    )
     return enrich.refresh_status(tables.trials, catalog, tables.corrections)
 
 

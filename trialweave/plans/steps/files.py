@@ -14,6 +14,7 @@ from trialweave.schema import FEED_COLUMNS, FEED_HEADERS, NAME_LIST_COLUMNS, SHE
 from trialweave.sources import delimited, feed, lines, lists, sheets, sinks
 from trialweave.sources.lines import accepted
 from trialweave.sources.tables import Tables
+from trialweave.workspace import checkpoint
 
 
 def scan_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,9 @@ def scan_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often, and in how many of the landed code lists, each trial code is asked for."""
     codes = accepted(lists.scan_id_list(archived_files(Tables(spark, data_dir), "codes")), "file_path", "trial_code")
-    return codes.groupBy("trial_code").agg(F.count("*").alias("n_lines"), F.count_distinct("file_path").alias("n_files"))
+    return codes.groupBy("trial_code").agg(
+        F.count("*").alias("n_lines"), F.count_distinct("file_path").alias("n_files")
+    )
 
 
 def scan_delimited(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
@@ -51,7 +54,9 @@ def scan_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = sinks.publish(spark, output_dir, {"master": partial(sinks.write_delimited, records)})
     catalog = delimited.scan_catalog(spark, f"{folder}/master", list_cols=NAME_LIST_COLUMNS)
     catalog = catalog.dropna(subset="compound_name")
-    return catalog.withColumns({"line_no": F.col("line_no").cast("int"), **{name: F.to_json(name) for name in NAME_LIST_COLUMNS}})
+    return catalog.withColumns(
+        {"line_no": F.col("line_no").cast("int"), **{name: F.to_json(name) for name in NAME_LIST_COLUMNS}}
+    )
 
 
 def write_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +70,7 @@ def write_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def write_sorted_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every mentioned name that has identifiers as the sorted ``identifiers``, and return its lines."""
     tables = Tables(spark, data_dir)
-    names = lookup_identifiers(spelling_counts(tables.trials, tables.corrections), tables.name_registry)
+    names = lookup_identifiers(checkpoint(spelling_counts(tables.trials, tables.corrections)), tables.name_registry)
     write = partial(sinks.write_sorted_report, names.where(F.size("cids") > 0), key="drug", list_col="cids")
     folder = sinks.publish(spark, output_dir, {"identifiers": write})
     return delimited.read_back(spark, f"{folder}/identifiers", "drug string, cids string")

@@ -28,7 +28,9 @@ def scan_delimited(
     return _with_nulls(spark.read.options(**settings).csv(path, schema=schema, sep=sep), null_tokens)
 
 
-def read_back(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t", header: bool = True) -> DataFrame:
+def read_back(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t", header: bool = True
+) -> DataFrame:
     """Exactly what ``sinks.write_delimited`` wrote, line breaks included; only ``''`` has become null."""
     return scan_delimited(spark, path, sep, schema, null_tokens=(), header=header, multiLine=True, lineSep="\n")
 

@@ -77,7 +77,7 @@ def scan_clean_lines(files: Files) -> DataFrame:
     return read_lines(files, Layout()).where(F.col("line") != "").select("file_path", "line_no", "line")
 
 
-def accepted(parsed: DataFrame, *columns: str) -> DataFrame:
+def accepted(parsed: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``columns`` of the lines that a parser loaded."""
     return parsed.where("loaded").select(*columns)
 

@@ -12,7 +12,7 @@ from trialweave.operators.dedupe import dedupe_keep_last
 from trialweave.operators.skew import skew_join
 from trialweave.sources.filesystem import FileSystem
 from trialweave.sources.sinks import write_all
-from trialweave.workspace import new_folder
+from trialweave.workspace import materialize, new_folder
 
 _MARKER = "_COMMITTED"
 _WHOLE = ".whole"
@@ -53,7 +53,7 @@ class TableStore:
         for name, rows in tables.items():
             self._schemas[name] = rows.schema
             if name in self._keys and len(self._parts(name)) >= self._compact_every:
-                name, rows = name + _WHOLE, _overlay(self.read(name), rows, self._keys[name])
+                name, rows = name + _WHOLE, _overlay(self.read(name), materialize(rows), self._keys[name])
             outputs[name] = rows.write.parquet
         write_all(self.spark, folder, outputs)
         self._files.touch(f"{folder}/{_MARKER}")
