@@ -30,7 +30,7 @@ TRIALS = [
     _trial("ISR6", "Betamab, Shared,", None, trial_type="", title="Use of c++ (oral), of + and of C++ (oral)x"),
     _trial(None, "Deltacin, Unlisted, Betamab", title="Deltacin 2, deltacin\N{LATIN SMALL LETTER E WITH ACUTE}"),
     _trial("", "", trial_type=", Vaccine,"),
-    _trial('<a href=""></a>', "Alphavir, Alphavir, -"),
+    _trial('<a href=""></a>', "Alphavir, Alphavir, -, dash"),
     _trial(link("NCT01") + " (withdrawn)", "Betamab ,Alphavir, Gammazole", title="padded; Alphavir forte"),
     _trial(link("NCT01"), "betamab, ALPHAVIR", None),
     _trial(link("NCT01"), None, MAY),
@@ -66,7 +66,7 @@ COMPOUNDS = [
     _compound("C++ (oral)", pubchem="\N{ARABIC-INDIC DIGIT ONE}", human_target="T4", affinity_type=", , "),
     _compound("+", pubchem="0", affinity_type="Ki", affinity_nm="0.5, 10-21", human_target="T1"),
     _compound("", pubchem="000", human_target="T8"),
-    _compound("-", pubchem="-"),
+    _compound("-", None, "Dash", pubchem="-"),
     _compound("Alphavir forte", "ND:oxygen", pubchem="90"),
     _compound("ND:oxygen"),
     _compound("Oxygen"),
@@ -210,7 +210,7 @@ SHEET_FILES = [
 LIST_FILES = [
     ("lists/a.tsv", "ignore", 'Drugs\tReason\r\nPlasma\tprotein\r\nBare\r\n\r\n"A ""b"""\tN/A\nNA\t x \na\tb\tc\n\t'),
     ("lists/empty.tsv", "ignore", ""),
-    ("lists/b.csv", "codes", 'NCT01,x\r\n"NCT02, ""amended""",y\n\n,z\nNA\n nct03 \n"open,1\nNCT04,a"b\n""\nNCT01'),
+    ("lists/b.csv", "codes", 'NCT01,x\r\n"NCT02, ""amended""",y\n\n,z\nNA\n nct03 \n"open,1\nNCT04,a"b\n""\nNCT01\r'),
 ]
 
 TABLES = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import named
-from trialweave.operators.cleaning import parse_list_columns
+from trialweave.operators.cleaning import Corrections, drug_mentions, identified, parse_list_columns
 from trialweave.operators.skew import skew_join
 from trialweave.schema import NAME_LIST_COLUMNS, PLACEHOLDER, require_columns
 
@@ -48,6 +48,11 @@ def resolve_aliases(mentions: DataFrame, aliases: DataFrame, col: str = "drug",
     return skew_join(mentions.withColumn("alias", F.lower(named(col))), aliases, "alias", how).drop("alias")
 
 
+def linked_mentions(trials: DataFrame, catalog: DataFrame, corrections: Corrections) -> DataFrame:
+    """The mentions of identified trials, once for each ``compound_name`` that has them as a real alias."""
+    return resolve_aliases(drug_mentions(identified(trials), corrections), alias_owners(catalog), how="inner")
+
+
 def unresolved_names(names: DataFrame, catalog: DataFrame, col: str = "drug") -> DataFrame:
     """The rows of ``names`` whose lower-cased ``col`` is no alias in the catalog."""
     return resolve_aliases(names, _distinct_aliases(catalog), col, "left_anti")

@@ -26,7 +26,7 @@ def commonest_labels(training: DataFrame, min_share: float = 0.0) -> list[str]:
     """The values of ``label`` held by at least ``min_share`` of the rows, commonest first."""
     # The rollup's total is the largest count, and its null label sorts first among equals.
     counts = training.rollup("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES + 1)
-    return [label for label, count in counts[1:] if count >= min_share * counts[0]["count"]]
+    return [label for label, count in counts[1:] if count / counts[0]["count"] >= min_share]
 
 
 def classify(training: DataFrame, rows: DataFrame, classes: list[str], n_features: int = 2**16) -> DataFrame:

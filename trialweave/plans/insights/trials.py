@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.periods import utc_month
 from trialweave.functions.text import split_commas
-from trialweave.operators.aliases import alias_owners, resolve_aliases
+from trialweave.operators.aliases import linked_mentions, real_aliases, resolve_aliases
 from trialweave.operators.cleaning import drug_mentions, identified, lower_mentions, map_flags
 from trialweave.operators.dedupe import dedupe_keep_last
 from trialweave.operators.ordering import top_per_group
@@ -28,8 +28,12 @@ def compound_trial_links(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def lost_alias_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per compound and spelling, the trials that matching by exact name neither attaches nor reports."""
-    pair = ["compound_name", "trial_id"]
-    links = _linked_mentions(Tables(spark, data_dir)).select(*pair, "drug").distinct()
+    tables, pair = Tables(spark, data_dir), ["compound_name", "trial_id"]
+    # Exact matching attaches a compound's own name even if that is the placeholder.
+    own_names = tables.compounds.select(F.lower("compound_name").alias("alias"), "compound_name")
+    owners = real_aliases(tables.compounds).select(*own_names.columns).union(own_names).distinct()
+    mentions = drug_mentions(identified(tables.trials), tables.corrections)
+    links = resolve_aliases(mentions, owners, how="inner").select(*pair, "drug").distinct()
     # A window is safe here: a pair has at most one row for each of the compound's spellings.
     attached = F.bool_or(F.col("drug") == F.col("compound_name")).over(Window.partitionBy(*pair))
     others = links.withColumn("attached", attached).where(F.col("drug") != F.col("compound_name"))
@@ -70,6 +74,4 @@ def trial_design_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _linked_mentions(tables: Tables) -> DataFrame:
-    """The mentions of identified trials, once for each ``compound_name`` that has them as an alias."""
-    mentions = drug_mentions(identified(tables.trials), tables.corrections)
-    return resolve_aliases(mentions, alias_owners(tables.compounds), how="inner")
+    return linked_mentions(tables.trials, tables.compounds, tables.corrections)

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import parse_list, strip
-from trialweave.operators.aliases import alias_owners, resolve_aliases
-from trialweave.operators.cleaning import drug_mentions, identified
+from trialweave.operators.aliases import linked_mentions
 from trialweave.operators.cooccurrence import Cooccurrence
 from trialweave.operators.dedupe import dedupe_keep_first
 from trialweave.operators.ordering import top_per_group
@@ -23,8 +22,7 @@ def recommend_drug_partners(spark: SparkSession, data_dir: str, top: int = 5) ->
     were tested repeatedly. ``basis`` and ``shared`` name that evidence; ``popularity`` means there is none.
     """
     tables = Tables(spark, data_dir)
-    mentions = drug_mentions(identified(tables.trials), tables.corrections)
-    links = resolve_aliases(mentions, alias_owners(tables.compounds), how="inner")
+    links = linked_mentions(tables.trials, tables.compounds, tables.corrections)
     network = Cooccurrence(links.select(F.col("compound_name").alias("item"), F.col("trial_id").alias("group")))
     regulars = materialize(network.repeated_pairs())
 

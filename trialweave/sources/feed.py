@@ -22,6 +22,8 @@ from trialweave.sources.lines import Files, Layout, describe_files, parsed_lines
 # The one way the feed writes a time, such as 2020-03-01T10:00:00Z.
 POSTED_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
+_CR_AT_LINE_ENDS = r"(?<![^\n])\r++|\r++(?![^\n])"
+
 
 def scan_legacy_encoded(
     files: Files,
@@ -96,7 +98,7 @@ def scan_raw_delimited(files: DataFrame, sep: str = "\t") -> DataFrame:
     A column of a file ``is_text`` only if all its values are UTF-8; then they are in ``text_value``, and
     otherwise in ``hex_value``. There is no quoting, and lines with under two fields are dropped.
     """
-    layout = Layout(encoding.to_byte_text, clean=lambda line: F.btrim(line, F.lit("\r")))
+    layout = Layout(encoding.to_byte_text, stray_cr=_CR_AT_LINE_ENDS)
     separator = re.escape(sep)
     records = F.transform(
         F.filter("lines", lambda entry: entry["line"].contains(sep)),

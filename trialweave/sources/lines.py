@@ -24,31 +24,30 @@ def as_utf8(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
-def without_cr(line: Column) -> Column:
-    """A line without any carriage return, also inside it."""
-    return F.replace(line, F.lit("\r"), F.lit(""))
-
-
 @dataclass(frozen=True)
 class Layout:
     """How one kind of file is cut into lines, which end at LF.
 
-    ``decode`` turns bytes into text and ``clean`` tidies a line. Each of ``landmarks`` tests a line and its
-    number, and becomes a column with the ``line_no`` and ``line`` of the first that passes, or null.
-    ``describe`` then derives what it needs from those columns, once per file.
+    ``decode`` turns bytes into text, from which the carriage returns that match ``stray_cr`` are deleted.
+    Each of ``landmarks`` tests a line and its number, and becomes a column with the ``line_no`` and ``line``
+    of the first that passes, or null. ``describe`` then derives what it needs from those, once per file.
     """
 
     decode: Callable[[Column], Column] = as_utf8
-    clean: Callable[[Column], Column] = without_cr
+    stray_cr: str = r"\r"
     landmarks: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
     describe: Callable[[DataFrame], DataFrame] = lambda files: files
 
+    def text(self, content: Column) -> Column:
+        """``content`` decoded, without its stray carriage returns."""
+        return F.regexp_replace(self.decode(content.cast("binary")), self.stray_cr, "")
+
 
 def describe_files(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per file: ``file_path``, ``landed_at``, the layout's facts and the array ``lines``."""
     lines = F.transform(
-        F.split(layout.decode(F.col("content").cast("binary")), "\n"),
-        lambda line, index: F.struct((index + 1).alias("line_no"), layout.clean(line).alias("line")),
+        F.split(layout.text(F.col("content")), "\n"),
+        lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")),
     )
     cut = files.select("file_path", landing_time(files), lines.alias("lines"))
     return layout.describe(cut.withColumns({name: _first_line(test) for name, test in layout.landmarks.items()}))
@@ -126,8 +125,9 @@ def _first_line(test: Callable[[Column, Column], Column]) -> Column:
 
 
 def _number_split_lines(raw: DataFrame, layout: Layout) -> DataFrame:
+    line = F.substring_index(layout.text(F.concat("content", F.lit(b"\n"))), "\n", 1)
     # Serial numbers hold only for one scan, so it is stored before it is used twice.
-    lines = materialize(raw.withColumn("line", layout.clean(layout.decode(F.col("content")))).drop("content"))
+    lines = materialize(raw.withColumn("line", line).drop("content"))
     splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
     shifts = splits.select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"))

@@ -8,7 +8,7 @@ from trialweave.functions.text import empty_to_null
 from trialweave.sources.lines import Files, Layout, parsed_lines, read_lines
 
 # Lines end at LF or CRLF; any other carriage return is data.
-_LAYOUT = Layout(clean=lambda line: F.regexp_replace(line, r"\r\z", ""))
+_LAYOUT = Layout(stray_cr=r"\r(?=\n)")
 
 
 def parse_ignore_lists(files: Files) -> DataFrame:
