@@ -8,8 +8,9 @@ import pytest
 from tests import awkward
 from tests.support import bag, mapping, read_delimited, rows, settings
 from trialweave.sources import delimited, sinks
+from trialweave.sources.archive import RestoredArchive
 from trialweave.sources.feed import file_ledger, parse_feed
-from trialweave.sources.landing import LandingFolder, restore_archive
+from trialweave.sources.landing import LandingFolder
 from trialweave.sources.lines import accepted, quarantined, scan_clean_lines
 from trialweave.sources.sheets import parse_sheets
 from trialweave.sources.tables import Tables
@@ -32,7 +33,7 @@ def test_a_folder_gives_inner_paths_landing_times_and_empty_files(spark, tmp_pat
 
 def test_a_restored_archive_reads_back_unchanged(spark, awkward_dir):
     archive = Tables(spark, awkward_dir).feed_files
-    assert rows(restore_archive(archive).files()) == rows(archive)
+    assert rows(RestoredArchive(archive).files()) == rows(archive)
 
 
 def test_each_feed_file_chooses_its_own_encoding(spark, awkward_dir):

@@ -60,7 +60,8 @@ def pointer_step(key: str | int) -> str:
 
 def _per_document(inspect: Callable, result: pa.DataType) -> Callable[..., Column]:
     def walk_json(docs: pa.Array) -> pa.Array:
-        return pa.array([inspect(_parse(doc)) for doc in docs.to_pylist()], result)
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject_constant)
+        return pa.array([inspect(_parse(decoder, doc)) for doc in docs.to_pylist()], result)
 
     # The mark stops the optimizer from copying the call into filters, which would parse documents twice.
     return F.arrow_udf(walk_json, from_arrow_type(result)).asNondeterministic()
@@ -70,9 +71,9 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _parse(doc: str | None) -> dict | list | None:
+def _parse(decoder: json.JSONDecoder, doc: str | None) -> dict | list | None:
     try:
-        root = json.loads(doc or "", parse_int=float, parse_constant=_reject_constant)
+        root = decoder.decode(doc or "")
     except (ValueError, RecursionError):
         return None
     return root if isinstance(root, (dict, list)) else None

@@ -23,4 +23,4 @@ def visible_text(value: Column | str) -> Column:
 
 
 def _anchor_part(value: Column | str, group: int) -> Column:
-    return F.when(F.rlike(value, F.lit(ANCHOR)), F.regexp_extract(value, ANCHOR, group))
+    return F.get(F.regexp_extract_all(value, F.lit(ANCHOR), group), 0)

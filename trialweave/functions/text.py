@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One character of Unicode white space, or one of the four information separators.
+# Unicode white space and the four information separators, as a pattern for one and as a list of all.
 # Java's \s and SQL's trim know far fewer.
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_SPACES = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 
 def quoted(name: str) -> str:
@@ -29,7 +30,7 @@ def literal_array(values: Iterable, element_type: str = "string") -> Column:
 
 def strip(text: Column | str) -> Column:
     """``text`` without white space at either end."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|{SPACE}(?<!{SPACE}{{2}}){SPACE}*+\z", "")
+    return F.trim(text, F.lit(_SPACES))
 
 
 def empty_to_null(text: Column | str) -> Column:

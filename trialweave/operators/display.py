@@ -1,9 +1,6 @@
 """The published view of the catalog: derived cells and search. Nothing here shuffles unless it says so."""
 
-import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +8,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.citations import LABEL_STYLES, citation_key, citation_label, citation_tokens
 from trialweave.functions.markup import visible_text
 from trialweave.functions.measurements import measurement_html, measurement_pairs, nanomolar
+from trialweave.functions.search import holds_all, search_terms
 from trialweave.functions.text import empty_to_null, named, null_to_empty
 from trialweave.operators.ordering import ordered_join
 from trialweave.schema import PLACEHOLDER, ROW_ORDER, require_columns
@@ -127,16 +125,12 @@ def run_searches(df: DataFrame, queries: Sequence[str], cols: Sequence[str] = VI
     """``search_rows`` for several queries in one pass; ``search_no`` numbers them from 1."""
     # Two spaces between cells keep an ordinary phrase from matching across a column boundary.
     text = F.lower(F.concat_ws("  ", *(visible_text(null_to_empty(named(name))) for name in cols)))
-    hits = [F.when(_holds_all(F.col("_text"), query), number) for number, query in enumerate(queries, start=1)]
+    searches = enumerate(map(search_terms, queries), start=1)
+    hits = [F.when(holds_all(F.col("_text"), terms), number) for number, terms in searches]
     matched = df.withColumn("_text", text).withColumn("search_no", F.explode(F.array(*hits).cast("array<int>")))
     return matched.where(F.col("search_no").isNotNull()).drop("_text")
 
 
-def _holds_all(text: Column, query: str) -> Column:
-    terms = (phrase or word for phrase, word in re.findall(r'"([^"]*)"|([^ ]+)', query))
-    return reduce(and_, (text.contains(term.lower()) for term in terms), F.lit(True))
-
-
 def _fill(template: str, value: Column) -> Column:
     """``template`` with ``value`` in place of its braces, if it has any; null if that value is."""
     before, braces, after = template.partition("{}")

@@ -1,8 +1,9 @@
 """Reconciling the feed with the catalog: attach trials to compounds and list the names left over."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import named, quoted
@@ -33,6 +34,9 @@ TRIAL_TAG = "Covid trial"
 
 LIST_SEPARATOR = ", "
 
+# Shortens a block of links to what the caller needs of it, before the blocks are strung together.
+Condenser = Callable[[Column], Column]
+
 
 def collect_trial_blocks(
     mentions: DataFrame, key: str = "drug", value: str = "raw_id", order_by: Sequence[str] = (ROW_ORDER,)
@@ -48,14 +52,20 @@ def collect_trial_blocks(
 
 
 def collect_trials(
-    mentions: DataFrame, key: str = "drug", value: str = "raw_id", order_by: Sequence[str] = (ROW_ORDER,)
+    mentions: DataFrame,
+    key: str = "drug",
+    value: str = "raw_id",
+    order_by: Sequence[str] = (ROW_ORDER,),
+    condense: Condenser | None = None,
 ) -> DataFrame:
     """Per ``key``, its ``n_mentions`` and ``trials_html``: every non-null ``value``, joined in order.
 
     Blocks are sorted and joined in parallel, so the task that finishes a hot key only strings them together.
-    The list is never cut, and so must fit one Spark value of 2 GB; beyond that, keep the blocks.
+    The list is never cut, and so must fit one Spark value of 2 GB; beyond that, keep or condense the blocks.
     """
     blocks = collect_trial_blocks(mentions, key, value, order_by)
+    if condense is not None:
+        blocks = blocks.withColumn("trials_html", condense(F.col("trials_html")))
     return blocks.groupBy(quoted(key)).agg(
         F.sum("n_mentions").alias("n_mentions"),
         ordered_join(F.col("trials_html"), [*order_by[:-1], "block"], LIST_SEPARATOR).alias("trials_html"),
@@ -92,6 +102,7 @@ def refresh_catalog(
     corrections: Corrections,
     match: str = "exact",
     order_by: Sequence[str] = (ROW_ORDER,),
+    condense: Condenser | None = None,
 ) -> DataFrame:
     """The catalog as it is published: every row, with ``trials_html`` added and its status tagged.
 
@@ -103,10 +114,14 @@ def refresh_catalog(
     require_columns(trials, (*order_by, "raw_id", "drugs"), "trials")
     require_columns(catalog, ("compound_name", *NAME_LIST_COLUMNS, "drug_status"), "compounds")
     listings = identified(trials.select(*order_by, "raw_id", "drugs"))
+    collect = partial(collect_trials, order_by=order_by, condense=condense)
     if match == "exact":
-        enriched = _attach_by_name(mentions_of(listings, corrections, _alias_counts(catalog)), catalog, order_by)
+        rollup = collect(_links_by_name(listings, catalog, corrections), "drug", "links")
+        enriched = enrich_catalog(catalog, rollup.drop("n_mentions"))
     elif match == "canonical":
-        enriched = _attach_by_alias(drug_mentions(listings, corrections), catalog, order_by)
+        rollup = collect(_links_by_alias(listings, catalog, corrections, order_by), "compound_ord", "raw_id")
+        rollup = rollup.withColumnRenamed("n_mentions", "n_trials")
+        enriched = enrich_catalog(catalog, rollup, ROW_ORDER, "compound_ord").fillna({"n_trials": 0})
     else:
         raise ValueError(f"match must be 'exact' or 'canonical', not {match!r}")
     return flatten_for_export(parse_list_columns(derive_status(enriched), NAME_LIST_COLUMNS))
@@ -141,16 +156,19 @@ def _alias_counts(catalog: DataFrame) -> DataFrame:
     return counts.select("drug", n_aliases).dropna()
 
 
-def _attach_by_name(mentions: DataFrame, catalog: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _links_by_name(listings: DataFrame, catalog: DataFrame, corrections: Corrections) -> DataFrame:
+    """Each mention of a compound's exact name, as ``drug``, with the ``links`` it adds to that compound's list."""
+    mentions = mentions_of(listings, corrections, _alias_counts(catalog))
     # Repeating a link in place avoids multiplying the mentions in a join to the alias index.
-    linked = mentions.withColumn("links", F.array_join(F.array_repeat("raw_id", "n_aliases"), LIST_SEPARATOR))
-    return enrich_catalog(catalog, collect_trials(linked, "drug", "links", order_by).drop("n_mentions"))
+    return mentions.withColumn("links", F.array_join(F.array_repeat("raw_id", "n_aliases"), LIST_SEPARATOR))
 
 
-def _attach_by_alias(mentions: DataFrame, catalog: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _links_by_alias(
+    listings: DataFrame, catalog: DataFrame, corrections: Corrections, order_by: Sequence[str]
+) -> DataFrame:
+    """Per catalog row, as ``compound_ord``, the first listing of each trial that mentions one of its aliases."""
     require_columns(catalog, (ROW_ORDER,), "compounds")
     owners = real_aliases(catalog).select("alias", F.col(ROW_ORDER).alias("compound_ord")).distinct()
-    credits = resolve_aliases(mentions, owners, how="inner").select("compound_ord", "trial_id", "raw_id", *order_by)
-    firsts = dedupe_keep_first(credits, ["compound_ord", "trial_id"], order_by)
-    rollup = collect_trials(firsts, "compound_ord", "raw_id", order_by).withColumnRenamed("n_mentions", "n_trials")
-    return enrich_catalog(catalog, rollup, ROW_ORDER, "compound_ord").fillna({"n_trials": 0})
+    credited = resolve_aliases(drug_mentions(listings, corrections), owners, how="inner")
+    pair = ["compound_ord", "trial_id"]
+    return dedupe_keep_first(credited.select(*pair, "raw_id", *order_by), pair, order_by)

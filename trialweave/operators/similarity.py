@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.periods import floor_div
 from trialweave.functions.text import literal_array
-from trialweave.operators.skew import before_fan_out, skew_join
+from trialweave.operators.partitioning import before_fan_out
+from trialweave.operators.skew import skew_join
 from trialweave.workspace import checkpoint, materialize
 
 MAX_EDITS = 2

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from trialweave.functions.text import quoted
+from trialweave.operators.partitioning import shuffle_width
 from trialweave.schema import ROW_ORDER
 
 # A key is salted from this share of the rows, so there are at most 1 / HOT_SHARE such keys.
@@ -16,6 +17,9 @@ MAX_SALTS = 1024
 # A stream cannot be profiled ahead, so all its keys are salted, and therefore more sparingly.
 STREAM_SALTS = 8
 
+# This many rows of two numbers take about 64 MB as a broadcast hash table.
+BROADCAST_ROWS = 1_000_000
+
 _LANE = "_lane"
 
 
@@ -72,29 +76,14 @@ def splits_hot_partitions(spark: SparkSession) -> bool:
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     if any(spark.conf.get(switch).lower() != "true" for switch in switches):
         return False
-    if _shuffle_width(spark) <= int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000")):
+    if shuffle_width(spark) <= int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000")):
         return True
     return float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work, as one row group goes to one task.
-
-    A table with more splits than there are cores is returned as it is, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
-
-
-def before_fan_out(df: DataFrame) -> DataFrame:
-    """Deal out rows that are about to multiply; sized by their own bytes they would get too few tasks."""
-    spark = df.sparkSession
-    return df.repartition(max(spark.sparkContext.defaultParallelism, _shuffle_width(spark)))
-
-
-def _shuffle_width(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a counted table of a few numbers per row is small enough to broadcast, and the session allows it."""
+    return n_rows <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def _salts_per_key(df: DataFrame, key: Column) -> Column:
@@ -102,4 +91,4 @@ def _salts_per_key(df: DataFrame, key: Column) -> Column:
     sketch = F.call_function("approx_top_k", key, F.lit(most), F.lit(10 * most))
     frequent, total = df.agg(sketch, F.count("*")).first()
     hot = [item for item, count in frequent if count >= max(2, HOT_SHARE * total)]
-    return F.when(key.isin(hot), min(MAX_SALTS, _shuffle_width(df.sparkSession))).otherwise(1)
+    return F.when(key.isin(hot), min(MAX_SALTS, shuffle_width(df.sparkSession))).otherwise(1)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from trialweave.functions.text import null_to_empty, strip
 from trialweave.operators import audit, cleaning
 from trialweave.operators.ordering import number_rows
+from trialweave.operators.partitioning import spread
 from trialweave.operators.phrases import find_phrases, occurs_in
-from trialweave.operators.skew import spread
 from trialweave.sources.tables import Tables
 
 SPOT_CHECK_NEEDLES = ("N14", "-14", "(withdrawn)")
@@ -62,7 +62,7 @@ def find_compounds_in_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find catalog compounds named in trial titles, and flag those that the drug list leaves out."""
     tables = Tables(spark, data_dir)
     names = tables.compounds.select(F.lower(strip("compound_name")).alias("name")).distinct()
-    titles = spread(tables.trials.select("row_ord", "title", "drugs")).withColumn("title", F.lower("title"))
+    titles = spread(tables.scan("trials")).select("row_ord", F.lower("title").alias("title"), "drugs")
     listed = occurs_in(F.col("name"), F.lower(null_to_empty("drugs")))
     found = find_phrases(titles, "row_ord", "title", names)
     return found.select("row_ord", F.col("name").alias("lower_name"), listed.alias("in_drug_list"))

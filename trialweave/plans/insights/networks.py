@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import parse_list
+from trialweave.operators.centrality import pagerank
 from trialweave.operators.cleaning import identified, lower_mentions, spelling_counts
 from trialweave.operators.cooccurrence import Cooccurrence
 from trialweave.operators.enrich import enrich_catalog
 from trialweave.operators.graph import nearest_sources
 from trialweave.sources.tables import Tables
+from trialweave.workspace import materialize, side_by_side
 
 
 def cotrial_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,10 @@ def cotrial_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def cotrial_pagerank(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
     """Rank drugs by how central they are in the network of drugs tested together; scores add up to 1."""
     network = _drugs_in_trials(Tables(spark, data_dir))
-    return network.partner_counts().join(network.pagerank(passes), "item").withColumnRenamed("item", "lower_name")
+    n_partners, scores = side_by_side(
+        spark, lambda: materialize(network.partner_counts()), lambda: pagerank(network.members, passes)
+    )
+    return n_partners.join(scores, "item").withColumnRenamed("item", "lower_name")
 
 
 def target_hops_to_trial(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking into archived raw files before they are loaded."""
+"""Looking into raw files before they are loaded: those of a landing folder, or else the archived ones."""
 
 from collections.abc import Sequence
 
@@ -9,16 +9,18 @@ from trialweave.functions import encoding
 from trialweave.functions.delimited import absent_headers
 from trialweave.functions.periods import utc_month
 from trialweave.operators import audit
+from trialweave.plans.intake.deliveries import delivered_files
 from trialweave.schema import FEED_HEADERS, REQUIRED_FEED_HEADERS, REQUIRED_SHEET_HEADERS, SHEET_HEADERS
 from trialweave.sources import feed
+from trialweave.sources.lines import whole_files
 from trialweave.sources.sheets import sheet_headers
 from trialweave.sources.tables import Tables
 
 
-def check_feed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_feed_encoding(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Tell how each feed download is encoded, and at which byte reading it as UTF-8 would fail."""
     text, valid = F.col("text"), F.col("valid_utf8")
-    files = Tables(spark, data_dir).feed_files.withColumns(
+    files = whole_files(delivered_files(Tables(spark, data_dir), "feed", landing_dir)).withColumns(
         {"text": encoding.to_byte_text("content"), "valid_utf8": F.is_valid_utf8(F.col("content").cast("string"))}
     )
     return files.select(
@@ -33,26 +35,27 @@ def check_feed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_file_headers(
+    spark: SparkSession, data_dir: str, feed_dir: str | None = None, sheet_dir: str | None = None
+) -> DataFrame:
     """Find renamed, dropped and added columns in feed and sheet files, and say which would block a load."""
     tables = Tables(spark, data_dir)
-    in_feeds = _header_problems(feed.raw_headers(tables.feed_files), "feed", list(FEED_HEADERS), REQUIRED_FEED_HEADERS)
-    in_sheets = _header_problems(
-        sheet_headers(tables.sheet_files), "sheet", list(SHEET_HEADERS), REQUIRED_SHEET_HEADERS
-    )
-    return in_feeds.union(in_sheets)
+    feeds = feed.raw_headers(delivered_files(tables, "feed", feed_dir))
+    sheets = sheet_headers(delivered_files(tables, "sheet", sheet_dir))
+    in_feeds = _header_problems(feeds, "feed", list(FEED_HEADERS), REQUIRED_FEED_HEADERS)
+    return in_feeds.union(_header_problems(sheets, "sheet", list(SHEET_HEADERS), REQUIRED_SHEET_HEADERS))
 
 
-def audit_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_encoding(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Count the feed's non-ASCII and invalid UTF-8 values per month and column, with sample bytes."""
-    values = feed.raw_values(Tables(spark, data_dir).feed_files)
+    values = feed.raw_values(delivered_files(Tables(spark, data_dir), "feed", landing_dir))
     dated = values.withColumn("landed_month", utc_month("landed_at"))
     return audit.audit_encoding(dated, "value", ["landed_month", "column_name"])
 
 
-def scan_raw_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_raw_delimited(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Read feed files cell by cell without loss: a column is text only if all its values are UTF-8."""
-    return feed.scan_raw_delimited(Tables(spark, data_dir).feed_files)
+    return feed.scan_raw_delimited(delivered_files(Tables(spark, data_dir), "feed", landing_dir))
 
 
 def _header_problems(files: DataFrame, kind: str, expected: Sequence[str], required: Sequence[str]) -> DataFrame:

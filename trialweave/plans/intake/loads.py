@@ -4,18 +4,14 @@ Each job reads ``landing_dir``; without one it replays the files archived in the
 table it publishes ``quarantine``: the lines that were set aside, each with a reason.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.functions.encoding import LATIN1
 from trialweave.functions.text import null_to_empty
 from trialweave.operators.documents import FETCHABLE_MARKER
-from trialweave.plans.reporting import preview
+from trialweave.plans.intake.deliveries import landed_files, log_fallbacks
 from trialweave.schema import FEED_COLUMNS, SHEET_COLUMNS
 from trialweave.sources.feed import file_ledger, parse_feed
-from trialweave.sources.landing import LandingFolder, restore_archive
 from trialweave.sources.lines import accepted, quarantined
 from trialweave.sources.lists import parse_ignore_lists, scan_id_list
 from trialweave.sources.sheets import parse_sheets
@@ -63,25 +59,3 @@ def load_code_lists(
     rows = accepted(parsed, "file_path", "line_no", "trial_code")
     rows = rows.withColumn("fetchable", null_to_empty("trial_code").contains(FETCHABLE_MARKER))
     return publish_table(output_dir, "trial_codes", rows, quarantine=quarantined(parsed))
-
-
-def archived_files(tables: Tables, kind: str) -> DataFrame:
-    """The archived files of one kind: ``feed``, ``sheet``, ``ignore`` or ``codes``."""
-    if kind == "feed":
-        return tables.feed_files
-    if kind == "sheet":
-        return tables.sheet_files
-    return tables.list_files.where(F.col("list_kind") == kind)
-
-
-def landed_files(tables: Tables, kind: str, landing_dir: str | None) -> LandingFolder:
-    """The folder ``landing_dir``, or else a new one holding the ``archived_files`` of that kind."""
-    if landing_dir is not None:
-        return LandingFolder(tables.spark, landing_dir)
-    return restore_archive(archived_files(tables, kind))
-
-
-def log_fallbacks(parsed: DataFrame) -> None:
-    """Warn of the parsed feed files that could not be read as windows-1252."""
-    fallbacks = parsed.where((F.col("line_no") == 1) & (F.col("read_as") == LATIN1)).select("file_path")
-    preview("Feed files read as latin1 (the ledger lists all):", fallbacks, logging.WARNING)

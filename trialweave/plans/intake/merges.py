@@ -13,12 +13,11 @@ from trialweave.functions.text import empty_to_null
 from trialweave.operators.cleaning import identified
 from trialweave.operators.dedupe import dedupe_keep_last
 from trialweave.operators.documents import FETCH_COLUMNS, FETCH_ORDER, document_state
-from trialweave.operators.skew import spread
-from trialweave.plans.intake.loads import archived_files
+from trialweave.operators.partitioning import spread
+from trialweave.plans.intake.deliveries import delivered_files
 from trialweave.schema import FEED_COLUMNS, ROW_ORDER, SHEET_COLUMNS
 from trialweave.sources.feed import parse_feed
-from trialweave.sources.landing import LandingFolder
-from trialweave.sources.lines import LINE_ORDER, Files, accepted, quarantined
+from trialweave.sources.lines import LINE_ORDER, accepted, quarantined
 from trialweave.sources.sheets import parse_sheets
 from trialweave.sources.store import TableStore
 from trialweave.sources.tables import Tables
@@ -48,7 +47,7 @@ def merge_feed_files(
         current = dedupe_keep_last(identified(old), ["trial_id"], version_order).withColumn("seed", F.lit(True))
         store.commit("seed", {"trials": current, "unidentified": old.where(lacks_id)})
 
-    parsed = materialize(parse_feed(_deliveries(tables, "feed", landing_dir)))
+    parsed = materialize(parse_feed(delivered_files(tables, "feed", landing_dir)))
     new = _with_source(accepted(parsed, *LINE_ORDER, *FEED_COLUMNS))
     versions = identified(new).withColumn("seed", F.lit(False))
     store.commit(
@@ -77,7 +76,7 @@ def merge_sheet_exports(
         current = _with_source(_current_entries(tables.compounds))
         store.commit("seed", {"catalog": current.withColumn("seed", _cell_digest())})
 
-    parsed = materialize(parse_sheets(_deliveries(tables, "sheet", landing_dir)))
+    parsed = materialize(parse_sheets(delivered_files(tables, "sheet", landing_dir)))
     versions = _with_source(accepted(parsed, *LINE_ORDER, *SHEET_COLUMNS)).withColumn(
         "seed", F.lit(None).cast("string")
     )
@@ -131,7 +130,7 @@ def merge_study_records(spark: SparkSession, data_dir: str, output_dir: str | No
 def sheet_cell_changes(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Show, cell by cell, what merging the sheet exports would change in existing catalog entries."""
     tables = Tables(spark, data_dir)
-    exported = accepted(parse_sheets(_deliveries(tables, "sheet", landing_dir)), *LINE_ORDER, *SHEET_COLUMNS)
+    exported = accepted(parse_sheets(delivered_files(tables, "sheet", landing_dir)), *LINE_ORDER, *SHEET_COLUMNS)
     new = dedupe_keep_last(exported, ["compound_name"], LINE_ORDER)
     new = new.select("compound_name", "file_path", "line_no", _cells().alias("new_value"))
     old = _current_entries(tables.compounds).select("compound_name", _cells().alias("old_value"))
@@ -140,10 +139,6 @@ def sheet_cell_changes(spark: SparkSession, data_dir: str, landing_dir: str | No
     return compared.where(~F.equal_null("old_value", "new_value"))
 
 
-def _deliveries(tables: Tables, kind: str, landing_dir: str | None) -> Files:
-    return archived_files(tables, kind) if landing_dir is None else LandingFolder(tables.spark, landing_dir)
-
-
 def _with_source(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {name: F.lit(None).cast(kind) for name, kind in _SOURCE_TYPES.items() if name not in rows.columns}

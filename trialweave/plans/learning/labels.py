@@ -12,7 +12,7 @@ from trialweave.functions.text import empty_to_null, null_to_empty, parse_flag,
 from trialweave.operators import learning
 from trialweave.operators.dedupe import dedupe_keep_first
 from trialweave.operators.learning import name_tokens, steps_reached, tagged, words
-from trialweave.operators.skew import spread
+from trialweave.operators.partitioning import spread
 from trialweave.plans.reporting import preview
 from trialweave.sources.sinks import publish_table
 from trialweave.sources.tables import Tables
@@ -26,8 +26,7 @@ MIN_REASON_SHARE = 0.02
 
 def predict_trial_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a trial's leading category from its title and drug list, to fill in rows that lack one."""
-    trials = Tables(spark, data_dir).trials
-    trials = trials.select(
+    trials = Tables(spark, data_dir).scan("trials").select(
         "row_ord", "title", "drugs", empty_to_null(F.substring_index("trial_type", ",", 1)).alias("label")
     )
     classes = learning.commonest_labels(trials.where(_trains()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialweave.operators import enrich
 from trialweave.operators.ordering import number_rows
-from trialweave.plans.intake.loads import landed_files, log_fallbacks
+from trialweave.plans.intake.deliveries import landed_files, log_fallbacks
 from trialweave.schema import SHEET_COLUMNS
 from trialweave.sources.delimited import read_back
 from trialweave.sources.feed import file_ledger, parse_feed
@@ -15,7 +15,7 @@ from trialweave.sources.lines import LINE_ORDER, accepted, quarantined
 from trialweave.sources.sheets import parse_sheets
 from trialweave.sources.sinks import Writer, publish, write_tsv
 from trialweave.sources.tables import Tables
-from trialweave.workspace import checkpoint, materialize
+from trialweave.workspace import checkpoint, materialize, side_by_side
 
 # The headers of the missing-name report.
 REPORT_HEADERS = {"drug": "Drugs", "cids": "Pubchem"}
@@ -54,9 +54,15 @@ def refresh_catalog_from_files(
     publishes the ledger ``feed_files`` and what was set aside, in ``feed_quarantine`` and ``sheet_quarantine``.
     """
     tables = Tables(spark, data_dir)
-    feed = parse_feed(landed_files(tables, "feed", feed_dir))
-    feed = materialize(feed.drop("title", "trial_type", "ctl", "ma", "posted_at"))
-    sheets = materialize(parse_sheets(landed_files(tables, "sheet", sheet_dir)))
+
+    def load_feed() -> DataFrame:
+        parsed = parse_feed(landed_files(tables, "feed", feed_dir))
+        return materialize(parsed.drop("title", "trial_type", "ctl", "ma", "posted_at"))
+
+    def load_sheets() -> DataFrame:
+        return materialize(parse_sheets(landed_files(tables, "sheet", sheet_dir)))
+
+    feed, sheets = side_by_side(spark, load_feed, load_sheets)
     log_fallbacks(feed)
     trials = accepted(feed, *LINE_ORDER, "raw_id", "drugs")
     catalog = accepted(sheets, "file_path", "line_no", *SHEET_COLUMNS)

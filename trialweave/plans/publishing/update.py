@@ -14,7 +14,7 @@ from trialweave.plans.reporting import preview
 from trialweave.schema import require_columns
 from trialweave.sources.sinks import publish, write_sorted_report, write_tsv
 from trialweave.sources.tables import Tables
-from trialweave.workspace import checkpoint
+from trialweave.workspace import checkpoint, side_by_side
 
 
 def run_data_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,13 +27,15 @@ def run_data_update(spark: SparkSession, data_dir: str, output_dir: str | None =
     trials, compounds = tables.trials, tables.compounds
     require_columns(trials, ("row_ord", "raw_id", "drugs", "trial_type"), "trials")
     refreshed = enrich.refresh_catalog(trials, compounds, tables.corrections)
-
-    tallies = checkpoint(mention_tallies(trials, tables.corrections, by=["trial_type"], first_ord=F.min("row_ord")))
-    spellings = tallies.groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
-    names = checkpoint(flag_ignored(flag_resolved(spellings, compounds), tables.ignored_names))
     is_ignored, is_missing = ~F.col("resolved") & F.col("ignored"), ~F.col("resolved") & ~F.col("ignored")
-    report = checkpoint(lookup_identifiers(names.where(is_missing), tables.name_registry))
-    catalog = checkpoint(refreshed)
+
+    def review_names() -> tuple[DataFrame, DataFrame, DataFrame]:
+        by_type = checkpoint(mention_tallies(trials, tables.corrections, by=["trial_type"], first_ord=F.min("row_ord")))
+        spellings = by_type.groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
+        flagged = checkpoint(flag_ignored(flag_resolved(spellings, compounds), tables.ignored_names))
+        return by_type, flagged, checkpoint(lookup_identifiers(flagged.where(is_missing), tables.name_registry))
+
+    catalog, (tallies, names, report) = side_by_side(spark, partial(checkpoint, refreshed), review_names)
 
     audits = _audits(trials, compounds, tallies, names)
     outputs = {name: partial(write_tsv, table) for name, table in {"catalog": catalog, **audits}.items()}

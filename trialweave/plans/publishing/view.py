@@ -1,10 +1,12 @@
 """What readers of the published catalog see."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialweave.functions.search import abridge, search_terms
 from trialweave.operators import display, enrich, ordering
 from trialweave.sources.sinks import publish_table
 from trialweave.sources.tables import Tables
@@ -27,8 +29,12 @@ def sorted_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 2
 
 
 def search_rows(spark: SparkSession, data_dir: str, searches: Sequence[str] = SAVED_SEARCHES) -> DataFrame:
-    """Search the published catalog: each word or quoted phrase must occur in a row's visible text."""
-    hits = display.run_searches(_refreshed(Tables(spark, data_dir)), searches)
+    """Search the published catalog: each word or quoted phrase must occur in a row's visible text.
+
+    A drug's trial links are searched block by block, so its whole list is never put together.
+    """
+    terms = [term for query in searches for term in search_terms(query)]
+    hits = display.run_searches(_refreshed(Tables(spark, data_dir), partial(abridge, terms=terms)), searches)
     return hits.select("search_no", "row_ord", "compound_name", "drug_status")
 
 
@@ -50,5 +56,5 @@ def classify_providers(spark: SparkSession, data_dir: str, vendor_host: str = di
     return offers.select("row_ord", "compound_name", "kind", "label", "url")
 
 
-def _refreshed(tables: Tables) -> DataFrame:
-    return enrich.refresh_catalog(tables.trials, tables.compounds, tables.corrections)
+def _refreshed(tables: Tables, condense: enrich.Condenser | None = None) -> DataFrame:
+    return enrich.refresh_catalog(tables.trials, tables.compounds, tables.corrections, condense=condense)

@@ -13,7 +13,8 @@ from trialweave.operators import documents
 from trialweave.operators.cleaning import drug_mentions, identified
 from trialweave.operators.documents import FETCH_COLUMNS, INTERVENTION_KEYS
 from trialweave.operators.graph import label_groups
-from trialweave.operators.skew import skew_join, spread
+from trialweave.operators.partitioning import spread
+from trialweave.operators.skew import skew_join
 from trialweave.plans.reporting import preview
 from trialweave.sources.sinks import Writer, publish, write_nested_csv
 from trialweave.sources.tables import Tables

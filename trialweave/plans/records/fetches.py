@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.json_walk import is_json_document
 from trialweave.operators import dedupe, documents
 from trialweave.operators.ordering import number_rows
-from trialweave.operators.skew import spread
+from trialweave.operators.partitioning import spread
 from trialweave.sources.sinks import publish, write_delimited
 from trialweave.sources.tables import Tables
 from trialweave.workspace import checkpoint

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from trialweave.operators import documents
 from trialweave.operators.cleaning import extract_anchors, map_flags, spelling_counts
 from trialweave.operators.identifiers import lookup_identifiers
-from trialweave.operators.skew import spread
-from trialweave.plans.intake.loads import archived_files, landed_files
+from trialweave.operators.partitioning import spread
+from trialweave.plans.intake.deliveries import delivered_files, landed_files
 from trialweave.schema import FEED_COLUMNS, FEED_HEADERS, NAME_LIST_COLUMNS, SHEET_COLUMNS
 from trialweave.sources import delimited, feed, lines, lists, sheets, sinks
 from trialweave.sources.lines import accepted
@@ -17,26 +17,27 @@ from trialweave.sources.tables import Tables
 from trialweave.workspace import checkpoint
 
 
-def scan_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_clean_lines(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Show the numbered, nonempty lines of the sheet exports without their carriage returns."""
-    return lines.scan_clean_lines(Tables(spark, data_dir).sheet_files)
+    return lines.scan_clean_lines(delivered_files(Tables(spark, data_dir), "sheet", landing_dir))
 
 
-def scan_legacy_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_legacy_encoded(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Show the feed files' rows as decoded text with the encoding used, even where a required column is absent."""
-    parsed = feed.scan_legacy_encoded(Tables(spark, data_dir).feed_files, FEED_HEADERS)
+    parsed = feed.scan_legacy_encoded(delivered_files(Tables(spark, data_dir), "feed", landing_dir), FEED_HEADERS)
     return accepted(parsed, "file_path", "line_no", "read_as", *FEED_COLUMNS)
 
 
-def scan_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_sheet_export(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Show the sheet exports' records exactly as written, null tokens included."""
-    parsed = sheets.scan_sheet_export(Tables(spark, data_dir).sheet_files)
+    parsed = sheets.scan_sheet_export(delivered_files(Tables(spark, data_dir), "sheet", landing_dir))
     return accepted(parsed, "file_path", "line_no", *SHEET_COLUMNS)
 
 
-def scan_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_id_list(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Count how often, and in how many of the landed code lists, each trial code is asked for."""
-    codes = accepted(lists.scan_id_list(archived_files(Tables(spark, data_dir), "codes")), "file_path", "trial_code")
+    parsed = lists.scan_id_list(delivered_files(Tables(spark, data_dir), "codes", landing_dir))
+    codes = accepted(parsed, "file_path", "trial_code")
     return codes.groupBy("trial_code").agg(
         F.count("*").alias("n_lines"), F.count_distinct("file_path").alias("n_files")
     )
@@ -61,7 +62,7 @@ def scan_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def write_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the typed feed as tab-separated ``trials``, and return what the files hold."""
-    typed = map_flags(extract_anchors(spread(Tables(spark, data_dir).trials)))
+    typed = map_flags(extract_anchors(spread(Tables(spark, data_dir).scan("trials"))))
     typed = typed.select("row_ord", "trial_id", "trial_url", "title", "drugs", "trial_type", "ctl", "ma")
     folder = sinks.publish(spark, output_dir, {"trials": partial(sinks.write_tsv, typed)})
     return delimited.read_back(spark, f"{folder}/trials", typed.schema)

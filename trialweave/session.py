@@ -7,7 +7,14 @@ TUNING = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Joins hash the smaller side instead of sorting both, once its measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # No job adds classes to its session, and with isolation every generated class is first sought over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The longer jobs have more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind each expression costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -15,14 +15,14 @@ from trialweave.functions.delimited import (
     null_if_token,
     unquote,
 )
-from trialweave.operators.skew import spread
+from trialweave.operators.skew import SkewedTable
 from trialweave.schema import FEED_HEADERS, REQUIRED_FEED_HEADERS
 from trialweave.sources.lines import Files, Layout, describe_files, parsed_lines, read_lines, rejection
 
 # The one way the feed writes a time, such as 2020-03-01T10:00:00Z.
 POSTED_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
-_CR_AT_LINE_ENDS = r"(?<![^\n])\r++|\r++(?![^\n])"
+_CR_AT_LINE_ENDS = r"\r(?:(?<![^\n]\r)\r*+|\r*+(?![^\n]))"
 
 
 def scan_legacy_encoded(
@@ -79,7 +79,7 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
     )
 
 
-def raw_headers(files: DataFrame) -> DataFrame:
+def raw_headers(files: Files) -> DataFrame:
     """Each file's ``header``: its first line read as latin1 and split at tabs, quotes and all."""
     return describe_files(files, _UNDECODED).select("file_path", "header")
 
@@ -92,44 +92,39 @@ def raw_values(files: Files) -> DataFrame:
     return values.where((F.col("column_name") != "") & (F.col("value") != ""))
 
 
-def scan_raw_delimited(files: DataFrame, sep: str = "\t") -> DataFrame:
+def scan_raw_delimited(files: Files, sep: str = "\t") -> DataFrame:
     """One row per cell of files in an unknown encoding, losing nothing.
 
     A column of a file ``is_text`` only if all its values are UTF-8; then they are in ``text_value``, and
     otherwise in ``hex_value``. There is no quoting, and lines with under two fields are dropped.
     """
-    layout = Layout(encoding.to_byte_text, stray_cr=_CR_AT_LINE_ENDS)
-    separator = re.escape(sep)
-    records = F.transform(
-        F.filter("lines", lambda entry: entry["line"].contains(sep)),
-        lambda entry: F.struct(entry["line_no"].alias("line_no"), F.split(entry["line"], separator).alias("fields")),
-    )
-    tables = describe_files(spread(files), layout).select("file_path", records.alias("records"))
-    tables = tables.where(F.size("records") > 1).select(
-        "file_path",
-        F.col("records")[0]["fields"].alias("header"),
-        F.slice("records", 2, F.size("records")).alias("body"),
-    )
-    # Columns are judged while a file is still one row, which saves regrouping its cells.
-    columns = tables.select("file_path", "body", F.inline(F.transform("header", _judge_column)))
+    separator, line = re.escape(sep), F.col("line")
+
+    def describe(found: DataFrame) -> DataFrame:
+        header = F.transform(F.split("top.line", separator), encoding.decode_utf8)
+        return found.withColumns({"header_no": F.col("top.line_no"), "header": header}).drop("top")
+
+    layout = Layout(encoding.to_byte_text, _CR_AT_LINE_ENDS, {"top": lambda text, _: text.contains(sep)}, describe)
+    records = read_lines(files, layout).where(line.contains(sep) & (F.col("line_no") > F.col("header_no")))
+    records = records.withColumn("fields", F.slice(F.split(line, separator), 1, F.size("header")))
+
+    suspects = records.where(~encoding.is_utf8(line)).select("file_path", F.posexplode_outer("fields"))
+    spoilt = suspects.where(~encoding.is_utf8("col")).groupBy("file_path").agg(F.collect_set("pos").alias("spoilt"))
+    judged = SkewedTable(records, "file_path", spread_by=["line_no"]).join(spoilt, "left")
+
     cell = F.get("fields", "col_no")
-    return columns.select("*", F.inline("body")).select(
+    is_text = F.col("spoilt").isNull() | ~F.array_contains("spoilt", F.col("col_no"))
+    return judged.select("*", F.posexplode_outer("header").alias("col_no", "col_name")).select(
         "file_path",
         "line_no",
         "col_no",
         "col_name",
-        "is_text",
-        F.when(F.col("is_text"), encoding.decode_utf8(cell)).alias("text_value"),
-        F.when(~F.col("is_text"), F.hex(encoding.to_bytes(cell))).alias("hex_value"),
+        is_text.alias("is_text"),
+        F.when(is_text, encoding.decode_utf8(cell)).alias("text_value"),
+        F.when(~is_text, F.hex(encoding.to_bytes(cell))).alias("hex_value"),
     )
 
 
-def _judge_column(name: Column, position: Column) -> Column:
-    spoilt = F.exists("body", lambda record: ~encoding.is_utf8(F.get(record["fields"], position)))
-    is_text = ~F.coalesce(spoilt, F.lit(False))
-    return F.struct(position.alias("col_no"), encoding.decode_utf8(name).alias("col_name"), is_text.alias("is_text"))
-
-
 def _is_first(line: Column, line_no: Column) -> Column:
     return line_no == 1
 

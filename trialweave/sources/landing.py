@@ -1,48 +1,58 @@
-"""Folders in which raw files land, and archive tables that hold such files as rows.
-
-Either way a file is a ``file_path``, a ``landed_at`` time and its ``content``.
-"""
+"""Folders in which raw files land. A file is read as a ``file_path``, a ``landed_at`` time and its ``content``."""
 
 import re
-import sys
-import uuid
-from collections.abc import Iterator
-from functools import cached_property, partial
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.operators.skew import spread
+from trialweave.operators.partitioning import n_cores
 from trialweave.sources.filesystem import FileSystem
-from trialweave.workspace import new_folder
-
-# Executors then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One task always takes a file of up to the first size, and never one above the second.
 WHOLE_FILE_BYTES = (2**20, 64 * 2**20)
 
+# Small files are packed into tasks of this size, each counting for this much more than its bytes. Left to itself
+# Spark would give a task, and so an output file, only 32 of them.
+_TASK_BYTES = 64 * 2**20
+_OPEN_COST_BYTES = 64 * 2**10
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+@dataclass(frozen=True)
+class Workload:
+    """How to share out some files: over ``n_tasks``, splitting those ``outsized_above`` a size unless it is None."""
+
+    n_tasks: int
+    outsized_above: int | None
+
+    @classmethod
+    def of(cls, lengths: DataFrame) -> "Workload":
+        """Decide from each file's ``length``. A file is outsized if it is more than one core's share."""
+        n_files, total, largest = lengths.agg(F.count("*"), F.sum("length"), F.max("length")).fillna(0).first()
+        cores, (least, most) = n_cores(lengths.sparkSession), WHOLE_FILE_BYTES
+        share = min(max(total // cores, least), most)
+        n_tasks = max(cores, (total + n_files * _OPEN_COST_BYTES) // _TASK_BYTES)
+        return cls(n_tasks, share if largest > share else None)
+
+
 class LandingFolder:
     """The files at any depth of a folder. They must appear whole, for instance by a rename.
 
-    A file is known by its path inside the folder and lands when it was last modified, unless a ``manifest``
-    gives the ``file_path`` and ``landed_at`` of each ``file_name``.
+    A file is known by its path inside the folder and lands when it was last modified.
     """
 
-    def __init__(self, spark: SparkSession, path: str, manifest: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._manifest = manifest
 
-    def sizes(self) -> DataFrame:
-        """The ``length`` of each nonempty file, without reading any."""
-        return self._scan.select("length")
+    @cached_property
+    def workload(self) -> Workload:
+        """How the files are shared out, decided without reading any."""
+        return Workload.of(self._scan.select("length").coalesce(n_cores(self.spark)))
 
     def files(self, up_to_bytes: int | None = None) -> DataFrame:
         """The files, each read whole, including empty ones and leaving out those above a size."""
@@ -52,22 +62,20 @@ class LandingFolder:
     def empty_files(self) -> DataFrame:
         """The files without a byte. Spark lists them but leaves them out of every scan."""
         listed = self.spark.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
-        scanned = self._scan.select(self._inner_path("_metadata.file_path"))
+        scanned = self._scan.select(self._inner_path("_metadata.file_path")).coalesce(n_cores(self.spark))
         empty = listed.select(self._inner_path("uri")).join(scanned, "file_path", "left_anti")
-        return self._labelled(empty.withColumns({"landed_at": F.lit(None).cast("timestamp"), "content": F.lit(b"")}))
+        return empty.withColumns({"landed_at": F.lit(None).cast("timestamp"), "content": F.lit(b"")})
 
     def split_lines(self, above_bytes: int) -> DataFrame:
         """Large files read in splits: a line per ``content``, its ``split``, and a ``serial`` that counts up in it."""
         lines = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
-        lines = lines.where(F.col("_metadata.file_size") > above_bytes)
-        return self._labelled(
-            lines.select(
-                *self._identity(),
-                F.col("value").cast("binary").alias("content"),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("serial"),
-            )
+        lines = lines.where(F.col("_metadata.file_size") > above_bytes).select(
+            *self._identity(),
+            F.col("value").cast("binary").alias("content"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
         )
+        return self._labelled(lines)
 
     def stream(self, **options: str | int) -> DataFrame:
         """The nonempty files as they land, each read whole, with the file source's ``options``."""
@@ -90,51 +98,8 @@ class LandingFolder:
         return [self._inner_path("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("landed_at")]
 
     def _whole(self, scan: DataFrame) -> DataFrame:
-        return self._labelled(scan.select(*self._identity(), "content"))
-
-    def _labelled(self, files: DataFrame) -> DataFrame:
-        if self._manifest is None:
-            return files
-        by_name = files.withColumn("file_name", F.substring_index("file_path", "/", -1))
-        return by_name.drop("file_path", "landed_at").join(self._manifest, "file_name", "left").select(*files.columns)
-
-
-def outsized_above(sizes: DataFrame) -> int | None:
-    """The size above which a file is more than one task's share of these files; None if no file is."""
-    total, largest = sizes.agg(F.sum("length"), F.max("length")).first()
-    least, most = WHOLE_FILE_BYTES
-    share = min(max((total or 0) // sizes.sparkSession.sparkContext.defaultParallelism, least), most)
-    return share if (largest or 0) > share else None
+        return self._labelled(scan.select(*self._identity(), "content").coalesce(self.workload.n_tasks))
 
-
-def restore_archive(archive: DataFrame) -> LandingFolder:
-    """Unpack an archive table into a new shared folder, so that its downloads can be replayed as files.
-
-    Executors write the files, under digests of their paths: a path taken from data is never followed.
-    """
-    spark = archive.sparkSession
-    folder = new_folder(spark, "landing")
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    name = F.sha2("file_path", 256).alias("file_name")
-    entries = spread(archive).select(F.spark_partition_id(), name, F.col("content").cast("binary"))
-    entries.mapInArrow(partial(_write_files, files.uri(folder)), "file_name string").count()
-    return LandingFolder(spark, folder, archive.select(name, "file_path", landing_time(archive)))
-
-
-def landing_time(archive: DataFrame) -> Column:
-    """The archive's ``landed_at``; null for an archive that does not record it."""
-    return F.col("landed_at") if "landed_at" in archive.columns else F.lit(None).cast("timestamp").alias("landed_at")
-
-
-def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder_uri))
-    for batch in batches:
-        for shard, name, content in zip(*(column.to_pylist() for column in batch.columns)):
-            # Readers skip names with a leading dot, so a task that dies leaves no partial file in sight.
-            draft = f"{root}/{shard}/.{uuid.uuid4().hex}"
-            files.create_dir(f"{root}/{shard}")
-            with files.open_output_stream(draft) as stream:
-                stream.write(content)
-            files.move(draft, f"{root}/{shard}/{name}")
-        yield batch.select(["file_name"])
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the path and landing time by which their files are known."""
+        return rows

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import quoted
-from trialweave.operators.skew import SkewedTable, before_fan_out, spread
-from trialweave.sources.landing import LandingFolder, landing_time, outsized_above
+from trialweave.operators.partitioning import before_fan_out, spread
+from trialweave.operators.skew import SkewedTable
+from trialweave.sources.archive import landing_time
+from trialweave.sources.landing import LandingFolder, Workload
 from trialweave.workspace import materialize
 
 # An archive table or a folder.
@@ -16,6 +18,9 @@ Files = DataFrame | LandingFolder
 
 LINE_ORDER = ("landed_at", "file_path", "line_no")
 
+# A condition on a line and its number.
+LineTest = Callable[[Column, Column], Column]
+
 _RUN_LINES = 1000
 
 
@@ -35,7 +40,7 @@ class Layout:
 
     decode: Callable[[Column], Column] = as_utf8
     stray_cr: str = r"\r"
-    landmarks: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
+    landmarks: Mapping[str, LineTest] = field(default_factory=dict)
     describe: Callable[[DataFrame], DataFrame] = lambda files: files
 
     def text(self, content: Column) -> Column:
@@ -43,14 +48,16 @@ class Layout:
         return F.regexp_replace(self.decode(content.cast("binary")), self.stray_cr, "")
 
 
-def describe_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per file: ``file_path``, ``landed_at``, the layout's facts and the array ``lines``."""
-    lines = F.transform(
-        F.split(layout.text(F.col("content")), "\n"),
-        lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")),
-    )
-    cut = files.select("file_path", landing_time(files), lines.alias("lines"))
-    return layout.describe(cut.withColumns({name: _first_line(test) for name, test in layout.landmarks.items()}))
+def whole_files(files: Files) -> DataFrame:
+    """One row per file: ``file_path`` and ``content``."""
+    return files.files() if isinstance(files, LandingFolder) else files
+
+
+def describe_files(files: Files, layout: Layout) -> DataFrame:
+    """One row per file: ``file_path`` and the layout's facts."""
+    fitting, outsized = _split_outsized(files, layout) if isinstance(files, LandingFolder) else (files, None)
+    facts = _describe_whole(fitting, layout).drop("landed_at", "lines")
+    return facts if outsized is None else facts.unionByName(_describe_split(outsized, layout))
 
 
 def read_lines(files: Files, layout: Layout) -> DataFrame:
@@ -59,16 +66,14 @@ def read_lines(files: Files, layout: Layout) -> DataFrame:
     Files that fit a task need no shuffle. An outsized file is read in splits if it lies in a folder, and dealt
     out in runs of lines if it is a table's cell.
     """
-    if isinstance(files, LandingFolder):
-        limit = outsized_above(files.sizes())
-        lines = _explode_lines(describe_files(files.files(limit), layout))
-        return lines if limit is None else lines.unionByName(_number_split_lines(files.split_lines(limit), layout))
-    length = F.octet_length("content")
-    limit = outsized_above(files.select(length.alias("length")))
-    if limit is None:
-        return _explode_lines(describe_files(spread(files), layout))
-    runs = describe_files(files.where(length > limit), layout).withColumn("lines", F.explode(_runs()))
-    return _explode_lines(describe_files(spread(files.where(length <= limit)), layout).union(before_fan_out(runs)))
+    fitting, outsized = _split_outsized(files, layout)
+    # Every file has a line; the outer form only spares the optimizer's second evaluation of them.
+    lines = _describe_whole(fitting, layout).select("*", F.inline_outer("lines")).drop("lines")
+    if outsized is None:
+        return lines
+    if layout.landmarks:
+        outsized = SkewedTable(outsized, "file_path", spread_by=["line_no"]).join(_describe_split(outsized, layout))
+    return lines.unionByName(outsized)
 
 
 def scan_clean_lines(files: Files) -> DataFrame:
@@ -110,35 +115,60 @@ def rejection(absent: Column) -> Column:
     return F.when(F.size(absent) > 0, F.concat(F.lit("file lacks "), F.array_join(absent, ", ")))
 
 
-def _explode_lines(described: DataFrame) -> DataFrame:
-    # Every file has a line; the outer form only spares the optimizer's second evaluation of them.
-    return described.select("*", F.inline_outer("lines")).drop("lines")
+def _split_outsized(files: Files, layout: Layout) -> tuple[DataFrame, DataFrame | None]:
+    """The files that fit a task, and the numbered lines of the others; None if there are no others."""
+    if isinstance(files, LandingFolder):
+        limit = files.workload.outsized_above
+        return files.files(limit), None if limit is None else _number_splits(files.split_lines(limit), layout)
+    length = F.octet_length("content")
+    limit = Workload.of(files.select(length.alias("length"))).outsized_above
+    if limit is None:
+        return spread(files), None
+    return spread(files).where(length <= limit), _number_runs(files.where(length > limit), layout)
 
 
-def _runs() -> Column:
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(_RUN_LINES))
-    return F.transform(starts, lambda start: F.slice("lines", start, _RUN_LINES))
+def _describe_whole(files: DataFrame, layout: Layout) -> DataFrame:
+    """Each file with the layout's facts and the array of its ``lines``."""
 
+    def first_line(test: LineTest) -> Column:
+        return F.get(F.filter("lines", lambda entry: test(entry["line"], entry["line_no"])), 0)
 
-def _first_line(test: Callable[[Column, Column], Column]) -> Column:
-    return F.get(F.filter("lines", lambda entry: test(entry["line"], entry["line_no"])), 0)
+    lines = F.transform(
+        F.split(layout.text(F.col("content")), "\n"),
+        lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")),
+    )
+    cut = files.select("file_path", landing_time(files), lines.alias("lines"))
+    return layout.describe(cut.withColumns({name: first_line(test) for name, test in layout.landmarks.items()}))
+
+
+def _describe_split(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The layout's facts about each file whose numbered ``lines`` lie in many tasks."""
+    firsts = [
+        F.min(F.when(test(F.col("line"), F.col("line_no")), F.struct("line_no", "line"))).alias(name)
+        for name, test in layout.landmarks.items()
+    ]
+    return layout.describe(lines.groupBy("file_path").agg(*firsts))
+
+
+def _number_runs(files: DataFrame, layout: Layout) -> DataFrame:
+    """The lines of large cells. The task that reads a cell only cuts it into runs of equally many lines."""
+    text = F.concat(F.lit("\n"), layout.text(F.col("content")))
+    runs = F.regexp_extract_all(text, F.lit(rf"\n([^\n]*+(?:\n[^\n]*+){{0,{_RUN_LINES - 1}}}+)"), 1)
+    cut = files.select("file_path", landing_time(files), F.posexplode_outer(runs).alias("run", "text"))
+    dealt = materialize(before_fan_out(cut))
+    lines = dealt.select("*", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
+    line_no = F.col("run") * _RUN_LINES + F.col("place") + 1
+    return lines.select("file_path", "landed_at", line_no.alias("line_no"), "line")
 
 
-def _number_split_lines(raw: DataFrame, layout: Layout) -> DataFrame:
+def _number_splits(raw: DataFrame, layout: Layout) -> DataFrame:
+    """The lines of ``LandingFolder.split_lines``, each split counting on from the sizes of those before it."""
     line = F.substring_index(layout.text(F.concat("content", F.lit(b"\n"))), "\n", 1)
     # Serial numbers hold only for one scan, so it is stored before it is used twice.
     lines = materialize(raw.withColumn("line", line).drop("content"))
     splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
     shifts = splits.select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"))
-    numbered = lines.join(shifts, ["file_path", "split"]).select(
+    return lines.join(shifts, ["file_path", "split"]).select(
         "file_path", "landed_at", (F.col("serial") + F.col("shift")).cast("int").alias("line_no"), "line"
     )
-    if not layout.landmarks:
-        return numbered
-    firsts = [
-        F.min(F.when(test(F.col("line"), F.col("line_no")), F.struct("line_no", "line"))).alias(name)
-        for name, test in layout.landmarks.items()
-    ]
-    facts = layout.describe(numbered.groupBy("file_path").agg(*firsts))
-    return SkewedTable(numbered, "file_path", spread_by=["line_no"]).join(facts)

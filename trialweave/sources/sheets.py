@@ -64,7 +64,7 @@ def parse_sheets(files: Files) -> DataFrame:
     return parsed.withColumn("loaded", F.col("loaded") & F.col("compound_name").isNotNull())
 
 
-def sheet_headers(files: DataFrame) -> DataFrame:
+def sheet_headers(files: Files) -> DataFrame:
     """Each export's ``header``; null if it has none."""
     return describe_files(files, _layout((), (), PREAMBLE_LINES, REQUIRED_FIELD)).select("file_path", "header")
 

@@ -2,16 +2,15 @@
 
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import named
 from trialweave.sources.filesystem import FileSystem
-from trialweave.workspace import new_folder
+from trialweave.workspace import new_folder, side_by_side
 
 # A function that writes one output to the path it is given, such as ``df.write.parquet``.
 Writer = Callable[[str], None]
@@ -50,13 +49,7 @@ def write_nested_csv(df: DataFrame, path: str, key: str, nested_col: str) -> Non
 
 def write_all(spark: SparkSession, folder: str, outputs: Mapping[str, Writer]) -> None:
     """Write each output to ``folder/<name>``. The Spark jobs run side by side."""
-    with ThreadPoolExecutor(max(len(outputs), 1)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write), f"{folder}/{name}")
-            for name, write in outputs.items()
-        ]
-    for finished in writes:
-        finished.result()
+    side_by_side(spark, *(partial(write, f"{folder}/{name}") for name, write in outputs.items()))
 
 
 def publish(spark: SparkSession, folder: str | None, outputs: Mapping[str, Writer]) -> str:

@@ -46,6 +46,10 @@ class TableStore:
         """Whether a commit with this label is complete, in which case a restarted run skips that work."""
         return any(commit.split("~")[1] == label for commit in self._commits())
 
+    def has_table(self, name: str) -> bool:
+        """Whether some complete commit holds this table, even without rows."""
+        return bool(self._parts(name))
+
     def commit(self, label: str, tables: Mapping[str, DataFrame]) -> None:
         """Append to or upsert into ``tables``. Rows for a keyed table must be unique by its key."""
         folder = f"{self._commits_folder}/{len(self._commits()):09d}~{label}~{uuid.uuid4().hex[:8]}"
@@ -76,12 +80,12 @@ class TableStore:
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if nothing has been committed to it."""
-        return self.read(name) if self._parts(name) else like.limit(0)
+        return self.read(name) if self.has_table(name) else like.limit(0)
 
     def with_stored(self, name: str, incoming: DataFrame) -> DataFrame:
         """``incoming`` and the stored rows that have its keys, told apart by ``stored``: an upsert's input."""
         arriving = incoming.withColumn("stored", F.lit(False))
-        if not self._parts(name):
+        if not self.has_table(name):
             return arriving
         keys = self._keys[name]
         contested = self.read(name).join(incoming.select(*keys).distinct(), keys, "left_semi")
@@ -89,7 +93,7 @@ class TableStore:
 
     def unseen(self, name: str, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``incoming`` whose ``keys`` are not in the table yet."""
-        if not self._parts(name):
+        if not self.has_table(name):
             return incoming
         return skew_join(incoming, self.read(name).select(*keys), keys, "left_anti").select(*incoming.columns)
 

@@ -4,16 +4,29 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialweave.operators.partitioning import deal_out, leaves_cores_idle, spread
+
+# Splitting the lists in a table that fits one split takes less time than shuffling it.
+_SPLITS_WORTH_SPREADING = 2
+
 
 def _table(name: str) -> cached_property:
-    return cached_property(lambda self: self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+    return cached_property(lambda self: self.scan(name))
+
+
+def _table_of_lists(name: str) -> cached_property:
+    return cached_property(lambda self: spread(self.scan(name), _SPLITS_WORTH_SPREADING))
 
 
 class Tables:
-    """Opens ``<folder>/<name>.parquet``, a file or a folder of files, when it is first used."""
+    """Opens ``<folder>/<name>.parquet``, a file or a folder of files, when it is first used.
+
+    Nearly every job starts by splitting the lists in ``trials`` and ``compounds``, so these two are spread over
+    the cores if they are stored in too few row groups.
+    """
 
-    trials = _table("trials")
-    compounds = _table("compounds")
+    trials = _table_of_lists("trials")
+    compounds = _table_of_lists("compounds")
     corrections = _table("corrections")
     ignored_names = _table("ignored_names")
     name_registry = _table("name_registry")
@@ -27,8 +40,14 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def scan(self, name: str) -> DataFrame:
+        """A table partitioned as it is stored."""
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """A table as a stream of its files, with the file source's ``options``."""
+        stored = self.scan(name)
+        reader = self.spark.readStream.schema(stored.schema).options(**options)
         # The file source wants a folder or a pattern; the braces make a pattern of a lone file's name.
-        reader = self.spark.readStream.schema(getattr(self, name).schema).options(**options)
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return deal_out(rows) if leaves_cores_idle(stored, _SPLITS_WORTH_SPREADING) else rows

@@ -9,7 +9,7 @@ from trialweave.operators.dedupe import dedupe_keep_last
 from trialweave.operators.enrich import derive_status, missing_names
 from trialweave.operators.identifiers import best_identifier
 from trialweave.operators.skew import skew_join
-from trialweave.plans.intake.loads import landed_files, log_fallbacks
+from trialweave.plans.intake.deliveries import landed_files, log_fallbacks
 from trialweave.schema import FEED_COLUMNS
 from trialweave.sources.feed import file_ledger, parse_feed
 from trialweave.sources.lines import accepted, quarantined
@@ -32,17 +32,23 @@ def stream_feed_files(
     archive is replayed.
     """
     folder = landed_files(Tables(spark, data_dir), "feed", landing_dir)
+    empty_files = folder.empty_files()
     store = TableStore(spark, output_dir)
 
+    def new_empty_files() -> DataFrame:
+        return store.unseen("files", empty_files, ["file_path"])
+
     def ingest(files: DataFrame) -> dict[str, DataFrame]:
         parsed = materialize(parse_feed(files))
         log_fallbacks(parsed)
         rows = accepted(parsed, "file_path", "line_no", *FEED_COLUMNS)
         return {"trials": rows, "quarantine": quarantined(parsed), "files": file_ledger(parsed)}
 
-    drain(folder.stream(**source_options(files_per_batch)), store, ingest)
-    empty = checkpoint(store.unseen("files", folder.empty_files(), ["file_path"]))
-    store.commit("empty-files", ingest(empty))
+    # The stream passes over empty files, so they join the next batch, or form their own if there is none.
+    landing = folder.stream(**source_options(files_per_batch))
+    drain(landing, store, lambda files: ingest(files.unionByName(new_empty_files())))
+    if not (store.has_table("files") and new_empty_files().isEmpty()):
+        store.commit("empty-files", ingest(new_empty_files()))
     return store.read("files")
 
 

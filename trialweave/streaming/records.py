@@ -7,7 +7,8 @@ from trialweave.functions.periods import MICROS_PER_HOUR, MICROS_PER_SECOND, flo
 from trialweave.operators import documents
 from trialweave.operators.cleaning import identified
 from trialweave.operators.documents import FETCH_COLUMNS, INTERVENTION_KEYS
-from trialweave.operators.skew import skew_join, spread
+from trialweave.operators.partitioning import spread
+from trialweave.operators.skew import skew_join
 from trialweave.sources.store import TableStore
 from trialweave.sources.tables import Tables
 from trialweave.streaming.runner import drain, source_options

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,6 +49,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent tables side by side."""
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle, and give their results.
+
+    All steps have ended by the time the first failure is raised. Their Spark jobs stay in the caller's job group.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="trialweave-")
