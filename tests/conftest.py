@@ -12,12 +12,16 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """An untuned session in a time zone far from UTC, since results must not depend on either."""
+    """A session that plans with Spark's defaults, in a time zone far from UTC: results may depend on neither."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

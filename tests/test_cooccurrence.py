@@ -40,7 +40,9 @@ def test_repeated_pairs(network, groups, weights):
     assert rows(network.repeated_pairs()) == bag(*expected)
 
 
-def test_pagerank_job_equals_the_iteration_over_pairs(spark, tmp_path, groups, weights):
+@pytest.mark.parametrize("whole_group_items", [30, 29], ids=["groups fit a task", "a group is too large"])
+def test_pagerank_job_equals_the_iteration_over_pairs(spark, tmp_path, monkeypatch, groups, weights, whole_group_items):
+    monkeypatch.setattr("trialweave.operators.centrality.WHOLE_GROUP_ITEMS", whole_group_items)
     n_partners, total = Counter(a for a, _ in weights), Counter(a for a, _ in weights.elements())
     scores = dict.fromkeys(total, 1 / len(total))
     for _ in range(20):

@@ -80,6 +80,13 @@ def test_a_load_logs_fallbacks_and_keeps_what_it_set_aside(spark, awkward_dir, t
     )
 
 
+def test_every_fallback_is_logged_however_many_there_are(spark, tmp_path, caplog):
+    # Made-up downloads, each with a byte that windows-1252 lacks.
+    files = [(f"feed/{number}.txt", awkward.MAY, b"ID\n\x81") for number in range(50)]
+    load_feed_files(spark, write_tables(tmp_path, feed_files=files))
+    assert all(caplog.text.count(path) == 1 for path, _, _ in files)
+
+
 @pytest.fixture
 def command(spark, monkeypatch, caplog):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)

@@ -4,12 +4,14 @@ import os
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import bag, mapping, read_delimited, rows, settings
+from trialweave.plans.intake.checks import check_feed_encoding, check_file_headers
 from trialweave.sources import delimited, sinks
 from trialweave.sources.archive import RestoredArchive
-from trialweave.sources.feed import file_ledger, parse_feed
+from trialweave.sources.feed import file_ledger, parse_feed, raw_headers, scan_raw_delimited
 from trialweave.sources.landing import LandingFolder
 from trialweave.sources.lines import accepted, quarantined, scan_clean_lines
 from trialweave.sources.sheets import parse_sheets
@@ -61,7 +63,13 @@ def test_sheet_lines_are_set_aside_with_a_reason(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("parse", "files"),
-    [(parse_feed, awkward.FEED_FILES), (parse_sheets, awkward.SHEET_FILES), (scan_clean_lines, awkward.SHEET_FILES)],
+    [
+        (parse_feed, awkward.FEED_FILES),
+        (scan_raw_delimited, awkward.FEED_FILES),
+        (raw_headers, awkward.FEED_FILES),
+        (parse_sheets, awkward.SHEET_FILES),
+        (scan_clean_lines, awkward.SHEET_FILES),
+    ],
 )
 def test_outsized_files_parse_like_files_read_whole(spark, tmp_path, monkeypatch, parse, files):
     folder = LandingFolder(spark, land(tmp_path, files))
@@ -74,6 +82,21 @@ def test_outsized_files_parse_like_files_read_whole(spark, tmp_path, monkeypatch
     assert rows(parse(folder.files())) == whole
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = [(f"{number}.txt", awkward.MAY, b"x") for number in range(100 * cores)]
+    read = LandingFolder(spark, land(tmp_path, files)).files()
+    per_task = rows(read, F.spark_partition_id())
+    assert (len(per_task), per_task.total()) == (cores, len(files))
+
+
+def test_a_landing_folder_is_checked_like_the_archive(spark, awkward_dir, tmp_path):
+    feeds, sheets = land(tmp_path / "feeds", awkward.FEED_FILES), land(tmp_path / "sheets", awkward.SHEET_FILES)
+    for job, folders in [(check_feed_encoding, [feeds]), (check_file_headers, [feeds, sheets])]:
+        landed, archived = job(spark, awkward_dir, *folders), job(spark, awkward_dir)
+        assert rows(landed.drop("file_path")) == rows(archived.drop("file_path"))
+
+
 def test_delimited_scan_pads_short_lines_and_reads_null_tokens(spark, tmp_path):
     (tmp_path / "list.tsv").write_text("Drugs\tReason.1\nPlasma\tN/A\nBare\nNA\t007\n")
     assert rows(delimited.scan_delimited(spark, str(tmp_path))) == bag(("Plasma", None), ("Bare", None), (None, "007"))

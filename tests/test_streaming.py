@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import SCHEMAS, arrow_table, rows, stated_rows
+from tests.support import SCHEMAS, arrow_table, bag, rows, stated_rows
 from trialweave.plans.intake.loads import load_feed_files
 from trialweave.sources.store import TableStore
 from trialweave.streaming import feed, records
@@ -94,3 +94,14 @@ def test_each_landed_file_is_ingested_once(run_with_stops, awkward_dir, tmp_path
     assert without_path(rows(ledger)) == without_path(stated_rows(feed.stream_feed_files, awkward_dir))
     assert store.read("trials").count() == stated_rows(load_feed_files, awkward_dir).total()
     assert store.read("quarantine").count() == 9
+
+
+def test_an_empty_file_that_lands_alone_enters_the_ledger_once(spark, empty_dir, tmp_path):
+    def ledger():
+        found = feed.stream_feed_files(spark, empty_dir, str(tmp_path / "store"), str(tmp_path / "landing"))
+        return rows(found, "file_path", "accepted")
+
+    (tmp_path / "landing").mkdir()
+    assert ledger() == bag()
+    (tmp_path / "landing/empty.txt").touch()
+    assert ledger() == ledger() == bag(("empty.txt", False))

@@ -27,6 +27,7 @@ _TYPE_NAMES = {
     dict: "object",
     list: "array",
 }
+_CONTAINERS = frozenset((dict, list))
 
 _OBJECT = pa.struct({"pointer": pa.string(), "types": pa.list_(pa.string()), "texts": pa.list_(pa.string())})
 _SEARCH = pa.struct({"depth": pa.int32(), "objects": pa.list_(_OBJECT)})
@@ -79,15 +80,15 @@ def _parse(decoder: json.JSONDecoder, doc: str | None) -> dict | list | None:
     return root if isinstance(root, (dict, list)) else None
 
 
-def _containers(root: dict | list) -> Iterator[tuple[tuple, dict | list]]:
-    """Every object and array with the steps that lead to it, in the order they open."""
-    pending = [((), root)]
+def _containers(root: dict | list, write_step: Callable[[str | int], str]) -> Iterator[tuple[str, int, dict | list]]:
+    """Every object and array with its path and its depth, in the order they open."""
+    pending = [("", 1, root)]
     while pending:
-        steps, node = pending.pop()
-        yield steps, node
-        for step in reversed(node if type(node) is dict else range(len(node))):
-            if type(node[step]) in (dict, list):
-                pending.append(((*steps, step), node[step]))
+        path, depth, node = entry = pending.pop()
+        yield entry
+        members = node.items() if type(node) is dict else enumerate(node)
+        inner = [(path + write_step(step), depth + 1, child) for step, child in members if type(child) in _CONTAINERS]
+        pending += reversed(inner)
 
 
 def _encodable(text: str) -> str:
@@ -98,24 +99,28 @@ def _encodable(text: str) -> str:
 def _search(keys: tuple[str, ...], root: dict | list | None) -> tuple:
     if root is None:
         return None, None
-    depth, objects = 0, []
-    for steps, node in _containers(root):
-        depth = max(depth, len(steps) + 1)
+    deepest, objects = 0, []
+    for pointer, depth, node in _containers(root, pointer_step):
+        if depth > deepest:
+            deepest = depth
         if type(node) is dict and not node.keys().isdisjoint(keys):
             types = [_TYPE_NAMES[type(node[key])] if key in node else None for key in keys]
-            texts = [_encodable(node[key]) if kind == "string" else None for key, kind in zip(keys, types)]
-            objects.append((_encodable("".join(map(pointer_step, steps))), types, texts))
-    return depth, objects
+            texts = [_encodable(text) if type(text) is str else None for text in map(node.get, keys)]
+            objects.append((_encodable(pointer), types, texts))
+    return deepest, objects
+
+
+def _profile_step(key: str | int) -> str:
+    return "[]" if type(key) is int else f".{key}"
 
 
 def _count_paths(root: dict | list | None) -> list[tuple]:
     if root is None:
         return []
-    counts = Counter({("$", type(root)): 1})
-    for steps, node in _containers(root):
-        path = "$" + "".join("[]" if type(step) is int else f".{step}" for step in steps)
+    values = [("$", type(root))]
+    for path, _, node in _containers(root, _profile_step):
         if type(node) is dict:
-            counts.update((f"{path}.{key}", type(value)) for key, value in node.items())
+            values += [(f"${path}.{key}", type(value)) for key, value in node.items()]
         else:
-            counts.update((f"{path}[]", type(value)) for value in node)
-    return [(_encodable(path), _TYPE_NAMES[kind], n) for (path, kind), n in counts.items()]
+            values += [(f"${path}[]", type(value)) for value in node]
+    return [(_encodable(path), _TYPE_NAMES[kind], n) for (path, kind), n in Counter(values).items()]

@@ -19,7 +19,8 @@ def anchor_url(value: Column | str) -> Column:
 
 def visible_text(value: Column | str) -> Column:
     """``value`` without its tags."""
-    return F.regexp_replace(value, "<[^>]*+>", "")
+    # What follows an unclosed bracket is put back in one piece, or each later one would scan to the end again.
+    return F.regexp_replace(value, "<[^>]*+>|(<[^>]*+)", "$1")
 
 
 def _anchor_part(value: Column | str, group: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.operators.skew import SkewedTable, may_broadcast, skew_join
-from trialweave.workspace import materialize, materialize_all
+from trialweave.workspace import materialize
 
 # One task may add up a group of this many items.
 WHOLE_GROUP_ITEMS = 10_000
@@ -23,16 +23,15 @@ _Flow = Callable[[DataFrame], DataFrame]
 
 def pagerank(members: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``item`` of ``Cooccurrence.members``, a pair weighing as many groups as it shares."""
-    totals = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("n_groups"))
-    # The passes join on numbers. They are stored at once, so a rerun task cannot renumber them.
-    items, hubs = materialize_all(
-        totals.withColumn("node", F.monotonically_increasing_id()),
-        members.select("group", "size").distinct().withColumn("hub", F.monotonically_increasing_id()),
+    totals = members.groupBy("item").agg(
+        F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("n_groups"), F.max("size").alias("largest")
     )
-    links = materialize(skew_join(skew_join(members, items, "item"), hubs, "group").select("node", "hub", "weight"))
+    # The passes join on numbers. They are stored at once, so a rerun task cannot renumber them.
+    items = materialize(totals.withColumn("node", F.monotonically_increasing_id()))
+    links = materialize(skew_join(members, items, "item").select("node", "group", "weight"))
 
-    n_items = max(items.count(), 1)
-    if may_broadcast(members.sparkSession, n_items) and hubs.where(F.col("size") > WHOLE_GROUP_ITEMS).isEmpty():
+    n_items, largest = (figure or 1 for figure in items.agg(F.count("*"), F.max("largest")).first())
+    if may_broadcast(members.sparkSession, n_items) and largest <= WHOLE_GROUP_ITEMS:
         flow = _flow_in_place(links)
     else:
         flow = _flow_through_joins(links, items)
@@ -48,20 +47,20 @@ def pagerank(members: DataFrame, passes: int = 20, damping: float = 0.85) -> Dat
 
 def _flow_in_place(links: DataFrame) -> _Flow:
     """For few items and small groups: each group stays in one task, and the scores are broadcast to it."""
-    by_hub = links.repartition("hub")
+    grouped = links.repartition("group")
     share = F.col("score") / F.col("weight")
-    from_others = F.sum(share).over(Window.partitionBy("hub")) - share
-    return lambda scores: by_hub.join(F.broadcast(scores), "node").select("node", from_others.alias("received"))
+    from_others = F.sum(share).over(Window.partitionBy("group")) - share
+    return lambda scores: grouped.join(F.broadcast(scores), "node").select("node", from_others.alias("received"))
 
 
 def _flow_through_joins(links: DataFrame, items: DataFrame) -> _Flow:
-    """For any size and skew. Each item gets a private hub that takes back what it would receive from itself."""
+    """For any size and skew. Each item gets a private group that takes back what it would receive from itself."""
     private = items.select("node", F.bitwise_not("node"), "weight", -F.col("n_groups"))
     links = links.withColumn("gain", F.lit(1)).union(private)
-    inward, outward = SkewedTable(links.drop("gain"), "node"), SkewedTable(links.drop("weight"), "hub")
+    inward, outward = SkewedTable(links.drop("gain"), "node"), SkewedTable(links.drop("weight"), "group")
 
     def flow(scores: DataFrame) -> DataFrame:
-        pools = inward.join(scores).groupBy("hub").agg(F.sum(F.col("score") / F.col("weight")).alias("pooled"))
+        pools = inward.join(scores).groupBy("group").agg(F.sum(F.col("score") / F.col("weight")).alias("pooled"))
         return outward.join(pools).select("node", (F.col("gain") * F.col("pooled")).alias("received"))
 
     return flow

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.functions.markup import anchor_text, anchor_url
-from trialweave.functions.text import named, parse_flag, parse_list, quoted, split_commas
+from trialweave.functions.text import named, null_to_empty, parse_flag, parse_list, quoted, split_commas
 from trialweave.operators.skew import skew_join
 from trialweave.schema import FLAG_COLUMNS, require_columns
 
@@ -46,7 +46,8 @@ def extract_anchors(df: DataFrame, col: str = "raw_id") -> DataFrame:
 
 def identified(trials: DataFrame) -> DataFrame:
     """The feed rows that have an id, with their ``trial_id``."""
-    return trials.where(F.col("raw_id").isNotNull()).withColumn("trial_id", anchor_text("raw_id"))
+    # Declared never null, the id is not parsed a second time for the null check of each join on it.
+    return trials.where(F.col("raw_id").isNotNull()).withColumn("trial_id", null_to_empty(anchor_text("raw_id")))
 
 
 def parse_list_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Items that occur in the same groups, such as drugs in trials, without listing every pair of a group.
 
-A group of n items has n * n pairs, so one outsized group would swamp any job that forms them. Here each
-item's largest group, its *home*, is never expanded: what it adds is found by a lookup or from its size.
+A group of n items has n * n pairs, so one outsized group would swamp any job that forms them. Here one of each
+item's largest groups, its *home*, is never expanded: what it adds is found by a lookup or from its size.
 All results are exact.
 """
 
@@ -14,35 +14,40 @@ from trialweave.workspace import materialize
 # Groups are matched in tiles of about this many items, so no task takes a large group whole.
 TILE_ITEMS = 512
 
+# A group's number holds its size class above this many bits, so that numbers rise with size.
+_SERIAL_BITS = 57
+
 
 class Cooccurrence:
-    """An index over rows of a non-null ``item`` and ``group``; repeated rows count once."""
+    """An index over rows of a non-null ``item`` and ``group``; repeated rows count once.
+
+    ``members`` has the ``item``, ``group`` and ``size`` of each membership in a group of several, with groups
+    renamed to numbers. ``items`` has every ``item``'s ``n_groups``, and its ``home`` and ``home_size``, which are
+    null if it is alone in all its groups.
+    """
 
     def __init__(self, memberships: DataFrame, tile_items: int = TILE_ITEMS):
         distinct = memberships.select("item", "group").distinct()
-        sizes = distinct.groupBy("group").agg(F.count("*").alias("size"))
-        self._all = materialize(skew_join(distinct, sizes, "group"))
+        numbered = skew_join(distinct, _number_shared_groups(distinct), "group", "left")
+        stored = materialize(numbered.select("item", F.col("number").alias("group"), "size"))
         self._tile_items = tile_items
-        self.members = self._all.where(F.col("size") > 1)
-
-    @property
-    def items(self) -> DataFrame:
-        """Per ``item``: ``n_groups``, its largest group ``home`` and that group's ``home_size``."""
-        counted = self._all.groupBy("item").agg(
-            F.count("*").alias("n_groups"), F.max(F.struct("size", "group")).alias("largest")
-        )
-        return counted.select(
-            "item", "n_groups", F.col("largest.group").alias("home"), F.col("largest.size").alias("home_size")
+        self.members = stored.dropna(subset="group")
+        self.items = materialize(
+            stored.groupBy("item").agg(
+                F.count("*").alias("n_groups"),
+                F.max("group").alias("home"),
+                F.max_by("size", "group").alias("home_size"),
+            )
         )
 
     def repeated_pairs(self) -> DataFrame:
         """Items ``a`` < ``b`` that share ``n_shared`` >= 2 groups, with their own counts ``n_a`` and ``n_b``.
 
-        Of two shared groups the smaller is home to neither item, so such a pair meets away from home. Only
-        one more group can then be shared: the smaller of the two homes.
+        Of two shared groups the lower-numbered is home to neither item, so such a pair meets away from home.
+        Only one more group can then be shared: the lower of the two homes.
         """
         away = self._away().where(F.col("n_groups") > 1)
-        profile = F.struct("home_size", "home", "item", "n_groups")
+        profile = F.struct("home", "item", "n_groups")
         met = self._tiled_join(away.withColumn("a", profile), away.withColumn("b", profile), ["a"], ["b"])
         counted = met.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("n_away"))
         probes = counted.withColumns({"home": F.col("a.home"), "partner": F.col("b.item")})
@@ -86,3 +91,11 @@ class Cooccurrence:
         visitors = left.select("group", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"), *left_cols)
         tiles = right.select("group", F.pmod(F.hash("item"), n_tiles).alias("tile"), *right_cols)
         return skew_join(visitors, tiles, ["group", "tile"]).select(*left_cols, *right_cols)
+
+
+def _number_shared_groups(memberships: DataFrame) -> DataFrame:
+    """Each ``group`` of several items with its ``size``, and a ``number`` above that of any group half as large."""
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    number = F.shiftleft(F.ceil(F.log2("size")), _SERIAL_BITS) + F.monotonically_increasing_id()
+    # Sorted first, a task that is run again hands out the same numbers.
+    return sizes.sortWithinPartitions(F.xxhash64("group"), "group").withColumn("number", number)

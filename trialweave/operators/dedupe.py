@@ -36,7 +36,8 @@ def _keep_one(
 ) -> DataFrame:
     others = [quoted(name) for name in df.columns if name not in keys and name not in totals]
     key_columns = [quoted(key) for key in keys]
-    kept = df.groupBy(*key_columns).agg(
+    # This aggregate sorts its input, which goes much faster by a hash than by codes that all start alike.
+    kept = df.groupBy(F.xxhash64(*key_columns), *key_columns).agg(
         pick(F.struct(*others), F.struct(*order_by)).alias("_row"),
         *(total.alias(name) for name, total in totals.items()),
     )

@@ -4,6 +4,7 @@ Rows describe themselves in an array column ``tokens``. Tokens are hashed, so a
 depend on the vocabulary, and equal tokens always give equal predictions.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
@@ -15,24 +16,31 @@ from pyspark.sql import functions as F
 from trialweave.functions.text import literal_array
 from trialweave.workspace import new_folder
 
-# A classifier holds a weight per class and hashed token, so it learns at most this many classes.
-MAX_CLASSES = 64
+# A classifier holds a weight per class and hashed token. The more classes, the fewer hashes each gets.
+MAX_WEIGHTS = 2**22
 
 # Scores are rounded, which hides the order in which tasks happened to add up their gradients.
 SCORE_DIGITS = 4
 
 
-def commonest_labels(training: DataFrame, min_share: float = 0.0) -> list[str]:
+def common_labels(training: DataFrame, min_share: float) -> list[str]:
     """The values of ``label`` held by at least ``min_share`` of the rows, commonest first."""
+    most = math.ceil(1 / min_share)
     # The rollup's total is the largest count, and its null label sorts first among equals.
-    counts = training.rollup("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES + 1)
+    counts = training.rollup("label").count().orderBy(F.desc("count"), "label").take(1 + most)
     return [label for label, count in counts[1:] if count / counts[0]["count"] >= min_share]
 
 
+def commonest_label(training: DataFrame) -> list[str]:
+    """A list of the commonest ``label``, or an empty one without rows."""
+    return [row.label for row in training.groupBy("label").count().orderBy(F.desc("count"), "label").take(1)]
+
+
 def classify(training: DataFrame, rows: DataFrame, classes: list[str], n_features: int = 2**16) -> DataFrame:
     """Add to ``rows`` the one of ``classes`` that naive Bayes has ``predicted``; null if there are none."""
     if not classes:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
+    n_features = min(n_features, MAX_WEIGHTS // len(classes))
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
     index = F.array_position(F.lit(classes), F.col("label")) - 1
     examples = hasher.transform(training.select("tokens", index.cast("double").alias("label")).where("label >= 0"))

@@ -14,7 +14,7 @@ from trialweave.functions.periods import floor_div
 from trialweave.functions.text import literal_array
 from trialweave.operators.partitioning import before_fan_out
 from trialweave.operators.skew import skew_join
-from trialweave.workspace import checkpoint, materialize
+from trialweave.workspace import checkpoint_all, materialize
 
 MAX_EDITS = 2
 
@@ -36,7 +36,7 @@ def edit_candidates(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     Short names meet if deleting up to two characters from each leaves the same text, which stays selective
     however many names share a stem. A long name is cut in three, and one part must survive two edits.
     """
-    names, vocabulary = checkpoint(_dealt(names)), checkpoint(_dealt(vocabulary))
+    names, vocabulary = checkpoint_all(_dealt(names), _dealt(vocabulary))
     length = F.length("text")
     probes = _deletions(names.where(length <= SHORT_NAME + MAX_EDITS)).union(
         _thirds(names.where(length > SHORT_NAME - MAX_EDITS), slack=MAX_EDITS)
@@ -67,7 +67,7 @@ def trigram_neighbours(names: DataFrame, vocabulary: DataFrame, threshold: float
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    names, vocabulary = (checkpoint(_dealt(side).withColumn("grams", _hashed_grams())) for side in (names, vocabulary))
+    names, vocabulary = checkpoint_all(_with_grams(_dealt(names)), _with_grams(_dealt(vocabulary)))
     rarest_first = _rarest_first(names.union(vocabulary))
     exact = Fraction(str(threshold))
     probes, index = (_gram_signatures(side.withColumn("grams", rarest_first), exact) for side in (names, vocabulary))
@@ -114,8 +114,8 @@ def _thirds(names: DataFrame, slack: int) -> DataFrame:
     return cuts.where(start + F.col("shift") >= 0).select("text", F.xxhash64(full, part, piece).alias("signature"))
 
 
-def _hashed_grams() -> Column:
-    return F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+def _with_grams(names: DataFrame) -> DataFrame:
+    return names.withColumn("grams", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
 
 
 def _rarest_first(named: DataFrame) -> Column:

@@ -21,7 +21,7 @@ from trialweave.sources.lines import LINE_ORDER, accepted, quarantined
 from trialweave.sources.sheets import parse_sheets
 from trialweave.sources.store import TableStore
 from trialweave.sources.tables import Tables
-from trialweave.workspace import materialize
+from trialweave.workspace import materialize, side_by_side
 
 # Where a version came from. Seed rows have no file, and null sorts first, so files outrank them.
 _SOURCE_ORDER = (*LINE_ORDER, ROW_ORDER)
@@ -42,12 +42,16 @@ def merge_feed_files(
     store = TableStore(spark, output_dir, keys={"trials": ["trial_id"]})
     version_order = ("posted_at", *_SOURCE_ORDER)
     lacks_id = F.col("raw_id").isNull()
-    if not store.has_commit("seed"):
+
+    def seed() -> None:
         old = _with_source(tables.trials.select(ROW_ORDER, *FEED_COLUMNS))
         current = dedupe_keep_last(identified(old), ["trial_id"], version_order).withColumn("seed", F.lit(True))
-        store.commit("seed", {"trials": current, "unidentified": old.where(lacks_id)})
+        store.commit_once("seed", {"trials": current, "unidentified": old.where(lacks_id)})
+
+    def parse() -> DataFrame:
+        return materialize(parse_feed(delivered_files(tables, "feed", landing_dir)))
 
-    parsed = materialize(parse_feed(delivered_files(tables, "feed", landing_dir)))
+    _, parsed = side_by_side(spark, seed, parse)
     new = _with_source(accepted(parsed, *LINE_ORDER, *FEED_COLUMNS))
     versions = identified(new).withColumn("seed", F.lit(False))
     store.commit(
@@ -72,14 +76,17 @@ def merge_sheet_exports(
     """
     tables = Tables(spark, data_dir)
     store = TableStore(spark, output_dir, keys={"catalog": ["compound_name"]})
-    if not store.has_commit("seed"):
+
+    def seed() -> None:
         current = _with_source(_current_entries(tables.compounds))
-        store.commit("seed", {"catalog": current.withColumn("seed", _cell_digest())})
+        store.commit_once("seed", {"catalog": current.withColumn("seed", _cell_digest())})
 
-    parsed = materialize(parse_sheets(delivered_files(tables, "sheet", landing_dir)))
-    versions = _with_source(accepted(parsed, *LINE_ORDER, *SHEET_COLUMNS)).withColumn(
-        "seed", F.lit(None).cast("string")
-    )
+    def parse() -> DataFrame:
+        return materialize(parse_sheets(delivered_files(tables, "sheet", landing_dir)))
+
+    _, parsed = side_by_side(spark, seed, parse)
+    new = _with_source(accepted(parsed, *LINE_ORDER, *SHEET_COLUMNS))
+    versions = new.withColumn("seed", F.lit(None).cast("string"))
     store.commit(
         "files",
         {

@@ -20,7 +20,8 @@ from trialweave.workspace import checkpoint
 
 HOLD_OUT_EVERY = 5
 
-# Rarer reasons are one-off notes rather than categories.
+# Rarer types are slips of the pen, and rarer reasons one-off notes, rather than categories.
+MIN_TYPE_SHARE = 0.001
 MIN_REASON_SHARE = 0.02
 
 
@@ -29,7 +30,8 @@ def predict_trial_type(spark: SparkSession, data_dir: str, output_dir: str | Non
     trials = Tables(spark, data_dir).scan("trials").select(
         "row_ord", "title", "drugs", empty_to_null(F.substring_index("trial_type", ",", 1)).alias("label")
     )
-    classes = learning.commonest_labels(trials.where(_trains()))
+    labelled = trials.where(_trains())
+    classes = learning.common_labels(labelled, MIN_TYPE_SHARE) or learning.commonest_label(labelled)
 
     # The leading category describes the drug that is listed first.
     lead = strip(F.substring_index(null_to_empty("drugs"), ",", 1))
@@ -45,7 +47,7 @@ def predict_ignore_reason(spark: SparkSession, data_dir: str, output_dir: str |
     firsts = dedupe_keep_first(Tables(spark, data_dir).ignored_names.dropna(subset="drug"), ["drug"])
     entries = checkpoint(firsts.withColumns({"label": F.col("reason"), "tokens": name_tokens(strip("drug"))}))
     training = entries.where(_trains())
-    classes = learning.commonest_labels(training, MIN_REASON_SHARE)
+    classes = learning.common_labels(training, MIN_REASON_SHARE)
     predictions = learning.classify(training, entries.where(~_trains()), classes)
     predictions = checkpoint(predictions.where(F.col("label").isNull() | F.col("label").isin(classes)).drop("tokens"))
     report_evaluation(learning.accuracy(predictions.dropna(subset="label"), classes), output_dir)

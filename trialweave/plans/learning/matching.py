@@ -13,7 +13,7 @@ from trialweave.operators.similarity import edit_candidates, jaccard, trigrams
 from trialweave.operators.skew import skew_join
 from trialweave.plans.learning.labels import HOLD_OUT_EVERY, report_evaluation
 from trialweave.sources.tables import Tables
-from trialweave.workspace import checkpoint, materialize
+from trialweave.workspace import checkpoint, materialize_all
 
 
 def learn_name_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def learn_name_matcher(spark: SparkSession, data_dir: str, output_dir: str | Non
     divisible by five are held out; the accuracy on them is published as ``evaluation`` in ``output_dir``.
     """
     tables = Tables(spark, data_dir)
-    names, owners = materialize(_names(tables)), materialize(_owners(tables.compounds))
+    names, owners = materialize_all(_names(tables), _owners(tables.compounds))
     near = edit_candidates(names.select("name").distinct(), owners.select("match"))
     candidates = skew_join(names, skew_join(near, owners, "match"), "name")
     candidates = checkpoint(candidates.withColumn("tokens", _differences()))

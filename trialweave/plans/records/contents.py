@@ -68,10 +68,10 @@ def audit_study_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the shape of the records: which paths occur, with which value types and how often."""
-    records = spread(Tables(spark, data_dir).study_records.select("fetch_id", "doc"))
-    fetches = records.select("fetch_id", path_counts("doc").alias("paths")).dropDuplicates(["fetch_id"])
-    paths = fetches.select(F.inline("paths")).groupBy("json_path", "value_type")
-    return paths.agg(F.sum("n").alias("n_values"), F.count("*").alias("n_docs"))
+    # A document is smaller than the list of its paths, so copies are dropped before it is walked.
+    fetches = Tables(spark, data_dir).study_records.select("fetch_id", "doc").distinct()
+    paths = fetches.select(path_counts("doc").alias("paths")).select(F.inline("paths"))
+    return paths.groupBy("json_path", "value_type").agg(F.sum("n").alias("n_values"), F.count("*").alias("n_docs"))
 
 
 def compare_feed_with_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,7 @@ class RestoredArchive(LandingFolder):
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         by_name = rows.withColumn("file_name", F.substring_index("file_path", "/", -1)).drop("file_path", "landed_at")
-        # Whole files are one row each, but the lines of a split file all share its name.
-        join = skew_join if "split" in rows.columns else DataFrame.join
-        return join(by_name, self._manifest, "file_name", "left").select(*rows.columns)
+        return skew_join(by_name, self._manifest, "file_name", "left").select(*rows.columns)
 
 
 def landing_time(archive: DataFrame) -> Column:

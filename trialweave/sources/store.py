@@ -62,6 +62,11 @@ class TableStore:
         write_all(self.spark, folder, outputs)
         self._files.touch(f"{folder}/{_MARKER}")
 
+    def commit_once(self, label: str, tables: Mapping[str, DataFrame]) -> None:
+        """``commit``, unless an earlier run has completed a commit with this label."""
+        if not self.has_commit(label):
+            self.commit(label, tables)
+
     def read(self, name: str) -> DataFrame:
         """The table as of the last complete commit."""
         parts = self._parts(name)

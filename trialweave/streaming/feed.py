@@ -64,9 +64,8 @@ def stream_catalog_status(
         tagged = derive_status(rows, evidence_col="n_mentions").fillna({"n_mentions": 0})
         return {"status": tagged.select(*catalog.columns, "n_mentions", "last_posted_at")}
 
-    if not store.has_commit("seed"):
-        nothing_yet = {"n_mentions": F.lit(None).cast("long"), "last_posted_at": F.lit(None).cast("timestamp")}
-        store.commit("seed", status(catalog.withColumns(nothing_yet)))
+    nothing_yet = {"n_mentions": F.lit(None).cast("long"), "last_posted_at": F.lit(None).cast("timestamp")}
+    store.commit_once("seed", status(catalog.withColumns(nothing_yet)))
     mentions = drug_mentions(identified(tables.stream("trials", **source_options(files_per_batch))), tables.corrections)
     totals = mentions.groupBy(F.col("drug").alias("compound_name")).agg(
         F.count("*").alias("n_mentions"), F.max("posted_at").alias("last_posted_at")

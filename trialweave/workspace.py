@@ -38,6 +38,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
+    """``checkpoint`` independent tables side by side."""
+    return side_by_side(tables[0].sparkSession, *(partial(checkpoint, table) for table in tables))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet and read it back.
 
