@@ -105,3 +105,10 @@ def test_an_empty_file_that_lands_alone_enters_the_ledger_once(spark, empty_dir,
     assert ledger() == bag()
     (tmp_path / "landing/empty.txt").touch()
     assert ledger() == ledger() == bag(("empty.txt", False))
+
+
+def test_replaying_the_archive_into_the_same_store_adds_nothing(spark, awkward_dir, tmp_path):
+    feed.stream_feed_files(spark, awkward_dir, str(tmp_path))
+    ledger = feed.stream_feed_files(spark, awkward_dir, str(tmp_path))
+    assert rows(ledger) == stated_rows(feed.stream_feed_files, awkward_dir)
+    assert TableStore(spark, tmp_path).read("trials").count() == stated_rows(load_feed_files, awkward_dir).total()

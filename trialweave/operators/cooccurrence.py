@@ -8,7 +8,7 @@ All results are exact.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialweave.operators.skew import skew_join
+from trialweave.operators.skew import fanned_out_join, skew_join
 from trialweave.workspace import materialize
 
 # Groups are matched in tiles of about this many items, so no task takes a large group whole.
@@ -90,7 +90,7 @@ class Cooccurrence:
         n_tiles = F.ceil(F.col("size") / self._tile_items).cast("int")
         visitors = left.select("group", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"), *left_cols)
         tiles = right.select("group", F.pmod(F.hash("item"), n_tiles).alias("tile"), *right_cols)
-        return skew_join(visitors, tiles, ["group", "tile"]).select(*left_cols, *right_cols)
+        return fanned_out_join(visitors, tiles, ["group", "tile"]).select(*left_cols, *right_cols)
 
 
 def _number_shared_groups(memberships: DataFrame) -> DataFrame:

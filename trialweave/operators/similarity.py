@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.periods import floor_div
 from trialweave.functions.text import literal_array
 from trialweave.operators.partitioning import before_fan_out
-from trialweave.operators.skew import skew_join
+from trialweave.operators.skew import fanned_out_join
 from trialweave.workspace import checkpoint_all, materialize
 
 MAX_EDITS = 2
@@ -83,9 +83,8 @@ def _dealt(names: DataFrame) -> DataFrame:
 
 
 def _meet(probes: DataFrame, index: DataFrame) -> DataFrame:
-    # The planner sizes a side before its fan-out and might broadcast it; the hint rules that out.
-    index = index.withColumnRenamed("text", "match").hint("merge")
-    return skew_join(probes.withColumnRenamed("text", "name"), index, "signature")
+    probes, index = probes.withColumnRenamed("text", "name"), index.withColumnRenamed("text", "match")
+    return fanned_out_join(probes, index, "signature")
 
 
 def _deletions(names: DataFrame) -> DataFrame:

@@ -68,6 +68,11 @@ def skew_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str], how
     return SkewedTable(rows, on).join(partners, how)
 
 
+def fanned_out_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner ``skew_join`` of exploded rows. Spark sizes them as they were before, so it must not broadcast."""
+    return skew_join(rows, partners.hint("merge"), on)
+
+
 def splits_hot_partitions(spark: SparkSession) -> bool:
     """Whether this session's adaptive execution notices and splits hot join partitions.
 

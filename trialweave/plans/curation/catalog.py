@@ -11,20 +11,31 @@ from trialweave.sources.tables import Tables
 
 
 def build_alias_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling under which each catalog entry is known, with its lower-cased lookup form."""
+    """List every spelling under which each catalog entry is known, with its lower-cased lookup form.
+
+    Returns a row per catalog row and ``spelling``, taken from its name, clinical names and other names. Mentions
+    are matched against ``alias``.
+    """
     index = aliases.build_alias_index(Tables(spark, data_dir).compounds)
     return index.select("row_ord", "spelling", "compound_name", "alias")
 
 
 def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the aliases that several compounds claim, which make a mention ambiguous."""
+    """Find the aliases that several compounds claim, which make a mention ambiguous.
+
+    Returns a row per such ``alias`` and claimant. The one for which it ``is_own_name`` usually has the right to it.
+    """
     owners = aliases.alias_owners(Tables(spark, data_dir).compounds)
     contested = owners.groupBy("alias").agg(F.count("*").alias("n_owners")).where(F.col("n_owners") > 1)
     return skew_join(owners, contested, "alias").withColumn("is_own_name", F.col("alias") == F.lower("compound_name"))
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each catalog row's breaches of what the refresh and the published view assume."""
+    """List each catalog row's breaches of what the refresh and the published view assume.
+
+    Returns a row per catalog row and ``problem``. Names may be repeated, differ only in case or be padded;
+    identifiers may be malformed or shared; and affinity values may lack types or have too many.
+    """
     name = F.col("compound_name")
     rows = Tables(spark, data_dir).compounds.withColumns({"lower_name": F.lower(name), "number": numeric_id("pubchem")})
 
@@ -51,7 +62,11 @@ def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compound_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the catalog rows that may be one substance, being linked by a chain of aliases or identifiers."""
+    """Group the catalog rows that may be one substance, being linked by a chain of aliases or identifiers.
+
+    Every row gets the ``group_ord`` of its group's first row and the ``group_size``; a size above 1 calls for a
+    merge or a correction.
+    """
     compounds = Tables(spark, data_dir).compounds
     by_alias = aliases.real_aliases(compounds).select("row_ord", F.concat(F.lit("alias:"), "alias").alias("key"))
     by_number = compounds.select("row_ord", F.concat(F.lit("number:"), numeric_id("pubchem")))

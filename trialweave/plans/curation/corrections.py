@@ -19,7 +19,11 @@ MIN_COMPARED_LENGTH = 6
 
 
 def correction_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each spelling rule fires, and whether its result reaches the catalog or another rule."""
+    """Show how often each spelling rule fires, and whether its result reaches the catalog or another rule.
+
+    A rule without ``n_hits`` can go. Its result ``reaches`` a compound's ``name``, which attaches the trial, only
+    an ``alias``, or ``nothing``. A ``chained`` rule stops short, since rules are applied once.
+    """
     tables = Tables(spark, data_dir)
     hits = drug_tokens(tables.trials).groupBy(F.col("raw_drug").alias("wrong_name"))
     hits = hits.agg(F.count("*").alias("n_hits"), F.max("posted_at").alias("last_hit_at"))
@@ -35,13 +39,21 @@ def correction_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow rules that feed one another to their final name, so that one pass suffices, and expose circles."""
+    """Follow rules that feed one another to their final name, so that one pass suffices, and expose circles.
+
+    Returns each rule's ``final_name`` and the ``n_steps`` to it. Both are null if the rule is ``circular``: in a
+    circle or leading into one.
+    """
     chains = follow_chains(Tables(spark, data_dir).corrections, "wrong_name", "right_name")
     return chains.withColumnRenamed("end", "final_name")
 
 
 def suggest_case_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose rules that fold case variants into the catalog's spelling, or else into the commonest."""
+    """Propose rules that fold case variants into the catalog's spelling, or else into the commonest.
+
+    Rows have the columns of ``corrections``, the ``basis`` of the choice (``catalog`` or ``majority``) and the
+    ``n_mentions`` that the rule would change. A compound's exact name is never proposed as wrong.
+    """
     tables = Tables(spark, data_dir)
     spellings = spelling_counts(tables.trials, tables.corrections).withColumn("lower_name", F.lower("drug"))
     names = tables.compounds.select(F.col("compound_name").alias("drug")).distinct()
@@ -59,7 +71,11 @@ def suggest_case_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combination_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find combinations written in several orders, cases or spacings, and prefer the commonest spelling."""
+    """Find combinations written in several orders, cases or spacings, and prefer the commonest spelling.
+
+    Returns a row per such ``drug``, with the ``combination`` that its variants share and their ``preferred``
+    spelling.
+    """
     tables = Tables(spark, data_dir)
     spellings = spelling_counts(tables.trials, tables.corrections).where(F.col("drug").contains("/"))
     spellings = spellings.withColumn("combination", combination_key("drug"))
@@ -69,7 +85,11 @@ def combination_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the nearest catalog alias for each missing name that is at most two edits from one."""
+    """Propose the nearest catalog alias for each missing name that is at most two edits from one.
+
+    Returns the ``alias``, its ``compound_name`` and the edit ``distance``. Short names are not compared; among the
+    others the search is exact.
+    """
     tables = Tables(spark, data_dir)
     missing = missing_names(tables.trials, tables.compounds, tables.corrections, tables.ignored_names)
     missing = missing.select("drug", F.lower("drug").alias("name"))

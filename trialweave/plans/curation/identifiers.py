@@ -14,7 +14,11 @@ from trialweave.sources.tables import Tables
 
 
 def lookup_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every catalog name in the registry, to fill in absent identifiers and check recorded ones."""
+    """Look up every catalog name in the registry, to fill in absent identifiers and check recorded ones.
+
+    ``candidates`` lists the hits, best first. The ``verdict`` is ``not_found`` without any, ``fillable`` if the row
+    has no identifier, ``confirmed`` if its own is among them, and otherwise ``differs``.
+    """
     tables = Tables(spark, data_dir)
     catalog = tables.compounds.select("row_ord", "compound_name", "pubchem")
     confirmed = F.array_contains(F.transform("cids", numeric_id), numeric_id("pubchem"))
@@ -29,7 +33,11 @@ def lookup_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_aliases_by_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unresolved names that are catalogued compounds after all, going by their registry identifiers."""
+    """Find unresolved names that are catalogued compounds after all, going by their registry identifiers.
+
+    Each row proposes a ``drug`` as another name for the catalog row ``compound_ord``. The lower its ``best_rank``
+    in the registry's answer, the safer that is.
+    """
     tables = Tables(spark, data_dir)
     unresolved = unresolved_names(spelling_counts(tables.trials, tables.corrections), tables.compounds)
     hits = identifiers.registry_hits(tables.name_registry).groupBy("lower_name", numeric_id("cid").alias("number"))
@@ -42,7 +50,10 @@ def suggest_aliases_by_identifier(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_registry_matches(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:
-    """Find similar registry names, by shared trigrams, for mentions whose exact lookup gives no identifier."""
+    """Find similar registry names, by shared trigrams, for mentions whose exact lookup gives no identifier.
+
+    Returns every ``lower_name`` and ``registry_name`` whose Jaccard ``similarity`` reaches ``min_similarity``.
+    """
     tables = Tables(spark, data_dir)
     known = identifiers.registry_hits(tables.name_registry).select("lower_name").distinct()
     mentioned = mentioned_names(tables.trials, tables.corrections)

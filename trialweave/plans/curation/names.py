@@ -19,7 +19,11 @@ REPURPOSING = "Drug Repurposing"
 
 
 def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the spellings that match no catalog alias by their mentions; ignored ones get no priority."""
+    """Rank the spellings that match no catalog alias by their mentions; ignored ones get no priority.
+
+    Working down from ``priority`` 1 resolves the most mentions soonest. ``first_ord`` is the first feed row in
+    which to see the name in context.
+    """
     tables = Tables(spark, data_dir)
     tallies = mention_tallies(tables.trials, tables.corrections, first_ord=F.min("row_ord"))
     spellings = tallies.groupBy("drug").agg(
@@ -31,7 +35,11 @@ def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mention_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track by month how many mentions the catalog resolves, the ignore list hides and nobody has handled."""
+    """Track by month how many mentions the catalog resolves, the ignore list hides and nobody has handled.
+
+    A falling ``resolved_share`` means that curation is not keeping up with the feed, and ``n_missing_names`` is the
+    work outstanding. Undated rows form a month of their own.
+    """
     tables = Tables(spark, data_dir)
     tallies = mention_tallies(tables.trials, tables.corrections, by=[utc_month("posted_at").alias("posted_month")])
     flagged = aliases.flag_ignored(aliases.flag_resolved(tallies, tables.compounds), tables.ignored_names)
@@ -51,7 +59,11 @@ def mention_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_combination_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split unresolved combinations such as ``A/b`` into ingredients and match each to the catalog."""
+    """Split unresolved combinations such as ``A/b`` into ingredients and match each to the catalog.
+
+    Returns a row per ``drug`` and ``ingredient``. ``n_owners`` counts the compounds known by that ingredient's
+    name, and ``compound_name`` is the first of them in sort order.
+    """
     tables = Tables(spark, data_dir)
     combinations = spelling_counts(tables.trials, tables.corrections).where(F.col("drug").contains("/"))
     pieces = aliases.unresolved_names(combinations, tables.compounds).select(
@@ -64,13 +76,21 @@ def resolve_combination_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the ignore list to the first entry for each name."""
+    """Reduce the ignore list to the first entry for each name.
+
+    The first entry's ``reason`` stands even if it is null. ``n_rows`` tells how often the name was entered.
+    """
     firsts = dedupe.dedupe_keep_first(Tables(spark, data_dir).ignored_names, ["drug"], n_rows=F.count("*"))
     return firsts.select("row_ord", "drug", "reason", "n_rows")
 
 
 def stale_ignore_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which ignore-list entries still hide a name; all but the ``active`` ones can be removed."""
+    """Tell which ignore-list entries still hide a name; all but the ``active`` ones can be removed.
+
+    An entry's ``verdict`` is ``blank`` without a name, ``repeat`` after the name's first entry, and ``catalogued``
+    once the catalog knows it. Otherwise it is ``active`` if mentioned, ``corrected`` if a spelling rule replaces
+    it, or ``unused``.
+    """
     tables = Tables(spark, data_dir)
     corrected = tables.corrections.select(F.col("wrong_name").alias("drug"), F.lit(True).alias("corrected"))
     names = (
@@ -93,8 +113,9 @@ def stale_ignore_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_ignore_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add to the stored ignore list the unknown names without an identifier that are not repurposed drugs.
 
-    A new name's reason is the type of its first such trial. Stored names are never changed, so a second
-    run adds nothing. ``output_dir`` is a ``TableStore``.
+    A new name's reason is the type of its first such trial. Stored names are never changed, so a second run adds
+    nothing. ``output_dir`` is a ``TableStore``. Returns the whole list, in which ``added`` marks the names that no
+    curator entered.
     """
     tables = Tables(spark, data_dir)
     store = TableStore(spark, output_dir)

@@ -22,14 +22,22 @@ def filter_contains_any(spark: SparkSession, data_dir: str, needles: Sequence[st
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank spellings by their mentions, and show where shared aliases inflate the feed's own counts."""
+    """Rank spellings by their mentions, and show where shared aliases inflate the feed's own counts.
+
+    ``n_mentions`` should agree with the count that the feed's publisher gives. ``n_joined``, which decides the
+    ``place``, is how many rows those mentions become in a join to the alias index.
+    """
     tables = Tables(spark, data_dir)
     counts = audit.mention_counts(cleaning.spelling_counts(tables.trials, tables.corrections), tables.compounds)
     return number_rows(counts, [F.desc("n_joined"), "drug"])
 
 
 def case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the drug names that the feed spells in several ways differing only in case."""
+    """Find the drug names that the feed spells in several ways differing only in case.
+
+    Each ``lower_name`` here needs a spelling rule, or its trials are split between its ``spellings``. Those with
+    the most spellings get the first ``place``.
+    """
     tables = Tables(spark, data_dir)
     collisions = audit.case_collisions(cleaning.mention_tallies(tables.trials, tables.corrections))
     collisions = collisions.withColumn("spellings", F.array_join("spellings", "|"))
@@ -37,7 +45,11 @@ def case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_top_collision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the name with the most case variants, show how well the rows of each spelling are filled."""
+    """For the name with the most case variants, show how well the rows of each spelling are filled.
+
+    Each ``n_<column>`` counts a spelling's mentions that have a value there, which hints at whether the variants
+    come from different sources.
+    """
     tables = Tables(spark, data_dir)
     mentions = cleaning.drug_mentions(cleaning.map_flags(cleaning.extract_anchors(tables.trials)), tables.corrections)
     profiled = ("raw_id", "title", "trial_type", "posted_at", "ctl", "ma", "trial_url")
@@ -45,13 +57,19 @@ def profile_top_collision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many trials lack a URL or another value once the feed is typed."""
+    """Tell how many trials lack a URL or another value once the feed is typed.
+
+    Returns a row per ``column_name``. An id that is no link lacks a URL, and an unreadable flag counts as missing.
+    """
     typed = cleaning.map_flags(cleaning.extract_anchors(Tables(spark, data_dir).trials))
     return audit.audit_nulls(typed, ("trial_id", "trial_url", "title", "drugs", "trial_type", "ctl", "ma", "posted_at"))
 
 
 def distinct_trial_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trial types that occur with a drug mention, in the order first seen."""
+    """List the trial types that occur with a drug mention, in the order first seen.
+
+    Types are compared as written, without splitting lists, so a new or misspelt category stands out at the end.
+    """
     tables = Tables(spark, data_dir)
     tallies = cleaning.mention_tallies(tables.trials, tables.corrections, by=["trial_type"], first_ord=F.min("row_ord"))
     types = number_rows(audit.distinct_values(tallies, "trial_type", "first_ord"), ["first_ord"])
@@ -59,7 +77,11 @@ def distinct_trial_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_compounds_in_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find catalog compounds named in trial titles, and flag those that the drug list leaves out."""
+    """Find catalog compounds named in trial titles, and flag those that the drug list leaves out.
+
+    A name must stand as whole words, in any case. Returns a row per feed row and ``lower_name``; where
+    ``in_drug_list`` is false, the refresh may be missing that trial.
+    """
     tables = Tables(spark, data_dir)
     names = tables.compounds.select(F.lower(strip("compound_name")).alias("name")).distinct()
     titles = spread(tables.scan("trials")).select("row_ord", F.lower("title").alias("title"), "drugs")

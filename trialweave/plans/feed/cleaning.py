@@ -11,7 +11,11 @@ from trialweave.sources.tables import Tables
 
 
 def drop_empty_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the feed without the columns that hold no value in any row, and say which were kept."""
+    """Store the feed without the columns that hold no value in any row, and say which were kept.
+
+    Returns a row per column of the feed with its place ``col_no``, its ``n_filled`` values and whether it was
+    ``kept``.
+    """
     trials = Tables(spark, data_dir).trials
     filled = cleaning.filled_counts(trials)
     # A table needs a column, so an empty feed is stored with all of its own.
@@ -26,7 +30,11 @@ def drop_empty_columns(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the feed: split each HTML link into a trial id and a URL, and turn flags into booleans."""
+    """Type the feed: split each HTML link into a trial id and a URL, and turn flags into booleans.
+
+    Every row stays. A value that is no plain link is its own ``trial_id``, and a flag other than ``Y`` or ``N`` is
+    null.
+    """
     typed = cleaning.map_flags(cleaning.extract_anchors(Tables(spark, data_dir).trials))
     return typed.select(
         "row_ord", "raw_id", "trial_id", "trial_url", "title", "drugs", "trial_type", "ctl", "ma", "posted_at"
@@ -34,14 +42,22 @@ def clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each trial's drug list into one corrected row per mentioned drug, leaving out non-drugs."""
+    """Turn each trial's drug list into one corrected row per mentioned drug, leaving out non-drugs.
+
+    ``raw_drug`` is the name as listed and ``drug`` as corrected. ``pos`` is its place in the list, so dropped
+    non-drugs leave gaps.
+    """
     tables = Tables(spark, data_dir)
     mentions = cleaning.drug_mentions(cleaning.extract_anchors(tables.trials), tables.corrections)
     return mentions.select("row_ord", "pos", "trial_id", "raw_drug", "drug", "trial_type")
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every mention to each catalog spelling it equals in lower case, keeping unmatched mentions."""
+    """Match every mention to each catalog spelling it equals in lower case, keeping unmatched mentions.
+
+    A mention comes once for each ``spelling`` and catalog row ``compound_ord`` that it matches, which exposes
+    shared aliases. These columns are null if it matches none.
+    """
     tables = Tables(spark, data_dir)
     index = aliases.build_alias_index(tables.compounds).select(
         "alias", F.col("row_ord").alias("compound_ord"), "spelling", "compound_name"
@@ -51,7 +67,11 @@ def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """View the feed by drug: every mentioned spelling with all its trials' links in feed order."""
+    """View the feed by drug: every mentioned spelling with all its trials' links in feed order.
+
+    The catalog is not consulted, so this also shows the trials of drugs that it lacks. Returns a row per ``drug``
+    with ``n_mentions`` and the links in ``trials_html``.
+    """
     tables = Tables(spark, data_dir)
     return enrich.collect_trials(cleaning.drug_mentions(tables.trials, tables.corrections))
 
@@ -63,7 +83,12 @@ def collect_trial_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_drug_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which drugs each revision of a trial added or removed."""
+    """Show which drugs each revision of a trial added or removed.
+
+    A trial's rows are its versions, in the order posted. Returns a row per ``lower_name`` that was ``added`` or
+    ``removed`` between the versions ``previous_ord`` and ``row_ord``. Order, case and repeats within a list do not
+    matter.
+    """
     tables = Tables(spark, data_dir)
     versions = cleaning.identified(tables.trials).select("trial_id", "posted_at", "row_ord", "drugs")
     revised = versions.groupBy("trial_id").count().where(F.col("count") > 1)

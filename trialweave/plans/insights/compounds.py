@@ -14,7 +14,11 @@ from trialweave.sources.tables import Tables
 
 
 def best_binders_per_target(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Rank the strongest-binding compounds for each human target and measurement type."""
+    """Rank the strongest-binding compounds for each human target and measurement type.
+
+    A compound counts with its lowest value, ``best_nm``. Bounds and ranges such as ``>300`` cannot be ranked and
+    are left out.
+    """
     measured = numeric_measurements(Tables(spark, data_dir).compounds)
     targeted = measured.withColumn("human_target", F.explode(parse_list("human_target")))
     best = targeted.groupBy("human_target", "measure", "compound_name").agg(F.min("value_nm").alias("best_nm"))
@@ -23,7 +27,11 @@ def best_binders_per_target(spark: SparkSession, data_dir: str, top: int = 3) ->
 
 
 def bait_trial_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each viral bait how many of its compounds and human targets have reached a trial."""
+    """Show for each viral bait how many of its compounds and human targets have reached a trial.
+
+    A compound has reached one if the feed mentions any of its aliases, and a target if such a compound of that bait
+    binds it. Low shares point to baits that trials have neglected.
+    """
     tables = Tables(spark, data_dir)
     mentioned = mentioned_names(tables.trials, tables.corrections).toDF("alias")
     trialled = skew_join(real_aliases(tables.compounds), mentioned, "alias", "left_semi")
@@ -47,7 +55,10 @@ def bait_trial_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the bibliography: each cited work once, with how many compounds cite it and rest on it alone."""
+    """Build the bibliography: each cited work once, with how many compounds cite it and rest on it alone.
+
+    ``n_sole_source`` counts the compounds that would have no evidence left if the work ``ref_key`` were withdrawn.
+    """
     tokens = Tables(spark, data_dir).compounds.select("compound_name", F.explode(F.split("refs", ",")).alias("token"))
     keyed = tokens.select("compound_name", citation_key(strip("token")).alias("ref_key")).where(F.col("ref_key") != "")
     cited = keyed.groupBy("compound_name", "ref_key").count()

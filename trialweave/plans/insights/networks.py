@@ -14,14 +14,22 @@ from trialweave.workspace import materialize, side_by_side
 
 
 def cotrial_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the drugs tested together in at least two trials, and how strongly their sets of trials overlap."""
+    """Find the drugs tested together in at least two trials, and how strongly their sets of trials overlap.
+
+    ``n_a`` and ``n_b`` count each drug's own trials. ``overlap`` is ``n_shared`` as a share of the trials with
+    either, which tells a fixed combination from two drugs that are merely common.
+    """
     pairs = _drugs_in_trials(Tables(spark, data_dir)).repeated_pairs()
     overlap = F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
     return pairs.withColumnsRenamed({"a": "drug_a", "b": "drug_b"}).withColumn("overlap", overlap)
 
 
 def cotrial_pagerank(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
-    """Rank drugs by how central they are in the network of drugs tested together; scores add up to 1."""
+    """Rank drugs by how central they are in the network of drugs tested together; scores add up to 1.
+
+    Two drugs are tied as strongly as the number of trials they share. Returns the PageRank ``score`` and
+    ``n_partners`` of each drug that has any.
+    """
     network = _drugs_in_trials(Tables(spark, data_dir))
     n_partners, scores = side_by_side(
         spark, lambda: materialize(network.partner_counts()), lambda: pagerank(network.members, passes)
@@ -30,7 +38,11 @@ def cotrial_pagerank(spark: SparkSession, data_dir: str, passes: int = 20) -> Da
 
 
 def target_hops_to_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many steps through shared human targets each compound is from one that is in a trial."""
+    """Tell how many steps through shared human targets each compound is from one that is in a trial.
+
+    ``hops`` is 0 for a compound that the feed mentions by its exact name, and ``nearest_ord`` is the catalog row of
+    the closest such. Both are null if there is no path.
+    """
     tables = Tables(spark, data_dir)
     catalog = tables.compounds.select("row_ord", "compound_name", "human_target")
     nodes = enrich_catalog(catalog, spelling_counts(tables.trials, tables.corrections)).select(

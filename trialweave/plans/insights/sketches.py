@@ -17,7 +17,11 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def approx_trials_per_drug(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate each drug's distinct trials from stored monthly sketches, which merge over any span of months."""
+    """Estimate each drug's distinct trials from stored monthly sketches, which merge over any span of months.
+
+    The HyperLogLog sketches are published as ``monthly_sketches``. ``n_mentions`` is exact, and ``approx_trials``
+    has a standard error of about 1%.
+    """
     tables = Tables(spark, data_dir)
     mentions = lower_mentions(identified(tables.trials), tables.corrections)
     # Sketches skip the empty string, which is a trial id like any other, so ids are hashed first.
@@ -49,7 +53,11 @@ def approx_frequent_drugs(spark: SparkSession, data_dir: str, min_share: float =
 
 
 def approx_affinity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the spread of affinity values per measurement type, to show what counts as a strong binder."""
+    """Summarise the spread of affinity values per measurement type, to show what counts as a strong binder.
+
+    Returns the exact ``n_values`` and the approximate percentiles ``p10``, ``p50`` and ``p90``, in nanomolar, of
+    the values that are plain numbers.
+    """
     quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     sketch = F.percentile_approx("value_nm", list(quantiles.values()), _QUANTILE_ACCURACY)
     by_type = numeric_measurements(Tables(spark, data_dir).compounds).groupBy("measure")

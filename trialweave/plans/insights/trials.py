@@ -14,7 +14,11 @@ from trialweave.sources.tables import Tables
 
 
 def compound_trial_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one row per compound and trial, saying whether its exact name, another case or an alias links them."""
+    """Store one row per compound and trial, saying whether its exact name, another case or an alias links them.
+
+    Unlike ``trials_html``, the table ``links`` can be joined and has no cell that grows. ``matched_by`` is the
+    closest kind of match among the trial's mentions, and ``first_ord`` the first feed row with any.
+    """
     links = _linked_mentions(Tables(spark, data_dir)).groupBy("compound_name", "trial_id")
     matched_by = (
         F.when(F.bool_or(F.col("drug") == F.col("compound_name")), "exact")
@@ -27,7 +31,11 @@ def compound_trial_links(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def lost_alias_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per compound and spelling, the trials that matching by exact name neither attaches nor reports."""
+    """Count, per compound and spelling, the trials that matching by exact name neither attaches nor reports.
+
+    ``n_trials`` use that spelling, and ``n_lost`` of them never use the compound's exact name. A spelling rule for
+    it would win those back.
+    """
     tables, pair = Tables(spark, data_dir), ["compound_name", "trial_id"]
     # Exact matching attaches a compound's own name even if that is the placeholder.
     own_names = tables.compounds.select(F.lower("compound_name").alias("alias"), "compound_name")
@@ -43,7 +51,11 @@ def lost_alias_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_compound_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each compound's new and cumulative trials month by month, counting its aliases."""
+    """Follow each compound's new and cumulative trials month by month, counting its aliases.
+
+    A trial is new in the UTC month in which it was first posted with the compound. Months without ``n_new`` trials
+    have no row, and undated rows are left out.
+    """
     dated = _linked_mentions(Tables(spark, data_dir)).dropna(subset="posted_at")
     links = dated.groupBy("compound_name", "trial_id").agg(utc_month(F.min("posted_at")).alias("posted_month"))
     months = links.groupBy("compound_name", "posted_month").agg(F.count("*").alias("n_new"))
@@ -53,7 +65,11 @@ def monthly_compound_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drugs_per_type(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """List the drugs with the most trials in each trial category."""
+    """List the drugs with the most trials in each trial category.
+
+    A trial with several categories counts in each, and once however often it is revised. Names are compared in
+    lower case.
+    """
     tables = Tables(spark, data_dir)
     mentions = lower_mentions(identified(tables.trials), tables.corrections)
     categorised = mentions.withColumn("category", F.explode(split_commas("trial_type"))).where(F.col("category") != "")
@@ -63,7 +79,11 @@ def top_drugs_per_type(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 
 
 def trial_design_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trials, by their current version, per type, control flag and multi-arm flag, with all subtotals."""
+    """Count trials, by their current version, per type, control flag and multi-arm flag, with all subtotals.
+
+    A subtotal has null in the columns that it sums over. ``rolled_up`` tells these from real nulls: it is the sum
+    of 4 for the type, 2 for ``ctl`` and 1 for ``ma``.
+    """
     design = ["trial_type", "ctl", "ma"]
     versions = map_flags(identified(Tables(spark, data_dir).trials)).select("trial_id", "posted_at", "row_ord", *design)
     current = dedupe_keep_last(versions, ["trial_id"], ["posted_at", "row_ord"])

@@ -18,7 +18,12 @@ from trialweave.sources.tables import Tables
 
 
 def check_feed_encoding(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Tell how each feed download is encoded, and at which byte reading it as UTF-8 would fail."""
+    """Tell how each feed download is encoded, and at which byte reading it as UTF-8 would fail.
+
+    Returns a row per file with its size, its non-ASCII bytes and its carriage returns outside line ends.
+    ``read_as`` is the encoding that a load would use, so a file with non-ASCII bytes that is ``valid_utf8`` will be
+    garbled.
+    """
     text, valid = F.col("text"), F.col("valid_utf8")
     files = whole_files(delivered_files(Tables(spark, data_dir), "feed", landing_dir)).withColumns(
         {"text": encoding.to_byte_text("content"), "valid_utf8": F.is_valid_utf8(F.col("content").cast("string"))}
@@ -38,7 +43,10 @@ def check_feed_encoding(spark: SparkSession, data_dir: str, landing_dir: str | N
 def check_file_headers(
     spark: SparkSession, data_dir: str, feed_dir: str | None = None, sheet_dir: str | None = None
 ) -> DataFrame:
-    """Find renamed, dropped and added columns in feed and sheet files, and say which would block a load."""
+    """Find renamed, dropped and added columns in feed and sheet files, and say which would block a load.
+
+    Returns a row per file and ``header`` that is ``missing`` or ``unknown``; a rename shows as one of each.
+    """
     tables = Tables(spark, data_dir)
     feeds = feed.raw_headers(delivered_files(tables, "feed", feed_dir))
     sheets = sheet_headers(delivered_files(tables, "sheet", sheet_dir))
@@ -47,14 +55,20 @@ def check_file_headers(
 
 
 def audit_encoding(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Count the feed's non-ASCII and invalid UTF-8 values per month and column, with sample bytes."""
+    """Count the feed's non-ASCII and invalid UTF-8 values per month and column, with sample bytes.
+
+    A jump from one ``landed_month`` to the next shows that the feed's publisher changed its encoding.
+    """
     values = feed.raw_values(delivered_files(Tables(spark, data_dir), "feed", landing_dir))
     dated = values.withColumn("landed_month", utc_month("landed_at"))
     return audit.audit_encoding(dated, "value", ["landed_month", "column_name"])
 
 
 def scan_raw_delimited(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Read feed files cell by cell without loss: a column is text only if all its values are UTF-8."""
+    """Read feed files cell by cell without loss: a column is text only if all its values are UTF-8.
+
+    Use it to inspect a file that loads wrongly. Cells of the other columns come as hexadecimal bytes.
+    """
     return feed.scan_raw_delimited(delivered_files(Tables(spark, data_dir), "feed", landing_dir))
 
 

@@ -25,7 +25,9 @@ def load_feed_files(
 ) -> DataFrame:
     """Load legacy-encoded feed downloads into the typed table ``trials``.
 
-    The ledger ``files`` records each file's encoding and what it gave.
+    The ledger ``files`` records each file's encoding and what it gave. Every row keeps the ``file_path`` and
+    ``line_no`` it came from. Columns are found by their headers, and a file that lacks a required one is set aside
+    whole.
     """
     parsed = materialize(parse_feed(landed_files(Tables(spark, data_dir), "feed", landing_dir)))
     log_fallbacks(parsed)
@@ -36,7 +38,11 @@ def load_feed_files(
 def load_sheet_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Load spreadsheet exports of the catalog into the table ``compounds``, keeping identifiers as text."""
+    """Load spreadsheet exports of the catalog into the table ``compounds``, keeping identifiers as text.
+
+    The preamble, section lines and notes are skipped. Every row keeps the ``file_path`` and ``line_no`` it came
+    from, and a compound that is in several exports is loaded from each.
+    """
     parsed = materialize(parse_sheets(landed_files(Tables(spark, data_dir), "sheet", landing_dir)))
     rows = accepted(parsed, "file_path", "line_no", *SHEET_COLUMNS)
     return publish_table(output_dir, "compounds", rows, quarantine=quarantined(parsed))
@@ -54,7 +60,10 @@ def load_ignore_lists(
 def load_code_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Load headerless lists of trial codes into the table ``trial_codes``, marking the fetchable ones."""
+    """Load headerless lists of trial codes into the table ``trial_codes``, marking the fetchable ones.
+
+    Only a line's first field counts. A code is ``fetchable`` if it belongs to the registry that serves records.
+    """
     parsed = materialize(scan_id_list(landed_files(Tables(spark, data_dir), "codes", landing_dir)))
     rows = accepted(parsed, "file_path", "line_no", "trial_code")
     rows = rows.withColumn("fetchable", null_to_empty("trial_code").contains(FETCHABLE_MARKER))

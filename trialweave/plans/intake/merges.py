@@ -35,8 +35,9 @@ def merge_feed_files(
 ) -> DataFrame:
     """Upsert feed files into the current trials, so that a late or replayed file never undoes a newer version.
 
-    The store starts from the data folder's trials. Rows without an id go to ``unidentified`` and unreadable
-    lines to ``quarantine``. Without ``landing_dir`` the archived downloads are merged.
+    The store starts from the data folder's trials. Rows without an id go to ``unidentified`` and unreadable lines
+    to ``quarantine``. Without ``landing_dir`` the archived downloads are merged. Returns the most recently posted
+    version of each trial, with the ``outcome`` ``inserted``, ``updated`` or ``kept``.
     """
     tables = Tables(spark, data_dir)
     store = TableStore(spark, output_dir, keys={"trials": ["trial_id"]})
@@ -106,7 +107,8 @@ def merge_sheet_exports(
 def merge_study_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each trial's latest usable registry record, so that a failed fetch never replaces a good one.
 
-    The store remembers the ``fetches`` it has counted, and puts unusable ones in ``quarantine``.
+    The store remembers the ``fetches`` it has counted, and puts unusable ones in ``quarantine``. Returns a row per
+    ``trial_code`` with ``n_fetches`` and ``n_failed``; the record is null while every fetch has failed.
     """
     store = TableStore(spark, output_dir, keys={"records": ["trial_code"]})
     deliveries = spread(Tables(spark, data_dir).study_records.select(*FETCH_COLUMNS, "doc"))
@@ -135,7 +137,11 @@ def merge_study_records(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def sheet_cell_changes(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Show, cell by cell, what merging the sheet exports would change in existing catalog entries."""
+    """Show, cell by cell, what merging the sheet exports would change in existing catalog entries.
+
+    Curators can review this before ``merge_sheet_exports``. Each row has a cell's ``old_value`` and ``new_value``
+    and the line that the latter is on. An empty cell counts as null.
+    """
     tables = Tables(spark, data_dir)
     exported = accepted(parse_sheets(delivered_files(tables, "sheet", landing_dir)), *LINE_ORDER, *SHEET_COLUMNS)
     new = dedupe_keep_last(exported, ["compound_name"], LINE_ORDER)

@@ -26,7 +26,11 @@ MIN_REASON_SHARE = 0.02
 
 
 def predict_trial_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn a trial's leading category from its title and drug list, to fill in rows that lack one."""
+    """Learn a trial's leading category from its title and drug list, to fill in rows that lack one.
+
+    Returns the ``predicted_type`` of each row that was not trained on, by naive Bayes over title words and the name
+    of the first drug.
+    """
     trials = Tables(spark, data_dir).scan("trials").select(
         "row_ord", "title", "drugs", empty_to_null(F.substring_index("trial_type", ",", 1)).alias("label")
     )
@@ -43,7 +47,11 @@ def predict_trial_type(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def predict_ignore_reason(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn curators' reasons for ignoring a name from its spelling, and propose one where none was given."""
+    """Learn curators' reasons for ignoring a name from its spelling, and propose one where none was given.
+
+    Endings such as ``-mab`` give a substance's kind away. Returns the ``predicted_reason``, always a common one,
+    for names without a reason and for the held-out ones.
+    """
     firsts = dedupe_keep_first(Tables(spark, data_dir).ignored_names.dropna(subset="drug"), ["drug"])
     entries = checkpoint(firsts.withColumns({"label": F.col("reason"), "tokens": name_tokens(strip("drug"))}))
     training = entries.where(_trains())
@@ -55,7 +63,11 @@ def predict_ignore_reason(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def score_promising_compounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn which compounds curators mark as promising, and score the chance for those not yet judged."""
+    """Learn which compounds curators mark as promising, and score the chance for those not yet judged.
+
+    The ``score`` comes from a logistic regression on status, targets, mechanism, best affinity and number of
+    references.
+    """
     values = F.transform(measurement_pairs("affinity_type", "affinity_nm")["affinity"], nanomolar)
     tokens = F.concat(
         tagged("status", parse_list("drug_status")),

@@ -20,8 +20,9 @@ def learn_name_matcher(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Learn from past corrections how names get misspelt, and match unresolved names to catalog compounds.
 
     Catalog spellings close to a name are its candidates. Corrections show what a true match looks like, and
-    compounds that merely resemble one another show a false one. Rules whose wrong name has a length
-    divisible by five are held out; the accuracy on them is published as ``evaluation`` in ``output_dir``.
+    compounds that merely resemble one another show a false one. Rules whose wrong name has a length divisible by
+    five are held out; the accuracy on them is published as ``evaluation`` in ``output_dir``. Returns each such
+    ``drug``'s best ``compound_name`` and the ``confidence`` in it, which is 0 if nothing is close.
     """
     tables = Tables(spark, data_dir)
     names, owners = materialize_all(_names(tables), _owners(tables.compounds))

@@ -11,7 +11,7 @@ from trialweave.operators.ordering import top_per_group
 from trialweave.operators.recommend import trait_lifts, untried_candidates
 from trialweave.operators.skew import skew_join
 from trialweave.sources.tables import Tables
-from trialweave.workspace import materialize
+from trialweave.workspace import materialize, side_by_side
 
 
 def recommend_drug_partners(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
@@ -29,11 +29,14 @@ def recommend_drug_partners(spark: SparkSession, data_dir: str, top: int = 5) ->
     n_combined = network.members.groupBy("item").count()
     traits = skew_join(_traits(tables.compounds, regulars), n_combined, "item", "left")
     traits = materialize(traits.withColumn("appeal", F.log(F.coalesce("count", F.lit(0)) + 2)).drop("count"))
-    lift = F.lit(1.0)
-    for kind, learnt in trait_lifts(regulars, traits.where(F.col("kind") != "popularity")).collect():
-        lift = F.when(F.col("kind") == kind, learnt).otherwise(lift)
+    lifts, candidates = side_by_side(
+        spark,
+        lambda: materialize(trait_lifts(regulars, traits.where(F.col("kind") != "popularity"))),
+        lambda: untried_candidates(network, traits, top),
+    )
 
-    scored = untried_candidates(network, traits, top).withColumn("score", F.round(lift * F.col("appeal"), 3))
+    score = F.round(F.coalesce("lift", F.lit(1.0)) * F.col("appeal"), 3)
+    scored = skew_join(candidates, lifts, "kind", "left").withColumn("score", score)
     best = dedupe_keep_first(
         scored, ["item", "partner"], [-F.col("score"), F.col("kind") == "popularity", "kind", "trait"]
     )

@@ -24,7 +24,9 @@ REPORT_HEADERS = {"drug": "Drugs", "cids": "Pubchem"}
 def refresh_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach trials to compounds by exact name, tag their status and publish the catalog.
 
-    Replaces the tab-separated ``catalog`` in ``output_dir``.
+    Replaces the tab-separated ``catalog`` in ``output_dir``. Returns every catalog row without ``page``.
+    ``trials_html`` lists the links of its trials in feed order, and ``drug_status`` starts with the trial tag if
+    there are any.
     """
     tables = Tables(spark, data_dir)
     return _publish_catalog(enrich.refresh_catalog(tables.trials, tables.compounds, tables.corrections), output_dir)
@@ -78,7 +80,9 @@ def refresh_catalog_from_files(
 def missing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the drug names in neither the catalog nor the ignore list, with candidate identifiers.
 
-    Replaces the tab-separated ``missing`` in ``output_dir``, which is sorted by name across its files.
+    Replaces the tab-separated ``missing`` in ``output_dir``, which is sorted by name across its files. Returns a
+    row per missing ``drug`` with its ``line_no`` in the report; ``pubchem`` lists the registry's identifiers, best
+    first, for the curator to choose from.
     """
     tables = Tables(spark, data_dir)
     queue = enrich.missing_report(
@@ -91,7 +95,10 @@ def missing_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def export_catalog_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the catalog as tab-separated files and return what they hold; only ``''`` changes, to null."""
+    """Export the catalog as tab-separated files and return what they hold; only ``''`` changes, to null.
+
+    Reading the export back shows that tabs, quotes, line breaks and leading zeros survive the trip.
+    """
     catalog = Tables(spark, data_dir).compounds
     folder = publish(spark, output_dir, {"compounds": partial(write_tsv, catalog)})
     return read_back(spark, f"{folder}/compounds", catalog.schema)

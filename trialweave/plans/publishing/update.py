@@ -20,8 +20,9 @@ from trialweave.workspace import checkpoint, side_by_side
 def run_data_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the refreshed catalog, the missing-name report and the audits, and return the run's totals.
 
-    Nothing is published if an input lacks a column or the run stops, so it can simply be started again.
-    The audits are also logged, and their findings never fail the run.
+    Nothing is published if an input lacks a column or the run stops, so it can simply be started again. The audits
+    are also logged, and their findings never fail the run. The totals are rows of ``metric`` and ``n``: feed rows,
+    mentions by how they were handled, and the sizes of both outputs.
     """
     tables = Tables(spark, data_dir)
     trials, compounds = tables.trials, tables.compounds

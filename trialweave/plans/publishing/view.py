@@ -15,12 +15,19 @@ SAVED_SEARCHES = ("approved TRIAL", '"kinase inhibitor" nct0', "ca2+")
 
 
 def catalog_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Derive the published columns (display name, links, measurements, citation keys) and store them."""
+    """Derive the published columns (display name, links, measurements, citation keys) and store them.
+
+    A site can render the table ``view`` as it is: one row per catalog row, with null for a cell to leave blank.
+    """
     return publish_table(output_dir, "view", display.catalog_view(_refreshed(Tables(spark, data_dir))))
 
 
 def sorted_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 25) -> DataFrame:
-    """Give one page, counted from 0, of the catalog in its default order: by status, ignoring case."""
+    """Give one page, counted from 0, of the catalog in its default order: by status, ignoring case.
+
+    Rows carry their ``place`` in the whole order. Equal statuses keep their catalog order, so no row is on two
+    pages.
+    """
     tables = Tables(spark, data_dir)
     tagged = enrich.refresh_status(tables.trials, tables.compounds, tables.corrections)
     tagged = tagged.select("row_ord", "compound_name", "drug_status")
@@ -31,7 +38,8 @@ def sorted_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 2
 def search_rows(spark: SparkSession, data_dir: str, searches: Sequence[str] = SAVED_SEARCHES) -> DataFrame:
     """Search the published catalog: each word or quoted phrase must occur in a row's visible text.
 
-    A drug's trial links are searched block by block, so its whole list is never put together.
+    A drug's trial links are searched block by block, so its whole list is never put together. Returns a row per
+    hit, in which ``search_no`` is the search's place in ``searches``, from 1.
     """
     terms = [term for query in searches for term in search_terms(query)]
     hits = display.run_searches(_refreshed(Tables(spark, data_dir), partial(abridge, terms=terms)), searches)
@@ -39,19 +47,31 @@ def search_rows(spark: SparkSession, data_dir: str, searches: Sequence[str] = SA
 
 
 def pair_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each compound's affinity values with their measurement types, formatted for display."""
+    """Pair each compound's affinity values with their measurement types, formatted for display.
+
+    Curators often name one type for several values, so a value without its own takes the first. Returns a row per
+    value; ``affinity`` stays text because it may be a bound or a range.
+    """
     pairs = display.pair_measurements(Tables(spark, data_dir).compounds)
     return pairs.select("row_ord", "pos", "compound_name", "measure", "affinity", "entry_html")
 
 
 def explode_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per citation of each compound, with its lookup key and its label in every style."""
+    """Give one row per citation of each compound, with its lookup key and its label in every style.
+
+    ``label_ref`` is the citation as written, ``label_alpha`` a letter such as ``[a]`` and ``label_number`` a number
+    such as ``[1]``.
+    """
     citations = display.explode_references(Tables(spark, data_dir).compounds)
     return citations.select("row_ord", "pos", "ref_key", "label_ref", "label_alpha", "label_number")
 
 
 def classify_providers(spark: SparkSession, data_dir: str, vendor_host: str = display.VENDOR_HOST) -> DataFrame:
-    """Say where each compound can be bought: a vendor link, a named provider or a search by identifier."""
+    """Say where each compound can be bought: a vendor link, a named provider or a search by identifier.
+
+    ``kind`` is ``vendor`` for an address on ``vendor_host``, ``named`` for any other provider and ``fallback`` if
+    there is none. ``label`` is the text to show and ``url`` where it leads, if anywhere.
+    """
     offers = display.classify_providers(Tables(spark, data_dir).compounds, vendor_host=vendor_host)
     return offers.select("row_ord", "compound_name", "kind", "label", "url")
 

@@ -27,8 +27,9 @@ SECONDARY_ID_KEY = "SecondaryId"
 def intervention_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract each listed trial's drug interventions from its latest record that has any.
 
-    Replaces ``interventions`` in ``output_dir``, a CSV line per trial with its pairs of name and description
-    as JSON, and lists the fetches that could not be read in ``unreadable``.
+    Replaces ``interventions`` in ``output_dir``, a CSV line per trial with its pairs of name and description as
+    JSON, and lists the fetches that could not be read in ``unreadable``. Returns a row per trial and intervention,
+    with its ``pos`` in the record.
     """
     tables = Tables(spark, data_dir)
     searched = checkpoint(_search(documents.fetchable(tables.study_records), INTERVENTION_KEYS))
@@ -44,7 +45,8 @@ def extract_json_keys(
 ) -> DataFrame:
     """Pull every value stored under the given keys out of the records, at any depth.
 
-    The fetches that could not be read are listed in ``unreadable`` in ``output_dir``.
+    The fetches that could not be read are listed in ``unreadable`` in ``output_dir``. Returns a row per fetch and
+    match, located by the JSON pointer ``json_path``; ``text_value`` is null unless the value is a string.
     """
     searched = checkpoint(_search(Tables(spark, data_dir).study_records, keys).dropDuplicates(["fetch_id"]))
     _report(searched, output_dir)
@@ -53,7 +55,11 @@ def extract_json_keys(
 
 
 def audit_study_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each fetch, and count its interventions and those lacking a type, name or description."""
+    """Classify each fetch, and count its interventions and those lacking a type, name or description.
+
+    ``doc_state`` is ``ok``, ``empty`` or ``malformed``. Only records that are ``ok`` have counts and a nesting
+    ``depth``.
+    """
     incomplete = F.filter("objects", lambda found: F.exists(found["texts"], F.isnull))
     findings = _search(Tables(spark, data_dir).study_records, INTERVENTION_KEYS).select(
         "fetch_id",
@@ -67,7 +73,11 @@ def audit_study_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the shape of the records: which paths occur, with which value types and how often."""
+    """Discover the shape of the records: which paths occur, with which value types and how often.
+
+    The registry publishes no schema, so this is how a change of format is noticed. Returns ``n_values`` and
+    ``n_docs`` for each ``json_path``, written like ``$.a[].b``, and ``value_type``.
+    """
     # A document is smaller than the list of its paths, so copies are dropped before it is walked.
     fetches = Tables(spark, data_dir).study_records.select("fetch_id", "doc").distinct()
     paths = fetches.select(path_counts("doc").alias("paths")).select(F.inline("paths"))
@@ -75,7 +85,11 @@ def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_feed_with_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-check each trial's listed drugs against the drug interventions of its latest record."""
+    """Cross-check each trial's listed drugs against the drug interventions of its latest record.
+
+    Only trials that are in the feed and have a record with some drug are compared. Each of their names is
+    ``found_in`` the ``feed``, the ``record`` or ``both``, ignoring case and outer white space.
+    """
     tables = Tables(spark, data_dir)
     selected = documents.select_interventions(_search(tables.study_records, INTERVENTION_KEYS))
     latest = documents.latest_fetches(selected.select(*FETCH_COLUMNS, F.col("interventions.name").alias("names")))
@@ -93,7 +107,11 @@ def compare_feed_with_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_trial_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the trial codes that records tie to one study, so that a study registered twice counts once."""
+    """Group the trial codes that records tie to one study, so that a study registered twice counts once.
+
+    A record ties its own code to its secondary ids, and ties are followed to any length. Every code gets its
+    group's least as ``group_code``, and the ``group_size``.
+    """
     searched = _search(Tables(spark, data_dir).study_records, [SECONDARY_ID_KEY])
     others = F.filter(F.flatten("objects.texts"), lambda code: code != "")
     links = materialize(searched.select(F.col("trial_code").alias("a"), F.explode_outer(others).alias("b")).distinct())

@@ -15,7 +15,10 @@ from trialweave.workspace import checkpoint
 
 
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the code list to the last entry for each trial, placed where the trial first appeared."""
+    """Reduce the code list to the last entry for each trial, placed where the trial first appeared.
+
+    Returns a row per ``trial_code`` with the ``drug`` at its ``last_ord``, and its ``place`` by ``first_ord``.
+    """
     lasts = dedupe.dedupe_keep_last(Tables(spark, data_dir).trial_codes, ["trial_code"], first_ord=F.min("row_ord"))
     return number_rows(
         lasts.select("first_ord", "trial_code", "drug", F.col("row_ord").alias("last_ord")), ["first_ord"]
@@ -23,7 +26,10 @@ def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every listed trial code its most recently fetched registry record, usable or not."""
+    """Give every listed trial code its most recently fetched registry record, usable or not.
+
+    A code that is listed twice gets its record twice, and one that was never fetched is left out.
+    """
     tables = Tables(spark, data_dir)
     attached = documents.attach_documents(tables.trial_codes, tables.study_records)
     return attached.select("row_ord", "trial_code", "fetch_id", "fetched_at", "doc")
@@ -32,7 +38,8 @@ def attach_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_fetches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the codes that have no usable record yet, so that a stopped or partly failed scrape can resume.
 
-    Replaces ``pending`` in ``output_dir``, a headerless list in the order the codes were first asked for.
+    Replaces ``pending`` in ``output_dir``, a headerless list in the order the codes were first asked for. The
+    returned ``n_attempts`` and ``last_attempt_at`` let a scraper back off from codes that keep failing.
     """
     tables = Tables(spark, data_dir)
     records = spread(documents.fetchable(tables.study_records)).withColumn("usable", is_json_document("doc"))

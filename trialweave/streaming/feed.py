@@ -39,7 +39,11 @@ def stream_feed_files(
         return store.unseen("files", empty_files, ["file_path"])
 
     def ingest(files: DataFrame) -> dict[str, DataFrame]:
-        parsed = materialize(parse_feed(files))
+        parsed = parse_feed(files)
+        if landing_dir is None:
+            # Each replay unpacks the archive to a new folder, so only the ledger knows which files are old.
+            parsed = store.unseen("files", parsed, ["file_path"])
+        parsed = materialize(parsed)
         log_fallbacks(parsed)
         rows = accepted(parsed, "file_path", "line_no", *FEED_COLUMNS)
         return {"trials": rows, "quarantine": quarantined(parsed), "files": file_ledger(parsed)}
@@ -55,7 +59,11 @@ def stream_feed_files(
 def stream_catalog_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each compound's trial status current, upserting only the compounds that a batch mentions."""
+    """Keep each compound's trial status current, upserting only the compounds that a batch mentions.
+
+    Returns every catalog row with the status that a full refresh would give it, its ``n_mentions`` and when the
+    latest was posted.
+    """
     tables = Tables(spark, data_dir)
     store = TableStore(spark, output_dir, keys={"status": ["row_ord"]})
     catalog = tables.compounds.select("row_ord", "compound_name", "drug_status")
@@ -77,7 +85,10 @@ def stream_catalog_status(
 def stream_missing_names(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append each unknown drug name to the curator's queue when it first appears, with its best identifier."""
+    """Append each unknown drug name to the curator's queue when it first appears, with its best identifier.
+
+    The table ``queue`` is also the memory of what has been reported, so a name is never queued twice.
+    """
     tables = Tables(spark, data_dir)
     store = TableStore(spark, output_dir)
 
@@ -92,7 +103,11 @@ def stream_missing_names(
 def stream_weekly_mentions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Count drug mentions per UTC week of posting, correcting earlier weeks when rows come late."""
+    """Count drug mentions per UTC week of posting, correcting earlier weeks when rows come late.
+
+    Weeks start on Monday. The table ``weeks`` has each spelling's ``n_mentions``, of which ``n_controlled`` are in
+    controlled trials.
+    """
     tables = Tables(spark, data_dir)
     store = TableStore(spark, output_dir, keys={"weeks": ["week_start", "drug"]})
     mentions = drug_mentions(tables.stream("trials", **source_options(files_per_batch)), tables.corrections)
@@ -109,7 +124,8 @@ def stream_latest_trials(
 ) -> DataFrame:
     """Maintain the current version of every trial; a late, older version never replaces a newer one.
 
-    Rows without an id go to ``unidentified``.
+    Rows without an id go to ``unidentified``. The table ``trials`` has each trial's most recently posted row, and
+    ``n_versions``, the number of its rows so far.
     """
     store = TableStore(spark, output_dir, keys={"trials": ["trial_id"]})
 

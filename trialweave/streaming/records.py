@@ -48,8 +48,9 @@ def stream_match_records(
 ) -> DataFrame:
     """Pair feed listings with the records fetched for them within a week, whichever side arrives first.
 
-    Neither side ever expires, so both are kept in the table ``events`` rather than in join state. A batch
-    pairs its listings with every fetch so far, and its fetches with the earlier listings.
+    Neither side ever expires, so both are kept in the table ``events`` rather than in join state. A batch pairs its
+    listings with every fetch so far, and its fetches with the earlier listings. The table ``matches`` gives each
+    pair's ``lag_seconds``, which shows how promptly new listings are scraped.
     """
     tables = Tables(spark, data_dir)
     store = TableStore(spark, output_dir)
