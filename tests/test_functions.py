@@ -1,6 +1,8 @@
 """Column expressions against Python's own string handling, on every short string of troublesome characters."""
 
 import csv
+import json
+import random
 import re
 import sys
 from itertools import product
@@ -136,3 +138,19 @@ def test_objects_are_found_in_text_order_at_any_depth(evaluate):
         ("/a~0~1/1/0", "string", "\N{REPLACEMENT CHARACTER}"),
     ]
     assert (in_mixed["depth"], in_deep["depth"], len(in_deep["objects"])) == (4, 3001, 1)
+
+
+def test_texts_noted_while_parsing_equal_those_found_by_walking(evaluate):
+    chance = random.Random(8)
+
+    def value(depth):
+        kind = chance.randrange(4 if depth else 2)
+        if kind < 2:
+            return chance.choice([f"text {chance.random()}", "", 1, None])
+        members = {key: value(depth - 1) for key in chance.sample("kmxy", chance.randrange(4))}
+        return members if kind == 2 else list(members.values())
+
+    documents = [None, '[{"k": "cut off"}, ', *(json.dumps(value(5)) for _ in range(2000))]
+    walked = evaluate(lambda doc: json_walk.find_objects(doc, "km")["objects"]["texts"], documents)
+    assert evaluate(lambda doc: json_walk.find_texts(doc, "km"), documents) == walked
+    assert sum(len(texts or ()) > 2 for texts in walked) > 50

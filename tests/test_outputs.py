@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections import defaultdict
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -9,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import bag, read_delimited, rows, settings, write_tables
+from tests.support import bag, mapping, read_delimited, rows, settings, stated_rows, write_tables
 from trialweave import cli, workspace
 from trialweave.plans.feed.cleaning import drop_empty_columns
 from trialweave.plans.intake.loads import load_feed_files
 from trialweave.plans.publishing.refresh import missing_report, refresh_catalog
+from trialweave.plans.publishing.update import run_data_update
 from trialweave.plans.records.contents import intervention_table
 from trialweave.plans.records.fetches import pending_fetches
 from trialweave.sources.sinks import publish_table
@@ -34,6 +36,19 @@ def test_a_refresh_replaces_the_published_catalog(spark, awkward_dir, tmp_path):
     assert sorted(lines_of(tmp_path / "out/catalog", header=result.columns)) == sorted(expected)
 
 
+def test_published_blocks_join_up_to_the_whole_cells(spark, command, awkward_dir, tmp_path):
+    folders = ("--input", awkward_dir, "--output", tmp_path, "--save", tmp_path / "totals")
+    assert command("run_data_update", "--links-in-blocks", *folders) == 0
+    blocks = lines_of(tmp_path / "trial_links", header=["compound_name", "block", "n_mentions", "trials_html"])
+    cells = defaultdict(list)
+    for name, _, _, links in sorted(blocks, key=lambda line: int(line[1])):
+        cells[name].append(links)
+    whole = mapping(refresh_catalog(spark, awkward_dir).dropna(subset="trials_html"), "compound_name", "trials_html")
+    assert {name: ", ".join(parts) for name, parts in cells.items()} == whole
+    assert len(blocks) > len(whole)
+    assert rows(spark.read.parquet(str(tmp_path / "totals"))) == stated_rows(run_data_update, awkward_dir)
+
+
 def test_the_report_is_sorted_across_its_files(spark, awkward_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = missing_report(spark, awkward_dir, tmp_path)

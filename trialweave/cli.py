@@ -12,6 +12,14 @@ from trialweave.schema import MissingColumnError
 from trialweave.session import build_session
 
 _FLAGS = {"data_dir": "--input", "output_dir": "--output"}
+_HELP = {
+    "data_dir": "the folder of input tables",
+    "output_dir": "where to write; default: a new folder below spark.checkpoint.dir",
+    "landing_dir": "a folder of raw files; default: those archived in the input folder",
+    "feed_dir": "a folder of feed downloads; default: those archived in the input folder",
+    "sheet_dir": "a folder of sheet exports; default: those archived in the input folder",
+    "files_per_batch": "limit micro-batches by their number of files instead of by size",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -36,8 +44,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trialweave", description="Reconcile a trial feed with a compound catalog.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(all_jobs().items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        description = inspect.getdoc(job).replace("``", "`")
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_job_options(command, job)
         command.add_argument("--save", help="write the returned table to this new Parquet folder instead of showing it")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -47,13 +60,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            _FLAGS.get(parameter.name, "--" + parameter.name.replace("_", "-")),
-            dest=parameter.name,
-            type=(get_args(parameter.annotation) or [parameter.annotation])[0],
-            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-            required=required,
-            default=argparse.SUPPRESS,
-            help=None if required or parameter.default is None else f"default: {parameter.default}",
-        )
+        flag = _FLAGS.get(parameter.name, "--" + parameter.name.replace("_", "-"))
+        command.add_argument(flag, dest=parameter.name, default=argparse.SUPPRESS, **_option_settings(parameter))
+
+
+def _option_settings(parameter: inspect.Parameter) -> dict:
+    if parameter.annotation is bool:
+        return {"action": "store_true"}
+    required = parameter.default is parameter.empty
+    return {
+        "type": (get_args(parameter.annotation) or [parameter.annotation])[0],
+        "nargs": "+" if get_origin(parameter.annotation) is Sequence else None,
+        "required": required,
+        "help": _HELP.get(parameter.name, f"default: {parameter.default}"),
+    }

@@ -29,14 +29,15 @@ _TYPE_NAMES = {
 }
 _CONTAINERS = frozenset((dict, list))
 
-_OBJECT = pa.struct({"pointer": pa.string(), "types": pa.list_(pa.string()), "texts": pa.list_(pa.string())})
+_STRINGS = pa.list_(pa.string())
+_OBJECT = pa.struct({"pointer": pa.string(), "types": _STRINGS, "texts": _STRINGS})
 _SEARCH = pa.struct({"depth": pa.int32(), "objects": pa.list_(_OBJECT)})
 _PATH_COUNTS = pa.list_(pa.struct({"json_path": pa.string(), "value_type": pa.string(), "n": pa.int64()}))
 
 
 def is_json_document(doc: Column | str) -> Column:
     """Whether ``doc`` is one well-formed JSON object or array."""
-    return _per_document(lambda root: root is not None, pa.bool_())(doc)
+    return _per_document(lambda text: _parse(text) is not None, pa.bool_())(doc)
 
 
 def find_objects(doc: Column | str, keys: Sequence[str]) -> Column:
@@ -49,6 +50,14 @@ def find_objects(doc: Column | str, keys: Sequence[str]) -> Column:
     return _per_document(partial(_search, tuple(keys)), _SEARCH)(doc)
 
 
+def find_texts(doc: Column | str, keys: Sequence[str]) -> Column:
+    """Just the ``texts`` of each object that ``find_objects`` finds, or null if it finds no document.
+
+    This is the faster of the two, because the objects can be noted while they are parsed.
+    """
+    return _per_document(partial(_gather, tuple(keys)), pa.list_(_STRINGS))(doc)
+
+
 def path_counts(doc: Column | str) -> Column:
     """How many values of each type the document has under each path, written like ``$.a[].b``."""
     return _per_document(_count_paths, _PATH_COUNTS)(doc)
@@ -61,8 +70,7 @@ def pointer_step(key: str | int) -> str:
 
 def _per_document(inspect: Callable, result: pa.DataType) -> Callable[..., Column]:
     def walk_json(docs: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject_constant)
-        return pa.array([inspect(_parse(decoder, doc)) for doc in docs.to_pylist()], result)
+        return pa.array([inspect(doc) for doc in docs.to_pylist()], result)
 
     # The mark stops the optimizer from copying the call into filters, which would parse documents twice.
     return F.arrow_udf(walk_json, from_arrow_type(result)).asNondeterministic()
@@ -72,9 +80,9 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _parse(decoder: json.JSONDecoder, doc: str | None) -> dict | list | None:
+def _parse(doc: str | None, object_hook: Callable[[dict], dict] | None = None) -> dict | list | None:
     try:
-        root = decoder.decode(doc or "")
+        root = json.loads(doc or "", object_hook=object_hook, parse_int=float, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return None
     return root if isinstance(root, (dict, list)) else None
@@ -96,8 +104,28 @@ def _encodable(text: str) -> str:
     return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _search(keys: tuple[str, ...], root: dict | list | None) -> tuple:
-    if root is None:
+def _texts(node: dict, keys: tuple[str, ...]) -> list[str | None]:
+    return [_encodable(text) if type(text) is str else None for text in map(node.get, keys)]
+
+
+def _gather(keys: tuple[str, ...], doc: str | None) -> list[list] | None:
+    found = []
+
+    def note(node: dict) -> dict:
+        if not node.keys().isdisjoint(keys):
+            found.append(node)
+        return node
+
+    if _parse(doc, note) is None:
+        return None
+    # Objects are noted as they close, which is the order they open in unless one may hold another.
+    if any(type(value) in _CONTAINERS for node in found[1:] for value in node.values()):
+        return [texts for _, _, texts in _search(keys, doc)[1]]
+    return [_texts(node, keys) for node in found]
+
+
+def _search(keys: tuple[str, ...], doc: str | None) -> tuple:
+    if (root := _parse(doc)) is None:
         return None, None
     deepest, objects = 0, []
     for pointer, depth, node in _containers(root, pointer_step):
@@ -105,8 +133,7 @@ def _search(keys: tuple[str, ...], root: dict | list | None) -> tuple:
             deepest = depth
         if type(node) is dict and not node.keys().isdisjoint(keys):
             types = [_TYPE_NAMES[type(node[key])] if key in node else None for key in keys]
-            texts = [_encodable(text) if type(text) is str else None for text in map(node.get, keys)]
-            objects.append((_encodable(pointer), types, texts))
+            objects.append((_encodable(pointer), types, _texts(node, keys)))
     return deepest, objects
 
 
@@ -114,8 +141,8 @@ def _profile_step(key: str | int) -> str:
     return "[]" if type(key) is int else f".{key}"
 
 
-def _count_paths(root: dict | list | None) -> list[tuple]:
-    if root is None:
+def _count_paths(doc: str | None) -> list[tuple]:
+    if (root := _parse(doc)) is None:
         return []
     values = [("$", type(root))]
     for path, _, node in _containers(root, _profile_step):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialweave.functions.json_walk import find_objects, pointer_step
+from trialweave.functions.json_walk import find_objects, find_texts, pointer_step
 from trialweave.functions.text import named, null_to_empty
 from trialweave.operators.audit import distinct_values
 from trialweave.operators.cleaning import filter_contains_any
@@ -78,17 +78,24 @@ def extract_json_keys(records: DataFrame, json_col: str, keys: Sequence[str]) ->
     return explode_members(search_documents(records, keys, json_col), keys)
 
 
-def select_interventions(searched: DataFrame, type_contains: str = "Drug") -> DataFrame:
-    """Reduce a search for ``INTERVENTION_KEYS`` to ``interventions``: ``(name, description)`` pairs in text order.
+def gather_texts(records: DataFrame, keys: Sequence[str] = INTERVENTION_KEYS, json_col: str = "doc") -> DataFrame:
+    """Replace the JSON text by its ``doc_state`` and ``texts``: per object with any of ``keys``, their strings.
+
+    Use it instead of ``search_documents`` unless places or types are needed.
+    """
+    gathered = records.withColumn("texts", find_texts(named(json_col), keys))
+    return gathered.withColumn("doc_state", document_state(named(json_col), F.col("texts").isNotNull())).drop(json_col)
+
+
+def select_interventions(gathered: DataFrame, type_contains: str = "Drug") -> DataFrame:
+    """Reduce the result of ``gather_texts`` to ``interventions``: ``(name, description)`` pairs in text order.
 
     Only objects whose type contains ``type_contains`` count, and records with none are left out. Both values
     come from the same object, so an absent description cannot shift the later ones.
     """
-    wanted = F.filter("objects", lambda found: found["texts"][0].contains(type_contains))
-    pairs = F.transform(
-        wanted, lambda found: F.struct(found["texts"][1].alias("name"), found["texts"][2].alias("description"))
-    )
-    selected = searched.withColumn("interventions", pairs).drop("doc_state", "depth", "objects")
+    wanted = F.filter("texts", lambda found: found[0].contains(type_contains))
+    pairs = F.transform(wanted, lambda found: F.struct(found[1].alias("name"), found[2].alias("description")))
+    selected = gathered.withColumn("interventions", pairs).drop("doc_state", "texts")
     return selected.where(F.size("interventions") > 0)
 
 
@@ -98,15 +105,15 @@ def explode_interventions(selected: DataFrame) -> DataFrame:
     return exploded.select("*", "_pair.*").drop("interventions", "_pair")
 
 
-def unreadable_fetches(searched: DataFrame) -> DataFrame:
-    """Each fetch whose document is empty or malformed, once, with its ``doc_state``."""
-    return searched.where(F.col("doc_state") != "ok").select(*FETCH_COLUMNS, "doc_state").distinct()
+def unreadable_fetches(records: DataFrame) -> DataFrame:
+    """Each fetch whose ``doc_state`` is empty or malformed, once."""
+    return records.where(F.col("doc_state") != "ok").select(*FETCH_COLUMNS, "doc_state").distinct()
 
 
-def intervention_table(codes: DataFrame, searched: DataFrame) -> DataFrame:
+def intervention_table(codes: DataFrame, gathered: DataFrame) -> DataFrame:
     """Per wanted code, its ``first_ord`` and the ``interventions`` of its latest record that has any drug.
 
-    ``searched`` is the result of ``search_documents`` for ``INTERVENTION_KEYS``.
+    ``gathered`` is the result of ``gather_texts``.
     """
-    latest = latest_fetches(select_interventions(searched)).select("trial_code", "interventions")
+    latest = latest_fetches(select_interventions(gathered)).select("trial_code", "interventions")
     return wanted_codes(codes).join(latest, "trial_code")

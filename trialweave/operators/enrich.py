@@ -37,6 +37,8 @@ LIST_SEPARATOR = ", "
 # Shortens a block of links to what the caller needs of it, before the blocks are strung together.
 Condenser = Callable[[Column], Column]
 
+_REFRESHED_COLUMNS = ("compound_name", *NAME_LIST_COLUMNS, "drug_status")
+
 
 def collect_trial_blocks(
     mentions: DataFrame, key: str = "drug", value: str = "raw_id", order_by: Sequence[str] = (ROW_ORDER,)
@@ -111,9 +113,8 @@ def refresh_catalog(
     ``match="canonical"`` attaches mentions of any alias in any case, lists each trial once and adds
     ``n_trials``. ``order_by`` is the order of the feed. Unknown catalog columns pass through.
     """
-    require_columns(trials, (*order_by, "raw_id", "drugs"), "trials")
-    require_columns(catalog, ("compound_name", *NAME_LIST_COLUMNS, "drug_status"), "compounds")
-    listings = identified(trials.select(*order_by, "raw_id", "drugs"))
+    require_columns(catalog, _REFRESHED_COLUMNS, "compounds")
+    listings = _listings(trials, order_by)
     collect = partial(collect_trials, order_by=order_by, condense=condense)
     if match == "exact":
         rollup = collect(_links_by_name(listings, catalog, corrections), "drug", "links")
@@ -127,10 +128,22 @@ def refresh_catalog(
     return flatten_for_export(parse_list_columns(derive_status(enriched), NAME_LIST_COLUMNS))
 
 
+def refresh_in_blocks(trials: DataFrame, catalog: DataFrame, corrections: Corrections) -> tuple[DataFrame, DataFrame]:
+    """The exact ``refresh_catalog`` as two tables, in which no cell and no task grows with a drug's trials.
+
+    The catalog has ``n_mentions`` in place of ``trials_html``. The links come per ``compound_name`` and
+    ``block``; joined in the order of their blocks they are that cell.
+    """
+    require_columns(catalog, _REFRESHED_COLUMNS, "compounds")
+    links = collect_trial_blocks(_links_by_name(_listings(trials, [ROW_ORDER]), catalog, corrections), "drug", "links")
+    tagged = parse_list_columns(refresh_status(trials, catalog, corrections), NAME_LIST_COLUMNS)
+    return flatten_for_export(tagged), links.withColumnRenamed("drug", "compound_name")
+
+
 def refresh_status(trials: DataFrame, catalog: DataFrame, corrections: Corrections) -> DataFrame:
-    """The catalog with the status that ``refresh_catalog`` gives it, without the cost of collecting links."""
+    """The catalog with the status that ``refresh_catalog`` gives it and its ``n_mentions``, but no links."""
     mentioned = enrich_catalog(catalog, spelling_counts(identified(trials), corrections))
-    return derive_status(mentioned, evidence_col="n_mentions").drop("n_mentions")
+    return derive_status(mentioned, evidence_col="n_mentions").withColumn("n_mentions", F.zeroifnull("n_mentions"))
 
 
 def missing_names(
@@ -147,6 +160,11 @@ def missing_report(
     return lookup_identifiers(checkpoint(missing_names(trials, catalog, corrections, ignored)), registry)
 
 
+def _listings(trials: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    require_columns(trials, (*order_by, "raw_id", "drugs"), "trials")
+    return identified(trials.select(*order_by, "raw_id", "drugs"))
+
+
 def _alias_counts(catalog: DataFrame) -> DataFrame:
     """Each distinct compound name as ``drug``, with the ``n_aliases`` that equal it in lower case."""
     own_name = F.when(F.col("spelling") == F.col("compound_name"), F.col("spelling")).alias("drug")

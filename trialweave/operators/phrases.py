@@ -15,7 +15,8 @@ def occurs_in(name: Column, text: Column) -> Column:
     """Whether ``text`` holds ``name`` literally, with no letter or digit directly before or after it."""
     literal = F.concat(F.lit(r"\Q"), F.replace(name, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     pattern = F.concat(F.lit(rf"(?:\A|[^{_WORD_CHARACTER}])"), literal, F.lit(f"(?!{_WORD_CHARACTER})"))
-    return text.contains(name) & F.rlike(text, pattern)
+    # The pattern has to be compiled for each row, so the usual case of a name between spaces is tried first.
+    return text.contains(name) & (_padded(text).contains(_padded(name)) | F.rlike(text, pattern))
 
 
 def find_phrases(texts: DataFrame, key: str, text_col: str, names: DataFrame) -> DataFrame:
@@ -32,5 +33,9 @@ def find_phrases(texts: DataFrame, key: str, text_col: str, names: DataFrame) ->
     return texts.join(candidates, key).where(occurs_in(F.col("name"), F.col(text_col)))
 
 
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
 def _tokens(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(_TOKEN), 0))

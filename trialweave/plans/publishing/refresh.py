@@ -43,6 +43,17 @@ def refresh_catalog_canonical(spark: SparkSession, data_dir: str, output_dir: st
     return published.select("row_ord", "compound_name", "drug_status", "n_trials", "trials_html")
 
 
+def refresh_catalog_in_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh the catalog for a feed so large that one drug's links no longer fit a cell.
+
+    Publishes and returns ``catalog`` with ``n_mentions`` in place of ``trials_html``. The links that
+    ``refresh_catalog`` would attach go to ``trial_links``, in a bounded row per ``compound_name`` and ``block``.
+    """
+    tables = Tables(spark, data_dir)
+    catalog, links = enrich.refresh_in_blocks(tables.trials, tables.compounds, tables.corrections)
+    return _publish_catalog(catalog, output_dir, trial_links=partial(write_tsv, links))
+
+
 def refresh_catalog_from_files(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """The routine update: both published outputs and the audits from one run."""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,64 +17,85 @@ from trialweave.sources.sinks import publish, write_sorted_report, write_tsv
 from trialweave.sources.tables import Tables
 from trialweave.workspace import checkpoint, side_by_side
 
+_IGNORED = "NOT resolved AND ignored"
+_MISSING = "NOT resolved AND NOT ignored"
 
-def run_data_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+class _NameReview(NamedTuple):
+    """What one pass over the feed's drug lists gives: stored tables, from which all reports are then derived."""
+
+    tallies: DataFrame
+    names: DataFrame
+    missing: DataFrame
+
+
+def run_data_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, links_in_blocks: bool = False
+) -> DataFrame:
     """Publish the refreshed catalog, the missing-name report and the audits, and return the run's totals.
 
     Nothing is published if an input lacks a column or the run stops, so it can simply be started again. The audits
     are also logged, and their findings never fail the run. The totals are rows of ``metric`` and ``n``: feed rows,
     mentions by how they were handled, and the sizes of both outputs.
+
+    With ``links_in_blocks`` the catalog is published as by ``refresh_catalog_in_blocks``, which suits any feed size.
     """
     tables = Tables(spark, data_dir)
     trials, compounds = tables.trials, tables.compounds
     require_columns(trials, ("row_ord", "raw_id", "drugs", "trial_type"), "trials")
-    refreshed = enrich.refresh_catalog(trials, compounds, tables.corrections)
-    is_ignored, is_missing = ~F.col("resolved") & F.col("ignored"), ~F.col("resolved") & ~F.col("ignored")
-
-    def review_names() -> tuple[DataFrame, DataFrame, DataFrame]:
-        by_type = checkpoint(mention_tallies(trials, tables.corrections, by=["trial_type"], first_ord=F.min("row_ord")))
-        spellings = by_type.groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
-        flagged = checkpoint(flag_ignored(flag_resolved(spellings, compounds), tables.ignored_names))
-        return by_type, flagged, checkpoint(lookup_identifiers(flagged.where(is_missing), tables.name_registry))
-
-    catalog, (tallies, names, report) = side_by_side(spark, partial(checkpoint, refreshed), review_names)
-
-    audits = _audits(trials, compounds, tallies, names)
-    outputs = {name: partial(write_tsv, table) for name, table in {"catalog": catalog, **audits}.items()}
-    outputs["missing"] = partial(
-        write_sorted_report, report.withColumnsRenamed(REPORT_HEADERS), key="Drugs", list_col="Pubchem"
-    )
+    if links_in_blocks:
+        refreshed, links = enrich.refresh_in_blocks(trials, compounds, tables.corrections)
+        companions, has_trials = {"trial_links": links}, F.col("n_mentions") > 0
+    else:
+        refreshed = enrich.refresh_catalog(trials, compounds, tables.corrections)
+        companions, has_trials = {}, F.col("trials_html").isNotNull()
+    catalog, review = side_by_side(spark, partial(checkpoint, refreshed), partial(_review_names, tables))
+
+    audits = _audits(tables, review)
+    outputs = {name: partial(write_tsv, table) for name, table in {"catalog": catalog, **companions, **audits}.items()}
+    report = review.missing.withColumnsRenamed(REPORT_HEADERS)
+    outputs["missing"] = partial(write_sorted_report, report, key="Drugs", list_col="Pubchem")
     publish(spark, output_dir, outputs)
     for name, findings in audits.items():
         preview(name, findings)
+    return _totals(trials, review, catalog.select(has_trials.alias("has_trials")))
 
-    totals = [
-        _metrics(trials, trial_rows=F.count("*")),
-        _metrics(
-            names,
-            mentions=_mentions_where(F.lit(True)),
-            resolved_mentions=_mentions_where(F.col("resolved")),
-            ignored_mentions=_mentions_where(is_ignored),
-            missing_mentions=_mentions_where(is_missing),
-        ),
-        _metrics(report, report_rows=F.count("*"), report_rows_with_ids=F.count_if(F.size("cids") > 0)),
-        _metrics(catalog, catalog_rows=F.count("*"), catalog_rows_with_trials=F.count("trials_html")),
-    ]
-    return reduce(DataFrame.union, totals)
+
+def _review_names(tables: Tables) -> _NameReview:
+    tallies = mention_tallies(tables.trials, tables.corrections, by=["trial_type"], first_ord=F.min("row_ord"))
+    tallies = checkpoint(tallies)
+    spellings = tallies.groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
+    names = checkpoint(flag_ignored(flag_resolved(spellings, tables.compounds), tables.ignored_names))
+    return _NameReview(tallies, names, checkpoint(lookup_identifiers(names.where(_MISSING), tables.name_registry)))
 
 
-def _audits(trials: DataFrame, compounds: DataFrame, tallies: DataFrame, names: DataFrame) -> dict[str, DataFrame]:
-    collisions = audit.case_collisions(names).withColumn("spellings", F.array_join("spellings", "|"))
+def _audits(tables: Tables, review: _NameReview) -> dict[str, DataFrame]:
+    collisions = audit.case_collisions(review.names).withColumn("spellings", F.array_join("spellings", "|"))
     return {
-        "missing_urls": audit.audit_nulls(extract_anchors(trials), ["trial_url"]),
+        "missing_urls": audit.audit_nulls(extract_anchors(tables.trials), ["trial_url"]),
         "case_collisions": collisions.orderBy(F.desc("n_spellings"), "lower_name"),
-        "mention_counts": audit.mention_counts(names, compounds).orderBy(F.desc("n_joined"), "drug"),
-        "trial_types": audit.distinct_values(tallies, "trial_type", "first_ord").orderBy("first_ord"),
+        "mention_counts": audit.mention_counts(review.names, tables.compounds).orderBy(F.desc("n_joined"), "drug"),
+        "trial_types": audit.distinct_values(review.tallies, "trial_type", "first_ord").orderBy("first_ord"),
     }
 
 
-def _mentions_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("n_mentions"))), F.lit(0))
+def _totals(trials: DataFrame, review: _NameReview, catalog: DataFrame) -> DataFrame:
+    def mentions_where(condition: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.expr(condition), F.col("n_mentions"))))
+
+    totals = [
+        _metrics(trials, trial_rows=F.count("*")),
+        _metrics(
+            review.names,
+            mentions=mentions_where("true"),
+            resolved_mentions=mentions_where("resolved"),
+            ignored_mentions=mentions_where(_IGNORED),
+            missing_mentions=mentions_where(_MISSING),
+        ),
+        _metrics(review.missing, report_rows=F.count("*"), report_rows_with_ids=F.count_if(F.size("cids") > 0)),
+        _metrics(catalog, catalog_rows=F.count("*"), catalog_rows_with_trials=F.count_if("has_trials")),
+    ]
+    return reduce(DataFrame.union, totals)
 
 
 def _metrics(df: DataFrame, **aggregates: Column) -> DataFrame:

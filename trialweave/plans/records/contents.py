@@ -32,11 +32,11 @@ def intervention_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     with its ``pos`` in the record.
     """
     tables = Tables(spark, data_dir)
-    searched = checkpoint(_search(documents.fetchable(tables.study_records), INTERVENTION_KEYS))
-    table = checkpoint(documents.intervention_table(tables.trial_codes, searched))
+    gathered = checkpoint(documents.gather_texts(documents.fetchable(_records(tables))))
+    table = checkpoint(documents.intervention_table(tables.trial_codes, gathered))
     pairs = F.transform("interventions", lambda pair: F.array(pair["name"], pair["description"]))
     lines = table.orderBy("first_ord").withColumn("pairs", pairs)
-    _report(searched, output_dir, interventions=partial(write_nested_csv, lines, key="trial_code", nested_col="pairs"))
+    _report(gathered, output_dir, interventions=partial(write_nested_csv, lines, key="trial_code", nested_col="pairs"))
     return documents.explode_interventions(table).select("trial_code", "pos", "first_ord", "name", "description")
 
 
@@ -48,7 +48,8 @@ def extract_json_keys(
     The fetches that could not be read are listed in ``unreadable`` in ``output_dir``. Returns a row per fetch and
     match, located by the JSON pointer ``json_path``; ``text_value`` is null unless the value is a string.
     """
-    searched = checkpoint(_search(Tables(spark, data_dir).study_records, keys).dropDuplicates(["fetch_id"]))
+    searched = documents.search_documents(_records(Tables(spark, data_dir)), keys)
+    searched = checkpoint(searched.dropDuplicates(["fetch_id"]))
     _report(searched, output_dir)
     members = documents.explode_members(searched, keys)
     return members.select("fetch_id", "json_path", "trial_code", "key_name", "value_type", "text_value")
@@ -61,7 +62,7 @@ def audit_study_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ``depth``.
     """
     incomplete = F.filter("objects", lambda found: F.exists(found["texts"], F.isnull))
-    findings = _search(Tables(spark, data_dir).study_records, INTERVENTION_KEYS).select(
+    findings = documents.search_documents(_records(Tables(spark, data_dir)), INTERVENTION_KEYS).select(
         "fetch_id",
         "trial_code",
         "doc_state",
@@ -91,7 +92,7 @@ def compare_feed_with_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ``found_in`` the ``feed``, the ``record`` or ``both``, ignoring case and outer white space.
     """
     tables = Tables(spark, data_dir)
-    selected = documents.select_interventions(_search(tables.study_records, INTERVENTION_KEYS))
+    selected = documents.select_interventions(documents.gather_texts(_records(tables)))
     latest = documents.latest_fetches(selected.select(*FETCH_COLUMNS, F.col("interventions.name").alias("names")))
     recorded = materialize(latest.select(F.col("trial_code").alias("trial_id"), "names"))
     listings = identified(tables.trials).select("trial_id", "row_ord", "drugs")
@@ -112,21 +113,21 @@ def linked_trial_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     A record ties its own code to its secondary ids, and ties are followed to any length. Every code gets its
     group's least as ``group_code``, and the ``group_size``.
     """
-    searched = _search(Tables(spark, data_dir).study_records, [SECONDARY_ID_KEY])
-    others = F.filter(F.flatten("objects.texts"), lambda code: code != "")
-    links = materialize(searched.select(F.col("trial_code").alias("a"), F.explode_outer(others).alias("b")).distinct())
+    gathered = documents.gather_texts(_records(Tables(spark, data_dir)), [SECONDARY_ID_KEY])
+    others = F.filter(F.flatten("texts"), lambda code: code != "")
+    links = materialize(gathered.select(F.col("trial_code").alias("a"), F.explode_outer(others).alias("b")).distinct())
     codes = links.select(F.explode(F.array("a", "b")).alias("trial_code")).dropna().distinct()
     return label_groups(codes, "trial_code", links, "group_code")
 
 
-def _search(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Documents are searched where they are read, so that only what is found in them is shuffled."""
-    return documents.search_documents(spread(records.select(*FETCH_COLUMNS, "doc")), keys)
+def _records(tables: Tables) -> DataFrame:
+    """All deliveries. They are parsed before copies are dropped, so that only what is found in them is shuffled."""
+    return spread(tables.study_records.select(*FETCH_COLUMNS, "doc"))
 
 
-def _report(searched: DataFrame, output_dir: str | None, **outputs: Writer) -> None:
-    unreadable = documents.unreadable_fetches(searched)
-    folder = publish(searched.sparkSession, output_dir, {"unreadable": unreadable.write.parquet, **outputs})
-    preview(
-        f"Unreadable fetches, listed in {folder}/unreadable:", unreadable.groupBy("doc_state").count(), logging.WARNING
-    )
+def _report(parsed: DataFrame, output_dir: str | None, **outputs: Writer) -> None:
+    """Publish ``outputs`` together with the fetches that could not be read, and warn of those."""
+    unreadable = documents.unreadable_fetches(parsed)
+    folder = publish(parsed.sparkSession, output_dir, {"unreadable": unreadable.write.parquet, **outputs})
+    listed = parsed.sparkSession.read.schema(unreadable.schema).parquet(f"{folder}/unreadable")
+    preview(f"Unreadable fetches, listed in {folder}/unreadable:", listed.groupBy("doc_state").count(), logging.WARNING)

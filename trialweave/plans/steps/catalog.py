@@ -34,7 +34,7 @@ def derive_status(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = tables.compounds.select(
         "row_ord", "compound_name", F.col("drug_status").alias("old_status"), "drug_status"
     )
-    return enrich.refresh_status(tables.trials, catalog, tables.corrections)
+    return enrich.refresh_status(tables.trials, catalog, tables.corrections).drop("n_mentions")
 
 
 def flatten_for_export(spark: SparkSession, data_dir: str) -> DataFrame:

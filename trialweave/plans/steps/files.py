@@ -92,5 +92,4 @@ def write_nested_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _drug_interventions(tables: Tables) -> DataFrame:
     records = spread(tables.study_records.select("fetch_id", "doc"))
-    searched = documents.search_documents(records, documents.INTERVENTION_KEYS)
-    return documents.select_interventions(searched).dropDuplicates(["fetch_id"])
+    return documents.select_interventions(documents.gather_texts(records)).dropDuplicates(["fetch_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.periods import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div
 from trialweave.operators import documents
 from trialweave.operators.cleaning import identified
-from trialweave.operators.documents import FETCH_COLUMNS, INTERVENTION_KEYS
+from trialweave.operators.documents import FETCH_COLUMNS
 from trialweave.operators.partitioning import spread
 from trialweave.operators.skew import skew_join
 from trialweave.sources.store import TableStore
@@ -25,8 +25,8 @@ def stream_interventions(
     store = TableStore(spark, output_dir)
 
     def extract(records: DataFrame) -> dict[str, DataFrame]:
-        searched = documents.search_documents(spread(records), INTERVENTION_KEYS).dropDuplicates(["fetch_id"])
-        fresh = checkpoint(store.unseen("fetches", searched, ["fetch_id"]))
+        gathered = documents.gather_texts(spread(records)).dropDuplicates(["fetch_id"])
+        fresh = checkpoint(store.unseen("fetches", gathered, ["fetch_id"]))
         found = documents.explode_interventions(documents.select_interventions(fresh))
         return {
             "interventions": found.select("fetch_id", "pos", "trial_code", "fetched_at", "name", "description"),
