@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from trialweave.functions.text import named
 from trialweave.operators.ordering import ordered_list
 from trialweave.operators.skew import skew_join
-from trialweave.schema import require_columns
+from trialweave.schema import REGISTRY_COLUMNS, require_columns
 
 
 def registry_hits(registry: DataFrame) -> DataFrame:
     """The answers that hold an identifier: ``lower_name``, ``cid`` and ``hit_rank``, repeats included."""
-    require_columns(registry, ("lookup_name", "cid", "hit_rank"), "name_registry")
+    require_columns(registry, REGISTRY_COLUMNS, "name_registry")
     hits = registry.where(F.col("cid").isNotNull())
     return hits.select(F.lower("lookup_name").alias("lower_name"), "cid", "hit_rank")
 

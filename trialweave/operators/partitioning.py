@@ -28,7 +28,7 @@ def leaves_cores_idle(scan: DataFrame, min_splits: int = 1) -> bool:
     splits = tasks.rdd.getNumPartitions()
     if not min_splits <= splits <= cores:
         return False
-    return 2 * splits <= cores or 2 * tasks.distinct().count() <= cores
+    return 2 * splits <= cores or 2 * len(tasks.distinct().take(splits)) <= cores
 
 
 def deal_out(df: DataFrame) -> DataFrame:

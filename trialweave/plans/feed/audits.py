@@ -17,7 +17,7 @@ SPOT_CHECK_NEEDLES = ("N14", "-14", "(withdrawn)")
 
 def filter_contains_any(spark: SparkSession, data_dir: str, needles: Sequence[str] = SPOT_CHECK_NEEDLES) -> DataFrame:
     """Spot-check the trials whose id contains any of some literal texts, showing the bytes of their titles."""
-    hits = cleaning.filter_contains_any(Tables(spark, data_dir).trials, "raw_id", needles)
+    hits = cleaning.filter_contains_any(Tables(spark, data_dir).scan("trials"), "raw_id", needles)
     return hits.select("row_ord", "raw_id", "title", F.hex("title").alias("title_hex"))
 
 

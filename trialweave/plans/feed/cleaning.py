@@ -16,7 +16,7 @@ def drop_empty_columns(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns a row per column of the feed with its place ``col_no``, its ``n_filled`` values and whether it was
     ``kept``.
     """
-    trials = Tables(spark, data_dir).trials
+    trials = Tables(spark, data_dir).scan("trials")
     filled = cleaning.filled_counts(trials)
     # A table needs a column, so an empty feed is stored with all of its own.
     keep = () if any(filled.values()) else trials.columns

@@ -110,7 +110,7 @@ def export_catalog_tsv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Reading the export back shows that tabs, quotes, line breaks and leading zeros survive the trip.
     """
-    catalog = Tables(spark, data_dir).compounds
+    catalog = Tables(spark, data_dir).scan("compounds")
     folder = publish(spark, output_dir, {"compounds": partial(write_tsv, catalog)})
     return read_back(spark, f"{folder}/compounds", catalog.schema)
 

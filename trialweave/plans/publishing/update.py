@@ -12,11 +12,18 @@ from trialweave.operators.cleaning import extract_anchors, mention_tallies
 from trialweave.operators.identifiers import lookup_identifiers
 from trialweave.plans.publishing.refresh import REPORT_HEADERS
 from trialweave.plans.reporting import preview
-from trialweave.schema import require_columns
+from trialweave.schema import REGISTRY_COLUMNS, require_columns
 from trialweave.sources.sinks import publish, write_sorted_report, write_tsv
 from trialweave.sources.tables import Tables
 from trialweave.workspace import checkpoint, side_by_side
 
+# What the review of names reads. It is checked before any work starts, not hours into a large run.
+_REVIEWED_COLUMNS = {
+    "trials": ("row_ord", "raw_id", "drugs", "trial_type"),
+    "ignored_names": ("drug",),
+    "name_registry": REGISTRY_COLUMNS,
+}
+
 _IGNORED = "NOT resolved AND ignored"
 _MISSING = "NOT resolved AND NOT ignored"
 
@@ -42,16 +49,22 @@ def run_data_update(
     """
     tables = Tables(spark, data_dir)
     trials, compounds = tables.trials, tables.compounds
-    require_columns(trials, ("row_ord", "raw_id", "drugs", "trial_type"), "trials")
+    for name, columns in _REVIEWED_COLUMNS.items():
+        require_columns(getattr(tables, name), columns, name)
     if links_in_blocks:
         refreshed, links = enrich.refresh_in_blocks(trials, compounds, tables.corrections)
         companions, has_trials = {"trial_links": links}, F.col("n_mentions") > 0
     else:
         refreshed = enrich.refresh_catalog(trials, compounds, tables.corrections)
         companions, has_trials = {}, F.col("trials_html").isNotNull()
-    catalog, review = side_by_side(spark, partial(checkpoint, refreshed), partial(_review_names, tables))
-
-    audits = _audits(tables, review)
+    catalog, review, missing_urls = side_by_side(
+        spark,
+        partial(checkpoint, refreshed),
+        partial(_review_names, tables),
+        partial(checkpoint, audit.audit_nulls(extract_anchors(trials), ["trial_url"])),
+    )
+
+    audits = {"missing_urls": missing_urls, **_name_audits(tables, review)}
     outputs = {name: partial(write_tsv, table) for name, table in {"catalog": catalog, **companions, **audits}.items()}
     report = review.missing.withColumnsRenamed(REPORT_HEADERS)
     outputs["missing"] = partial(write_sorted_report, report, key="Drugs", list_col="Pubchem")
@@ -69,10 +82,9 @@ def _review_names(tables: Tables) -> _NameReview:
     return _NameReview(tallies, names, checkpoint(lookup_identifiers(names.where(_MISSING), tables.name_registry)))
 
 
-def _audits(tables: Tables, review: _NameReview) -> dict[str, DataFrame]:
+def _name_audits(tables: Tables, review: _NameReview) -> dict[str, DataFrame]:
     collisions = audit.case_collisions(review.names).withColumn("spellings", F.array_join("spellings", "|"))
     return {
-        "missing_urls": audit.audit_nulls(extract_anchors(tables.trials), ["trial_url"]),
         "case_collisions": collisions.orderBy(F.desc("n_spellings"), "lower_name"),
         "mention_counts": audit.mention_counts(review.names, tables.compounds).orderBy(F.desc("n_joined"), "drug"),
         "trial_types": audit.distinct_values(review.tallies, "trial_type", "first_ord").orderBy("first_ord"),

@@ -72,7 +72,7 @@ def classify_providers(spark: SparkSession, data_dir: str, vendor_host: str = di
     ``kind`` is ``vendor`` for an address on ``vendor_host``, ``named`` for any other provider and ``fallback`` if
     there is none. ``label`` is the text to show and ``url`` where it leads, if anywhere.
     """
-    offers = display.classify_providers(Tables(spark, data_dir).compounds, vendor_host=vendor_host)
+    offers = display.classify_providers(Tables(spark, data_dir).scan("compounds"), vendor_host=vendor_host)
     return offers.select("row_ord", "compound_name", "kind", "label", "url")
 
 

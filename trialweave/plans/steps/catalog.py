@@ -49,10 +49,10 @@ def summarize_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each compound's clinical name, or its own name where that cell is empty or a placeholder."""
-    named = display.fill_display_names(Tables(spark, data_dir).compounds)
+    named = display.fill_display_names(Tables(spark, data_dir).scan("compounds"))
     return named.select("row_ord", "compound_name", "clinical_name")
 
 
 def derive_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the addresses of each compound's record and structure image."""
-    return display.derive_links(Tables(spark, data_dir).compounds.select("row_ord", "pubchem"))
+    return display.derive_links(Tables(spark, data_dir).scan("compounds").select("row_ord", "pubchem"))

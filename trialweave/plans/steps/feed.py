@@ -8,7 +8,7 @@ from trialweave.sources.tables import Tables
 
 def map_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each feed row's flags as booleans."""
-    return cleaning.map_flags(Tables(spark, data_dir).trials).select("row_ord", "ctl", "ma")
+    return cleaning.map_flags(Tables(spark, data_dir).scan("trials")).select("row_ord", "ctl", "ma")
 
 
 def extract_anchors(spark: SparkSession, data_dir: str) -> DataFrame:

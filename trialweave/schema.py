@@ -45,6 +45,9 @@ REQUIRED_SHEET_HEADERS = ("Page", "Compound Name", "Clinical name", "Other names
 SHEET_COLUMNS = tuple(SHEET_HEADERS.values())
 NAME_LIST_COLUMNS = ("clinical_name", "other_names")
 
+# A saved answer of the name-to-identifier service.
+REGISTRY_COLUMNS = ("lookup_name", "cid", "hit_rank")
+
 # What curators type into a cell that has no value.
 PLACEHOLDER = "-"
 
