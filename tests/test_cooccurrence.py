@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, mapping, rows, write_tables
 from trialweave.operators.cooccurrence import Cooccurrence
-from trialweave.operators.recommend import untried_candidates
+from trialweave.operators.recommend import trait_pulls, untried_candidates
 from trialweave.plans.insights.networks import cotrial_pagerank
 
 ITEMS = [f"d{number:02d}" for number in range(70)]
@@ -65,6 +65,28 @@ def test_a_group_with_billions_of_pairs_is_never_expanded(spark):
     assert rows(crowded.partner_counts().groupBy("n_partners").count()) == bag((99_999, 100_000))
 
 
+def test_pulls_equal_their_definition(spark, network, weights):
+    chance = random.Random(9)
+    regulars = [(a, b) for (a, b), shared in weights.items() if a < b and shared > 1]
+    held = {item: {f"t{chance.randrange(9)}"} for item in ITEMS}
+    for a, b in regulars[::2]:
+        held[a].add(a + b)
+        held[b].add(a + b)
+    appeal = {item: chance.randrange(1, 20) for item in ITEMS}
+    degree = Counter(item for pair in regulars for item in pair)
+    by_chance = sum(degree[a] * degree[b] * len(held[a] & held[b]) for a, b in permutations(ITEMS, 2))
+    share = (sum(len(held[a] & held[b]) for a, b in regulars) - by_chance / (4 * len(regulars))) / len(regulars)
+
+    def pull(item, trait):
+        return share / len(held[item]) / sum(appeal[other] for other in ITEMS if trait in held[other])
+
+    traits = [(item, "kind", trait, appeal[item]) for item in ITEMS for trait in held[item]]
+    table = spark.createDataFrame(traits, "item string, kind string, trait string, appeal long")
+    found = {(row.item, row.trait): row.pull for row in trait_pulls(network.repeated_pairs(), table).collect()}
+    assert share > 0
+    assert found == pytest.approx({(item, trait): pull(item, trait) for item, _, trait, _ in traits}, rel=1e-5)
+
+
 def test_candidates_hold_the_best_untried_partners(spark, network, weights):
     chance = random.Random(6)
     appeal = {item: chance.randrange(20) for item in ITEMS}

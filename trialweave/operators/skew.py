@@ -1,6 +1,7 @@
 """Keeping work evenly spread when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ BROADCAST_ROWS = 1_000_000
 _LANE = "_lane"
 
 
+class _Lanes(NamedTuple):
+    of_row: Column
+    of_partner: Column
+    imply_keys: bool = False
+
+
 class SkewedTable:
     """A table prepared for equi-joins on keys of which a few may hold most rows.
 
@@ -36,29 +43,19 @@ class SkewedTable:
 
     def __init__(self, df: DataFrame, on: str | Sequence[str], spread_by: Sequence[str] | None = None):
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._implied_keys = []
-        lane = F.xxhash64(*map(quoted, self._keys))
-        if df.isStreaming or not splits_hot_partitions(df.sparkSession):
-            n_salts = F.lit(STREAM_SALTS) if df.isStreaming else _salts_per_key(df, lane)
-            spread_by = spread_by or ([ROW_ORDER] if ROW_ORDER in df.columns else df.columns)
-            salts = F.sequence(F.lit(0), n_salts - 1)
-            self._partner_lane = F.explode(F.transform(salts, lambda salt: lane.bitwiseXOR(salt)))
-            # A salt made from the row's own values stays the same when a lost task is rerun.
-            lane = lane.bitwiseXOR(F.pmod(F.hash(*map(quoted, spread_by)), n_salts))
+        if splits_hot_partitions(df.sparkSession) and not df.isStreaming:
+            self._lanes = _plain_lanes(df, self._keys)
         else:
-            if [df.schema[key].dataType for key in self._keys] == [LongType()]:
-                # A lane that stands for the key one to one can replace it, which keeps the join on one number.
-                lane, self._implied_keys = F.bitwise_not(quoted(self._keys[0])), self._keys
-            self._partner_lane = lane
-        self._rows = df.withColumn(_LANE, lane)
+            self._lanes = _salted_lanes(df, self._keys, spread_by)
+        self._rows = df.withColumn(_LANE, self._lanes.of_row)
 
     def join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
         """Join to ``partners`` on key columns of the same types; ``how`` is inner, left, left_semi or left_anti."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return replicated rows")
-        laned = partners.withColumn(_LANE, self._partner_lane)
-        if self._implied_keys:
-            return self._rows.join(laned.drop(*self._implied_keys), _LANE, how).drop(_LANE)
+        laned = partners.withColumn(_LANE, self._lanes.of_partner)
+        if self._lanes.imply_keys:
+            return self._rows.join(laned.drop(*self._keys), _LANE, how).drop(_LANE)
         # The lane leads because sorts compare its eight bytes first, and codes often share their own first eight.
         return self._rows.join(laned, [_LANE, *self._keys], how).drop(_LANE)
 
@@ -91,7 +88,26 @@ def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
     return n_rows <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
+def _plain_lanes(df: DataFrame, keys: list[str]) -> _Lanes:
+    """One lane per key. For a single number it can be one to one and replace the key, which keeps the join cheap."""
+    is_number = [df.schema[key].dataType for key in keys] == [LongType()]
+    lane = F.bitwise_not(quoted(keys[0])) if is_number else F.xxhash64(*map(quoted, keys))
+    return _Lanes(lane, lane, imply_keys=is_number)
+
+
+def _salted_lanes(df: DataFrame, keys: list[str], spread_by: Sequence[str] | None) -> _Lanes:
+    """Many lanes for a hot key: each of its rows takes one, and each of its partners all."""
+    key = F.xxhash64(*map(quoted, keys))
+    n_salts = F.lit(STREAM_SALTS) if df.isStreaming else _salts_per_key(df, key)
+    spread_by = spread_by or ([ROW_ORDER] if ROW_ORDER in df.columns else df.columns)
+    # A salt made from the row's own values stays the same when a lost task is rerun.
+    own_salt = F.pmod(F.hash(*map(quoted, spread_by)), n_salts)
+    all_lanes = F.transform(F.sequence(F.lit(0), n_salts - 1), lambda salt: key.bitwiseXOR(salt))
+    return _Lanes(key.bitwiseXOR(own_salt), F.explode(all_lanes))
+
+
 def _salts_per_key(df: DataFrame, key: Column) -> Column:
+    """Many for the keys that one pass over ``df`` finds to be hot, and one for the rest."""
     most = round(1 / HOT_SHARE)
     sketch = F.call_function("approx_top_k", key, F.lit(most), F.lit(10 * most))
     frequent, total = df.agg(sketch, F.count("*")).first()

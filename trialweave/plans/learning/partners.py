@@ -8,18 +8,21 @@ from trialweave.operators.aliases import linked_mentions
 from trialweave.operators.cooccurrence import Cooccurrence
 from trialweave.operators.dedupe import dedupe_keep_first
 from trialweave.operators.ordering import top_per_group
-from trialweave.operators.recommend import trait_lifts, untried_candidates
+from trialweave.operators.recommend import trait_pulls, untried_candidates
 from trialweave.operators.skew import skew_join
 from trialweave.sources.tables import Tables
 from trialweave.workspace import materialize, side_by_side
 
+_POPULARITY = "popularity"
+
 
 def recommend_drug_partners(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Suggest for each compound the best partners with which it has never shared a trial.
 
-    A partner's ``score`` grows with the logarithm of its combination trials, times the lift of the best thing
-    the two have in common: a target, a mechanism or a regular partner. Lifts are learnt from the pairs that
-    were tested repeatedly. ``basis`` and ``shared`` name that evidence; ``popularity`` means there is none.
+    A partner's ``score`` estimates its chance of being the compound's next. It grows with the partner's combination
+    trials, and much more if the two have something rare in common: a target, a mechanism or a regular partner. What
+    each kind is worth is learnt from the pairs that were tested repeatedly. ``basis`` and ``shared`` name the best
+    such evidence; ``popularity`` means there is none.
     """
     tables = Tables(spark, data_dir)
     links = linked_mentions(tables.trials, tables.compounds, tables.corrections)
@@ -28,25 +31,25 @@ def recommend_drug_partners(spark: SparkSession, data_dir: str, top: int = 5) ->
 
     n_combined = network.members.groupBy("item").count()
     traits = skew_join(_traits(tables.compounds, regulars), n_combined, "item", "left")
-    traits = materialize(traits.withColumn("appeal", F.log(F.coalesce("count", F.lit(0)) + 2)).drop("count"))
-    lifts, candidates = side_by_side(
+    traits = materialize(traits.withColumn("appeal", F.zeroifnull("count") + 1).drop("count"))
+    is_evidence = F.col("kind") != _POPULARITY
+    pulls, candidates = side_by_side(
         spark,
-        lambda: materialize(trait_lifts(regulars, traits.where(F.col("kind") != "popularity"))),
+        lambda: materialize(trait_pulls(regulars, traits.where(is_evidence))),
         lambda: untried_candidates(network, traits, top),
     )
 
-    score = F.round(F.coalesce("lift", F.lit(1.0)) * F.col("appeal"), 3)
-    scored = skew_join(candidates, lifts, "kind", "left").withColumn("score", score)
-    best = dedupe_keep_first(
-        scored, ["item", "partner"], [-F.col("score"), F.col("kind") == "popularity", "kind", "trait"]
-    )
+    all_appeal = traits.where(~is_evidence).agg(F.sum("appeal")).first()[0] or 1
+    score = F.col("appeal") * (1 / all_appeal + F.zeroifnull("pull"))
+    scored = skew_join(candidates, pulls, ["item", "kind", "trait"], "left").withColumn("score", score)
+    best = dedupe_keep_first(scored, ["item", "partner"], [-F.col("score"), ~is_evidence, "kind", "trait"])
     return top_per_group(best, ["item"], [F.desc("score"), "partner"], top).select(
         F.col("item").alias("compound_name"),
         "place",
         F.col("partner").alias("partner_name"),
         "score",
         F.col("kind").alias("basis"),
-        F.when(F.col("kind") != "popularity", F.col("trait")).alias("shared"),
+        F.when(is_evidence, F.col("trait")).alias("shared"),
     )
 
 
@@ -59,7 +62,7 @@ def _traits(compounds: DataFrame, regulars: DataFrame) -> DataFrame:
     catalogued = (
         of_catalog("target", F.explode(parse_list("human_target")))
         .union(of_catalog("mechanism", F.lower(strip("mechanism"))).where(F.col("trait") != ""))
-        .union(of_catalog("popularity", F.lit("")))
+        .union(of_catalog(_POPULARITY, F.lit("")))
     )
     partners = regulars.select("a", F.lit("partner"), "b").union(regulars.select("b", F.lit("partner"), "a"))
     return catalogued.distinct().union(partners)

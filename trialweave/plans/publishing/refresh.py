@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from trialweave.operators import enrich
 from trialweave.operators.ordering import number_rows
 from trialweave.plans.intake.deliveries import landed_files, log_fallbacks
-from trialweave.schema import SHEET_COLUMNS
+from trialweave.plans.intake.merges import merge_feed_files, merge_sheet_exports
+from trialweave.schema import ROW_ORDER, SHEET_COLUMNS
 from trialweave.sources.delimited import read_back
 from trialweave.sources.feed import file_ledger, parse_feed
 from trialweave.sources.lines import LINE_ORDER, accepted, quarantined
 from trialweave.sources.sheets import parse_sheets
 from trialweave.sources.sinks import Writer, publish, write_tsv
 from trialweave.sources.tables import Tables
-from trialweave.workspace import checkpoint, materialize, side_by_side
+from trialweave.workspace import checkpoint, materialize, new_folder, side_by_side
 
 # The headers of the missing-name report.
 REPORT_HEADERS = {"drug": "Drugs", "cids": "Pubchem"}
@@ -88,6 +89,31 @@ def refresh_catalog_from_files(
     )
 
 
+def refresh_merged_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    sheet_dir: str | None = None,
+) -> DataFrame:
+    """Merge new feed downloads and sheet exports into the stored tables, and publish the catalog they now give.
+
+    Only the current version of each trial and compound counts, so a drug that a revision removed loses that trial.
+    Links are in the order these versions were posted. ``merge_feed_files`` and ``merge_sheet_exports`` keep their
+    stores in ``current_trials`` and ``current_compounds``, beside the published ``catalog``.
+    """
+    folder = str(output_dir or new_folder(spark, "output"))
+    trials, catalog = side_by_side(
+        spark,
+        partial(merge_feed_files, spark, data_dir, f"{folder}/current_trials", feed_dir),
+        partial(merge_sheet_exports, spark, data_dir, f"{folder}/current_compounds", sheet_dir),
+    )
+    posting_order = ["posted_at", "trial_id"]
+    feed = number_rows(trials.select(*posting_order, "raw_id", "drugs"), posting_order, ROW_ORDER)
+    refreshed = enrich.refresh_catalog(feed, catalog.drop("outcome"), Tables(spark, data_dir).corrections)
+    return _publish_catalog(refreshed, folder)
+
+
 def missing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the drug names in neither the catalog nor the ignore list, with candidate identifiers.
 
