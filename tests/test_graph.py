@@ -4,10 +4,12 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, mapping, rows, settings
 from trialweave.operators import graph
 from trialweave.plans.insights.networks import target_hops_to_trial
+from trialweave.workspace import materialize
 
 
 @pytest.fixture(autouse=True)
@@ -87,3 +89,16 @@ def test_compounds_step_through_shared_targets_to_a_trial(spark, awkward_dir):
     found = target_hops_to_trial(spark, awkward_dir).selectExpr("row_ord", "array(hops, nearest_ord) AS way")
     ways = mapping(found, "row_ord", "way")
     assert [ways[row_ord] for row_ord in (1, 7, 8, 9, 12)] == [[0, 1], [1, 6], [2, 6], [1, 1], [None, None]]
+
+
+def test_a_long_chain_in_a_large_graph_takes_few_passes(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("trialweave.operators.graph.materialize", lambda df: stored.append(df) or materialize(df))
+    node = F.col("id")
+    # Nodes up to 500 form a chain from the source. All the others hang directly on the source's key.
+    keys = F.when(node <= 500, F.array(node, node + 1)).otherwise(F.array(F.lit(0), -node)).cast("array<string>")
+    nodes = spark.range(300_000).select(node.alias("node"), (node == 0).alias("is_source"), keys.alias("keys"))
+    is_right = F.col("hops") == F.when(F.col("node") <= 500, F.col("node")).otherwise(1)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert graph.nearest_sources(nodes).where(is_right).count() == 300_000
+    assert len(stored) < 10

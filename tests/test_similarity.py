@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, rows
 from trialweave.operators.phrases import find_phrases
-from trialweave.operators.similarity import SHORT_NAME, edit_neighbours, trigram_neighbours
+from trialweave.operators.similarity import SHORT_NAME, edit_neighbours, trigram_candidates, trigram_neighbours
 
 LETTERS = "abcdeé💊 "
 
@@ -68,3 +68,12 @@ def test_phrases_are_found_between_any_non_word_characters(spark):
     )
     expected = [(place, name) for place, text in enumerate(texts) for name in names if name and occurs(name, text)]
     assert rows(found, "id", "name") == bag(*expected)
+
+
+def test_names_that_only_share_a_long_ending_are_not_candidates(spark):
+    def made_up(first):
+        stem = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 7)
+        return spark.range(first, first + 5_000).select(F.concat(stem, F.lit(" mesenchymal stromal cell")))
+
+    found = trigram_candidates(made_up(0), made_up(5_000), 0.7).distinct()
+    assert found.count() < 5_000**2 / 50

@@ -7,6 +7,7 @@ No step lists a node's neighbours in one task: hubs are reduced by aggregates an
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -92,14 +93,14 @@ def nearest_sources(nodes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     nearest = F.min(F.struct("hops", "nearest"))
     reached = links.where("is_source").groupBy("key").agg(F.lit(0).alias("hops"), F.min("node").alias("nearest"))
     bridges = SkewedTable(links.where(~F.col("is_source") & (F.col("n_keys") > 1)).select("node", "key"), "key")
-    settled = False
-    while not settled:
-        # A node's keys came from one cell, so they fit one row again.
-        spans = bridges.join(reached, "left").groupBy("node").agg(F.collect_list(F.struct("key", "hops", "nearest")))
-        offers = spans.mapInArrow(partial(_relax, chunk_rows), reached.schema.toNullable())
+    for n_passes in count():
+        offers = _unsettled(bridges.join(reached, "left"), n_passes)
+        offers = offers.mapInArrow(partial(_relax, chunk_rows), reached.schema.toNullable())
         merged = reached.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
         best = materialize(merged.groupBy("key").agg(nearest.alias("best"), F.bool_or("improved").alias("improved")))
-        reached, settled = best.select("key", "best.*"), best.where("improved").isEmpty()
+        reached = best.select("key", "best.*")
+        if best.where("improved").isEmpty():
+            break
     others = skew_join(links.where(~F.col("is_source")).select("node", "key"), reached, "key")
     others = others.groupBy("node").agg(nearest.alias("best"))
     sources = nodes.where("is_source").select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
@@ -146,6 +147,17 @@ def _jump(walkers: DataFrame, chains: DataFrame, source: str) -> DataFrame:
     )
 
 
+def _unsettled(labelled_links: DataFrame, n_passes: int) -> DataFrame:
+    """Each node with its labelled keys, unless all are within ``n_passes`` hops and therefore final.
+
+    What is left is repacked by size, so a long thin chain soon lies in few tasks and is followed in few passes.
+    """
+    # A node's keys came from one cell, so they fit one row again.
+    nodes = labelled_links.groupBy("node").agg(F.collect_list(F.struct("key", "hops", "nearest")).alias("keys"))
+    is_open = F.exists("keys", lambda key: key["hops"].isNull() | (key["hops"] > n_passes))
+    return nodes.where(is_open).hint("rebalance")
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Regroup a task's batches into nonempty ones of ``rows`` to twice as many rows, and a remainder."""
     held, n_held = [], 0

@@ -59,11 +59,20 @@ def jaccard(one: Column, other: Column) -> Column:
 
 
 def trigram_neighbours(names: DataFrame, vocabulary: DataFrame, threshold: float) -> DataFrame:
-    """All pairs whose trigram sets have a Jaccard ``similarity`` of at least ``threshold``.
+    """All pairs whose trigram sets have a Jaccard ``similarity`` of at least ``threshold``."""
+    pairs = trigram_candidates(names, vocabulary, threshold).groupBy("name", "match")
+    # As an aggregate's result the similarity is computed once per pair, not once per shared signature.
+    similarity = F.when(F.count("*") > 0, jaccard(trigrams("name"), trigrams("match"))).alias("similarity")
+    return pairs.agg(similarity).where(F.col("similarity") >= threshold)
+
+
+def trigram_candidates(names: DataFrame, vocabulary: DataFrame, threshold: float) -> DataFrame:
+    """Each of the ``trigram_neighbours`` at least once, and few other pairs.
 
     With each name's grams sorted rarest first, similar names must share several early ones (the extended
     prefix filter of Wang, Li and Feng, 2012). Triples of rare grams stay selective in a large vocabulary,
-    where every single gram is common.
+    where every single gram is common. The grams passed over to reach a triple also bound the overlap (the
+    positional filter of Xiao et al., 2008), which keeps apart the many names that only share a long ending.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -71,11 +80,20 @@ def trigram_neighbours(names: DataFrame, vocabulary: DataFrame, threshold: float
     rarest_first = _rarest_first(names.union(vocabulary))
     exact = Fraction(str(threshold))
     probes, index = (_gram_signatures(side.withColumn("grams", rarest_first), exact) for side in (names, vocabulary))
-    met = _meet(probes, index.withColumnRenamed("size", "match_size"))
-    fitting = met.where(F.least("size", "match_size") >= _least_shared(F.greatest("size", "match_size"), exact))
-    # As an aggregate's result the similarity is computed once per pair, not once per shared signature.
-    similarity = F.when(F.count("*") > 0, jaccard(trigrams("name"), trigrams("match"))).alias("similarity")
-    return fitting.groupBy("name", "match").agg(similarity).where(F.col("similarity") >= threshold)
+
+    # In the smaller name of a pair, the signature must leave enough for a partner of that name's own size.
+    # Two signatures that both fail this are given different keys, so they are never even compared.
+    early = _reaches(F.col("left"), 2 * F.col("size"), exact)
+    probes = probes.withColumn("signature", F.xxhash64("signature", early))
+    index = index.withColumn("meets_early", F.explode(F.array_distinct(F.array(F.lit(True), ~early))))
+    index = index.withColumn("signature", F.xxhash64("signature", "meets_early"))
+
+    met = _meet(probes, index.withColumnsRenamed({name: f"match_{name}" for name in ("size", "left", "bits")}))
+    both_sizes = F.col("size") + F.col("match_size")
+    # Each bit in which two bitmaps differ stands for a gram that only one of the names has.
+    by_bits = F.shiftright(both_sizes - F.bit_count(F.col("bits").bitwiseXOR(F.col("match_bits"))), 1)
+    possible = _reaches(F.least("left", "match_left", by_bits), both_sizes, exact)
+    return met.where(possible).select("name", "match")
 
 
 def _dealt(names: DataFrame) -> DataFrame:
@@ -114,7 +132,10 @@ def _thirds(names: DataFrame, slack: int) -> DataFrame:
 
 
 def _with_grams(names: DataFrame) -> DataFrame:
-    return names.withColumn("grams", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
+    """Add the hashed ``grams``, and ``bits``: a bitmap in which each of them flips one of 64 bits."""
+    hashed = names.withColumn("grams", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
+    bits = F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63)))")
+    return hashed.withColumn("bits", bits)
 
 
 def _rarest_first(named: DataFrame) -> Column:
@@ -134,7 +155,13 @@ def _least_shared(size: Column, threshold: Fraction) -> Column:
     return -floor_div(-size.cast("long") * threshold.numerator, threshold.denominator).cast("int")
 
 
+def _reaches(n_shared: Column, both_sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets whose sizes add up to ``both_sizes`` are similar enough if they share this many grams."""
+    return n_shared.cast("long") * threshold.denominator >= (both_sizes - n_shared).cast("long") * threshold.numerator
+
+
 def _gram_signatures(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each name's ``size`` and signatures, with the grams ``left`` to share if these are the first it shares."""
     size = F.col("size")
     sized = ranked.withColumn("size", F.size("grams")).withColumn("shared", _least_shared(size, threshold))
     # Single grams serve the pairs that triples cannot: those sharing under three, or with a long name.
@@ -147,4 +174,5 @@ def _gram_signatures(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         later = F.sequence(F.col("place") + 1, size - F.col("shared") + nth)
         chosen = chosen.withColumn("place", F.explode(F.when(F.col("width") > nth, later).otherwise(F.array("place"))))
         chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("grams", "place")))
-    return chosen.select("text", "size", "signature")
+    passed_over = F.col("place") + 1 - F.col("width")
+    return chosen.select("text", "size", "bits", (size - passed_over).alias("left"), "signature")
