@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args, get_origin
 
 from trialweave.jobs import Job, all_jobs
@@ -23,8 +23,13 @@ _HELP = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job named in ``argv`` and show or save its result. Returns the exit status."""
-    options = vars(_parser().parse_args(argv))
+    """Run the catalog job named in ``argv``. Returns the exit status."""
+    return run_command("trialweave", "Reconcile a trial feed with a compound catalog.", all_jobs(), argv)
+
+
+def run_command(program: str, summary: str, jobs: Mapping[str, Job], argv: Sequence[str] | None = None) -> int:
+    """Run the one of ``jobs`` named in ``argv`` and show or save its result. Returns the exit status."""
+    options = vars(_parser(program, summary, jobs).parse_args(argv))
     job, master, save = options.pop("job"), options.pop("master"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("trialweave").setLevel(logging.INFO)
@@ -40,10 +45,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trialweave", description="Reconcile a trial feed with a compound catalog.")
+def _parser(program: str, summary: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "`")
         command = commands.add_parser(
             name,

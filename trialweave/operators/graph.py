@@ -107,6 +107,16 @@ def nearest_sources(nodes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     return sources.union(others.select("node", F.col("best.hops") + 1, "best.nearest"))
 
 
+def local_roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Within a task: for each node from 0 to ``n_nodes``, the least one that the edges ``a``-``b`` connect it to."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _ordered(edges: DataFrame, one: str, other: str) -> DataFrame:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     return edges.where(F.col(one) != F.col(other)).select(*ends)
@@ -177,11 +187,7 @@ def _collapse(chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for chunk in _chunks(batches, chunk_rows):
         names = pc.unique(pa.concat_arrays(chunk.columns)).sort()
         a, b = (pc.index_in(column, names).to_numpy() for column in chunk.columns)
-        root = np.arange(len(names))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = local_roots(a, b, len(names))
         leaves = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch([names.take(leaves), names.take(root[leaves])], names=["node", "root"])
 
