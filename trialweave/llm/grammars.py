@@ -45,15 +45,17 @@ def infer_automaton(examples: Iterable[str], n_symbols: int, significance: float
     """Generalise ``examples``, written in an alphabet of ``n_symbols``, to the format that they share.
 
     Starting from their prefix tree, each state is merged into the busiest kept state from which a Hoeffding
-    test at level ``significance`` cannot tell it apart, or else is kept. Fixed prefixes survive as chains of
-    states, and random parts collapse into loops.
+    test cannot tell it apart, or else is kept; a lower ``significance`` merges more. Fixed prefixes survive as chains
+    of states, and random parts collapse into loops.
     """
     kept = [_prefix_tree(examples)]
+    # More examples mean more tests, and each that errs leaves a needless state with too few counts.
+    level = significance / max(kept[0].visits, 1)
     while frontier := _frontier(kept):
         parent, symbol = max(frontier, key=lambda edge: edge[0].targets[edge[1]].visits)
         node = parent.targets[symbol]
         busiest_first = sorted(reversed(kept), key=lambda state: -state.visits)
-        twin = next((state for state in busiest_first if _compatible(state, node, significance)), None)
+        twin = next((state for state in busiest_first if _compatible(state, node, level)), None)
         if twin is None:
             kept.append(node)
         else:
