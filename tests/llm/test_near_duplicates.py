@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, made_up_words, prose, words_of
 from tests.support import bag, rows, settings
@@ -50,7 +51,17 @@ def test_links_and_classes_equal_all_pairs(spark, forest):
     texts += ["a b", "a\tb ", "b a", "a", "a a a a a", "a a a a a a", "", "", None]
     texts += [edited(0, 90_000, seed, 9) for seed in (1, 2)]
     random.Random(0).shuffle(texts)
-    assert rows(similarity_classes(documents(spark, list(enumerate(texts))), forest)) == plain_classes(texts)
+    docs, expected = documents(spark, list(enumerate(texts))), plain_classes(texts)
+    assert rows(similarity_classes(docs, forest)) == expected
+    assert rows(drop_near_duplicates(docs, forest), "doc_id") == bag(*{(label,) for _, label, _, _ in expected})
+
+
+def test_dropping_a_crowd_of_near_copies_does_not_compare_all_its_pairs(spark, caplog):
+    crowd = spark.range(10_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 60)), "id").alias("text"))
+    with caplog.at_level(logging.INFO, "trialweave.llm.lsh_forest"):
+        assert rows(drop_near_duplicates(crowd), "doc_id") == bag((0,))
+    _, n_links_checked, _ = caplog.records[-1].args
+    assert n_links_checked < 100_000
 
 
 def test_many_pairs_at_the_threshold_shorten_the_prefix_until_recall_is_reached(spark, caplog):

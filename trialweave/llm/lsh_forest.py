@@ -16,19 +16,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.llm.batches import Columns, map_tasks, whole_groups
 from trialweave.llm.shingles import LABEL_SYMBOLS, SYMBOL_BITS, jaccard_matrix
-from trialweave.operators.graph import local_roots
+from trialweave.operators.graph import connected_components, local_roots
 from trialweave.operators.partitioning import n_cores, shuffle_width
 from trialweave.operators.skew import skew_join
 from trialweave.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
-_TILE = ["tree", "prefix", "low", "high"]
+_NODE = ["tree", "prefix"]
+_TILE = [*_NODE, "low", "high"]
 _LINK_SCHEMA = "text_id long, connected_to long, n_linked_rows long, n_linked_texts long, n_marginal long"
 
 # Prefixes are shortened by at most this many symbols past the depth at which the target recall is assured.
@@ -61,7 +62,9 @@ class Forest(NamedTuple):
         return range(assured[-1], max(assured[-1] - _SPARE_LEVELS, 1) - 1, -1)
 
 
-def link_texts(texts: DataFrame, with_text: Callable[[DataFrame], DataFrame], forest: Forest) -> DataFrame:
+def link_texts(
+    texts: DataFrame, with_text: Callable[[DataFrame], DataFrame], forest: Forest, count_links: bool = True
+) -> DataFrame:
     """Rows of ``text_id``, one text that links have ``connected_to`` it, and part of its ``n_linked_rows``.
 
     ``texts`` is a stored table of distinct texts: ``text_id``, ``labels``, ``n_words`` and ``n_copies``.
@@ -70,25 +73,46 @@ def link_texts(texts: DataFrame, with_text: Callable[[DataFrame], DataFrame], fo
 
     After each depth, the links that a longer prefix would have missed are counted. While they are a greater share
     than the target recall may lose, the corpus has many pairs near the threshold and the prefix is shortened again.
+
+    Counting the links in a crowd of near copies takes work in the square of its size, though spread over tasks.
+    Without ``count_links`` the same texts are connected but the counts mean nothing: a crowded node's texts are first
+    compared with just one of them, and pairs that this has connected are then passed over.
     """
     depths = forest.depths()
     tries = _sorted_tries(texts, depths[-1])
-    found, n_links = [], 0
-    for depth in depths:
-        search = _Search(forest, depth, takes_deeper=not found)
-        tiles = _tiles(tries, texts, search)
+
+    def compare(leaves: DataFrame, search: _Search) -> DataFrame:
+        tiles = _tiles(leaves, texts, forest)
         needed = _by_tile(tiles).mapInArrow(partial(_with_candidates, search), tiles.schema.toNullable())
-        candidates = _by_tile(with_text(materialize(needed)))
-        found.append(materialize(map_tasks(candidates, partial(_verify, search), _LINK_SCHEMA)))
-        link_ends = found[-1].agg(F.sum("n_linked_texts"), F.sum("n_marginal")).first()
-        n_new, n_marginal = ((count or 0) // 2 for count in link_ends)
-        n_links += n_new
+        return materialize(map_tasks(_by_tile(with_text(materialize(needed))), partial(_verify, search), _LINK_SCHEMA))
+
+    found = []
+    for depth in depths:
+        search = _Search(forest, depth, takes_deeper=depth == depths[0])
+        prefix = F.shiftright("label", _bits_after(depth)).alias("prefix")
+        leaves = tries.where(F.col("shared") >= depth).select("tree", prefix, "text_id", "n_words")
+        level = []
+        if count_links or (crowds := _crowded_nodes(leaves, forest)).isEmpty():
+            leaves = leaves.withColumn("settled", F.lit(False))
+        else:
+            around_pivots = skew_join(leaves, crowds, _NODE).withColumn("settled", F.col("text_id") != F.col("pivot"))
+            level.append(compare(around_pivots, search))
+            leaves = _settle_largest_class(leaves, reduce(DataFrame.union, found + level))
+        level.append(compare(leaves, search))
+        found += level
+        n_links, n_marginal = _count_links(found, "n_linked_texts"), _count_links(level, "n_marginal")
         _log.info("prefixes of %d symbols: %d links, %d of which no longer one finds", depth, n_links, n_marginal)
         if n_marginal <= (1 - forest.target_recall) * n_links:
             break
     return reduce(DataFrame.union, found)
 
 
+def linked_components(links: DataFrame) -> DataFrame:
+    """From the rows of ``link_texts``, the ``root`` of each ``text_id`` that is connected to a lesser one."""
+    edges = links.select(F.col("text_id").alias("a"), F.col("connected_to").alias("b"))
+    return connected_components(edges).withColumnRenamed("node", "text_id")
+
+
 class _Search(NamedTuple):
     """One level of the search. The first one also takes the pairs that meet deeper; later ones leave them out."""
 
@@ -154,18 +178,49 @@ def _descend(min_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
         yield {**dict(zip(kept.column_names, kept.columns)), "shared": shared[shared >= min_depth]}
 
 
-def _tiles(tries: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
-    """Split the texts below each node into blocks, and list each text for every pair of blocks that it is in."""
-    prefix = F.shiftright("label", _bits_after(search.depth)).alias("prefix")
-    leaves = tries.where(F.col("shared") >= search.depth).select("tree", prefix, "text_id", "n_words")
-    n_texts = F.count("*")
-    needed = F.greatest(n_texts / search.forest.block_texts, F.sum("n_words") / search.forest.block_words)
-    nodes = leaves.groupBy("tree", "prefix").agg(F.least(F.ceil(needed), n_texts).alias("n_blocks"), n_texts.alias("n"))
-    members = skew_join(leaves.drop("n_words"), nodes.where("n > 1"), ["tree", "prefix"])
+def _count_links(found: list[DataFrame], column: str) -> int:
+    """Both of its texts report a link."""
+    return (reduce(DataFrame.union, found).agg(F.sum(column)).first()[0] or 0) // 2
+
+
+def _n_blocks(chosen: Column, forest: Forest) -> Column:
+    """Aggregate: how many blocks the ``chosen`` leaves need."""
+    n_texts, n_words = F.count_if(chosen), F.sum(F.col("n_words") * chosen.cast("int"))
+    return F.least(F.ceil(F.greatest(n_texts / forest.block_texts, n_words / forest.block_words)), n_texts)
+
+
+def _crowded_nodes(leaves: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes whose texts do not fit one block, each with one of them as ``pivot``."""
+    nodes = leaves.groupBy(_NODE).agg(_n_blocks(F.lit(True), forest).alias("n"), F.min("text_id").alias("pivot"))
+    return materialize(nodes.where("n > 1").drop("n"))
+
+
+def _settle_largest_class(leaves: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark as ``settled``, in each node, the largest set of its texts that ``links`` connect already."""
+    rooted = materialize(leaves.join(linked_components(links), "text_id", "left"))
+    sizes = rooted.dropna(subset="root").groupBy(*_NODE, "root").count()
+    largest = sizes.groupBy(_NODE).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    settled = F.coalesce(F.col("root") == F.col("largest"), F.lit(False))
+    return materialize(skew_join(rooted, largest, _NODE, "left").select(*leaves.columns, settled.alias("settled")))
+
+
+def _tiles(leaves: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Split each node's leaves into blocks, and list each leaf for every pair of blocks that it is compared in.
+
+    Leaves that are ``settled`` have the later blocks, which are compared with the open ones but not with each other.
+    """
+    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
+    nodes = leaves.groupBy(_NODE).agg(
+        _n_blocks(~settled, forest).alias("n_open"),
+        _n_blocks(settled, forest).alias("n_settled"),
+        F.count("*").alias("n"),
+    )
+    members = skew_join(leaves.select(*_NODE, "text_id", settled), nodes.where("n > 1 AND n_open > 0"), _NODE)
+    draw = F.xxhash64("text_id")
     blocked = members.join(texts.select("text_id", "n_copies", "labels"), "text_id").select(
         "*",
-        F.pmod(F.xxhash64("text_id"), "n_blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
+        F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)).alias("block"),
+        F.explode(F.sequence(F.lit(0), n_open + F.when(settled, 0).otherwise(n_settled) - 1)).alias("other"),
     )
     ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     return blocked.select("tree", "prefix", *ends, "block", "text_id", "n_copies", "labels")

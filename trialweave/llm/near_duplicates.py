@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.text import null_to_empty
 from trialweave.llm.batches import text_function
-from trialweave.llm.lsh_forest import Forest, link_texts
+from trialweave.llm.lsh_forest import Forest, link_texts, linked_components
 from trialweave.llm.shingles import minhash_labels
-from trialweave.operators.graph import connected_components
 from trialweave.operators.skew import may_broadcast, skew_join
 from trialweave.workspace import materialize
 
@@ -26,15 +25,16 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     class of its own. Repeated rows are copies of each other; ids may be null or shared. Other columns are ignored,
     and an empty table gives no rows.
     """
-    return _classify(docs, forest).select("doc_id", "class_id", "class_size", "n_links")
+    return _classify(docs, forest, count_links=True).select("doc_id", "class_id", "class_size", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row of each of the ``similarity_classes``, with all its columns: that with the least ``doc_id``.
 
-    Null ids come last, and a tie is settled by a digest of the text. Of a repeated row, one stays.
+    Null ids come last, and a tie is settled by a digest of the text. Of a repeated row, one stays. Links are not
+    counted, so even a huge group of near copies takes work in proportion to its size.
     """
-    grouped = _classify(docs, forest).where("class_size > 1")
+    grouped = _classify(docs, forest, count_links=False).where("class_size > 1")
     verdicts = materialize(grouped.groupBy(F.struct("doc_id", "digest").alias("identity"), "is_first").count())
     affected = verdicts.where(~F.col("is_first") | (F.col("count") > 1))
     repeated = verdicts.where(F.col("is_first") & (F.col("count") > 1))
@@ -47,7 +47,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     return kept if repeated.isEmpty() else kept.union(among(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
-def _classify(docs: DataFrame, forest: Forest) -> DataFrame:
+def _classify(docs: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
     """``similarity_classes``, with each row's ``digest`` and whether it ``is_first`` in its class."""
     minhash = partial(minhash_labels, forest.shingle_words, forest.n_trees)
     sketch = text_function(minhash, "n_words long, labels array<long>")("text").alias("sketch")
@@ -59,7 +59,7 @@ def _classify(docs: DataFrame, forest: Forest) -> DataFrame:
         *(F.first(name).alias(name) for name in ("n_words", "labels")),
     )
     texts = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()))
-    links = link_texts(texts, partial(_with_text, docs, texts), forest)
+    links = link_texts(texts, partial(_with_text, docs, texts), forest, count_links)
     classified = skew_join(rows.select("doc_id", "digest"), _classes(texts, links), "digest", "left")
     has_class = F.col("first").isNotNull()
     return classified.select(
@@ -74,10 +74,8 @@ def _classify(docs: DataFrame, forest: Forest) -> DataFrame:
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``digest`` of a text with copies or links: ``n_links``, ``class_size`` and the class's ``first`` row."""
-    components = connected_components(links.select(F.col("text_id").alias("a"), F.col("connected_to").alias("b")))
     counts = links.groupBy("text_id").agg(F.sum("n_linked_rows").alias("n_linked_rows"))
-    roots = components.withColumnRenamed("node", "text_id")
-    joined = texts.join(counts, "text_id", "left").join(roots, "text_id", "left")
+    joined = texts.join(counts, "text_id", "left").join(linked_components(links), "text_id", "left")
     n_links = (F.col("n_copies") - 1 + F.coalesce("n_linked_rows", F.lit(0))).alias("n_links")
     root = F.coalesce("root", "text_id").alias("root")
     members = materialize(joined.select("digest", "doc_id", "n_copies", n_links, root).where("n_links > 0"))
