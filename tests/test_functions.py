@@ -154,3 +154,17 @@ def test_texts_noted_while_parsing_equal_those_found_by_walking(evaluate):
     walked = evaluate(lambda doc: json_walk.find_objects(doc, "km")["objects"]["texts"], documents)
     assert evaluate(lambda doc: json_walk.find_texts(doc, "km"), documents) == walked
     assert sum(len(texts or ()) > 2 for texts in walked) > 50
+
+
+def test_a_document_20000_levels_deep_is_read_like_any_other(evaluate):
+    def deep(core):
+        return '[{"a":' * 10_000 + core + "}]" * 10_000
+
+    good = deep('{"k": "]\\" [0", "m": [[], 1]}')
+    # Made-up damage.
+    bad = [good[:-1], good + "]", good + "[]", good[:-1] + "}", deep("[1,]"), deep('"open'), deep("[] []"), deep("NaN")]
+    assert evaluate(json_walk.is_json_document, [good, *bad]) == [True] + [False] * len(bad)
+    assert evaluate(lambda doc: json_walk.find_texts(doc, "k"), [good, bad[0]]) == [[[']" [0']], None]
+    (found,) = evaluate(lambda doc: json_walk.find_objects(doc, "km"), [good])
+    inner = {"pointer": "/0/a" * 10_000, "types": ["string", "array"], "texts": [']" [0', None]}
+    assert found == {"depth": 20_003, "objects": [inner]}

@@ -7,20 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import bag, mapping, read_delimited, rows, settings
+from tests.support import bag, mapping, read_delimited, rows, settings, write_tables
 from trialweave.plans.intake.checks import check_feed_encoding, check_file_headers
+from trialweave.plans.steps import files as steps
 from trialweave.sources import delimited, sinks
 from trialweave.sources.archive import RestoredArchive
 from trialweave.sources.feed import file_ledger, parse_feed, raw_headers, scan_raw_delimited
 from trialweave.sources.landing import LandingFolder
 from trialweave.sources.lines import accepted, quarantined, scan_clean_lines
+from trialweave.sources.lists import parse_ignore_lists
 from trialweave.sources.sheets import parse_sheets
 from trialweave.sources.tables import Tables
 
 
 def land(folder, files):
     for name, landed_at, content in files:
-        path = folder / name.removeprefix("../_")
+        path = folder / name.removeprefix("../")
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content if isinstance(content, bytes) else content.encode())
         os.utime(path, (landed_at.timestamp(),) * 2)
@@ -82,6 +84,32 @@ def test_outsized_files_parse_like_files_read_whole(spark, tmp_path, monkeypatch
     assert rows(parse(folder.files())) == whole
 
 
+@pytest.mark.parametrize("n_lines", [10, 120_000], ids=["small", "outsized"])
+@pytest.mark.parametrize(("ending", "last"), [(b"\r", "last\r"), (b"\r\n", "last")])
+def test_the_ends_of_a_file_read_alike_at_any_size(spark, tmp_path, n_lines, ending, last):
+    content = b"\xef\xbb\xbfID\tDrugs\tType\tCtl\tMA\n" + b"T1\tAlphavir\n" * n_lines + b"last" + ending
+    folder = LandingFolder(spark, land(tmp_path, [("marked.txt", awkward.MAY, content)]))
+    assert (folder.workload.outsized_above is not None) == (n_lines > 10)
+    assert rows(file_ledger(parse_feed(folder))) == bag(("marked.txt", "windows-1252", False, 0, n_lines + 1))
+    assert rows(parse_ignore_lists(folder).where(F.col("line_no") > n_lines + 1), "drug") == bag((last,))
+
+
+def test_only_bookkeeping_files_are_passed_over(spark, tmp_path):
+    delivered = [(name, awkward.MAY, b"x") for name in ("plain", "_x", ".x", "_dir/deep/y", "dir/_z")]
+    others = [(name, awkward.MAY, b"x") for name in ("_SUCCESS", ".other.crc", "_temporary/y", "y._COPYING_", ".y.tmp")]
+    assert rows(LandingFolder(spark, land(tmp_path, delivered + others)).files()) == bag(*delivered)
+
+
+def test_plain_scans_lose_no_line(spark, tmp_path):
+    ignored = "Drugs\tReason\nNA\tkeep me\nBare\na\tb\tc\n"
+    sheet = "\n\n\nPage,Compound Name,Clinical name,Other names,Drug Status\n1,NA,,,Approved\n"
+    data_dir = write_tables(tmp_path, list_files=[("a", "ignore", ignored)], sheet_files=[("b", awkward.MAY, sheet)])
+    assert rows(steps.scan_delimited(spark, data_dir)) == bag(
+        (None, "keep me", None, None), ("Bare", None, None, None), (None, None, "more than two fields", "a\tb\tc")
+    )
+    assert rows(steps.scan_catalog(spark, data_dir), "compound_name", "drug_status") == bag((None, "Approved"))
+
+
 def test_many_small_files_share_few_tasks(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     files = [(f"{number}.txt", awkward.MAY, b"x") for number in range(100 * cores)]

@@ -5,6 +5,7 @@ variant type sorts object keys, which loses the order of the text.
 """
 
 import json
+import re
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -28,6 +29,7 @@ _TYPE_NAMES = {
     list: "array",
 }
 _CONTAINERS = frozenset((dict, list))
+_BRACKET_OR_RUN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[^"{}\[\]]+|.', re.DOTALL)
 
 _STRINGS = pa.list_(pa.string())
 _OBJECT = pa.struct({"pointer": pa.string(), "types": _STRINGS, "texts": _STRINGS})
@@ -80,14 +82,41 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _parse(doc: str | None, object_hook: Callable[[dict], dict] | None = None) -> dict | list | None:
+def _decoder(object_hook: Callable[[dict], dict] | None = None) -> json.JSONDecoder:
+    return json.JSONDecoder(object_hook=object_hook, parse_int=float, parse_constant=_reject_constant)
+
+
+def _parse(doc: str | None) -> dict | list | None:
+    decoder = _decoder()
     try:
-        root = json.loads(doc or "", object_hook=object_hook, parse_int=float, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        try:
+            root = decoder.decode(doc or "")
+        except RecursionError:
+            root = _decode_by_level(doc, decoder)
+    except ValueError:
         return None
     return root if isinstance(root, (dict, list)) else None
 
 
+def _decode_by_level(doc: str, decoder: json.JSONDecoder) -> object:
+    """Decode a document of any depth: each container on its own, with ``[n]`` standing in for the n-th finished one."""
+    unclosed, finished = [[]], []
+    for piece in _BRACKET_OR_RUN.findall(doc):
+        if piece in ("{", "["):
+            unclosed.append([])
+        unclosed[-1].append(piece)
+        if piece in ("}", "]") and len(unclosed) > 1:
+            node = decoder.decode("".join(unclosed.pop()))
+            for step, value in list(node.items() if type(node) is dict else enumerate(node)):
+                if type(value) is list:
+                    node[step] = finished[int(value[0])]
+            unclosed[-1].append(f"[{len(finished)}]")
+            finished.append(node)
+    if len(unclosed) > 1:
+        raise ValueError("a bracket is never closed")
+    return finished[int(decoder.decode("".join(unclosed[0]))[0])]
+
+
 def _containers(root: dict | list, write_step: Callable[[str | int], str]) -> Iterator[tuple[str, int, dict | list]]:
     """Every object and array with its path and its depth, in the order they open."""
     pending = [("", 1, root)]
@@ -116,12 +145,17 @@ def _gather(keys: tuple[str, ...], doc: str | None) -> list[list] | None:
             found.append(node)
         return node
 
-    if _parse(doc, note) is None:
+    try:
+        is_document = type(_decoder(note).decode(doc or "")) in _CONTAINERS
+    except ValueError:
         return None
+    except RecursionError:
+        is_document = False
     # Objects are noted as they close, which is the order they open in unless one may hold another.
-    if any(type(value) in _CONTAINERS for node in found[1:] for value in node.values()):
-        return [texts for _, _, texts in _search(keys, doc)[1]]
-    return [_texts(node, keys) for node in found]
+    if is_document and not any(type(value) in _CONTAINERS for node in found[1:] for value in node.values()):
+        return [_texts(node, keys) for node in found]
+    _, objects = _search(keys, doc)
+    return objects and [texts for _, _, texts in objects]
 
 
 def _search(keys: tuple[str, ...], doc: str | None) -> tuple:

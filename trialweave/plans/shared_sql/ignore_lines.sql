@@ -1,7 +1,7 @@
 -- The lines of the ignore lists, with their number of fields.
 -- uses: list_lines, null_tokens
 SELECT
-    file_path, line_no, len(fields) AS n_fields,
+    file_path, line_no, line, len(fields) AS n_fields,
     CASE WHEN fields[1] NOT IN (SELECT unnest(list) FROM null_tokens) THEN fields[1] END AS drug,
     CASE WHEN fields[2] NOT IN (SELECT unnest(list) FROM null_tokens) THEN fields[2] END AS reason
 FROM (

@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialweave.functions.delimited import quoted_fields
+from trialweave.functions.text import null_to_empty
 from trialweave.operators import documents
 from trialweave.operators.cleaning import extract_anchors, map_flags, spelling_counts
 from trialweave.operators.identifiers import lookup_identifiers
@@ -44,17 +46,29 @@ def scan_id_list(spark: SparkSession, data_dir: str, landing_dir: str | None = N
 
 
 def scan_delimited(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Read the ignore lists as plain tab-separated files, padding short lines and cutting long ones."""
+    """Show every nonblank line of the ignore lists as a plain tab-separated reader sees it; short lines are padded.
+
+    A line with surplus fields is not cut: it is kept whole in ``line``, and ``set_aside`` says why.
+    """
     folder = landed_files(Tables(spark, data_dir), "ignore", landing_dir)
-    return delimited.scan_delimited(spark, folder.path, schema="drug string, reason string").dropna(subset="drug")
+    schema = "drug string, reason string, line string"
+    scanned = delimited.scan_delimited(spark, folder.path, schema=schema, columnNameOfCorruptRecord="line")
+    overlong = F.size(quoted_fields(null_to_empty("line"), "\t")) > 2
+    return scanned.select(
+        *(F.when(~overlong, F.col(name)).alias(name) for name in ("drug", "reason")),
+        F.when(overlong, "more than two fields").alias("set_aside"),
+        F.when(overlong, F.col("line")).alias("line"),
+    )
 
 
 def scan_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Gather the sheet exports into one clean CSV, ``master``, and read it as a catalog; lists show as JSON."""
+    """Gather the sheet exports into one clean CSV, ``master``, and read it as a catalog; lists show as JSON.
+
+    Every record is shown, also one whose name is a null token.
+    """
     records = scan_sheet_export(spark, data_dir)
     folder = sinks.publish(spark, output_dir, {"master": partial(sinks.write_delimited, records)})
     catalog = delimited.scan_catalog(spark, f"{folder}/master", list_cols=NAME_LIST_COLUMNS)
-    catalog = catalog.dropna(subset="compound_name")
     return catalog.withColumns(
         {"line_no": F.col("line_no").cast("int"), **{name: F.to_json(name) for name in NAME_LIST_COLUMNS}}
     )

@@ -1,4 +1,4 @@
--- uses: sheet_rows
+-- uses: sheet_cells
 SELECT * EXCLUDE (lists) REPLACE (
     to_json(lists[1])::VARCHAR AS clinical_name, to_json(lists[2])::VARCHAR AS other_names
 )
@@ -14,5 +14,5 @@ FROM (
                 lambda token: token <> ''
             )
         ) AS lists
-    FROM sheet_rows
+    FROM sheet_cells
 )

@@ -1,20 +1,18 @@
 """Archive tables, which hold landed files as rows, and replaying them as files."""
 
-import re
 import sys
 import uuid
 from collections.abc import Iterator
 from functools import cached_property, partial
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.operators.partitioning import spread
 from trialweave.operators.skew import skew_join
-from trialweave.sources.filesystem import FileSystem
+from trialweave.sources.filesystem import FileSystem, storage_in_task
 from trialweave.sources.landing import LandingFolder, Workload
 from trialweave.workspace import materialize, new_folder
 
@@ -47,8 +45,8 @@ class RestoredArchive(LandingFolder):
         """How the files are shared out, decided from the lengths noted while unpacking."""
         return Workload.of(self._manifest)
 
-    def empty_files(self) -> DataFrame:
-        """The files without a byte."""
+    def unscanned_files(self) -> DataFrame:
+        """The files without a byte. No other is left out of a scan, since all were given plain names."""
         return self._manifest.where(F.col("length") == 0).select("file_path", "landed_at", F.lit(b"").alias("content"))
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def landing_time(archive: DataFrame) -> Column:
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder_uri))
+    files, root = storage_in_task(folder_uri)
     shard = f"{root}/{TaskContext.get().partitionId()}"
     for batch in batches:
         files.create_dir(shard)

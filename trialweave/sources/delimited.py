@@ -29,7 +29,7 @@ def scan_delimited(
 
 
 def read_back(
-    spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t", header: bool = True
+    spark: SparkSession, path: str, schema: StructType | str | None, sep: str = "\t", header: bool = True
 ) -> DataFrame:
     """Exactly what ``sinks.write_delimited`` wrote, line breaks included; only ``''`` has become null."""
     return scan_delimited(spark, path, sep, schema, null_tokens=(), header=header, multiLine=True, lineSep="\n")

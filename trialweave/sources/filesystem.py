@@ -1,9 +1,15 @@
 """The few folder operations that DataFrames do not offer, on any file system the cluster is set up for."""
 
 import re
+import sys
 
+import pyarrow.fs
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
@@ -28,6 +34,26 @@ class FileSystem:
         """Create an empty file, which must not exist."""
         self._fs.create(self._path(path), False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which must not exist."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
         self._fs.mkdirs(self._path(target).getParent())
@@ -39,6 +65,15 @@ class FileSystem:
         found = self._fs.globStatus(self._path(f"{escape_glob(folder)}/*/{escape_glob(entry)}"))
         return sorted(status.getPath().getParent().getName() for status in found or ())
 
+    def entries(self, folder: str) -> list[str]:
+        """The names of the files and folders in ``folder``."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+
+
+def storage_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """For Python code on an executor, which cannot call Hadoop: the file system that holds ``uri``, and its path."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches just ``path``."""

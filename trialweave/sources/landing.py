@@ -1,15 +1,26 @@
 """Folders in which raw files land. A file is read as a ``file_path``, a ``landed_at`` time and its ``content``."""
 
+import posixpath
 import re
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.operators.partitioning import n_cores
-from trialweave.sources.filesystem import FileSystem
+from trialweave.operators.partitioning import before_fan_out, n_cores
+from trialweave.sources.filesystem import FileSystem, storage_in_task
+
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The names of markers, checksums and uploads in progress, which tools leave beside the files that they deliver.
+BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\.DS_Store|.*\._COPYING_|[_.].*\.(?:crc|tmp|part|partial)", re.DOTALL)
 
 # One task always takes a file of up to the first size, and never one above the second.
 WHOLE_FILE_BYTES = (2**20, 64 * 2**20)
@@ -20,6 +31,7 @@ _TASK_BYTES = 64 * 2**20
 _OPEN_COST_BYTES = 64 * 2**10
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_UNSCANNED_SCHEMA = "file_path string, landed_at long, content binary"
 
 
 @dataclass(frozen=True)
@@ -42,7 +54,8 @@ class Workload:
 class LandingFolder:
     """The files at any depth of a folder. They must appear whole, for instance by a rename.
 
-    A file is known by its path inside the folder and lands when it was last modified.
+    A file is known by its path inside the folder and lands when it was last modified. Every file is read,
+    except those whose name, or a folder's above them, matches ``BOOKKEEPING``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,30 +68,37 @@ class LandingFolder:
         return Workload.of(self._scan.select("length").coalesce(n_cores(self.spark)))
 
     def files(self, up_to_bytes: int | None = None) -> DataFrame:
-        """The files, each read whole, including empty ones and leaving out those above a size."""
+        """The files, each read whole, leaving out those that ``split_lines`` gives for the same size."""
         scan = self._scan if up_to_bytes is None else self._scan.where(F.col("_metadata.file_size") <= up_to_bytes)
-        return self._whole(scan).unionByName(self.empty_files())
+        return self._whole(scan).unionByName(self.unscanned_files())
+
+    def unscanned_files(self) -> DataFrame:
+        """The files that Spark leaves out of every scan: empty ones, and those named or filed under ``_x`` or ``.x``.
 
-    def empty_files(self) -> DataFrame:
-        """The files without a byte. Spark lists them but leaves them out of every scan."""
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
-        scanned = self._scan.select(self._inner_path("_metadata.file_path")).coalesce(n_cores(self.spark))
-        empty = listed.select(self._inner_path("uri")).join(scanned, "file_path", "left_anti")
-        return empty.withColumns({"landed_at": F.lit(None).cast("timestamp"), "content": F.lit(b"")})
+        Executors list the subfolders side by side and read these files whole. An empty one has no landing time.
+        """
+        folders = self.spark.range(1, numPartitions=1).mapInArrow(partial(_list_folders, self._uri), "folder string")
+        found = before_fan_out(folders).mapInArrow(partial(_read_unscanned, self._uri), _UNSCANNED_SCHEMA)
+        return found.withColumn("landed_at", F.timestamp_millis("landed_at"))
 
     def split_lines(self, above_bytes: int) -> DataFrame:
-        """Large files read in splits: a line per ``content``, its ``split``, and a ``serial`` that counts up in it."""
+        """Large files read in splits: a line per ``content``, its ``split``, and a ``serial`` that counts up in it.
+
+        The reader drops a leading byte-order mark and does not tell whether the last line was ended, but both show
+        in what is left over of the ``file_size``.
+        """
         lines = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
         lines = lines.where(F.col("_metadata.file_size") > above_bytes).select(
             *self._identity(),
             F.col("value").cast("binary").alias("content"),
+            F.col("_metadata.file_size"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
         )
         return self._labelled(lines)
 
     def stream(self, **options: str | int) -> DataFrame:
-        """The nonempty files as they land, each read whole, with the file source's ``options``."""
+        """All but the ``unscanned_files`` as they land, each read whole, with the file source's ``options``."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         return self._whole(reader.options(recursiveFileLookup=True, **options).load(self.path))
 
@@ -87,15 +107,14 @@ class LandingFolder:
         return self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
 
     @cached_property
-    def _depth(self) -> int:
-        return len(re.findall("/+", FileSystem(self.spark, self.path).uri(self.path) + "/"))
-
-    def _inner_path(self, uri: str) -> Column:
-        inner = F.regexp_replace(uri, rf"\A(?:[^/]*/+){{{self._depth}}}", "")
-        return F.url_decode(F.replace(inner, F.lit("+"), F.lit("%2B"))).alias("file_path")
+    def _uri(self) -> str:
+        return FileSystem(self.spark, self.path).uri(self.path)
 
     def _identity(self) -> list[Column]:
-        return [self._inner_path("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("landed_at")]
+        depth = len(re.findall("/+", self._uri + "/"))
+        inner = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/+){{{depth}}}", "")
+        file_path = F.url_decode(F.replace(inner, F.lit("+"), F.lit("%2B"))).alias("file_path")
+        return [file_path, F.col("_metadata.file_modification_time").alias("landed_at")]
 
     def _whole(self, scan: DataFrame) -> DataFrame:
         return self._labelled(scan.select(*self._identity(), "content").coalesce(self.workload.n_tasks))
@@ -103,3 +122,21 @@ class LandingFolder:
     def _labelled(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the path and landing time by which their files are known."""
         return rows
+
+
+def _list_folders(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = storage_in_task(uri)
+    inner = [entry.path for entry in storage.get_file_info(FileSelector(root)) if entry.type == FileType.Directory]
+    yield pa.record_batch({"folder": [root, *inner]})
+
+
+def _read_unscanned(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = storage_in_task(uri)
+    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+        for entry in storage.get_file_info(FileSelector(folder, recursive=folder != root)):
+            path = posixpath.relpath(entry.path, root)
+            unscanned = entry.is_file and (entry.size == 0 or re.search(r"(?:\A|/)[_.]", path))
+            if unscanned and not any(map(BOOKKEEPING.fullmatch, path.split("/"))):
+                landed_at = pa.array([entry.mtime_ns // 10**6 if entry.size else None], pa.int64())
+                with storage.open_input_file(entry.path) as file:
+                    yield pa.record_batch({"file_path": [path], "landed_at": landed_at, "content": [file.read()]})

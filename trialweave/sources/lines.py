@@ -1,5 +1,6 @@
 """Numbered lines of raw files, each carrying the facts about its file that are needed to parse it."""
 
+import codecs
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -163,12 +164,23 @@ def _number_runs(files: DataFrame, layout: Layout) -> DataFrame:
 
 def _number_splits(raw: DataFrame, layout: Layout) -> DataFrame:
     """The lines of ``LandingFolder.split_lines``, each split counting on from the sizes of those before it."""
-    line = F.substring_index(layout.text(F.concat("content", F.lit(b"\n"))), "\n", 1)
     # Serial numbers hold only for one scan, so it is stored before it is used twice.
-    lines = materialize(raw.withColumn("line", line).drop("content"))
-    splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = splits.select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"))
-    return lines.join(shifts, ["file_path", "split"]).select(
-        "file_path", "landed_at", (F.col("serial") + F.col("shift")).cast("int").alias("line_no"), "line"
+    lines = materialize(raw)
+    splits = lines.groupBy("file_path", "file_size", "split").agg(
+        F.count("*").alias("n_lines"), F.max("serial").alias("last"), F.sum(F.length("content") + 1).alias("n_bytes")
     )
+    file = Window.partitionBy("file_path")
+    facts = splits.select(
+        "file_path",
+        "split",
+        (F.sum("n_lines").over(file.orderBy("split")) - F.col("last")).alias("shift"),
+        F.sum("n_lines").over(file).alias("last_no"),
+        # Three bytes are left over if a byte-order mark was dropped, and one less if the last line has no LF.
+        (F.col("file_size") - F.sum("n_bytes").over(file)).alias("left_over"),
+    )
+    line_no, left_over = (F.col("serial") + F.col("shift")).cast("int"), F.col("left_over")
+    mark = F.when((line_no == 1) & left_over.isin(2, 3), F.lit(codecs.BOM_UTF8)).otherwise(F.lit(b""))
+    ending = F.when((line_no == F.col("last_no")) & left_over.isin(-1, 2), F.lit(b"")).otherwise(F.lit(b"\n"))
+    line = F.substring_index(layout.text(F.concat(mark, "content", ending)), "\n", 1)
+    placed = lines.join(facts, ["file_path", "split"])
+    return placed.select("file_path", "landed_at", line_no.alias("line_no"), line.alias("line"))
