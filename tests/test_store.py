@@ -1,5 +1,7 @@
 """Stored tables, and the merges that keep them."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,26 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
     assert not any("step-0" in path for path in reopened.read("current").inputFiles())
 
 
+def test_a_small_batch_reads_only_its_bucket_and_never_rewrites_the_bulk(spark, tmp_path):
+    store = TableStore(spark, tmp_path, keys={"current": ["id"]}, compact_every=3)
+    store.commit("bulk", {"current": spark.range(100_000).withColumn("step", F.lit(-1))})
+    for step in range(4):
+        store.commit(f"step-{step}", {"current": spark.range(step % 2, step % 2 + 1).withColumn("step", F.lit(step))})
+    contested = store.with_stored("current", spark.range(1).withColumn("step", F.lit(9)))
+    assert rows(contested) == bag((0, 9, False), (0, 2, True))
+    assert len({Path(file).parent.name for file in contested.inputFiles()}) == 1
+    assert len({Path(file).parent.name for file in store.read("current").inputFiles() if "~bulk~" in file}) == 8
+    assert rows(store.read("current").groupBy("step").count()) == bag((-1, 99_998), (2, 1), (3, 1))
+
+
+def test_only_the_periods_asked_for_are_read(spark, tmp_path):
+    store = TableStore(spark, tmp_path, partition_by={"events": F.floor(F.col("id") / 10)})
+    store.commit("all", {"events": spark.range(-20, 50)})
+    recent = store.read("events", spark.range(4, 9))
+    assert (rows(recent), len(recent.inputFiles())) == (rows(spark.range(40, 50)), 1)
+    assert store.read("events", spark.range(7, 9)).isEmpty()
+
+
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.commit("first", {"a": spark.range(1)})

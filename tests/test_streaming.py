@@ -27,7 +27,7 @@ def deliver(data_dir, delivery):
         pq.write_table(table.take(share + [1] * (name == "study_records")), path)
         os.utime(path, (1e9 - delivery * 1e8,) * 2)
     for name, _, content in awkward.FEED_FILES[delivery::N_DELIVERIES]:
-        path = data_dir / "landing" / Path(name).name.lstrip("_")
+        path = data_dir / "landing" / Path(name).name
         path.write_bytes(content)
         os.utime(path, (1e9 - delivery * 1e8,) * 2)
 
@@ -112,3 +112,19 @@ def test_replaying_the_archive_into_the_same_store_adds_nothing(spark, awkward_d
     ledger = feed.stream_feed_files(spark, awkward_dir, str(tmp_path))
     assert rows(ledger) == stated_rows(feed.stream_feed_files, awkward_dir)
     assert TableStore(spark, tmp_path).read("trials").count() == stated_rows(load_feed_files, awkward_dir).total()
+
+
+def test_a_quoted_header_counts_and_a_byte_order_mark_spoils_the_first_name(spark, empty_dir, tmp_path):
+    # Made-up downloads.
+    rest = b"\tDrugs\tType\tCtl\tMA\nT1\tAlphavir\n"
+    (tmp_path / "landing").mkdir()
+    for name, first in {"quoted": b'"ID"', "marked": b"\xef\xbb\xbfID", "_x": b"ID"}.items():
+        (tmp_path / "landing" / name).write_bytes(first + rest)
+    ledger = feed.stream_feed_files(spark, empty_dir, str(tmp_path / "store"), str(tmp_path / "landing"))
+    assert rows(ledger.drop("read_as")) == bag(("quoted", True, 1, 0), ("marked", False, 0, 1), ("_x", True, 1, 0))
+
+
+@pytest.mark.parametrize("job", [feed.stream_catalog_status, feed.stream_weekly_mentions])
+def test_totals_are_not_kept_in_the_state_store(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "progress/commits").exists() and not (tmp_path / "progress/state").exists()

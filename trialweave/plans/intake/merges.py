@@ -24,9 +24,12 @@ from trialweave.sources.tables import Tables
 from trialweave.workspace import materialize, side_by_side
 
 # Where a version came from. Seed rows have no file, and null sorts first, so files outrank them.
-_SOURCE_ORDER = (*LINE_ORDER, ROW_ORDER)
+SOURCE_ORDER = (*LINE_ORDER, ROW_ORDER)
+VERSION_ORDER = ("posted_at", *SOURCE_ORDER)
 _SOURCE_TYPES = {"landed_at": "timestamp", "file_path": "string", "line_no": "int", ROW_ORDER: "long"}
 
+_FILE = ("file_path",)
+
 _CATALOG_CELLS = tuple(name for name in SHEET_COLUMNS if name != "compound_name")
 
 
@@ -40,13 +43,12 @@ def merge_feed_files(
     version of each trial, with the ``outcome`` ``inserted``, ``updated`` or ``kept``.
     """
     tables = Tables(spark, data_dir)
-    store = TableStore(spark, output_dir, keys={"trials": ["trial_id"]})
-    version_order = ("posted_at", *_SOURCE_ORDER)
+    store = TableStore(spark, output_dir, {"trials": ["trial_id"]}, {"unidentified": _FILE, "quarantine": _FILE})
     lacks_id = F.col("raw_id").isNull()
 
     def seed() -> None:
         old = _with_source(tables.trials.select(ROW_ORDER, *FEED_COLUMNS))
-        current = dedupe_keep_last(identified(old), ["trial_id"], version_order).withColumn("seed", F.lit(True))
+        current = dedupe_keep_last(identified(old), ["trial_id"], VERSION_ORDER).withColumn("seed", F.lit(True))
         store.commit_once("seed", {"trials": current, "unidentified": old.where(lacks_id)})
 
     def parse() -> DataFrame:
@@ -58,7 +60,7 @@ def merge_feed_files(
     store.commit(
         "files",
         {
-            "trials": _winning_versions(store, "trials", "trial_id", versions, version_order),
+            "trials": _winning_versions(store, "trials", "trial_id", versions, VERSION_ORDER),
             "unidentified": store.unseen("unidentified", new.where(lacks_id), ["file_path", "line_no"]),
             "quarantine": store.unseen("quarantine", quarantined(parsed), ["file_path", "line_no"]),
         },
@@ -76,7 +78,7 @@ def merge_sheet_exports(
     Without ``landing_dir`` the archived exports are merged.
     """
     tables = Tables(spark, data_dir)
-    store = TableStore(spark, output_dir, keys={"catalog": ["compound_name"]})
+    store = TableStore(spark, output_dir, keys={"catalog": ["compound_name"]}, partition_by={"quarantine": _FILE})
 
     def seed() -> None:
         current = _with_source(_current_entries(tables.compounds))
@@ -91,7 +93,7 @@ def merge_sheet_exports(
     store.commit(
         "files",
         {
-            "catalog": _winning_versions(store, "catalog", "compound_name", versions, _SOURCE_ORDER),
+            "catalog": _winning_versions(store, "catalog", "compound_name", versions, SOURCE_ORDER),
             "quarantine": store.unseen("quarantine", quarantined(parsed), ["file_path", "line_no"]),
         },
     )
@@ -110,7 +112,7 @@ def merge_study_records(spark: SparkSession, data_dir: str, output_dir: str | No
     The store remembers the ``fetches`` it has counted, and puts unusable ones in ``quarantine``. Returns a row per
     ``trial_code`` with ``n_fetches`` and ``n_failed``; the record is null while every fetch has failed.
     """
-    store = TableStore(spark, output_dir, keys={"records": ["trial_code"]})
+    store = TableStore(spark, output_dir, keys={"records": ["trial_code"]}, partition_by={"fetches": ["fetch_id"]})
     deliveries = spread(Tables(spark, data_dir).study_records.select(*FETCH_COLUMNS, "doc"))
     fresh = store.unseen("fetches", deliveries, ["fetch_id"])
     fresh = fresh.withColumn("doc_state", document_state(F.col("doc"), is_json_document("doc")))

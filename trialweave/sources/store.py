@@ -1,21 +1,24 @@
 """Parquet tables that grow by appends and upserts, several at once and all or nothing."""
 
+import json
 import uuid
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialweave.operators.dedupe import dedupe_keep_last
+from trialweave.operators.partitioning import shuffle_width
 from trialweave.operators.skew import skew_join
 from trialweave.sources.filesystem import FileSystem
 from trialweave.sources.sinks import write_all
-from trialweave.workspace import materialize, new_folder
+from trialweave.workspace import checkpoint, materialize, new_folder
 
 _MARKER = "_COMMITTED"
-_WHOLE = ".whole"
+_NOTE = "_part.json"
+_PARTITION = "partition"
 
 
 class TableStore:
@@ -23,8 +26,14 @@ class TableStore:
 
     A commit counts once its marker exists, so a stopped run leaves the tables as they were. In the tables
     named in ``keys`` a later row replaces the earlier one with its non-null key; the others only grow.
-    An upsert writes just its own rows, except that every ``compact_every``-th writes the table whole to
-    keep reading cheap. Older commits are left in place. A store takes one writer at a time.
+
+    So that a batch reads only what it touches, keyed tables are partitioned by a bucket of their key. Others may be
+    too: ``partition_by`` gives the columns to bucket by, or a whole-number expression such as a period. A store has
+    as many buckets as a shuffle had partitions in the session that created it.
+
+    An upsert writes just its own rows. Once a table has ``compact_every`` parts, it also takes in the latest ones,
+    stopping at a part much larger than all after it; so the bulk of a table is rewritten only after comparable
+    growth. Older commits are left in place. A store takes one writer at a time.
     """
 
     def __init__(
@@ -32,15 +41,17 @@ class TableStore:
         spark: SparkSession,
         folder: str | None,
         keys: Mapping[str, Sequence[str]] | None = None,
+        partition_by: Mapping[str, Sequence[str] | Column] | None = None,
         compact_every: int = 16,
     ):
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "store")).rstrip("/")
         self._keys = {name: list(columns) for name, columns in (keys or {}).items()}
+        self._partition_by = {**self._keys, **(partition_by or {})}
         self._compact_every = compact_every
         self._commits_folder = f"{self.folder}/commits"
         self._files = FileSystem(spark, self.folder)
-        self._schemas: dict[str, StructType] = {}
+        self._notes: dict[str, dict] = {}
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label is complete, in which case a restarted run skips that work."""
@@ -55,10 +66,9 @@ class TableStore:
         folder = f"{self._commits_folder}/{len(self._commits()):09d}~{label}~{uuid.uuid4().hex[:8]}"
         outputs = {}
         for name, rows in tables.items():
-            self._schemas[name] = rows.schema
-            if name in self._keys and len(self._parts(name)) >= self._compact_every:
-                name, rows = name + _WHOLE, _overlay(self.read(name), materialize(rows), self._keys[name])
-            outputs[name] = rows.write.parquet
+            if merged := self._parts_to_merge(name):
+                rows = _overlay(self._read(name, merged), materialize(rows), self._keys[name])
+            outputs[name] = partial(self._write, rows, self._partition(name), len(merged))
         write_all(self.spark, folder, outputs)
         self._files.touch(f"{folder}/{_MARKER}")
 
@@ -67,55 +77,94 @@ class TableStore:
         if not self.has_commit(label):
             self.commit(label, tables)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of the last complete commit."""
+    def read(self, name: str, partitions: DataFrame | None = None) -> DataFrame:
+        """The table as of the last complete commit; or only its ``partitions``, given as a column of their numbers."""
         parts = self._parts(name)
         if not parts:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
-        if name not in self._schemas:
-            self._schemas[name] = self.spark.read.parquet(parts[-1]).schema
-        reader = self.spark.read.schema(self._schemas[name])
-        if name not in self._keys or len(parts) == 1:
-            return reader.parquet(*parts)
-        upserts = [reader.parquet(part).withColumn("_age", F.lit(index)) for index, part in enumerate(parts[1:])]
-        changes = reduce(DataFrame.unionByName, upserts)
-        if len(upserts) > 1:
-            changes = dedupe_keep_last(changes, self._keys[name], ["_age"])
-        return _overlay(reader.parquet(parts[0]), changes.drop("_age"), self._keys[name])
-
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """The table, or no rows with the columns of ``like`` if nothing has been committed to it."""
-        return self.read(name) if self.has_table(name) else like.limit(0)
+        wanted = None if partitions is None else {number for (number,) in partitions.distinct().collect()}
+        return self._read(name, parts, wanted)
 
     def with_stored(self, name: str, incoming: DataFrame) -> DataFrame:
         """``incoming`` and the stored rows that have its keys, told apart by ``stored``: an upsert's input."""
-        arriving = incoming.withColumn("stored", F.lit(False))
         if not self.has_table(name):
-            return arriving
-        keys = self._keys[name]
-        contested = self.read(name).join(incoming.select(*keys).distinct(), keys, "left_semi")
-        return arriving.unionByName(contested.withColumn("stored", F.lit(True)))
+            return incoming.withColumn("stored", F.lit(False))
+        keys, incoming = self._keys[name], checkpoint(incoming)
+        contested = self._near(name, incoming).join(incoming.select(*keys).distinct(), keys, "left_semi")
+        return incoming.withColumn("stored", F.lit(False)).unionByName(contested.withColumn("stored", F.lit(True)))
 
     def unseen(self, name: str, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of ``incoming`` whose ``keys`` are not in the table yet."""
+        """The rows of ``incoming`` whose ``keys`` are not in the table yet. Equal keys must share a partition."""
         if not self.has_table(name):
             return incoming
-        return skew_join(incoming, self.read(name).select(*keys), keys, "left_anti").select(*incoming.columns)
+        incoming = checkpoint(incoming)
+        known = self._near(name, incoming).select(*keys)
+        return skew_join(incoming, known, keys, "left_anti").select(*incoming.columns)
+
+    def _near(self, name: str, incoming: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``incoming`` falls into."""
+        partition = self._partition(name)
+        return self.read(name, None if partition is None else incoming.select(partition))
+
+    def _partition(self, name: str) -> Column | None:
+        rule = self._partition_by.get(name)
+        return F.pmod(F.xxhash64(*rule), F.lit(self._n_buckets)) if isinstance(rule, Sequence) else rule
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        folder = f"{self.folder}/buckets"
+        if not self._files.subfolders_holding(folder, _MARKER):
+            self._files.touch(f"{folder}/{shuffle_width(self.spark)}/{_MARKER}")
+        return int(self._files.subfolders_holding(folder, _MARKER)[0])
+
+    def _write(self, rows: DataFrame, partition: Column | None, n_merged: int, path: str) -> None:
+        if partition is None:
+            rows.write.parquet(path)
+        else:
+            placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(path)
+        self._files.write_text(f"{path}/{_NOTE}", json.dumps({"schema": rows.schema.jsonValue(), "merges": n_merged}))
+
+    def _note(self, part: str) -> dict:
+        if part not in self._notes:
+            self._notes[part] = json.loads(self._files.read_text(f"{part}/{_NOTE}"))
+        return self._notes[part]
+
+    def _read(self, name: str, parts: list[str], partitions: Collection[int] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._note(parts[-1])["schema"]))
+
+        def scan(*folders: str) -> DataFrame:
+            if partitions is not None:
+                wanted = {f"{_PARTITION}={number}" for number in partitions}
+                folders = [f"{part}/{entry}" for part in folders for entry in wanted & {*self._files.entries(part)}]
+            return reader.parquet(*folders, recursiveFileLookup=True)
+
+        if name not in self._keys or len(parts) == 1:
+            return scan(*parts)
+        upserts = [scan(part).withColumn("_age", F.lit(index)) for index, part in enumerate(parts[1:])]
+        changes = reduce(DataFrame.unionByName, upserts)
+        if len(upserts) > 1:
+            changes = dedupe_keep_last(changes, self._keys[name], ["_age"])
+        return _overlay(scan(parts[0]), changes.drop("_age"), self._keys[name])
+
+    def _parts_to_merge(self, name: str) -> list[str]:
+        parts = self._parts(name) if name in self._keys else []
+        if len(parts) < self._compact_every:
+            return []
+        sizes = list(map(self._files.size, parts))
+        first = next((place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :])), -1)
+        return parts[first:]
 
     def _commits(self) -> list[str]:
         return self._files.subfolders_holding(self._commits_folder, _MARKER)
 
     def _parts(self, name: str) -> list[str]:
-        """The table's folders, oldest first, from its last whole copy on."""
-        partial, whole = (
-            set(self._files.subfolders_holding(self._commits_folder, entry)) for entry in (name, name + _WHOLE)
-        )
+        """The table's folders, oldest first, without those that a later one has taken in."""
         parts = []
-        for commit in self._commits():
-            if commit in whole:
-                parts = [f"{self._commits_folder}/{commit}/{name}{_WHOLE}"]
-            elif commit in partial:
-                parts.append(f"{self._commits_folder}/{commit}/{name}")
+        for commit in sorted({*self._commits()} & {*self._files.subfolders_holding(self._commits_folder, name)}):
+            part = f"{self._commits_folder}/{commit}/{name}"
+            n_merged = self._note(part)["merges"] if name in self._keys else 0
+            parts = [*parts[: len(parts) - n_merged], part]
         return parts
 
 

@@ -4,6 +4,6 @@ Each call works through whatever has arrived since the last one with the same ``
 returns the stored result. That result is the same for any batching, arrival order or restart.
 ``files_per_batch`` limits a micro-batch by its number of files instead of by their size.
 
-Rows may be months late and still count, so no job sets a watermark. State that grows with the vocabulary
-lives in Spark's state store, and state that grows with the data lives in the stored tables.
+Rows may be months late and still count, so no job sets a watermark. Nothing could then ever leave Spark's state
+store, so none is used: totals and histories live in stored tables, of which a batch reads the partitions it touches.
 """

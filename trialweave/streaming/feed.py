@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.functions.periods import utc_week
-from trialweave.operators.cleaning import drug_mentions, identified
+from trialweave.operators.cleaning import identified, mention_tallies
 from trialweave.operators.dedupe import dedupe_keep_last
 from trialweave.operators.enrich import derive_status, missing_names
 from trialweave.operators.identifiers import best_identifier
@@ -16,7 +16,7 @@ from trialweave.sources.lines import accepted, quarantined
 from trialweave.sources.store import TableStore
 from trialweave.sources.tables import Tables
 from trialweave.streaming.runner import drain, source_options
-from trialweave.workspace import checkpoint, materialize
+from trialweave.workspace import materialize
 
 
 def stream_feed_files(
@@ -32,11 +32,11 @@ def stream_feed_files(
     archive is replayed.
     """
     folder = landed_files(Tables(spark, data_dir), "feed", landing_dir)
-    empty_files = folder.empty_files()
-    store = TableStore(spark, output_dir)
+    unscanned = materialize(folder.unscanned_files())
+    store = TableStore(spark, output_dir, partition_by={"files": ["file_path"]})
 
-    def new_empty_files() -> DataFrame:
-        return store.unseen("files", empty_files, ["file_path"])
+    def new_unscanned() -> DataFrame:
+        return store.unseen("files", unscanned, ["file_path"])
 
     def ingest(files: DataFrame) -> dict[str, DataFrame]:
         parsed = parse_feed(files)
@@ -48,11 +48,11 @@ def stream_feed_files(
         rows = accepted(parsed, "file_path", "line_no", *FEED_COLUMNS)
         return {"trials": rows, "quarantine": quarantined(parsed), "files": file_ledger(parsed)}
 
-    # The stream passes over empty files, so they join the next batch, or form their own if there is none.
+    # The stream passes over the unscanned files, so they join the next batch, or form their own if there is none.
     landing = folder.stream(**source_options(files_per_batch))
-    drain(landing, store, lambda files: ingest(files.unionByName(new_empty_files())))
-    if not (store.has_table("files") and new_empty_files().isEmpty()):
-        store.commit("empty-files", ingest(new_empty_files()))
+    drain(landing, store, lambda files: ingest(files.unionByName(new_unscanned())))
+    if not (store.has_table("files") and new_unscanned().isEmpty()):
+        store.commit("unscanned-files", ingest(new_unscanned()))
     return store.read("files")
 
 
@@ -68,17 +68,22 @@ def stream_catalog_status(
     store = TableStore(spark, output_dir, keys={"status": ["row_ord"]})
     catalog = tables.compounds.select("row_ord", "compound_name", "drug_status")
 
-    def status(rows: DataFrame) -> dict[str, DataFrame]:
+    def status(rows: DataFrame) -> DataFrame:
         tagged = derive_status(rows, evidence_col="n_mentions").fillna({"n_mentions": 0})
-        return {"status": tagged.select(*catalog.columns, "n_mentions", "last_posted_at")}
+        return tagged.select(*catalog.columns, "n_mentions", "last_posted_at")
+
+    def add_batch(trials: DataFrame) -> dict[str, DataFrame]:
+        totals = F.sum("n_mentions").alias("n_mentions"), F.max("last_posted_at").alias("last_posted_at")
+        tallies = mention_tallies(identified(trials), tables.corrections, last_posted_at=F.max("posted_at"))
+        mentioned = tallies.groupBy(F.col("drug").alias("compound_name")).agg(*totals)
+        versions = store.with_stored("status", status(skew_join(catalog, mentioned, "compound_name")))
+        current = (F.min_by(name, "stored").alias(name) for name in ("compound_name", "drug_status"))
+        return {"status": versions.groupBy("row_ord").agg(*current, *totals)}
 
     nothing_yet = {"n_mentions": F.lit(None).cast("long"), "last_posted_at": F.lit(None).cast("timestamp")}
-    store.commit_once("seed", status(catalog.withColumns(nothing_yet)))
-    mentions = drug_mentions(identified(tables.stream("trials", **source_options(files_per_batch))), tables.corrections)
-    totals = mentions.groupBy(F.col("drug").alias("compound_name")).agg(
-        F.count("*").alias("n_mentions"), F.max("posted_at").alias("last_posted_at")
-    )
-    drain(totals, store, lambda changed: status(skew_join(catalog, checkpoint(changed), "compound_name")), "update")
+    store.commit_once("seed", {"status": status(catalog.withColumns(nothing_yet))})
+    feed = tables.stream("trials", **source_options(files_per_batch))
+    drain(feed.select("raw_id", "drugs", "posted_at"), store, add_batch)
     return store.read("status")
 
 
@@ -90,7 +95,7 @@ def stream_missing_names(
     The table ``queue`` is also the memory of what has been reported, so a name is never queued twice.
     """
     tables = Tables(spark, data_dir)
-    store = TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir, partition_by={"queue": ["drug"]})
 
     def enqueue(trials: DataFrame) -> dict[str, DataFrame]:
         names = missing_names(trials, tables.compounds, tables.corrections, tables.ignored_names).select("drug")
@@ -110,12 +115,16 @@ def stream_weekly_mentions(
     """
     tables = Tables(spark, data_dir)
     store = TableStore(spark, output_dir, keys={"weeks": ["week_start", "drug"]})
-    mentions = drug_mentions(tables.stream("trials", **source_options(files_per_batch)), tables.corrections)
-    counts = mentions.groupBy(utc_week("posted_at").alias("week"), "drug").agg(
-        F.count("*").alias("n_mentions"), F.count_if(F.col("ctl") == "Y").alias("n_controlled")
-    )
-    weeks = counts.select(F.col("week.start").alias("week_start"), "drug", "n_mentions", "n_controlled")
-    drain(weeks, store, lambda changed: {"weeks": changed}, "update")
+
+    def add_batch(trials: DataFrame) -> dict[str, DataFrame]:
+        controlled = F.count_if(F.col("ctl") == "Y")
+        tallies = mention_tallies(trials, tables.corrections, [utc_week("posted_at")], n_controlled=controlled)
+        counts = tallies.select(F.col("window.start").alias("week_start"), "drug", "n_mentions", "n_controlled")
+        totals = (F.sum(name).alias(name) for name in ("n_mentions", "n_controlled"))
+        return {"weeks": store.with_stored("weeks", counts).groupBy("week_start", "drug").agg(*totals)}
+
+    feed = tables.stream("trials", **source_options(files_per_batch))
+    drain(feed.select("drugs", "ctl", "posted_at"), store, add_batch)
     return store.read("weeks")
 
 

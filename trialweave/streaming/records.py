@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.functions.periods import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div
+from trialweave.functions.periods import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div
 from trialweave.operators import documents
 from trialweave.operators.cleaning import identified
 from trialweave.operators.documents import FETCH_COLUMNS
@@ -14,6 +14,9 @@ from trialweave.sources.tables import Tables
 from trialweave.streaming.runner import drain, source_options
 from trialweave.workspace import checkpoint, materialize
 
+# Events are stored by periods of this length.
+_STORED_PERIOD = 28 * MICROS_PER_DAY
+
 
 def stream_interventions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
@@ -22,7 +25,7 @@ def stream_interventions(
 
     The store remembers the ``fetches`` it has seen, and lists unreadable ones in ``quarantine``.
     """
-    store = TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir, partition_by={"fetches": ["fetch_id"]})
 
     def extract(records: DataFrame) -> dict[str, DataFrame]:
         gathered = documents.gather_texts(spread(records)).dropDuplicates(["fetch_id"])
@@ -49,11 +52,11 @@ def stream_match_records(
     """Pair feed listings with the records fetched for them within a week, whichever side arrives first.
 
     Neither side ever expires, so both are kept in the table ``events`` rather than in join state. A batch pairs its
-    listings with every fetch so far, and its fetches with the earlier listings. The table ``matches`` gives each
-    pair's ``lag_seconds``, which shows how promptly new listings are scraped.
+    listings with the fetches of their weeks, and its fetches with the earlier listings. The table ``matches`` gives
+    each pair's ``lag_seconds``, which shows how promptly new listings are scraped.
     """
     tables = Tables(spark, data_dir)
-    store = TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir, partition_by={"events": floor_div(F.col("at"), _STORED_PERIOD)})
     options = source_options(files_per_batch)
     listings = identified(tables.stream("trials", **options)).select(
         F.lit(False).alias("is_fetch"), F.col("row_ord").alias("id"), "trial_id", F.unix_micros("posted_at").alias("at")
@@ -64,14 +67,22 @@ def stream_match_records(
 
     def match(events: DataFrame) -> dict[str, DataFrame]:
         new = materialize(store.unseen("events", events.distinct(), ["is_fetch", "id"]))
-        old = store.read_or_empty("events", new)
         reach = within_hours * MICROS_PER_HOUR
+        old = _events_near(store, new, reach) if store.has_table("events") else new.limit(0)
         return {"events": new, "matches": _pair(new, new.union(old), reach).union(_pair(old, new, reach))}
 
     drain(listings.union(fetches).dropna(subset="at"), store, match)
     return store.read("matches")
 
 
+def _events_near(store: TableStore, new: DataFrame, reach: int) -> DataFrame:
+    """The stored events of the same trials as ``new``, read once and only from the periods within ``reach``."""
+    periods = F.sequence(*(floor_div(F.col("at") + shift, _STORED_PERIOD) for shift in (-reach, reach)))
+    nearby = store.read("events", new.select(F.explode(periods)))
+    related = skew_join(nearby, new.select("trial_id").distinct(), "trial_id", "left_semi")
+    return materialize(related.select(new.columns))
+
+
 def _pair(listing_events: DataFrame, fetch_events: DataFrame, reach: int) -> DataFrame:
     """Join on the trial and a period as long as ``reach``, so a busy trial's whole history is never crossed."""
     period = floor_div(F.col("at"), reach + 1)

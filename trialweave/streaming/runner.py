@@ -18,12 +18,7 @@ def source_options(files_per_batch: int | None) -> dict[str, str | int]:
     return {"maxFileAge": _ANY_AGE, **limit}
 
 
-def drain(
-    stream: DataFrame,
-    store: TableStore,
-    changes: Callable[[DataFrame], Mapping[str, DataFrame]],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, store: TableStore, changes: Callable[[DataFrame], Mapping[str, DataFrame]]) -> None:
     """Commit the ``changes`` that each available micro-batch makes to the store's tables, then stop.
 
     After a failure Spark hands the last batch over again, and it is skipped if its commit was completed.
@@ -32,13 +27,10 @@ def drain(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if store.has_commit(label):
-            # Stateful operators save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not store.has_commit(label):
             store.commit(label, changes(batch))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(commit).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{store.folder}/progress")
     try:
         query.awaitTermination()
