@@ -1,23 +1,27 @@
 """Small models over bags of tokens.
 
-Rows describe themselves in an array column ``tokens``. Tokens are hashed, so a model's size does not
-depend on the vocabulary, and equal tokens always give equal predictions.
+Rows describe themselves in an array column ``tokens``, and equal tokens always give equal predictions.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import literal_array
-from trialweave.workspace import new_folder
+from trialweave.operators.skew import fanned_out_join, skew_join
+from trialweave.schema import ROW_ORDER
+from trialweave.workspace import materialize, materialize_all, new_folder
 
-# A classifier holds a weight per class and hashed token. The more classes, the fewer hashes each gets.
-MAX_WEIGHTS = 2**22
+# Each label's token counts are smoothed with this many tokens drawn from all training rows.
+_PRIOR_TOKENS = 200
+
+# Logarithms are added up as whole multiples of this, so that their sum does not depend on its order.
+_LOG_UNIT = 2**-20
 
 # Scores are rounded, which hides the order in which tasks happened to add up their gradients.
 SCORE_DIGITS = 4
@@ -36,17 +40,34 @@ def commonest_label(training: DataFrame) -> list[str]:
     return [row.label for row in training.groupBy("label").count().orderBy(F.desc("count"), "label").take(1)]
 
 
-def classify(training: DataFrame, rows: DataFrame, classes: list[str], n_features: int = 2**16) -> DataFrame:
-    """Add to ``rows`` the one of ``classes`` that naive Bayes has ``predicted``; null if there are none."""
-    if not classes:
-        return rows.withColumn("predicted", F.lit(None).cast("string"))
-    n_features = min(n_features, MAX_WEIGHTS // len(classes))
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
-    index = F.array_position(F.lit(classes), F.col("label")) - 1
-    examples = hasher.transform(training.select("tokens", index.cast("double").alias("label")).where("label >= 0"))
-    model = NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol="").fit(examples)
-    predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    return model.transform(hasher.transform(rows)).select(*rows.columns, predicted.alias("predicted"))
+def classify(training: DataFrame, rows: DataFrame, key: str = ROW_ORDER) -> DataFrame:
+    """For each unique ``key`` of ``rows``, the ``label`` that naive Bayes has ``predicted``; null if none was taught.
+
+    The model is a table with a weight for each token and label that occur together, so it has room for any number of
+    either. A row is scored for the labels with which it shares a token, and gets the commonest if there are none.
+    """
+    token = F.explode(F.array_distinct(F.transform("tokens", lambda text: F.xxhash64(text)))).alias("token")
+    counts, sizes = materialize_all(
+        training.select("label", token).groupBy("label", "token").count(),
+        training.groupBy("label").agg(F.count("*").alias("n_rows")),
+    )
+    n_tokens = counts.agg(F.sum("count")).first()[0] or 1
+    commonest = sizes.orderBy(F.desc("n_rows"), "label").first()
+
+    def log(value: Column) -> Column:
+        return F.round(F.log(value) / _LOG_UNIT).cast("long")
+
+    overall = counts.groupBy("token").agg((F.sum("count") * _PRIOR_TOKENS / n_tokens).alias("prior"))
+    gain = log(1 + F.col("count") / F.col("prior")).alias("gain")
+    weights = skew_join(counts, overall, "token").select("token", "label", gain)
+    labels = sizes.join(counts.groupBy("label").agg(F.sum("count").alias("n_tokens")), "label")
+    asked = rows.select(key, F.size(F.array_distinct("tokens")).alias("length"), token)
+    evidence = fanned_out_join(asked, weights, "token").groupBy(key, "length", "label").agg(F.sum("gain").alias("gain"))
+    cost = F.col("length") * log(1 + F.col("n_tokens") / _PRIOR_TOKENS) - F.col("gain") - log(F.col("n_rows"))
+    likeliest = F.min_by("label", F.struct(cost, "label")).alias("best")
+    best = skew_join(evidence, labels, "label").groupBy(key).agg(likeliest)
+    predicted = F.coalesce("best", F.lit(commonest and commonest.label).cast("string")).alias("predicted")
+    return rows.drop("tokens").join(best, key, "left").select("*", predicted).drop("best")
 
 
 def score(training: DataFrame, rows: DataFrame, penalty: float, n_features: int = 2**14) -> DataFrame:
@@ -95,13 +116,13 @@ def words(text: Column | str) -> Column:
 
 
 def name_tokens(name: Column) -> Column:
-    """What a drug's name says of its kind: how it ends, the words after the first, and its shape if a code."""
+    """What a drug's whole name says of its kind: its words, their endings and inner runs, and its shape."""
     plain = F.lower(name)
-    stem = F.regexp_extract(plain, r"\p{L}+", 0)
-    endings = F.regexp_extract_all(F.right(stem, F.lit(6)), F.lit("(?=(..+))."), 1)
+    endings = F.regexp_extract_all(plain, F.lit(r"(?=(\p{L}{2,6}+)(?!\p{L}))."), 1)
+    runs = F.regexp_extract_all(plain, F.lit(r"(?=(\p{L}{4})\p{L})."), 1)
     shape = F.regexp_replace(F.regexp_replace(plain, r"\p{L}+", "a"), "[0-9]+", "0")
-    rest = F.regexp_extract_all(plain, F.lit(r" (\p{L}+)"), 1)
-    return F.concat(tagged("end", endings), tagged("rest", rest), tagged("shape", F.array(shape)))
+    parts = {"word": words(name), "end": endings, "run": runs, "shape": F.array(shape)}
+    return F.concat(*(tagged(tag, tokens) for tag, tokens in parts.items()))
 
 
 def steps_reached(tag: str, value: Column, thresholds: Sequence[float]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.functions.measurements import measurement_pairs, nanomolar
-from trialweave.functions.text import empty_to_null, null_to_empty, parse_flag, parse_list, strip
+from trialweave.functions.text import empty_to_null, null_to_empty, parse_flag, parse_list, split_commas, strip
 from trialweave.operators import learning
 from trialweave.operators.dedupe import dedupe_keep_first
 from trialweave.operators.learning import name_tokens, steps_reached, tagged, words
@@ -20,29 +20,30 @@ from trialweave.workspace import checkpoint
 
 HOLD_OUT_EVERY = 5
 
-# Rarer types are slips of the pen, and rarer reasons one-off notes, rather than categories.
-MIN_TYPE_SHARE = 0.001
+# Rarer reasons are one-off notes rather than categories.
 MIN_REASON_SHARE = 0.02
 
 
 def predict_trial_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a trial's leading category from its title and drug list, to fill in rows that lack one.
 
-    Returns the ``predicted_type`` of each row that was not trained on, by naive Bayes over title words and the name
-    of the first drug.
+    Returns the ``predicted_type`` of each row that was not trained on, by naive Bayes over title words and the
+    names of all its drugs. Every label is learned, however rare.
     """
     trials = Tables(spark, data_dir).scan("trials").select(
         "row_ord", "title", "drugs", empty_to_null(F.substring_index("trial_type", ",", 1)).alias("label")
     )
-    labelled = trials.where(_trains())
-    classes = learning.common_labels(labelled, MIN_TYPE_SHARE) or learning.commonest_label(labelled)
+    names = F.transform(split_commas(null_to_empty("drugs")), lambda name: name_tokens(strip(name)))
 
-    # The leading category describes the drug that is listed first.
-    lead = strip(F.substring_index(null_to_empty("drugs"), ",", 1))
-    tokens = F.concat(words(null_to_empty("title")), name_tokens(lead), tagged("drug", words(lead)))
+    # The leading category mostly describes the first drug, whose tokens are therefore told from the others'.
+    def by_place(tokens: Column, place: Column) -> Column:
+        return F.when(place == 0, tagged("first", tokens)).otherwise(tokens)
+
+    tokens = F.concat(words(null_to_empty("title")), F.flatten(F.transform(names, by_place)))
     training, others = (spread(trials.where(part)).withColumn("tokens", tokens) for part in (_trains(), ~_trains()))
-    predictions = checkpoint(learning.classify(training, others, classes).select("row_ord", "label", "predicted"))
-    report_evaluation(learning.accuracy(predictions.dropna(subset="label"), classes), output_dir)
+    predictions = checkpoint(learning.classify(training, others).select("row_ord", "label", "predicted"))
+    baseline = learning.commonest_label(trials.where(_trains()))
+    report_evaluation(learning.accuracy(predictions.dropna(subset="label"), baseline), output_dir)
     return predictions.select("row_ord", _held_out(), F.col("predicted").alias("predicted_type"))
 
 
@@ -56,8 +57,9 @@ def predict_ignore_reason(spark: SparkSession, data_dir: str, output_dir: str |
     entries = checkpoint(firsts.withColumns({"label": F.col("reason"), "tokens": name_tokens(strip("drug"))}))
     training = entries.where(_trains())
     classes = learning.common_labels(training, MIN_REASON_SHARE)
-    predictions = learning.classify(training, entries.where(~_trains()), classes)
-    predictions = checkpoint(predictions.where(F.col("label").isNull() | F.col("label").isin(classes)).drop("tokens"))
+    is_class = F.col("label").isin(classes)
+    asked = entries.where(~_trains() & (F.col("label").isNull() | is_class))
+    predictions = checkpoint(learning.classify(training.where(is_class), asked))
     report_evaluation(learning.accuracy(predictions.dropna(subset="label"), classes), output_dir)
     return predictions.select("row_ord", "drug", _held_out(), F.col("predicted").alias("predicted_reason"))
 
