@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, rows
 from trialweave.operators.phrases import find_phrases
-from trialweave.operators.similarity import SHORT_NAME, edit_neighbours, trigram_candidates, trigram_neighbours
+from trialweave.operators.similarity import (
+    SHORT_NAME,
+    edit_candidates,
+    edit_neighbours,
+    trigram_candidates,
+    trigram_neighbours,
+)
 
 LETTERS = "abcdeé💊 "
 
@@ -25,7 +31,7 @@ def vocabularies():
             letters[place : place + chance.randrange(2)] = chance.choices(LETTERS, k=chance.randrange(2))
         return "".join(letters)
 
-    known = {"".join(chance.choices(LETTERS, k=length)) for length in [*range(SHORT_NAME + 25), 300] for _ in range(2)}
+    known = {"".join(chance.choices(LETTERS, k=length)) for length in [*range(SHORT_NAME + 25), 300, 380] for _ in range(2)}
     known = sorted(known | {"aaa", "aaaaaa", "ababab"})
     unknown = {damaged(name) for name in known for _ in range(5)} | {name[: len(name) * 3 // 4] for name in known}
     return sorted(unknown), known
@@ -77,3 +83,11 @@ def test_names_that_only_share_a_long_ending_are_not_candidates(spark):
 
     found = trigram_candidates(made_up(0), made_up(5_000), 0.7).distinct()
     assert found.count() < 5_000**2 / 50
+
+
+@pytest.mark.parametrize("candidates", [edit_candidates, lambda *sides: trigram_candidates(*sides, 0.7)])
+def test_long_names_with_one_stem_meet_about_one_candidate_each(spark, candidates):
+    code = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 27)
+    names = spark.range(1_000).select(F.concat(F.lit("recombinant human "), code).alias("name"))
+    found = candidates(names.select(F.concat("name", F.lit("x"))), names).distinct()
+    assert 1_000 <= found.count() < 1_100

@@ -5,6 +5,7 @@ The names that meet are then compared exactly, so no pair is missed and none is
 Inputs have one column of distinct names; results have ``name`` from the first and ``match`` from the second.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -18,34 +19,41 @@ from trialweave.workspace import checkpoint_all, materialize
 
 MAX_EDITS = 2
 
-# Signatures by deletion or by gram triples grow steeply with length; longer names get simpler ones.
+# Signatures by deletion or by gram triples grow steeply with length, so longer names get other ones.
+# Every kind finds the same pairs.
 SHORT_NAME = 40
+_SEGMENTS = 20
+
+# Per number of grams in a signature, the most grams that a name signed this way may have.
+_GRAM_TIERS = ((3, SHORT_NAME), (2, 256), (1, 2**31 - 1))
 
 _GRAM_SLOTS = 2**14
 
 
 def edit_neighbours(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """All pairs within ``MAX_EDITS`` insertions, deletions or replacements of a code point, with ``distance``."""
-    distance = F.levenshtein("name", "match", MAX_EDITS)
-    return edit_candidates(names, vocabulary).withColumn("distance", distance).where(F.col("distance") >= 0)
+    distance = F.when(F.col("name") == F.col("match"), 0).otherwise(F.levenshtein("name", "match", MAX_EDITS))
+    near = edit_candidates(names, vocabulary).where(distance >= 0).distinct()
+    # Storing the pairs keeps a caller's comparisons from being pushed down to every shared signature.
+    return materialize(near.withColumn("distance", distance))
 
 
 def edit_candidates(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Every pair within ``MAX_EDITS`` edits, and some a little further apart, such as by two swaps.
+    """Each of the ``edit_neighbours`` at least once, and few other pairs.
 
-    Short names meet if deleting up to two characters from each leaves the same text, which stays selective
-    however many names share a stem. A long name is cut in three, and one part must survive two edits.
+    A signature is nearly the whole name, so a stem that many names share never brings them together by itself.
+    Short names meet if deleting up to two characters from each leaves the same text. A long name is cut in twenty
+    segments, all but two of which must survive two edits.
     """
     names, vocabulary = checkpoint_all(_dealt(names), _dealt(vocabulary))
     length = F.length("text")
     probes = _deletions(names.where(length <= SHORT_NAME + MAX_EDITS)).union(
-        _thirds(names.where(length > SHORT_NAME - MAX_EDITS), slack=MAX_EDITS)
+        _all_but_two_segments(names.where(length > SHORT_NAME - MAX_EDITS), growths=(-1, 0, 1))
     )
     index = _deletions(vocabulary.where(length <= SHORT_NAME)).union(
-        _thirds(vocabulary.where(length > SHORT_NAME), slack=0)
+        _all_but_two_segments(vocabulary.where(length > SHORT_NAME), growths=(0,))
     )
-    # Storing the pairs keeps a caller's comparisons from being pushed down to every shared signature.
-    return materialize(_meet(probes, index).select("name", "match").distinct())
+    return _meet(probes, index).select("name", "match")
 
 
 def trigrams(text: Column | str) -> Column:
@@ -118,17 +126,25 @@ def _deletions(names: DataFrame) -> DataFrame:
     return variants.select("text", F.xxhash64("rest").alias("signature"))
 
 
-def _thirds(names: DataFrame, slack: int) -> DataFrame:
-    """The parts that a name of up to ``slack`` more or fewer characters would have, moved by up to ``slack``."""
-    n_parts, part, full = MAX_EDITS + 1, F.col("part"), F.col("full")
+def _all_but_two_segments(names: DataFrame, growths: Sequence[int]) -> DataFrame:
+    """What is left of a name without any two of its segments, supposing that each has grown by one of ``growths``."""
+    first, second, first_growth, second_growth = map(F.col, ("first", "second", "first_growth", "second_growth"))
     cuts = (
-        names.withColumn("full", F.explode(F.sequence(F.length("text") - slack, F.length("text") + slack)))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
+        names.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 2))))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.lit(_SEGMENTS - 1))))
+        .withColumn("first_growth", F.explode(F.lit(list(growths))))
+        .withColumn("second_growth", F.explode(F.lit(list(growths))))
     )
-    start, end = floor_div(part * full, n_parts), floor_div((part + 1) * full, n_parts)
-    piece = F.substring("text", (start + F.col("shift") + 1).cast("int"), (end - start).cast("int"))
-    return cuts.where(start + F.col("shift") >= 0).select("text", F.xxhash64(full, part, piece).alias("signature"))
+    original = F.length("text") - first_growth - second_growth
+
+    def segments(start: Column, stop: Column, shift: Column) -> Column:
+        begin, end = (floor_div(place * original.cast("long"), _SEGMENTS).cast("int") for place in (start, stop))
+        return F.substring("text", begin + shift + 1, end - begin)
+
+    before = segments(F.lit(0), first, F.lit(0))
+    amid = segments(first + 1, second, first_growth)
+    after = segments(second + 1, F.lit(_SEGMENTS), first_growth + second_growth)
+    return cuts.select("text", F.xxhash64(original, first, second, before, amid, after).alias("signature"))
 
 
 def _with_grams(names: DataFrame) -> DataFrame:
@@ -164,9 +180,13 @@ def _gram_signatures(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Each name's ``size`` and signatures, with the grams ``left`` to share if these are the first it shares."""
     size = F.col("size")
     sized = ranked.withColumn("size", F.size("grams")).withColumn("shared", _least_shared(size, threshold))
-    # Single grams serve the pairs that triples cannot: those sharing under three, or with a long name.
-    needs_singles = (size > 0) & ((F.col("shared") < 3) | (size > float(threshold * SHORT_NAME)))
-    widths = F.array(F.when(size.between(3, SHORT_NAME), 3), F.when(needs_singles, 1))
+    # A pair is signed with the most grams that both names allow. A name also needs a narrower kind if it may be
+    # similar to a name too long for the wider one, or may share too few grams for it.
+    tiers, needed = [], F.lit(True)
+    for width, most in _GRAM_TIERS:
+        tiers.append(F.when(needed & size.between(width, most), width))
+        needed = (F.col("shared") < width) | (size > float(threshold * most))
+    widths = F.array(*tiers)
     chosen = sized.withColumn("width", F.explode(widths)).dropna(subset="width")
     chosen = chosen.withColumns({"place": F.lit(-1), "signature": F.col("width")})
     for nth in range(3):

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.functions.text import SPACE, combination_key, digits_of, numeric_id
+from trialweave.functions.text import SPACE, combination_key, combination_parts, numeric_id
 from trialweave.operators.aliases import real_aliases
 from trialweave.operators.dedupe import dedupe_keep_first
 from trialweave.operators.enrich import missing_names
 from trialweave.operators.graph import connected_components
 from trialweave.operators.identifiers import best_identifier
-from trialweave.operators.similarity import edit_candidates
+from trialweave.operators.similarity import edit_neighbours
 from trialweave.operators.skew import skew_join
 from trialweave.sources.tables import Tables
 from trialweave.workspace import materialize
@@ -22,9 +22,12 @@ FORMULATION_WORDS = (
 )
 DOSE_UNITS = ("%", "g", "iu", "mcg", "mg", "ml", "units", "µg")
 
-# A misspelling has at most one edit for this many characters.
+# A misspelling has at most two edits, and in each ingredient at most one for this many characters.
 CHARACTERS_PER_EDIT = 4
 
+# Digits and letters that stand alone tell the members of a family apart, as in vitamin B6 or interferon β.
+_MEMBER_MARKS = r"[0-9]|(?<!\p{L})\p{L}(?!\p{L})"
+
 # The kinds of node in the graph of evidence. A group's least node is a compound if it has one.
 _COMPOUND, _IDENTIFIER, _NAME = "compound:", "id:", "name:"
 
@@ -103,16 +106,18 @@ def _sole(name: str) -> Column:
 def _misspellings(cores: DataFrame) -> DataFrame:
     """Tie each core ``name`` that nothing vouches for to its nearest better-attested ``match``.
 
-    With one such link per name, a misspelling cannot bridge two substances. Codes with other digits differ.
+    With one such link per name, a misspelling cannot bridge two substances. Names with other member marks differ.
     """
     standing = F.struct("vouched", "n_mentions", "core")
     doubtful = cores.where(~F.col("vouched")).select(F.col("core").alias("name"), standing.alias("own"))
     attested = cores.select(F.col("core").alias("match"), standing.alias("other"))
-    near = (
-        edit_candidates(doubtful.select("name"), attested.select("match"))
-        .withColumn("edits", F.levenshtein("name", "match"))
-        .where(F.col("edits") * CHARACTERS_PER_EDIT <= F.length("name"))
-        .where(digits_of("name") == digits_of("match"))
+    is_slight = F.zip_with(
+        combination_parts("name"),
+        combination_parts("match"),
+        lambda own, other: F.levenshtein(own, other) * CHARACTERS_PER_EDIT <= F.length(own),
     )
+    own_marks, other_marks = (F.regexp_extract_all(side, F.lit(_MEMBER_MARKS), 0) for side in ("name", "match"))
+    near = edit_neighbours(doubtful.select("name"), attested.select("match")).withColumnRenamed("distance", "edits")
+    near = near.where(F.forall(is_slight, lambda slight: slight) & (own_marks == other_marks))
     better = skew_join(skew_join(near, doubtful, "name"), attested, "match").where(F.col("other") > F.col("own"))
     return dedupe_keep_first(better, ["name"], ["edits", ~F.col("other.vouched"), -F.col("other.n_mentions"), "match"])

@@ -9,7 +9,7 @@ from trialweave.operators.aliases import real_aliases, unresolved_names
 from trialweave.operators.cleaning import spelling_counts
 from trialweave.operators.dedupe import dedupe_keep_first
 from trialweave.operators.learning import steps_reached, tokens_where
-from trialweave.operators.similarity import edit_candidates, jaccard, trigrams
+from trialweave.operators.similarity import edit_neighbours, jaccard, trigrams
 from trialweave.operators.skew import skew_join
 from trialweave.plans.learning.labels import HOLD_OUT_EVERY, report_evaluation
 from trialweave.sources.tables import Tables
@@ -19,14 +19,14 @@ from trialweave.workspace import checkpoint, materialize_all
 def learn_name_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from past corrections how names get misspelt, and match unresolved names to catalog compounds.
 
-    Catalog spellings close to a name are its candidates. Corrections show what a true match looks like, and
-    compounds that merely resemble one another show a false one. Rules whose wrong name has a length divisible by
-    five are held out; the accuracy on them is published as ``evaluation`` in ``output_dir``. Returns each such
+    Catalog spellings within two edits of a name are its candidates. Corrections show what a true match looks like,
+    and compounds that merely resemble one another show a false one. Rules whose wrong name has a length divisible
+    by five are held out; the accuracy on them is published as ``evaluation`` in ``output_dir``. Returns each such
     ``drug``'s best ``compound_name`` and the ``confidence`` in it, which is 0 if nothing is close.
     """
     tables = Tables(spark, data_dir)
     names, owners = materialize_all(_names(tables), _owners(tables.compounds))
-    near = edit_candidates(names.select("name").distinct(), owners.select("match"))
+    near = edit_neighbours(names.select("name").distinct(), owners.select("match"))
     candidates = skew_join(names, skew_join(near, owners, "match"), "name")
     candidates = checkpoint(candidates.withColumn("tokens", _differences()))
 
@@ -79,7 +79,7 @@ def _differences() -> Column:
     }
     return F.concat(
         tokens_where(changes),
-        steps_reached("edits", F.levenshtein("name", "match"), [1, 2, 3, 4]),
+        steps_reached("edits", F.col("distance"), [1, 2]),
         steps_reached("letter_edits", F.levenshtein(*letters), [1, 2, 3, 4]),
         steps_reached("digit_edits", F.levenshtein(digits_of("name"), digits_of("match")), [1, 2, 3]),
         steps_reached("growth", F.length("name") - F.length("match"), [-1, 0, 1, 2]),
