@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, mapping, rows, write_tables
 from trialweave.operators.cooccurrence import Cooccurrence
-from trialweave.operators.recommend import trait_pulls, untried_candidates
+from trialweave.operators.recommend import explained_shares, first_meetings, trait_pulls, untried_candidates
 from trialweave.plans.insights.networks import cotrial_pagerank
 
 ITEMS = [f"d{number:02d}" for number in range(70)]
@@ -65,6 +65,25 @@ def test_a_group_with_billions_of_pairs_is_never_expanded(spark):
     assert rows(crowded.partner_counts().groupBy("n_partners").count()) == bag((99_999, 100_000))
 
 
+def test_two_huge_groups_that_overlap_are_not_expanded_either(spark):
+    def group(name, first):
+        return spark.range(first, first + 100_000).select(F.col("id").alias("item"), F.lit(name).alias("group"))
+
+    counts = Cooccurrence(group("one", 0).union(group("other", 50_000))).partner_counts()
+    assert rows(counts.groupBy("n_partners").count()) == bag((99_999, 100_000), (149_999, 50_000))
+
+
+def test_partner_counts_with_wider_homes_equal_listing_every_pair(network, weights):
+    assert not network.with_wider_homes().items.where("home < 0").isEmpty()
+    assert mapping(network.partner_counts(), "item", "n_partners") == Counter(a for a, _ in weights)
+
+
+def test_first_meetings_are_the_later_pairs_that_never_met(spark, network, weights):
+    couples = list(zip(ITEMS, ITEMS[7:]))
+    later = spark.createDataFrame([(item, a) for a, b in couples for item in (a, b)], "item string, group string")
+    assert rows(first_meetings(network, later), "a", "b") == bag(*(pair for pair in couples if not weights[pair]))
+
+
 def test_pulls_equal_their_definition(spark, network, weights):
     chance = random.Random(9)
     regulars = [(a, b) for (a, b), shared in weights.items() if a < b and shared > 1]
@@ -82,7 +101,8 @@ def test_pulls_equal_their_definition(spark, network, weights):
 
     traits = [(item, "kind", trait, appeal[item]) for item in ITEMS for trait in held[item]]
     table = spark.createDataFrame(traits, "item string, kind string, trait string, appeal long")
-    found = {(row.item, row.trait): row.pull for row in trait_pulls(network.repeated_pairs(), table).collect()}
+    pulls = trait_pulls(explained_shares(network.repeated_pairs(), table), table)
+    found = {(row.item, row.trait): row.pull for row in pulls.collect()}
     assert share > 0
     assert found == pytest.approx({(item, trait): pull(item, trait) for item, _, trait, _ in traits}, rel=1e-5)
 

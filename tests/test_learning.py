@@ -1,12 +1,17 @@
 """Models are judged on held-out rows, whose labels must have no influence. The names are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import islice, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import mapping, rows, write_tables
+from tests.support import mapping, rows, utc, write_tables
+from trialweave.functions.text import strip
+from trialweave.operators.aliases import linked_mentions
 from trialweave.plans.learning import clustering, labels, matching, partners
+from trialweave.sources.tables import Tables
 
 ENDINGS = {"Biologic": "mab", "Small molecule": "vir", "Immunisation": " vaccine"}
 
@@ -48,6 +53,26 @@ def test_classifiers_beat_the_commonest_label(spark, tmp_path, chance, job, tabl
     assert rows(job(spark, write_tables(tmp_path / "b", **{table: records}))) == rows(result)
 
 
+def test_a_later_drug_can_decide_the_type_and_a_very_rare_type_is_learned(spark, tmp_path, chance):
+    kinds = chance.choices(list(ENDINGS), k=20_000) + ["Rare"] * 15
+    endings = {**ENDINGS, "Rare": " phage"}
+    trials = [
+        {"title": "A study", "drugs": f"Placebo, {stem(chance)}{endings[kind]}", "trial_type": kind} for kind in kinds
+    ]
+    predicted = labels.predict_trial_type(spark, write_tables(tmp_path, trials=trials))
+    found = mapping(predicted, "row_ord", "predicted_type")
+    assert sum(kind == kinds[place - 1] for place, kind in found.items()) > 0.98 * len(found)
+    assert [found[place] for place in (20_005, 20_010, 20_015)] == ["Rare"] * 3
+
+
+def test_any_part_of_a_name_can_decide_the_reason(spark, tmp_path, chance):
+    forms = {"Start": "Hydro{}-acid", "After a hyphen": "{}-serum", "After a slash": "{}/plasma", "Other": "{}-acid"}
+    kinds = chance.choices(list(forms), k=800)
+    names = [{"drug": forms[kind].format(stem(chance)), "reason": kind} for kind in kinds]
+    labels.predict_ignore_reason(spark, write_tables(tmp_path / "in", ignored_names=names), tmp_path)
+    assert evaluation(spark, tmp_path).accuracy > 0.9
+
+
 def test_strong_binders_outscore_weak_ones(spark, tmp_path, chance):
     potencies = [chance.uniform(0, 4) for _ in range(500)]
     compounds = [
@@ -96,6 +121,7 @@ def test_misspellings_find_their_compound(spark, tmp_path, chance):
 
 
 def test_names_of_one_substance_form_one_cluster(spark, tmp_path):
+    long_stem = "Azithromycin/hydroxychloroquine"
     substances = {
         ("Novelinamab", None): {
             "Novelinamab", "NOVELINAMAB ", "Novleinamab", "Novelinamab 200 mg", "Novelinamab (inhaled)",
@@ -105,6 +131,9 @@ def test_names_of_one_substance_form_one_cluster(spark, tmp_path):
         ("Otheravir/novelinamab", None): {"Otheravir/novelinamab", "Novelinamab / Otheravir"},
         ("Catalogvir", "Catalogavir"): {"Catalogvir", "Catalogavir-lipid complex", "Tradenamex spray"},
         ("", None): {""},
+        **{(name, None): {name} for name in ("Vitamin C", "Vitamin D", "Otheravir/abc", "Otheravir/abd")},
+        **{(name, None): {name} for name in (f"{long_stem}/oseltamivir", f"{long_stem}/tocilizumab")},
+        (f"{long_stem}/zinc acetate", None): {f"{long_stem}/zinc acetate", f"{long_stem}/zinc acettate"},
     }
     data_dir = write_tables(
         tmp_path,
@@ -135,3 +164,51 @@ def test_withheld_combinations_are_recommended(spark, tmp_path):
         (best[first].partner_name, best[first].basis != "popularity") == (last, True) for first, *_, last in families
     )
     assert best["Newcomer"].basis == "popularity"
+
+
+def test_variants_are_one_compound_and_a_trait_that_foretells_no_new_pair_is_not_trusted(spark, tmp_path):
+    # Early trials repeat pairs that share a target; all later ones try the popular drug with someone new.
+    families = [[f"Drug{family}{member}" for member in "abc"] for family in range(10)]
+    compounds = [{"compound_name": name, "human_target": f"T{n}"} for n, own in enumerate(families) for name in own]
+    compounds += [{"compound_name": name} for name in ("Popular", "popular", " Popular")]
+    trials = [
+        {"raw_id": f"{a}{number}", "drugs": f"{a}, {partner}", "posted_at": utc(f"{year}-01-01")}
+        for a, b, _ in families
+        for number, (partner, year) in enumerate([(b, 2020), (b, 2020), ("POPULAR", 2021)])
+    ]
+    data_dir = write_tables(tmp_path, trials=trials, compounds=compounds)
+    found = partners.recommend_drug_partners(spark, data_dir).collect()
+    pairs = [(row.compound_name.strip().lower(), row.partner_name.strip().lower()) for row in found]
+    assert len(set(pairs)) == len(pairs) == 5 * 31 and all(one != other for one, other in pairs)
+    assert {row.partner_name for row in found if row.place == 1 and row.compound_name[-1] in "bc"} == {"Popular"}
+
+
+def test_partners_from_the_past_foretell_as_many_pairs_as_popularity(spark, sample_data, tmp_path):
+    tables = Tables(spark, sample_data / "sf0.1")
+    cutoff = tables.trials.agg(F.percentile(F.unix_seconds("posted_at"), 0.75)).first()[0]
+    past = tables.trials.where(F.unix_seconds("posted_at") <= cutoff)
+    for name, table in {"trials": past, "compounds": tables.compounds, "corrections": tables.corrections}.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def combinations_in(trials):
+        links = linked_mentions(trials, tables.compounds, tables.corrections)
+        groups = links.groupBy("trial_id").agg(F.collect_set(F.lower(strip("compound_name")))).collect()
+        return [names for _, names in groups if len(names) > 1]
+
+    known = combinations_in(past)
+    tried = {pair for names in known for pair in permutations(names, 2)}
+    new = {pair for names in combinations_in(tables.trials) for pair in permutations(names, 2)} - tried
+    found = partners.recommend_drug_partners(spark, str(tmp_path))
+    suggested = set(rows(found, *(F.lower(strip(name)) for name in ("compound_name", "partner_name"))))
+    counts = Counter(name for names in known for name in names)
+    ranking = sorted(counts, key=lambda name: (-counts[name], name))
+    popular = {
+        (name, partner)
+        for name in {name for name, _ in suggested}
+        for partner in islice((other for other in ranking if other != name and (name, other) not in tried), 5)
+    }
+    assert not suggested & tried
+    # Where the two differ, chance alone moves the balance of hits by about the square root of their number.
+    gained, lost = len((suggested - popular) & new), len((popular - suggested) & new)
+    assert gained >= lost - (gained + lost) ** 0.5
+    assert len(suggested & new) >= 0.99 * len(popular & new) > 0

@@ -5,6 +5,8 @@ item's largest groups, its *home*, is never expanded: what it adds is found by a
 All results are exact.
 """
 
+import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ class Cooccurrence:
         stored = materialize(numbered.select("item", F.col("number").alias("group"), "size"))
         self._tile_items = tile_items
         self.members = stored.dropna(subset="group")
+        self._residents, self._expanded = self.members.select("group", "item"), self.members
         self.items = materialize(
             stored.groupBy("item").agg(
                 F.count("*").alias("n_groups"),
@@ -70,20 +73,49 @@ class Cooccurrence:
 
     def partner_counts(self) -> DataFrame:
         """``n_partners``, the number of other items sharing a group, for each ``item`` that has any."""
-        at_home = self.items.where(F.col("home_size") > 1).select("item", (F.col("home_size") - 1).alias("n"))
-        beyond = self.partners_beyond_home().select("item", F.lit(1).alias("n"))
+        network = self.with_wider_homes()
+        at_home = network.items.where(F.col("home_size") > 1).select("item", (F.col("home_size") - 1).alias("n"))
+        beyond = network.partners_beyond_home().select("item", F.lit(1).alias("n"))
         return at_home.union(beyond).groupBy("item").agg(F.sum("n").alias("n_partners"))
 
+    def with_wider_homes(self) -> "Cooccurrence":
+        """This index for finding who has met at all, as opposed to how often; it has no ``repeated_pairs``.
+
+        Two large groups that overlap would still be expanded for each item in both. So the items with the same
+        large groups form a class, whose home is the union of these, wherever listing that once is cheaper.
+        """
+        is_large = F.col("size") > self._tile_items
+        large = self.members.where(is_large)
+        # Two sums of hashes stand for a set of groups, which could be too large for a cell.
+        kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2))).alias("kind")
+        kinds = materialize(large.groupBy("item").agg(kind, F.sum("size").alias("reach"), F.max("size").alias("most")))
+        classes = kinds.groupBy("kind", "reach", "most").count().where("count * (reach - most) > 2 * reach")
+        if classes.isEmpty():
+            return self
+        # Real groups have positive numbers.
+        homes = materialize(classes.select("kind", (-2 - F.monotonically_increasing_id()).alias("wide")))
+        movers = materialize(skew_join(kinds, homes, "kind").select("item", "wide"))
+        parts = skew_join(large, movers, "item").select("wide", "group", "size").distinct()
+        unions = materialize(self._tiled_join(parts, large, ["wide"], ["item"]).distinct())
+        sized = skew_join(movers, unions.groupBy("wide").agg(F.count("*").alias("wide_size")), "wide")
+
+        wider = copy.copy(self)
+        moved = {"home": F.coalesce("wide", "home"), "home_size": F.coalesce("wide_size", "home_size")}
+        wider.items = materialize(self.items.join(sized, "item", "left").withColumns(moved).select(self.items.columns))
+        wider._residents = self._residents.union(unions)
+        wider._expanded = self.members.where(~is_large).unionByName(skew_join(large, movers, "item", "left_anti"))
+        return wider
+
     def flag_at_home(self, probes: DataFrame) -> DataFrame:
         """Add ``at_home``: whether the row's ``partner`` is a member of the group in its ``home``."""
-        residents = self.members.select(
+        residents = self._residents.select(
             F.col("group").alias("home"), F.col("item").alias("partner"), F.lit(True).alias("at_home")
         )
         return skew_join(probes, residents, ["home", "partner"], "left").fillna({"at_home": False})
 
     def _away(self) -> DataFrame:
         """The memberships outside the item's home, with the columns of ``items``."""
-        return skew_join(self.members, self.items, "item").where(F.col("group") != F.col("home"))
+        return skew_join(self._expanded, self.items, "item").where(F.col("group") != F.col("home"))
 
     def _tiled_join(self, left: DataFrame, right: DataFrame, left_cols: list[str], right_cols: list[str]) -> DataFrame:
         """Match two sets of memberships by group; a left row visits each tile of its group's right rows."""

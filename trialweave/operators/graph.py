@@ -205,16 +205,32 @@ def _relax(chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         before = np.empty(len(keys.dictionary), np.int64)
         before[key] = hops.cast(pa.int64()).fill_null(unreached).to_numpy() * len(sources) + source_rank
         label = before.copy()
-        while True:
-            offer = np.full(chunk.num_rows, unreached * len(sources))
-            np.minimum.at(offer, node, label[key])
-            offer = offer[node] + len(sources)
-            if (offer >= label[key]).all():
-                break
-            np.minimum.at(label, key, offer)
+        nodes_of, keys_of = _lists(key, node, len(label)), _lists(node, key, chunk.num_rows)
+        # Each step looks only around the keys that the last one changed, so a long chain costs its length.
+        changed = np.flatnonzero(label < unreached * len(sources))
+        while len(changed):
+            offered, offers = _least_offers(keys_of, *_least_offers(nodes_of, changed, label[changed] + len(sources)))
+            better = offers < label[offered]
+            changed = offered[better]
+            label[changed] = offers[better]
         closer = np.flatnonzero(label < before)
         new_hops, new_rank = np.divmod(label[closer], len(sources))
         yield pa.record_batch(
             [keys.dictionary.take(closer), pa.array(new_hops, pa.int32()), pa.array(sources[new_rank])],
             names=["key", "hops", "nearest"],
         )
+
+
+def _lists(owners: np.ndarray, values: np.ndarray, n_owners: int) -> pa.Array:
+    """For each owner from 0 to ``n_owners``, the list of its values."""
+    order = np.argsort(owners, kind="stable")
+    return pa.LargeListArray.from_arrays(np.searchsorted(owners[order], np.arange(n_owners + 1)), values[order])
+
+
+def _least_offers(lists: pa.Array, senders: np.ndarray, offers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Everyone on the senders' ``lists``, once, with the least offer made to them."""
+    reached = lists.take(senders)
+    receivers, place = np.unique(reached.flatten().to_numpy(), return_inverse=True)
+    least = np.full(len(receivers), np.iinfo(np.int64).max)
+    np.minimum.at(least, place, offers[pc.list_parent_indices(reached).to_numpy()])
+    return receivers, least

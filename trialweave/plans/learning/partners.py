@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialweave.functions.periods import MICROS_PER_DAY, floor_div
 from trialweave.functions.text import parse_list, strip
 from trialweave.operators.aliases import linked_mentions
 from trialweave.operators.cooccurrence import Cooccurrence
 from trialweave.operators.dedupe import dedupe_keep_first
 from trialweave.operators.ordering import top_per_group
-from trialweave.operators.recommend import trait_pulls, untried_candidates
+from trialweave.operators.recommend import explained_shares, first_meetings, trait_pulls, untried_candidates
 from trialweave.operators.skew import skew_join
 from trialweave.sources.tables import Tables
-from trialweave.workspace import materialize, side_by_side
+from trialweave.workspace import materialize, materialize_all, side_by_side
 
 _POPULARITY = "popularity"
 
@@ -20,44 +21,75 @@ def recommend_drug_partners(spark: SparkSession, data_dir: str, top: int = 5) ->
     """Suggest for each compound the best partners with which it has never shared a trial.
 
     A partner's ``score`` estimates its chance of being the compound's next. It grows with the partner's combination
-    trials, and much more if the two have something rare in common: a target, a mechanism or a regular partner. What
-    each kind is worth is learnt from the pairs that were tested repeatedly. ``basis`` and ``shared`` name the best
-    such evidence; ``popularity`` means there is none.
+    trials, and with everything rare that the two have in common: a target, a mechanism or a regular partner. What
+    each kind is worth is learnt on a split in time, from the pairs that first met in the later half of the feed; a
+    feed with none falls back on the pairs that were tested repeatedly. ``basis`` and ``shared`` name the best
+    evidence; ``popularity`` means there is none.
+
+    Names that differ only in case or outer white space are one compound, shown under its tidiest spelling.
     """
     tables = Tables(spark, data_dir)
-    links = linked_mentions(tables.trials, tables.compounds, tables.corrections)
-    network = Cooccurrence(links.select(F.col("compound_name").alias("item"), F.col("trial_id").alias("group")))
-    regulars = materialize(network.repeated_pairs())
+    links = linked_mentions(tables.trials, tables.compounds, tables.corrections).groupBy(
+        _substance().alias("item"), F.col("trial_id").alias("group")
+    )
+    links = materialize(links.agg(F.min(floor_div(F.unix_micros("posted_at"), MICROS_PER_DAY)).alias("day")))
+    is_later = F.coalesce(F.col("day") > links.agg(F.avg("day")).first()[0], F.lit(False))
+
+    def index(memberships: DataFrame) -> tuple[Cooccurrence, DataFrame]:
+        indexed = Cooccurrence(memberships)
+        return indexed, materialize(indexed.repeated_pairs())
+
+    def look_back() -> tuple[DataFrame, DataFrame]:
+        earlier, earlier_regulars = index(links.where(~is_later))
+        met = first_meetings(earlier, links.where(is_later))
+        return materialize_all(met, _traits(tables.compounds, earlier_regulars))
 
+    (network, regulars), (new_pairs, earlier_traits) = side_by_side(spark, lambda: index(links), look_back)
     n_combined = network.members.groupBy("item").count()
     traits = skew_join(_traits(tables.compounds, regulars), n_combined, "item", "left")
     traits = materialize(traits.withColumn("appeal", F.zeroifnull("count") + 1).drop("count"))
     is_evidence = F.col("kind") != _POPULARITY
+    examples, known = (regulars, traits) if new_pairs.isEmpty() else (new_pairs, earlier_traits)
+    shares = explained_shares(examples, known.where(is_evidence))
     pulls, candidates = side_by_side(
         spark,
-        lambda: materialize(trait_pulls(regulars, traits.where(is_evidence))),
+        lambda: materialize(trait_pulls(shares, traits.where(is_evidence))),
         lambda: untried_candidates(network, traits, top),
     )
 
     all_appeal = traits.where(~is_evidence).agg(F.sum("appeal")).first()[0] or 1
-    score = F.col("appeal") * (1 / all_appeal + F.zeroifnull("pull"))
-    scored = skew_join(candidates, pulls, ["item", "kind", "trait"], "left").withColumn("score", score)
-    best = dedupe_keep_first(scored, ["item", "partner"], [-F.col("score"), ~is_evidence, "kind", "trait"])
-    return top_per_group(best, ["item"], [F.desc("score"), "partner"], top).select(
-        F.col("item").alias("compound_name"),
-        "place",
-        F.col("partner").alias("partner_name"),
-        "score",
-        F.col("kind").alias("basis"),
-        F.when(is_evidence, F.col("trait")).alias("shared"),
+    pulled = skew_join(candidates, pulls, ["item", "kind", "trait"], "left").fillna({"pull": 0.0})
+    # Decimals add up to the same in any order.
+    pull = F.sum(F.col("pull").cast("decimal(27, 22)")).cast("double")
+    best = dedupe_keep_first(
+        pulled,
+        ["item", "partner"],
+        [-F.col("pull"), is_evidence, "kind", "trait"],
+        score=F.max("appeal") * (1 / all_appeal + pull),
     )
+    chosen = top_per_group(best, ["item"], [F.desc("score"), "partner"], top)
+    names = _spellings(tables.compounds)
+    named = skew_join(chosen.join(names, "item"), names.toDF("partner", "partner_name"), "partner")
+    shared = F.when(is_evidence, F.col("trait")).alias("shared")
+    return named.select("compound_name", "place", "partner_name", "score", F.col("kind").alias("basis"), shared)
+
+
+def _substance() -> Column:
+    return F.lower(strip("compound_name"))
+
+
+def _spellings(compounds: DataFrame) -> DataFrame:
+    """One ``compound_name`` per ``item``: unpadded if possible, then in mixed case, then the least."""
+    name = F.col("compound_name")
+    oddness = F.struct(name != strip(name), (name == F.upper(name)) | (name == F.lower(name)), name)
+    return compounds.groupBy(_substance().alias("item")).agg(F.min_by(name, oddness).alias("compound_name"))
 
 
 def _traits(compounds: DataFrame, regulars: DataFrame) -> DataFrame:
     """What compounds can have in common. All have ``popularity``, so that each gets suggestions."""
 
     def of_catalog(kind: str, trait: Column) -> DataFrame:
-        return compounds.select(F.col("compound_name").alias("item"), F.lit(kind).alias("kind"), trait.alias("trait"))
+        return compounds.select(_substance().alias("item"), F.lit(kind).alias("kind"), trait.alias("trait"))
 
     catalogued = (
         of_catalog("target", F.explode(parse_list("human_target")))
