@@ -18,7 +18,8 @@ from trialweave.plans.publishing.refresh import missing_report, refresh_catalog
 from trialweave.plans.publishing.update import run_data_update
 from trialweave.plans.records.contents import intervention_table
 from trialweave.plans.records.fetches import pending_fetches
-from trialweave.sources.sinks import publish_table
+from trialweave.sources.filesystem import FileSystem
+from trialweave.sources.sinks import publish, publish_table
 
 
 def lines_of(folder, delimiter="\t", header=None):
@@ -64,6 +65,28 @@ def test_a_failed_run_leaves_every_earlier_output_in_place(spark, tmp_path):
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("first", "second")] == [1, 1]
 
 
+@pytest.mark.parametrize("n_renames", [1, 3])
+def test_a_stop_among_the_renames_never_mixes_runs_and_is_made_good(spark, tmp_path, monkeypatch, n_renames):
+    def outputs(size):
+        return {name: spark.range(size).write.parquet for name in ("first", "second")}
+
+    def sizes():
+        return [pq.read_table(path).num_rows for path in tmp_path.iterdir() if path.name != "_runs"]
+
+    def stop(*_):
+        raise InterruptedError
+
+    publish(spark, tmp_path, outputs(1))
+    moves = iter([FileSystem.move] * n_renames)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileSystem, "move", lambda *arguments: next(moves, stop)(*arguments))
+        publish(spark, tmp_path, outputs(2))
+    assert len(sizes()) == 1
+    with pytest.raises(InterruptedError):
+        publish(spark, tmp_path, {"first": stop})
+    assert sizes() == [2, 2]
+
+
 def test_interventions_are_written_in_list_order_beside_unreadable_fetches(spark, awkward_dir, tmp_path):
     intervention_table(spark, awkward_dir, tmp_path)
     assert [(code, json.loads(pairs)) for code, pairs in lines_of(tmp_path / "interventions", ",")] == [

@@ -15,6 +15,9 @@ from trialweave.workspace import new_folder, side_by_side
 # A function that writes one output to the path it is given, such as ``df.write.parquet``.
 Writer = Callable[[str], None]
 
+# A run's marker once all its outputs are whole, and its new name once they are all in place.
+_SWAPPING, _PUBLISHED = "SWAPPING", "PUBLISHED"
+
 # By default Spark's writer trims values, escapes with backslashes and writes '' as two quotes.
 _FAITHFUL_TEXT = {
     "escape": '"',
@@ -56,16 +59,17 @@ def publish(spark: SparkSession, folder: str | None, outputs: Mapping[str, Write
     """Replace ``folder/<name>`` by each new output, and return the folder; None picks a new shared one.
 
     Everything is first written below ``folder/_runs`` and only then renamed into place, so a run that stops
-    leaves no half-written output. Nothing is deleted: what was replaced stays in the run's ``replaced``.
+    leaves no half-written output, and never a new output beside an old one. If it stops among the renames, the next
+    run completes them first. Nothing is deleted: what was replaced stays in the run's ``replaced``.
     """
     folder = str(folder or new_folder(spark, "output")).rstrip("/")
     run = f"{folder}/_runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    write_all(spark, f"{run}/staged", outputs)
     files = FileSystem(spark, folder)
-    for name in outputs:
-        if files.exists(f"{folder}/{name}"):
-            files.move(f"{folder}/{name}", f"{run}/replaced/{name}")
-        files.move(f"{run}/staged/{name}", f"{folder}/{name}")
+    for interrupted in files.subfolders_holding(f"{folder}/_runs", _SWAPPING):
+        _swap_in(files, f"{folder}/_runs/{interrupted}", folder)
+    write_all(spark, f"{run}/staged", outputs)
+    files.touch(f"{run}/{_SWAPPING}")
+    _swap_in(files, run, folder)
     return folder
 
 
@@ -74,3 +78,14 @@ def publish_table(folder: str | None, name: str, table: DataFrame, **companions:
     spark = table.sparkSession
     outputs = {output: df.write.parquet for output, df in {name: table, **companions}.items()}
     return spark.read.schema(table.schema).parquet(f"{publish(spark, folder, outputs)}/{name}")
+
+
+def _swap_in(files: FileSystem, run: str, folder: str) -> None:
+    """Put in place what a run still has staged. All old outputs go before the first new one comes."""
+    staged = files.entries(f"{run}/staged")
+    for name in staged:
+        if files.exists(f"{folder}/{name}"):
+            files.move(f"{folder}/{name}", f"{run}/replaced/{name}")
+    for name in staged:
+        files.move(f"{run}/staged/{name}", f"{folder}/{name}")
+    files.move(f"{run}/{_SWAPPING}", f"{run}/{_PUBLISHED}")
