@@ -85,6 +85,11 @@ def mapping(df, key, value):
     return {row[0]: row[1] for row in df.select(key, value).collect()}
 
 
+def plan_of(df):
+    """The physical plan as text; once ``df`` has been collected, as it was finally run."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def run_sql(folder, query):
     """The column names and ``rows`` of a DuckDB query over a data folder."""
     with duckdb.connect() as database:

@@ -21,7 +21,7 @@ def test_it_equals_a_plain_refresh_of_the_merged_tables(spark, awkward_dir, tmp_
     trials = sorted(merged(merge_feed_files), key=lambda row: (row["posted_at"] or undated, row["trial_id"]))
     tables = {"trials": trials, "compounds": merged(merge_sheet_exports), "corrections": awkward.TABLES["corrections"]}
     expected = stated_rows(refresh_catalog, write_tables(tmp_path, **tables))
-    assert rows(refresh_merged_catalog(spark, awkward_dir)) == bag(*(row[1:] for row in expected))
+    assert rows(refresh_merged_catalog(spark, awkward_dir, whole_lists=True)) == bag(*(row[1:] for row in expected))
 
 
 def test_a_revision_moves_a_trial_and_a_late_file_does_not_move_it_back(spark, tmp_path):
@@ -34,7 +34,7 @@ def test_a_revision_moves_a_trial_and_a_late_file_does_not_move_it_back(spark, t
 
     for name, drug, month in [("revised.txt", "Betamab", "05"), ("late.txt", "Alphavir", "04")]:
         (feeds / name).write_text(FEED_HEADER + f"T1\t{drug}\t\tY\tN\t2020-{month}-01T00:00:00Z\n")
-        catalog = refresh_merged_catalog(spark, data_dir, tmp_path / "out", str(feeds), str(sheets))
+        catalog = refresh_merged_catalog(spark, data_dir, tmp_path / "out", str(feeds), str(sheets), whole_lists=True)
         assert rows(catalog, "compound_name", "drug_status", "trials_html") == bag(
             ("Alphavir", "", None), ("Betamab", "Covid trial, Approved", "T1")
         )

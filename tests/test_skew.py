@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows, settings, stated_rows
 from trialweave.jobs import all_jobs
-from trialweave.operators.skew import skew_join, splits_hot_partitions
+from trialweave.operators.skew import join_to_aggregate, skew_join, splits_hot_partitions
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -51,6 +51,16 @@ def test_result_equals_a_plain_join(spark, mode, how):
         assert rows(skew_join(facts, partners, "key", how), *expected.columns) == rows(expected)
 
 
+def test_a_join_to_an_aggregate_still_splits_the_keys_that_are_hot(spark, monkeypatch):
+    monkeypatch.setattr("trialweave.operators.skew.TASK_ROWS", 10_000)
+    facts, partners = skewed_tables(spark, "string")
+    with settings(spark, ADAPTIVE):
+        joined = join_to_aggregate(facts, partners, "key").withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(joined["task"].value_counts().field("counts").to_pylist()) < N_ROWS / 15
+    expected = facts.join(partners, "key", "left").toArrow()
+    assert joined.drop_columns("task").sort_by("row_ord").to_pydict() == expected.sort_by("row_ord").to_pydict()
+
+
 def test_joins_that_keep_unmatched_partners_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         skew_join(*skewed_tables(spark, "long"), "key", "full")

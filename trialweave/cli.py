@@ -18,6 +18,8 @@ _HELP = {
     "landing_dir": "a folder of raw files; default: those archived in the input folder",
     "feed_dir": "a folder of feed downloads; default: those archived in the input folder",
     "sheet_dir": "a folder of sheet exports; default: those archived in the input folder",
+    "ignore_dir": "a folder of ignore lists; default: those archived in the input folder",
+    "catalog_dir": "a published catalog; default: publish one from the input folder first",
     "files_per_batch": "limit micro-batches by their number of files instead of by size",
 }
 

@@ -1,7 +1,6 @@
 """Reconciling the feed with the catalog: attach trials to compounds and list the names left over."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from trialweave.operators.aliases import (
 )
 from trialweave.operators.cleaning import (
     Corrections,
-    drug_mentions,
+    drug_tokens,
     identified,
+    mention_tallies,
     mentions_of,
     parse_list_columns,
     spelling_counts,
@@ -25,7 +25,7 @@ from trialweave.operators.cleaning import (
 from trialweave.operators.dedupe import dedupe_keep_first
 from trialweave.operators.identifiers import lookup_identifiers
 from trialweave.operators.ordering import ordered_join, row_block
-from trialweave.operators.skew import skew_join
+from trialweave.operators.skew import join_to_aggregate, skew_join
 from trialweave.schema import NAME_LIST_COLUMNS, ROW_ORDER, require_columns
 from trialweave.workspace import checkpoint
 
@@ -40,44 +40,34 @@ Condenser = Callable[[Column], Column]
 _REFRESHED_COLUMNS = ("compound_name", *NAME_LIST_COLUMNS, "drug_status")
 
 
-def collect_trial_blocks(
-    mentions: DataFrame, key: str = "drug", value: str = "raw_id", order_by: Sequence[str] = (ROW_ORDER,)
-) -> DataFrame:
-    """``collect_trials`` for each ``block`` of consecutive feed rows, so that no cell grows with the feed.
-
-    The last column of ``order_by`` must be a row or line number; any before it also part the blocks.
-    """
-    *sections, number = order_by
-    return mentions.groupBy(quoted(key), *sections, row_block(number).alias("block")).agg(
-        F.count("*").alias("n_mentions"), ordered_join(named(value), [number], LIST_SEPARATOR).alias("trials_html")
+def collect_trial_blocks(mentions: DataFrame, key: str = "drug", value: str = "raw_id") -> DataFrame:
+    """``collect_trials`` for each ``block`` of consecutive feed rows, so that no cell grows with the feed."""
+    return mentions.groupBy(quoted(key), row_block().alias("block")).agg(
+        F.count("*").alias("n_mentions"), ordered_join(named(value), [ROW_ORDER], LIST_SEPARATOR).alias("trials_html")
     )
 
 
 def collect_trials(
-    mentions: DataFrame,
-    key: str = "drug",
-    value: str = "raw_id",
-    order_by: Sequence[str] = (ROW_ORDER,),
-    condense: Condenser | None = None,
+    mentions: DataFrame, key: str = "drug", value: str = "raw_id", condense: Condenser | None = None
 ) -> DataFrame:
-    """Per ``key``, its ``n_mentions`` and ``trials_html``: every non-null ``value``, joined in order.
+    """Per ``key``, its ``n_mentions`` and ``trials_html``: every non-null ``value``, joined in feed order.
 
     Blocks are sorted and joined in parallel, so the task that finishes a hot key only strings them together.
     The list is never cut, and so must fit one Spark value of 2 GB; beyond that, keep or condense the blocks.
     """
-    blocks = collect_trial_blocks(mentions, key, value, order_by)
+    blocks = collect_trial_blocks(mentions, key, value)
     if condense is not None:
         blocks = blocks.withColumn("trials_html", condense(F.col("trials_html")))
     return blocks.groupBy(quoted(key)).agg(
         F.sum("n_mentions").alias("n_mentions"),
-        ordered_join(F.col("trials_html"), [*order_by[:-1], "block"], LIST_SEPARATOR).alias("trials_html"),
+        ordered_join(F.col("trials_html"), ["block"], LIST_SEPARATOR).alias("trials_html"),
     )
 
 
 def enrich_catalog(
     catalog: DataFrame, rollup: DataFrame, name_col: str = "compound_name", key_col: str = "drug"
 ) -> DataFrame:
-    """Append the columns of ``rollup``, which has one row per key, to every catalog row with that exact name."""
+    """Append the columns of ``rollup`` to every catalog row with that exact name, once per row of ``rollup``."""
     added = [name for name in rollup.columns if name != key_col]
     joined = skew_join(catalog, rollup.withColumnRenamed(key_col, name_col), name_col, "left")
     return joined.selectExpr(*map(quoted, catalog.columns + added))
@@ -103,7 +93,6 @@ def refresh_catalog(
     catalog: DataFrame,
     corrections: Corrections,
     match: str = "exact",
-    order_by: Sequence[str] = (ROW_ORDER,),
     condense: Condenser | None = None,
 ) -> DataFrame:
     """The catalog as it is published: every row, with ``trials_html`` added and its status tagged.
@@ -111,33 +100,30 @@ def refresh_catalog(
     ``match="exact"`` attaches only mentions spelt like the compound's name, and writes each link once per
     catalog spelling that equals the name in lower case, as a join through the alias index does.
     ``match="canonical"`` attaches mentions of any alias in any case, lists each trial once and adds
-    ``n_trials``. ``order_by`` is the order of the feed. Unknown catalog columns pass through.
+    ``n_trials``. Unknown catalog columns pass through.
     """
-    require_columns(catalog, _REFRESHED_COLUMNS, "compounds")
-    listings = _listings(trials, order_by)
-    collect = partial(collect_trials, order_by=order_by, condense=condense)
-    if match == "exact":
-        rollup = collect(_links_by_name(listings, catalog, corrections), "drug", "links")
-        enriched = enrich_catalog(catalog, rollup.drop("n_mentions"))
-    elif match == "canonical":
-        rollup = collect(_links_by_alias(listings, catalog, corrections, order_by), "compound_ord", "raw_id")
-        rollup = rollup.withColumnRenamed("n_mentions", "n_trials")
-        enriched = enrich_catalog(catalog, rollup, ROW_ORDER, "compound_ord").fillna({"n_trials": 0})
-    else:
-        raise ValueError(f"match must be 'exact' or 'canonical', not {match!r}")
-    return flatten_for_export(parse_list_columns(derive_status(enriched), NAME_LIST_COLUMNS))
-
-
-def refresh_in_blocks(trials: DataFrame, catalog: DataFrame, corrections: Corrections) -> tuple[DataFrame, DataFrame]:
-    """The exact ``refresh_catalog`` as two tables, in which no cell and no task grows with a drug's trials.
-
-    The catalog has ``n_mentions`` in place of ``trials_html``. The links come per ``compound_name`` and
-    ``block``; joined in the order of their blocks they are that cell.
+    key, links = _links(trials, catalog, corrections, match)
+    rollup = collect_trials(links, "owner", "links", condense).withColumnRenamed("owner", key)
+    enriched = join_to_aggregate(catalog, rollup, key)
+    counts = [F.zeroifnull("n_mentions").alias("n_trials")] if match == "canonical" else []
+    return _as_published(derive_status(enriched.select(*map(quoted, catalog.columns), *counts, "trials_html")))
+
+
+def refresh_in_blocks(
+    trials: DataFrame, catalog: DataFrame, corrections: Corrections, match: str = "exact"
+) -> tuple[DataFrame, DataFrame]:
+    """``refresh_catalog`` as two tables, in which no cell and no task grows with a drug's trials.
+
+    The catalog lacks ``trials_html`` and, if the match is exact, has ``n_mentions`` instead. The links come per
+    ``block`` and ``compound_name``, or catalog ``row_ord`` if the match is canonical. Joined in the order of their
+    blocks they are that cell.
     """
-    require_columns(catalog, _REFRESHED_COLUMNS, "compounds")
-    links = collect_trial_blocks(_links_by_name(_listings(trials, [ROW_ORDER]), catalog, corrections), "drug", "links")
-    tagged = parse_list_columns(refresh_status(trials, catalog, corrections), NAME_LIST_COLUMNS)
-    return flatten_for_export(tagged), links.withColumnRenamed("drug", "compound_name")
+    key, links = _links(trials, catalog, corrections, match)
+    count = "n_trials" if match == "canonical" else "n_mentions"
+    counted = enrich_catalog(catalog, links.groupBy("owner").agg(F.count("*").alias(count)), key, "owner")
+    tagged = derive_status(counted, evidence_col=count).withColumn(count, F.zeroifnull(count))
+    blocks = collect_trial_blocks(links, "owner", "links").withColumnsRenamed({"owner": key, "n_mentions": count})
+    return _as_published(tagged), blocks
 
 
 def refresh_status(trials: DataFrame, catalog: DataFrame, corrections: Corrections) -> DataFrame:
@@ -160,9 +146,20 @@ def missing_report(
     return lookup_identifiers(checkpoint(missing_names(trials, catalog, corrections, ignored)), registry)
 
 
-def _listings(trials: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    require_columns(trials, (*order_by, "raw_id", "drugs"), "trials")
-    return identified(trials.select(*order_by, "raw_id", "drugs"))
+def _as_published(tagged: DataFrame) -> DataFrame:
+    return flatten_for_export(parse_list_columns(tagged, NAME_LIST_COLUMNS))
+
+
+def _links(trials: DataFrame, catalog: DataFrame, corrections: Corrections, match: str) -> tuple[str, DataFrame]:
+    """The catalog column by which trials are attached; and its value as ``owner`` of a feed row's ``links``."""
+    require_columns(catalog, _REFRESHED_COLUMNS, "compounds")
+    require_columns(trials, (ROW_ORDER, "raw_id", "drugs"), "trials")
+    listings = identified(trials.select(ROW_ORDER, "raw_id", "drugs"))
+    if match == "exact":
+        return "compound_name", _links_by_name(listings, catalog, corrections)
+    if match == "canonical":
+        return ROW_ORDER, _links_by_alias(listings, catalog, corrections)
+    raise ValueError(f"match must be 'exact' or 'canonical', not {match!r}")
 
 
 def _alias_counts(catalog: DataFrame) -> DataFrame:
@@ -175,18 +172,20 @@ def _alias_counts(catalog: DataFrame) -> DataFrame:
 
 
 def _links_by_name(listings: DataFrame, catalog: DataFrame, corrections: Corrections) -> DataFrame:
-    """Each mention of a compound's exact name, as ``drug``, with the ``links`` it adds to that compound's list."""
-    mentions = mentions_of(listings, corrections, _alias_counts(catalog))
+    """Each mention of a compound's exact name, as ``owner``, with the ``links`` it adds to that compound's list."""
+    mentions = mentions_of(listings, corrections, checkpoint(_alias_counts(catalog)))
     # Repeating a link in place avoids multiplying the mentions in a join to the alias index.
-    return mentions.withColumn("links", F.array_join(F.array_repeat("raw_id", "n_aliases"), LIST_SEPARATOR))
+    links = F.array_join(F.array_repeat("raw_id", "n_aliases"), LIST_SEPARATOR)
+    return mentions.select(F.col("drug").alias("owner"), ROW_ORDER, links.alias("links"))
 
 
-def _links_by_alias(
-    listings: DataFrame, catalog: DataFrame, corrections: Corrections, order_by: Sequence[str]
-) -> DataFrame:
-    """Per catalog row, as ``compound_ord``, the first listing of each trial that mentions one of its aliases."""
+def _links_by_alias(listings: DataFrame, catalog: DataFrame, corrections: Corrections) -> DataFrame:
+    """Per catalog row, as ``owner``, the first listing of each trial that mentions one of its aliases.
+
+    Rules and aliases are applied to the feed's vocabulary, so that its links go through one join.
+    """
     require_columns(catalog, (ROW_ORDER,), "compounds")
-    owners = real_aliases(catalog).select("alias", F.col(ROW_ORDER).alias("compound_ord")).distinct()
-    credited = resolve_aliases(drug_mentions(listings, corrections), owners, how="inner")
-    pair = ["compound_ord", "trial_id"]
-    return dedupe_keep_first(credited.select(*pair, "raw_id", *order_by), pair, order_by)
+    owners = real_aliases(catalog).select("alias", F.col(ROW_ORDER).alias("owner")).distinct()
+    spellings = resolve_aliases(mention_tallies(listings, corrections), owners, how="inner").select("raw_drug", "owner")
+    tokens = drug_tokens(listings).select("raw_drug", ROW_ORDER, "trial_id", F.col("raw_id").alias("links"))
+    return dedupe_keep_first(skew_join(tokens, spellings, "raw_drug").drop("raw_drug"), ["owner", "trial_id"])

@@ -15,8 +15,8 @@ from trialweave.schema import ROW_ORDER
 HOT_SHARE = 0.001
 MAX_SALTS = 1024
 
-# A stream cannot be profiled ahead, so all its keys are salted, and therefore more sparingly.
-STREAM_SALTS = 8
+# One task can join this many rows of a key without holding the others up.
+TASK_ROWS = 100_000
 
 # This many rows of two numbers take about 64 MB as a broadcast hash table.
 BROADCAST_ROWS = 1_000_000
@@ -43,7 +43,7 @@ class SkewedTable:
 
     def __init__(self, df: DataFrame, on: str | Sequence[str], spread_by: Sequence[str] | None = None):
         self._keys = [on] if isinstance(on, str) else list(on)
-        if splits_hot_partitions(df.sparkSession) and not df.isStreaming:
+        if splits_hot_partitions(df.sparkSession):
             self._lanes = _plain_lanes(df, self._keys)
         else:
             self._lanes = _salted_lanes(df, self._keys, spread_by)
@@ -65,6 +65,19 @@ def skew_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str], how
     return SkewedTable(rows, on).join(partners, how)
 
 
+def join_to_aggregate(rows: DataFrame, aggregate: DataFrame, on: str) -> DataFrame:
+    """Left-join ``rows`` to a table just grouped by ``on``, whose cells may be huge and so stay where they were built.
+
+    Only the cells of keys that are hot among ``rows`` are shuffled again, to the many tasks that share those rows.
+    """
+    key = F.xxhash64(quoted(on))
+    hot = _hot_values(rows, key, TASK_ROWS)
+    if not hot:
+        return rows.join(aggregate, on, "left")
+    in_place = rows.where(~key.isin(hot)).join(aggregate.where(~key.isin(hot)), on, "left")
+    return in_place.unionByName(skew_join(rows.where(key.isin(hot)), aggregate.where(key.isin(hot)), on, "left"))
+
+
 def fanned_out_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner ``skew_join`` of exploded rows. Spark sizes them as they were before, so it must not broadcast."""
     return skew_join(rows, partners.hint("merge"), on)
@@ -98,7 +111,7 @@ def _plain_lanes(df: DataFrame, keys: list[str]) -> _Lanes:
 def _salted_lanes(df: DataFrame, keys: list[str], spread_by: Sequence[str] | None) -> _Lanes:
     """Many lanes for a hot key: each of its rows takes one, and each of its partners all."""
     key = F.xxhash64(*map(quoted, keys))
-    n_salts = F.lit(STREAM_SALTS) if df.isStreaming else _salts_per_key(df, key)
+    n_salts = F.when(key.isin(_hot_values(df, key)), min(MAX_SALTS, shuffle_width(df.sparkSession))).otherwise(1)
     spread_by = spread_by or ([ROW_ORDER] if ROW_ORDER in df.columns else df.columns)
     # A salt made from the row's own values stays the same when a lost task is rerun.
     own_salt = F.pmod(F.hash(*map(quoted, spread_by)), n_salts)
@@ -106,10 +119,9 @@ def _salted_lanes(df: DataFrame, keys: list[str], spread_by: Sequence[str] | Non
     return _Lanes(key.bitwiseXOR(own_salt), F.explode(all_lanes))
 
 
-def _salts_per_key(df: DataFrame, key: Column) -> Column:
-    """Many for the keys that one pass over ``df`` finds to be hot, and one for the rest."""
+def _hot_values(df: DataFrame, key: Column, min_rows: int = 2) -> list[int]:
+    """The values of ``key`` that one pass over ``df`` finds in ``HOT_SHARE`` of its rows, and in ``min_rows``."""
     most = round(1 / HOT_SHARE)
     sketch = F.call_function("approx_top_k", key, F.lit(most), F.lit(10 * most))
     frequent, total = df.agg(sketch, F.count("*")).first()
-    hot = [item for item, count in frequent if count >= max(2, HOT_SHARE * total)]
-    return F.when(key.isin(hot), min(MAX_SALTS, shuffle_width(df.sparkSession))).otherwise(1)
+    return [item for item, count in frequent if count >= max(min_rows, HOT_SHARE * total)]

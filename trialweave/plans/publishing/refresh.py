@@ -1,6 +1,7 @@
 """The catalog refresh and the curator's queue."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ from trialweave.workspace import checkpoint, materialize, new_folder, side_by_si
 REPORT_HEADERS = {"drug": "Drugs", "cids": "Pubchem"}
 
 
+class Product(NamedTuple):
+    """A table, and the outputs that are to be published beside whatever is made of it."""
+
+    rows: DataFrame
+    companions: dict[str, Writer]
+
+
 def refresh_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach trials to compounds by exact name, tag their status and publish the catalog.
 
@@ -30,18 +38,21 @@ def refresh_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     there are any.
     """
     tables = Tables(spark, data_dir)
-    return _publish_catalog(enrich.refresh_catalog(tables.trials, tables.compounds, tables.corrections), output_dir)
+    return _publish_catalog(refreshed_catalog(tables.trials, tables.compounds, tables.corrections), output_dir)
 
 
-def refresh_catalog_canonical(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_catalog_canonical(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, links_in_blocks: bool = False
+) -> DataFrame:
     """Refresh the catalog so that trials listed under an alias or in another case count too, each once.
 
-    Publishes every column, and returns those that the refresh decides.
+    Publishes every column, and returns those that the refresh decides. With ``links_in_blocks`` there is no
+    ``trials_html``; the links go to ``trial_links``, in a bounded row per catalog ``row_ord`` and ``block``.
     """
     tables = Tables(spark, data_dir)
-    refreshed = enrich.refresh_catalog(tables.trials, tables.compounds, tables.corrections, match="canonical")
-    published = _publish_catalog(refreshed, output_dir)
-    return published.select("row_ord", "compound_name", "drug_status", "n_trials", "trials_html")
+    refreshed = refreshed_catalog(tables.trials, tables.compounds, tables.corrections, links_in_blocks, "canonical")
+    decided = ["row_ord", "compound_name", "drug_status", "n_trials"] + ([] if links_in_blocks else ["trials_html"])
+    return _publish_catalog(refreshed, output_dir).select(decided)
 
 
 def refresh_catalog_in_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,8 +62,8 @@ def refresh_catalog_in_blocks(spark: SparkSession, data_dir: str, output_dir: st
     ``refresh_catalog`` would attach go to ``trial_links``, in a bounded row per ``compound_name`` and ``block``.
     """
     tables = Tables(spark, data_dir)
-    catalog, links = enrich.refresh_in_blocks(tables.trials, tables.compounds, tables.corrections)
-    return _publish_catalog(catalog, output_dir, trial_links=partial(write_tsv, links))
+    refreshed = refreshed_catalog(tables.trials, tables.compounds, tables.corrections, links_in_blocks=True)
+    return _publish_catalog(refreshed, output_dir)
 
 
 def refresh_catalog_from_files(
@@ -61,32 +72,18 @@ def refresh_catalog_from_files(
     output_dir: str | None = None,
     feed_dir: str | None = None,
     sheet_dir: str | None = None,
+    links_in_blocks: bool = False,
 ) -> DataFrame:
     """Run the whole refresh from raw feed downloads and sheet exports, in the order they landed.
 
     Without ``feed_dir`` or ``sheet_dir`` the data folder's archive is replayed. Beside ``catalog`` it
     publishes the ledger ``feed_files`` and what was set aside, in ``feed_quarantine`` and ``sheet_quarantine``.
+    With ``links_in_blocks`` the catalog is published as by ``refresh_catalog_in_blocks``.
     """
     tables = Tables(spark, data_dir)
-
-    def load_feed() -> DataFrame:
-        parsed = parse_feed(landed_files(tables, "feed", feed_dir))
-        return materialize(parsed.drop("title", "trial_type", "ctl", "ma", "posted_at"))
-
-    def load_sheets() -> DataFrame:
-        return materialize(parse_sheets(landed_files(tables, "sheet", sheet_dir)))
-
-    feed, sheets = side_by_side(spark, load_feed, load_sheets)
-    log_fallbacks(feed)
-    trials = accepted(feed, *LINE_ORDER, "raw_id", "drugs")
-    catalog = accepted(sheets, "file_path", "line_no", *SHEET_COLUMNS)
-    return _publish_catalog(
-        enrich.refresh_catalog(trials, catalog, tables.corrections, order_by=LINE_ORDER),
-        output_dir,
-        feed_files=file_ledger(feed).write.parquet,
-        feed_quarantine=quarantined(feed).write.parquet,
-        sheet_quarantine=quarantined(sheets).write.parquet,
-    )
+    feed, sheets = side_by_side(spark, partial(load_feed, tables, feed_dir), partial(load_sheets, tables, sheet_dir))
+    refreshed = refreshed_catalog(feed.rows, sheets.rows.drop("landed_at"), tables.corrections, links_in_blocks)
+    return _publish_catalog(refreshed, output_dir, **feed.companions, **sheets.companions)
 
 
 def refresh_merged_catalog(
@@ -95,12 +92,14 @@ def refresh_merged_catalog(
     output_dir: str | None = None,
     feed_dir: str | None = None,
     sheet_dir: str | None = None,
+    whole_lists: bool = False,
 ) -> DataFrame:
     """Merge new feed downloads and sheet exports into the stored tables, and publish the catalog they now give.
 
     Only the current version of each trial and compound counts, so a drug that a revision removed loses that trial.
-    Links are in the order these versions were posted. ``merge_feed_files`` and ``merge_sheet_exports`` keep their
-    stores in ``current_trials`` and ``current_compounds``, beside the published ``catalog``.
+    Links are in the order these versions were posted. They are published as by ``refresh_catalog_in_blocks``, or
+    with ``whole_lists`` as by ``refresh_catalog``. ``merge_feed_files`` and ``merge_sheet_exports`` keep their stores
+    in ``current_trials`` and ``current_compounds``, beside the published ``catalog``.
     """
     folder = str(output_dir or new_folder(spark, "output"))
     trials, catalog = side_by_side(
@@ -110,8 +109,8 @@ def refresh_merged_catalog(
     )
     posting_order = ["posted_at", "trial_id"]
     feed = number_rows(trials.select(*posting_order, "raw_id", "drugs"), posting_order, ROW_ORDER)
-    refreshed = enrich.refresh_catalog(feed, catalog.drop("outcome"), Tables(spark, data_dir).corrections)
-    return _publish_catalog(refreshed, folder)
+    corrections = Tables(spark, data_dir).corrections
+    return _publish_catalog(refreshed_catalog(feed, catalog.drop("outcome"), corrections, not whole_lists), folder)
 
 
 def missing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,10 +124,9 @@ def missing_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     queue = enrich.missing_report(
         tables.trials, tables.compounds, tables.corrections, tables.ignored_names, tables.name_registry
     )
-    report = number_rows(queue.select("drug", F.array_join("cids", ",").alias("cids")), ["drug"], "line_no")
-    lines = report.drop("line_no").withColumnsRenamed(REPORT_HEADERS)
-    publish(spark, output_dir, {"missing": partial(write_tsv, lines)})
-    return report.withColumnRenamed("cids", "pubchem")
+    report = numbered_report(queue)
+    publish(spark, output_dir, report.companions)
+    return report.rows
 
 
 def export_catalog_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,7 +139,44 @@ def export_catalog_tsv(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_back(spark, f"{folder}/compounds", catalog.schema)
 
 
-def _publish_catalog(refreshed: DataFrame, output_dir: str | None, **companions: Writer) -> DataFrame:
-    catalog = checkpoint(refreshed)
-    publish(catalog.sparkSession, output_dir, {"catalog": partial(write_tsv, catalog), **companions})
+def refreshed_catalog(
+    trials: DataFrame, catalog: DataFrame, corrections: DataFrame, links_in_blocks: bool = False, match: str = "exact"
+) -> Product:
+    """The catalog with its trials attached, or with ``trial_links`` to be published beside it."""
+    if not links_in_blocks:
+        return Product(enrich.refresh_catalog(trials, catalog, corrections, match), {})
+    tagged, links = enrich.refresh_in_blocks(trials, catalog, corrections, match)
+    return Product(tagged, {"trial_links": partial(write_tsv, links)})
+
+
+def numbered_report(queue: DataFrame) -> Product:
+    """``enrich.missing_report`` as ``drug``, ``pubchem`` and ``line_no``, with the file ``missing`` that lists it."""
+    report = number_rows(queue.select("drug", F.array_join("cids", ",").alias("cids")), ["drug"], "line_no")
+    lines = report.drop("line_no").withColumnsRenamed(REPORT_HEADERS)
+    return Product(report.withColumnRenamed("cids", "pubchem"), {"missing": partial(write_tsv, lines)})
+
+
+def load_feed(tables: Tables, feed_dir: str | None) -> Product:
+    """The rows of all feed downloads as one feed, with their ledger and the lines that were set aside.
+
+    ``row_ord`` runs through the files in the order they landed, so a block of links spans many small files.
+    """
+    parsed = materialize(parse_feed(landed_files(tables, "feed", feed_dir)).drop("title", "ctl", "ma", "posted_at"))
+    log_fallbacks(parsed)
+    trials = number_rows(accepted(parsed, *LINE_ORDER, "raw_id", "drugs", "trial_type"), LINE_ORDER, ROW_ORDER)
+    companions = {"feed_files": file_ledger(parsed).write.parquet, "feed_quarantine": quarantined(parsed).write.parquet}
+    return Product(trials, companions)
+
+
+def load_sheets(tables: Tables, sheet_dir: str | None) -> Product:
+    """The records of all sheet exports, each with its place, and the lines that were set aside."""
+    parsed = materialize(parse_sheets(landed_files(tables, "sheet", sheet_dir)))
+    companions = {"sheet_quarantine": quarantined(parsed).write.parquet}
+    return Product(accepted(parsed, *LINE_ORDER, *SHEET_COLUMNS), companions)
+
+
+def _publish_catalog(refreshed: Product, output_dir: str | None, **others: Writer) -> DataFrame:
+    catalog = checkpoint(refreshed.rows)
+    outputs = {"catalog": partial(write_tsv, catalog), **refreshed.companions, **others}
+    publish(catalog.sparkSession, output_dir, outputs)
     return catalog

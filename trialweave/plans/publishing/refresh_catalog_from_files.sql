@@ -1,34 +1,2 @@
--- uses: feed_rows, sheet_rows
-WITH
-listed AS (
-    SELECT
-        *,
-        list_transform(
-            [clinical_name, other_names],
-            lambda cell: list_filter(
-                regexp_split_to_array(
-                    coalesce(cell, ''), '^[\pZ\t-\r\x1c-\x1f\x85]+|,[\pZ\t-\r\x1c-\x1f\x85]*|[\pZ\t-\r\x1c-\x1f\x85]+$'
-                ),
-                lambda token: token <> ''
-            )
-        ) AS lists
-    FROM sheet_rows
-),
-spelt AS (SELECT unnest(list_distinct([compound_name] || flatten(lists))) AS spelling FROM listed),
-corrected AS (
-    SELECT *, coalesce(right_name, raw_drug) AS drug
-    FROM (SELECT *, unnest(regexp_split_to_array(drugs, ',[\pZ\t-\r\x1c-\x1f\x85]*')) AS raw_drug FROM feed_rows)
-    LEFT JOIN corrections ON raw_drug = wrong_name
-),
-links AS (
-    SELECT drug, string_agg(raw_id, ', ' ORDER BY landed_at, file_path, line_no) AS trials_html
-    FROM corrected JOIN spelt ON lower(drug) = lower(spelling)
-    WHERE NOT starts_with(drug, 'ND:')
-    GROUP BY drug
-)
-SELECT * EXCLUDE (landed_at, page, lists, drug) REPLACE (
-    coalesce(array_to_string(lists[1], ', '), '') AS clinical_name,
-    coalesce(array_to_string(lists[2], ', '), '') AS other_names,
-    concat_ws(', ', CASE WHEN trials_html IS NOT NULL THEN 'Covid trial' END, drug_status) AS drug_status
-)
-FROM listed LEFT JOIN links ON compound_name = drug
+-- uses: refreshed_sheets
+SELECT * EXCLUDE (landed_at) FROM refreshed_sheets

@@ -1,20 +1,5 @@
--- uses: refreshed
-WITH texts AS (
-    SELECT
-        *,
-        lower(array_to_string(
-            [
-                regexp_replace(coalesce(cell, ''), '<[^>]*>', '', 'g')
-                FOR cell IN [
-                    compound_name, clinical_name, clinical_provider, drug_status, pubchem, other_names,
-                    affinity_type, affinity_nm, human_target, viral_bait, mechanism, trials_html, refs
-                ]
-            ],
-            '  '
-        )) AS text
-    FROM refreshed
-)
+-- uses: visible_texts
 SELECT search_no, row_ord, compound_name, drug_status
-FROM texts
+FROM visible_texts
 JOIN (VALUES (1, ['approved', 'trial']), (2, ['kinase inhibitor', 'nct0']), (3, ['ca2+'])) AS search(search_no, terms)
     ON list_bool_and([contains(text, term) FOR term IN terms])

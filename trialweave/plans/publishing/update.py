@@ -6,16 +6,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.operators import audit, enrich
+from trialweave.operators import audit
 from trialweave.operators.aliases import flag_ignored, flag_resolved
 from trialweave.operators.cleaning import extract_anchors, mention_tallies
 from trialweave.operators.identifiers import lookup_identifiers
-from trialweave.plans.publishing.refresh import REPORT_HEADERS
+from trialweave.operators.ordering import number_rows
+from trialweave.plans.intake.deliveries import landed_files
+from trialweave.plans.publishing import refresh
 from trialweave.plans.reporting import preview
-from trialweave.schema import REGISTRY_COLUMNS, require_columns
-from trialweave.sources.sinks import publish, write_sorted_report, write_tsv
+from trialweave.schema import REGISTRY_COLUMNS, ROW_ORDER, require_columns
+from trialweave.sources.lines import LINE_ORDER, accepted, quarantined
+from trialweave.sources.lists import parse_ignore_lists
+from trialweave.sources.sinks import Writer, publish, write_sorted_report, write_tsv
 from trialweave.sources.tables import Tables
-from trialweave.workspace import checkpoint, side_by_side
+from trialweave.workspace import checkpoint, materialize, side_by_side
 
 # What the review of names reads. It is checked before any work starts, not hours into a large run.
 _REVIEWED_COLUMNS = {
@@ -51,52 +55,106 @@ def run_data_update(
     trials, compounds = tables.trials, tables.compounds
     for name, columns in _REVIEWED_COLUMNS.items():
         require_columns(getattr(tables, name), columns, name)
-    if links_in_blocks:
-        refreshed, links = enrich.refresh_in_blocks(trials, compounds, tables.corrections)
-        companions, has_trials = {"trial_links": links}, F.col("n_mentions") > 0
-    else:
-        refreshed = enrich.refresh_catalog(trials, compounds, tables.corrections)
-        companions, has_trials = {}, F.col("trials_html").isNotNull()
+    refreshed = refresh.refreshed_catalog(trials, compounds, tables.corrections, links_in_blocks)
     catalog, review, missing_urls = side_by_side(
         spark,
-        partial(checkpoint, refreshed),
-        partial(_review_names, tables),
-        partial(checkpoint, audit.audit_nulls(extract_anchors(trials), ["trial_url"])),
+        partial(checkpoint, refreshed.rows),
+        partial(_review_names, trials, compounds, tables.ignored_names, tables),
+        partial(_audit_urls, trials),
     )
+    report = review.missing.withColumnsRenamed(refresh.REPORT_HEADERS)
+    outputs = {
+        "catalog": partial(write_tsv, catalog),
+        "missing": partial(write_sorted_report, report, key="Drugs", list_col="Pubchem"),
+        **refreshed.companions,
+    }
+    _publish_with_audits(output_dir, outputs, {"missing_urls": missing_urls, **_name_audits(compounds, review)})
+    has_trials = F.col("n_mentions") > 0 if links_in_blocks else F.col("trials_html").isNotNull()
+    return _totals(missing_urls, review, catalog.select(has_trials.alias("has_trials")))
+
+
+def run_update_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    sheet_dir: str | None = None,
+    ignore_dir: str | None = None,
+    links_in_blocks: bool = False,
+) -> DataFrame:
+    """Run the whole update from folders of feed downloads, sheet exports and ignore lists.
 
-    audits = {"missing_urls": missing_urls, **_name_audits(tables, review)}
-    outputs = {name: partial(write_tsv, table) for name, table in {"catalog": catalog, **companions, **audits}.items()}
-    report = review.missing.withColumnsRenamed(REPORT_HEADERS)
-    outputs["missing"] = partial(write_sorted_report, report, key="Drugs", list_col="Pubchem")
-    publish(spark, output_dir, outputs)
-    for name, findings in audits.items():
-        preview(name, findings)
-    return _totals(trials, review, catalog.select(has_trials.alias("has_trials")))
+    Only the spelling rules and the name registry come from the data folder, whose archive also stands in for a
+    folder that is not given. Publishes what ``run_data_update`` does, the feed's ledger and the lines set aside.
 
+    Returns a row per record of the ``output`` ``catalog`` or ``missing``, with its ``place`` there. With
+    ``links_in_blocks`` the catalog is published as by ``refresh_catalog_in_blocks``, and ``trials_html`` is null.
+    """
+    tables = Tables(spark, data_dir)
+    require_columns(tables.name_registry, REGISTRY_COLUMNS, "name_registry")
+    feed, sheets, ignored = side_by_side(
+        spark,
+        partial(refresh.load_feed, tables, feed_dir),
+        partial(refresh.load_sheets, tables, sheet_dir),
+        partial(_load_ignore_lists, tables, ignore_dir),
+    )
+    refreshed = refresh.refreshed_catalog(feed.rows, sheets.rows, tables.corrections, links_in_blocks)
+    catalog, review, missing_urls = side_by_side(
+        spark,
+        partial(number_rows, refreshed.rows, LINE_ORDER, ROW_ORDER),
+        partial(_review_names, feed.rows, sheets.rows, ignored.rows, tables),
+        partial(_audit_urls, feed.rows),
+    )
+    report = refresh.numbered_report(review.missing)
+    outputs = {"catalog": partial(write_tsv, catalog.select(ROW_ORDER, *refreshed.rows.columns).drop("landed_at"))}
+    for product in (report, refreshed, feed, sheets, ignored):
+        outputs |= product.companions
+    _publish_with_audits(output_dir, outputs, {"missing_urls": missing_urls, **_name_audits(sheets.rows, review)})
 
-def _review_names(tables: Tables) -> _NameReview:
-    tallies = mention_tallies(tables.trials, tables.corrections, by=["trial_type"], first_ord=F.min("row_ord"))
-    tallies = checkpoint(tallies)
+    links = "string(NULL) AS trials_html" if links_in_blocks else "trials_html"
+    entries = ("'catalog' AS output", "row_ord AS place", "compound_name AS name", "pubchem", "drug_status", links)
+    queued = report.rows.selectExpr("'missing' AS output", "line_no AS place", "drug AS name", "pubchem")
+    return catalog.selectExpr(*entries).unionByName(queued, allowMissingColumns=True)
+
+
+def _load_ignore_lists(tables: Tables, ignore_dir: str | None) -> refresh.Product:
+    parsed = materialize(parse_ignore_lists(landed_files(tables, "ignore", ignore_dir)))
+    return refresh.Product(accepted(parsed, "drug"), {"ignore_quarantine": quarantined(parsed).write.parquet})
+
+
+def _review_names(trials: DataFrame, catalog: DataFrame, ignored: DataFrame, lookups: Tables) -> _NameReview:
+    tallies = checkpoint(mention_tallies(trials, lookups.corrections, by=["trial_type"], first_ord=F.min("row_ord")))
     spellings = tallies.groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
-    names = checkpoint(flag_ignored(flag_resolved(spellings, tables.compounds), tables.ignored_names))
-    return _NameReview(tallies, names, checkpoint(lookup_identifiers(names.where(_MISSING), tables.name_registry)))
+    names = checkpoint(flag_ignored(flag_resolved(spellings, catalog), ignored))
+    return _NameReview(tallies, names, checkpoint(lookup_identifiers(names.where(_MISSING), lookups.name_registry)))
+
 
+def _audit_urls(trials: DataFrame) -> DataFrame:
+    return checkpoint(audit.audit_nulls(extract_anchors(trials), ["trial_url"]))
 
-def _name_audits(tables: Tables, review: _NameReview) -> dict[str, DataFrame]:
+
+def _name_audits(catalog: DataFrame, review: _NameReview) -> dict[str, DataFrame]:
     collisions = audit.case_collisions(review.names).withColumn("spellings", F.array_join("spellings", "|"))
     return {
         "case_collisions": collisions.orderBy(F.desc("n_spellings"), "lower_name"),
-        "mention_counts": audit.mention_counts(review.names, tables.compounds).orderBy(F.desc("n_joined"), "drug"),
+        "mention_counts": audit.mention_counts(review.names, catalog).orderBy(F.desc("n_joined"), "drug"),
         "trial_types": audit.distinct_values(review.tallies, "trial_type", "first_ord").orderBy("first_ord"),
     }
 
 
-def _totals(trials: DataFrame, review: _NameReview, catalog: DataFrame) -> DataFrame:
+def _publish_with_audits(output_dir: str | None, outputs: dict[str, Writer], audits: dict[str, DataFrame]) -> None:
+    spark = audits["missing_urls"].sparkSession
+    publish(spark, output_dir, outputs | {name: partial(write_tsv, findings) for name, findings in audits.items()})
+    for name, findings in audits.items():
+        preview(name, findings)
+
+
+def _totals(missing_urls: DataFrame, review: _NameReview, catalog: DataFrame) -> DataFrame:
     def mentions_where(condition: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.expr(condition), F.col("n_mentions"))))
 
     totals = [
-        _metrics(trials, trial_rows=F.count("*")),
+        _metrics(missing_urls, trial_rows=F.max("n_rows")),
         _metrics(
             review.names,
             mentions=mentions_where("true"),

@@ -14,12 +14,21 @@ from trialweave.sources.tables import Tables
 SAVED_SEARCHES = ("approved TRIAL", '"kinase inhibitor" nct0', "ca2+")
 
 
-def catalog_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, links_in_blocks: bool = False
+) -> DataFrame:
     """Derive the published columns (display name, links, measurements, citation keys) and store them.
 
     A site can render the table ``view`` as it is: one row per catalog row, with null for a cell to leave blank.
+    With ``links_in_blocks``, ``trials_html`` is left blank, for the site to fill from the bounded rows of the table
+    ``trial_links``. To view a catalog that is published already, use ``browse_published_catalog``.
     """
-    return publish_table(output_dir, "view", display.catalog_view(_refreshed(Tables(spark, data_dir))))
+    tables = Tables(spark, data_dir)
+    if not links_in_blocks:
+        return publish_table(output_dir, "view", display.catalog_view(_refreshed(tables)))
+    catalog, links = enrich.refresh_in_blocks(tables.trials, tables.compounds, tables.corrections)
+    view = display.catalog_view(catalog.withColumn("trials_html", F.lit(None).cast("string")))
+    return publish_table(output_dir, "view", view, trial_links=links)
 
 
 def sorted_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 25) -> DataFrame:

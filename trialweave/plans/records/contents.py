@@ -13,9 +13,14 @@ from trialweave.operators import documents
 from trialweave.operators.cleaning import drug_mentions, identified
 from trialweave.operators.documents import FETCH_COLUMNS, INTERVENTION_KEYS
 from trialweave.operators.graph import label_groups
+from trialweave.operators.ordering import number_rows
 from trialweave.operators.partitioning import spread
 from trialweave.operators.skew import skew_join
+from trialweave.plans.intake.deliveries import landed_files
 from trialweave.plans.reporting import preview
+from trialweave.schema import ROW_ORDER
+from trialweave.sources.lines import accepted, quarantined
+from trialweave.sources.lists import scan_id_list
 from trialweave.sources.sinks import Writer, publish, write_nested_csv
 from trialweave.sources.tables import Tables
 from trialweave.workspace import checkpoint, materialize
@@ -32,14 +37,27 @@ def intervention_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     with its ``pos`` in the record.
     """
     tables = Tables(spark, data_dir)
-    gathered = checkpoint(documents.gather_texts(documents.fetchable(_records(tables))))
-    table = checkpoint(documents.intervention_table(tables.trial_codes, gathered))
-    pairs = F.transform("interventions", lambda pair: F.array(pair["name"], pair["description"]))
-    lines = table.orderBy("first_ord").withColumn("pairs", pairs)
-    _report(gathered, output_dir, interventions=partial(write_nested_csv, lines, key="trial_code", nested_col="pairs"))
+    table = _publish_interventions(tables, tables.trial_codes, output_dir)
     return documents.explode_interventions(table).select("trial_code", "pos", "first_ord", "name", "description")
 
 
+def run_interventions_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Extract the drug interventions of every trial in a folder of raw code lists, as ``intervention_table`` does.
+
+    Lists count in the order of their paths, and a code at its first listing. Lines with broken quoting go to
+    ``quarantine``. Returns a row per trial and intervention, with the trial's ``place`` in the written file and the
+    ``file_path`` and ``line_no`` that first listed it.
+    """
+    tables = Tables(spark, data_dir)
+    parsed = materialize(scan_id_list(landed_files(tables, "codes", landing_dir)))
+    codes = accepted(parsed, "trial_code", F.struct("file_path", "line_no").alias(ROW_ORDER))
+    table = _publish_interventions(tables, codes, output_dir, quarantine=quarantined(parsed).write.parquet)
+    found = documents.explode_interventions(table)
+    return found.select("trial_code", "pos", "place", "first_ord.*", "name", "description")
+
+
 def extract_json_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keys: Sequence[str] = INTERVENTION_KEYS
 ) -> DataFrame:
@@ -79,8 +97,11 @@ def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     The registry publishes no schema, so this is how a change of format is noticed. Returns ``n_values`` and
     ``n_docs`` for each ``json_path``, written like ``$.a[].b``, and ``value_type``.
     """
-    # A document is smaller than the list of its paths, so copies are dropped before it is walked.
-    fetches = Tables(spark, data_dir).study_records.select("fetch_id", "doc").distinct()
+    deliveries = _records(Tables(spark, data_dir)).select("fetch_id", "doc")
+    # Copies are found by their ids alone, so that only the few documents delivered twice need to meet.
+    repeated = materialize(deliveries.groupBy("fetch_id").count().where("count > 1").select("fetch_id"))
+    copies = skew_join(deliveries, repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    fetches = skew_join(deliveries, repeated, "fetch_id", "left_anti").unionByName(copies)
     paths = fetches.select(path_counts("doc").alias("paths")).select(F.inline("paths"))
     return paths.groupBy("json_path", "value_type").agg(F.sum("n").alias("n_values"), F.count("*").alias("n_docs"))
 
@@ -125,6 +146,17 @@ def _records(tables: Tables) -> DataFrame:
     return spread(tables.study_records.select(*FETCH_COLUMNS, "doc"))
 
 
+def _publish_interventions(tables: Tables, codes: DataFrame, output_dir: str | None, **outputs: Writer) -> DataFrame:
+    """Write ``documents.intervention_table`` in list order, and return it with each trial's ``place``."""
+    gathered = checkpoint(documents.gather_texts(documents.fetchable(_records(tables))))
+    table = number_rows(documents.intervention_table(codes, gathered), ["first_ord"])
+    pairs = F.transform("interventions", lambda pair: F.array(pair["name"], pair["description"]))
+    lines = table.withColumn("pairs", pairs)
+    outputs["interventions"] = partial(write_nested_csv, lines, key="trial_code", nested_col="pairs")
+    _report(gathered, output_dir, **outputs)
+    return table
+
+
 def _report(parsed: DataFrame, output_dir: str | None, **outputs: Writer) -> None:
     """Publish ``outputs`` together with the fetches that could not be read, and warn of those."""
     unreadable = documents.unreadable_fetches(parsed)

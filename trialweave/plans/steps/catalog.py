@@ -22,9 +22,12 @@ def union_alias_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each catalog row the mentions of its exact name, with each link written once per mention."""
+    """Give each catalog row the mentions of its exact name, with each link written once per mention.
+
+    A row is repeated for each ``block`` of the feed that mentions it, so no cell grows with the feed.
+    """
     tables = Tables(spark, data_dir)
-    rollup = enrich.collect_trials(cleaning.drug_mentions(tables.trials, tables.corrections))
+    rollup = enrich.collect_trial_blocks(cleaning.drug_mentions(tables.trials, tables.corrections))
     return enrich.enrich_catalog(tables.compounds.select("row_ord", "compound_name"), rollup)
 
 
