@@ -32,7 +32,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
-    """The folder that holds the generated data sets."""
+    """The folder that holds the generated data sets. Tests that need them are skipped if it is not named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

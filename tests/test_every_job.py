@@ -1,12 +1,15 @@
 """Every job runs on generated, awkward and empty tables, and gives the rows of its SQL if it has any."""
 
+import os
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import rows, run_sql
+from tests.support import plan_of, rows, run_sql
 from trialweave.jobs import all_jobs, equivalent_sql
+from trialweave.workspace import checkpoint, materialize
 
 DATA_SETS = ("generated", "awkward", "empty")
 
@@ -14,19 +17,38 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEva
 
 
 @pytest.fixture(scope="module")
-def folders(sample_data, awkward_dir, empty_dir):
-    return {"generated": str(sample_data / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+def folders(awkward_dir, empty_dir):
+    generated = {"generated": f"{os.environ['TEST_DATA_DIR']}/sf0.01"} if "TEST_DATA_DIR" in os.environ else {}
+    return {**generated, "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def unscalable_stores(spark):
+    """The plans with an unscalable step among those of all tables that are checkpointed or written."""
+    found, frame = [], type(spark.range(0))
+
+    def inspected(df):
+        if UNSCALABLE_STEPS.search(plan := plan_of(df)):
+            found.append(plan)
+        return df
+
+    cut, writer = frame.checkpoint, frame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda df: cut(inspected(df)))
+        patch.setattr(frame, "write", property(lambda df: writer(inspected(df))))
+        yield found
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders, unscalable_stores):
     """The selected cases, started side by side, since on such small tables each mostly waits for the planner."""
 
     def run(name, data_set):
         result = all_jobs()[name](spark, folders[data_set])
-        return result.columns, rows(result), result._jdf.queryExecution().executedPlan().toString()
+        return result.columns, rows(result), plan_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.function is test_job_gives_its_stated_result]
+    cases = [item.callspec.params for item in selected if item.callspec.params["data_set"] in folders]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data_set"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -35,6 +57,8 @@ def outcomes(request, spark, folders):
 @pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("name", all_jobs())
 def test_job_gives_its_stated_result(outcomes, folders, name, data_set):
+    if data_set not in folders:
+        pytest.skip("TEST_DATA_DIR is not set")
     columns, result, plan = outcomes[name, data_set].result()
     assert not UNSCALABLE_STEPS.search(plan)
     query = equivalent_sql(all_jobs()[name])
@@ -44,3 +68,11 @@ def test_job_gives_its_stated_result(outcomes, folders, name, data_set):
         stated_columns, stated = run_sql(folders[data_set], query)
         assert columns == stated_columns
         assert (list(result - stated)[:5], list(stated - result)[:5]) == ([], [])
+
+
+def test_no_unscalable_step_hides_before_a_checkpoint_or_a_write(spark, outcomes, unscalable_stores):
+    wait(outcomes.values())
+    assert unscalable_stores == []
+    for store in (checkpoint, materialize):
+        store(spark.range(2).crossJoin(spark.range(2).select(F.col("id").alias("other"))))
+    assert len(unscalable_stores) == 2
