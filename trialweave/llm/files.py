@@ -4,7 +4,6 @@ An address is a path as Spark writes it: with its scheme, and without percent-en
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from trialweave.sources.filesystem import FileSystem
+from trialweave.sources.filesystem import FileSystem, storage_in_task
 
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
@@ -64,5 +63,4 @@ def mapped(address: str, dtype: str) -> np.ndarray:
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop calls the same store s3a that PyArrow calls s3.
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe="/:@"))
+    return storage_in_task(quote(address, safe="/:@"))
