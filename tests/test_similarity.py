@@ -31,7 +31,8 @@ def vocabularies():
             letters[place : place + chance.randrange(2)] = chance.choices(LETTERS, k=chance.randrange(2))
         return "".join(letters)
 
-    known = {"".join(chance.choices(LETTERS, k=length)) for length in [*range(SHORT_NAME + 25), 300, 380] for _ in range(2)}
+    lengths = [*range(SHORT_NAME + 25), 300, 380]
+    known = {"".join(chance.choices(LETTERS, k=length)) for length in lengths for _ in range(2)}
     known = sorted(known | {"aaa", "aaaaaa", "ababab"})
     unknown = {damaged(name) for name in known for _ in range(5)} | {name[: len(name) * 3 // 4] for name in known}
     return sorted(unknown), known

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.text import literal_array
 from trialweave.operators.skew import fanned_out_join, skew_join
 from trialweave.schema import ROW_ORDER
-from trialweave.workspace import materialize, materialize_all, new_folder
+from trialweave.workspace import materialize_all, new_folder
 
 # Each label's token counts are smoothed with this many tokens drawn from all training rows.
 _PRIOR_TOKENS = 200
