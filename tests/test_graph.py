@@ -102,3 +102,14 @@ def test_a_long_chain_in_a_large_graph_takes_few_passes(spark, monkeypatch):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
         assert graph.nearest_sources(nodes).where(is_right).count() == 300_000
     assert len(stored) < 10
+
+
+def test_many_long_chains_take_few_passes_even_if_partitions_are_not_merged(spark, monkeypatch):
+    passes, unsettled = [], graph._unsettled
+    monkeypatch.setattr(graph, "_unsettled", lambda links, number: passes.append(number) or unsettled(links, number))
+    node = F.col("id")
+    keys = F.array(*(F.concat_ws(" ", F.floor(node / 500), node % 500 + step) for step in (0, 1)))
+    nodes = spark.range(20_000).select(node.alias("node"), (node % 500 == 0).alias("is_source"), keys.alias("keys"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert graph.nearest_sources(nodes).where("hops = node % 500").count() == 20_000
+    assert len(passes) <= 8

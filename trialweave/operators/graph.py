@@ -27,6 +27,9 @@ CHUNK_ROWS = 500_000
 
 _JUMPS_PER_PASS = 3
 
+# Distances that are still moving after this many passes are taken to run along long chains.
+_PASSES_BEFORE_GATHERING = 6
+
 
 def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for each end of an edge ``a``-``b`` but the roots.
@@ -86,16 +89,24 @@ def nearest_sources(nodes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
 
     ``nodes`` has a numeric ``node``, ``is_source`` and an array ``keys``; nodes that share a key are
     neighbours. Distances are kept per key, so pairs of neighbours are never formed. A pass moves them at
-    least one hop, and as many more as each task can follow among its own nodes.
+    least one hop, and as many more as each task can follow among its own nodes. If that takes long, each
+    connected set of unsettled nodes is gathered in one task, which follows a chain of any length in one pass.
     """
     nodes = materialize(nodes.select("node", "is_source", F.array_distinct("keys").alias("keys")))
     links = nodes.select("node", "is_source", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     nearest = F.min(F.struct("hops", "nearest"))
     reached = links.where("is_source").groupBy("key").agg(F.lit(0).alias("hops"), F.min("node").alias("nearest"))
     bridges = SkewedTable(links.where(~F.col("is_source") & (F.col("n_keys") > 1)).select("node", "key"), "key")
+    regions = None
     for n_passes in count():
-        offers = _unsettled(bridges.join(reached, "left"), n_passes)
-        offers = offers.mapInArrow(partial(_relax, chunk_rows), reached.schema.toNullable())
+        unsettled = _unsettled(bridges.join(reached, "left"), n_passes)
+        if n_passes and n_passes % _PASSES_BEFORE_GATHERING == 0:
+            regions = _regions(materialize(unsettled), chunk_rows)
+        if regions is None:
+            packed = unsettled.hint("rebalance")
+        else:
+            packed = unsettled.join(regions, "node").repartition("region").sortWithinPartitions("region").drop("region")
+        offers = packed.mapInArrow(partial(_relax, chunk_rows), reached.schema.toNullable())
         merged = reached.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
         best = materialize(merged.groupBy("key").agg(nearest.alias("best"), F.bool_or("improved").alias("improved")))
         reached = best.select("key", "best.*")
@@ -158,14 +169,19 @@ def _jump(walkers: DataFrame, chains: DataFrame, source: str) -> DataFrame:
 
 
 def _unsettled(labelled_links: DataFrame, n_passes: int) -> DataFrame:
-    """Each node with its labelled keys, unless all are within ``n_passes`` hops and therefore final.
-
-    What is left is repacked by size, so a long thin chain soon lies in few tasks and is followed in few passes.
-    """
+    """Each node with its labelled keys, unless all are within ``n_passes`` hops and therefore final."""
     # A node's keys came from one cell, so they fit one row again.
     nodes = labelled_links.groupBy("node").agg(F.collect_list(F.struct("key", "hops", "nearest")).alias("keys"))
     is_open = F.exists("keys", lambda key: key["hops"].isNull() | (key["hops"] > n_passes))
-    return nodes.where(is_open).hint("rebalance")
+    return nodes.where(is_open)
+
+
+def _regions(unsettled: DataFrame, chunk_rows: int) -> DataFrame:
+    """A ``region`` per ``node``, shared by all that are connected unless they are too many for one task."""
+    edges = link_by_shared_key(unsettled.select("node", F.explode("keys.key").alias("key")), "node", "key")
+    labelled = label_groups(unsettled.select("node"), "node", edges, "root")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("group_size") / chunk_rows))
+    return materialize(labelled.select("node", F.xxhash64("root", part).alias("region")))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
