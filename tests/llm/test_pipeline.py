@@ -1,5 +1,6 @@
-"""Each stage's decisions reach the packed tokens. The documents and the credential in them are made up."""
+"""Each stage's decisions reach the packed tokens. The documents, credential and chat turn are made up."""
 
+import runpy
 from collections import defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, documents, prose, unpack_ids
 from tests.support import rows
+from trialweave import cli
 from trialweave.llm import queries
 from trialweave.llm.decontamination import GAP
 from trialweave.llm.tokenizing import tokenizer_file
@@ -68,3 +70,13 @@ def test_edited_texts_are_recounted(spark, folder):
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     with_metadata(documents(spark, [])).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_the_command_line_offers_the_jobs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    turns = spark.createDataFrame([(1, 0, "assistant", "hi")], "conv_id long, turn long, role string, text string")
+    turns.write.parquet(f"{tmp_path}/conversations.parquet")
+    monkeypatch.setattr("sys.argv", ["", "format_conversations", "--input", str(tmp_path), "--save", f"{tmp_path}/out"])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("trialweave.llm", run_name="__main__")
+    assert spark.read.parquet(f"{tmp_path}/out").first().text == "<|im_start|>assistant\nhi<|im_end|>\n"

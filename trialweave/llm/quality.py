@@ -66,13 +66,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def learn_quality_rules(statistics: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[Rule]:
     """Rules that pick out the documents whose ``quality`` is 0 in ``labels``, matched by ``doc_id``.
 
-    They are fitted on at most ``max_examples`` labelled rows, chosen by a hash of their id. Null labels and null
-    ids are ignored, and a document labelled twice takes the better label. Without both good and bad examples
-    there are no rules.
+    They are fitted on at most ``max_examples`` labelled rows, chosen by a hash of their id among those within the
+    fixed limits, since no rule has to decide the others. Null labels and null ids are ignored, and a document
+    labelled twice takes the better label. Without both good and bad examples there are no rules.
     """
     verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg((F.max("quality") == 0).alias("is_bad"))
     features = _features()
-    examples = statistics.join(verdicts, "doc_id").select(
+    examples = statistics.where(~_breaks_limits()).join(verdicts, "doc_id").select(
         (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("draw"),
         "is_bad",
         *(value.alias(name) for name, value in features.items()),
@@ -85,12 +85,15 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame, max_examples:
 
 def apply_quality_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``base_failed`` (too short or too repetitive), the first ``rule`` that holds, and ``kept`` if neither."""
-    n_words = F.col("n_words")
-    base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    judged = statistics.withColumns({"base_failed": base_failed, "rule": first_match(rules, _features())})
+    judged = statistics.withColumns({"base_failed": _breaks_limits(), "rule": first_match(rules, _features())})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def _breaks_limits() -> Column:
+    n_words = F.col("n_words")
+    return (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
+
+
 def _features() -> dict[str, Column]:
     ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()}
     return {"n_words": F.col("n_words").cast("double"), **ratios}
