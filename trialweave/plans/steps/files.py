@@ -48,7 +48,8 @@ def scan_id_list(spark: SparkSession, data_dir: str, landing_dir: str | None = N
 def scan_delimited(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Show every nonblank line of the ignore lists as a plain tab-separated reader sees it; short lines are padded.
 
-    A line with surplus fields is not cut: it is kept whole in ``line``, and ``set_aside`` says why.
+    A line with surplus fields is not cut: it is kept whole in ``line``, and ``set_aside`` says why. This is
+    Spark's own reader, so unlike ``load_ignore_lists`` it does not open files named ``_x`` or ``.x``.
     """
     folder = landed_files(Tables(spark, data_dir), "ignore", landing_dir)
     schema = "drug string, reason string, line string"
