@@ -1,13 +1,14 @@
 """Removing repeated passages equals counting every window in plain Python."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, assert_equals_its_sql, documents, prose, words_of
-from tests.support import bag, rows, settings
+from tests.support import bag, plan_of, rows, settings
 from trialweave.llm import queries, repeats
 
 
@@ -53,15 +54,14 @@ def test_the_rest_keeps_its_spacing_and_spans_count_code_points(spark):
 
 def test_a_phrase_removes_only_whole_words_of_one_text_that_match_it_literally():
     texts = pa.array(["xa b c", "a b", "c a b cx", "z a b c"])
-    found = repeats._stream(3, 1000, texts, pa.array([[b" a b c "]] * 4))
+    found = repeats._stream(3, 1000, texts, pa.array([[b" a b c "]] * 4), pa.array([False] * 4))
     assert found["n_removed"].tolist() == [0, 0, 0, 3]
 
 
 def test_texts_are_shuffled_once(spark, sample_data):
     cleaned = repeats.remove_repeats(spark.read.parquet(str(sample_data / "sf0.001" / "documents.parquet")))
     cleaned.collect()
-    final_plan = cleaned._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text", plan_of(cleaned))) == 1
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -11,6 +11,7 @@ of it. So each shard is compiled for one batch of documents, from the phrases th
 
 A place hands on and receives at most two phrases however common its passage is. A key that repeats within a
 batch is settled there, so even one in every document sends just a row per batch to the task that gathers it.
+Exact copies are confirmed by their digests: each supplies its own phrases, and only one of them joins the rings.
 """
 
 from functools import partial
@@ -22,8 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialweave.llm.batches import Columns, bounded_slices, byte_lengths, map_texts, ranges, run_starts, text_function
+from trialweave.llm.batches import Columns, bounded_slices, map_texts, ranges, run_starts, text_function
 from trialweave.llm.words import SPANS_TYPE, Words, chain_hashes, replace_spans, slide
+from trialweave.operators.skew import skew_join
+from trialweave.workspace import materialize
 
 WINDOW_WORDS = 35
 
@@ -44,25 +47,39 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, shard_byte
     null or shared. Other columns are ignored, and an empty table gives no rows.
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
+    copies = _copies(keyed)
     # All four steps read this one shuffle. Sorted, it gives a repeated task the same batches again.
     corpus = keyed.repartition("doc")
 
-    def each_batch(step, schema: str, notes: DataFrame | None = None) -> DataFrame:
-        rows = (corpus if notes is None else corpus.join(notes.hint("merge"), "doc")).sortWithinPartitions("doc")
-        return map_texts(rows, partial(step, window_words), schema, _HASHING_BATCH_BYTES)
+    def noted(notes: DataFrame, how: str = "inner") -> DataFrame:
+        return corpus.join(notes.hint("merge"), "doc", how)
 
-    stretches = each_batch(_stretches, "key long, doc long, start int, n_windows int, recurs boolean")
-    windows = each_batch(_fingerprints, "key long, doc long, start int, reader long, shift int", _screen(stretches))
-    phrases = each_batch(_phrases, "doc long, phrase binary", _confirm(windows))
+    def each_batch(step, rows: DataFrame, schema: str) -> DataFrame:
+        return map_texts(rows.sortWithinPartitions("doc"), partial(step, window_words), schema, _HASHING_BATCH_BYTES)
+
+    originals = noted(copies, "left").where("is_first IS NOT FALSE")
+    stretches = each_batch(_stretches, originals, "key long, doc long, start int, n_windows int, recurs boolean")
+    suspects = noted(_screen(stretches))
+    windows = each_batch(_fingerprints, suspects, "key long, doc long, start int, reader long, shift int")
+    phrases = each_batch(_phrases, noted(_confirm(windows)), "doc long, phrase binary")
     # These lists, like those of the other steps, are bounded by the length of one document.
     expected = phrases.groupBy("doc").agg(F.collect_list("phrase").alias("phrases"))
     schema = f"rest string, n_words long, n_removed long, spans {SPANS_TYPE}"
     stream = text_function(partial(_stream, window_words, shard_bytes), schema, shard_bytes)
-    found = corpus.join(expected.hint("merge"), "doc", "left").withColumn("found", stream("text", "phrases"))
+    briefed = noted(copies, "left").join(expected.hint("merge"), "doc", "left")
+    found = briefed.withColumn("found", stream("text", "phrases", F.col("is_first").isNotNull()))
     rest = F.coalesce("found.rest", "text").alias("text")
     return found.select("doc_id", rest, "found.n_words", "found.n_removed", "found.spans")
 
 
+def _copies(keyed: DataFrame) -> DataFrame:
+    """Each ``doc`` whose whole text another row has too, and whether it ``is_first`` of those."""
+    rows = materialize(keyed.groupBy(F.unhex(F.sha2("text", 256)).alias("digest"), "doc").count())
+    texts = rows.groupBy("digest").agg(F.sum("count").alias("n"), F.min("doc").alias("first")).where("n > 1")
+    is_first = (F.col("doc") == F.col("first")).alias("is_first")
+    return materialize(skew_join(rows, texts, "digest").select("doc", is_first))
+
+
 def _screen(stretches: DataFrame) -> DataFrame:
     """Per document, the ``suspects``: stretches of windows whose anchor occurs elsewhere too."""
     counted = stretches.withColumn("shared", F.count("*").over(Window.partitionBy("key")) > 1)
@@ -132,20 +149,26 @@ def _phrases(size: int, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
     starts, links = _notes(words, batch["links"])
     chosen = _cover(words, size, starts, links["reader"], links["shift"])
-    line, spaces = words.spaced()
-    bounds = zip(spaces[starts[chosen]].tolist(), spaces[starts[chosen] + size].tolist())
-    return {"doc": links["reader"][chosen], "phrase": [line[before : after + 1] for before, after in bounds]}
+    return {"doc": links["reader"][chosen], "phrase": _quote(*words.spaced(), starts[chosen], size)}
+
+
+def _quote(line: bytes, spaces: np.ndarray, starts: np.ndarray, size: int) -> list[bytes]:
+    """Windows of ``Words.spaced`` with the space at either end, so that they match only whole words."""
+    return [line[before : after + 1] for before, after in zip(spaces[starts].tolist(), spaces[starts + size].tolist())]
 
 
-def _stream(size: int, shard_bytes: int, texts: pa.Array, expected: pa.Array) -> Columns:
+def _stream(size: int, shard_bytes: int, texts: pa.Array, expected: pa.Array, is_copy: pa.Array) -> Columns:
     words = Words(texts)
     line, spaces = words.spaced()
+    copied = words.window_starts(size)
+    copied = copied[is_copy.to_numpy(zero_copy_only=False)[words.owner[copied]]]
+    own = _quote(line, spaces, copied[_cover(words, size, copied)], size)
+    phrases = list(dict.fromkeys([*own, *expected.flatten().to_pylist()]))
     # Decoded as latin1, a character is a byte and the automaton's positions are offsets in the line.
     haystack, ends = line.decode("latin1"), []
-    phrases = pc.unique(expected.flatten())
-    for shard in bounded_slices(byte_lengths(phrases), shard_bytes):
+    for shard in bounded_slices(list(map(len, phrases)), shard_bytes):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for phrase in phrases[shard].to_pylist():
+        for phrase in phrases[shard]:
             automaton.add_word(phrase.decode("latin1"))
         automaton.make_automaton()
         ends += [end for end, _ in automaton.iter(haystack)]
@@ -167,11 +190,11 @@ def _rings(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return successor, is_first
 
 
-def _cover(words: Words, size: int, starts: np.ndarray, reader: np.ndarray, shift: np.ndarray) -> np.ndarray:
-    """Of linked windows that are consecutive here and in their reader, the rows of every ``size``-th and the last."""
-    order = np.lexsort((starts, shift, reader))
+def _cover(words: Words, size: int, starts: np.ndarray, *links: np.ndarray) -> np.ndarray:
+    """Of each run of consecutive windows with equal ``links``, the rows of every ``size``-th and of the last."""
+    order = np.lexsort((starts, *links))
     rank = np.arange(len(order))
-    opens = run_starts(reader[order], shift[order], starts[order] - rank, words.owner[starts[order]])
+    opens = run_starts(*(link[order] for link in links), starts[order] - rank, words.owner[starts[order]])
     place_in_run = rank - np.maximum.accumulate(rank * opens)
     return order[(place_in_run % size == 0) | np.roll(opens, -1)]
 
