@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 # Array code needs some tens of bytes per byte of text, so it is given about this much text at a time.
 BATCH_BYTES = 2**20
 
+# Spark would send Python 64 MB at a time, which both sides buffer several times over outside the JVM's heap.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
+
 Columns = Mapping[str, object]
 
 
@@ -26,6 +29,7 @@ def text_function(
     ``compute`` gets one Arrow array per argument, holding at most ``batch_bytes`` of text or else a single text.
     It returns each field's values by name.
     """
+    _limit_transfers(SparkSession.active())
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -43,6 +47,7 @@ def map_tasks(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields arrays or lists by column name."""
+    _limit_transfers(df.sparkSession)
     arrow_fields = to_arrow_schema(StructType.fromDDL(schema))
     return df.mapInArrow(lambda batches: (_as_batch(columns, arrow_fields) for columns in compute(batches)), schema)
 
@@ -147,6 +152,12 @@ def number_values(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Give the session a smaller default for Arrow batches, unless it has its own. No result depends on it."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     def as_array(values, kind):
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

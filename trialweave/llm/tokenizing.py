@@ -18,7 +18,7 @@ from trialweave.llm.words import byte_class
 ID_DTYPE = np.dtype("<u4")
 
 # More text at a time means fewer distinct words per byte.
-ENCODING_BATCH_BYTES = 2**22
+ENCODING_BATCH_BYTES = 2**21
 
 # A worker remembers the ids of about this many words, each of at most so many bytes: some 100 MB.
 _MEMO_WORDS = 600_000
