@@ -1,6 +1,7 @@
 """Encoding equals the tokenizers library, and token files and packed sequences give every id back."""
 
 import random
+import string
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests import support
 from tests.llm.support import ODD_ROWS, documents, prose, unpack_ids
@@ -51,6 +52,22 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert encode_each(encoder(name), texts) == [expected_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_cutting_before_punctuation_changes_no_id(name):
+    draw = random.Random(5)
+    fragments = [*FRAGMENTS, *string.punctuation, *["it", "S", "ll"] * 8, "'re", "\N{COMBINING LONG SOLIDUS OVERLAY}"]
+    texts = ["".join(draw.choices(fragments, k=8)) for _ in range(10_000)]
+    assert encode_each(encoder(name), texts) == [expected_ids(name, text) for text in texts]
+
+
+def test_a_tokenizer_that_keeps_punctuation_with_its_word_gets_both():
+    joining, text = Tokenizer.from_file(tokenizer_file(WORD_BPE)), "one, two. it's three!"
+    joining.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    assert encode_each(Encoder(joining.to_str(), 2), [text]) == [
+        [*joining.encode(text, add_special_tokens=False).ids, 2]
+    ]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_WORDS", 10)
     for seed in (1, 2, 1):

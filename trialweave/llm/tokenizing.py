@@ -1,6 +1,7 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import chain, islice
@@ -27,7 +28,11 @@ _MEMO_WORD_BYTES = 32
 _BREAK = byte_class(rb"[ \n]")
 # Bytes that start a character which is surely not white space, in any script.
 _WORD_OPENERS = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+_LETTER = byte_class(rb"[A-Za-z]")
+_PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
+
 _PROBE = "It's  a\n\nTest \nof, é e\N{COMBINING ACUTE ACCENT} \N{NO-BREAK SPACE}x\t 12 345 !? . the of the in a\n b  "
+_PUNCTUATED_PROBE = " ".join(f"it{mark}s the{mark}{mark} e{mark}g{mark}" for mark in string.punctuation)
 
 # A noncharacter that keeps words apart while many are tokenized in one call.
 _FENCE = "\uffff"
@@ -47,9 +52,9 @@ def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[],
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` followed by ``end_id``.
 
-    Most tokenizers never merge across the space before a word. Texts are then cut there and each distinct word
-    is tokenized once, which is several times faster and keeps very long texts cheap. A tokenizer that encodes
-    an awkward probe differently when it is cut gets whole texts instead.
+    Most tokenizers never merge across the space before a word, nor a word with the punctuation after it. Texts are
+    then cut there and each distinct word is tokenized once, which is several times faster and keeps very long texts
+    cheap. Either kind of cut is left out for a tokenizer that encodes an awkward probe differently with it.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -59,28 +64,39 @@ class Encoder:
         self._fenced = self._load()
         self.dtype = np.dtype("<u2" if max(self._fenced.get_vocab_size() - 1, end_id) < 2**16 else "<u4")
         # Added tokens are split off before anything else, and the white space before one stays together.
-        reserved = {token.content.encode()[0] for token in self._fenced.get_added_tokens_decoder().values()}
-        self._openers = bytes(allowed and byte not in reserved for byte, allowed in enumerate(_WORD_OPENERS))
+        added = [token.content.encode() for token in self._fenced.get_added_tokens_decoder().values()]
+        self._openers = _without(_WORD_OPENERS, bytes(token[0] for token in added))
+        self._closers = _without(_PUNCTUATION, b"".join(added))
         self._fenced.add_special_tokens([_FENCE])
         self._end_id, self._memo, self._plain = end_id, {}, None
-        by_word, _ = self.encode(pa.array([_PROBE]))
-        if by_word[:-1].tolist() != self._fenced.encode(_PROBE, add_special_tokens=False).ids:
+        if self._cuts_change(_PUNCTUATED_PROBE + _PROBE):
+            self._closers = bytes(256)
+        if self._cuts_change(_PROBE):
             self._openers = bytes(256)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, null as empty, in the narrowest type that holds the vocabulary; and their offsets."""
         data, text_bounds = flat_bytes(texts)
+        word_bounds = self._word_bounds(data, text_bounds)
+        places, vocabulary = number_values(cut_bytes(data, word_bounds))
+        packed, id_bounds = flat_bytes(self._look_up(vocabulary.to_numpy(zero_copy_only=False)).take(places))
+        bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)] // self.dtype.itemsize
+        return np.insert(np.frombuffer(packed, self.dtype), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _word_bounds(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        tables = (_BREAK, self._openers, _LETTER, self._closers)
+        breaks, openers, letters, closers = (np.frombuffer(data.translate(table), bool) for table in tables)
         cuts = np.zeros(len(data) + 1, bool)
-        breaks, openers = (np.frombuffer(data.translate(table), bool) for table in (_BREAK, self._openers))
         cuts[:-2] = breaks[:-1] & openers[1:]
         # What follows a text's last byte belongs to the next text.
         cuts[text_bounds - 1] = False
+        cuts[1:-1] |= letters[:-1] & closers[1:]
         cuts[text_bounds] = True
-        word_bounds = np.flatnonzero(cuts)
-        places, vocabulary = number_values(cut_bytes(data, word_bounds))
-        packed, id_bounds = flat_bytes(self._look_up(vocabulary.to_numpy(zero_copy_only=False)).take(places))
-        bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)] // self.dtype.itemsize
-        return np.insert(np.frombuffer(packed, self.dtype), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        return np.flatnonzero(cuts)
+
+    def _cuts_change(self, text: str) -> bool:
+        by_word, _ = self.encode(pa.array([text]))
+        return by_word[:-1].tolist() != self._fenced.encode(text, add_special_tokens=False).ids
 
     def _look_up(self, words: Sequence[bytes]) -> pa.Array:
         """The packed ids of each word."""
@@ -117,3 +133,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+def _without(table: bytes, excluded: bytes) -> bytes:
+    """A ``byte_class`` less some bytes."""
+    return bytes(allowed and byte not in excluded for byte, allowed in enumerate(table))
