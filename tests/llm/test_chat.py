@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, rows
 from trialweave.llm import chat, queries
-from trialweave.llm.reply_trees import best_branches
+from trialweave.llm.reply_trees import best_branches, transcript_branches
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -94,5 +94,14 @@ def test_transcripts_keep_every_row_and_read_back_exactly(spark):
     assert audit[:5] == (4, len(ordered), digests[0], len(long) + 10, digests[1])
 
 
+def test_transcripts_of_every_depth_keep_their_order(spark):
+    sizes = {None: 3, **{size: size for size in (1, 2, 3, 4, 5, 8, 9, 16, 17, 37)}}
+    turns = [(conv_id, 10 * n, "user", str(n)) for conv_id, size in sizes.items() for n in range(size)]
+    random.Random(2).shuffle(turns)
+    clashing = {name: F.lit("extra") for name in ("count", "step", "message", "position")}
+    expected = bag(*((conv_id, 1, tuple(map(str, range(size)))) for conv_id, size in sizes.items()))
+    assert paths(transcript_branches(spark.createDataFrame(turns, TURNS).withColumns(clashing))) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert queries.audit_chat_format(spark.createDataFrame([], TURNS)).isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import null_to_empty
-from trialweave.llm.reply_trees import best_branches
+from trialweave.llm.reply_trees import best_branches, transcript_branches
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
@@ -27,8 +27,17 @@ def format_reply_trees(messages: DataFrame, per_conversation: int = 1) -> DataFr
     It has ``conv_id``, ``branch``, ``branch_score``, the formatted ``text``, and as ``loss_spans`` where each
     assistant text lies in it: in code points, end exclusive. A null role or text is written as empty.
     """
+    return _format_branches(best_branches(messages, per_conversation))
+
+
+def format_transcripts(turns: DataFrame) -> DataFrame:
+    """``format_reply_trees`` for the flat transcripts that ``reply_trees.transcript_branches`` describes."""
+    return _format_branches(transcript_branches(turns))
+
+
+def _format_branches(branches: DataFrame) -> DataFrame:
     opening = F.concat(F.lit(TURN_START), _replace(escape(null_to_empty("role")), "\n", _reference("\n")), F.lit("\n"))
-    parts = best_branches(messages, per_conversation).withColumn("body", escape(null_to_empty("text")))
+    parts = branches.withColumn("body", escape(null_to_empty("text")))
     turns = parts.withColumn("turn", F.concat(opening, "body", F.lit(TURN_END + "\n")))
     written = F.sum(F.length("turn")).over(Window.partitionBy("conv_id", "branch").orderBy("position"))
     placed = turns.select(

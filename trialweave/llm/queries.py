@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.llm import chat, decontamination, language, near_duplicates, packing, quality, repeats, secret_scan
-from trialweave.llm.reply_trees import chain_turns
 from trialweave.llm.token_files import read_token_files, write_token_files
 from trialweave.llm.tokenizing import tokenizer_file
 from trialweave.operators.partitioning import spread
@@ -128,8 +127,8 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format each of the ``conversations`` as one training text, with the spans that the loss applies to."""
-    messages = chain_turns(Tables(spark, data_dir).scan("conversations"))
-    return chat.format_reply_trees(messages).select("conv_id", "text", "loss_spans")
+    turns = Tables(spark, data_dir).scan("conversations")
+    return chat.format_transcripts(turns).select("conv_id", "text", "loss_spans")
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -142,7 +141,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 def audit_chat_format(turns: DataFrame) -> DataFrame:
     """Format flat transcripts and read each back: counts and digests of its turns and of the text under its mask."""
-    parsed = chat.format_reply_trees(chain_turns(turns)).select(
+    parsed = chat.format_transcripts(turns).select(
         "conv_id",
         chat.parse_turns("text").alias("turns"),
         F.array_join(chat.masked_texts("text", "loss_spans"), "").alias("trained"),

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.operators.ordering import top_per_group
@@ -10,16 +10,6 @@ from trialweave.operators.skew import skew_join
 from trialweave.workspace import materialize
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Flat transcripts (``conv_id``, ``turn``, ``role``, ``text``) as messages that each reply to the row before.
-
-    Every row stays, repeated ones too. Rows are ordered by turn, then role, then text, with nulls last.
-    """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
-
-
 def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
     """The turns of each conversation's best root-to-leaf paths, of which it gives up to ``per_conversation``.
 
@@ -31,8 +21,9 @@ def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
     are on no path. A null score counts as 0. Rows that share both ids, null or not, are versions of one message, and
     the best scored is used. Other columns are ignored, and an empty table gives no rows.
 
-    Self-joins double the reach of every message, so a depth of d takes log d of them. They move only ids and sums:
-    a message with very many replies is joined in splits, and texts join just the chosen paths.
+    Self-joins double the reach of every message, so a depth of d takes log d of them. They move only ids and sums,
+    and only those of threads that are deep enough to need the pass. A message with very many replies is joined in
+    splits, and texts join just the chosen paths.
     """
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
     parent = F.when(parent_id.isNotNull(), F.struct("conv_id", parent_id.alias("message_id")))
@@ -48,32 +39,67 @@ def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
         best = F.max(F.struct("total", "above", *columns)).alias("best")
         return versions.groupBy("node").agg(best).select("node", "best.*")
 
-    links = materialize(best_version())
-    rooted, jumps = _climb(links)
-    parents = links.select(F.col("above").alias("node")).dropna().distinct()
-    members = _list_members(_rank(rooted.join(parents, "node", "left_anti"), per_conversation), jumps)
+    members = _best_paths(materialize(best_version()), per_conversation)
     turns = members.join(best_version("role", "text"), "node")
     return turns.select("node.conv_id", "branch", "branch_score", "position", "role", "text")
 
 
+def transcript_branches(turns: DataFrame) -> DataFrame:
+    """``best_branches`` of flat transcripts (``conv_id``, ``turn``, ``role``, ``text``): a row replies to the last.
+
+    Every row stays, repeated ones too. Rows are ordered by turn, then role, then text, with nulls last, and a
+    row's place in that order is its message id. The links thus follow from a count, and texts are shuffled only
+    once, to meet their path. Other columns are ignored, and an empty table gives no rows.
+    """
+    sizes = turns.groupBy("conv_id").count()
+    places = sizes.select("conv_id", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("message_id"))
+    before = F.when(F.col("message_id") > 0, F.struct("conv_id", (F.col("message_id") - 1).alias("message_id")))
+    node = F.struct("conv_id", "message_id").alias("node")
+    members = _best_paths(materialize(places.select(node, F.lit(0.0).alias("total"), before.alias("above"))), 1)
+
+    step = F.struct("branch", "branch_score", "position", F.col("node.message_id").cast("int").alias("place"))
+    order = [key for name in ("turn", "role", "text") for key in (F.isnull(name).alias(f"no_{name}"), name)]
+    both = members.select("node.conv_id", step.alias("step")).unionByName(
+        turns.select("conv_id", F.struct(*order).alias("message")), allowMissingColumns=True
+    )
+    gathered = both.repartition("conv_id").groupBy("conv_id").agg(
+        F.collect_list("step").alias("steps"), F.sort_array(F.collect_list("message")).alias("messages")
+    )
+
+    def with_message(member: Column) -> Column:
+        return member.withField("message", F.get("messages", member["place"]))
+
+    walked = gathered.select("conv_id", F.inline(F.transform("steps", with_message)))
+    return walked.select("conv_id", "branch", "branch_score", "position", "message.role", "message.text")
+
+
+def _best_paths(links: DataFrame, per_conversation: int) -> DataFrame:
+    """Each ``node`` of the best paths, given every node's own score as ``total`` and its parent as ``above``."""
+    rooted, jumps = _climb(links)
+    parents = links.select(F.col("above").alias("node")).dropna().distinct()
+    return _list_members(materialize(_rank(rooted.join(parents, "node", "left_anti"), per_conversation)), jumps)
+
+
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each node's path from its root, as ``length`` and ``total`` score; and per level j, who is 2 ** j above."""
-    is_open = F.col("above").isNotNull()
+    is_open, columns = F.col("above").isNotNull(), ("node", "above", "length", "total")
     existing = links.select(F.col("node").alias("above"), F.lit(True).alias("exists"))
     replies = skew_join(links.where(is_open), existing, "above", "left")
     replies = replies.withColumn("above", F.when(F.col("exists"), F.col("above"))).drop("exists")
     level = materialize(replies.unionByName(links.where(~is_open)).withColumn("length", F.lit(1).cast("long")))
-    settled, jumps, n_before = [level.where(~is_open)], [], None
+    known, settled, jumps, n_before = level, [level.where(~is_open)], [], None
     # Depths have no gaps, so once a pass brings no node to its root, the rest have none.
     while (n_open := level.where(is_open).count()) not in (0, n_before):
         jumps.append(level.where(is_open))
-        known = reduce(DataFrame.unionByName, settled, jumps[-1])
         onward = known.select(F.struct("above", "length", "total").alias("next"), F.col("node").alias("above"))
-        doubled = skew_join(jumps[-1], onward, "above").select(
-            "node", "next.above", *((F.col(name) + F.col("next")[name]).alias(name) for name in ("length", "total"))
-        )
-        level, n_before = materialize(doubled), n_open
+        sums = ((F.col(name) + F.col("next")[name]).alias(name) for name in ("length", "total"))
+        landing = F.when(F.col("next.above").isNull(), F.col("next").withField("node", F.col("above")))
+        joined = skew_join(jumps[-1], onward, "above")
+        doubled = materialize(joined.select("node", "next.above", *sums, landing.alias("landing")))
+        level, n_before = doubled.select(*columns), n_open
         settled.append(level.where(~is_open))
+        # A longer jump ends where some shorter one did, so settled nodes that none landed on are needed no more.
+        known = level.unionByName(doubled.where(~is_open).select("landing.*").distinct())
     return reduce(DataFrame.unionByName, settled), jumps
 
 
@@ -90,10 +116,12 @@ def _rank(leaves: DataFrame, per_conversation: int) -> DataFrame:
 
 def _list_members(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """Grow each leaf into its path. Every distance is one sum of powers of two, so each ancestor is met once."""
-    members = leaves
+    members = leaves.where(F.lit(False))
     for level, jump in reversed(list(enumerate(jumps))):
+        # A leaf waits for the longest jump that its path has room for.
+        members = members.unionByName(leaves.where(F.shiftright("position", level) == 1))
         ancestor = F.struct(F.col("above").alias("node"), (F.col("position") - 2**level).alias("position"))
         both = F.inline(F.array(F.struct("node", "position"), ancestor))
         joined = members.join(jump.select("node", "above"), "node", "left")
         members = joined.select("branch", "branch_score", both).where("position >= 0")
-    return members
+    return members.unionByName(leaves.where("position = 0"))
