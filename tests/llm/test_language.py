@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,15 @@ def test_scores_are_close_to_the_cosine_of_trigram_counts(spark, prototypes):
         assert row.score == pytest.approx(dot / math.hypot(*counts.values()) / math.hypot(*profile.values()), abs=0.05)
 
 
+def test_a_bundle_is_the_plain_sum_of_its_trigram_vectors_however_common_they_are():
+    many_letters = "".join(map(chr, range(0x4E00, 0x5000)))
+    texts = [prose(1, 20_000, letters="abcdefghijklmnop"), None, prose(2, 300, letters=many_letters), "a" * 999, "b"]
+    owner, trigrams = language._trigrams(pa.array(texts))
+    vectors = 1 - 2 * language._binder(trigrams, 64)(np.arange(len(trigrams))).astype(int)
+    expected = [vectors[owner == number].sum(axis=0) for number in range(len(texts))]
+    assert np.array_equal(language._bundle(owner, trigrams, len(texts), 64), expected)
+
+
 def test_the_order_of_letters_matters_but_case_and_punctuation_do_not(spark):
     learned = language.learn_prototypes(spark.createDataFrame([("up", "abc abc"), ("down", "cba cba")], LABELLED))
     found = language.identify_languages(documents(spark, [(1, "...ABC, 12 abc!"), (2, "cba cba")], 1), learned)

@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.llm.batches import Columns, map_tasks, number_values, once_per_worker, text_batches, text_function
+from trialweave.llm.batches import (
+    Columns,
+    map_tasks,
+    number_values,
+    once_per_worker,
+    run_starts,
+    text_batches,
+    text_function,
+)
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
@@ -35,6 +43,9 @@ _SPACE = ord(" ")
 _BLOCK_TEXTS = 512
 _BLOCK_TRIGRAMS = 2048
 
+# What a trigram's column in that product costs, and each cell of it, measured in additions of a single vector.
+_COLUMN_COST, _CELL_COST = 4, 0.125
+
 
 class Prototypes(NamedTuple):
     """Languages in alphabetical order, and for each a row of unit length."""
@@ -138,27 +149,50 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bundle(owner: np.ndarray, trigrams: np.ndarray, n_owners: int, dimensions: int) -> np.ndarray:
-    """Per owner, the sum of the vectors of its trigrams. Each distinct trigram is bound once."""
+    """Per owner, the sum of the vectors of its trigrams.
+
+    Common trigrams are counted and enter through a matrix product. Rare ones, which in a large alphabet are nearly
+    all, would fill that matrix with zeros, and are added where they occur instead. The sum is the same either way.
+    """
     ids, distinct = number_values(pa.array(trigrams))
-    block_of, column = np.divmod(ids, _BLOCK_TRIGRAMS)
+    bind = _binder(distinct.to_numpy(), dimensions)
+    is_common = np.bincount(ids) > _COLUMN_COST + _CELL_COST * n_owners
     n_negative = np.zeros((n_owners, dimensions))
-    for block, first in enumerate(range(0, len(distinct), _BLOCK_TRIGRAMS)):
-        signs = _bind(distinct[first : first + _BLOCK_TRIGRAMS].to_numpy(), dimensions)
-        own = np.flatnonzero(block_of == block)
-        counts = np.bincount(owner[own] * len(signs) + column[own], minlength=n_owners * len(signs))
-        n_negative += counts.reshape(n_owners, -1).astype(np.float32) @ signs.astype(np.float32)
+
+    rare = np.flatnonzero(~is_common[ids])
+    starts = np.flatnonzero(run_starts(owner[rare], np.arange(len(rare)) // np.iinfo(np.uint8).max))
+    for run in np.split(rare, starts)[1:]:
+        n_negative[owner[run[0]]] += bind(ids[run]).sum(axis=0, dtype=np.uint8)
+
+    common = np.flatnonzero(is_common)
+    for first in range(0, len(common), _BLOCK_TRIGRAMS):
+        block = common[first : first + _BLOCK_TRIGRAMS]
+        # Column 0 takes the trigrams outside the block.
+        column, width = np.zeros(len(distinct), np.int32), len(block) + 1
+        column[block] = np.arange(1, width)
+        counts = np.bincount(owner * width + column[ids], minlength=n_owners * width).reshape(n_owners, width)
+        n_negative += counts[:, 1:].astype(np.float32) @ bind(block).astype(np.float32)
     return np.bincount(owner, minlength=n_owners)[:, None] - 2 * n_negative
 
 
-def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
-    """The trigrams' vectors with 1 for -1 and 0 for +1, in which form multiplying is exclusive or."""
+def _binder(trigrams: np.ndarray, dimensions: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from places in ``trigrams`` to their vectors, with 1 for -1 and 0 for +1.
+
+    In that form multiplying is exclusive or.
+    """
     codes = np.stack([trigrams >> place * _CODE_BITS & 2**_CODE_BITS - 1 for place in range(3)])
     alphabet, letters = np.unique(codes, return_inverse=True)
+    letters = letters.reshape(codes.shape)
     # A hash of the letter stands in for a random draw, so all tasks agree on it without sharing a table.
     drawn = b"".join(hashlib.shake_128(chr(code).encode()).digest(dimensions // 8) for code in alphabet)
-    vectors = np.frombuffer(drawn, np.uint8).reshape(len(alphabet), -1)
-    rotated = [np.roll(vectors, place, axis=1)[own] for place, own in enumerate(letters.reshape(codes.shape))]
-    return np.unpackbits(np.bitwise_xor.reduce(rotated), axis=1)
+    vectors = np.frombuffer(drawn, np.uint8).reshape(len(alphabet), dimensions // 8)
+    last, middle, first = (np.roll(vectors, place, axis=1) for place in range(3))
+
+    def bind(places: np.ndarray) -> np.ndarray:
+        own = letters[:, places]
+        return np.unpackbits(last[own[0]] ^ middle[own[1]] ^ first[own[2]], axis=1)
+
+    return bind
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
