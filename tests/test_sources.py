@@ -110,6 +110,12 @@ def test_plain_scans_lose_no_line(spark, tmp_path):
     assert rows(steps.scan_catalog(spark, data_dir), "compound_name", "drug_status") == bag((None, "Approved"))
 
 
+def test_the_plain_scan_reports_the_files_that_it_does_not_open(spark, awkward_dir, tmp_path):
+    files = [(name, awkward.MAY, b"Drugs\tReason\nPlasma\tblood\n") for name in ("list.tsv", "_late.tsv", ".a.tmp")]
+    found = steps.scan_delimited(spark, awkward_dir, land(tmp_path, [*files, ("empty.tsv", awkward.MAY, b"")]))
+    assert rows(found) == bag(("Plasma", "blood", None, None), (None, None, "file not opened", "_late.tsv"))
+
+
 def test_many_small_files_share_few_tasks(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     files = [(f"{number}.txt", awkward.MAY, b"x") for number in range(100 * cores)]
