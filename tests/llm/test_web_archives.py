@@ -88,6 +88,22 @@ def test_concatenated_files_may_change_version():
     assert [found.content for found in archive_records.arc_records(io.BytesIO(joined))][1::2] == [b"a", b"b"]
 
 
+def test_many_gzip_members_are_all_read_and_damaged_ones_are_an_error(tmp_path):
+    def contents(name, compressed):
+        (tmp_path / name).write_bytes(compressed)
+        with archive_records.open_archive((tmp_path / name).as_uri()) as stream:
+            return [found.content for found in archive_records.arc_records(stream)][1:]
+
+    bodies = [b"%d" % 7**number for number in range(3000)]
+    members = [header(1), b"", *(record(1, "http://a.example/", body) for body in bodies)]
+    whole = b"".join(map(gzip.compress, members))
+    assert contents("whole", whole) == bodies
+    assert contents("empty", b"") == []
+    for name, damaged in {"cut": whole[:-20], "checksum": whole[:-8] + bytes(4) + whole[-4:]}.items():
+        with pytest.raises(OSError):
+            contents(name, damaged)
+
+
 def test_a_changed_block_is_noticed():
     member = gzip.decompress(archive_records.warc_member({"WARC-Type": "resource"}, b"right", 1))
     with pytest.raises(ValueError, match="digest"):

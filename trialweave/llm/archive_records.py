@@ -1,15 +1,16 @@
 """The record layouts of ARC (versions 1 and 2) and WARC 1.1 files. Records are read one at a time."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote_from_bytes
+
+import pyarrow as pa
 
 from trialweave.llm.files import reading
 
@@ -21,9 +22,11 @@ ARC_FIELDS = {
 FILE_HEADER_SCHEME = "filedesc:"
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_PRINTABLE = bytes(range(0x21, 0x7F))
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_UNPRINTABLE = re.compile(rb"[^\x21-\x7E]")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _READ_BYTES = 2**24
+_BUFFER_BYTES = 2**20
 
 
 class ArcRecord(NamedTuple):
@@ -41,8 +44,12 @@ class ArcRecord(NamedTuple):
 @contextmanager
 def open_archive(address: str) -> Iterator[BinaryIO]:
     """Open an archive, whether it is plain or made of gzip members."""
-    with io.BufferedReader(reading(address), 2**20) as stream:
-        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
+    with reading(address) as file:
+        is_compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        file.seek(0)
+        content = pa.CompressedInputStream(file, "gzip") if is_compressed else file
+        with io.BufferedReader(content, _BUFFER_BYTES) as stream:
+            yield stream
 
 
 def arc_records(stream: BinaryIO) -> Iterator[ArcRecord]:
@@ -54,6 +61,8 @@ def arc_records(stream: BinaryIO) -> Iterator[ArcRecord]:
     versions, position = tuple(ARC_FIELDS), 0
     while line := stream.readline():
         offset, position = position, position + len(line)
+        if line.isspace():
+            continue
         opens_file = line.startswith(FILE_HEADER_SCHEME.encode())
         headers = (_arc_header(line, version) for version in (ARC_FIELDS if opens_file else versions))
         if header := next(filter(None, headers), None):
@@ -63,7 +72,7 @@ def arc_records(stream: BinaryIO) -> Iterator[ArcRecord]:
             if opens_file:
                 versions = [version for version in ARC_FIELDS if content.startswith(b"%d " % version)] or ARC_FIELDS
             yield ArcRecord(offset, content, truncated=len(content) < length, **header)
-        elif line.strip():
+        else:
             yield ArcRecord(offset, line)
 
 
@@ -89,7 +98,7 @@ def warc_member(fields: Mapping[str, str | None], block: bytes, compression_leve
     """One record as a gzip member, with the given fields that have a value and the block's digest and length."""
     fields = {**fields, "WARC-Block-Digest": digest(block), "Content-Length": len(block)}
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return gzip.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), block), compression_level, mtime=0)
+    return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), block), compression_level, _GZIP_WINDOW)
 
 
 def split_http(content: bytes) -> tuple[bytes, bytes]:
@@ -111,17 +120,21 @@ def _arc_header(line: bytes, version: int) -> dict | None:
     fields = dict(zip(names, line.rstrip().rsplit(b" ", len(names) - 1)))
     if len(fields) < len(names) or not fields["length"].isdigit() or not (date := _iso_date(fields["date"])):
         return None
-    texts = {name: quote_from_bytes(fields[name], _PRINTABLE) for name in ("url", "ip", "mime")}
+    texts = {name: _UNPRINTABLE.sub(_percent_encoded, fields[name]).decode() for name in ("url", "ip", "mime")}
     return {**texts, "date": date, "length": int(fields["length"])}
 
 
+def _percent_encoded(byte: re.Match) -> bytes:
+    return b"%%%02X" % ord(byte[0])
+
+
 def _iso_date(stamp: bytes) -> str | None:
     """``YYYYMMDDhhmmss`` in ISO 8601; some crawlers left out the time or its seconds, or added fractions."""
     if not stamp.isdigit() or len(stamp) < 8:
         return None
-    month_to_second = (int(stamp.ljust(14, b"0")[place : place + 2]) for place in range(4, 14, 2))
+    digits = stamp.decode().ljust(14, "0")
     try:
-        return datetime(int(stamp[:4]), *month_to_second).isoformat() + "Z"
+        return datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]}").isoformat() + "Z"
     except ValueError:
         return None
 
