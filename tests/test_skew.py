@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows, settings, stated_rows
 from trialweave.jobs import all_jobs
-from trialweave.operators.skew import join_to_aggregate, skew_join, splits_hot_partitions
+from trialweave.operators.skew import frequent_values, join_to_aggregate, skew_join, splits_hot_partitions
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -61,6 +61,19 @@ def test_a_join_to_an_aggregate_still_splits_the_keys_that_are_hot(spark, monkey
     assert joined.drop_columns("task").sort_by("row_ord").to_pydict() == expected.sort_by("row_ord").to_pydict()
 
 
+@pytest.mark.parametrize("key_type", ["string", "long"])
+@pytest.mark.parametrize("fan_in", [1, 3, 1000])
+def test_frequent_values_survive_any_number_of_merges(spark, key_type, fan_in):
+    facts, n_counters = skewed_tables(spark, key_type)[0], 200
+    # Some tasks then hold nothing but nulls.
+    facts = facts.union(facts.withColumn("key", F.lit(None)))
+    nulls, (item, count, n_total) = frequent_values(facts, F.col("key"), 2, n_counters, fan_in).collect()
+    assert nulls == (None, facts.where("key IS NULL").count(), 2 * N_ROWS)
+    assert (str(item), n_total) == ("7", 2 * N_ROWS)
+    assert count == pytest.approx(N_ROWS / 3, abs=3.5 / n_counters * N_ROWS)
+    assert frequent_values(facts.where("hash(row_ord) = 0"), F.col("key"), 1, n_counters, fan_in).collect() == []
+
+
 def test_joins_that_keep_unmatched_partners_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         skew_join(*skewed_tables(spark, "long"), "key", "full")

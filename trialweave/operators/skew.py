@@ -21,6 +21,9 @@ TASK_ROWS = 100_000
 # This many rows of two numbers take about 64 MB as a broadcast hash table.
 BROADCAST_ROWS = 1_000_000
 
+# One task merges the sketches of this many others.
+SKETCH_FAN_IN = 1024
+
 _LANE = "_lane"
 
 
@@ -101,6 +104,25 @@ def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
     return n_rows <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
+def frequent_values(
+    df: DataFrame, value: Column, n_reported: int, n_counters: int, fan_in: int = SKETCH_FAN_IN
+) -> DataFrame:
+    """Up to ``n_reported`` of the commonest values as ``item``, each with its estimated ``count`` of ``n_total`` rows.
+
+    Every task keeps a sketch of ``n_counters``. These are merged in two steps, ``fan_in`` at a time and then together,
+    since one task would take long over the sketches of a million others. Null counts as a value, and an empty table
+    gives no rows.
+    """
+    values = df.select(value.alias("value"), F.floor(F.spark_partition_id() / fan_in).alias("branch"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(n_counters))
+    branches = values.groupBy("branch").agg(sketch.alias("sketch"), F.count("*").alias("n"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(n_reported))
+    # Grouped by a constant, no sketches give no row instead of a sketch without a type.
+    summary = branches.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("n").alias("n_total"))
+    return summary.select(F.inline("top"), "n_total")
+
+
 def _plain_lanes(df: DataFrame, keys: list[str]) -> _Lanes:
     """One lane per key. For a single number it can be one to one and replace the key, which keeps the join cheap."""
     is_number = [df.schema[key].dataType for key in keys] == [LongType()]
@@ -122,6 +144,5 @@ def _salted_lanes(df: DataFrame, keys: list[str], spread_by: Sequence[str] | Non
 def _hot_values(df: DataFrame, key: Column, min_rows: int = 2) -> list[int]:
     """The values of ``key`` that one pass over ``df`` finds in ``HOT_SHARE`` of its rows, and in ``min_rows``."""
     most = round(1 / HOT_SHARE)
-    sketch = F.call_function("approx_top_k", key, F.lit(most), F.lit(10 * most))
-    frequent, total = df.agg(sketch, F.count("*")).first()
-    return [item for item, count in frequent if count >= max(min_rows, HOT_SHARE * total)]
+    frequent = frequent_values(df, key, most, 10 * most).collect()
+    return [item for item, count, total in frequent if count >= max(min_rows, HOT_SHARE * total)]

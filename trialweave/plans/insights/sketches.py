@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trialweave.functions.periods import utc_month
 from trialweave.operators.cleaning import drug_mentions, identified, lower_mentions
 from trialweave.operators.display import numeric_measurements
+from trialweave.operators.skew import frequent_values
 from trialweave.sources.sinks import publish_table
 from trialweave.sources.tables import Tables
 
@@ -46,9 +47,8 @@ def approx_frequent_drugs(spark: SparkSession, data_dir: str, min_share: float =
     tables = Tables(spark, data_dir)
     # A frequent-items sketch of m counters errs by at most 3.5 / m of the total.
     n_counters, n_reported = round(20 / min_share), round(2 / min_share)
-    sketch = F.call_function("approx_top_k", F.col("drug"), F.lit(n_reported), F.lit(n_counters))
-    summary = drug_mentions(tables.trials, tables.corrections).agg(sketch.alias("top"), F.count("*").alias("n_total"))
-    estimates = summary.select(F.inline("top").alias("drug", "approx_mentions"), "n_total")
+    frequent = frequent_values(drug_mentions(tables.trials, tables.corrections), F.col("drug"), n_reported, n_counters)
+    estimates = frequent.toDF("drug", "approx_mentions", "n_total")
     return estimates.where(F.col("approx_mentions") >= 0.75 * min_share * F.col("n_total"))
 
 
