@@ -7,7 +7,10 @@ from trialweave.llm import queries
 
 JOBS = (
     queries.judge_documents,
+    queries.score_documents,
     queries.predict_languages,
+    queries.find_looping_text,
+    queries.list_collocations,
     queries.scan_for_secrets,
     queries.remove_repeated_passages,
     queries.find_benchmark_leaks,

@@ -7,7 +7,19 @@ are cheap to compare. The operators themselves return the texts, spans and files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.llm import chat, decontamination, language, near_duplicates, packing, quality, repeats, secret_scan
+from trialweave.llm import (
+    chat,
+    collocations,
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    periodic_runs,
+    quality,
+    quality_classifier,
+    repeats,
+    secret_scan,
+)
 from trialweave.llm.token_files import read_token_files, write_token_files
 from trialweave.llm.tokenizing import tokenizer_file
 from trialweave.operators.partitioning import spread
@@ -96,8 +108,7 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: its words, how many went, and a digest of the rest joined by single spaces.
     """
     cleaned = repeats.remove_repeats(Tables(spark, data_dir).scan("documents"))
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_digest("text").alias("kept_sha256"))
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +136,37 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.similarity_classes(read_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a byte-level network, having learned from four fifths of ``labels``.
+
+    One row per document: its ``score`` from 0 to 1 and the ``predicted`` label. The other fifth is marked ``held_out``,
+    so that accuracy can be measured on it.
+    """
+    docs, labels = read_documents(spark, data_dir), Tables(spark, data_dir).scan("labels")
+    held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(0))
+    network = quality_classifier.train_quality_classifier(docs, labels.where(~held_out))
+    scored = quality_classifier.score_quality(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def list_collocations(spark: SparkSession, data_dir: str, per_language: int = 2000) -> DataFrame:
+    """List each language's strongest collocations among the phrases of two to five words that occur 100 times.
+
+    One row per ``rank``: the phrase occurs ``a`` times among ``n`` words, and the parts of its weakest cut ``l`` and
+    ``r`` times. ``score`` is how many times more frequent it is than chance would make it, in thousandths.
+    """
+    best = collocations.mine_collocations(read_documents(spark, data_dir)).where(F.col("rank") <= per_language)
+    return best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"})
+
+
+def find_looping_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of twelve words or more in which a document repeats itself without a break.
+
+    One row per document: its number of runs, the longest one, and digests of all runs and of the collapsed text.
+    """
+    return audit_periodic_runs(read_documents(spark, data_dir))
+
+
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format each of the ``conversations`` as one training text, with the spans that the loss applies to."""
     turns = Tables(spark, data_dir).scan("conversations")
@@ -156,3 +198,28 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def audit_periodic_runs(docs: DataFrame) -> DataFrame:
+    """The rows of ``find_looping_text`` for any documents.
+
+    Among equally long runs the first counts, then the one with the least period; without runs its columns are null.
+    ``exponent_milli`` is how often it holds its period, in thousandths.
+    """
+    runs = F.col("runs")
+    longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])).cast("int") - 1)
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return periodic_runs.find_periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_digest("text").alias("collapsed_sha256"),
+    )
+
+
+def _words_digest(text: str) -> Column:
+    """The SHA-256 of a text's words joined by single spaces; null has none."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return F.sha2(F.trim(spaced), 256)

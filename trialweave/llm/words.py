@@ -84,9 +84,13 @@ class Words:
         """How many of the ``chosen`` words, given as a mask or by number, each text has."""
         return np.bincount(self.owner[chosen], minlength=len(self.counts))
 
+    def places_of(self, table: bytes) -> np.ndarray:
+        """The offsets in ``data`` of the bytes of a ``byte_class``."""
+        return np.flatnonzero(self._mask(table))
+
     def count_bytes(self, table: bytes) -> np.ndarray:
         """How many bytes of a ``byte_class`` each text has."""
-        return np.diff(np.searchsorted(np.flatnonzero(self._mask(table)), self._byte_bounds))
+        return np.diff(np.searchsorted(self.places_of(table), self._byte_bounds))
 
     def runs(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the last word of each longest run of ``chosen`` words within one text."""
