@@ -104,6 +104,11 @@ def stated_rows(job, folder):
     return run_sql(folder, equivalent_sql(job))[1]
 
 
+def published(folder):
+    """The current run's folder, found as any reader without Spark would find it."""
+    return Path(folder) / "runs" / max(Path(folder).glob("_current/[0-9]*")).name.partition("~")[2]
+
+
 def read_delimited(folder, delimiter="\t"):
     """The records of each part file, in file order, as read by a parser that is not Spark's."""
     parts = []

@@ -7,7 +7,7 @@ from itertools import islice, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import mapping, rows, utc, write_tables
+from tests.support import mapping, published, rows, utc, write_tables
 from trialweave.functions.text import strip
 from trialweave.operators.aliases import linked_mentions
 from trialweave.plans.learning import clustering, labels, matching, partners
@@ -27,7 +27,7 @@ def stem(chance):
 
 
 def evaluation(spark, folder):
-    return spark.read.parquet(f"{folder}/evaluation").first()
+    return spark.read.parquet(f"{published(folder)}/evaluation").first()
 
 
 @pytest.mark.parametrize(

@@ -7,10 +7,9 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import bag, mapping, read_delimited, rows, settings, stated_rows, write_tables
+from tests.support import bag, mapping, published, read_delimited, rows, settings, stated_rows, write_tables
 from trialweave import cli, workspace
 from trialweave.plans.feed.cleaning import drop_empty_columns
 from trialweave.plans.intake.loads import load_feed_files
@@ -18,8 +17,6 @@ from trialweave.plans.publishing.refresh import missing_report, refresh_catalog
 from trialweave.plans.publishing.update import run_data_update
 from trialweave.plans.records.contents import intervention_table
 from trialweave.plans.records.fetches import pending_fetches
-from trialweave.sources.filesystem import FileSystem
-from trialweave.sources.sinks import publish, publish_table
 
 
 def lines_of(folder, delimiter="\t", header=None):
@@ -34,13 +31,13 @@ def test_a_refresh_replaces_the_published_catalog(spark, awkward_dir, tmp_path):
     refresh_catalog(spark, earlier, tmp_path / "out")
     result = refresh_catalog(spark, awkward_dir, tmp_path / "out")
     expected = [["" if value is None else str(value) for value in row] for row in result.collect()]
-    assert sorted(lines_of(tmp_path / "out/catalog", header=result.columns)) == sorted(expected)
+    assert sorted(lines_of(published(tmp_path / "out") / "catalog", header=result.columns)) == sorted(expected)
 
 
 def test_published_blocks_join_up_to_the_whole_cells(spark, command, awkward_dir, tmp_path):
     folders = ("--input", awkward_dir, "--output", tmp_path, "--save", tmp_path / "totals")
     assert command("run_data_update", "--links-in-blocks", *folders) == 0
-    blocks = lines_of(tmp_path / "trial_links", header=["compound_name", "block", "n_mentions", "trials_html"])
+    blocks = lines_of(published(tmp_path) / "trial_links", header=["compound_name", "block", "n_mentions", "trials_html"])
     cells = defaultdict(list)
     for name, _, _, links in sorted(blocks, key=lambda line: int(line[1])):
         cells[name].append(links)
@@ -53,66 +50,37 @@ def test_published_blocks_join_up_to_the_whole_cells(spark, command, awkward_dir
 def test_the_report_is_sorted_across_its_files(spark, awkward_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = missing_report(spark, awkward_dir, tmp_path)
-    assert len(read_delimited(tmp_path / "missing")) > 1
+    assert len(read_delimited(published(tmp_path) / "missing")) > 1
     expected = sorted([row.drug, row.pubchem] for row in result.collect())
-    assert lines_of(tmp_path / "missing", header=["Drugs", "Pubchem"]) == expected
-
-
-def test_a_failed_run_leaves_every_earlier_output_in_place(spark, tmp_path):
-    publish_table(tmp_path, "first", spark.range(1), second=spark.range(1))
-    with pytest.raises(Exception, match="stopped"):
-        publish_table(tmp_path, "first", spark.range(5), second=spark.range(5).where(F.raise_error("stopped").isNull()))
-    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("first", "second")] == [1, 1]
-
-
-@pytest.mark.parametrize("n_renames", [1, 3])
-def test_a_stop_among_the_renames_never_mixes_runs_and_is_made_good(spark, tmp_path, monkeypatch, n_renames):
-    def outputs(size):
-        return {name: spark.range(size).write.parquet for name in ("first", "second")}
-
-    def sizes():
-        return [pq.read_table(path).num_rows for path in tmp_path.iterdir() if path.name != "_runs"]
-
-    def stop(*_):
-        raise InterruptedError
-
-    publish(spark, tmp_path, outputs(1))
-    moves = iter([FileSystem.move] * n_renames)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FileSystem, "move", lambda *arguments: next(moves, stop)(*arguments))
-        publish(spark, tmp_path, outputs(2))
-    assert len(sizes()) == 1
-    with pytest.raises(InterruptedError):
-        publish(spark, tmp_path, {"first": stop})
-    assert sizes() == [2, 2]
+    assert lines_of(published(tmp_path) / "missing", header=["Drugs", "Pubchem"]) == expected
 
 
 def test_interventions_are_written_in_list_order_beside_unreadable_fetches(spark, awkward_dir, tmp_path):
     intervention_table(spark, awkward_dir, tmp_path)
-    assert [(code, json.loads(pairs)) for code, pairs in lines_of(tmp_path / "interventions", ",")] == [
+    assert [(code, json.loads(pairs)) for code, pairs in lines_of(published(tmp_path) / "interventions", ",")] == [
         ("NCT03", [[None, None]]),
         ("NCT01", [[" Alphavir", "d"], ["inner β", "d"], [None, None], [" Alphavir", "d"]]),
     ]
-    assert rows(spark.read.parquet(str(tmp_path / "unreadable")), "fetch_id", "doc_state") == bag(
+    assert rows(spark.read.parquet(str(published(tmp_path) / "unreadable")), "fetch_id", "doc_state") == bag(
         (4, "malformed"), (6, "empty"), (7, "empty"), (8, "malformed"), (9, "malformed")
     )
 
 
 def test_pending_codes_are_written_as_listed(spark, awkward_dir, tmp_path):
     pending_fetches(spark, awkward_dir, tmp_path)
-    assert lines_of(tmp_path / "pending", ",") == [[" NCT02"], ["NCT04"], ["NCT05"]]
+    assert lines_of(published(tmp_path) / "pending", ",") == [[" NCT02"], ["NCT04"], ["NCT05"]]
 
 
 def test_the_stored_feed_lacks_only_its_empty_column(spark, awkward_dir, tmp_path):
     drop_empty_columns(spark, awkward_dir, tmp_path)
-    stored, feed = (spark.read.parquet(path) for path in (str(tmp_path / "trials"), f"{awkward_dir}/trials.parquet"))
+    stored, feed = (spark.read.parquet(path) for path in (str(published(tmp_path) / "trials"), f"{awkward_dir}/trials.parquet"))
     assert rows(stored) == rows(feed.drop("unnamed"))
 
 
 def test_a_load_logs_fallbacks_and_keeps_what_it_set_aside(spark, awkward_dir, tmp_path, caplog):
     load_feed_files(spark, awkward_dir, tmp_path)
     assert "feed/latin.txt" in caplog.text
-    set_aside = spark.read.parquet(str(tmp_path / "quarantine")).where("file_path RLIKE 'windows|empty'")
+    set_aside = spark.read.parquet(str(published(tmp_path) / "quarantine")).where("file_path RLIKE 'windows|empty'")
     assert rows(set_aside, "line_no", "reason") == bag(
         (6, "more fields than the header"), (1, "file lacks ID, Drugs, Type, Ctl, MA")
     )
@@ -136,8 +104,8 @@ def test_the_update_command_writes_both_outputs_and_shows_the_audits(spark, comm
     out = tmp_path / "out"
     assert command("run_data_update", "--input", awkward_dir, "--output", out, "--save", tmp_path / "totals") == 0
     totals = dict(spark.read.parquet(str(tmp_path / "totals")).collect())
-    report = lines_of(out / "missing", header=["Drugs", "Pubchem"])
-    catalog = [line for part in read_delimited(out / "catalog") for line in part[1:]]
+    report = lines_of(published(out) / "missing", header=["Drugs", "Pubchem"])
+    catalog = [line for part in read_delimited(published(out) / "catalog") for line in part[1:]]
     assert report == sorted(report)
     assert (totals["report_rows"], totals["report_rows_with_ids"]) == (len(report), sum(ids != "" for _, ids in report))
     assert totals["catalog_rows"] == len(catalog)

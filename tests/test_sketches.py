@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import utc, write_tables
+from tests.support import published, utc, write_tables
 from trialweave.plans.insights import sketches
 
 
@@ -22,7 +22,7 @@ def test_trials_seen_in_several_months_count_once(spark, tmp_path):
     found = sketches.approx_trials_per_drug(spark, data_dir, tmp_path / "out").collect()
     assert {row.lower_name: row.n_mentions for row in found} == {name: 3 * size for name, size in sizes.items()}
     assert {row.lower_name: row.approx_trials for row in found} == pytest.approx(sizes, rel=0.05)
-    assert spark.read.parquet(str(tmp_path / "out/monthly_sketches")).count() == 9
+    assert spark.read.parquet(str(published(tmp_path / "out") / "monthly_sketches")).count() == 9
 
 
 def test_frequent_names_stand_out_from_a_long_tail(spark, tmp_path):

@@ -1,5 +1,6 @@
-"""Writing results, and putting them in place only once they are whole."""
+"""Writing results, and publishing them as runs that never change behind a pointer to the current one."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
@@ -15,8 +16,9 @@ from trialweave.workspace import new_folder, side_by_side
 # A function that writes one output to the path it is given, such as ``df.write.parquet``.
 Writer = Callable[[str], None]
 
-# A run's marker once all its outputs are whole, and its new name once they are all in place.
-_SWAPPING, _PUBLISHED = "SWAPPING", "PUBLISHED"
+# The pointer is a folder of empty files named ``<number>~<run>``, of which the last counts. Creating a file is atomic
+# on every file system and object store, which replacing one is not.
+_POINTER = "_current"
 
 # By default Spark's writer trims values, escapes with backslashes and writes '' as two quotes.
 _FAITHFUL_TEXT = {
@@ -56,21 +58,18 @@ def write_all(spark: SparkSession, folder: str, outputs: Mapping[str, Writer]) -
 
 
 def publish(spark: SparkSession, folder: str | None, outputs: Mapping[str, Writer]) -> str:
-    """Replace ``folder/<name>`` by each new output, and return the folder; None picks a new shared one.
+    """Replace all that is published in ``folder`` by ``outputs``; None picks a new shared folder.
 
-    Everything is first written below ``folder/_runs`` and only then renamed into place, so a run that stops
-    leaves no half-written output, and never a new output beside an old one. If it stops among the renames, the next
-    run completes them first. Nothing is deleted: what was replaced stays in the run's ``replaced``.
+    They are written to a new folder below ``folder/runs``, which is returned and never changes again. Only once all
+    are whole does the pointer move to it. So a reader that goes through ``current_run`` always sees all outputs of
+    exactly one run, for as long as it reads; a run that stops leaves no trace there, and an output that the new run
+    lacks is gone with the old one. Nothing is renamed, copied or deleted. Of two runs at once, the later to end wins.
     """
     folder = str(folder or new_folder(spark, "output")).rstrip("/")
-    run = f"{folder}/_runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    files = FileSystem(spark, folder)
-    for interrupted in files.subfolders_holding(f"{folder}/_runs", _SWAPPING):
-        _swap_in(files, f"{folder}/_runs/{interrupted}", folder)
-    write_all(spark, f"{run}/staged", outputs)
-    files.touch(f"{run}/{_SWAPPING}")
-    _swap_in(files, run, folder)
-    return folder
+    run = f"{folder}/runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    write_all(spark, run, outputs)
+    _point_to(spark, folder, run)
+    return run
 
 
 def publish_table(folder: str | None, name: str, table: DataFrame, **companions: DataFrame) -> DataFrame:
@@ -80,12 +79,33 @@ def publish_table(folder: str | None, name: str, table: DataFrame, **companions:
     return spark.read.schema(table.schema).parquet(f"{publish(spark, folder, outputs)}/{name}")
 
 
-def _swap_in(files: FileSystem, run: str, folder: str) -> None:
-    """Put in place what a run still has staged. All old outputs go before the first new one comes."""
-    staged = files.entries(f"{run}/staged")
-    for name in staged:
-        if files.exists(f"{folder}/{name}"):
-            files.move(f"{folder}/{name}", f"{run}/replaced/{name}")
-    for name in staged:
-        files.move(f"{run}/staged/{name}", f"{folder}/{name}")
-    files.move(f"{run}/{_SWAPPING}", f"{run}/{_PUBLISHED}")
+def published_runs(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of the runs that ``folder`` has pointed to, in that order; the last is the current one."""
+    folder = str(folder).rstrip("/")
+    return [f"{folder}/runs/{name}" for _, name in _pointer_entries(spark, folder)]
+
+
+def current_run(spark: SparkSession, folder: str) -> str:
+    """The folder that holds the outputs now published in ``folder``. Ask once, and read all outputs from there."""
+    if not (runs := published_runs(spark, folder)):
+        raise FileNotFoundError(f"nothing is published in {folder}")
+    return runs[-1]
+
+
+def restore_run(spark: SparkSession, folder: str, run: str) -> None:
+    """Make one of the ``published_runs`` current again, for instance to take back a refresh from bad inputs."""
+    if run not in published_runs(spark, folder):
+        raise ValueError(f"{run} was never published in {folder}")
+    _point_to(spark, str(folder).rstrip("/"), run)
+
+
+def _pointer_entries(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    files, pointer = FileSystem(spark, folder), f"{folder}/{_POINTER}"
+    entries = (entry.partition("~") for entry in (files.entries(pointer) if files.exists(pointer) else ()))
+    return sorted((int(number), name) for number, _, name in entries if number.isdecimal())
+
+
+def _point_to(spark: SparkSession, folder: str, run: str) -> None:
+    last, _ = max(_pointer_entries(spark, folder), default=(0, None))
+    FileSystem(spark, folder).touch(f"{folder}/{_POINTER}/{last + 1:09d}~{run.rpartition('/')[2]}")
+    logging.getLogger("trialweave").info("published %s", run)
