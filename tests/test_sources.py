@@ -110,10 +110,11 @@ def test_plain_scans_lose_no_line(spark, tmp_path):
     assert rows(steps.scan_catalog(spark, data_dir), "compound_name", "drug_status") == bag((None, "Approved"))
 
 
-def test_the_plain_scan_reports_the_files_that_it_does_not_open(spark, awkward_dir, tmp_path):
-    files = [(name, awkward.MAY, b"Drugs\tReason\nPlasma\tblood\n") for name in ("list.tsv", "_late.tsv", ".a.tmp")]
+def test_the_plain_scan_parses_the_files_that_spark_would_hide(spark, awkward_dir, tmp_path):
+    names = ("list.tsv", "_late.tsv", ".draft.tsv", "_old/list.tsv")
+    files = [(name, awkward.MAY, f"Drugs\tReason\nPlasma\t{name}\n") for name in (*names, ".a.tmp")]
     found = steps.scan_delimited(spark, awkward_dir, land(tmp_path, [*files, ("empty.tsv", awkward.MAY, b"")]))
-    assert rows(found) == bag(("Plasma", "blood", None, None), (None, None, "file not opened", "_late.tsv"))
+    assert rows(found) == bag(*(("Plasma", name, None, None) for name in names))
 
 
 def test_many_small_files_share_few_tasks(spark, tmp_path):

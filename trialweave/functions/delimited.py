@@ -36,6 +36,23 @@ def quoted_fields(line: Column, separator: str) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1), unquote)
 
 
+def record_fields(record: Column, separator: str) -> Column:
+    """The values in a whole record, read as leniently as Python's ``csv`` module does.
+
+    A quote counts only at the start of a field. Text after the closing one is kept, and an unclosed field takes in the
+    rest of the record.
+    """
+    mark, inside = re.escape(separator), r'(?:[^"]++|"")*+'
+
+    def value(field: Column) -> Column:
+        enclosed, rest = (F.regexp_extract(field, rf'(?s)\A"({inside})"?(.*)', group) for group in (1, 2))
+        unquoted = F.concat(F.replace(enclosed, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(rf'{mark}((?:"{inside})?+[^{mark}]*+)'), 1)
+    return F.when(record.contains('"'), F.transform(fields, value)).otherwise(F.split(record, mark))
+
+
 def unquote(field: Column) -> Column:
     """Take enclosing double quotes off and halve the doubled ones inside. Other fields stay as they are."""
     enclosed = field.startswith('"') & field.endswith('"') & (F.octet_length(field) > 1)

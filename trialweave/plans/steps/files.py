@@ -5,8 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.functions.delimited import quoted_fields
-from trialweave.functions.text import null_to_empty
 from trialweave.operators import documents
 from trialweave.operators.cleaning import extract_anchors, map_flags, spelling_counts
 from trialweave.operators.identifiers import lookup_identifiers
@@ -48,22 +46,16 @@ def scan_id_list(spark: SparkSession, data_dir: str, landing_dir: str | None = N
 def scan_delimited(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Show every nonblank line of the ignore lists as a plain tab-separated reader sees it; short lines are padded.
 
-    A line with surplus fields is not cut: it is kept whole in ``line``, and ``set_aside`` says why. This is
-    Spark's own reader, so unlike ``load_ignore_lists`` it does not open files named ``_x`` or ``.x``. Each of these
-    that has content is set aside too, with its path in ``line``.
+    A line with surplus fields is not cut: it is kept whole in ``line``, and ``set_aside`` says why.
     """
     folder = landed_files(Tables(spark, data_dir), "ignore", landing_dir)
-    schema = "drug string, reason string, line string"
-    scanned = delimited.scan_delimited(spark, folder.path, schema=schema, columnNameOfCorruptRecord="line")
-    overlong = F.size(quoted_fields(null_to_empty("line"), "\t")) > 2
-    lines = scanned.select(
+    scanned = delimited.scan_delimited(spark, folder.path, schema="drug string, reason string", with_source=True)
+    line, overlong = F.col(delimited.SOURCE)["record"], F.col(delimited.SOURCE)["n_fields"] > 2
+    return scanned.where(line.rlike(r"[^\x00-\x20]")).select(
         *(F.when(~overlong, F.col(name)).alias(name) for name in ("drug", "reason")),
         F.when(overlong, "more than two fields").alias("set_aside"),
-        F.when(overlong, F.col("line")).alias("line"),
+        F.when(overlong, line).alias("line"),
     )
-    hidden = folder.unscanned_files().where(F.length("content") > 0)
-    unopened = hidden.select(F.lit("file not opened").alias("set_aside"), F.col("file_path").alias("line"))
-    return lines.unionByName(unopened, allowMissingColumns=True)
 
 
 def scan_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,26 @@
-"""Well-formed UTF-8 delimited files, read by Spark's own CSV source."""
+"""UTF-8 delimited files as tables. However large a file is, and whatever its fields hold, many tasks read it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trialweave.functions.delimited import NULL_TOKENS, null_if_token
+from trialweave.functions.delimited import NULL_TOKENS, null_if_token, record_fields
 from trialweave.functions.text import named
 from trialweave.operators.cleaning import parse_list_columns
 from trialweave.schema import require_columns
+from trialweave.sources.records import RecordScan
+
+# The struct that tells where a row came from.
+SOURCE = "_source"
+
+# The types that a column may be given, in order of preference, and how all its values must be written.
+_INFERRED_TYPES = {
+    "long": r"[+-]?[0-9]{1,18}",
+    "double": r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
+    "boolean": r"(?i:true|false)",
+}
 
 
 def scan_delimited(
@@ -17,22 +29,46 @@ def scan_delimited(
     sep: str = "\t",
     schema: StructType | str | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
-    **options: str | bool,
+    header: bool = True,
+    multi_line: bool = False,
+    with_source: bool = False,
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """Headered text with RFC 4180 quoting; all columns are strings unless a ``schema`` says otherwise.
+    """A file, or all files of a folder, with RFC 4180 quoting. Fields hold line breaks only if ``multi_line``.
+
+    Without a ``schema``, the first record of the first file names the columns, and all are strings. With ``header``
+    every file's first record is skipped. Short records are padded with nulls. An empty field is always null, and so
+    are ``null_tokens`` and values that are not of their column's type. Files named ``_x`` or ``.x`` are read too.
 
-    Short lines are padded with nulls. An empty field is always null, and so are ``null_tokens``. ``options``
-    go to the CSV source: fields with line breaks need ``multiLine=True``, which reads a file in one task.
+    ``with_source`` adds the struct ``_source``: the row's ``file_path`` and ``offset``, which give the order of the
+    files' content, and its whole ``record`` with its ``n_fields``, which show surplus fields.
     """
-    settings = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True, **options}
-    return _with_nulls(spark.read.options(**settings).csv(path, schema=schema, sep=sep), null_tokens)
+    scan = RecordScan(spark, path, sep, multi_line, split_bytes)
+    fields = record_fields(F.col("record"), sep)
+    if schema is None:
+        (cells,) = scan.first_record().select(fields).first() or [[]]
+        schema = StructType([StructField(name, StringType()) for name in _column_names(cells, header)])
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    records = scan.records().where(~F.col("is_first")) if header else scan.records()
+    cells = F.transform(fields, lambda field: null_if_token(field, ["", *null_tokens]))
+    # Going through a generator keeps later filters from being pushed below the parsing and repeating it.
+    parsed = records.withColumn("cells", F.explode(F.array(cells)))
+    columns = [F.get("cells", place).try_cast(field.dataType).alias(field.name) for place, field in enumerate(schema)]
+    source = F.struct("file_path", "offset", "record", F.size("cells").alias("n_fields")).alias(SOURCE)
+    return parsed.select([*columns, source] if with_source else columns)
 
 
 def read_back(
-    spark: SparkSession, path: str, schema: StructType | str | None, sep: str = "\t", header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None,
+    sep: str = "\t",
+    header: bool = True,
+    with_source: bool = False,
 ) -> DataFrame:
     """Exactly what ``sinks.write_delimited`` wrote, line breaks included; only ``''`` has become null."""
-    return scan_delimited(spark, path, sep, schema, null_tokens=(), header=header, multiLine=True, lineSep="\n")
+    return scan_delimited(spark, path, sep, schema, (), header, multi_line=True, with_source=with_source)
 
 
 def scan_catalog(
@@ -41,24 +77,36 @@ def scan_catalog(
     string_cols: Sequence[str] | None = None,
     list_cols: Sequence[str] = (),
     null_tokens: Sequence[str] = NULL_TOKENS,
-    **options: str | bool,
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """A catalog kept as CSV, with ``list_cols`` parsed into arrays and exempt from ``null_tokens``.
+    """A catalog kept as CSV, whose cells may hold line breaks; ``list_cols`` become arrays, without ``null_tokens``.
 
     By default every column is text. Naming ``string_cols`` keeps those as text, so that identifiers keep
-    their leading zeros, and infers the types of the others in an extra pass.
+    their leading zeros, and finds in an extra pass which others hold only numbers or only booleans.
     """
-    options = {"multiLine": True, **options}
-    schema = None
-    if string_cols is not None:
-        inferred = scan_delimited(spark, path, ",", null_tokens=(), inferSchema=True, **options).schema
-        pinned = {*string_cols, *list_cols}
-        schema = StructType([StructField(f.name, StringType()) if f.name in pinned else f for f in inferred])
-    raw = scan_delimited(spark, path, ",", schema, null_tokens=(), **options)
+    raw = scan_delimited(spark, path, ",", null_tokens=(), multi_line=True, split_bytes=split_bytes)
     require_columns(raw, list_cols, path)
-    return _with_nulls(parse_list_columns(raw, list_cols), null_tokens)
+    texts = [name for name in raw.columns if name not in list_cols]
+    catalog = parse_list_columns(raw, list_cols)
+    catalog = catalog.withColumns({name: null_if_token(named(name), null_tokens) for name in texts})
+    return catalog if string_cols is None else _with_types(catalog, [name for name in texts if name not in string_cols])
+
+
+def _column_names(cells: Sequence[str], header: bool) -> list[str]:
+    """Names as Spark's CSV source gives them: an empty cell is ``_c`` and its place, and a repeated one gains that."""
+    lowered = [cell.lower() for cell in cells]
+    return [
+        f"_c{place}" if not (header and cell) else f"{cell}{place}" if lowered.count(cell.lower()) > 1 else cell
+        for place, cell in enumerate(cells)
+    ]
 
 
-def _with_nulls(df: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
-    texts = [name for name, kind in df.dtypes if kind == "string" and null_tokens]
-    return df.withColumns({name: null_if_token(named(name), null_tokens) for name in texts})
+def _with_types(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    if not names:
+        return df
+    fitting = (
+        [F.when(F.bool_and(named(name).rlike(rf"\A{form}\z")), kind) for kind, form in _INFERRED_TYPES.items()]
+        for name in names
+    )
+    kinds = df.agg(*(F.coalesce(*own, F.lit("string")) for own in fitting)).first()
+    return df.withColumns({name: named(name).cast(kind) for name, kind in zip(names, kinds)})

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ _TASK_BYTES = 64 * 2**20
 _OPEN_COST_BYTES = 64 * 2**10
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_SCHEMA = "file_path string, length long, location string"
 _UNSCANNED_SCHEMA = "file_path string, landed_at long, content binary"
 
 
@@ -40,6 +41,8 @@ class Workload:
 
     n_tasks: int
     outsized_above: int | None
+    n_bytes: int
+    largest: int
 
     @classmethod
     def of(cls, lengths: DataFrame) -> "Workload":
@@ -48,7 +51,7 @@ class Workload:
         cores, (least, most) = n_cores(lengths.sparkSession), WHOLE_FILE_BYTES
         share = min(max(total // cores, least), most)
         n_tasks = max(cores, (total + n_files * _OPEN_COST_BYTES) // _TASK_BYTES)
-        return cls(n_tasks, share if largest > share else None)
+        return cls(n_tasks, share if largest > share else None, total, largest)
 
 
 class LandingFolder:
@@ -72,13 +75,21 @@ class LandingFolder:
         scan = self._scan if up_to_bytes is None else self._scan.where(F.col("_metadata.file_size") <= up_to_bytes)
         return self._whole(scan).unionByName(self.unscanned_files())
 
+    def listing(self) -> DataFrame:
+        """Every file's ``file_path``, its ``length`` and the ``location`` at which a task can open it.
+
+        Executors list the subfolders side by side. The path of a single file gives just that file, by its name.
+        """
+        if not FileSystem(self.spark, self.path).exists(self.path):
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return self._folders().mapInArrow(partial(_list_files, self._uri), _LISTING_SCHEMA)
+
     def unscanned_files(self) -> DataFrame:
         """The files that Spark leaves out of every scan: empty ones, and those named or filed under ``_x`` or ``.x``.
 
         Executors list the subfolders side by side and read these files whole. An empty one has no landing time.
         """
-        folders = self.spark.range(1, numPartitions=1).mapInArrow(partial(_list_folders, self._uri), "folder string")
-        found = before_fan_out(folders).mapInArrow(partial(_read_unscanned, self._uri), _UNSCANNED_SCHEMA)
+        found = self._folders().mapInArrow(partial(_read_unscanned, self._uri), _UNSCANNED_SCHEMA)
         return found.withColumn("landed_at", F.timestamp_millis("landed_at"))
 
     def split_lines(self, above_bytes: int) -> DataFrame:
@@ -110,6 +121,10 @@ class LandingFolder:
     def _uri(self) -> str:
         return FileSystem(self.spark, self.path).uri(self.path)
 
+    def _folders(self) -> DataFrame:
+        listed = self.spark.range(1, numPartitions=1).mapInArrow(partial(_list_folders, self._uri), "folder string")
+        return before_fan_out(listed)
+
     def _identity(self) -> list[Column]:
         depth = len(re.findall("/+", self._uri + "/"))
         inner = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/+){{{depth}}}", "")
@@ -124,19 +139,36 @@ class LandingFolder:
         return rows
 
 
+def _entries(storage: pa.fs.FileSystem, path: str, recursive: bool) -> list[FileInfo]:
+    itself = storage.get_file_info(path)
+    return [itself] if itself.is_file else storage.get_file_info(FileSelector(path, recursive=recursive))
+
+
 def _list_folders(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = storage_in_task(uri)
-    inner = [entry.path for entry in storage.get_file_info(FileSelector(root)) if entry.type == FileType.Directory]
+    inner = [entry.path for entry in _entries(storage, root, recursive=False) if entry.type == FileType.Directory]
     yield pa.record_batch({"folder": [root, *inner]})
 
 
-def _read_unscanned(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _delivered(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, FileInfo]]:
+    """The files in some of the listed folders, other than bookkeeping, each with its path inside the root."""
     storage, root = storage_in_task(uri)
     for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-        for entry in storage.get_file_info(FileSelector(folder, recursive=folder != root)):
-            path = posixpath.relpath(entry.path, root)
-            unscanned = entry.is_file and (entry.size == 0 or re.search(r"(?:\A|/)[_.]", path))
-            if unscanned and not any(map(BOOKKEEPING.fullmatch, path.split("/"))):
-                landed_at = pa.array([entry.mtime_ns // 10**6 if entry.size else None], pa.int64())
-                with storage.open_input_file(entry.path) as file:
-                    yield pa.record_batch({"file_path": [path], "landed_at": landed_at, "content": [file.read()]})
+        for entry in _entries(storage, folder, recursive=folder != root):
+            path = entry.base_name if entry.path == root else posixpath.relpath(entry.path, root)
+            if entry.is_file and not any(map(BOOKKEEPING.fullmatch, path.split("/"))):
+                yield path, entry
+
+
+def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = [{"file_path": path, "length": own.size, "location": own.path} for path, own in _delivered(uri, batches)]
+    yield from pa.Table.from_pylist(files).to_batches()
+
+
+def _read_unscanned(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, _ = storage_in_task(uri)
+    for path, entry in _delivered(uri, batches):
+        if entry.size == 0 or re.search(r"(?:\A|/)[_.]", path):
+            landed_at = pa.array([entry.mtime_ns // 10**6 if entry.size else None], pa.int64())
+            with storage.open_input_file(entry.path) as file:
+                yield pa.record_batch({"file_path": [path], "landed_at": landed_at, "content": [file.read()]})
