@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tests.awkward import APRIL, MARCH, MAY
-from tests.support import bag, link, mapping, plan_of, read_delimited, rows, settings, write_tables
+from tests.support import bag, link, mapping, plan_of, published, read_delimited, rows, settings, write_tables
 from tests.test_sources import land
 from trialweave import cli
 from trialweave.operators import enrich
@@ -52,9 +52,9 @@ def test_one_command_turns_three_folders_into_both_outputs(spark, tmp_path, monk
         ("missing", 1, "Novelin", "9,7", None, None),
         ("missing", 2, "plasma", "", None, None),
     )
-    assert [line["compound_name"] for line in records(tmp_path / "out/catalog")] == ["Alphavir", "Betamab"]
-    assert [tuple(line.values()) for line in records(tmp_path / "out/missing")] == [("Novelin", "9,7"), ("plasma", "")]
-    assert spark.read.parquet(str(tmp_path / "out/ignore_quarantine")).first().reason == "more than two fields"
+    assert [line["compound_name"] for line in records(published(tmp_path / "out") / "catalog")] == ["Alphavir", "Betamab"]
+    assert [tuple(line.values()) for line in records(published(tmp_path / "out") / "missing")] == [("Novelin", "9,7"), ("plasma", "")]
+    assert spark.read.parquet(str(published(tmp_path / "out") / "ignore_quarantine")).first().reason == "more than two fields"
     assert all(shown in caplog.text for shown in ("b.txt is not windows-1252", "trial_url", "Plasma|plasma", "Cell"))
 
 
@@ -66,7 +66,7 @@ def test_code_lists_give_one_line_per_trial_in_the_order_first_listed(spark, tmp
     lists = land(tmp_path / "lists", [("b.csv", MARCH, "NCT01\nNCT02\n"), ("a.csv", MAY, "NCT03\nISR1\nNCT02,x\n")])
     found = run_interventions_from_files(spark, write_tables(tmp_path / "in", study_records=fetched), tmp_path, lists)
     assert rows(found) == bag(("NCT02", 0, 1, "a.csv", 3, "two", None), ("NCT01", 0, 2, "b.csv", 1, "one", None))
-    lines = [line for part in read_delimited(tmp_path / "interventions", ",") for line in part]
+    lines = [line for part in read_delimited(published(tmp_path) / "interventions", ",") for line in part]
     assert lines == [["NCT02", '[["two",null]]'], ["NCT01", '[["one",null]]']]
 
 
@@ -77,7 +77,7 @@ def test_a_published_catalog_is_searched_sorted_and_paged_without_its_inputs(spa
     refresh.refresh_catalog(spark, write_tables(tmp_path / "in", compounds=compounds, trials=trials), tmp_path / "out")
 
     def browse(**request):
-        found = browse_published_catalog(spark, "nowhere", tmp_path / "out/catalog", sort_by="mechanism", **request)
+        found = browse_published_catalog(spark, "nowhere", tmp_path / "out", sort_by="mechanism", **request)
         return sorted(rows(found, "place", "page_no", "n_matches", "compound_name"))
 
     assert browse(search="nct01 COVID", descending=True, size=3) == [
@@ -88,7 +88,7 @@ def test_a_published_catalog_is_searched_sorted_and_paged_without_its_inputs(spa
 
 def test_a_catalog_without_row_numbers_is_browsed_and_an_incomplete_one_refused(spark, awkward_dir, tmp_path):
     n_rows = refresh.refresh_catalog_from_files(spark, awkward_dir, tmp_path).count()
-    found = browse_published_catalog(spark, "nowhere", tmp_path / "catalog", search="")
+    found = browse_published_catalog(spark, "nowhere", tmp_path, search="")
     assert rows(found, "row_ord") == rows(spark.range(1, n_rows + 1))
     (tmp_path / "cut.tsv").write_text("row_ord\tcompound_name\n1\tAlphavir\n")
     with pytest.raises(MissingColumnError, match="published catalog .* lacks required column.* clinical_name"):
@@ -133,9 +133,9 @@ def test_blocked_links_join_up_to_the_whole_cells(spark, awkward_dir, tmp_path,
     monkeypatch.setattr("trialweave.operators.ordering.BLOCK_BITS", 2)
     catalog = job(spark, awkward_dir, **whole)
     bounded = job(spark, awkward_dir, tmp_path, **blocked)
-    assert rows(bounded.drop("n_mentions")) == rows(catalog.drop("trials_html"))
+    assert rows(bounded.drop("n_mentions", "n_links")) == rows(catalog.drop("trials_html"))
     cells = defaultdict(list)
-    for line in sorted(records(tmp_path / "trial_links"), key=lambda line: int(line["block"])):
+    for line in sorted(records(published(tmp_path) / "trial_links"), key=lambda line: int(line["block"])):
         cells[line[key]].append(line["trials_html"])
     expected = mapping(catalog.dropna(subset="trials_html"), catalog[key].cast("string"), "trials_html")
     assert {owner: ", ".join(parts) for owner, parts in cells.items()} == expected
@@ -145,14 +145,14 @@ def test_a_block_of_links_spans_many_files(spark, tmp_path):
     feeds = [(f"{number:02d}", MAY, f"{FEED_HEADER}T{number}\tAlphavir\n".encode()) for number in range(30)]
     data_dir = write_tables(tmp_path / "in", feed_files=feeds, sheet_files=[("a", MAY, SHEET_HEADER + "1,Alphavir\n")])
     refresh.refresh_catalog_from_files(spark, data_dir, tmp_path, links_in_blocks=True)
-    (block,) = records(tmp_path / "trial_links")
+    (block,) = records(published(tmp_path) / "trial_links")
     assert block["trials_html"] == ", ".join(f"T{number}" for number in range(30))
 
 
 def test_the_view_can_leave_its_links_to_a_second_table(spark, awkward_dir, tmp_path):
     bounded, whole = catalog_view(spark, awkward_dir, tmp_path, links_in_blocks=True), catalog_view(spark, awkward_dir)
     assert rows(bounded.drop("trials_html")) == rows(whole.drop("trials_html"))
-    owners = rows(spark.read.parquet(str(tmp_path / "trial_links")), "compound_name")
+    owners = rows(spark.read.parquet(str(published(tmp_path) / "trial_links")), "compound_name")
     assert set(owners) == set(rows(whole.dropna(subset="trials_html").fillna(""), "compound_name"))
 
 

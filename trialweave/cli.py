@@ -19,7 +19,8 @@ _HELP = {
     "feed_dir": "a folder of feed downloads; default: those archived in the input folder",
     "sheet_dir": "a folder of sheet exports; default: those archived in the input folder",
     "ignore_dir": "a folder of ignore lists; default: those archived in the input folder",
-    "catalog_dir": "a published catalog; default: publish one from the input folder first",
+    "catalog_dir": "the output folder of a refresh; default: publish a catalog from the input folder first",
+    "copy_dir": "where the catalog's reading copies are kept; default: beside its runs",
     "files_per_batch": "limit micro-batches by their number of files instead of by size",
 }
 

@@ -14,7 +14,7 @@ from trialweave import plans, streaming
 
 Job = Callable[..., DataFrame]
 
-_SHARED_SQL = Path(plans.__file__).with_name("shared_sql")
+_PLANS = Path(plans.__file__).parent
 
 
 @cache
@@ -33,7 +33,7 @@ def equivalent_sql(job: Job) -> str | None:
     """A DuckDB query that gives the job's result with its default parameters; None if it has none.
 
     The query is kept beside the job in ``<name>.sql`` and reads the data folder's tables by name. A line
-    ``-- uses: a, b`` names the queries of ``plans/shared_sql`` that it builds on.
+    ``-- uses: a, b`` names the queries that it builds on: those of other jobs, or of ``plans/shared_sql``.
     """
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     if not path.exists():
@@ -51,6 +51,6 @@ def _shared_queries(query: str) -> dict[str, str]:
     needed = {}
     for names in re.findall(r"^-- uses: (.+)$", query, re.MULTILINE):
         for name in names.split(", "):
-            text = (_SHARED_SQL / f"{name}.sql").read_text(encoding="utf-8")
+            text = next(_PLANS.glob(f"*/{name}.sql")).read_text(encoding="utf-8")
             needed |= _shared_queries(text) | {name: text}
     return needed

@@ -30,6 +30,9 @@ VISIBLE_COLUMNS = (
     "affinity_type", "affinity_nm", "human_target", "viral_bait", "mechanism", "trials_html", "refs",
 )
 
+# What a search sees between two cells. Two spaces keep an ordinary phrase from matching across them.
+CELL_GAP = "  "
+
 # The thirteen columns of the published view.
 VIEW_COLUMNS = (
     "compound_name", "structure_url", "clinical_name", "clinical_provider", "drug_status", "identifier_url",
@@ -123,8 +126,7 @@ def search_rows(df: DataFrame, query: str, cols: Sequence[str] = VISIBLE_COLUMNS
 
 def run_searches(df: DataFrame, queries: Sequence[str], cols: Sequence[str] = VISIBLE_COLUMNS) -> DataFrame:
     """``search_rows`` for several queries in one pass; ``search_no`` numbers them from 1."""
-    # Two spaces between cells keep an ordinary phrase from matching across a column boundary.
-    text = F.lower(F.concat_ws("  ", *(visible_text(null_to_empty(named(name))) for name in cols)))
+    text = F.lower(F.concat_ws(CELL_GAP, *(visible_text(null_to_empty(named(name))) for name in cols)))
     searches = enumerate(map(search_terms, queries), start=1)
     hits = [F.when(holds_all(F.col("_text"), terms), number) for number, terms in searches]
     matched = df.withColumn("_text", text).withColumn("search_no", F.explode(F.array(*hits).cast("array<int>")))

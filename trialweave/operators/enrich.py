@@ -114,16 +114,17 @@ def refresh_in_blocks(
 ) -> tuple[DataFrame, DataFrame]:
     """``refresh_catalog`` as two tables, in which no cell and no task grows with a drug's trials.
 
-    The catalog lacks ``trials_html`` and, if the match is exact, has ``n_mentions`` instead. The links come per
-    ``block`` and ``compound_name``, or catalog ``row_ord`` if the match is canonical. Joined in the order of their
-    blocks they are that cell.
+    The catalog lacks ``trials_html``. If the match is exact it has ``n_mentions`` instead, and the ``n_links`` that
+    they give. The links come per ``block`` and ``compound_name``, or catalog ``row_ord`` if the match is canonical.
+    Joined in the order of their blocks they are that cell.
     """
     key, links = _links(trials, catalog, corrections, match)
     count = "n_trials" if match == "canonical" else "n_mentions"
-    counted = enrich_catalog(catalog, links.groupBy("owner").agg(F.count("*").alias(count)), key, "owner")
-    tagged = derive_status(counted, evidence_col=count).withColumn(count, F.zeroifnull(count))
+    totals = {count: F.count("*")} | ({} if match == "canonical" else {"n_links": F.sum("n_aliases")})
+    rollup = links.groupBy("owner").agg(*(total.alias(name) for name, total in totals.items()))
+    tagged = derive_status(enrich_catalog(catalog, rollup, key, "owner"), evidence_col=count)
     blocks = collect_trial_blocks(links, "owner", "links").withColumnsRenamed({"owner": key, "n_mentions": count})
-    return _as_published(tagged), blocks
+    return _as_published(tagged.withColumns({name: F.zeroifnull(name) for name in totals})), blocks
 
 
 def refresh_status(trials: DataFrame, catalog: DataFrame, corrections: Corrections) -> DataFrame:
@@ -176,7 +177,7 @@ def _links_by_name(listings: DataFrame, catalog: DataFrame, corrections: Correct
     mentions = mentions_of(listings, corrections, checkpoint(_alias_counts(catalog)))
     # Repeating a link in place avoids multiplying the mentions in a join to the alias index.
     links = F.array_join(F.array_repeat("raw_id", "n_aliases"), LIST_SEPARATOR)
-    return mentions.select(F.col("drug").alias("owner"), ROW_ORDER, links.alias("links"))
+    return mentions.select(F.col("drug").alias("owner"), ROW_ORDER, "n_aliases", links.alias("links"))
 
 
 def _links_by_alias(listings: DataFrame, catalog: DataFrame, corrections: Corrections) -> DataFrame:

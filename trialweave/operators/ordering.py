@@ -44,6 +44,37 @@ def number_within(
     return skew_join(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
+def total_before(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add, as ``name``, the sum of ``value`` over the earlier rows of the same non-null keys.
+
+    Unlike one window per key, this cuts a hot key into ranges; each counts on from the subtotals of those before it.
+    """
+    ranged = checkpoint(df.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id()))
+
+    def sum_of_earlier(column: str, partition_by: Sequence[str], order: Sequence[str]) -> Column:
+        earlier = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(column).over(earlier))
+
+    section = [*keys, "_range"]
+    subtotals = ranged.groupBy(*section).agg(F.sum(value).alias("_subtotal"))
+    bases = subtotals.select(*section, sum_of_earlier("_subtotal", keys, ["_range"]).alias("_base"))
+    total = F.col("_base") + sum_of_earlier(value, section, order_by)
+    return ranged.join(bases, section).withColumn(name, total).drop("_range", "_base")
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Per non-null keys the median of their non-null ``value``, as ``name``; of an even number, the middle two's mean.
+
+    Spark's own gathers a group's values in one task. Here equal values are counted, and the counts are summed up.
+    """
+    counts = checkpoint(df.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_n")))
+    lasts = counts.groupBy(*keys).agg((F.sum("_n") - 1).alias("_last"))
+    placed = skew_join(total_before(counts, keys, [value], "_n", "_before"), lasts, keys)
+    # The middle places are those within a half of half the last one.
+    middle = placed.where("2 * _before <= _last + 1 AND 2 * (_before + _n - 1) >= _last - 1")
+    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+
+
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int, name: str = "place"
 ) -> DataFrame:

@@ -1,34 +1,33 @@
-"""Searching, sorting and paging a catalog that is already published, without going back to the feed."""
+"""Searching, sorting and paging a catalog that is already published, without going back to the feed.
 
-from functools import partial, reduce
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from trialweave.functions.markup import visible_text
-from trialweave.functions.periods import floor_div
-from trialweave.functions.text import null_to_empty
-from trialweave.operators import display, ordering
-from trialweave.plans.publishing.refresh import refresh_catalog
-from trialweave.schema import ROW_ORDER, require_columns
-from trialweave.sources.delimited import read_back
-from trialweave.workspace import materialize, new_folder, side_by_side
+``catalog_dir`` is the output folder of any refresh, with whole or blocked links, or a catalog's tab-separated file.
+Without it a catalog is published first. The first request to a newly published catalog builds its reading copy,
+unless ``index_published_catalog`` has done so; see ``serving.catalog.ReadingCopy``, also for ``copy_dir``.
+"""
 
+from collections.abc import Sequence
 
-class Request(NamedTuple):
-    """What a reader asks for: the rows that match a search, in the order of one column of the view."""
-
-    search: str = ""
-    sort_by: str = "drug_status"
-    descending: bool = False
+from pyspark.sql import DataFrame, SparkSession
 
+from trialweave.functions.text import empty_to_null, null_to_empty
+from trialweave.operators.display import VIEW_COLUMNS
+from trialweave.plans.publishing import refresh
+from trialweave.plans.publishing.view import SAVED_SEARCHES
+from trialweave.schema import ROW_ORDER
+from trialweave.serving.catalog import LINKS, ReadingCopy, Request
+from trialweave.workspace import new_folder
 
 SAVED_REQUESTS = (
     Request(),
     Request("approved TRIAL", "clinical_name", descending=True),
     Request('"kinase inhibitor" nct0', "affinity_html"),
 )
+SAVED_PAGES = (
+    Request(page=0),
+    Request("approved TRIAL", "clinical_name", descending=True, page=1),
+    Request("\N{GREEK SMALL LETTER SIGMA}", "compound_name", page=0),
+    Request('", nct1" wxct', "n_links", descending=True, page=0),
+)
 
 
 def browse_published_catalog(
@@ -40,54 +39,94 @@ def browse_published_catalog(
     descending: bool = False,
     page: int | None = None,
     size: int = 25,
+    copy_dir: str | None = None,
 ) -> DataFrame:
     """Search, sort and page the view of a published catalog, reading only its files.
 
-    ``catalog_dir`` is the ``catalog`` that any refresh with whole link lists has written; without it, one is published
-    first. ``search`` works as in ``search_rows``, and ``sort_by`` names a view column, which is compared without tags
-    or case; ties keep the catalog's order. If neither is given, nor ``descending``, the saved requests are answered.
+    ``search`` works as in ``search_rows``, and ``sort_by`` names a view column, which is compared without tags or
+    case; ties keep the catalog's order. If neither is given, nor ``descending``, the saved requests are answered.
 
     Returns the matching rows of the view, or just those on ``page`` (from 0), each with its ``request_no``, its
-    ``place`` from 1, its ``page_no`` and the request's ``n_matches``.
+    ``place`` from 1, its ``page_no`` and the request's ``n_matches``. A row's links are in one cell, so a page with a
+    list of over 2 GB takes ``browse_catalog_in_blocks``.
     """
-    if sort_by not in (None, *display.VIEW_COLUMNS):
-        raise ValueError(f"sort_by must be one of {', '.join(display.VIEW_COLUMNS)}")
-    if size < 1:
-        raise ValueError("size must be positive")
-    requests = SAVED_REQUESTS
+    requests = _requests(SAVED_REQUESTS, search, sort_by, descending, page)
+    copy = _reading_copy(spark, catalog_dir, copy_dir, data_dir, links_in_blocks=False)
+    shown = copy.with_link_cells(copy.place(requests, size)).withColumn(LINKS, empty_to_null(LINKS))
+    return shown.select("request_no", "place", "page_no", "n_matches", ROW_ORDER, *VIEW_COLUMNS)
+
+
+def browse_catalog_in_blocks(
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    search: str | None = None,
+    sort_by: str | None = None,
+    descending: bool = False,
+    page: int | None = None,
+    size: int = 25,
+    copy_dir: str | None = None,
+) -> DataFrame:
+    """Serve searched and sorted pages, with all their trial links, of a catalog whose lists are too large for a cell.
+
+    Requests work as in ``browse_published_catalog``, but each gives one page, by default the first, and may also sort
+    by ``n_links``. A row's terms may lie in different blocks of its links, or span several.
+
+    Returns a row per catalog row on the page and ``block_no`` of its links; joined in that order they are its whole
+    list of ``n_links``. A row without links comes once, with no block. A page past the end has no rows.
+    """
+    requests = _requests(SAVED_PAGES, search, sort_by, descending, page)
+    copy = _reading_copy(spark, catalog_dir, copy_dir, data_dir, links_in_blocks=True)
+    shown = copy.with_link_blocks(copy.place(requests, size))
+    links_at = VIEW_COLUMNS.index(LINKS)
+    cells = (*VIEW_COLUMNS[:links_at], "n_links", *VIEW_COLUMNS[links_at:])
+    return shown.select("request_no", "place", "block_no", "page_no", "n_matches", ROW_ORDER, *cells)
+
+
+def search_published_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    searches: Sequence[str] = SAVED_SEARCHES,
+    copy_dir: str | None = None,
+) -> DataFrame:
+    """Search a published catalog through its stored trigram index, instead of scanning its text.
+
+    Returns the hits that ``search_rows`` does. A rare term, such as one trial's code, opens a few files however many
+    links the catalog has.
+    """
+    copy = _reading_copy(spark, catalog_dir, copy_dir, data_dir, links_in_blocks=False)
+    hits = copy.search(searches).join(copy.rows, ROW_ORDER)
+    shown = (null_to_empty(name).alias(name) for name in ("compound_name", "drug_status"))
+    return hits.select("search_no", ROW_ORDER, *shown)
+
+
+def index_published_catalog(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, copy_dir: str | None = None
+) -> DataFrame:
+    """Build a newly published catalog's reading copy and search index, so that its first reader need not wait.
+
+    A second run finds the copy and builds nothing. Returns the index's vocabulary: each ``gram`` with the
+    ``n_passages`` of text in which it occurs, which is what a search for it has to read.
+    """
+    copy = _reading_copy(spark, catalog_dir, copy_dir, data_dir, links_in_blocks=True)
+    return copy.index.grams.select("gram", "n_passages")
+
+
+def _requests(
+    saved: Sequence[Request], search: str | None, sort_by: str | None, descending: bool, page: int | None
+) -> list[Request]:
+    """The reader's own request if any part of one is given, or else the ``saved`` ones; all for ``page``, if given."""
+    default = saved[0]
     if search is not None or sort_by or descending:
-        requests = [Request(search or "", sort_by or Request().sort_by, descending)]
+        saved = [Request(search or "", sort_by or default.sort_by, descending, default.page)]
+    return [request if page is None else request._replace(page=page) for request in saved]
+
+
+def _reading_copy(
+    spark: SparkSession, catalog_dir: str | None, copy_dir: str | None, data_dir: str, links_in_blocks: bool
+) -> ReadingCopy:
     if catalog_dir is None:
-        folder = new_folder(spark, "output")
-        refresh_catalog(spark, data_dir, folder)
-        catalog_dir = f"{folder}/catalog"
-
-    hits = display.run_searches(read_published_catalog(spark, catalog_dir), [request.search for request in requests])
-    view = materialize(display.catalog_view(hits, keys=("search_no", ROW_ORDER)))
-    answers = (partial(_answer, view, number, request, page, size) for number, request in enumerate(requests, 1))
-    return reduce(DataFrame.union, side_by_side(spark, *answers))
-
-
-def read_published_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """A catalog as a refresh wrote it, empty cells null. One without ``row_ord`` is numbered in file order."""
-    catalog = read_back(spark, str(folder), schema=None)
-    require_columns(catalog, display.VISIBLE_COLUMNS, f"the published catalog {folder}")
-    if ROW_ORDER in catalog.columns:
-        return catalog.withColumn(ROW_ORDER, F.col(ROW_ORDER).cast("long"))
-    placed = catalog.withColumns({"_file": F.input_file_name(), "_serial": F.monotonically_increasing_id()})
-    return ordering.number_rows(placed, ["_file", "_serial"], ROW_ORDER).drop("_file", "_serial")
-
-
-def _answer(view: DataFrame, number: int, request: Request, page: int | None, size: int) -> DataFrame:
-    matches = view.where(F.col("search_no") == number)
-    value = F.lower(visible_text(null_to_empty(request.sort_by)))
-    order = [value.desc() if request.descending else value, ROW_ORDER]
-    placed = ordering.number_rows(matches, order) if page is None else ordering.sorted_page(matches, order, page, size)
-    return placed.select(
-        F.col("search_no").alias("request_no"),
-        "place",
-        floor_div(F.col("place") - 1, size).alias("page_no"),
-        F.lit(matches.count()).cast("long").alias("n_matches"),
-        ROW_ORDER,
-        *display.VIEW_COLUMNS,
-    )
+        catalog_dir = new_folder(spark, "output")
+        (refresh.refresh_catalog_in_blocks if links_in_blocks else refresh.refresh_catalog)(spark, data_dir, catalog_dir)
+    return ReadingCopy.of(spark, catalog_dir, copy_dir)

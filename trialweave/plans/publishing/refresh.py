@@ -58,7 +58,7 @@ def refresh_catalog_canonical(
 def refresh_catalog_in_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the catalog for a feed so large that one drug's links no longer fit a cell.
 
-    Publishes and returns ``catalog`` with ``n_mentions`` in place of ``trials_html``. The links that
+    Publishes and returns ``catalog`` with ``n_mentions`` and ``n_links`` in place of ``trials_html``. The links that
     ``refresh_catalog`` would attach go to ``trial_links``, in a bounded row per ``compound_name`` and ``block``.
     """
     tables = Tables(spark, data_dir)
