@@ -7,15 +7,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import awkward
-from tests.support import SCHEMAS, arrow_table, bag, rows, stated_rows
+from tests.support import SCHEMAS, arrow_table, bag, rows, stated_rows, utc
 from trialweave.plans.intake.loads import load_feed_files
 from trialweave.sources.store import TableStore
 from trialweave.streaming import feed, records
+from trialweave.streaming.runner import drain, source_options
+from trialweave.streaming.state import STATE_SETTINGS, first_sightings, stateful_session, thin_repeats
 
 STREAMED = ("trials", "study_records")
 N_DELIVERIES = 3
+APPENDING = (
+    feed.stream_feed_files, feed.stream_missing_names, records.stream_interventions, records.stream_match_records
+)
 
 
 def deliver(data_dir, delivery):
@@ -59,11 +66,17 @@ def run_with_stops(spark, tmp_path, monkeypatch):
         def run():
             return job(spark, str(data_dir), str(tmp_path / "store"), files_per_batch=1, **options)
 
+        read, tables_read = TableStore.read, []
+        monkeypatch.setattr(TableStore, "read", lambda *arguments: tables_read.append(arguments) or read(*arguments))
         for delivery, after_commit in enumerate([True, False]):
             deliver(data_dir, delivery)
             stop_once(run, monkeypatch, after_commit)
         deliver(data_dir, 2)
-        return run(), TableStore(spark, tmp_path / "store")
+        result = run()
+        if job in APPENDING:
+            # No batch has read any history; the one read is that of the result.
+            assert len(tables_read) == 1 and any((tmp_path / "store/progress/state").rglob("*.changelog"))
+        return result, TableStore(spark, tmp_path / "store")
 
     return scenario
 
@@ -128,3 +141,43 @@ def test_a_quoted_header_counts_and_a_byte_order_mark_spoils_the_first_name(spar
 def test_totals_are_not_kept_in_the_state_store(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
     assert (tmp_path / "progress/commits").exists() and not (tmp_path / "progress/state").exists()
+
+
+def test_a_batch_costs_the_state_the_same_after_a_long_history_as_at_the_start(spark, tmp_path, monkeypatch):
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
+    session, store = stateful_session(spark), TableStore(spark, tmp_path / "store")
+    # The last delivery repeats 50 of the very first keys.
+    for keys in (spark.range(100), spark.range(100, 200_000), spark.range(-50, 50)):
+        keys.write.mode("append").parquet(str(tmp_path / "in"))
+        stream = session.readStream.schema("id long").options(**source_options(None)).parquet(str(tmp_path / "in"))
+        drain(first_sightings(stream, ["id"]), store, lambda batch: {"seen": batch})
+    assert rows(store.read("seen").agg(F.count("*"), F.count_distinct("id"))) == bag((200_050, 200_050))
+
+    first, _, last = (batch["stateOperators"][0] for batch in progress)
+    assert (last["numRowsTotal"], last["numRowsUpdated"]) == (200_050, 50)
+    assert last["customMetrics"]["rocksdbGetCount"] <= first["customMetrics"]["rocksdbGetCount"]
+    uploads = [sum(path.stat().st_size for path in tmp_path.rglob(f"{version}*.changelog")) for version in (1, 2, 3)]
+    assert uploads[2] <= uploads[0] < uploads[1] / 100
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_a_hot_key_is_thinned_before_it_is_shuffled_and_no_key_is_lost(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
+    thinned = rows(thin_repeats(spark.range(90_000, numPartitions=3).withColumn("key", key), ["key"]), "key")
+    assert len(thinned) == 30_002 and max(thinned[-1,], thinned[None,]) <= 9
+
+
+def test_a_batch_of_one_week_reads_only_that_period_of_the_counts(spark, tmp_path, monkeypatch):
+    def deliver_and_count(name, months):
+        trials = [{"drugs": "Alphavir", "posted_at": utc(f"2020-{month:02d}-15")} for month in months]
+        pq.write_table(arrow_table("trials", trials), tmp_path / "trials.parquet" / name)
+        return feed.stream_weekly_mentions(spark, str(tmp_path), str(tmp_path / "store"))
+
+    (tmp_path / "trials.parquet").mkdir()
+    pq.write_table(arrow_table("corrections", []), tmp_path / "corrections.parquet")
+    assert len(deliver_and_count("year.parquet", range(1, 13)).inputFiles()) == 12
+    read, opened = TableStore.read, []
+    monkeypatch.setattr(TableStore, "read", lambda *arguments: opened.append(read(*arguments)) or opened[-1])
+    assert rows(deliver_and_count("late.parquet", [3]), "n_mentions") == bag(*[(1,)] * 11, (2,))
+    assert len(opened[0].inputFiles()) == 1

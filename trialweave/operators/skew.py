@@ -41,12 +41,13 @@ class SkewedTable:
     *lane* derived from the keys ensures both. Elsewhere the hot keys are found with a fixed-size sketch,
     their rows are salted over many lanes by ``spread_by``, and just their partners are replicated.
 
-    Nothing is hinted for broadcast: Spark does so when it finds a side below its size threshold.
+    Nothing is hinted for broadcast: Spark does so when it finds a side below its size threshold. A stream cannot be
+    sketched, so its hot keys must have been thinned before.
     """
 
     def __init__(self, df: DataFrame, on: str | Sequence[str], spread_by: Sequence[str] | None = None):
         self._keys = [on] if isinstance(on, str) else list(on)
-        if splits_hot_partitions(df.sparkSession):
+        if df.isStreaming or splits_hot_partitions(df.sparkSession):
             self._lanes = _plain_lanes(df, self._keys)
         else:
             self._lanes = _salted_lanes(df, self._keys, spread_by)

@@ -3,7 +3,8 @@
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ class TableStore:
 
     An upsert writes just its own rows. Once a table has ``compact_every`` parts, it also takes in the latest ones,
     stopping at a part much larger than all after it; so the bulk of a table is rewritten only after comparable
-    growth. Older commits are left in place. A store takes one writer at a time.
+    growth. Older commits are left in place. While one object commits to a store, no other may.
     """
 
     def __init__(
@@ -51,7 +52,8 @@ class TableStore:
         self._compact_every = compact_every
         self._commits_folder = f"{self.folder}/commits"
         self._files = FileSystem(spark, self.folder)
-        self._notes: dict[str, dict] = {}
+        self._note = cache(lambda part: json.loads(self._files.read_text(f"{part}/{_NOTE}")))
+        self._commit_numbers = count(len(self._commits()))
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label is complete, in which case a restarted run skips that work."""
@@ -63,7 +65,7 @@ class TableStore:
 
     def commit(self, label: str, tables: Mapping[str, DataFrame]) -> None:
         """Append to or upsert into ``tables``. Rows for a keyed table must be unique by its key."""
-        folder = f"{self._commits_folder}/{len(self._commits()):09d}~{label}~{uuid.uuid4().hex[:8]}"
+        folder = f"{self._commits_folder}/{next(self._commit_numbers):09d}~{label}~{uuid.uuid4().hex[:8]}"
         outputs = {}
         for name, rows in tables.items():
             if merged := self._parts_to_merge(name):
@@ -125,11 +127,6 @@ class TableStore:
             placed.write.partitionBy(_PARTITION).parquet(path)
         self._files.write_text(f"{path}/{_NOTE}", json.dumps({"schema": rows.schema.jsonValue(), "merges": n_merged}))
 
-    def _note(self, part: str) -> dict:
-        if part not in self._notes:
-            self._notes[part] = json.loads(self._files.read_text(f"{part}/{_NOTE}"))
-        return self._notes[part]
-
     def _read(self, name: str, parts: list[str], partitions: Collection[int] | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._note(parts[-1])["schema"]))
 

@@ -4,6 +4,7 @@ Each call works through whatever has arrived since the last one with the same ``
 returns the stored result. That result is the same for any batching, arrival order or restart.
 ``files_per_batch`` limits a micro-batch by its number of files instead of by their size.
 
-Rows may be months late and still count, so no job sets a watermark. Nothing could then ever leave Spark's state
-store, so none is used: totals and histories live in stored tables, of which a batch reads the partitions it touches.
+Rows may be months late and still count, so no job sets a watermark. What a job has to remember of past rows is in
+Spark's RocksDB state store, where a batch looks up just its own keys; see ``state``. Results that readers query are in
+stored tables, and a batch that upserts into one reads only the partitions it touches.
 """

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.functions.periods import utc_week
-from trialweave.operators.cleaning import identified, mention_tallies
+from trialweave.functions.periods import MICROS_PER_DAY, floor_div, utc_week
+from trialweave.operators.aliases import exclude_ignored, unresolved_names
+from trialweave.operators.cleaning import correct_values, drug_tokens, filter_mentions, identified, mention_tallies
 from trialweave.operators.dedupe import dedupe_keep_last
-from trialweave.operators.enrich import derive_status, missing_names
+from trialweave.operators.enrich import derive_status
 from trialweave.operators.identifiers import best_identifier
 from trialweave.operators.skew import skew_join
 from trialweave.plans.intake.deliveries import landed_files, log_fallbacks
@@ -16,8 +17,11 @@ from trialweave.sources.lines import accepted, quarantined
 from trialweave.sources.store import TableStore
 from trialweave.sources.tables import Tables
 from trialweave.streaming.runner import drain, source_options
+from trialweave.streaming.state import first_sightings, stateful_session, thin_repeats
 from trialweave.workspace import materialize
 
+_STORED_PERIOD = 28 * MICROS_PER_DAY
+
 
 def stream_feed_files(
     spark: SparkSession,
@@ -31,28 +35,22 @@ def stream_feed_files(
     Rows are appended to ``trials`` and bad lines to ``quarantine``. Without ``landing_dir`` the data folder's
     archive is replayed.
     """
-    folder = landed_files(Tables(spark, data_dir), "feed", landing_dir)
-    unscanned = materialize(folder.unscanned_files())
-    store = TableStore(spark, output_dir, partition_by={"files": ["file_path"]})
-
-    def new_unscanned() -> DataFrame:
-        return store.unseen("files", unscanned, ["file_path"])
+    session, store = stateful_session(spark), TableStore(spark, output_dir)
+    folder = landed_files(Tables(session, data_dir), "feed", landing_dir)
 
     def ingest(files: DataFrame) -> dict[str, DataFrame]:
-        parsed = parse_feed(files)
-        if landing_dir is None:
-            # Each replay unpacks the archive to a new folder, so only the ledger knows which files are old.
-            parsed = store.unseen("files", parsed, ["file_path"])
-        parsed = materialize(parsed)
+        parsed = materialize(parse_feed(files))
         log_fallbacks(parsed)
         rows = accepted(parsed, "file_path", "line_no", *FEED_COLUMNS)
         return {"trials": rows, "quarantine": quarantined(parsed), "files": file_ledger(parsed)}
 
-    # The stream passes over the unscanned files, so they join the next batch, or form their own if there is none.
-    landing = folder.stream(**source_options(files_per_batch))
-    drain(landing, store, lambda files: ingest(files.unionByName(new_unscanned())))
-    if not (store.has_table("files") and new_unscanned().isEmpty()):
-        store.commit("unscanned-files", ingest(new_unscanned()))
+    # The file source passes over the unscanned files, so they reach the stream as rows of a table.
+    unscanned, inbox = folder.unscanned_files(), f"{store.folder}/unscanned"
+    unscanned.write.mode("append").parquet(inbox)
+    others = session.readStream.schema(unscanned.schema).options(**source_options(None)).parquet(inbox)
+    # These come again with every call, as does a replayed archive; only the state knows which paths are old.
+    landing = folder.stream(**source_options(files_per_batch)).unionByName(others)
+    drain(landing.dropDuplicates(["file_path"]), store, ingest)
     return store.read("files")
 
 
@@ -92,16 +90,15 @@ def stream_missing_names(
 ) -> DataFrame:
     """Append each unknown drug name to the curator's queue when it first appears, with its best identifier.
 
-    The table ``queue`` is also the memory of what has been reported, so a name is never queued twice.
+    The names that have been queued are kept in the stream's state, so none is queued twice and no batch reads ``queue``.
     """
-    tables = Tables(spark, data_dir)
-    store = TableStore(spark, output_dir, partition_by={"queue": ["drug"]})
-
-    def enqueue(trials: DataFrame) -> dict[str, DataFrame]:
-        names = missing_names(trials, tables.compounds, tables.corrections, tables.ignored_names).select("drug")
-        return {"queue": best_identifier(store.unseen("queue", names, ["drug"]), tables.name_registry)}
-
-    drain(tables.stream("trials", **source_options(files_per_batch)).select("drugs"), store, enqueue)
+    tables, store = Tables(stateful_session(spark), data_dir), TableStore(spark, output_dir)
+    feed = tables.stream("trials", **source_options(files_per_batch))
+    spellings = thin_repeats(drug_tokens(feed).select(F.col("raw_drug").alias("drug")), ["drug"])
+    mentions = filter_mentions(correct_values(spellings, "drug", tables.corrections))
+    missing = exclude_ignored(unresolved_names(mentions, tables.compounds), tables.ignored_names)
+    registry = Tables(spark, data_dir).name_registry
+    drain(first_sightings(missing, ["drug"]), store, lambda names: {"queue": best_identifier(names, registry)})
     return store.read("queue")
 
 
@@ -111,10 +108,10 @@ def stream_weekly_mentions(
     """Count drug mentions per UTC week of posting, correcting earlier weeks when rows come late.
 
     Weeks start on Monday. The table ``weeks`` has each spelling's ``n_mentions``, of which ``n_controlled`` are in
-    controlled trials.
+    controlled trials. It is stored by periods of some weeks, and a batch reads only those that it has rows for.
     """
-    tables = Tables(spark, data_dir)
-    store = TableStore(spark, output_dir, keys={"weeks": ["week_start", "drug"]})
+    tables, period = Tables(spark, data_dir), floor_div(F.unix_micros("week_start"), _STORED_PERIOD)
+    store = TableStore(spark, output_dir, keys={"weeks": ["week_start", "drug"]}, partition_by={"weeks": period})
 
     def add_batch(trials: DataFrame) -> dict[str, DataFrame]:
         controlled = F.count_if(F.col("ctl") == "Y")

@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialweave.functions.periods import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div
+from trialweave.functions.periods import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div
 from trialweave.operators import documents
 from trialweave.operators.cleaning import identified
 from trialweave.operators.documents import FETCH_COLUMNS
-from trialweave.operators.partitioning import spread
-from trialweave.operators.skew import skew_join
 from trialweave.sources.store import TableStore
 from trialweave.sources.tables import Tables
 from trialweave.streaming.runner import drain, source_options
-from trialweave.workspace import checkpoint, materialize
-
-# Events are stored by periods of this length.
-_STORED_PERIOD = 28 * MICROS_PER_DAY
+from trialweave.streaming.state import first_sightings, stateful_session
 
 
 def stream_interventions(
@@ -23,22 +18,19 @@ def stream_interventions(
 ) -> DataFrame:
     """Append the drug interventions of each record as it is fetched, however late it is delivered again.
 
-    The store remembers the ``fetches`` it has seen, and lists unreadable ones in ``quarantine``.
+    The ids of the fetches seen are kept in the stream's state. Unreadable fetches are listed in ``quarantine``.
     """
-    store = TableStore(spark, output_dir, partition_by={"fetches": ["fetch_id"]})
+    tables, store = Tables(stateful_session(spark), data_dir), TableStore(spark, output_dir)
 
-    def extract(records: DataFrame) -> dict[str, DataFrame]:
-        gathered = documents.gather_texts(spread(records)).dropDuplicates(["fetch_id"])
-        fresh = checkpoint(store.unseen("fetches", gathered, ["fetch_id"]))
-        found = documents.explode_interventions(documents.select_interventions(fresh))
+    def extract(fetches: DataFrame) -> dict[str, DataFrame]:
+        found = documents.explode_interventions(documents.select_interventions(fetches))
         return {
             "interventions": found.select("fetch_id", "pos", "trial_code", "fetched_at", "name", "description"),
-            "quarantine": documents.unreadable_fetches(fresh),
-            "fetches": fresh.select("fetch_id"),
+            "quarantine": documents.unreadable_fetches(fetches),
         }
 
-    deliveries = Tables(spark, data_dir).stream("study_records", **source_options(files_per_batch))
-    drain(documents.fetchable(deliveries.select(*FETCH_COLUMNS, "doc")), store, extract)
+    deliveries = tables.stream("study_records", **source_options(files_per_batch)).select(*FETCH_COLUMNS, "doc")
+    drain(first_sightings(documents.gather_texts(documents.fetchable(deliveries)), ["fetch_id"]), store, extract)
     return store.read("interventions")
 
 
@@ -48,50 +40,35 @@ def stream_match_records(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     within_hours: int = 168,
+    lanes: int = 4,
 ) -> DataFrame:
     """Pair feed listings with the records fetched for them within a week, whichever side arrives first.
 
-    Neither side ever expires, so both are kept in the table ``events`` rather than in join state. A batch pairs its
-    listings with the fetches of their weeks, and its fetches with the earlier listings. The table ``matches`` gives
-    each pair's ``lag_seconds``, which shows how promptly new listings are scraped.
+    The table ``matches`` gives each pair's ``lag_seconds``, which shows how promptly new listings are scraped.
+
+    Both sides wait for ever in the state of a join between the two streams. Its key is the trial, a period as long as
+    the reach and one of some ``lanes``; so a row meets only its neighbours in time, and even one week of a busy trial is
+    shared among tasks. ``within_hours`` and ``lanes`` shape that state, and must stay the same for one ``output_dir``.
     """
-    tables = Tables(spark, data_dir)
-    store = TableStore(spark, output_dir, partition_by={"events": floor_div(F.col("at"), _STORED_PERIOD)})
-    options = source_options(files_per_batch)
-    listings = identified(tables.stream("trials", **options)).select(
-        F.lit(False).alias("is_fetch"), F.col("row_ord").alias("id"), "trial_id", F.unix_micros("posted_at").alias("at")
+    tables, store = Tables(stateful_session(spark), data_dir), TableStore(spark, output_dir)
+    options, reach = source_options(files_per_batch), within_hours * MICROS_PER_HOUR
+    posted, fetched = F.unix_micros("posted_at"), F.unix_micros("fetched_at")
+
+    listings = identified(tables.stream("trials", **options)).dropna(subset="posted_at").select(
+        "row_ord",
+        "trial_id",
+        "posted_at",
+        floor_div(posted, reach + 1).alias("period"),
+        F.pmod(F.hash("row_ord"), F.lit(lanes)).alias("lane"),
     )
-    fetches = tables.stream("study_records", **options).select(
-        F.lit(True), "fetch_id", "trial_code", F.unix_micros("fetched_at")
+    deliveries = tables.stream("study_records", **options).select(*FETCH_COLUMNS)
+    fetches = (
+        first_sightings(deliveries, ["fetch_id"])
+        .withColumnRenamed("trial_code", "trial_id")
+        .withColumn("period", F.explode(F.sequence(*(floor_div(time, reach + 1) for time in (fetched - reach, fetched)))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-
-    def match(events: DataFrame) -> dict[str, DataFrame]:
-        new = materialize(store.unseen("events", events.distinct(), ["is_fetch", "id"]))
-        reach = within_hours * MICROS_PER_HOUR
-        old = _events_near(store, new, reach) if store.has_table("events") else new.limit(0)
-        return {"events": new, "matches": _pair(new, new.union(old), reach).union(_pair(old, new, reach))}
-
-    drain(listings.union(fetches).dropna(subset="at"), store, match)
+    pairs = listings.join(fetches, ["trial_id", "period", "lane"]).where((fetched - posted).between(0, reach))
+    lag = floor_div(fetched - posted, MICROS_PER_SECOND).alias("lag_seconds")
+    drain(pairs.select("row_ord", "fetch_id", "trial_id", lag), store, lambda matches: {"matches": matches})
     return store.read("matches")
-
-
-def _events_near(store: TableStore, new: DataFrame, reach: int) -> DataFrame:
-    """The stored events of the same trials as ``new``, read once and only from the periods within ``reach``."""
-    periods = F.sequence(*(floor_div(F.col("at") + shift, _STORED_PERIOD) for shift in (-reach, reach)))
-    nearby = store.read("events", new.select(F.explode(periods)))
-    related = skew_join(nearby, new.select("trial_id").distinct(), "trial_id", "left_semi")
-    return materialize(related.select(new.columns))
-
-
-def _pair(listing_events: DataFrame, fetch_events: DataFrame, reach: int) -> DataFrame:
-    """Join on the trial and a period as long as ``reach``, so a busy trial's whole history is never crossed."""
-    period = floor_div(F.col("at"), reach + 1)
-    listings = listing_events.where(~F.col("is_fetch")).select(
-        F.col("id").alias("row_ord"), "trial_id", "at", F.explode(F.array(period, period + 1)).alias("period")
-    )
-    fetches = fetch_events.where("is_fetch").select(
-        F.col("id").alias("fetch_id"), "trial_id", F.col("at").alias("fetched"), period.alias("period")
-    )
-    lag = F.col("fetched") - F.col("at")
-    pairs = skew_join(listings, fetches, ["trial_id", "period"]).where(lag.between(0, reach))
-    return pairs.select("row_ord", "fetch_id", "trial_id", floor_div(lag, MICROS_PER_SECOND).alias("lag_seconds"))

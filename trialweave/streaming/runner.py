@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from trialweave.sources.store import TableStore
+from trialweave.workspace import new_folder
 
 BATCH_BYTES = 256 * 2**30
 
@@ -22,13 +23,21 @@ def drain(stream: DataFrame, store: TableStore, changes: Callable[[DataFrame], M
     """Commit the ``changes`` that each available micro-batch makes to the store's tables, then stop.
 
     After a failure Spark hands the last batch over again, and it is skipped if its commit was completed.
-    The stream's progress is kept inside the store's folder, so the two cannot drift apart.
+    The stream's progress and state are kept inside the store's folder, so they cannot drift apart from it.
+
+    A stream of a ``state.stateful_session`` must compute each batch whole and just once, also a skipped one, since that
+    is what advances its state. Its batches are therefore written first, and ``changes`` gets them in the store's session.
     """
+    is_first = True
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if not store.has_commit(label):
-            store.commit(label, changes(batch))
+        nonlocal is_first
+        if stream.sparkSession is not store.spark:
+            batch.write.parquet(path := new_folder(store.spark, "batch"))
+            batch = store.spark.read.schema(batch.schema).parquet(path)
+        if not (is_first and store.has_commit(f"batch-{batch_id}")):
+            store.commit(f"batch-{batch_id}", changes(batch))
+        is_first = False
 
     writer = stream.writeStream.foreachBatch(commit).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{store.folder}/progress")
