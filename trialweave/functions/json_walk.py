@@ -8,7 +8,7 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -34,6 +34,7 @@ _BRACKET_OR_RUN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[^"{}\[\]]+|.', re.DOTA
 _STRINGS = pa.list_(pa.string())
 _OBJECT = pa.struct({"pointer": pa.string(), "types": _STRINGS, "texts": _STRINGS})
 _SEARCH = pa.struct({"depth": pa.int32(), "objects": pa.list_(_OBJECT)})
+_VALUE = pa.struct({"text": pa.string(), "literal": pa.string(), "items": _STRINGS})
 _PATH_COUNTS = pa.list_(pa.struct({"json_path": pa.string(), "value_type": pa.string(), "n": pa.int64()}))
 
 
@@ -60,6 +61,16 @@ def find_texts(doc: Column | str, keys: Sequence[str]) -> Column:
     return _per_document(partial(_gather, tuple(keys)), pa.list_(_STRINGS))(doc)
 
 
+def find_values_under(doc: Column | str, key: str, paths: Mapping[str, Sequence[str]]) -> Column:
+    """For each object stored under ``key`` at any depth, in the order they open, what it holds at the named ``paths``.
+
+    Each value is a struct with at most one field set: the ``text`` of a string, the ``literal`` by which a number or a
+    boolean is written, or the strings that are ``items`` of an array. Null unless ``doc`` is a well-formed document.
+    """
+    found = pa.list_(pa.struct({name: _VALUE for name in paths}))
+    return _per_document(partial(_values_under, key, list(paths.values())), found)(doc)
+
+
 def path_counts(doc: Column | str) -> Column:
     """How many values of each type the document has under each path, written like ``$.a[].b``."""
     return _per_document(_count_paths, _PATH_COUNTS)(doc)
@@ -82,12 +93,18 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _decoder(object_hook: Callable[[dict], dict] | None = None) -> json.JSONDecoder:
-    return json.JSONDecoder(object_hook=object_hook, parse_int=float, parse_constant=_reject_constant)
+class _Literal(str):
+    """A number as it is written."""
+
+
+def _decoder(object_hook: Callable[[dict], dict] | None = None, number: type = float) -> json.JSONDecoder:
+    return json.JSONDecoder(
+        object_hook=object_hook, parse_int=number, parse_float=number, parse_constant=_reject_constant
+    )
 
 
-def _parse(doc: str | None) -> dict | list | None:
-    decoder = _decoder()
+def _parse(doc: str | None, number: type = float) -> dict | list | None:
+    decoder = _decoder(number=number)
     try:
         try:
             root = decoder.decode(doc or "")
@@ -171,6 +188,22 @@ def _search(keys: tuple[str, ...], doc: str | None) -> tuple:
     return deepest, objects
 
 
+def _values_under(key: str, paths: list[Sequence[str]], doc: str | None) -> list[tuple] | None:
+    if (root := _parse(doc, _Literal)) is None:
+        return None
+    last_step = pointer_step(key)
+    held = (node for pointer, _, node in _containers(root, pointer_step) if pointer.endswith(last_step))
+    return [tuple(_value_at(node, path) for path in paths) for node in held if type(node) is dict]
+
+
+def _value_at(node: object, path: Sequence[str]) -> tuple:
+    for step in path:
+        node = node.get(step) if type(node) is dict else None
+    literal = str(node) if type(node) is _Literal else json.dumps(node) if type(node) is bool else None
+    items = [_encodable(item) for item in node if type(item) is str] if type(node) is list else None
+    return _encodable(node) if type(node) is str else None, literal, items
+
+
 def _profile_step(key: str | int) -> str:
     return "[]" if type(key) is int else f".{key}"
 

@@ -92,9 +92,14 @@ def suggest_spelling_corrections(spark: SparkSession, data_dir: str) -> DataFram
     """
     tables = Tables(spark, data_dir)
     missing = missing_names(tables.trials, tables.compounds, tables.corrections, tables.ignored_names)
-    missing = missing.select("drug", F.lower("drug").alias("name"))
+    return nearest_aliases(missing, tables.compounds)
+
+
+def nearest_aliases(names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows of ``suggest_spelling_corrections`` for any distinct ``drug`` names."""
+    missing = names.select("drug", F.lower("drug").alias("name"))
     missing = checkpoint(missing.where(F.length("name") >= MIN_COMPARED_LENGTH))
-    index = build_alias_index(tables.compounds).where(F.length("alias") >= MIN_COMPARED_LENGTH)
+    index = build_alias_index(catalog).where(F.length("alias") >= MIN_COMPARED_LENGTH)
     owners = index.groupBy(F.col("alias").alias("match")).agg(F.min("compound_name").alias("compound_name"))
 
     near = edit_neighbours(missing.select("name").distinct(), owners.select("match"))

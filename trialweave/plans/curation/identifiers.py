@@ -40,12 +40,17 @@ def suggest_aliases_by_identifier(spark: SparkSession, data_dir: str) -> DataFra
     """
     tables = Tables(spark, data_dir)
     unresolved = unresolved_names(spelling_counts(tables.trials, tables.corrections), tables.compounds)
-    hits = identifiers.registry_hits(tables.name_registry).groupBy("lower_name", numeric_id("cid").alias("number"))
+    return identifier_matches(unresolved, tables.compounds, tables.name_registry)
+
+
+def identifier_matches(names: DataFrame, catalog: DataFrame, registry: DataFrame) -> DataFrame:
+    """The rows of ``suggest_aliases_by_identifier`` for any distinct ``drug`` names."""
+    hits = identifiers.registry_hits(registry).groupBy("lower_name", numeric_id("cid").alias("number"))
     hits = hits.agg(F.min("hit_rank").alias("best_rank"))
-    numbered = tables.compounds.select(
+    numbered = catalog.select(
         numeric_id("pubchem").alias("number"), F.col("row_ord").alias("compound_ord"), "compound_name"
     )
-    named = skew_join(hits, unresolved.select("drug", F.lower("drug").alias("lower_name")), "lower_name")
+    named = skew_join(hits, names.select("drug", F.lower("drug").alias("lower_name")), "lower_name")
     return skew_join(named, numbered, "number").select("drug", "compound_ord", "compound_name", "best_rank")
 
 

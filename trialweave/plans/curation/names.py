@@ -65,11 +65,15 @@ def resolve_combination_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     name, and ``compound_name`` is the first of them in sort order.
     """
     tables = Tables(spark, data_dir)
-    combinations = spelling_counts(tables.trials, tables.corrections).where(F.col("drug").contains("/"))
-    pieces = aliases.unresolved_names(combinations, tables.compounds).select(
-        "drug", F.posexplode(combination_parts("drug")).alias("pos", "ingredient")
-    )
-    owners = aliases.alias_owners(tables.compounds).groupBy("alias")
+    spellings = spelling_counts(tables.trials, tables.corrections)
+    return ingredient_owners(aliases.unresolved_names(spellings, tables.compounds), tables.compounds)
+
+
+def ingredient_owners(names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows of ``resolve_combination_parts`` for the combinations among any distinct ``drug`` names."""
+    combinations = names.where(F.col("drug").contains("/"))
+    pieces = combinations.select("drug", F.posexplode(combination_parts("drug")).alias("pos", "ingredient"))
+    owners = aliases.alias_owners(catalog).groupBy("alias")
     owners = owners.agg(F.count("*").alias("n_owners"), F.min("compound_name").alias("compound_name"))
     matched = aliases.resolve_aliases(pieces.where(F.col("ingredient") != ""), owners, "ingredient")
     return matched.fillna({"n_owners": 0})
