@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.text import literal_array
 from trialweave.operators.ordering import ordered_join
-from trialweave.operators.partitioning import before_fan_out
+from trialweave.operators.partitioning import before_fan_out, n_cores
 from trialweave.operators.skew import skew_join
 from trialweave.serving.passages import cut_passages
 from trialweave.serving.shelves import SHELF, on_shelves, shelf_of, write_shelved
@@ -64,7 +64,7 @@ def write_text_index(pieces: DataFrame, folder: str, layout: IndexLayout = Index
         raise ValueError("passages must overlap enough for every trigram to lie in one")
     spark = pieces.sparkSession
     n_passages = pieces.agg(F.sum(F.ceil(F.length("text") / layout.passage_chars))).first()[0] or 1
-    n_shelves = math.ceil(n_passages / layout.shelf_passages)
+    n_shelves = max(math.ceil(n_passages / layout.shelf_passages), n_cores(spark))
     passages = cut_passages(pieces, layout.passage_chars, layout.overlap_chars)
     write_shelved(passages, _passage_shelf(n_shelves), ["doc", "passage"], f"{folder}/passages")
 
