@@ -19,7 +19,7 @@ from trialweave.llm.quality_classifier import (
 )
 
 LABELS = "doc_id long, quality int"
-TINY = Architecture(chunk_bytes=12, overlap_bytes=4, filter_bytes=3, byte_dimensions=2, n_filters=4, n_hidden=5)
+TINY = Architecture(12, overlap_bytes=4, filter_bytes=4, n_regions=3, byte_dimensions=2, n_filters=4, n_hidden=5)
 TEXTS = [None, "", "ab", "twelve bytes", "thirteen byte", "é" * 10, prose(1, 90)]
 
 
@@ -33,14 +33,16 @@ def random_network():
 
 
 def plain_probability(network, text):
-    (size, overlap, width, *_), weights = network
+    (size, overlap, width, n_regions, *_), weights = network
     symbols = list((text or "").encode())
     symbols += [256] * (size - len(symbols))
     odds = []
     for start in [*range(0, len(symbols) - size, size - overlap), len(symbols) - size]:
         windows = [weights.embedding[symbols[at : at + width]].ravel() for at in range(start, start + size - width + 1)]
-        pooled = np.array([max(window @ own for window in windows) for own in weights.filters])
-        hidden = np.maximum(pooled @ weights.hidden + weights.hidden_bias, 0)
+        regions = np.split(np.array(windows), n_regions)
+        strongest = np.array([[max(window @ own for window in region) for own in weights.filters] for region in regions])
+        summary = [*strongest.mean(axis=0), *abs(strongest[1:] - strongest[:-1]).mean(axis=0)]
+        hidden = np.tanh(summary @ weights.hidden + weights.hidden_bias)
         odds.append(hidden @ weights.output + weights.output_bias[0])
     return 1 / (1 + math.exp(-sum(odds) / len(odds)))
 

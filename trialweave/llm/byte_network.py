@@ -1,11 +1,13 @@
 """A small convolutional network over the bytes of texts, and its training by gradient descent, in NumPy.
 
 A text is covered by overlapping chunks. Each byte becomes a learned vector, learned filters slide over these, and
-every filter keeps its strongest response in the chunk. A hidden layer turns the responses into the chunk's log odds.
-Their mean over the text gives one probability, so a text is judged by all of it and alike at every length.
+every filter keeps its strongest response in each region of the chunk. A hidden layer sees how strong these are and how
+much they change from region to region, which in looping text they do not, and gives the chunk's log odds. Their mean
+over the text gives one probability, so a text is judged by all of it and alike at every length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +29,10 @@ _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 class Architecture(NamedTuple):
     """The network's sizes. Chunks share at least ``overlap_bytes``, so that no filter misses a place."""
 
-    chunk_bytes: int = 256
+    chunk_bytes: int = 260
     overlap_bytes: int = 16
-    filter_bytes: int = 6
+    filter_bytes: int = 5
+    n_regions: int = 8
     byte_dimensions: int = 8
     n_filters: int = 32
     n_hidden: int = 32
@@ -41,7 +44,7 @@ class Schedule(NamedTuple):
     n_steps: int = 400
     batch_texts: int = 16
     learning_rate: float = 0.01
-    weight_decay: float = 0.01
+    weight_decay: float = 0.5
     seed: int = 0
 
 
@@ -93,12 +96,15 @@ class ByteNetwork(NamedTuple):
         """A network with random filters that gives every text a probability of one half."""
         if not 0 < architecture.filter_bytes <= architecture.overlap_bytes + 1 <= architecture.chunk_bytes:
             raise ValueError("chunks must overlap by less than their size, and by a filter's less one byte")
-        draw = np.random.default_rng(seed)
+        n_places = architecture.chunk_bytes - architecture.filter_bytes + 1
+        if architecture.n_regions < 2 or n_places % architecture.n_regions:
+            raise ValueError(f"a filter's {n_places} places in a chunk must make two or more equal regions")
+        draw, n_pooled = np.random.default_rng(seed), 2 * architecture.n_filters
         n_inputs = architecture.filter_bytes * architecture.byte_dimensions
         weights = Weights(
             embedding=draw.normal(0, 0.5, (_PADDING + 1, architecture.byte_dimensions)),
             filters=draw.normal(0, n_inputs**-0.5, (architecture.n_filters, n_inputs)),
-            hidden=draw.normal(0, architecture.n_filters**-0.5, (architecture.n_filters, architecture.n_hidden)),
+            hidden=draw.normal(0, n_pooled**-0.5, (n_pooled, architecture.n_hidden)),
             hidden_bias=np.zeros(architecture.n_hidden),
             output=np.zeros(architecture.n_hidden),
             output_bias=np.zeros(1),
@@ -108,60 +114,77 @@ class ByteNetwork(NamedTuple):
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of label 1."""
         chunks = Chunks(texts, self.architecture)
-        odds = [self._judge(self._responses(block).max(axis=2).T)[1] for block in chunks.blocks()]
+        odds = [self._judge(self._responses(block).max(axis=0))[-1] for block in chunks.blocks()]
         return _sigmoid(chunks.mean(np.concatenate([[], *odds])))
 
     def gradient(self, texts: pa.Array, labels: np.ndarray) -> Weights:
         """The slope of the mean log loss on these texts with respect to every weight."""
-        weights, chunks = self.weights, Chunks(texts, self.architecture)
-        # Only the bytes under each filter's strongest response bear on the loss, so no others are kept.
-        winners = np.concatenate([self._winning_bytes(block) for block in chunks.blocks()])
-        inputs = weights.embedding.take(winners, axis=0).reshape(len(winners), *weights.filters.shape)
-        pooled = np.einsum("cfi,fi->cf", inputs, weights.filters)
-        hidden, odds = self._judge(pooled)
+        chunks = Chunks(texts, self.architecture)
+        # Only a filter's strongest responses bear on the loss, so no others are kept.
+        strongest, places = zip(*map(self._strongest, chunks.blocks()))
+        summary, hidden, odds = self._judge(strongest := np.concatenate(strongest))
 
+        weights, n_regions = self.weights, self.architecture.n_regions
         errors = (_sigmoid(chunks.mean(odds)) - labels) / (len(labels) * chunks.counts)
         by_odds = errors[chunks.owner].astype(odds.dtype)
-        by_hidden = np.outer(by_odds, weights.output) * (hidden > 0)
-        by_pooled = by_hidden @ weights.hidden.T
-        by_inputs = (by_pooled[:, :, None] * weights.filters).reshape(winners.size, -1)
-        by_embedding = [np.bincount(winners.ravel(), column, len(weights.embedding)) for column in by_inputs.T]
+        by_hidden = np.outer(by_odds, weights.output) * (1 - hidden**2)
+        by_level, by_change = np.split((by_hidden @ weights.hidden.T)[:, None], 2, axis=2)
+        turns = np.diff(np.pad(np.sign(np.diff(strongest, axis=1)), [(0, 0), (1, 1), (0, 0)]), axis=1)
+        by_symbols = self._by_symbols(chunks, places, by_level / n_regions - by_change * turns / (n_regions - 1))
         return Weights(
-            embedding=np.stack(by_embedding, axis=1),
-            filters=np.einsum("cf,cfi->fi", by_pooled, inputs),
-            hidden=pooled.T @ by_hidden,
+            embedding=by_symbols.T @ weights.filters.reshape(len(by_symbols), -1),
+            filters=(by_symbols @ weights.embedding).reshape(weights.filters.shape),
+            hidden=summary.T @ by_hidden,
             hidden_bias=by_hidden.sum(axis=0),
             output=by_odds @ hidden,
             output_bias=by_odds.sum(keepdims=True),
         )
 
     def _responses(self, block: np.ndarray) -> np.ndarray:
-        """Every filter's response, by chunk and place."""
+        """Every response, by place in the region, chunk, region and filter."""
         embedding, filters = self.weights[:2]
         vectors = embedding.take(block, axis=0).reshape(len(block), -1)
         windows = sliding_window_view(vectors, filters.shape[1], axis=1)[:, :: embedding.shape[1]]
-        inputs = np.ascontiguousarray(windows).reshape(-1, filters.shape[1])
-        return (filters @ inputs.T).reshape(len(filters), len(block), -1)
-
-    def _winning_bytes(self, block: np.ndarray) -> np.ndarray:
-        """By chunk and filter, the symbols to which the filter responds most."""
-        places = self._responses(block).argmax(axis=2).T
-        windows = sliding_window_view(block, self.architecture.filter_bytes, axis=1)
-        return windows[np.arange(len(block))[:, None], places]
-
-    def _judge(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each chunk's hidden layer and its log odds."""
-        hidden = np.maximum(pooled @ self.weights.hidden + self.weights.hidden_bias, 0)
-        return hidden, hidden @ self.weights.output + self.weights.output_bias
+        by_place = windows.reshape(len(block), self.architecture.n_regions, -1, filters.shape[1]).transpose(2, 0, 1, 3)
+        inputs = np.ascontiguousarray(by_place).reshape(-1, filters.shape[1])
+        return (inputs @ filters.T).reshape(*by_place.shape[:3], -1)
+
+    def _strongest(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By chunk, region and filter, the strongest response and its place in the chunk."""
+        responses = self._responses(block)
+        strongest, own_places = responses.max(axis=0), np.arange(len(responses), dtype=np.int16)
+        region_starts = len(responses) * np.arange(self.architecture.n_regions, dtype=np.int32)[:, None]
+        return strongest, ((responses == strongest) * own_places[:, None, None, None]).max(axis=0) + region_starts
+
+    def _judge(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From the strongest responses by chunk, region and filter: each chunk's summary, hidden layer and log odds."""
+        summary = np.hstack([strongest.mean(axis=1), np.abs(np.diff(strongest, axis=1)).mean(axis=1)])
+        hidden = np.tanh(summary @ self.weights.hidden + self.weights.hidden_bias)
+        return summary, hidden, hidden @ self.weights.output + self.weights.output_bias
+
+    def _by_symbols(self, chunks: Chunks, places: Sequence[np.ndarray], by_strongest: np.ndarray) -> np.ndarray:
+        """For each byte of each filter, the slopes ``by_strongest`` summed by the symbol that lay under it."""
+        width, n_symbols = self.architecture.filter_bytes, len(self.weights.embedding)
+        slots = n_symbols * np.arange(self.architecture.n_filters * width).reshape(-1, width)
+        totals = np.zeros(slots.size * n_symbols)
+        for first, block, own in zip(count(0, _BLOCK_CHUNKS), chunks.blocks(), places):
+            starts = own + block.shape[1] * np.arange(len(block))[:, None, None]
+            symbols = block.take(starts[..., None] + np.arange(width))
+            slopes = np.repeat(by_strongest[first : first + len(block)], width)
+            totals += np.bincount((slots + symbols).ravel(), slopes, len(totals))
+        return totals.reshape(-1, n_symbols)
 
 
 def train_network(
     texts: pa.Array, labels: np.ndarray, architecture: Architecture = Architecture(), schedule: Schedule = Schedule()
 ) -> ByteNetwork:
-    """Fit a network to whole ``texts`` with ``labels`` 0 and 1. Without any, it stays untrained."""
+    """Fit a network to whole ``texts`` with ``labels`` 0 and 1. Without any, it stays untrained.
+
+    Both labels are drawn equally often, or the rarer would hardly be learned; so probabilities assume even odds.
+    """
     network, draw = ByteNetwork.untrained(architecture, schedule.seed), np.random.default_rng(schedule.seed)
     means, squares = ([np.zeros_like(array) for array in network.weights] for _ in range(2))
-    for step, batch in zip(range(1, schedule.n_steps + 1), _shuffled_batches(draw, len(texts), schedule.batch_texts)):
+    for step, batch in zip(range(1, schedule.n_steps + 1), _balanced_batches(draw, labels, schedule.batch_texts)):
         rate = schedule.learning_rate * (1 - (step - 1) / schedule.n_steps)
         slopes = network.gradient(texts.take(batch), labels[batch])
         for array, slope, mean, square in zip(network.weights, slopes, means, squares):
@@ -172,10 +195,16 @@ def train_network(
     return network
 
 
-def _shuffled_batches(draw: np.random.Generator, n_texts: int, size: int) -> Iterator[np.ndarray]:
-    """Endless passes over the texts' numbers, in batches of about ``size``; none if there are no texts."""
-    while n_texts:
-        yield from np.array_split(draw.permutation(n_texts), max(n_texts // size, 1))
+def _balanced_batches(draw: np.random.Generator, labels: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Endless batches of the texts' numbers, with equally many of each label; none if there are no texts."""
+
+    def passes(members: np.ndarray) -> Iterator[int]:
+        while True:
+            yield from draw.permutation(members)
+
+    classes = [passes(np.flatnonzero(labels == label)) for label in np.unique(labels)]
+    while classes:
+        yield np.array([next(classes[place % len(classes)]) for place in range(size)])
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
