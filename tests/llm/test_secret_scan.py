@@ -1,13 +1,16 @@
 """Patterns find announced secrets, and learned formats find the rest. All credentials here are made up."""
 
+import math
 import random
 import string
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import rows
 from trialweave.llm import secret_scan
+from trialweave.llm.credential_formats import Sample
 from trialweave.llm.grammars import infer_automaton
 
 HEX = "0123456789abcdef"
@@ -35,6 +38,25 @@ def test_states_that_differ_only_later_stay_apart():
     assert automaton.bits("xa1") < 2 < 10 < automaton.bits("xa2")
 
 
+def test_merged_states_hold_exactly_the_counts_of_running_the_examples_through_them():
+    examples = [made_up_key(seed, ("zq_", "zq-live-")[seed % 2], ("01", HEX)[seed % 2], seed % 9 + 8) for seed in range(400)]
+    automaton, counts = infer_automaton(examples, 67), defaultdict(Counter)
+
+    def steps(text):
+        state = 0
+        for symbol in (*text, ""):
+            yield state, symbol
+            state = automaton.states[state].moves[symbol][1]
+
+    for state, symbol in (step for example in examples for step in steps(example)):
+        counts[state][symbol] += 1
+    for text in examples[:20]:
+        rates = ((counts[state][symbol] + 0.05) / (counts[state].total() + 0.05 * 68) for state, symbol in steps(text))
+        assert automaton.bits(text) == pytest.approx(-math.log2(math.prod(rates)))
+    # The two random parts have loops of their own, which cost what their alphabets do.
+    assert automaton.bits("zq_" + "01" * 50) / 100 < 1.5 < 4 < automaton.bits("zq-live-" + "01" * 50) / 100 < 4.5
+
+
 def test_patterns_give_code_point_spans_in_order(spark):
     hexadecimal, access = made_up_key(1, "", HEX, 24), "AKIA" + "X7" * 8
     cases = {
@@ -55,6 +77,41 @@ def test_formats_learned_from_announced_keys_find_unannounced_ones_and_nothing_e
     assert found[100] == []
 
 
+def test_keys_of_any_length_are_found_and_no_identifier_is(spark):
+    draw = random.Random(1)
+    parts = "user session cache next value store http client config auth id get max retry count v2 utf8 a b".split()
+
+    def identifier():
+        words = draw.sample(parts, draw.randint(2, 4))
+        snake, camel = "_".join(words), words[0] + "".join(map(str.title, words[1:]))
+        return draw.choice([f"self.{snake}", snake, camel, f"os.environ.{snake.upper()}", "/".join(words)])
+
+    shapes = [("zq_", 9), ("wv-", 297), ("eyJ", 997), ("", 40)]
+    announced = [f"token = {made_up_key(seed, prefix, length=n)}" for prefix, n in shapes for seed in range(150)]
+    code = [f"{prose(seed, 20)} token = {identifier()}" for seed in range(600)]
+    bare = [made_up_key(seed, prefix, length=n) for prefix, n in shapes for seed in range(1000, 1100)]
+    clean = [f"result = {identifier()} + 1" for _ in range(1000)]
+    found = secrets_by_text(spark, [*(f"use {key}." for key in bare), *clean, *announced, *code])
+    recalls = Counter(len(key) for key, own in zip(bare, found) if own == [("format", key)])
+    # Nine random characters now and then look like the random words around them.
+    assert recalls.pop(12) >= 95 and recalls == {300: 100, 1000: 100, 40: 100}
+    assert [text for text, own in zip(clean, found[len(bare) :]) if own] == []
+
+
+def test_no_format_is_dropped_without_a_word(spark):
+    texts = [f"token = self.a_b_{letter}" for letter in string.ascii_lowercase] + ["secret: " + made_up_key(1)]
+    pins = spark.createDataFrame([("pin", made_up_key(seed, "", string.digits, 8)) for seed in range(40)], ["kind", "token"])
+    docs = documents(spark, list(enumerate(texts)))
+    model = secret_scan.learn_formats(docs, pins)
+    assert model.formats == [] and model.rejected == {
+        "assign/sel": "its examples read as words or identifiers",
+        "assign/[Aa9]{32,}": "it has only 1 example(s)",
+        "pin/[9]{8,}": "it tells only 0 of 10 held-out examples from ordinary text",
+    }
+    with pytest.raises(ValueError, match="more than 2 formats"):
+        secret_scan.learn_formats(docs, pins, Sample(max_formats=2))
+
+
 def test_known_credentials_teach_a_format_that_the_corpus_never_announces(spark):
     keys = [made_up_key(seed, "VND-", "ABCDEFGH234567", 20) for seed in range(101)]
     known = [*(("vendor", key) for key in keys[1:]), ("vendor", None), (None, "x"), ("vendor", "")]

@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 from collections.abc import Iterable
+from functools import cached_property, partial
+from itertools import groupby
 from typing import NamedTuple
 
 # The symbol that follows a string's last character.
@@ -11,6 +13,8 @@ _END = ""
 # Each symbol is counted this much more often than it was seen, so that none is impossible.
 _SMOOTHING = 0.05
 
+_LOOK_AHEAD = 8
+
 
 class State(NamedTuple):
     """Per symbol seen here, its cost in bits and the next state; and the cost of any other, which stays here."""
@@ -35,27 +39,42 @@ class Automaton(NamedTuple):
 
 
 class _Node:
-    """A state being learned: how often each symbol left it, and where to."""
+    """A state being learned: how often each symbol left it, and where to.
+
+    It starts as the node of the prefix tree that ``examples`` reach after ``depth`` symbols. The tree below is unfolded
+    only as far as it is looked at, so long examples take little more memory than their own.
+    """
+
+    def __init__(self, examples: list[str], depth: int = 0):
+        self._examples, self._depth = examples, depth
+        self.visits, self.counts = len(examples), Counter(example[depth : depth + 1] for example in examples)
+
+    @cached_property
+    def targets(self) -> dict[str, "_Node"]:
+        branches = groupby(self._examples, lambda example: example[self._depth : self._depth + 1])
+        return {symbol: _Node(list(own), self._depth + 1) for symbol, own in branches if symbol != _END}
 
-    def __init__(self):
-        self.visits, self.counts, self.targets = 0, Counter(), {}
+    def upcoming(self) -> Counter:
+        """The next few symbols of the first few examples."""
+        return Counter("".join(own[self._depth : self._depth + _LOOK_AHEAD] for own in self._examples[:_LOOK_AHEAD]))
 
 
 def infer_automaton(examples: Iterable[str], n_symbols: int, significance: float = 0.05) -> Automaton:
     """Generalise ``examples``, written in an alphabet of ``n_symbols``, to the format that they share.
 
-    Starting from their prefix tree, each state is merged into the busiest kept state from which a Hoeffding
-    test cannot tell it apart, or else is kept; a lower ``significance`` merges more. Fixed prefixes survive as chains
-    of states, and random parts collapse into loops.
+    Starting from their prefix tree, each state is merged into a kept state from which a Hoeffding test cannot tell
+    it apart, or else is kept; a lower ``significance`` merges more. A rarely visited state passes that test with many,
+    and goes to the one that best explains what follows it. Fixed prefixes survive as chains of states, and random parts
+    collapse into loops.
     """
-    kept = [_prefix_tree(examples)]
+    kept = [_Node(sorted(examples))]
     # More examples mean more tests, and each that errs leaves a needless state with too few counts.
     level = significance / max(kept[0].visits, 1)
     while frontier := _frontier(kept):
         parent, symbol = max(frontier, key=lambda edge: edge[0].targets[edge[1]].visits)
         node = parent.targets[symbol]
-        busiest_first = sorted(reversed(kept), key=lambda state: -state.visits)
-        twin = next((state for state in busiest_first if _compatible(state, node, level)), None)
+        likeliest_first = sorted(reversed(kept), key=partial(_surprise, node.upcoming(), n_symbols))
+        twin = next((state for state in likeliest_first if _compatible(state, node, level)), None)
         if twin is None:
             kept.append(node)
         else:
@@ -65,24 +84,16 @@ def infer_automaton(examples: Iterable[str], n_symbols: int, significance: float
     return Automaton([_finish(node, places, n_symbols) for node in kept])
 
 
-def _prefix_tree(examples: Iterable[str]) -> _Node:
-    root = _Node()
-    for example in sorted(examples):
-        node = root
-        for symbol in (*example, _END):
-            node.visits += 1
-            node.counts[symbol] += 1
-            if symbol != _END:
-                node = node.targets.get(symbol) or node.targets.setdefault(symbol, _Node())
-    return root
-
-
 def _frontier(kept: list[_Node]) -> list[tuple[_Node, str]]:
     """The moves that lead from a kept state to an undecided one."""
     decided = set(kept)
     return [(state, symbol) for state in kept for symbol, target in state.targets.items() if target not in decided]
 
 
+def _surprise(symbols: Counter, n_symbols: int, state: _Node) -> float:
+    return sum(n * math.log2((state.visits + n_symbols) / (state.counts[symbol] + 1)) for symbol, n in symbols.items())
+
+
 def _compatible(state: _Node, node: _Node, significance: float) -> bool:
     """Whether both, and all that the same strings reach from them, could emit symbols at the same rates."""
     scale = math.sqrt(math.log(2 / significance) / 2)

@@ -1,17 +1,14 @@
 """Finding credentials by fixed patterns and by formats that are learned from examples.
 
 The patterns find secrets that announce themselves, such as ``token = "..."``. These, and any that the caller
-knows, are the labelled examples from which an automaton is inferred for each format. Every long token of the
-corpus is then scored: one that a format explains far better than ordinary text does is a secret too, even where
+knows, are the labelled examples from which ``credential_formats`` infers an automaton for each format. Every token of
+the corpus is then scored: one that a format explains far better than ordinary text does is a secret too, even where
 nothing announces it.
 """
 
-import math
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.llm.batches import Columns, map_texts, once_per_worker, text_function
-from trialweave.llm.grammars import Automaton, infer_automaton
-from trialweave.llm.words import Words, byte_class, replace_spans
-from trialweave.operators.ordering import top_per_group
+from trialweave.llm.credential_formats import (
+    KEY_CHARS,
+    MIN_ODDS_BITS,
+    FormatModel,
+    OrdinaryText,
+    Sample,
+    count_ordinary_pairs,
+    fit_formats,
+)
+from trialweave.llm.words import Words, replace_spans
 from trialweave.workspace import materialize
 
 # Per kind, a pattern whose last group is the secret, and the secret's least length.
@@ -35,61 +39,8 @@ PATTERNS = {
 LEARNED_KIND = "format"
 PLACEHOLDER = "[REDACTED]"
 
-# A candidate is a run of at least this many of the characters that keys are written in.
-MIN_CANDIDATE_CHARS = 16
-_KEY_CHARS = byte_class(rb"[A-Za-z0-9+/_.-]")
-_N_KEY_CHARS = sum(_KEY_CHARS)
-
-# A format must make a candidate 2 ** MIN_ODDS_BITS times as likely as ordinary text does.
-MIN_ODDS_BITS = 16.0
-
-# The sample that formats are fitted on.
-MAX_FORMATS = 64
-MAX_EXAMPLES = 500
-MAX_EXAMPLE_CHARS = 256
-
-# A candidate fits a format if it costs at most this much more per character than the examples do on average.
-_SLACK_BITS = 1.0
-
-# Which of these an example uses tells the formats of one kind apart.
-_CHARACTER_CLASSES = {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]"}
-
-
-class Format(NamedTuple):
-    """A learned way of writing a credential."""
-
-    name: str
-    automaton: Automaton
-    max_bits_per_char: float
-
-
-class FormatModel(NamedTuple):
-    """Credential formats, and how often each character follows another in ordinary long tokens."""
-
-    formats: list[Format]
-    pair_counts: Counter
-    first_counts: Counter
-
-    def best_format(self, token: str) -> tuple[float, str | None]:
-        """The log odds, in bits, of the likeliest format that ``token`` fits against ordinary text; and its name."""
-        costs = [(known.automaton.bits(token), known) for known in self.formats]
-        fits = [(bits, known.name) for bits, known in costs if bits <= known.max_bits_per_char * len(token)]
-        if not fits:
-            return -math.inf, None
-        bits, name = min(fits)
-        return self._ordinary_bits(token) - bits, name
-
-    def _ordinary_bits(self, token: str) -> float:
-        bits = sum(
-            n * math.log2((self.first_counts[pair[0]] + _N_KEY_CHARS + 1) / (self.pair_counts[pair] + 1))
-            for pair, n in _count_pairs(token).items()
-        )
-        # However few the corpus has, a plain number or word is no more surprising than random digits or letters.
-        if token.isdigit():
-            return min(bits, len(token) * math.log2(10))
-        if token.isalpha() and (token[1:].islower() or token.isupper()):
-            return min(bits, len(token) * math.log2(26))
-        return bits
+# What is assigned to a variable called ``token`` is often just another variable.
+_DOUBTFUL_KINDS = ("assign",)
 
 
 class _Finding(NamedTuple):
@@ -100,35 +51,21 @@ class _Finding(NamedTuple):
     odds_bits: float | None = None
 
 
-def learn_formats(
-    docs: DataFrame,
-    credentials: DataFrame | None = None,
-    max_formats: int = MAX_FORMATS,
-    max_examples: int = MAX_EXAMPLES,
-    max_example_chars: int = MAX_EXAMPLE_CHARS,
-) -> FormatModel:
+def learn_formats(docs: DataFrame, credentials: DataFrame | None = None, sample: Sample = Sample()) -> FormatModel:
     """Learn from the secrets that ``PATTERNS`` find in ``docs``, and from ``credentials`` (``kind``, ``token``).
 
-    A format is a kind together with the classes of characters used. Automata are fitted on a bounded sample: for
-    each of the ``max_formats`` with most examples, ``max_examples`` distinct ones, chosen by hash among those of at
-    most ``max_example_chars``. Ordinary text is counted over all other distinct candidates of all documents, except
-    those that a format explains better than chance does: many leaked keys must not make such keys look ordinary.
-    Null, empty and repeated examples are ignored, and without any there are no formats.
+    Automata are fitted on a bounded ``sample`` of examples of any length, and ordinary text is counted over all
+    documents. The model lists each format that was rejected, with the reason. Null, empty and repeated examples are
+    ignored, and without any there are no formats.
     """
-    tokens = map_texts(docs.select("text"), _list_tokens, "kind string, token string")
+    found = map_texts(docs.select("text"), _examples_and_pairs, "kind string, token string, pair int, n long")
     if credentials is not None:
-        tokens = tokens.union(credentials.select("kind", "token").dropna())
-    tokens = materialize(tokens.withColumn("token", F.trim("token", F.lit(".="))).distinct())
-    examples = _sample_examples(tokens.where(F.col("kind").isNotNull()), max_formats, max_examples, max_example_chars)
-    formats = [_fit_format(name, own) for name, own in examples.items()]
-    unlabelled = tokens.groupBy(F.col("token").alias("text")).agg(F.count("kind").alias("n")).where("n = 0")
-    pairs = map_texts(unlabelled, partial(_count_ordinary_pairs, formats), "pair string, n long")
-    pair_counts, first_counts = Counter(), Counter()
+        found = found.unionByName(credentials.select("kind", "token").dropna(), allowMissingColumns=True)
+    token = F.trim("token", F.lit(".=")).alias("token")
+    found = materialize(found.groupBy("kind", token, "pair").agg(F.sum("n").alias("n")))
     # There are at most 68 x 68 pairs.
-    for pair, count in pairs.groupBy("pair").sum("n").collect():
-        pair_counts[pair] = count
-        first_counts[pair[0]] += count
-    return FormatModel(formats, pair_counts, first_counts)
+    ordinary = OrdinaryText(dict(found.select("pair", "n").dropna().collect()))
+    return fit_formats(found.where(F.col("token") != "").select("kind", "token"), ordinary, _DOUBTFUL_KINDS, sample)
 
 
 def secrets_in(
@@ -157,35 +94,6 @@ def redact_secrets(docs: DataFrame, model: FormatModel, min_odds_bits: float = M
     return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
-def _sample_examples(labelled: DataFrame, max_formats: int, max_examples: int, max_chars: int) -> dict[str, list[str]]:
-    classes = [F.when(F.col("token").rlike(pattern), sign) for sign, pattern in _CHARACTER_CLASSES.items()]
-    named = labelled.where(F.length("token").between(1, max_chars)).select(
-        F.concat_ws("/", "kind", F.concat_ws("", *classes)).alias("format"), "token"
-    )
-    common = named.groupBy("format").count().orderBy(F.desc("count"), "format").limit(max_formats)
-    chosen = top_per_group(named, ["format"], [F.xxhash64("token"), "token"], max_examples)
-    rows = sorted(chosen.join(common, "format", "left_semi").select("format", "token").collect())
-    return {name: [token for _, token in group] for name, group in groupby(rows, lambda row: row[0])}
-
-
-def _count_ordinary_pairs(formats: list[Format], batch: pa.RecordBatch) -> Columns:
-    against_chance = FormatModel(formats, Counter(), Counter())
-    ordinary = [token for token in batch["text"].to_pylist() if against_chance.best_format(token)[0] <= 0]
-    pairs = _count_pairs(*ordinary)
-    return {"pair": list(pairs), "n": list(pairs.values())}
-
-
-def _count_pairs(*tokens: str) -> Counter:
-    """How often each character follows another, a space standing for either end of a token."""
-    line = " ".join(["", *tokens, ""])
-    return Counter(map(str.__add__, line, line[1:]))
-
-
-def _fit_format(name: str, examples: list[str]) -> Format:
-    automaton = infer_automaton(examples, _N_KEY_CHARS)
-    return Format(name, automaton, sum(map(automaton.bits, examples)) / sum(map(len, examples)) + _SLACK_BITS)
-
-
 def _pattern_matches(texts: pa.Array) -> Iterator[tuple[int, str, _Finding]]:
     """The row, the secret and its place for each match, kind by kind."""
     for kind, (pattern, min_chars) in PATTERNS.items():
@@ -196,21 +104,32 @@ def _pattern_matches(texts: pa.Array) -> Iterator[tuple[int, str, _Finding]]:
                     yield row, secret, _Finding(kind, *match.span(matcher.groups))
 
 
-def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, int]]:
-    """The row, the text and the start of each candidate. Full stops at its ends belong to the sentence."""
-    words = Words(texts, _KEY_CHARS)
-    long = np.flatnonzero(words.ends - words.starts >= MIN_CANDIDATE_CHARS)
-    runs = (words.data[start:end].decode() for start, end in zip(words.starts[long], words.ends[long]))
-    for row, spans in enumerate(words.spans(long, long)):
-        for (_, end), run in zip(spans, runs):
-            if len(token := run.strip(".")) >= MIN_CANDIDATE_CHARS:
-                yield row, token, end - len(run.lstrip("."))
+def _candidates(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
+    """The runs of key characters, and the place of each among the tokens. Full stops at its ends are not its own."""
+    runs = Words(texts, KEY_CHARS)
+    places, vocabulary = runs.numbered()
+    return runs, places, pc.ascii_trim(vocabulary.cast(pa.large_string()), ".")
+
+
+def _examples_and_pairs(batch: pa.RecordBatch) -> Columns:
+    """A row for each distinct labelled secret, and one for each pair of characters in ordinary text."""
+    examples = {(found.kind, secret, None, None) for _, secret, found in _pattern_matches(batch["text"])}
+    _, places, tokens = _candidates(batch["text"])
+    counts = count_ordinary_pairs(tokens, np.bincount(places))
+    rows = [*examples, *((None, None, pair, counts[pair]) for pair in np.flatnonzero(counts))]
+    return {name: [row[place] for row in rows] for place, name in enumerate(("kind", "token", "pair", "n"))}
 
 
-def _list_tokens(batch: pa.RecordBatch) -> Columns:
-    tokens = {(found.kind, secret) for _, secret, found in _pattern_matches(batch["text"])}
-    tokens |= {(None, token) for _, token, _ in _candidates(batch["text"])}
-    return {"kind": [kind for kind, _ in tokens], "token": [token for _, token in tokens]}
+def _format_matches(model: FormatModel, min_odds_bits: float, texts: pa.Array) -> Iterator[tuple[int, _Finding]]:
+    """The row and the place of each token that a format explains well enough. Equal tokens are scored once."""
+    runs, places, tokens = _candidates(texts)
+    verdicts = {place: verdict for place, verdict in model.score(tokens).items() if verdict[0] >= min_odds_bits}
+    chosen = np.flatnonzero(np.isin(places, list(verdicts)))
+    spans = (span for own in runs.spans(chosen, chosen) for span in own)
+    for run, (_, end) in zip(chosen, spans):
+        start = end - len(runs.data[runs.starts[run] : runs.ends[run]].lstrip(b"."))
+        odds_bits, name = verdicts[places[run]]
+        yield runs.owner[run], _Finding(LEARNED_KIND, start, start + len(tokens[places[run]].as_py()), name, odds_bits)
 
 
 def _scan(model: Callable[[], FormatModel], min_odds_bits: float, texts: pa.Array) -> Columns:
@@ -221,12 +140,9 @@ def _scan(model: Callable[[], FormatModel], min_odds_bits: float, texts: pa.Arra
         if row not in matched:
             matched[row] = np.zeros(lengths[row], bool)
         matched[row][found.start : found.end] = True
-    for row, token, start in _candidates(texts):
-        end = start + len(token)
-        if row not in matched or not matched[row][start:end].all():
-            odds_bits, name = model().best_format(token)
-            if odds_bits >= min_odds_bits:
-                findings[row].append(_Finding(LEARNED_KIND, start, end, name, odds_bits))
+    for row, found in _format_matches(model(), min_odds_bits, texts):
+        if row not in matched or not matched[row][found.start : found.end].all():
+            findings[row].append(found)
     spans = ([(found.start, found.end) for found in own] for own in findings)
     return {
         "secrets": [sorted(own, key=lambda found: found.start) for own in findings],
