@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, assert_equals_its_sql, documents, prose
 from tests.support import bag, rows
-from trialweave.llm import queries
+from trialweave.llm import decontamination, queries
 from trialweave.llm.decontamination import GAP, Limits, decontaminate, find_contamination
 from trialweave.llm.suffix_automaton import SuffixAutomaton
 
@@ -58,6 +58,26 @@ def test_random_texts_over_few_words(spark, limits, shard_bytes):
     assert rows(found, "doc_id", "n_words", "n_hit", "items") == expected
 
 
+def test_the_corpus_is_read_twice_however_many_shards_there_are_and_clean_texts_are_not_stored(spark, monkeypatch):
+    items = [(item_id, prose(f"item{item_id}", 4 + item_id % 30)) for item_id in range(300)]
+    leaks = [(doc_id, f"{prose(doc_id, 40)} {items[doc_id][1]} and {items[-doc_id][1]}") for doc_id in range(1, 21)]
+    records = leaks + [(doc_id, prose(doc_id, 300)) for doc_id in range(100, 600)]
+    n_read, stored, store = spark.sparkContext.accumulator(0), [], decontamination.materialize
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(decontamination, "materialize", lambda table: stored.append(store(table)) or stored[-1])
+    docs = documents(spark, records).select("doc_id", "text").mapInArrow(counting, "doc_id long, text string")
+    found = rows(find_contamination(docs, spark.createDataFrame(items, ITEMS), shard_bytes=8000), "doc_id", "items")
+    hit = {doc_id: tuple(sorted(map(str, (doc_id, 300 - doc_id)))) for doc_id, _ in leaks}
+    assert found == bag(*((doc_id, hit.get(doc_id, ())) for doc_id, _ in records))
+    assert sum("notes" in table.columns for table in stored) >= 4 and n_read.value == 2 * len(records)
+    assert [table.count() for table in stored if table.columns == ["doc"]] == [len(leaks)]
+
+
 def test_a_span_is_cut_and_its_neighbours_cannot_form_a_new_match(spark):
     benchmark = spark.createDataFrame([(1, "one two three four")], ITEMS)
     found = find_contamination(documents(spark, [(1, "é one two One, TWO three four! three")]), benchmark, Limits(3))

@@ -11,10 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trialweave.llm.batches import Columns, once_per_worker, text_function
+from trialweave.llm.batches import Columns, map_texts, once_per_worker, text_function
 from trialweave.llm.suffix_automaton import SuffixAutomaton
-from trialweave.llm.words import SPANS_TYPE, Words, byte_class, replace_spans
+from trialweave.llm.window_filter import admitted, build_filter
+from trialweave.llm.words import SPANS_TYPE, Words, byte_class, chain_hashes, replace_spans, slide
 from trialweave.workspace import materialize
 
 # A removed span leaves this behind. It counts as a word, so its neighbours cannot join into a new match.
@@ -28,6 +30,11 @@ MAX_HIT_SHARE = 0.5
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
 
+_FOUND_FIELDS = (
+    f"n_words long, n_hit long, longest_match long, items array<string>, word_runs {SPANS_TYPE}, "
+    f"spans {SPANS_TYPE}, rest string"
+)
+
 
 class Limits(NamedTuple):
     """A run of words shared with an item counts once it has ``min_words``, or ``min_coverage`` of the item's."""
@@ -50,10 +57,13 @@ def find_contamination(
     ``n_hit``, the ``longest_match`` among those runs, the sorted ids of their ``items`` as strings, the hit ``spans``
     in code points, and ``text`` with ``GAP`` in their place.
 
-    A benchmark of up to ``shard_bytes`` takes one pass and no shuffle; a larger one takes a pass per shard and gives
-    the same result. Null and empty texts have no words, on either side. Every row of ``docs`` is answered, repeated
-    ones and null ids too. A repeated item counts once; one without an id hits words but is not listed. Other columns
-    are ignored, and an empty benchmark hits nothing.
+    A benchmark of up to ``shard_bytes`` takes one pass and no shuffle. For any larger one the corpus is read twice,
+    through a filter of all its windows; only the texts that this lets through are stored, streamed through each
+    shard's automaton and shuffled. The result is the same.
+
+    Null and empty texts have no words, on either side. Every row of ``docs`` is answered, repeated ones and null ids
+    too. A repeated item counts once; one without an id hits words but is not listed. Other columns are ignored, and
+    an empty benchmark hits nothing.
     """
     matched = _match(docs.select("doc_id", "text"), benchmark, limits, shard_bytes)
     fields = (f"found.{name}" for name in ("n_words", "n_hit", "longest_match", "items", "spans"))
@@ -78,21 +88,53 @@ def decontaminate(
 
 
 def _match(docs: DataFrame, benchmark: DataFrame, limits: Limits, shard_bytes: int) -> DataFrame:
-    """Each row as the struct ``doc``, with what ``_scan`` has ``found`` in it.
-
-    All shards but the last store only their matches, which the last pass takes in with its own.
-    """
+    """Each row as the struct ``doc``, with what ``_scan`` has ``found`` in it."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
-    *earlier, last = _shards(items, shard_bytes)
-    rows = docs.select(F.struct("*").alias("doc"))
+    rows, shards = docs.select(F.struct("*").alias("doc")), _shards(items, shard_bytes)
+    if len(shards) == 1:
+        return _stream(rows, shards, limits)
+    screened = rows.withColumn("screen", _screen(items, limits)("doc.text"))
+    nothing = F.struct("screen.n_words", F.lit(0), F.lit(0), F.array(), F.array(), F.array(), F.lit(None))
+    clean = screened.where("NOT screen.is_suspect").select("doc", nothing.cast(StructType.fromDDL(_FOUND_FIELDS)))
+    return _stream(materialize(screened.where("screen.is_suspect").select("doc")), shards, limits).union(clean)
+
+
+def _screen(items: DataFrame, limits: Limits) -> Callable[..., Column]:
+    """A column function that gives a text's ``n_words``, and ``is_suspect`` unless it surely has no item's window."""
+    windows = materialize(map_texts(items, partial(_item_windows, limits), "size int, hash long"))
+    cells = build_filter(windows, windows.count())
+    sizes = [size for (size,) in windows.select("size").distinct().collect()]
+    shared = once_per_worker(items.sparkSession, lambda: cells)
+    return text_function(partial(_suspects, shared, sizes), "n_words long, is_suspect boolean")
+
+
+def _item_windows(limits: Limits, items: pa.RecordBatch) -> Columns:
+    words = _normal_words(items["text"])
+    hashes, sizes = words.hashes(), np.array([limits.window(n_words) for n_words in words.counts])
+    found = {}
+    for size in np.unique(sizes).tolist():
+        starts = words.window_starts(size)
+        found[size] = slide(chain_hashes, hashes, size)[starts[sizes[words.owner[starts]] == size]]
+    counts = [len(own) for own in found.values()]
+    return {"size": np.repeat(list(found), counts), "hash": np.concatenate(list(found.values())).view(np.int64)}
+
+
+def _suspects(cells: Callable[[], np.ndarray], sizes: list[int], texts: pa.Array) -> Columns:
+    words = _normal_words(texts)
+    hashes, is_suspect = words.hashes(), np.zeros(len(texts), bool)
+    for size in sizes:
+        starts = words.window_starts(size)
+        is_suspect[words.owner[starts[admitted(cells(), slide(chain_hashes, hashes, size)[starts])]]] = True
+    return {"n_words": words.counts, "is_suspect": is_suspect}
+
+
+def _stream(rows: DataFrame, shards: list[DataFrame], limits: Limits) -> DataFrame:
+    """Add ``found``. All shards but the last store only their matches, which the last pass takes in with its own."""
+    *earlier, last = shards
 
     def scan(shard: DataFrame, *earlier_matches: str) -> Column:
-        index = once_per_worker(docs.sparkSession, partial(_ItemIndex, shard.toArrow(), limits))
-        schema = (
-            f"n_words long, n_hit long, longest_match long, items array<string>, word_runs {SPANS_TYPE}, "
-            f"spans {SPANS_TYPE}, rest string"
-        )
-        return text_function(partial(_scan, index), schema)("doc.text", *earlier_matches).alias("found")
+        index = once_per_worker(rows.sparkSession, partial(_ItemIndex, shard.toArrow(), limits))
+        return text_function(partial(_scan, index), _FOUND_FIELDS)("doc.text", *earlier_matches).alias("found")
 
     if not earlier:
         return rows.select("doc", scan(last))
