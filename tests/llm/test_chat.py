@@ -103,5 +103,20 @@ def test_transcripts_of_every_depth_keep_their_order(spark):
     assert paths(transcript_branches(spark.createDataFrame(turns, TURNS).withColumns(clashing))) == expected
 
 
+def test_a_conversation_of_twenty_thousand_turns_reads_back_exactly(spark):
+    turns = [(("user", "assistant")[n % 2], f"\ufeff😀 {n} {'é' * 300}") for n in range(20_000)]
+    table = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+    lines, trained = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained)]
+    assert queries.audit_chat_format(table).first()[:5] == (1, 20_000, digests[0], len(trained), digests[1])
+
+
+def test_the_job_takes_the_best_branch_of_a_table_with_parents_and_scores(spark, tmp_path):
+    messages = [(1, 1, None, 0.0, "user", "q"), (1, 2, 1, 0.0, "assistant", "bad"), (1, 3, 1, 1.0, "assistant", "good")]
+    spark.createDataFrame(messages, MESSAGES).write.parquet(f"{tmp_path}/conversations.parquet")
+    formatted = queries.format_conversations(spark, str(tmp_path))
+    assert rows(formatted, chat.masked_texts("text", "loss_spans")) == bag((("good",),))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert queries.audit_chat_format(spark.createDataFrame([], TURNS)).isEmpty()

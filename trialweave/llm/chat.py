@@ -5,6 +5,7 @@ texts, the first character of a control string is written as a numeric reference
 can neither end its turn nor pass for another speaker.
 """
 
+import codecs
 import re
 from functools import reduce
 
@@ -82,8 +83,17 @@ def parse_turns(formatted: Column | str) -> Column:
 
 
 def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
-    """The unescaped text under each span of the loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span.start + 1, span.end - span.start)))
+    """The unescaped text under each span of the loss mask.
+
+    Finding a code point in UTF-8 means walking the text from its start, so spans are cut from one copy in UTF-32.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        piece = F.substring(wide, 4 * span.start + 1, 4 * (span.end - span.start))
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32"))
+
+    once = F.array(F.encode(formatted, "UTF-32"))
+    return F.flatten(F.transform(once, lambda wide: F.transform(loss_spans, lambda span: cut(wide, span))))
 
 
 def _reference(character: str) -> str:

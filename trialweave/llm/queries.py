@@ -168,9 +168,15 @@ def find_looping_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format each of the ``conversations`` as one training text, with the spans that the loss applies to."""
-    turns = Tables(spark, data_dir).scan("conversations")
-    return chat.format_transcripts(turns).select("conv_id", "text", "loss_spans")
+    """Format each of the ``conversations`` as one training text, with the spans that the loss applies to.
+
+    If the table has ``message_id``, ``parent_id`` and ``score`` it holds trees of replies, of which each gives its best
+    path. Otherwise each ``turn`` replies to the one before it.
+    """
+    table = Tables(spark, data_dir).scan("conversations")
+    has_branches = {"message_id", "parent_id", "score"} <= set(table.columns)
+    formatted = chat.format_reply_trees(table) if has_branches else chat.format_transcripts(table)
+    return formatted.select("conv_id", "text", "loss_spans")
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

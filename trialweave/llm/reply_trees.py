@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.operators.ordering import top_per_group
@@ -45,32 +45,26 @@ def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
 
 
 def transcript_branches(turns: DataFrame) -> DataFrame:
-    """``best_branches`` of flat transcripts (``conv_id``, ``turn``, ``role``, ``text``): a row replies to the last.
+    """``best_branches`` of flat transcripts (``conv_id``, ``turn``, ``role``, ``text``): a turn replies to the last.
 
-    Every row stays, repeated ones too. Rows are ordered by turn, then role, then text, with nulls last, and a
-    row's place in that order is its message id. The links thus follow from a count, and texts are shuffled only
-    once, to meet their path. Other columns are ignored, and an empty table gives no rows.
+    Each turn's parent is the turn before it in its conversation, a null one coming last, and the path through these
+    links sets the order. Every row stays: those that share a turn, repeated ones too, are its parts, ordered by role
+    and then by text, with nulls last. Texts are shuffled only once, to meet their path. Other columns are ignored, and
+    an empty table gives no rows.
     """
-    sizes = turns.groupBy("conv_id").count()
-    places = sizes.select("conv_id", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("message_id"))
-    before = F.when(F.col("message_id") > 0, F.struct("conv_id", (F.col("message_id") - 1).alias("message_id")))
-    node = F.struct("conv_id", "message_id").alias("node")
-    members = _best_paths(materialize(places.select(node, F.lit(0.0).alias("total"), before.alias("above"))), 1)
-
-    step = F.struct("branch", "branch_score", "position", F.col("node.message_id").cast("int").alias("place"))
-    order = [key for name in ("turn", "role", "text") for key in (F.isnull(name).alias(f"no_{name}"), name)]
-    both = members.select("node.conv_id", step.alias("step")).unionByName(
-        turns.select("conv_id", F.struct(*order).alias("message")), allowMissingColumns=True
-    )
-    gathered = both.repartition("conv_id").groupBy("conv_id").agg(
-        F.collect_list("step").alias("steps"), F.sort_array(F.collect_list("message")).alias("messages")
-    )
-
-    def with_message(member: Column) -> Column:
-        return member.withField("message", F.get("messages", member["place"]))
-
-    walked = gathered.select("conv_id", F.inline(F.transform("steps", with_message)))
-    return walked.select("conv_id", "branch", "branch_score", "position", "message.role", "message.text")
+    node = F.struct("conv_id", F.col("turn").alias("message_id"))
+    parent = F.lag(node).over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn")))
+    links = turns.select("conv_id", "turn").distinct().select(node.alias("node"), parent.alias("above"))
+    members = _best_paths(materialize(links.withColumn("total", F.lit(0.0))), 1)
+
+    steps = members.select("node.*", F.struct("branch", "branch_score", "position").alias("step"))
+    parts = turns.select("conv_id", F.col("turn").alias("message_id"), "role", "text")
+    both = steps.unionByName(parts, allowMissingColumns=True).repartition("conv_id")
+    own_step = F.first("step", ignorenulls=True).over(Window.partitionBy("conv_id", "message_id"))
+    walked = both.withColumn("path", own_step).where("step IS NULL AND path IS NOT NULL")
+    along = Window.partitionBy("conv_id").orderBy("path.position", *map(F.asc_nulls_last, ("role", "text")))
+    position = (F.row_number().over(along) - 1).cast("long").alias("position")
+    return walked.select("conv_id", "path.branch", "path.branch_score", position, "role", "text")
 
 
 def _best_paths(links: DataFrame, per_conversation: int) -> DataFrame:
