@@ -1,14 +1,17 @@
 """ARC files of both versions become equivalent WARC files. The crawls, and the damage in them, are made up."""
 
+import base64
 import gzip
+import hashlib
 import io
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, rows
 from trialweave.llm import archive_records
-from trialweave.llm.web_archives import convert_arc_files, list_archives, read_warc_files
+from trialweave.llm.web_archives import convert_arc_files, list_archives, list_captures, read_warc_files
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 LOOKALIKE = b"\nhttp://inner.example/ 1.2.3.4 19990101000000 text/html 3\nabc\r\n\r\nWARC/1.1\r\n\xff\x00"
@@ -70,6 +73,25 @@ def test_every_record_is_converted_and_repeated_payloads_revisit_the_earliest(sp
     assert records.select("record_id").distinct().count() == 10
 
 
+def test_random_crawls_read_back_as_grouping_their_payloads_says(spark, tmp_path):
+    draw = random.Random(1)
+    payloads = [b"", LOOKALIKE, HEAD, b"1 0 looks like a version", *(draw.randbytes(n) for n in range(40))]
+    schemes = ("http://a.example/", "filedesc://crawled-")
+    pages = [(f"{draw.choice(schemes)}{draw.randrange(150):03d}", draw.choice(payloads)) for _ in range(200)]
+    pages += pages[:5]
+    (tmp_path / "old").mkdir()
+    for number, version in enumerate((1, 2, 1, 2)):
+        captures = (record(version, url, HEAD + payload) for url, payload in pages[number::4])
+        (tmp_path / "old" / f"{number}.arc").write_bytes(header(version) + b"".join(captures))
+    expected, firsts = [], {}
+    for url, payload in sorted(pages):
+        digest, first = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(), firsts.get(payload)
+        expected.append((url, len(payload), digest, "revisit" if first else "response", first))
+        firsts.setdefault(payload, url)
+    converted = convert_arc_files(list_archives(spark, f"{tmp_path}/old"), f"{tmp_path}/new", ["target_uri"])
+    assert rows(list_captures(read_warc_files(converted), F.col("target_uri"))) == bag(*expected)
+
+
 def test_the_choice_of_original_and_the_least_size_can_be_set(crawl, tmp_path):
     records = read_warc_files(convert_arc_files(crawl, str(tmp_path / "new"), ["target_uri"], min_revisit_bytes=1))
     assert rows(records.where("record_type = 'revisit'"), "target_uri") == bag(("http://b.example/first",))

@@ -24,6 +24,7 @@ FILE_HEADER_SCHEME = "filedesc:"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _UNPRINTABLE = re.compile(rb"[^\x21-\x7E]")
+_VERSION = re.compile(rb"([0-9]{1,3}) ")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _READ_BYTES = 2**24
 _BUFFER_BYTES = 2**20
@@ -39,6 +40,7 @@ class ArcRecord(NamedTuple):
     date: str = "1970-01-01T00:00:00Z"
     mime: str = "application/octet-stream"
     truncated: bool = False
+    opens_file: bool = False
 
 
 @contextmanager
@@ -63,15 +65,16 @@ def arc_records(stream: BinaryIO) -> Iterator[ArcRecord]:
         offset, position = position, position + len(line)
         if line.isspace():
             continue
-        opens_file = line.startswith(FILE_HEADER_SCHEME.encode())
-        headers = (_arc_header(line, version) for version in (ARC_FIELDS if opens_file else versions))
-        if header := next(filter(None, headers), None):
+        may_open_file = line.startswith(FILE_HEADER_SCHEME.encode())
+        layouts = (*versions, *ARC_FIELDS) if may_open_file else versions
+        if header := next(filter(None, (_arc_header(line, version) for version in layouts)), None):
             length = header.pop("length")
             content = _read_up_to(stream, length)
             position += len(content)
-            if opens_file:
-                versions = [version for version in ARC_FIELDS if content.startswith(b"%d " % version)] or ARC_FIELDS
-            yield ArcRecord(offset, content, truncated=len(content) < length, **header)
+            # A crawled address may have this scheme too; only a file's own header declares a version.
+            if declared := may_open_file and _VERSION.match(content):
+                versions = [int(declared[1])] if int(declared[1]) in ARC_FIELDS else ARC_FIELDS
+            yield ArcRecord(offset, content, truncated=len(content) < length, opens_file=bool(declared), **header)
         else:
             yield ArcRecord(offset, line)
 

@@ -85,6 +85,26 @@ def read_warc_files(archives: DataFrame) -> DataFrame:
     return map_tasks(files, partial(_rows_of_files, _warc_rows), _WARC_SCHEMA)
 
 
+def list_captures(warc_records: DataFrame, key: Column) -> DataFrame:
+    """One row per response or revisit of ``read_warc_files``, known by a ``key`` of the caller's, without payloads.
+
+    Beside ``record_type`` it has the ``payload_bytes`` and ``payload_digest`` of the full payload, which a revisit
+    takes from the response that it ``refers_to``; that is given by its key, and is null if it is not among the records.
+    """
+    captures = warc_records.where(F.col("record_type").isin("response", "revisit")).select(
+        key.alias("key"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.coalesce("refers_to", "record_id").alias("holder"),
+    )
+    stored = materialize(captures)
+    responses, revisits = (stored.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    holders = responses.select("holder", "payload_bytes", F.col("key").alias("refers_to"))
+    resolved = skew_join(revisits.drop("payload_bytes"), holders, "holder", "left")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("holder")
+
+
 def _find_revisits(captures: DataFrame, earliest_by: Sequence[Column | str]) -> DataFrame:
     """``path`` and ``offset`` of each capture whose payload an earlier one has, with that one as ``original``."""
     identity = F.struct("record_id", "target_uri", "date")
@@ -170,7 +190,7 @@ def _as_warc(path: str, record: records.ArcRecord, original: dict | None) -> tup
 def _record_type(record: records.ArcRecord) -> str:
     if record.url is None:
         return "metadata"
-    if record.url.startswith(records.FILE_HEADER_SCHEME):
+    if record.opens_file:
         return "warcinfo"
     return "response" if record.content.startswith(b"HTTP/") else "resource"
 
