@@ -70,3 +70,10 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_job_equals_its_sql(spark, sample_data):
     assert_equals_its_sql(spark, queries.remove_repeated_passages, sample_data / "sf0.01")
+
+
+def test_rows_whose_hashes_collide_are_told_apart(spark, monkeypatch):
+    row_hash = repeats._row_hash
+    monkeypatch.setattr(repeats, "_row_hash", lambda attempt: row_hash(attempt) % (2**40 if attempt else 1))
+    docs = documents(spark, [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 40))])
+    assert dict(repeats.remove_repeats(docs).select("doc_id", "n_removed").collect()) == {1: 50, 2: 50, 3: 0}

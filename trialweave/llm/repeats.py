@@ -15,12 +15,13 @@ Exact copies are confirmed by their digests: each supplies its own phrases, and
 """
 
 from functools import partial
+from itertools import count
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.llm.batches import Columns, bounded_slices, map_texts, ranges, run_starts, text_function
@@ -34,6 +35,7 @@ WINDOW_WORDS = 35
 SHARD_BYTES = 2**19
 
 _HASHING_BATCH_BYTES = 2**21
+_REHASHED_AT_ONCE = 10_000
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -46,8 +48,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, shard_byte
     A null, empty or shorter text is unchanged. Repeated rows repeat each other's text and so lose it; ids may be
     null or shared. Other columns are ignored, and an empty table gives no rows.
     """
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
-    copies = _copies(keyed)
+    keyed, digests = _with_keys(docs)
+    copies = _copies(digests)
     # All four steps read this one shuffle. Sorted, it gives a repeated task the same batches again.
     corpus = keyed.repartition("doc")
 
@@ -72,9 +74,27 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, shard_byte
     return found.select("doc_id", rest, "found.n_words", "found.n_removed", "found.spans")
 
 
-def _copies(keyed: DataFrame) -> DataFrame:
+def _row_hash(attempt: int) -> Column:
+    return F.xxhash64("doc_id", "text", F.lit(attempt))
+
+
+def _with_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``doc`` number that no two texts share; and the ``count`` of each ``doc`` and text ``digest``.
+
+    Among tens of billions of rows some dozens share a 64-bit hash. These are found, and hashed anew.
+    """
+    key = _row_hash(0)
+    for attempt in count(1):
+        keyed = docs.select(key.alias("doc"), "doc_id", "text")
+        digests = materialize(keyed.groupBy(F.unhex(F.sha2("text", 256)).alias("digest"), "doc").count())
+        shared = digests.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1").take(_REHASHED_AT_ONCE)
+        if not shared:
+            return keyed, digests
+        key = F.when(key.isin([row.doc for row in shared]), _row_hash(attempt)).otherwise(key)
+
+
+def _copies(rows: DataFrame) -> DataFrame:
     """Each ``doc`` whose whole text another row has too, and whether it ``is_first`` of those."""
-    rows = materialize(keyed.groupBy(F.unhex(F.sha2("text", 256)).alias("digest"), "doc").count())
     texts = rows.groupBy("digest").agg(F.sum("count").alias("n"), F.min("doc").alias("first")).where("n > 1")
     is_first = (F.col("doc") == F.col("first")).alias("is_first")
     return materialize(skew_join(rows, texts, "digest").select("doc", is_first))
