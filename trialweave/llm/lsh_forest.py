@@ -104,6 +104,8 @@ def link_texts(
         _log.info("prefixes of %d symbols: %d links, %d of which no longer one finds", depth, n_links, n_marginal)
         if n_marginal <= (1 - forest.target_recall) * n_links:
             break
+    else:
+        _log.warning("many pairs lie near the threshold; each was found with a chance of %.6f", forest.recall(depth))
     return reduce(DataFrame.union, found)
 
 

@@ -53,8 +53,8 @@ def pack_sequences(
     the sum of their ``attention_cost``. ``sequence_id`` is unique but has gaps.
 
     Documents are cut into chunks of at most one sequence, which a hash deals into pools, so that neither a long
-    document nor a frequent text burdens one task. Each pool is packed by ``balance``. Only ids are shuffled,
-    once, and the result does not depend on how ``docs`` is partitioned.
+    document nor a frequent text burdens one task; only rows equal in both id and text always share their pools. Each
+    pool is packed by ``balance``. Only ids are shuffled, once, and the result does not depend on the partitioning.
 
     Every row is packed, repeated ones and null ids too, and ends with ``end_id``; a null or empty text is just
     that id. Other columns are ignored, and an empty table gives no sequences.
