@@ -18,9 +18,9 @@ from trialweave.llm.suffix_trees import Paths, Tree
 
 
 def corpus(spark, records, n_partitions=5):
-    columns = {name: pa.array([row[place] for row in records], pa.string()) for place, name in enumerate(("lang", "text"))}
+    columns = [pa.array([row[place] for row in records], pa.string()) for place in (0, 1)]
     extra = {name: F.lit("extra") for name in (*CLASHING_COLUMNS, "language", "phrase", "count", "group")}
-    return spark.createDataFrame(pa.table(columns)).withColumns(extra).repartition(n_partitions)
+    return spark.createDataFrame(pa.table(columns, ["lang", "text"])).withColumns(extra).repartition(n_partitions)
 
 
 def plain_counts(records, min_count, max_words):
@@ -89,7 +89,7 @@ def test_no_group_outgrows_its_room_although_one_word_fills_a_third_of_the_corpu
     texts = [" ".join(f"the {prose(100 * row + n, 2)}" for n in range(100)) for row in range(100)]
     table = pa.table({"language": ["#"] * len(texts), "text": texts})
     plan = plan_prefix_groups(spark.createDataFrame(table), depth=5, room=1000)
-    groups, _ = plan.route(Paths.of_texts(*table.to_batches()[0].columns, depth=5))
+    groups = plan.route(Paths.of_texts(*table.to_batches()[0].columns, depth=5).prefix_hashes())
     assert len(groups) == 30_000 and np.bincount(groups).max() <= 1000 and plan.n_groups <= 50
 
 

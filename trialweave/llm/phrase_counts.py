@@ -1,13 +1,13 @@
 """Counting all frequent phrases with a suffix tree that is partitioned vertically (ERA; Mansour et al., 2011).
 
 The tree of a corpus fits no machine, but the subtree below a rare enough prefix does. So prefixes are counted, and
-one with too many suffixes is extended by a word, until none is left. The prefixes are then gathered into groups that
+one with too many leaves is extended by a word, until none is left. The prefixes are then gathered into groups that
 fit a memory budget, and each group's subtrees are built independently of all others. A phrase's count is the total
 of the leaves below its node; only the nodes above the subtrees have leaves in several groups, and are added up.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -36,6 +36,9 @@ MAX_LISTED_PREFIXES = 2**21
 # listing; such prefixes are dealt out by their hash, into groups that are filled to the third on average.
 _EXTENDED_SHARE, _LISTED_SHARE, _HASHED_FILL = 1 / 2, 1 / 16, 2 / 3
 
+# A small corpus gets groups with less room than the budget allows, so that all cores have some; but not less than this.
+_LEAST_SHARED_ROOM = 2**14
+
 # A task turns this much text into one tree before sending it on, and keeps this many prefix counts to itself.
 _BLOCK_BYTES = 2**22
 _COMBINED_COUNTS = 2**20
@@ -68,22 +71,19 @@ class PrefixPlan(NamedTuple):
             groups[listed] = self.groups[places[listed]]
         return groups
 
-    def route(self, paths: Paths) -> tuple[np.ndarray, np.ndarray]:
-        """The group of each path, and the hashes of the whole paths that no shorter prefix has placed."""
-        groups, unplaced = np.zeros(len(paths.counts), np.int32), np.arange(len(paths.counts))
-        for hashes in paths.prefix_hashes():
-            deciding = hashes[unplaced]
-            if not len(deciding):
-                break
-            groups[unplaced] = self.group_of(deciding)
-            unplaced = unplaced[groups[unplaced] == _EXTENDED]
-        return groups, deciding
+    def route(self, prefix_hashes: Iterable[np.ndarray]) -> np.ndarray:
+        """The group of each path, given the hashes of its prefixes; ``_EXTENDED`` if none of them decides it."""
+        levels = iter(prefix_hashes)
+        groups = self.group_of(next(levels))
+        while (undecided := groups == _EXTENDED).any() and (hashes := next(levels, None)) is not None:
+            groups[undecided] = self.group_of(hashes[undecided])
+        return groups
 
 
 def count_phrases(
     docs: DataFrame, min_count: int, max_words: int, memory_budget_bytes: int = MEMORY_BUDGET_BYTES
 ) -> DataFrame:
-    """Every ``phrase`` of up to ``max_words`` that occurs ``min_count`` times in a ``lang``, with ``n_words`` and ``count``.
+    """Each ``phrase`` of up to ``max_words`` that a ``lang`` has ``min_count`` times, with ``n_words`` and ``count``.
 
     Texts are lower-cased in A-Z and cut into pieces at line breaks and at ``.,;:!?``, and pieces into words at spaces
     and tabs. A phrase is consecutive words of one piece, joined by single spaces; occurrences may overlap. For each
@@ -114,34 +114,34 @@ def count_phrases(
     return frequent.select(lang.alias("lang"), "phrase", "n_words", "count")
 
 
-def plan_prefix_groups(
-    texts: DataFrame, depth: int, room: int, max_listed: int = MAX_LISTED_PREFIXES
-) -> PrefixPlan:
-    """Share out the suffixes of ``texts`` (``language``, ``text``) among groups with ``room`` for so many each.
+def plan_prefix_groups(texts: DataFrame, depth: int, room: int, max_listed: int = MAX_LISTED_PREFIXES) -> PrefixPlan:
+    """Share out the prefixes of ``texts`` (``language``, ``text``) among groups with ``room`` for so many leaves each.
 
-    A prefix of the full ``depth`` cannot be extended, but it is a single leaf however often it occurs.
+    A prefix weighs as many leaves as tasks will send for it, so a passage counts once per block of text however often
+    it occurs there. A prefix of the full ``depth`` cannot be extended, but all that is sent for it is a single leaf.
     """
-    spark = texts.sparkSession
+    spark, n_tasks = texts.sparkSession, max(n_cores(texts.sparkSession), shuffle_width(texts.sparkSession))
     extended, placed, sizes, n_light = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
     for n_words in range(1, depth + 1):
         so_far = PrefixPlan(np.unique(extended), np.full(len(extended), _EXTENDED, np.int32))
-        count = partial(_count_prefixes, once_per_worker(spark, lambda: so_far), n_words)
+        count = partial(_count_prefixes, once_per_worker(spark, lambda: so_far), depth, n_words)
         prefixes = materialize(map_tasks(texts, count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
+        total = prefixes.agg(F.sum("n")).first()[0] or 0
+        if n_words == 1:
+            room = min(room, max(total / (_HASHED_FILL * n_tasks), _LEAST_SHARED_ROOM))
         heavy = prefixes.where(F.col("n") > _LISTED_SHARE * room)
         listed = heavy.orderBy(F.desc("n"), "hash").limit(max_listed).toArrow()
         hashes, counts = listed["hash"].to_numpy().view(np.uint64), listed["n"].to_numpy()
-        n_light += (prefixes.agg(F.sum("n")).first()[0] or 0) - int(counts.sum())
+        n_light += total - int(counts.sum())
         too_large = (counts > _EXTENDED_SHARE * room) & (n_words < depth)
         extended = np.concatenate([extended, hashes[too_large]])
         placed, sizes = np.concatenate([placed, hashes[~too_large]]), np.concatenate([sizes, counts[~too_large]])
         if not too_large.any():
             break
 
-    n_hashed = max(math.ceil(n_light / (_HASHED_FILL * room)), n_cores(spark), shuffle_width(spark))
-    # A small corpus has more groups than memory requires, and the listed prefixes are then packed no tighter.
-    largest_first, fill = np.argsort(-sizes, kind="stable"), min(room, n_light / (_HASHED_FILL * n_hashed))
+    n_hashed, largest_first = max(math.ceil(n_light / (_HASHED_FILL * room)), 1), np.argsort(-sizes, kind="stable")
     groups = np.full(len(placed) + len(extended), _EXTENDED, np.int32)
-    for group, members in enumerate(bounded_slices(sizes[largest_first], fill), n_hashed):
+    for group, members in enumerate(bounded_slices(sizes[largest_first], room), n_hashed):
         groups[largest_first[members]] = group
     hashes, firsts = np.unique(np.concatenate([placed, extended]), return_index=True)
     return PrefixPlan(hashes, groups[firsts], n_hashed)
@@ -152,15 +152,19 @@ def _block_paths(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[Path
 
 
 def _count_prefixes(
-    plan: Callable[[], PrefixPlan], n_words: int, batches: Iterator[pa.RecordBatch]
+    plan: Callable[[], PrefixPlan], depth: int, n_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """How many suffixes each prefix of ``n_words`` has, of those whose shorter prefixes were all extended."""
+    """How many leaves each prefix of ``n_words`` has, of those whose shorter prefixes were all extended."""
     counted = pa.table({"hash": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-    for paths in _block_paths(batches, n_words):
+    for paths in _block_paths(batches, depth):
         if len(counted) > _COMBINED_COUNTS:
             yield from counted.to_batches()
             counted = counted[:0]
-        hashes, counts = np.unique(plan().route(paths)[1].view(np.int64), return_counts=True)
+        levels = list(paths.prefix_hashes())
+        undecided = plan().route(levels[: n_words - 1]) == _EXTENDED if n_words > 1 else slice(None)
+        prefixes, leaves = levels[n_words - 1][undecided], levels[-1][undecided]
+        order = np.argsort(leaves)
+        hashes, counts = np.unique(prefixes[order[run_starts(leaves[order])]].view(np.int64), return_counts=True)
         both = pa.concat_tables([counted, pa.table({"hash": hashes, "n": counts})])
         counted = both.group_by("hash", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
     yield from counted.to_batches()
@@ -169,7 +173,7 @@ def _count_prefixes(
 def _send_leaves(plan: Callable[[], PrefixPlan], depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for paths in _block_paths(batches, depth):
         # Only by sharing its hash with a shorter prefix can a whole path seem to be extended.
-        yield Tree(paths, np.maximum(plan().route(paths)[0], 0)).pack()
+        yield Tree(paths, np.maximum(plan().route(paths.prefix_hashes()), 0)).pack()
 
 
 def _read_counts(
