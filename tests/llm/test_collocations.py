@@ -55,7 +55,7 @@ def plain_collocations(counts, fragment_percent):
 def skewed_records():
     """Texts in which one word, one passage and one text are each very frequent, in oddly named languages."""
     draw = random.Random(7)
-    words = ["the"] * 6 + ["The", "of", "É", "é", "😀", "￿", "a\x00", "a-b", "new york", "all rights are kept by us"]
+    words = ["the"] * 6 + ["The", "of", "É", "é", "😀", "\uffff", "a\x00", "a-b", "new york", "all rights are kept by us"]
     gaps = [" "] * 12 + ["\t", "  ", ", ", ".", "\r\n", "\x0b", "?!", "\N{NO-BREAK SPACE}"]
 
     def text():

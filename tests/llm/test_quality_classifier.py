@@ -40,7 +40,7 @@ def plain_probability(network, text):
     for start in [*range(0, len(symbols) - size, size - overlap), len(symbols) - size]:
         windows = [weights.embedding[symbols[at : at + width]].ravel() for at in range(start, start + size - width + 1)]
         regions = np.split(np.array(windows), n_regions)
-        strongest = np.array([[max(window @ own for window in region) for own in weights.filters] for region in regions])
+        strongest = np.array([[max(window @ own for window in part) for own in weights.filters] for part in regions])
         summary = [*strongest.mean(axis=0), *abs(strongest[1:] - strongest[:-1]).mean(axis=0)]
         hidden = np.tanh(summary @ weights.hidden + weights.hidden_bias)
         odds.append(hidden @ weights.output + weights.output_bias[0])
@@ -108,7 +108,8 @@ def test_the_sample_takes_whole_texts_within_both_bounds_whatever_the_partitioni
 def test_odd_labels(spark):
     labels = [(9001, 0), (9002, None), (9006, 0), (9006, 1), (None, 1), (12345, 1)]
     sample = labelled_sample(documents(spark, ODD_ROWS), spark.createDataFrame(labels, LABELS), 10, 100)
-    assert sorted(zip(*sample.to_pydict().values())) == [("", 0), ("another text under that id", 1), ("one row twice", 1)]
+    expected = [("", 0), ("another text under that id", 1), ("one row twice", 1)]
+    assert sorted(zip(*sample.to_pydict().values())) == expected
 
 
 def test_empty_tables(spark):

@@ -39,7 +39,8 @@ def test_states_that_differ_only_later_stay_apart():
 
 
 def test_merged_states_hold_exactly_the_counts_of_running_the_examples_through_them():
-    examples = [made_up_key(seed, ("zq_", "zq-live-")[seed % 2], ("01", HEX)[seed % 2], seed % 9 + 8) for seed in range(400)]
+    shapes = [("zq_", "01"), ("zq-live-", HEX)]
+    examples = [made_up_key(seed, *shapes[seed % 2], seed % 9 + 8) for seed in range(400)]
     automaton, counts = infer_automaton(examples, 67), defaultdict(Counter)
 
     def steps(text):
@@ -100,7 +101,8 @@ def test_keys_of_any_length_are_found_and_no_identifier_is(spark):
 
 def test_no_format_is_dropped_without_a_word(spark):
     texts = [f"token = self.a_b_{letter}" for letter in string.ascii_lowercase] + ["secret: " + made_up_key(1)]
-    pins = spark.createDataFrame([("pin", made_up_key(seed, "", string.digits, 8)) for seed in range(40)], ["kind", "token"])
+    pins = [("pin", made_up_key(seed, "", string.digits, 8)) for seed in range(40)]
+    pins = spark.createDataFrame(pins, "kind string, token string")
     docs = documents(spark, list(enumerate(texts)))
     model = secret_scan.learn_formats(docs, pins)
     assert model.formats == [] and model.rejected == {

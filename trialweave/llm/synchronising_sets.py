@@ -148,7 +148,7 @@ def _runs_of_period(symbols: np.ndarray, period: int) -> Runs:
 
 
 def _with_smallest_periods(*found: Runs) -> Runs:
-    """Each stretch once. A multiple of a run's period gives the very same stretch, so the least one found is its own."""
+    """Each stretch once. A multiple of a run's period gives the same stretch, so the least one found is its own."""
     runs = Runs(*map(np.concatenate, zip(*found)))
     ordered = runs.take(np.lexsort((runs.periods, runs.ends, runs.starts)))
     return ordered.take(run_starts(ordered.starts, ordered.ends))

@@ -1,4 +1,4 @@
-"""A Bloom filter of bounded size over 64-bit hashes, built by Spark. It may admit a stranger, but never misses a member."""
+"""A Bloom filter of bounded size, built by Spark. It may admit a stranger, but never misses a member."""
 
 from collections.abc import Iterator
 
@@ -18,7 +18,7 @@ _N_PROBES, _BITS_PER_PROBE = 2, 5
 
 
 def build_filter(members: DataFrame, n_cells: int) -> np.ndarray:
-    """The cells of a filter of every ``hash`` in ``members``; no more than ``MAX_CELLS``, however many are asked for."""
+    """The cells of a filter of every 64-bit ``hash`` in ``members``; never more than ``MAX_CELLS``."""
     cells = np.zeros(min(max(n_cells, 1), MAX_CELLS), np.uint64)
     n_cells = len(cells)
 
