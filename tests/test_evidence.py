@@ -13,15 +13,16 @@ from trialweave.plans.records.evidence import compound_dose_ranges, compound_tri
 
 def test_each_missing_name_gets_the_first_action_that_applies(spark, tmp_path):
     compounds = [{"compound_name": "Alphavir", "pubchem": "007"}, {"compound_name": "Betamab", "pubchem": "8"}]
-    repurposed = "Brandix, Alphavirr, betamab / Alphavir/betamab, Betamap, Alphavir/Plasma, Betamab/, , Hidden, Alphavir"
+    listed = "Brandix, Alphavirr, betamab / Alphavir/betamab, Betamap, Alphavir/Plasma, Betamab/, , Hidden, Alphavir"
     trials = [
-        {"drugs": repurposed, "trial_type": "Drug Repurposing"},
+        {"drugs": listed, "trial_type": "Drug Repurposing"},
         {"drugs": "Plasma, Betamap", "trial_type": "Blood"},
         {"drugs": "Plasma, Plasma, Saline"},
     ]
-    registry = [("brandix", "7", None), ("BRANDIX", "8", 3), ("brandix", "99", 1), ("alphavirr", "5", 2), ("alphavirr", "6", 1)]
-    tables = {"compounds": compounds, "trials": trials, "name_registry": registry, "ignored_names": [(1, "Hidden", None)]}
-    data_dir = write_tables(tmp_path / "in", **tables)
+    registry = [("brandix", "7", None), ("BRANDIX", "8", 3), ("brandix", "99", 1)]
+    registry += [("alphavirr", "5", 2), ("alphavirr", "6", 1)]
+    lookups = {"name_registry": registry, "ignored_names": [(1, "Hidden", None)]}
+    data_dir = write_tables(tmp_path / "in", compounds=compounds, trials=trials, **lookups)
     expected = [
         ("Plasma", 3, 1, "ignore", "Blood"),
         ("Betamap", 2, 2, "correct", "Betamab"),
@@ -54,7 +55,8 @@ def test_evidence_comes_from_each_trials_own_latest_study(spark, tmp_path):
         ("5", MAY, study(5, Enrollment=9)),
     ]
     fetched = [(number, code, time, json.dumps(doc)) for number, (code, time, doc) in enumerate(answers)]
-    listed = [("T1", "Alphavir, alfa"), ("T1", "ALFA"), ("T2", "Alfa"), ("T3", "Alfa"), ("5", "Alfa"), ("T4", "Betamab")]
+    listed = [("T1", "Alphavir, alfa"), ("T1", "ALFA"), ("T4", "Betamab")]
+    listed += [(code, "Alfa") for code in ("T2", "T3", "5")]
     compounds = [{"compound_name": name} for name in ("Alphavir", "Betamab", "Untried")]
     data_dir = write_tables(
         tmp_path,

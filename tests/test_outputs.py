@@ -37,7 +37,8 @@ def test_a_refresh_replaces_the_published_catalog(spark, awkward_dir, tmp_path):
 def test_published_blocks_join_up_to_the_whole_cells(spark, command, awkward_dir, tmp_path):
     folders = ("--input", awkward_dir, "--output", tmp_path, "--save", tmp_path / "totals")
     assert command("run_data_update", "--links-in-blocks", *folders) == 0
-    blocks = lines_of(published(tmp_path) / "trial_links", header=["compound_name", "block", "n_mentions", "trials_html"])
+    header = ["compound_name", "block", "n_mentions", "trials_html"]
+    blocks = lines_of(published(tmp_path) / "trial_links", header=header)
     cells = defaultdict(list)
     for name, _, _, links in sorted(blocks, key=lambda line: int(line[1])):
         cells[name].append(links)
@@ -73,7 +74,7 @@ def test_pending_codes_are_written_as_listed(spark, awkward_dir, tmp_path):
 
 def test_the_stored_feed_lacks_only_its_empty_column(spark, awkward_dir, tmp_path):
     drop_empty_columns(spark, awkward_dir, tmp_path)
-    stored, feed = (spark.read.parquet(path) for path in (str(published(tmp_path) / "trials"), f"{awkward_dir}/trials.parquet"))
+    stored, feed = map(spark.read.parquet, (f"{published(tmp_path)}/trials", f"{awkward_dir}/trials.parquet"))
     assert rows(stored) == rows(feed.drop("unnamed"))
 
 

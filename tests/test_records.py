@@ -21,7 +21,7 @@ def plain_records(text):
 @pytest.mark.parametrize("split_bytes", [1, 7, 64, 10_000])
 def test_any_mix_of_quotes_and_line_breaks_is_read_as_by_the_csv_module(spark, tmp_path, split_bytes):
     draw = random.Random(split_bytes)
-    fragments = ["a", "é😀", " ", ",", ',"', '",', '"', '""', "\n", "\r\n", "\r", '\n"', "\\", "￿"]
+    fragments = ["a", "é😀", " ", ",", ',"', '",', '"', '""', "\n", "\r\n", "\r", '\n"', "\\", "\uffff"]
     texts = {f"{number}.csv": "".join(draw.choices(fragments, k=draw.randint(0, 150))) for number in range(40)}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())

@@ -16,7 +16,7 @@ from trialweave.schema import MissingColumnError
 from trialweave.serving.catalog import SORTABLE_COLUMNS, ReadingCopy, Request
 from trialweave.serving.passages import cut_passages, rank_texts
 from trialweave.serving.text_index import IndexLayout, TextIndex, write_text_index
-from trialweave.sources.sinks import publish, write_tsv
+from trialweave.sources.sinks import current_run, publish, write_tsv
 from trialweave.workspace import side_by_side
 
 PIECES = "doc long, piece long, text string"
@@ -64,7 +64,7 @@ def test_passages_do_not_depend_on_where_the_pieces_were_cut(spark):
 
 def test_texts_are_ranked_as_wholes_however_long_they_agree(spark):
     stem = "ab😀" * 9
-    texts = [*random_texts(2, 20, 6), stem, stem, stem + "a", stem + " ", stem[:-1], stem[:16], stem[:-1] + "￿"]
+    texts = [*random_texts(2, 20, 6), stem, stem, stem + "a", stem + " ", stem[:-1], stem[:16], stem[:-1] + "\uffff"]
     ranks = {text: rank for rank, text in enumerate(sorted(set(texts) - {""}), 1)}
     expected = {doc: ranks[text] for doc, text in enumerate(texts) if text}
     assert mapping(rank_texts(in_pieces(spark, texts), size=4), "doc", "rank") == expected
@@ -201,5 +201,6 @@ def test_a_copy_is_built_once_per_run_and_follows_the_next_refresh(spark, tmp_pa
     refresh.refresh_catalog_in_blocks(spark, data_dir, tmp_path / "out")
     built = ReadingCopy.of(spark, tmp_path / "out").folder
     assert shown() == bag(("Alphavir", 1, "T1")) and ReadingCopy.of(spark, tmp_path / "out").folder == built
+    pinned = current_run(spark, tmp_path / "out")
     refresh.refresh_catalog_canonical(spark, data_dir, tmp_path / "out", links_in_blocks=True)
-    assert shown() == bag(("Alphavir", 2, "T1, T2"))
+    assert shown() == bag(("Alphavir", 2, "T1, T2")) and ReadingCopy.of(spark, pinned).folder == built

@@ -52,9 +52,10 @@ def test_one_command_turns_three_folders_into_both_outputs(spark, tmp_path, monk
         ("missing", 1, "Novelin", "9,7", None, None),
         ("missing", 2, "plasma", "", None, None),
     )
-    assert [line["compound_name"] for line in records(published(tmp_path / "out") / "catalog")] == ["Alphavir", "Betamab"]
-    assert [tuple(line.values()) for line in records(published(tmp_path / "out") / "missing")] == [("Novelin", "9,7"), ("plasma", "")]
-    assert spark.read.parquet(str(published(tmp_path / "out") / "ignore_quarantine")).first().reason == "more than two fields"
+    run = published(tmp_path / "out")
+    assert [line["compound_name"] for line in records(run / "catalog")] == ["Alphavir", "Betamab"]
+    assert [tuple(line.values()) for line in records(run / "missing")] == [("Novelin", "9,7"), ("plasma", "")]
+    assert spark.read.parquet(str(run / "ignore_quarantine")).first().reason == "more than two fields"
     assert all(shown in caplog.text for shown in ("b.txt is not windows-1252", "trial_url", "Plasma|plasma", "Cell"))
 
 

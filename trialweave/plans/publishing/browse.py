@@ -1,7 +1,7 @@
 """Searching, sorting and paging a catalog that is already published, without going back to the feed.
 
-``catalog_dir`` is the output folder of any refresh, with whole or blocked links, or a catalog's tab-separated file.
-Without it a catalog is published first. The first request to a newly published catalog builds its reading copy,
+``catalog_dir`` is the output folder of any refresh, with whole or blocked links; or one of its runs; or a catalog's
+file. Without it a catalog is published first. The first request to a newly published catalog builds its reading copy,
 unless ``index_published_catalog`` has done so; see ``serving.catalog.ReadingCopy``, also for ``copy_dir``.
 """
 
@@ -128,5 +128,6 @@ def _reading_copy(
 ) -> ReadingCopy:
     if catalog_dir is None:
         catalog_dir = new_folder(spark, "output")
-        (refresh.refresh_catalog_in_blocks if links_in_blocks else refresh.refresh_catalog)(spark, data_dir, catalog_dir)
+        publish = refresh.refresh_catalog_in_blocks if links_in_blocks else refresh.refresh_catalog
+        publish(spark, data_dir, catalog_dir)
     return ReadingCopy.of(spark, catalog_dir, copy_dir)

@@ -71,17 +71,19 @@ class ReadingCopy:
         """The copy of the catalog that a refresh has published in ``catalog_dir``, with whole or blocked links.
 
         It is built from the published files alone, once per run of the refresh, and kept below ``copy_dir``, by default
-        ``catalog_dir/reading``. Runs never change, so a copy cannot go stale. ``catalog_dir`` may also be just the
-        catalog's tab-separated file or files; these may change, so their copy is built anew in the shared folder.
+        ``catalog_dir/reading``. Runs never change, so a copy cannot go stale. The folder of one run may be given
+        instead, so that a reader's pages do not shift with the next refresh. So may just a catalog's tab-separated file
+        or files; these may change, so their copy is built anew in the shared folder.
         """
-        catalog_dir = str(catalog_dir).rstrip("/")
-        catalog, links, home = catalog_dir, None, None
-        if runs := published_runs(spark, catalog_dir):
-            catalog, links = f"{runs[-1]}/catalog", f"{runs[-1]}/trial_links"
-            links = links if FileSystem(spark, links).exists(links) else None
-            home = f"{copy_dir or catalog_dir + '/reading'}/{runs[-1].rpartition('/')[2]}"
+        catalog, links, home = str(catalog_dir).rstrip("/"), None, None
+        run = [catalog, *published_runs(spark, catalog)][-1]
+        publication, _, run_name = run.rpartition("/runs/")
+        if publication and run in published_runs(spark, publication):
+            home = f"{copy_dir or publication + '/reading'}/{run_name}"
             if copies := published_runs(spark, home):
                 return cls(spark, copies[-1])
+            catalog, links = f"{run}/catalog", f"{run}/trial_links"
+            links = links if FileSystem(spark, links).exists(links) else None
         entries, blocks = _read_published(spark, catalog, links)
         n_shelves = math.ceil((blocks.agg(F.sum(F.octet_length(LINKS))).first()[0] or 1) / link_shelf_bytes)
         view = display.catalog_view(entries.withColumn(LINKS, F.lit("")), keys=(ROW_ORDER, "owner", "n_links"))
@@ -119,8 +121,10 @@ class ReadingCopy:
             matches = own if own is self.rows else self.rows.join(own, ROW_ORDER, "left_semi")
             keys = self._sort_keys(matches, request.sort_by)
             order = [F.desc("value") if request.descending else "value", ROW_ORDER]
-            whole = request.page is None
-            placed = ordering.number_rows(keys, order) if whole else ordering.sorted_page(keys, order, request.page, size)
+            if request.page is None:
+                placed = ordering.number_rows(keys, order)
+            else:
+                placed = ordering.sorted_page(keys, order, request.page, size)
             return placed.select(
                 F.lit(number).alias("request_no"),
                 "place",
@@ -133,7 +137,7 @@ class ReadingCopy:
         return materialize(materialize(reduce(DataFrame.union, answers)).join(self.rows, ROW_ORDER))
 
     def with_link_blocks(self, placed: DataFrame) -> DataFrame:
-        """Rows of ``place``, each once per ``block_no`` of its ``trials_html``; once, with nulls, if it has no links."""
+        """Rows of ``place``, each once per ``block_no`` of its ``trials_html``; with nulls if it has no links."""
         return self._attach(placed, self._blocks_of(placed))
 
     def with_link_cells(self, placed: DataFrame) -> DataFrame:
@@ -153,7 +157,8 @@ class ReadingCopy:
     def _sort_keys(self, rows: DataFrame, column: str) -> DataFrame:
         """Each ``row_ord`` with a small ``value`` that sorts as the column does."""
         if column != LINKS:
-            return rows.select(ROW_ORDER, (F.col(column) if column == "n_links" else _searchable(column)).alias("value"))
+            value = F.col(column) if column == "n_links" else _searchable(column)
+            return rows.select(ROW_ORDER, value.alias("value"))
         ranks = rank_texts(materialize(_link_texts(self._blocks_of(rows)).withColumnRenamed("owner", "doc")))
         ranked = skew_join(rows.select(ROW_ORDER, "owner"), ranks.toDF("owner", "value"), "owner", "left")
         return ranked.select(ROW_ORDER, F.zeroifnull("value").alias("value"))
@@ -183,7 +188,8 @@ def _read_published(spark: SparkSession, catalog_path: str, links_path: str | No
     require_columns(catalog, (count,), f"the published catalog {catalog_path}")
     owner, n_links = null_to_empty(F.col(key).cast("string")), F.col(count).cast("long")
     blocks = links.select(owner.alias("owner"), F.col("block").cast("long").alias("block_no"), LINKS)
-    return catalog.withColumns({"owner": F.when(n_links > 0, owner), "n_links": n_links}), materialize(blocks.fillna(""))
+    entries = catalog.withColumns({"owner": F.when(n_links > 0, owner), "n_links": n_links})
+    return entries, materialize(blocks.fillna(""))
 
 
 def _row_texts(entries: DataFrame, blocks: DataFrame) -> DataFrame:

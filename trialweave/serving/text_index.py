@@ -76,7 +76,8 @@ def write_text_index(pieces: DataFrame, folder: str, layout: IndexLayout = Index
     write_shelved(postings, shelf, ["gram"], f"{folder}/postings")
     counts = _open(spark, folder, "postings").groupBy("gram", SHELF).agg(F.count("*").alias("n_passages"))
     counts.sortWithinPartitions("gram").write.parquet(f"{folder}/grams")
-    FileSystem(spark, folder).write_text(f"{folder}/layout.json", json.dumps({**layout._asdict(), "shelves": n_shelves}))
+    settings = {**layout._asdict(), "shelves": n_shelves}
+    FileSystem(spark, folder).write_text(f"{folder}/layout.json", json.dumps(settings))
 
 
 class TextIndex:

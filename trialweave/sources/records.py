@@ -59,7 +59,7 @@ class RecordScan:
         self._split_bytes = split_bytes or min(max(self._workload.n_bytes // n_cores(spark), least), most)
 
     def records(self) -> DataFrame:
-        """Each ``record`` with its ``file_path``, its byte ``offset`` there, and whether it ``is_first`` in its file."""
+        """Each ``record`` with its ``file_path``, its byte ``offset`` and whether it ``is_first`` there."""
         size = F.when(F.col("location").rlike(_COMPRESSED), F.col("length")).otherwise(self._split_bytes)
         splits = self._files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, size)))
         splits = splits.withColumn("stop", F.least(F.col("start") + size, "length"))
@@ -75,7 +75,8 @@ class RecordScan:
     def _with_entry_states(self, splits: DataFrame) -> DataFrame:
         """Add ``inside``: whether a quoted field is open where the split's first line starts."""
         schema = splits.withColumns({"opens": F.lit(0), "keeps": F.lit(0)}).schema
-        probed = splits.repartition(self._workload.n_tasks).mapInArrow(partial(_probe, self._uri, self._pattern), schema)
+        probe = partial(_probe, self._uri, self._pattern)
+        probed = splits.repartition(self._workload.n_tasks).mapInArrow(probe, schema)
         so_far, opens, keeps = Window.partitionBy("location").orderBy("start"), F.col("opens"), F.col("keeps")
         counted = probed.withColumn("reversals", F.count_if(opens > keeps).over(so_far))
         fresh_start = F.last(F.when(opens == keeps, opens - F.col("reversals")), ignorenulls=True).over(so_far)

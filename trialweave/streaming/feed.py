@@ -90,7 +90,7 @@ def stream_missing_names(
 ) -> DataFrame:
     """Append each unknown drug name to the curator's queue when it first appears, with its best identifier.
 
-    The names that have been queued are kept in the stream's state, so none is queued twice and no batch reads ``queue``.
+    The names queued so far are kept in the stream's state, so none is queued twice and no batch reads ``queue``.
     """
     tables, store = Tables(stateful_session(spark), data_dir), TableStore(spark, output_dir)
     feed = tables.stream("trials", **source_options(files_per_batch))

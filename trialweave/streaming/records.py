@@ -47,8 +47,8 @@ def stream_match_records(
     The table ``matches`` gives each pair's ``lag_seconds``, which shows how promptly new listings are scraped.
 
     Both sides wait for ever in the state of a join between the two streams. Its key is the trial, a period as long as
-    the reach and one of some ``lanes``; so a row meets only its neighbours in time, and even one week of a busy trial is
-    shared among tasks. ``within_hours`` and ``lanes`` shape that state, and must stay the same for one ``output_dir``.
+    the reach and one of some ``lanes``; so a row meets only its neighbours in time, and a busy trial's week is shared
+    among tasks. ``within_hours`` and ``lanes`` shape that state, and must stay the same for one ``output_dir``.
     """
     tables, store = Tables(stateful_session(spark), data_dir), TableStore(spark, output_dir)
     options, reach = source_options(files_per_batch), within_hours * MICROS_PER_HOUR
@@ -62,10 +62,11 @@ def stream_match_records(
         F.pmod(F.hash("row_ord"), F.lit(lanes)).alias("lane"),
     )
     deliveries = tables.stream("study_records", **options).select(*FETCH_COLUMNS)
+    periods = F.sequence(floor_div(fetched - reach, reach + 1), floor_div(fetched, reach + 1))
     fetches = (
         first_sightings(deliveries, ["fetch_id"])
         .withColumnRenamed("trial_code", "trial_id")
-        .withColumn("period", F.explode(F.sequence(*(floor_div(time, reach + 1) for time in (fetched - reach, fetched)))))
+        .withColumn("period", F.explode(periods))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     pairs = listings.join(fetches, ["trial_id", "period", "lane"]).where((fetched - posted).between(0, reach))

@@ -26,7 +26,7 @@ def drain(stream: DataFrame, store: TableStore, changes: Callable[[DataFrame], M
     The stream's progress and state are kept inside the store's folder, so they cannot drift apart from it.
 
     A stream of a ``state.stateful_session`` must compute each batch whole and just once, also a skipped one, since that
-    is what advances its state. Its batches are therefore written first, and ``changes`` gets them in the store's session.
+    is what advances its state. So its batches are written first, and ``changes`` gets them in the store's session.
     """
     is_first = True
 
