@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trialweave.operators.partitioning import spread
 from trialweave.operators.skew import skew_join
 from trialweave.sources.filesystem import FileSystem, storage_in_task
-from trialweave.sources.landing import LandingFolder, Workload
+from trialweave.sources.landing import LandingFolder, ListedFiles, Workload
 from trialweave.workspace import materialize, new_folder
 
 # Executors then need no installed copy of this package.
@@ -45,13 +45,18 @@ class RestoredArchive(LandingFolder):
         """How the files are shared out, decided from the lengths noted while unpacking."""
         return Workload.of(self._manifest)
 
-    def unscanned_files(self) -> DataFrame:
+    @cached_property
+    def unscanned(self) -> ListedFiles:
         """The files without a byte. No other is left out of a scan, since all were given plain names."""
-        return self._manifest.where(F.col("length") == 0).select("file_path", "landed_at", F.lit(b"").alias("content"))
+        empty = self._manifest.where("length = 0").select("file_path", "landed_at", F.col("length").cast("long"))
+        return ListedFiles(empty.withColumns(dict.fromkeys(("folder", "name"), F.lit(None).cast("string"))))
+
+    def _unscanned_files(self, up_to_bytes: int | None) -> DataFrame:
+        return self.unscanned.entries.select("file_path", "landed_at", F.lit(b"").alias("content"))
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         by_name = rows.withColumn("file_name", F.substring_index("file_path", "/", -1)).drop("file_path", "landed_at")
-        return skew_join(by_name, self._manifest, "file_name", "left").select(*rows.columns)
+        return skew_join(by_name, self._manifest.drop("length"), "file_name", "left").select(*rows.columns)
 
 
 def landing_time(archive: DataFrame) -> Column:

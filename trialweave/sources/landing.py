@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.operators.partitioning import before_fan_out, n_cores
+from trialweave.sources.entries import read_splits, read_whole
 from trialweave.sources.filesystem import FileSystem, storage_in_task
+from trialweave.workspace import materialize
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +34,7 @@ _OPEN_COST_BYTES = 64 * 2**10
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_SCHEMA = "file_path string, length long, location string"
-_UNSCANNED_SCHEMA = "file_path string, landed_at long, content binary"
+_UNSCANNED_SCHEMA = "file_path string, landed_at long, length long"
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,27 @@ class Workload:
         return cls(n_tasks, share if largest > share else None, total, largest)
 
 
+class ListedFiles:
+    """Just the files that a stored table of ``entries`` names, read like those of a ``LandingFolder``."""
+
+    def __init__(self, entries: DataFrame):
+        self.entries = entries
+
+    @cached_property
+    def workload(self) -> Workload:
+        """How the files are shared out, decided without reading any."""
+        return Workload.of(self.entries)
+
+    def files(self, up_to_bytes: int | None = None) -> DataFrame:
+        """The files, each read whole, leaving out those that ``split_lines`` gives for the same size."""
+        fitting = self.entries if up_to_bytes is None else self.entries.where(F.col("length") <= up_to_bytes)
+        return read_whole(fitting.repartition(self.workload.n_tasks))
+
+    def split_lines(self, above_bytes: int) -> DataFrame:
+        """Large files read in splits, with the columns of ``LandingFolder.split_lines``."""
+        return read_splits(self.entries.where(F.col("length") > above_bytes), above_bytes, self.workload.n_tasks)
+
+
 class LandingFolder:
     """The files at any depth of a folder. They must appear whole, for instance by a rename.
 
@@ -68,12 +91,13 @@ class LandingFolder:
     @cached_property
     def workload(self) -> Workload:
         """How the files are shared out, decided without reading any."""
-        return Workload.of(self._scan.select("length").coalesce(n_cores(self.spark)))
+        scanned = self._scan.select("length").coalesce(n_cores(self.spark))
+        return Workload.of(scanned.union(self.unscanned.entries.select("length")))
 
     def files(self, up_to_bytes: int | None = None) -> DataFrame:
         """The files, each read whole, leaving out those that ``split_lines`` gives for the same size."""
         scan = self._scan if up_to_bytes is None else self._scan.where(F.col("_metadata.file_size") <= up_to_bytes)
-        return self._whole(scan).unionByName(self.unscanned_files())
+        return self._whole(scan).unionByName(self._unscanned_files(up_to_bytes))
 
     def listing(self) -> DataFrame:
         """Every file's ``file_path``, its ``length`` and the ``location`` at which a task can open it.
@@ -84,13 +108,15 @@ class LandingFolder:
             raise FileNotFoundError(f"{self.path} does not exist")
         return self._folders().mapInArrow(partial(_list_files, self._uri), _LISTING_SCHEMA)
 
-    def unscanned_files(self) -> DataFrame:
+    @cached_property
+    def unscanned(self) -> ListedFiles:
         """The files that Spark leaves out of every scan: empty ones, and those named or filed under ``_x`` or ``.x``.
 
-        Executors list the subfolders side by side and read these files whole. An empty one has no landing time.
+        Executors list the subfolders side by side. An empty file has no landing time.
         """
-        found = self._folders().mapInArrow(partial(_read_unscanned, self._uri), _UNSCANNED_SCHEMA)
-        return found.withColumn("landed_at", F.timestamp_millis("landed_at"))
+        found = self._folders().mapInArrow(partial(_list_unscanned, self._uri), _UNSCANNED_SCHEMA)
+        dated = found.withColumn("landed_at", F.timestamp_millis("landed_at"))
+        return ListedFiles(materialize(dated.withColumns({"folder": F.lit(self._uri), "name": F.col("file_path")})))
 
     def split_lines(self, above_bytes: int) -> DataFrame:
         """Large files read in splits: a line per ``content``, its ``split``, and a ``serial`` that counts up in it.
@@ -106,12 +132,18 @@ class LandingFolder:
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
         )
-        return self._labelled(lines)
+        return self._labelled(lines).unionByName(self.unscanned.split_lines(above_bytes))
 
     def stream(self, **options: str | int) -> DataFrame:
-        """All but the ``unscanned_files`` as they land, each read whole, with the file source's ``options``."""
+        """The entries of all but the ``unscanned`` files as they land, with the file source's ``options``.
+
+        No file is opened; ``ListedFiles`` reads those of a batch.
+        """
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return self._whole(reader.options(recursiveFileLookup=True, **options).load(self.path))
+        landing = reader.options(recursiveFileLookup=True, **options).load(self.path)
+        folder = F.regexp_extract("_metadata.file_path", self._folder_pattern, 0).alias("folder")
+        entries = landing.select(*self._identity(), "length", folder).withColumn("name", F.col("file_path"))
+        return self._labelled(entries.coalesce(n_cores(self.spark)))
 
     @cached_property
     def _scan(self) -> DataFrame:
@@ -121,13 +153,21 @@ class LandingFolder:
     def _uri(self) -> str:
         return FileSystem(self.spark, self.path).uri(self.path)
 
+    @cached_property
+    def _folder_pattern(self) -> str:
+        """Matches as many leading parts of a file's URI as the folder's has."""
+        depth = len(re.findall("/+", self._uri + "/"))
+        return rf"\A(?:[^/]*/+){{{depth}}}"
+
+    def _unscanned_files(self, up_to_bytes: int | None) -> DataFrame:
+        return self.unscanned.files(up_to_bytes)
+
     def _folders(self) -> DataFrame:
         listed = self.spark.range(1, numPartitions=1).mapInArrow(partial(_list_folders, self._uri), "folder string")
         return before_fan_out(listed)
 
     def _identity(self) -> list[Column]:
-        depth = len(re.findall("/+", self._uri + "/"))
-        inner = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/+){{{depth}}}", "")
+        inner = F.regexp_replace("_metadata.file_path", self._folder_pattern, "")
         file_path = F.url_decode(F.replace(inner, F.lit("+"), F.lit("%2B"))).alias("file_path")
         return [file_path, F.col("_metadata.file_modification_time").alias("landed_at")]
 
@@ -165,10 +205,11 @@ def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield from pa.Table.from_pylist(files).to_batches()
 
 
-def _read_unscanned(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, _ = storage_in_task(uri)
-    for path, entry in _delivered(uri, batches):
-        if entry.size == 0 or re.search(r"(?:\A|/)[_.]", path):
-            landed_at = pa.array([entry.mtime_ns // 10**6 if entry.size else None], pa.int64())
-            with storage.open_input_file(entry.path) as file:
-                yield pa.record_batch({"file_path": [path], "landed_at": landed_at, "content": [file.read()]})
+def _list_unscanned(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = [
+        {"file_path": path, "landed_at": own.mtime_ns // 10**6 if own.size else None, "length": own.size}
+        for path, own in _delivered(uri, batches)
+        if own.size == 0 or re.search(r"(?:\A|/)[_.]", path)
+    ]
+    fields = pa.schema({"file_path": pa.string(), "landed_at": pa.int64(), "length": pa.int64()})
+    yield from pa.Table.from_pylist(files, fields).to_batches()

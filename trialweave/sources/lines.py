@@ -11,11 +11,11 @@ from trialweave.functions.text import quoted
 from trialweave.operators.partitioning import before_fan_out, spread
 from trialweave.operators.skew import SkewedTable
 from trialweave.sources.archive import landing_time
-from trialweave.sources.landing import LandingFolder, Workload
+from trialweave.sources.landing import LandingFolder, ListedFiles, Workload
 from trialweave.workspace import materialize
 
-# An archive table or a folder.
-Files = DataFrame | LandingFolder
+# An archive table, a folder or some of a folder's files.
+Files = DataFrame | LandingFolder | ListedFiles
 
 LINE_ORDER = ("landed_at", "file_path", "line_no")
 
@@ -51,12 +51,12 @@ class Layout:
 
 def whole_files(files: Files) -> DataFrame:
     """One row per file: ``file_path`` and ``content``."""
-    return files.files() if isinstance(files, LandingFolder) else files
+    return files if isinstance(files, DataFrame) else files.files()
 
 
 def describe_files(files: Files, layout: Layout) -> DataFrame:
     """One row per file: ``file_path`` and the layout's facts."""
-    fitting, outsized = _split_outsized(files, layout) if isinstance(files, LandingFolder) else (files, None)
+    fitting, outsized = (files, None) if isinstance(files, DataFrame) else _split_outsized(files, layout)
     facts = _describe_whole(fitting, layout).drop("landed_at", "lines")
     return facts if outsized is None else facts.unionByName(_describe_split(outsized, layout))
 
@@ -118,7 +118,7 @@ def rejection(absent: Column) -> Column:
 
 def _split_outsized(files: Files, layout: Layout) -> tuple[DataFrame, DataFrame | None]:
     """The files that fit a task, and the numbered lines of the others; None if there are no others."""
-    if isinstance(files, LandingFolder):
+    if not isinstance(files, DataFrame):
         limit = files.workload.outsized_above
         return files.files(limit), None if limit is None else _number_splits(files.split_lines(limit), layout)
     length = F.octet_length("content")

@@ -13,6 +13,7 @@ from trialweave.operators.skew import skew_join
 from trialweave.plans.intake.deliveries import landed_files, log_fallbacks
 from trialweave.schema import FEED_COLUMNS
 from trialweave.sources.feed import file_ledger, parse_feed
+from trialweave.sources.landing import ListedFiles
 from trialweave.sources.lines import accepted, quarantined
 from trialweave.sources.store import TableStore
 from trialweave.sources.tables import Tables
@@ -33,19 +34,20 @@ def stream_feed_files(
     """Ingest each feed download once as it lands, and return the ledger of what every file gave.
 
     Rows are appended to ``trials`` and bad lines to ``quarantine``. Without ``landing_dir`` the data folder's
-    archive is replayed.
+    archive is replayed. Only the files' names pass through the stream and its state: a file is opened once it is known
+    to be new, and an outsized one is read by many tasks.
     """
     session, store = stateful_session(spark), TableStore(spark, output_dir)
     folder = landed_files(Tables(session, data_dir), "feed", landing_dir)
 
-    def ingest(files: DataFrame) -> dict[str, DataFrame]:
-        parsed = materialize(parse_feed(files))
+    def ingest(entries: DataFrame) -> dict[str, DataFrame]:
+        parsed = materialize(parse_feed(ListedFiles(entries)))
         log_fallbacks(parsed)
         rows = accepted(parsed, "file_path", "line_no", *FEED_COLUMNS)
         return {"trials": rows, "quarantine": quarantined(parsed), "files": file_ledger(parsed)}
 
     # The file source passes over the unscanned files, so they reach the stream as rows of a table.
-    unscanned, inbox = folder.unscanned_files(), f"{store.folder}/unscanned"
+    unscanned, inbox = folder.unscanned.entries, f"{store.folder}/unscanned"
     unscanned.write.mode("append").parquet(inbox)
     others = session.readStream.schema(unscanned.schema).options(**source_options(None)).parquet(inbox)
     # These come again with every call, as does a replayed archive; only the state knows which paths are old.
