@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, made_up_words, prose, words_of
 from tests.support import bag, rows, settings
+from trialweave.llm import lsh_forest
 from trialweave.llm.lsh_forest import Forest
 from trialweave.llm.near_duplicates import drop_near_duplicates, similarity_classes
-from trialweave.llm.shingles import minhash_labels
+from trialweave.llm.shingles import consensus_similarity, minhash_labels
 
 
 def shingles(text):
@@ -64,6 +65,26 @@ def test_dropping_a_crowd_of_near_copies_does_not_compare_all_its_pairs(spark, c
     assert n_links_checked < 100_000
 
 
+def test_the_links_of_a_crowd_are_counted_without_visiting_its_pairs(spark, monkeypatch):
+    # Each text has a word of its own in one place: all are linked, yet few lie within half the distance of another.
+    words, place = F.lit(made_up_words(1, 120)), F.col("id") % 120
+    own = F.transform(words, lambda word, index: F.when(index == place, F.col("id").cast("string")).otherwise(word))
+    crowd = spark.range(50_000).select(F.col("id").alias("doc_id"), F.array_join(own, " ").alias("text"))
+    tiles, laid_out = lsh_forest._tiles, []
+    monkeypatch.setattr(lsh_forest, "_tiles", lambda *arguments: laid_out.append(tiles(*arguments)) or laid_out[-1])
+    classes = similarity_classes(crowd).groupBy("class_id", "class_size", "n_links").count()
+    assert rows(classes) == bag((0, 50_000, 49_999, 50_000))
+    assert laid_out and all(members.isEmpty() for members in laid_out)
+
+
+def test_a_centre_is_the_shingles_that_most_voters_have():
+    texts = [edited("crowd", 40, seed, seed % 4) for seed in range(12)] + ["a b"]
+    sets = list(map(shingles, texts))
+    centre = {shingle for shingle, n_votes in Counter(one for own in sets[:5] for one in own).items() if n_votes > 2}
+    found = consensus_similarity(pa.array(texts), 5, np.arange(len(texts)) < 5)
+    assert found.tolist() == [len(own & centre) / len(own | centre) for own in sets]
+
+
 def test_many_pairs_at_the_threshold_shorten_the_prefix_until_recall_is_reached(spark, caplog):
     # 40 of 50 shingles are exactly 0.8, and 39 of 50 are too few.
     records = [(2 * pair + long, prose(pair, 54 if long else 44 - pair % 2)) for pair in range(600) for long in (0, 1)]

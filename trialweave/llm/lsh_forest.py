@@ -7,6 +7,9 @@ deepest nodes and shortens the prefix until the target recall is reached, checki
 Pairs never become rows. The texts below a node are compared as matrices, in tiles of bounded size, and a tile
 reports only each text's number of links and one text that it is connected to. A pair belongs to the first tree in
 which it meets, so it is counted once, and a text is sent only to the tiles in which it has such a pair.
+
+The pairs in a crowd of near copies are not even visited. Jaccard distance is a metric, so all texts that lie within
+half the allowed distance of one set of shingles are linked to each other: they form a core, whose links are a sum.
 """
 
 import logging
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialweave.llm.batches import Columns, map_tasks, whole_groups
-from trialweave.llm.shingles import LABEL_SYMBOLS, SYMBOL_BITS, jaccard_matrix
+from trialweave.llm.shingles import LABEL_SYMBOLS, SYMBOL_BITS, consensus_similarity, jaccard_matrix
 from trialweave.operators.graph import connected_components, local_roots
 from trialweave.operators.partitioning import n_cores, shuffle_width
 from trialweave.operators.skew import skew_join
@@ -35,6 +38,12 @@ _LINK_SCHEMA = "text_id long, connected_to long, n_linked_rows long, n_linked_te
 # Prefixes are shortened by at most this many symbols past the depth at which the target recall is assured.
 _SPARE_LEVELS = 2
 
+# A crowd's centre is the shingles that most of this many of its texts have. The choice changes work, never a link.
+_VOTERS = 7
+
+# Keeps rounding from admitting a text that lies just outside a core.
+_ROUNDING = 1e-9
+
 
 class Forest(NamedTuple):
     """What counts as similar, and how hard to look.
@@ -74,30 +83,41 @@ def link_texts(
     After each depth, the links that a longer prefix would have missed are counted. While they are a greater share
     than the target recall may lose, the corpus has many pairs near the threshold and the prefix is shortened again.
 
-    Counting the links in a crowd of near copies takes work in the square of its size, though spread over tasks.
-    Without ``count_links`` the same texts are connected but the counts mean nothing: a crowded node's texts are first
-    compared with just one of them, and pairs that this has connected are then passed over.
+    A crowd's core is found by comparing each of its texts with the centre, once. Only the pairs with a text outside
+    the core are then checked one by one, in tiles. Without ``count_links`` the same texts are connected but the counts
+    mean nothing: a crowded node's texts are first compared with just one of them, and pairs that this has connected
+    are then passed over.
     """
     depths = forest.depths()
     tries = _sorted_tries(texts, depths[-1])
 
+    def leaves_at(depth: int) -> DataFrame:
+        prefix = F.shiftright("label", _bits_after(depth)).alias("prefix")
+        return tries.where(F.col("shared") >= depth).select("tree", prefix, "text_id", "n_words")
+
+    cores = _cores(leaves_at(depths[0]), texts, with_text, forest) if count_links else None
+    if cores is None:
+        found, described = [], texts.withColumn("core", F.col("text_id"))
+    else:
+        found, in_cores = [cores], cores.select("text_id", F.col("connected_to").alias("root"))
+        described = texts.join(in_cores, "text_id", "left").withColumn("core", F.coalesce("root", "text_id"))
+
     def compare(leaves: DataFrame, search: _Search) -> DataFrame:
-        tiles = _tiles(leaves, texts, forest)
+        tiles = _tiles(leaves, described, forest)
         needed = _by_tile(tiles).mapInArrow(partial(_with_candidates, search), tiles.schema.toNullable())
         return materialize(map_tasks(_by_tile(with_text(materialize(needed))), partial(_verify, search), _LINK_SCHEMA))
 
-    found = []
     for depth in depths:
         search = _Search(forest, depth, takes_deeper=depth == depths[0])
-        prefix = F.shiftright("label", _bits_after(depth)).alias("prefix")
-        leaves = tries.where(F.col("shared") >= depth).select("tree", prefix, "text_id", "n_words")
-        level = []
-        if count_links or (crowds := _crowded_nodes(leaves, forest)).isEmpty():
+        leaves, level = leaves_at(depth), []
+        if cores is not None:
+            leaves = _settle_largest_class(leaves, in_cores)
+        elif count_links or (crowds := _crowded_nodes(leaves, forest)).isEmpty():
             leaves = leaves.withColumn("settled", F.lit(False))
         else:
             around_pivots = skew_join(leaves, crowds, _NODE).withColumn("settled", F.col("text_id") != F.col("pivot"))
             level.append(compare(around_pivots, search))
-            leaves = _settle_largest_class(leaves, reduce(DataFrame.union, found + level))
+            leaves = _settle_largest_class(leaves, linked_components(reduce(DataFrame.union, found + level)))
         level.append(compare(leaves, search))
         found += level
         n_links, n_marginal = _count_links(found, "n_linked_texts"), _count_links(level, "n_marginal")
@@ -129,6 +149,7 @@ class _Tile(NamedTuple):
     rows: slice
     tree: int
     labels: np.ndarray
+    cores: np.ndarray
     left: slice
     right: slice
 
@@ -139,7 +160,7 @@ class _Tile(NamedTuple):
 
     def candidates(self, search: _Search) -> np.ndarray:
         """The pairs that this tile, and no other, has to check."""
-        new = ~self.meet(search.depth, self.tree)
+        new = (self.cores[self.left, None] != self.cores[None, self.right]) & ~self.meet(search.depth, self.tree)
         if not search.takes_deeper:
             new &= ~self.meet(search.depth + 1)
         return np.triu(new, 1) if self.left == self.right and new.any() else new
@@ -197,9 +218,54 @@ def _crowded_nodes(leaves: DataFrame, forest: Forest) -> DataFrame:
     return materialize(nodes.where("n > 1").drop("n"))
 
 
-def _settle_largest_class(leaves: DataFrame, links: DataFrame) -> DataFrame:
-    """Mark as ``settled``, in each node, the largest set of its texts that ``links`` connect already."""
-    rooted = materialize(leaves.join(linked_components(links), "text_id", "left"))
+def _cores(
+    leaves: DataFrame, texts: DataFrame, with_text: Callable[[DataFrame], DataFrame], forest: Forest
+) -> DataFrame | None:
+    """A row of links for each text in a core, ``connected_to`` the least id there; None if there is no core.
+
+    A text belongs to the crowd of the least pivot that it meets, so cores never overlap. Each block of a crowd is
+    sent the same few voters, and so finds the same centre.
+    """
+    crowded = _crowded_nodes(leaves, forest)
+    if crowded.isEmpty():
+        return None
+    met = skew_join(leaves, crowded, _NODE)
+    members = materialize(met.groupBy("text_id", "n_words").agg(F.min("pivot").alias("pivot")))
+    voters = F.array(*(F.min_by("text_id", F.xxhash64("text_id", F.lit(seat))) for seat in range(_VOTERS)))
+    sized = members.groupBy("pivot").agg(_n_blocks(F.lit(True), forest).alias("n_blocks"), voters.alias("voters"))
+    crowds = materialize(sized)
+    own_block = F.pmod(F.xxhash64("text_id"), "n_blocks").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    measured = skew_join(members, crowds.drop("voters"), "pivot").select("pivot", own_block, "text_id")
+    voting = crowds.select("pivot", every_block, F.explode(F.array_distinct("voters")).alias("text_id"))
+    wanted = materialize(measured.withColumn("votes", F.lit(False)).union(voting.withColumn("votes", F.lit(True))))
+    blocks = _gathered(with_text(wanted), ["pivot", "block"])
+    inside = map_tasks(blocks, partial(_near_centre, forest), "text_id long, pivot long")
+    inside = materialize(inside.join(texts.select("text_id", "n_copies"), "text_id"))
+    totals = F.min("text_id").alias("least"), F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_texts")
+    links = skew_join(inside, inside.groupBy("pivot").agg(*totals).where("n_texts > 1"), "pivot").select(
+        "text_id",
+        F.col("least").alias("connected_to"),
+        (F.col("n_rows") - F.col("n_copies")).alias("n_linked_rows"),
+        (F.col("n_texts") - 1).alias("n_linked_texts"),
+        F.lit(0).cast("long").alias("n_marginal"),
+    )
+    return None if (links := materialize(links)).isEmpty() else links
+
+
+def _near_centre(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch, groups in whole_groups(batches, ["pivot", "block"]):
+        for rows in groups:
+            block = batch[rows]
+            votes = block["votes"].to_numpy(zero_copy_only=False)
+            similarity = consensus_similarity(block["text"], forest.shingle_words, votes)
+            is_inside = ~votes & (similarity > (1 + forest.threshold) / 2 + _ROUNDING)
+            yield {name: block[name].filter(is_inside) for name in ("text_id", "pivot")}
+
+
+def _settle_largest_class(leaves: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark as ``settled``, in each node, the largest set of its texts that share a ``root`` in ``roots``."""
+    rooted = materialize(leaves.join(roots, "text_id", "left"))
     sizes = rooted.dropna(subset="root").groupBy(*_NODE, "root").count()
     largest = sizes.groupBy(_NODE).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     settled = F.coalesce(F.col("root") == F.col("largest"), F.lit(False))
@@ -219,30 +285,34 @@ def _tiles(leaves: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     )
     members = skew_join(leaves.select(*_NODE, "text_id", settled), nodes.where("n > 1 AND n_open > 0"), _NODE)
     draw = F.xxhash64("text_id")
-    blocked = members.join(texts.select("text_id", "n_copies", "labels"), "text_id").select(
+    blocked = members.join(texts.select("text_id", "core", "n_copies", "labels"), "text_id").select(
         "*",
         F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)).alias("block"),
         F.explode(F.sequence(F.lit(0), n_open + F.when(settled, 0).otherwise(n_settled) - 1)).alias("other"),
     )
     ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return blocked.select("tree", "prefix", *ends, "block", "text_id", "n_copies", "labels")
+    return blocked.select("tree", "prefix", *ends, "block", "text_id", "core", "n_copies", "labels")
+
+
+def _gathered(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
+    """Bring the rows with equal ``keys`` together, in more tasks than their bytes alone would get."""
+    spark = rows.sparkSession
+    return rows.repartition(max(n_cores(spark), shuffle_width(spark)), *keys).sortWithinPartitions(*keys, *order)
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
-    """Bring each tile's rows together, in more tasks than their bytes alone would get."""
-    spark = members.sparkSession
-    return members.repartition(max(n_cores(spark), shuffle_width(spark)), *_TILE).sortWithinPartitions(*_TILE, "block")
+    return _gathered(members, _TILE, "block")
 
 
 def _tiles_of(batch: pa.RecordBatch, groups: list[slice]) -> Iterator[_Tile]:
     labels = batch["labels"].flatten().to_numpy().reshape(batch.num_rows, -1)
-    tree, low, high, block = (batch[name].to_numpy() for name in ("tree", "low", "high", "block"))
+    tree, low, high, block, cores = (batch[name].to_numpy() for name in ("tree", "low", "high", "block", "core"))
     for rows in groups:
         left = right = slice(None)
         if low[rows.start] != high[rows.start]:
             n_left = np.searchsorted(block[rows], high[rows.start])
             left, right = slice(n_left), slice(n_left, None)
-        yield _Tile(rows, tree[rows.start], labels[rows], left, right)
+        yield _Tile(rows, tree[rows.start], labels[rows], cores[rows], left, right)
 
 
 def _with_candidates(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

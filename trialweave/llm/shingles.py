@@ -46,11 +46,7 @@ def minhash_labels(shingle_words: int, n_labels: int, texts: pa.Array) -> Column
 
 def jaccard_matrix(texts: pa.Array, shingle_words: int, left: slice, right: slice) -> np.ndarray:
     """The similarity of each of the ``left`` texts to each of the ``right``, from their words rather than hashes."""
-    words = Words(texts)
-    starts = words.window_starts(shingle_words, keep_short=True)
-    ids = number_tuples(words.window_columns(words.numbered()[0] + 1, starts, shingle_words))
-    memberships = pc.unique(ids.astype(np.int64) * len(texts) + words.owner[starts]).to_numpy()
-    shingle, owner = np.divmod(np.sort(memberships), len(texts))
+    shingle, owner = _memberships(texts, shingle_words)
     sizes = np.bincount(owner, minlength=len(texts))
     # A shingle that only one text has adds to no overlap.
     is_shared = np.bincount(shingle) > 1
@@ -63,3 +59,20 @@ def jaccard_matrix(texts: pa.Array, shingle_words: int, left: slice, right: slic
         matrix[owner[cells], column[cells] - first] = 1
         common += matrix[left] @ matrix[right].T
     return common / (sizes[left, None] + sizes[None, right] - common)
+
+
+def consensus_similarity(texts: pa.Array, shingle_words: int, votes: np.ndarray) -> np.ndarray:
+    """Each text's exact similarity to the set of the shingles that most of the texts marked by ``votes`` have."""
+    shingle, owner = _memberships(texts, shingle_words)
+    agreed = 2 * np.bincount(shingle, votes[owner]) > votes.sum()
+    common = np.bincount(owner, agreed[shingle], len(texts))
+    return common / (np.bincount(owner, minlength=len(texts)) + agreed.sum() - common)
+
+
+def _memberships(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every distinct pair of a shingle's number and a text that has it, in order of shingle."""
+    words = Words(texts)
+    starts = words.window_starts(shingle_words, keep_short=True)
+    ids = number_tuples(words.window_columns(words.numbered()[0] + 1, starts, shingle_words))
+    memberships = pc.unique(ids.astype(np.int64) * len(texts) + words.owner[starts]).to_numpy()
+    return np.divmod(np.sort(memberships), len(texts))
