@@ -167,3 +167,13 @@ def test_odd_rows_are_each_packed(spark, records):
     pieces = packing.sequence_pieces(packing.pack_sequences(documents(spark, records), tokenizer_file(WORD_BPE), 2))
     expected = Counter((doc_id, *expected_ids(WORD_BPE, text)) for doc_id, text in records)
     assert Counter((piece.doc_id, *unpack_ids(piece.token_ids)) for piece in pieces.collect()) == expected
+
+
+def test_the_repeats_of_one_row_are_dealt_over_all_pools(spark):
+    docs = documents(spark, [(None, prose("repeated", 40))] * 3000)
+    packed = packing.pack_sequences(docs, tokenizer_file(WORD_BPE), 2, pool_bytes=30_000)
+    pieces, per_pool = packing.sequence_pieces(packed).drop("token_ids").collect(), Counter()
+    for piece in pieces:
+        per_pool[piece.sequence_id >> 32] += piece.length
+    assert per_pool.total() == 3000 * pieces[0].doc_tokens
+    assert len(per_pool) > 25 and max(per_pool.values()) < 2 * per_pool.total() / len(per_pool)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trialweave.llm.batches import Columns, cut_bytes, flat_bytes, map_tasks, map_texts, ranges, whole_groups
 from trialweave.llm.tokenizing import ENCODING_BATCH_BYTES, ID_DTYPE, Encoder, shared_encoder
+from trialweave.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
 MODEL_WIDTH = 2048
@@ -53,18 +54,24 @@ def pack_sequences(
     the sum of their ``attention_cost``. ``sequence_id`` is unique but has gaps.
 
     Documents are cut into chunks of at most one sequence, which a hash deals into pools, so that neither a long
-    document nor a frequent text burdens one task; only rows equal in both id and text always share their pools. Each
-    pool is packed by ``balance``. Only ids are shuffled, once, and the result does not depend on the partitioning.
+    document nor a frequent text burdens one task. Each pool is packed by ``balance``, and only ids are shuffled, once.
+    The arrangement does not depend on the partitioning, unless the repeats of one row would fill a pool by themselves:
+    chunks are then numbered, stored and dealt by number.
 
     Every row is packed, repeated ones and null ids too, and ends with ``end_id``; a null or empty text is just
     that id. Other columns are ignored, and an empty table gives no sequences.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0]
-    n_pools = max(math.ceil((n_bytes or 0) / pool_bytes), 1)
+    n_bytes, repeated_bytes = _measure(texts)
+    n_pools = max(math.ceil(n_bytes / pool_bytes), 1)
     cut = partial(_chunks, shared_encoder(docs.sparkSession, tokenizer_path, end_id), sequence_tokens)
     chunks = map_texts(texts, cut, _CHUNK_SCHEMA, ENCODING_BATCH_BYTES)
-    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools)))
+    if repeated_bytes > pool_bytes:
+        # A repeated task might number its rows in another order, so the numbers are stored before they are used.
+        drawn = materialize(chunks.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    else:
+        drawn = chunks.withColumn("draw", F.xxhash64("doc_id", "start", "ids"))
+    pooled = drawn.withColumn("pool", F.pmod("draw", F.lit(n_pools))).drop("draw")
     pools = pooled.repartition("pool").sortWithinPartitions("pool", *chunks.columns)
     return map_tasks(pools, partial(_pack_pools, sequence_tokens, model_width, end_id), _SEQUENCE_SCHEMA)
 
@@ -115,6 +122,13 @@ def balance(lengths: Sequence[int], capacity: int, cost: Callable[[int], float])
     return sequences
 
 
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of any one row take."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    rows = texts.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(size).alias("total"), F.max(size).alias("once"))
+    return tuple(rows.agg(F.sum("total"), F.max(F.col("total") - F.col("once"))).fillna(0).first())
+
+
 def _chunks(encoder: Callable[[], Encoder], capacity: int, batch: pa.RecordBatch) -> Columns:
     ids, bounds = encoder().encode(batch["text"])
     doc_tokens = np.diff(bounds)
