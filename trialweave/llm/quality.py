@@ -72,11 +72,12 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame, max_examples:
     """
     verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg((F.max("quality") == 0).alias("is_bad"))
     features = _features()
-    examples = statistics.where(~_breaks_limits()).join(verdicts, "doc_id").select(
+    labelled = statistics.where(~_breaks_limits()).join(verdicts, "doc_id").select(
         (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("draw"),
         "is_bad",
         *(value.alias(name) for name, value in features.items()),
     )
+    examples = materialize(labelled)
     # Thinning first keeps every task from sending its own ``max_examples`` rows to the final cut.
     thinned = examples.where(F.col("draw") <= 2 * max_examples / max(examples.count(), 1))
     sample = thinned.orderBy(*examples.columns).limit(max_examples).toArrow()
