@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import bag, rows, settings
 from tests.test_sources import land
+from trialweave.plans.intake.checks import check_feed_encoding
 from trialweave.schema import FEED_COLUMNS
 from trialweave.sources.entries import read_splits, read_whole
 from trialweave.sources.feed import file_ledger, parse_feed
@@ -40,6 +41,17 @@ def test_an_outsized_hidden_file_is_read_by_many_tasks(spark, tmp_path):
     assert rows(scan_clean_lines(folder).groupBy(is_placed).count()) == bag((True, 500_001))
 
 
+def test_the_encoding_of_outsized_files_is_told_from_their_pieces(spark, tmp_path, empty_dir, monkeypatch):
+    # These corrupt files are made up for the test.
+    draw, parts = random.Random(0), [b"a", b"\r", b"\n", b"\r\n", "é".encode(), "😀".encode(), b"\xc3", b"\x81"]
+    contents = [b"".join(draw.choices(parts, [30] * 6 + [1, 1], k=draw.randrange(150))) for _ in range(40)]
+    landing = land(tmp_path, [("_" * (index % 2) + str(index), awkward.MAY, own) for index, own in enumerate(contents)])
+    whole = rows(check_feed_encoding(spark, empty_dir, landing))
+    monkeypatch.setattr("trialweave.sources.landing.WHOLE_FILE_BYTES", (20, 20))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "20"}):
+        assert rows(check_feed_encoding(spark, empty_dir, landing)) == whole
+
+
 def test_a_stream_takes_files_that_are_too_large_for_one_value(spark, tmp_path, empty_dir, monkeypatch):
     hidden = [(f"_again/{index}", *rest) for index, (_, *rest) in enumerate(awkward.FEED_FILES)]
     landing = land(tmp_path / "in box+", [*awkward.FEED_FILES, *hidden])

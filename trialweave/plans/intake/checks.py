@@ -12,7 +12,6 @@ from trialweave.operators import audit
 from trialweave.plans.intake.deliveries import delivered_files
 from trialweave.schema import FEED_HEADERS, REQUIRED_FEED_HEADERS, REQUIRED_SHEET_HEADERS, SHEET_HEADERS
 from trialweave.sources import feed
-from trialweave.sources.lines import whole_files
 from trialweave.sources.sheets import sheet_headers
 from trialweave.sources.tables import Tables
 
@@ -22,22 +21,23 @@ def check_feed_encoding(spark: SparkSession, data_dir: str, landing_dir: str | N
 
     Returns a row per file with its size, its non-ASCII bytes and its carriage returns outside line ends.
     ``read_as`` is the encoding that a load would use, so a file with non-ASCII bytes that is ``valid_utf8`` will be
-    garbled.
+    garbled. An outsized file of a landing folder is checked by many tasks.
     """
-    text, valid = F.col("text"), F.col("valid_utf8")
-    files = whole_files(delivered_files(Tables(spark, data_dir), "feed", landing_dir)).withColumns(
-        {"text": encoding.to_byte_text("content"), "valid_utf8": F.is_valid_utf8(F.col("content").cast("string"))}
-    )
-    return files.select(
-        "file_path",
-        F.octet_length("content").cast("long").alias("n_bytes"),
-        # Spark holds text as UTF-8, in which just the characters above 0x7F take a second byte.
-        (F.octet_length(text) - F.octet_length("content")).cast("long").alias("n_non_ascii"),
-        F.regexp_count(text, F.lit(r"\r(?!\n)")).cast("long").alias("n_stray_cr"),
-        valid,
-        F.when(~valid, encoding.utf8_prefix_length(text)).cast("long").alias("first_bad_offset"),
-        encoding.legacy_encoding(encoding.needs_latin1(text)).alias("read_as"),
+    files = delivered_files(Tables(spark, data_dir), "feed", landing_dir)
+    if isinstance(files, DataFrame):
+        return _encoding_of(files)
+    limit = files.workload.outsized_above
+    fitting = _encoding_of(files.files(limit))
+    if limit is None:
+        return fitting
+    # Pieces end at line feeds, so none cuts a character or a CRLF in two.
+    outsized = _encoding_of(files.pieces(limit), "offset").groupBy("file_path").agg(
+        *(F.sum(name).alias(name) for name in ("n_bytes", "n_non_ascii", "n_stray_cr")),
+        F.bool_and("valid_utf8").alias("valid_utf8"),
+        F.min(F.col("offset") + F.col("first_bad_offset")).alias("first_bad_offset"),
+        encoding.legacy_encoding(F.bool_or(F.col("read_as") == encoding.LATIN1)).alias("read_as"),
     )
+    return fitting.unionByName(outsized)
 
 
 def check_file_headers(
@@ -72,6 +72,24 @@ def scan_raw_delimited(spark: SparkSession, data_dir: str, landing_dir: str | No
     return feed.scan_raw_delimited(delivered_files(Tables(spark, data_dir), "feed", landing_dir))
 
 
+def _encoding_of(files: DataFrame, *keep: str) -> DataFrame:
+    text, valid = F.col("text"), F.col("valid_utf8")
+    read = files.withColumns(
+        {"text": encoding.to_byte_text("content"), "valid_utf8": F.is_valid_utf8(F.col("content").cast("string"))}
+    )
+    return read.select(
+        "file_path",
+        *keep,
+        F.octet_length("content").cast("long").alias("n_bytes"),
+        # Spark holds text as UTF-8, in which just the characters above 0x7F take a second byte.
+        (F.octet_length(text) - F.octet_length("content")).cast("long").alias("n_non_ascii"),
+        F.regexp_count(text, F.lit(r"\r(?!\n)")).cast("long").alias("n_stray_cr"),
+        valid,
+        F.when(~valid, encoding.utf8_prefix_length(text)).cast("long").alias("first_bad_offset"),
+        encoding.legacy_encoding(encoding.needs_latin1(text)).alias("read_as"),
+    )
+
+
 def _header_problems(files: DataFrame, kind: str, expected: Sequence[str], required: Sequence[str]) -> DataFrame:
     def tagged(names: Column, problem: str) -> Column:
         return F.transform(names, lambda name: F.struct(name.alias("header"), F.lit(problem).alias("problem")))

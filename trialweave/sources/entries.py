@@ -8,7 +8,7 @@ import io
 import posixpath
 import sys
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ _HELD_BYTES = 8 * 2**20
 _IDENTITY = ["file_path", "landed_at"]
 _FILE_SCHEMA = "file_path string, landed_at timestamp, content binary"
 _LINE_SCHEMA = f"{_FILE_SCHEMA}, file_size long, split long, serial long"
+_PIECE_SCHEMA = "file_path string, offset long, content binary"
 
 
 def read_whole(entries: DataFrame) -> DataFrame:
@@ -40,10 +41,19 @@ def read_splits(entries: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame
 
     A line belongs to the ``split`` of at most ``split_bytes`` in which it starts, where its ``serial`` counts up.
     """
+    return _splits(entries, split_bytes, n_tasks).mapInArrow(_read_lines, _LINE_SCHEMA)
+
+
+def read_pieces(entries: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame:
+    """Each split's lines as one ``content``, LFs included, with its ``offset``: every byte is in exactly one piece."""
+    return _splits(entries, split_bytes, n_tasks).mapInArrow(_read_pieces, _PIECE_SCHEMA)
+
+
+def _splits(entries: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame:
     step = min(split_bytes, _HELD_BYTES)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))).alias("split")
-    splits = entries.where(F.col("length") > 0).select("*", starts).repartition(n_tasks)
-    return splits.mapInArrow(partial(_read_lines, step), _LINE_SCHEMA)
+    splits = entries.where(F.col("length") > 0).select("*", starts)
+    return splits.withColumn("stop", F.col("split") + step).repartition(n_tasks)
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, io.BufferedIOBase]]:
@@ -71,10 +81,14 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _read_lines(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row, file in _opened(batches):
-        start = row["split"][0].as_py()
-        lines = _lines_starting_in(file, start, start + split_bytes)
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, offset, data in _pieces(batches):
+        yield pa.record_batch({"file_path": row["file_path"], "offset": [offset], "content": [data]})
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, _, data in _pieces(batches):
+        lines = pc.split_pattern(pa.array([data.removesuffix(b"\n")], pa.binary()), b"\n").flatten()
         # Every line repeats its file's path, which may be far longer than the line.
         n_at_once = max(_HELD_BYTES // row.nbytes, 1)
         for first in range(0, len(lines), n_at_once):
@@ -84,13 +98,17 @@ def _read_lines(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(columns, [*_IDENTITY, "content", "file_size", "split", "serial"])
 
 
-def _lines_starting_in(file: io.BufferedIOBase, start: int, stop: int) -> pa.Array:
-    """The byte before ``start`` tells whether a line begins there; the last line is read on to its end."""
-    data = file.read(stop - file.seek(max(start - 1, 0)))
-    if start:
-        data = data.partition(b"\n")[2]
-    if not data:
-        return pa.array([], pa.binary())
-    if not data.endswith(b"\n"):
-        data += file.readline()
-    return pc.split_pattern(pa.array([data.removesuffix(b"\n")], pa.binary()), b"\n").flatten()
+def _pieces(splits: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, bytes]]:
+    """Each split in which a line starts, with the offset and the bytes of all such lines.
+
+    The byte before a split tells whether a line begins with it, and its last line is read on to the end.
+    """
+    for row, file in _opened(splits):
+        start, stop = row["split"][0].as_py(), row["stop"][0].as_py()
+        data = file.read(stop - file.seek(max(start - 1, 0)))
+        if start:
+            data = data.partition(b"\n")[2]
+        if data and not data.endswith(b"\n"):
+            data += file.readline()
+        if data:
+            yield row, file.tell() - len(data), data

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.operators.partitioning import before_fan_out, n_cores
-from trialweave.sources.entries import read_splits, read_whole
+from trialweave.sources.entries import read_pieces, read_splits, read_whole
 from trialweave.sources.filesystem import FileSystem, storage_in_task
 from trialweave.workspace import materialize
 
@@ -134,16 +134,18 @@ class LandingFolder:
         )
         return self._labelled(lines).unionByName(self.unscanned.split_lines(above_bytes))
 
+    def pieces(self, above_bytes: int) -> DataFrame:
+        """Large files cut after line feeds and read side by side: ``file_path``, ``offset`` and ``content``."""
+        entries = self._entries_of(self._scan).unionByName(self.unscanned.entries)
+        return read_pieces(entries.where(F.col("length") > above_bytes), above_bytes, self.workload.n_tasks)
+
     def stream(self, **options: str | int) -> DataFrame:
         """The entries of all but the ``unscanned`` files as they land, with the file source's ``options``.
 
         No file is opened; ``ListedFiles`` reads those of a batch.
         """
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        landing = reader.options(recursiveFileLookup=True, **options).load(self.path)
-        folder = F.regexp_extract("_metadata.file_path", self._folder_pattern, 0).alias("folder")
-        entries = landing.select(*self._identity(), "length", folder).withColumn("name", F.col("file_path"))
-        return self._labelled(entries.coalesce(n_cores(self.spark)))
+        return self._entries_of(reader.options(recursiveFileLookup=True, **options).load(self.path))
 
     @cached_property
     def _scan(self) -> DataFrame:
@@ -171,6 +173,11 @@ class LandingFolder:
         file_path = F.url_decode(F.replace(inner, F.lit("+"), F.lit("%2B"))).alias("file_path")
         return [file_path, F.col("_metadata.file_modification_time").alias("landed_at")]
 
+    def _entries_of(self, scan: DataFrame) -> DataFrame:
+        folder = F.regexp_extract("_metadata.file_path", self._folder_pattern, 0).alias("folder")
+        entries = scan.select(*self._identity(), "length", folder).withColumn("name", F.col("file_path"))
+        return self._labelled(entries.coalesce(n_cores(self.spark)))
+
     def _whole(self, scan: DataFrame) -> DataFrame:
         return self._labelled(scan.select(*self._identity(), "content").coalesce(self.workload.n_tasks))
 

@@ -49,11 +49,6 @@ class Layout:
         return F.regexp_replace(self.decode(content.cast("binary")), self.stray_cr, "")
 
 
-def whole_files(files: Files) -> DataFrame:
-    """One row per file: ``file_path`` and ``content``."""
-    return files if isinstance(files, DataFrame) else files.files()
-
-
 def describe_files(files: Files, layout: Layout) -> DataFrame:
     """One row per file: ``file_path`` and the layout's facts."""
     fitting, outsized = (files, None) if isinstance(files, DataFrame) else _split_outsized(files, layout)
