@@ -39,7 +39,7 @@ def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
         best = F.max(F.struct("total", "above", *columns)).alias("best")
         return versions.groupBy("node").agg(best).select("node", "best.*")
 
-    members = _best_paths(materialize(best_version()), per_conversation)
+    members = _best_paths(_orphans_as_roots(materialize(best_version())), per_conversation)
     turns = members.join(best_version("role", "text"), "node")
     return turns.select("node.conv_id", "branch", "branch_score", "position", "role", "text")
 
@@ -67,8 +67,17 @@ def transcript_branches(turns: DataFrame) -> DataFrame:
     return walked.select("conv_id", "path.branch", "path.branch_score", position, "role", "text")
 
 
+def _orphans_as_roots(links: DataFrame) -> DataFrame:
+    """A stored copy of ``links`` in which every parent that is ``above`` a node is a node itself."""
+    is_reply = F.col("above").isNotNull()
+    existing = links.select(F.col("node").alias("above"), F.lit(True).alias("exists"))
+    replies = skew_join(links.where(is_reply), existing, "above", "left")
+    replies = replies.withColumn("above", F.when(F.col("exists"), F.col("above"))).drop("exists")
+    return materialize(replies.unionByName(links.where(~is_reply)))
+
+
 def _best_paths(links: DataFrame, per_conversation: int) -> DataFrame:
-    """Each ``node`` of the best paths, given every node's own score as ``total`` and its parent as ``above``."""
+    """Each ``node`` of the best paths, from a stored table of all nodes' scores (``total``) and parents (``above``)."""
     rooted, jumps = _climb(links)
     parents = links.select(F.col("above").alias("node")).dropna().distinct()
     return _list_members(materialize(_rank(rooted.join(parents, "node", "left_anti"), per_conversation)), jumps)
@@ -77,10 +86,7 @@ def _best_paths(links: DataFrame, per_conversation: int) -> DataFrame:
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each node's path from its root, as ``length`` and ``total`` score; and per level j, who is 2 ** j above."""
     is_open, columns = F.col("above").isNotNull(), ("node", "above", "length", "total")
-    existing = links.select(F.col("node").alias("above"), F.lit(True).alias("exists"))
-    replies = skew_join(links.where(is_open), existing, "above", "left")
-    replies = replies.withColumn("above", F.when(F.col("exists"), F.col("above"))).drop("exists")
-    level = materialize(replies.unionByName(links.where(~is_open)).withColumn("length", F.lit(1).cast("long")))
+    level = links.withColumn("length", F.lit(1).cast("long"))
     known, settled, jumps, n_before = level, [level.where(~is_open)], [], None
     # Depths have no gaps, so once a pass brings no node to its root, the rest have none.
     while (n_open := level.where(is_open).count()) not in (0, n_before):
