@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -142,6 +143,31 @@ def test_terms_may_lie_in_different_blocks_or_span_blocks_and_cells(catalogs):
     assert rows(whole.search(searches)) == rows(blocked.search(searches)) == expected
 
 
+def test_phrases_from_around_the_ends_of_the_links_are_found_as_a_scan_finds_them(catalogs):
+    catalog, _, blocked = catalogs
+    draw, texts, phrases = random.Random(7), {}, [" " * 3, " " * 6, "1  l", "  l  ", "b  nct1, nct2", "nct1  b"]
+    for row in catalog.orderBy("row_ord").collect():
+        cells = [re.sub("<[^>]*>", "", row[name] or "").lower() for name in display.VISIBLE_COLUMNS]
+        texts[row.row_ord] = text = display.CELL_GAP.join(cells)
+        gap = len(display.CELL_GAP.join(cells[: draw.choice([-2, -1])]))
+        phrases.append(text[gap - draw.randint(0, 9) : gap + draw.randint(1, 30)])
+    phrases.append(min((text for text in texts.values() if "nct" in text), key=len))
+    expected = [(number, key) for number, phrase in enumerate(phrases, 1) for key in texts if phrase in texts[key]]
+    assert rows(blocked.search([f'"{phrase}"' for phrase in phrases])) == bag(*expected)
+
+
+def test_rows_that_repeat_a_name_share_one_indexed_list(spark, tmp_path):
+    cells = {name: F.lit("") for name in display.VISIBLE_COLUMNS if name != "trials_html"}
+    cells |= {"compound_name": F.lit("Alphavir"), "mechanism": F.format_string("m%d;", "row_ord")}
+    catalog = spark.range(3000).toDF("row_ord").withColumns({**cells, "n_links": F.lit(2000)})
+    links = spark.range(2000).selectExpr("'Alphavir' compound_name", "id block", "printf('NCT%08d', id) trials_html")
+    publish(spark, tmp_path, {"catalog": partial(write_tsv, catalog), "trial_links": partial(write_tsv, links)})
+    copy = ReadingCopy.of(spark, tmp_path)
+    assert spark.read.parquet(f"{copy.folder}/index/passages").count() < 3000 + 110
+    found = rows(copy.search(["nct00001234", "nct00001234 m77;", '"m5;  nct00000000"', '"m5;  nct00000001"']))
+    assert found == bag(*((1, row_ord) for row_ord in range(3000)), (2, 77), (3, 5))
+
+
 def test_both_kinds_of_catalog_give_the_pages_that_sorting_the_whole_view_gives(catalogs):
     catalog, whole, blocked = catalogs
     requests = [Request("", column, place % 2 == 0, place % 3) for place, column in enumerate(display.VIEW_COLUMNS)]

@@ -42,11 +42,11 @@ def abridge(html: Column, terms: Sequence[str]) -> Column:
         F.concat(F.regexp_extract(opening, _OPENING, 2), F.right(opening, F.lit(1))),
     )
     stretches = F.concat(stretches, F.regexp_extract_all(rest, F.lit(r"(?s)[^<]++|<.*+"), 0))
-    short = F.transform(F.transform(stretches, F.lower), lambda text: _ends_and_hits(text, terms))
+    short = F.transform(F.transform(stretches, F.lower), lambda text: ends_and_hits(text, terms))
     return F.when(F.octet_length(html) > ABRIDGE_ABOVE, F.array_join(short, "")).otherwise(html)
 
 
-def _ends_and_hits(text: Column, terms: Sequence[str]) -> Column:
+def ends_and_hits(text: Column, terms: Sequence[str]) -> Column:
     """Enough of either end for any term to reach across it, and between them just the terms that ``text`` holds."""
     reach = max([1, *map(len, terms)])
     gap = next(mark for mark in map(chr, count()) if not any(mark in term for term in terms))

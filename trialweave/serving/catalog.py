@@ -2,11 +2,16 @@
 
 A request finds its matches in the index, sorts only their numbers and sort values, and then fetches the cells and
 links of the one page asked for. Links stay in their blocks throughout, so a compound may have any number of them.
+
+A row's cells and its links are indexed apart, so that rows which repeat a name share one indexed list. Both texts hold
+the gaps between them. Only a phrase with a whole gap inside it can thus lie in neither: the index finds the rows that
+have all its fragments, and just these are then read.
 """
 
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.markup import visible_text
 from trialweave.functions.periods import floor_div
-from trialweave.functions.search import search_terms
+from trialweave.functions.search import ends_and_hits, holds_all, search_terms
 from trialweave.functions.text import null_to_empty
 from trialweave.operators import display, ordering
 from trialweave.operators.enrich import LIST_SEPARATOR
@@ -36,9 +41,12 @@ LINK_SHELF_BYTES = 2**27
 
 _LINKS_SCHEMA = f"owner string, block_no long, {LINKS} string, {SHELF} int"
 
-# The cells before and after the links are the first and the last piece of a row's text, whatever the blocks' numbers.
+# The gaps before and after a list of links are its first and its last piece, whatever the blocks' numbers.
 _FIRST_PIECE, _LAST_PIECE = -(2**62), 2**62
 
+# Stands for the links among a row's cells. Terms are in lower case, so none reaches across it.
+_LINKS_MARK = "L"
+
 
 class Request(NamedTuple):
     """What a reader asks for: the rows that match a search, in the order of one column; all or a ``page``, from 0."""
@@ -56,6 +64,7 @@ class ReadingCopy:
         self.spark, self.folder = spark, folder
         self.rows = spark.read.parquet(f"{folder}/rows")
         self.index = TextIndex(spark, f"{folder}/index")
+        self._cells = spark.read.parquet(f"{folder}/cells")
         self._links = spark.read.schema(_LINKS_SCHEMA).parquet(f"{folder}/links")
         self._link_shelf = shelf_of(int(FileSystem(spark, folder).read_text(f"{folder}/link_shelves")), "owner")
 
@@ -87,18 +96,20 @@ class ReadingCopy:
         entries, blocks = _read_published(spark, catalog, links)
         n_shelves = math.ceil((blocks.agg(F.sum(F.octet_length(LINKS))).first()[0] or 1) / link_shelf_bytes)
         view = display.catalog_view(entries.withColumn(LINKS, F.lit("")), keys=(ROW_ORDER, "owner", "n_links"))
+        cells = materialize(_cell_texts(entries))
         outputs = {
+            "cells": cells.write.parquet,
             "rows": view.drop(LINKS).orderBy(ROW_ORDER).write.parquet,
             "links": partial(write_shelved, blocks, shelf_of(n_shelves, "owner"), ["owner", "block_no"]),
             "link_shelves": lambda path: FileSystem(spark, path).write_text(path, str(n_shelves)),
-            "index": lambda path: write_text_index(materialize(_row_texts(entries, blocks)), path, layout),
+            "index": lambda path: write_text_index(materialize(_indexed_texts(cells, blocks)), path, layout),
         }
         return cls(spark, publish(spark, home, outputs))
 
     def search(self, queries: Sequence[str]) -> DataFrame:
         """``search_no`` and ``row_ord`` of the rows that ``display.run_searches`` would find in the catalog."""
         searches = [search_terms(query) for query in queries]
-        hits = self.index.search(searches).toDF("search_no", ROW_ORDER)
+        hits = self._matches(searches)
         unrestricted = [number for number, terms in enumerate(searches, 1) if not any(terms)]
         return reduce(DataFrame.union, (self.rows.select(F.lit(number), ROW_ORDER) for number in unrestricted), hits)
 
@@ -114,7 +125,7 @@ class ReadingCopy:
         if size < 1:
             raise ValueError("size must be positive")
         searches = [search_terms(request.search) for request in requests]
-        hits = materialize(self.index.search(searches).toDF("request_no", ROW_ORDER))
+        hits = materialize(self._matches(searches).toDF("request_no", ROW_ORDER))
 
         def places(number: int, request: Request) -> DataFrame:
             own = hits.where(F.col("request_no") == number) if any(searches[number - 1]) else self.rows
@@ -145,6 +156,28 @@ class ReadingCopy:
         whole = ordering.ordered_join(F.col(LINKS), ["block_no"], LIST_SEPARATOR).alias(LINKS)
         return self._attach(placed, self._blocks_of(placed).groupBy("owner").agg(whole))
 
+    def _matches(self, searches: Sequence[Sequence[str]]) -> DataFrame:
+        """``search_no`` and ``row_ord`` of the rows that hold all terms of a search; none if it has no terms."""
+        docs = F.explode(F.array_compact(F.array("cells_doc", "links_doc")))
+        parts = self._cells.select(F.col(ROW_ORDER).alias("whole"), docs.alias("doc"))
+        fragments = [[fragment for term in terms for fragment in _fragments(term)] for terms in searches]
+        hits = self.index.search(fragments, parts).toDF("search_no", ROW_ORDER)
+        crossing = {number: [*filter(_crosses_gap, terms)] for number, terms in enumerate(searches, 1)}
+        if not (crossing := {number: phrases for number, phrases in crossing.items() if phrases}):
+            return hits
+        hits, is_doubtful = materialize(hits), F.col("search_no").isin(list(crossing))
+        return hits.where(~is_doubtful).union(self._holding(hits.where(is_doubtful), crossing))
+
+    def _holding(self, candidates: DataFrame, phrases: dict[int, list[str]]) -> DataFrame:
+        """The ``candidates`` whose whole text has the ``phrases`` of their search. Lists are cut to ends and hits."""
+        wanted, rows = sorted(set().union(*phrases.values())), materialize(candidates.join(self._cells, ROW_ORDER))
+        blocks = _link_texts(self._blocks_of(rows)).withColumn("text", ends_and_hits(F.col("text"), wanted))
+        lists = blocks.groupBy("owner").agg(ordering.ordered_join(F.col("text"), ["piece"], "").alias("text"))
+        lists = lists.withColumn("text", ends_and_hits(F.col("text"), wanted))
+        text = F.concat("before", null_to_empty("text"), "after")
+        tests = ((F.col("search_no") == number) & holds_all(text, own) for number, own in phrases.items())
+        return skew_join(rows, lists, "owner", "left").where(reduce(or_, tests)).select(candidates.columns)
+
     def _blocks_of(self, rows: DataFrame) -> DataFrame:
         owners = materialize(rows.select("owner").dropna().distinct())
         stored = on_shelves(self._links, owners, self._link_shelf).drop(SHELF)
@@ -192,15 +225,37 @@ def _read_published(spark: SparkSession, catalog_path: str, links_path: str | No
     return entries, materialize(blocks.fillna(""))
 
 
-def _row_texts(entries: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each row's searchable text in ``pieces``: the cells before its links, each block, and the cells after them."""
+def _cell_texts(entries: DataFrame) -> DataFrame:
+    """Each row's searchable text ``before`` and ``after`` its links, and the numbers of its two docs in the index."""
     cells, place = [_searchable(name) for name in display.VISIBLE_COLUMNS], display.VISIBLE_COLUMNS.index(LINKS)
-    before = F.concat_ws(display.CELL_GAP, *cells[:place], F.lit(""))
-    after = F.concat_ws(display.CELL_GAP, F.lit(""), *cells[place + 1 :])
-    ends = F.create_map(F.lit(_FIRST_PIECE), before, F.lit(_LAST_PIECE), after)
-    middles = skew_join(_link_texts(blocks), entries.select(ROW_ORDER, "owner"), "owner")
-    pieces = entries.select(ROW_ORDER, F.explode(ends)).union(middles.select(ROW_ORDER, "piece", "text"))
-    return pieces.toDF("doc", "piece", "text")
+    before = F.concat_ws(display.CELL_GAP, *cells[:place], F.lit("")).alias("before")
+    after = F.concat_ws(display.CELL_GAP, F.lit(""), *cells[place + 1 :]).alias("after")
+    # A repeated task might number its rows in another order, so the numbers are stored before they are used.
+    number = F.monotonically_increasing_id().alias("cells_doc")
+    rows = materialize(entries.select(ROW_ORDER, "owner", before, after, number))
+    lists = rows.groupBy("owner").agg(F.bitwise_not(F.min("cells_doc")).alias("links_doc"))
+    return skew_join(rows, lists, "owner", "left")
+
+
+def _indexed_texts(cells: DataFrame, blocks: DataFrame) -> DataFrame:
+    """As ``pieces``: the cells of each row, and once for each owner the blocks of its links between two gaps."""
+    mark = F.when(F.col("owner").isNotNull(), _LINKS_MARK).otherwise("")
+    rows = cells.select("cells_doc", F.lit(_FIRST_PIECE), F.concat("before", mark, "after"))
+    lists = cells.select("owner", "links_doc").dropna().distinct()
+    gaps = lists.select("links_doc", F.explode(F.lit([_FIRST_PIECE, _LAST_PIECE])), F.lit(display.CELL_GAP))
+    links = skew_join(_link_texts(blocks), lists, "owner").select("links_doc", "piece", "text")
+    return rows.union(gaps).union(links).toDF("doc", "piece", "text")
+
+
+def _crosses_gap(term: str) -> bool:
+    return display.CELL_GAP in term[1:-1]
+
+
+def _fragments(term: str) -> list[str]:
+    """Terms that a row's cells or links must hold if the row holds ``term``; usually just that itself."""
+    if not _crosses_gap(term):
+        return [term]
+    return [fragment for fragment in term.split(display.CELL_GAP) if fragment] or [display.CELL_GAP]
 
 
 def _link_texts(blocks: DataFrame) -> DataFrame:

@@ -88,10 +88,13 @@ class TextIndex:
         self._n_shelves, self._layout = settings.pop("shelves"), IndexLayout(**settings)
         self.grams, self._postings, self._passages = (_open(spark, folder, name) for name in _SCHEMAS)
 
-    def search(self, searches: Sequence[Sequence[str]]) -> DataFrame:
+    def search(self, searches: Sequence[Sequence[str]], parts: DataFrame | None = None) -> DataFrame:
         """For each search, numbered from 1 as ``search_no``, every ``doc`` whose text holds all its terms.
 
         Terms may have any length and are compared exactly. A search without a nonempty term gives no rows.
+
+        ``parts`` may list each ``doc`` of which a ``whole`` consists. The wholes that have every term in some part are
+        then returned as ``doc`` instead, and a part is stored and verified once however many wholes share it.
         """
         terms, shelves = self._plan(searches)
         if not terms:
@@ -100,9 +103,12 @@ class TextIndex:
         is_certain = _by_term([len(term.text) <= GRAM_CHARS for term in terms], "boolean")
         doubtful = candidates.where(~is_certain)
         if len(terms) > len({term.search_no for term in terms}):
-            doubtful = materialize(skew_join(doubtful, _complete(candidates, terms), ["search_no", "doc"], "left_semi"))
+            hopeful = _complete(candidates, terms, parts)
+            if parts is not None:
+                hopeful = parts.join(hopeful.toDF("search_no", "whole"), "whole").select("search_no", "doc").distinct()
+            doubtful = materialize(skew_join(doubtful, hopeful, ["search_no", "doc"], "left_semi"))
         verified = self._verify(doubtful, terms)
-        return _complete(verified.unionByName(candidates.where(is_certain).select(verified.columns)), terms)
+        return _complete(verified.unionByName(candidates.where(is_certain).select(verified.columns)), terms, parts)
 
     def _plan(self, searches: Sequence[Sequence[str]]) -> tuple[list[_Term], list[int]]:
         """The terms of the searches that can have hits, and the shelves of the trigrams chosen for them."""
@@ -164,8 +170,11 @@ def _by_term(values: list, element_type: str = "int") -> Column:
     return F.get(literal_array(values, element_type), "term_no")
 
 
-def _complete(found: DataFrame, terms: list[_Term]) -> DataFrame:
-    """Each ``search_no`` and ``doc`` for which every term of the search was ``found``."""
+def _complete(found: DataFrame, terms: list[_Term], parts: DataFrame | None) -> DataFrame:
+    """Each ``search_no`` and ``doc``, or whole of ``parts``, for which every term of the search was ``found``."""
+    if parts is not None:
+        shared = skew_join(parts, found.select("search_no", "term_no", "doc").distinct(), "doc")
+        found = shared.select("search_no", "term_no", F.col("whole").alias("doc"))
     n_terms = _by_term([sum(other.search_no == term.search_no for other in terms) for term in terms])
     counted = found.groupBy("search_no", "doc").agg((F.count_distinct("term_no") == F.max(n_terms)).alias("complete"))
     return counted.where("complete").drop("complete")
