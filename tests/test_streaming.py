@@ -20,8 +20,12 @@ from trialweave.streaming.state import STATE_SETTINGS, first_sightings, stateful
 
 STREAMED = ("trials", "study_records")
 N_DELIVERIES = 3
-APPENDING = (
-    feed.stream_feed_files, feed.stream_missing_names, records.stream_interventions, records.stream_match_records
+STATEFUL = (
+    feed.stream_feed_files,
+    feed.stream_missing_names,
+    feed.stream_latest_trials,
+    records.stream_interventions,
+    records.stream_match_records,
 )
 
 
@@ -73,7 +77,7 @@ def run_with_stops(spark, tmp_path, monkeypatch):
             stop_once(run, monkeypatch, after_commit)
         deliver(data_dir, 2)
         result = run()
-        if job in APPENDING:
+        if job in STATEFUL:
             # No batch has read any history; the one read is that of the result.
             assert len(tables_read) == 1 and any((tmp_path / "store/progress/state").rglob("*.changelog"))
         return result, TableStore(spark, tmp_path / "store")
@@ -162,6 +166,27 @@ def test_a_batch_costs_the_state_the_same_after_a_long_history_as_at_the_start(s
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_revision_is_upserted_without_opening_the_stored_trials(spark, tmp_path):
+    def land(name, trials):
+        pq.write_table(arrow_table("trials", trials), tmp_path / "trials.parquet" / name)
+        return feed.stream_latest_trials(spark, str(tmp_path), str(tmp_path / "store"))
+
+    def version(row_ord, code, month):
+        return {"row_ord": row_ord, "raw_id": code, "posted_at": month and utc(f"2020-{month:02d}-01")}
+
+    (tmp_path / "trials.parquet").mkdir()
+    land("history.parquet", [version(number, f"T{number}", 6) for number in range(5000)])
+    stored = {path: path.read_bytes() for path in (tmp_path / "store/commits").rglob("part-*.parquet")}
+    # While the stored files are deliberately spoilt, a batch that opened one would fail.
+    for path, content in stored.items():
+        path.write_bytes(b"?" * len(content))
+    current = land("late.parquet", [version(9001, "T1", 7), version(9002, "T2", 5), version(9003, "T3", None)])
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert rows(current.where("n_versions = 2"), "trial_id", "row_ord") == bag(("T1", 9001), ("T2", 2), ("T3", 3))
+    assert stored and current.count() == 5000
+
+
 def test_a_hot_key_is_thinned_before_it_is_shuffled_and_no_key_is_lost(spark):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
     thinned = rows(thin_repeats(spark.range(90_000, numPartitions=3).withColumn("key", key), ["key"]), "key")

@@ -133,17 +133,16 @@ def stream_latest_trials(
     """Maintain the current version of every trial; a late, older version never replaces a newer one.
 
     Rows without an id go to ``unidentified``. The table ``trials`` has each trial's most recently posted row, and
-    ``n_versions``, the number of its rows so far.
+    ``n_versions``, the number of its rows so far. Both are kept in the stream's state, so a batch looks up only its own
+    trials instead of reading the table. Each task reduces its rows first, however often one trial is revised.
     """
     store = TableStore(spark, output_dir, keys={"trials": ["trial_id"]})
+    feed = Tables(stateful_session(spark), data_dir).stream("trials", **source_options(files_per_batch))
+    feed, lacks_id = feed.select("row_ord", *FEED_COLUMNS), F.col("raw_id").isNull()
+    current = dedupe_keep_last(identified(feed), ["trial_id"], ["posted_at", "row_ord"], n_versions=F.count("*"))
 
-    def upsert(rows: DataFrame) -> dict[str, DataFrame]:
-        versions = store.with_stored("trials", identified(rows).withColumn("n_versions", F.lit(1).cast("long")))
-        current = dedupe_keep_last(
-            versions.drop("stored"), ["trial_id"], ["posted_at", "row_ord"], n_versions=F.sum("n_versions")
-        )
-        return {"trials": current, "unidentified": rows.where(F.col("raw_id").isNull())}
+    def upsert(changed: DataFrame) -> dict[str, DataFrame]:
+        return {"trials": changed.where(~lacks_id), "unidentified": changed.where(lacks_id).select(feed.columns)}
 
-    feed = Tables(spark, data_dir).stream("trials", **source_options(files_per_batch))
-    drain(feed.select("row_ord", *FEED_COLUMNS), store, upsert)
+    drain(current.unionByName(feed.where(lacks_id), allowMissingColumns=True), store, upsert, output_mode="update")
     return store.read("trials")

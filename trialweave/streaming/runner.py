@@ -19,7 +19,12 @@ def source_options(files_per_batch: int | None) -> dict[str, str | int]:
     return {"maxFileAge": _ANY_AGE, **limit}
 
 
-def drain(stream: DataFrame, store: TableStore, changes: Callable[[DataFrame], Mapping[str, DataFrame]]) -> None:
+def drain(
+    stream: DataFrame,
+    store: TableStore,
+    changes: Callable[[DataFrame], Mapping[str, DataFrame]],
+    output_mode: str = "append",
+) -> None:
     """Commit the ``changes`` that each available micro-batch makes to the store's tables, then stop.
 
     After a failure Spark hands the last batch over again, and it is skipped if its commit was completed.
@@ -39,7 +44,7 @@ def drain(stream: DataFrame, store: TableStore, changes: Callable[[DataFrame], M
             store.commit(f"batch-{batch_id}", changes(batch))
         is_first = False
 
-    writer = stream.writeStream.foreachBatch(commit).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{store.folder}/progress")
     try:
         query.awaitTermination()
