@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_equals_its_sql, documents, prose
 from tests.support import bag, rows
@@ -74,8 +75,28 @@ def test_the_corpus_is_read_twice_however_many_shards_there_are_and_clean_texts_
     found = rows(find_contamination(docs, spark.createDataFrame(items, ITEMS), shard_bytes=8000), "doc_id", "items")
     hit = {doc_id: tuple(sorted(map(str, (doc_id, 300 - doc_id)))) for doc_id, _ in leaks}
     assert found == bag(*((doc_id, hit.get(doc_id, ())) for doc_id, _ in records))
-    assert sum("notes" in table.columns for table in stored) >= 4 and n_read.value == 2 * len(records)
-    assert [table.count() for table in stored if table.columns == ["doc"]] == [len(leaks)]
+    (routes,) = (rows(table, "shard") for table in stored if "n_bytes" in table.columns)
+    assert len(routes) >= 5 and routes.total() <= 2 * len(leaks) and n_read.value == 2 * len(records)
+    assert [table.count() for table in stored if "doc" in table.columns] == [len(leaks)]
+
+
+def test_a_shard_that_many_texts_quote_is_shared_among_tasks_without_changing_any_result(spark, monkeypatch):
+    preamble = prose("preamble", 12)
+    benchmark = spark.createDataFrame([(n, f"{preamble} {prose(f'item{n}', 30)}") for n in range(12)], ITEMS)
+    quotes = [(doc_id, f"{prose(doc_id, 20)} {prose('item3', 30)}") for doc_id in range(200)]
+    docs = documents(spark, [*quotes, *[(500, f"{preamble} {prose('item4', 5)}")] * 100, *ODD_ROWS])
+    expected, loads, run = rows(find_contamination(docs, benchmark)), [], decontamination.map_tasks
+
+    def measured(dealt, *arguments):
+        loads.extend(rows(dealt.dropna(subset="digest"), F.spark_partition_id()).values())
+        return run(dealt, *arguments)
+
+    monkeypatch.setattr(decontamination, "TASK_BYTES", 10_000)
+    monkeypatch.setattr(decontamination, "map_tasks", measured)
+    assert rows(find_contamination(docs, benchmark, shard_bytes=1000)) == expected
+    assert max(loads) < 60 and 200 < sum(loads) <= 212
+    for clean in (documents(spark, ODD_ROWS), documents(spark, [])):
+        assert rows(decontaminate(clean, benchmark, shard_bytes=1000)) == rows(clean)
 
 
 def test_a_span_is_cut_and_its_neighbours_cannot_form_a_new_match(spark):

@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,27 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialweave.llm.batches import Columns, map_texts, once_per_worker, text_function
+from trialweave.functions.text import literal_array
+from trialweave.llm.batches import Columns, map_tasks, map_texts, offsets, once_per_worker, text_batches, text_function
 from trialweave.llm.suffix_automaton import SuffixAutomaton
 from trialweave.llm.window_filter import admitted, build_filter
 from trialweave.llm.words import SPANS_TYPE, Words, byte_class, chain_hashes, replace_spans, slide
+from trialweave.operators.skew import fanned_out_join, skew_join
 from trialweave.workspace import materialize
 
 # A removed span leaves this behind. It counts as a word, so its neighbours cannot join into a new match.
 GAP = "[\N{HORIZONTAL ELLIPSIS}]"
 
-# Items are broadcast in shards of at most this much text, whose automaton takes some 200 MB.
+# Items are split into shards of at most this much text, whose automaton takes some 200 MB.
 SHARD_BYTES = 2**21
 
+# A shard that many texts quote is built by several tasks, each of which streams about this much of them.
+TASK_BYTES = 2**26
+
 # A document with a greater share of its words in matches is dropped rather than mended.
 MAX_HIT_SHARE = 0.5
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
 
-_FOUND_FIELDS = (
-    f"n_words long, n_hit long, longest_match long, items array<string>, word_runs {SPANS_TYPE}, "
-    f"spans {SPANS_TYPE}, rest string"
-)
+_FOUND_FIELDS = f"n_words long, n_hit long, longest_match long, items array<string>, spans {SPANS_TYPE}, rest string"
+_NOTE_FIELDS = f"longest_match long, items array<string>, word_runs {SPANS_TYPE}"
 
 
 class Limits(NamedTuple):
@@ -58,8 +61,8 @@ def find_contamination(
     in code points, and ``text`` with ``GAP`` in their place.
 
     A benchmark of up to ``shard_bytes`` takes one pass and no shuffle. For any larger one the corpus is read twice,
-    through a filter of all its windows; only the texts that this lets through are stored, streamed through each
-    shard's automaton and shuffled. The result is the same.
+    through a filter of all its windows. Only the texts that this lets through are stored and shuffled, copies once, and
+    each just to the shards that have one of its windows. All shards are built side by side. The result is the same.
 
     Null and empty texts have no words, on either side. Every row of ``docs`` is answered, repeated ones and null ids
     too. A repeated item counts once; one without an id hits words but is not listed. Other columns are ignored, and
@@ -88,78 +91,95 @@ def decontaminate(
 
 
 def _match(docs: DataFrame, benchmark: DataFrame, limits: Limits, shard_bytes: int) -> DataFrame:
-    """Each row as the struct ``doc``, with what ``_scan`` has ``found`` in it."""
+    """Each row as the struct ``doc``, with what has been ``found`` in it."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
-    rows, shards = docs.select(F.struct("*").alias("doc")), _shards(items, shard_bytes)
-    if len(shards) == 1:
-        return _stream(rows, shards, limits)
-    screened = rows.withColumn("screen", _screen(items, limits)("doc.text"))
-    nothing = F.struct("screen.n_words", F.lit(0), F.lit(0), F.array(), F.array(), F.array(), F.lit(None))
-    clean = screened.where("NOT screen.is_suspect").select("doc", nothing.cast(StructType.fromDDL(_FOUND_FIELDS)))
-    return _stream(materialize(screened.where("screen.is_suspect").select("doc")), shards, limits).union(clean)
-
-
-def _screen(items: DataFrame, limits: Limits) -> Callable[..., Column]:
-    """A column function that gives a text's ``n_words``, and ``is_suspect`` unless it surely has no item's window."""
-    windows = materialize(map_texts(items, partial(_item_windows, limits), "size int, hash long"))
+    rows, n_shards = docs.select(F.struct("*").alias("doc")), _count_shards(items, shard_bytes)
+    if n_shards == 1:
+        index = once_per_worker(rows.sparkSession, partial(_ItemIndex, items.toArrow(), limits))
+        return rows.withColumn("found", text_function(partial(_scan, index), _FOUND_FIELDS)("doc.text"))
+
+    items = materialize(items.withColumn("shard", _shard_of(n_shards)))
+    windows = materialize(map_texts(items, partial(_item_windows, limits), "size int, hash long, shard int"))
+    screened, is_suspect = rows.withColumn("screen", _screen(windows)("doc.text")), F.size("screen.hashes") > 0
+    digest = F.sha2("doc.text", 256).alias("digest")
+    suspects = materialize(screened.where(is_suspect).select("doc", digest, "screen.hashes"))
+    notes = _stream(suspects, _route(suspects, windows), items, n_shards, limits)
+    found = text_function(_combine, _FOUND_FIELDS)("doc.text", "notes").alias("found")
+    nothing = F.struct("screen.n_words", F.lit(0), F.lit(0), F.array(), F.array(), F.lit(None))
+    clean = screened.where(~is_suspect).select("doc", nothing.cast(StructType.fromDDL(_FOUND_FIELDS)))
+    return skew_join(suspects.drop("hashes"), notes, "digest", "left").select("doc", found).union(clean)
+
+
+def _screen(windows: DataFrame) -> Callable[..., Column]:
+    """A column function that gives a text's ``n_words``, and the ``hashes`` of its windows that may be an item's."""
     cells = build_filter(windows, windows.count())
     sizes = [size for (size,) in windows.select("size").distinct().collect()]
-    shared = once_per_worker(items.sparkSession, lambda: cells)
-    return text_function(partial(_suspects, shared, sizes), "n_words long, is_suspect boolean")
+    shared = once_per_worker(windows.sparkSession, lambda: cells)
+    return text_function(partial(_suspects, shared, sizes), "n_words long, hashes array<long>")
 
 
 def _item_windows(limits: Limits, items: pa.RecordBatch) -> Columns:
     words = _normal_words(items["text"])
     hashes, sizes = words.hashes(), np.array([limits.window(n_words) for n_words in words.counts])
-    found = {}
+    found = []
     for size in np.unique(sizes).tolist():
         starts = words.window_starts(size)
-        found[size] = slide(chain_hashes, hashes, size)[starts[sizes[words.owner[starts]] == size]]
-    counts = [len(own) for own in found.values()]
-    return {"size": np.repeat(list(found), counts), "hash": np.concatenate(list(found.values())).view(np.int64)}
+        starts = starts[sizes[words.owner[starts]] == size]
+        found.append((words.owner[starts], slide(chain_hashes, hashes, size)[starts].view(np.int64)))
+    owners, windows = map(np.concatenate, zip(*found))
+    return {"size": sizes[owners], "hash": windows, "shard": items["shard"].to_numpy()[owners]}
 
 
 def _suspects(cells: Callable[[], np.ndarray], sizes: list[int], texts: pa.Array) -> Columns:
     words = _normal_words(texts)
-    hashes, is_suspect = words.hashes(), np.zeros(len(texts), bool)
+    hashes, suspects = words.hashes(), [set() for _ in range(len(texts))]
     for size in sizes:
         starts = words.window_starts(size)
-        is_suspect[words.owner[starts[admitted(cells(), slide(chain_hashes, hashes, size)[starts])]]] = True
-    return {"n_words": words.counts, "is_suspect": is_suspect}
-
-
-def _stream(rows: DataFrame, shards: list[DataFrame], limits: Limits) -> DataFrame:
-    """Add ``found``. All shards but the last store only their matches, which the last pass takes in with its own."""
-    *earlier, last = shards
-
-    def scan(shard: DataFrame, *earlier_matches: str) -> Column:
-        index = once_per_worker(rows.sparkSession, partial(_ItemIndex, shard.toArrow(), limits))
-        return text_function(partial(_scan, index), _FOUND_FIELDS)("doc.text", *earlier_matches).alias("found")
-
-    if not earlier:
-        return rows.select("doc", scan(last))
-    keyed = rows.withColumn("key", F.struct("doc.doc_id", F.sha2("doc.text", 256).alias("digest")))
-    notes = F.struct("found.word_runs", "found.longest_match", "found.items").alias("notes")
-    passes = [
-        materialize(keyed.select("key", scan(shard)).where("found.n_hit > 0").select("key", notes)) for shard in earlier
-    ]
-    matches = reduce(DataFrame.union, passes).groupBy("key").agg(F.collect_set("notes").alias("earlier"))
-    return keyed.join(matches, "key", "left").select("doc", scan(last, "earlier"))
-
-
-def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
+        windows = slide(chain_hashes, hashes, size)[starts]
+        passed = admitted(cells(), windows)
+        for row, window in zip(words.owner[starts[passed]].tolist(), windows[passed].view(np.int64).tolist()):
+            suspects[row].add(window)
+    return {"n_words": words.counts, "hashes": list(map(sorted, suspects))}
+
+
+def _route(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """A stored table of each ``shard`` that has a window of the text with a ``digest``, and that text's ``n_bytes``."""
+    asked = suspects.select("digest", F.octet_length("doc.text").alias("n_bytes"), "hashes").distinct()
+    asked = asked.select("digest", "n_bytes", F.explode("hashes").alias("hash"))
+    return materialize(fanned_out_join(asked, windows.drop("size").distinct(), "hash").drop("hash").distinct())
+
+
+def _stream(suspects: DataFrame, routes: DataFrame, items: DataFrame, n_shards: int, limits: Limits) -> DataFrame:
+    """Per ``digest``, the ``notes`` of each shard on its route. Just one number per shard is collected."""
+    loads = dict(routes.groupBy("shard").sum("n_bytes").collect())
+    bounds = offsets(np.array([math.ceil(loads.get(shard, 0) / TASK_BYTES) for shard in range(n_shards)])).tolist()
+    first, stop = (F.get(literal_array(bounds, "int"), F.col("shard") + step) for step in (0, 1))
+    quoted = items.where(first < stop).select(F.explode(F.sequence(first, stop - 1)).alias("task"), "item_id", "text")
+    texts = suspects.select("digest", "doc.text").distinct().join(routes, "digest")
+    quoting = texts.select((first + F.pmod(F.hash("digest"), stop - first)).alias("task"), "digest", "text")
+    dealt = quoted.unionByName(quoting, allowMissingColumns=True).repartitionById(max(bounds[-1], 1), "task")
+    items_first = dealt.sortWithinPartitions(F.asc_nulls_first("digest"))
+    notes = map_tasks(items_first, partial(_follow_shard, limits), f"digest string, {_NOTE_FIELDS}")
+    note = F.struct(*notes.drop("digest").columns)
+    return materialize(notes.groupBy("digest").agg(F.collect_list(note).alias("notes")))
+
+
+def _count_shards(items: DataFrame, shard_bytes: int) -> int:
     """Split by hash until every shard is measured to hold at most ``shard_bytes`` besides its largest item."""
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     n_shards = 1
     while True:
-        shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-        sizes = items.groupBy(shard).agg((F.sum(size) - F.max(size)).alias("size"))
+        sizes = items.groupBy(_shard_of(n_shards)).agg((F.sum(size) - F.max(size)).alias("size"))
         largest = sizes.agg(F.max("size")).first()[0] or 0
         if largest <= shard_bytes:
-            return [items.where(shard == number) for number in range(n_shards)]
+            return n_shards
         n_shards = math.ceil(n_shards * largest / shard_bytes)
 
 
+def _shard_of(n_shards: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)).cast("int")
+
+
 def _normal_words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(texts), _WORD_BYTES)
 
@@ -204,28 +224,59 @@ class _ItemIndex:
         """The ids of the items for which this run counts."""
         return self._windows[state][size]
 
+    def find(self, words: Words) -> tuple[np.ndarray, list[int], list[set[str]]]:
+        """Whether each word is hit; and per text, its longest match and the ids of its items."""
+        starts, sizes, states, lengths = np.fromiter(self.matches(words), np.dtype((np.int64, 4))).T
+        longest = [max(own, default=0) for own in words.by_text(starts, lengths.tolist())]
+        windows = words.by_text(starts, zip(states.tolist(), sizes.tolist()))
+        items = [{item for window in set(own) for item in self.items(*window)} - {None} for own in windows]
+        return words.covered(starts, sizes), longest, items
+
 
-def _scan(index: Callable[[], _ItemIndex], texts: pa.Array, earlier: pa.Array | None = None) -> Columns:
+def _scan(index: Callable[[], _ItemIndex], texts: pa.Array) -> Columns:
     words = _normal_words(texts)
-    starts, sizes, states, lengths = np.fromiter(index().matches(words), np.dtype((np.int64, 4))).T
-    hit = words.covered(starts, sizes)
-    longest = [max(own, default=0) for own in words.by_text(starts, lengths.tolist())]
-    windows = words.by_text(starts, zip(states.tolist(), sizes.tolist()))
-    items = [{item for window in set(own) for item in index().items(*window)} for own in windows]
-    for row, passes in enumerate([] if earlier is None else earlier.to_pylist()):
-        for notes in passes or ():
-            items[row].update(notes["items"])
-            longest[row] = max(longest[row], notes["longest_match"])
-            for run in notes["word_runs"]:
-                hit[words.bounds[row] :][run["start"] : run["end"]] = True
-    firsts, lasts = words.runs(hit)
-    origins, spans = words.bounds[words.owner[firsts]], words.spans(firsts, lasts)
+    return _report(texts, words, *index().find(words))
+
+
+def _follow_shard(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Build the automaton of the leading rows, which have no ``digest``, and stream all others through it."""
+    members, index = [], None
+    for batch in text_batches(batches):
+        if n_items := batch["digest"].null_count:
+            members.append(batch[:n_items])
+        if n_items == batch.num_rows:
+            continue
+        index = index or _ItemIndex(pa.Table.from_batches(members), limits)
+        words = _normal_words(batch["text"][n_items:])
+        hit, longest, items = index.find(words)
+        firsts, lasts = words.runs(hit)
+        origins = words.bounds[words.owner[firsts]]
+        yield {
+            "digest": batch["digest"][n_items:],
+            "longest_match": longest,
+            "items": list(map(sorted, items)),
+            "word_runs": words.by_text(firsts, zip((firsts - origins).tolist(), (lasts + 1 - origins).tolist())),
+        }
+
+
+def _combine(texts: pa.Array, notes: pa.Array) -> Columns:
+    """What ``_scan`` would find with all shards in one automaton."""
+    words, notes = _normal_words(texts), [own or [] for own in notes.to_pylist()]
+    hit = np.zeros(len(words), bool)
+    for origin, own in zip(words.bounds, notes):
+        for run in (run for note in own for run in note["word_runs"]):
+            hit[origin + run["start"] : origin + run["end"]] = True
+    longest = [max((note["longest_match"] for note in own), default=0) for own in notes]
+    return _report(texts, words, hit, longest, [{item for note in own for item in note["items"]} for own in notes])
+
+
+def _report(texts: pa.Array, words: Words, hit: np.ndarray, longest: list[int], items: list[set[str]]) -> Columns:
+    spans = words.spans(*words.runs(hit))
     return {
         "n_words": words.counts,
         "n_hit": words.count(hit),
         "longest_match": longest,
-        "items": [sorted(own - {None}) for own in items],
-        "word_runs": words.by_text(firsts, zip((firsts - origins).tolist(), (lasts + 1 - origins).tolist())),
+        "items": list(map(sorted, items)),
         "spans": spans,
         "rest": replace_spans(texts, spans, GAP),
     }
