@@ -99,6 +99,16 @@ def test_token_files_give_every_document_back_in_order(spark, tmp_path):
     assert not list(folder.glob(".*.partial"))
 
 
+def test_the_repeats_of_one_row_are_written_by_many_tasks(spark, tmp_path):
+    docs, folder = documents(spark, [(None, "again")] * 3000 + [(1, "once")], n_partitions=16), f"{tmp_path}/ids"
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = write_token_files(docs, folder, tokenizer_file(BYTE_BPE), 2)
+    assert max(shard.n_docs for shard in manifest.collect()) < 1000
+    size = len(expected_ids(BYTE_BPE, "again"))
+    stored = read_token_files(spark, folder).orderBy("start").select("doc_id", "start").collect()
+    assert stored == [*((None, size * place) for place in range(3000)), (1, size * 3000)]
+
+
 def test_large_ids_take_wider_files(spark, tmp_path):
     write_token_files(documents(spark, [(1, None)]), str(tmp_path / "wide"), tokenizer_file(BYTE_BPE), 70_000)
     assert unpack_ids(read_token_files(spark, str(tmp_path / "wide")).first().token_ids) == [70_000]

@@ -40,12 +40,13 @@ def write_token_files(
     Each task writes one range of ids, starting a new shard once one has ``shard_tokens``; a document is never
     cut. Every row is written and ends with ``end_id``, so a null or empty text is just that id. Rows that share
     a ``doc_id`` are ordered by a hash of their text, and null ids come first. Other columns are ignored, and an
-    empty table gives a manifest without shards.
+    empty table gives a manifest without shards. The repeats of one row are shared among tasks as they were read.
     """
     spark = docs.sparkSession
     folder = claim_folder(spark, folder)
     order = "doc_id", F.xxhash64("text")
-    ranges = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
+    ranges = texts.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
     write = partial(_write_shards, folder, shared_encoder(spark, tokenizer_path, end_id), shard_tokens)
     _with_bases(materialize(map_tasks(ranges, write, _SHARD_SCHEMA))).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
