@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_equals_its_sql, documents, prose, words_of
 from tests.support import bag, plan_of, rows, settings
@@ -46,6 +47,16 @@ def test_common_passages_copies_loops_and_a_long_text(spark):
         assert_equals_plain_result(spark, list(enumerate(texts)), 35)
 
 
+def test_the_repeats_of_one_row_stay_spread_and_still_count_against_other_texts(spark):
+    hot = prose("hot", 40)
+    records = [*[(None, hot)] * 3000, *[(7, None)] * 1000, (1, f"{prose(1, 9)} {hot}"), (2, prose(2, 50))]
+    found = repeats.remove_repeats(documents(spark, records, n_partitions=8))
+    found = found.withColumn("task", F.spark_partition_id()).collect()
+    result = Counter((row.doc_id, row.n_words, row.n_removed, *words_of(row.text)) for row in found)
+    assert result == Counter(plain_result(records, 35))
+    assert max(Counter(row.task for row in found).values()) < 1000
+
+
 def test_the_rest_keeps_its_spacing_and_spans_count_code_points(spark):
     docs = documents(spark, [(1, "é😀\ta b  c\nend"), (2, "a b c"), (3, None)])
     expected = bag((1, "é😀\t\nend", ((3, 9),)), (2, "", ((0, 5),)), (3, None, ()))

@@ -37,6 +37,9 @@ SHARD_BYTES = 2**19
 _HASHING_BATCH_BYTES = 2**21
 _REHASHED_AT_ONCE = 10_000
 
+# The most repeated rows, id and all, are listed from this count on, so that their repeats need not meet in one task.
+_HOT_REPEATS, _N_HOT_ROWS = 1000, 10_000
+
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove each word in a window of ``window_words`` that also starts anywhere else, in its own text or another.
@@ -49,9 +52,11 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, shard_byte
     null or shared. Other columns are ignored, and an empty table gives no rows.
     """
     keyed, digests = _with_keys(docs)
-    copies = _copies(digests)
+    copies, hot = _copies(digests), _hot_rows(digests)
+    is_hot = F.col("doc").isin(hot)
+    thinned = keyed.where(~is_hot).union(materialize(keyed.where(is_hot).distinct())) if hot else keyed
     # All four steps read this one shuffle. Sorted, it gives a repeated task the same batches again.
-    corpus = keyed.repartition("doc")
+    corpus = thinned.repartition("doc")
 
     def noted(notes: DataFrame, how: str = "inner") -> DataFrame:
         return corpus.join(notes.hint("merge"), "doc", how)
@@ -69,6 +74,10 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, shard_byte
     schema = f"rest string, n_words long, n_removed long, spans {SPANS_TYPE}"
     stream = text_function(partial(_stream, window_words, shard_bytes), schema, shard_bytes)
     briefed = noted(copies, "left").join(expected.hint("merge"), "doc", "left")
+    if hot:
+        # A copy supplies its own phrases, so these rows are answered where they are read.
+        in_place = keyed.where(is_hot).withColumn("is_first", F.lit(False))
+        briefed = briefed.where(~is_hot).unionByName(in_place, allowMissingColumns=True)
     found = briefed.withColumn("found", stream("text", "phrases", F.col("is_first").isNotNull()))
     rest = F.coalesce("found.rest", "text").alias("text")
     return found.select("doc_id", rest, "found.n_words", "found.n_removed", "found.spans")
@@ -100,6 +109,11 @@ def _copies(rows: DataFrame) -> DataFrame:
     return materialize(skew_join(rows, texts, "digest").select("doc", is_first))
 
 
+def _hot_rows(rows: DataFrame) -> list[int]:
+    repeated = rows.where(F.col("count") >= _HOT_REPEATS).orderBy(F.desc("count"), "doc")
+    return [doc for (doc,) in repeated.select("doc").take(_N_HOT_ROWS)]
+
+
 def _screen(stretches: DataFrame) -> DataFrame:
     """Per document, the ``suspects``: stretches of windows whose anchor occurs elsewhere too."""
     counted = stretches.withColumn("shared", F.count("*").over(Window.partitionBy("key")) > 1)
