@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import mapping, rows
+from tests.support import bag, mapping, rows
 from trialweave.llm import queries
 from trialweave.llm.byte_network import Architecture, ByteNetwork, Schedule, Weights, train_network
 from trialweave.llm.quality_classifier import (
+    compare_thresholds,
     keep_good_documents,
     labelled_sample,
+    load_classifier,
+    save_classifier,
     score_quality,
     train_quality_classifier,
 )
@@ -105,6 +108,38 @@ def test_the_sample_takes_whole_texts_within_both_bounds_whatever_the_partitioni
     assert len(labelled_sample(documents(spark, records), labels, 10, 10**6)) == 10
 
 
+def test_junk_is_learned_although_one_label_in_a_thousand_marks_it(spark):
+    records = [(number, (prose if number % 1000 else junk)(number, 30)) for number in range(12_000)]
+    labels = spark.range(12_000).select(F.col("id").alias("doc_id"), F.sign(F.col("id") % 1000).alias("quality"))
+    sample = labelled_sample(documents(spark, records), labels, 60, 10**6)
+    assert sorted(sample["label"].to_pylist()) == [0] * 12 + [1] * 48
+    network = train_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), schedule=Schedule(n_steps=80))
+    good, bad = (network.probabilities(pa.array([kind(f"new{n}", 30) for n in range(50)])) for kind in (prose, junk))
+    assert bad.max() < 0.3 < good.min()
+
+
+def test_a_saved_network_gives_the_same_scores(spark, trained, tmp_path):
+    save_classifier(spark, trained, path := f"{tmp_path}/network.json")
+    texts = pa.array(TEXTS)
+    assert load_classifier(spark, path).probabilities(texts).tolist() == trained.probabilities(texts).tolist()
+
+
+def test_thresholds_are_compared_on_all_rows_and_their_errors_on_the_labelled_ones(spark, trained):
+    records = [*((n, (prose if n % 2 else junk)(n, 40)) for n in range(20)), *ODD_ROWS]
+    labels = {**{n: int(n % 3 > 0) for n in range(15)}, 9001: 1, 9006: 0}
+    scores = trained.probabilities(pa.array([text for _, text in records]))
+
+    def outcome(threshold):
+        kept = [text or "" for (_, text), score in zip(records, scores) if score >= threshold]
+        verdicts = [(labels.get(doc_id), score >= threshold) for (doc_id, _), score in zip(records, scores)]
+        return threshold, len(kept), len("".join(kept).encode()), verdicts.count((1, False)), verdicts.count((0, True))
+
+    table, thresholds = spark.createDataFrame([*labels.items(), (1, None), (None, 0)], LABELS), (0, 0.3, 1.1)
+    compared = compare_thresholds(documents(spark, records), table, trained, thresholds)
+    assert rows(compared) == bag(*map(outcome, thresholds))
+    assert rows(compare_thresholds(documents(spark, []), table, trained, [0.3])) == bag((0.3, 0, 0, 0, 0))
+
+
 def test_odd_labels(spark):
     labels = [(9001, 0), (9002, None), (9006, 0), (9006, 1), (None, 1), (12345, 1)]
     sample = labelled_sample(documents(spark, ODD_ROWS), spark.createDataFrame(labels, LABELS), 10, 100)

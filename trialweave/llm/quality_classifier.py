@@ -4,13 +4,20 @@ The network needs no tokenizer and no hand-made features, so it suits any langua
 the labels mark. It is fitted on a bounded sample, and then scores every byte of every document where it lies.
 """
 
+import json
+from collections.abc import Sequence
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialweave.functions.text import null_to_empty
 from trialweave.llm.batches import text_function
-from trialweave.llm.byte_network import Architecture, ByteNetwork, Schedule, train_network
+from trialweave.llm.byte_network import Architecture, ByteNetwork, Schedule, Weights, train_network
+from trialweave.operators.ordering import sorted_page
+from trialweave.operators.skew import skew_join
+from trialweave.sources.filesystem import FileSystem
 from trialweave.workspace import materialize
 
 # The sample that the network is fitted on.
@@ -41,19 +48,20 @@ def train_quality_classifier(
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_sample_bytes: int) -> pa.Table:
     """``text`` and ``label`` of at most ``max_examples`` whole documents, of at most ``max_sample_bytes`` together.
 
-    They are drawn by a hash, passing over one that the remaining bytes have no room for; no text is cut. Null labels
-    and null ids are ignored, a document labelled twice takes the better label, a repeated row counts once and a null
-    text is empty. Only ids are shuffled to find them.
+    The two labels take turns until one runs out, so that a rare one is learned however many rows the other has. Each is
+    drawn by a hash, passing over a text that the remaining bytes have no room for; none is cut. Null labels and null
+    ids are ignored, a document labelled twice takes the better label, a repeated row counts once and a null text is
+    empty. Only ids are shuffled to find them.
     """
-    verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg((F.max("quality") > 0).cast("int").alias("label"))
-    present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    present = materialize(_verdicts(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    by_hash = [F.xxhash64("doc_id"), "doc_id"]
+    junk, good = (sorted_page(present.where(F.col("label") == label), by_hash, 0, max_examples) for label in (0, 1))
+    drawn = materialize(junk.union(good).orderBy("place", "label").limit(max_examples))
     texts = docs.select("doc_id", null_to_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
-    examples = materialize(
-        texts.select(F.xxhash64("doc_id", "text").alias("draw"), F.octet_length("text").alias("size"), "text", "label")
-    )
+    examples = materialize(texts.withColumns({"draw": F.xxhash64("doc_id", "text"), "size": F.octet_length("text")}))
+    turns = examples.select("place", "draw", "size").distinct().orderBy("place", "draw").limit(max_examples)
     chosen, room = [], max_sample_bytes
-    for draw, size in examples.select("draw", "size").distinct().orderBy("draw").limit(max_examples).collect():
+    for _, draw, size in turns.collect():
         if size <= room:
             chosen.append(draw)
             room -= size
@@ -83,3 +91,46 @@ def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = THRE
 def keep_good_documents(docs: DataFrame, network: ByteNetwork, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``quality_score`` is at least ``threshold``."""
     return docs.where(quality_score("text", network) >= threshold)
+
+
+def compare_thresholds(
+    docs: DataFrame, labels: DataFrame, network: ByteNetwork, thresholds: Sequence[float] = (0.1, THRESHOLD, 0.5, 0.9)
+) -> DataFrame:
+    """What ``keep_good_documents`` would do at each ``threshold``, from one pass that shuffles no text.
+
+    ``n_kept`` and ``bytes_kept`` cover all rows, repeated ones each time. ``n_good_lost`` and ``n_junk_kept`` count the
+    errors on the rows that have ``labels``, which should have been held out. Empty tables give zeros.
+    """
+    size = F.octet_length("text").alias("size")
+    scored = materialize(docs.select("doc_id", size, quality_score("text", network).alias("score")))
+
+    def outcome(threshold: float) -> Column:
+        kept = F.col("score") >= threshold
+        return F.struct(
+            F.lit(float(threshold)).alias("threshold"),
+            F.count_if(kept).alias("n_kept"),
+            F.zeroifnull(F.sum(F.when(kept, F.col("size")))).alias("bytes_kept"),
+            F.count_if(~kept & (F.col("label") == 1)).alias("n_good_lost"),
+            F.count_if(kept & (F.col("label") == 0)).alias("n_junk_kept"),
+        )
+
+    judged = skew_join(scored, _verdicts(labels), "doc_id", "left")
+    return judged.agg(F.array(*map(outcome, thresholds)).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def save_classifier(spark: SparkSession, network: ByteNetwork, path: str) -> None:
+    """Write a network to a new JSON file, so that later deliveries of a corpus can be scored alike."""
+    weights = {name: array.tolist() for name, array in network.weights._asdict().items()}
+    stored = {"architecture": network.architecture._asdict(), "weights": weights}
+    FileSystem(spark, path).write_text(path, json.dumps(stored))
+
+
+def load_classifier(spark: SparkSession, path: str) -> ByteNetwork:
+    """The network that ``save_classifier`` wrote."""
+    stored = json.loads(FileSystem(spark, path).read_text(path))
+    weights = {name: np.array(values, np.float32) for name, values in stored["weights"].items()}
+    return ByteNetwork(Architecture(**stored["architecture"]), Weights(**weights))
+
+
+def _verdicts(labels: DataFrame) -> DataFrame:
+    return labels.dropna(subset="quality").groupBy("doc_id").agg((F.max("quality") > 0).cast("int").alias("label"))
