@@ -96,7 +96,7 @@ def test_the_secret_scan_equals_the_base_patterns(corpus):
     ]
     for row, (_, text) in zip(corpus.run(queries.scan_for_secrets), corpus.texts, strict=True):
         found = [
-            [(kind, *match.span(group)) for match in re.finditer(pattern, text) if len(match[group]) >= least]
+            [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[group]) >= least]
             for kind, pattern, group, least in patterns
         ]
         spans = ["{}:{}:{}".format(*span) for span in sorted(sum(found, []), key=lambda span: span[1])]

@@ -1,5 +1,6 @@
 """Patterns find announced secrets, and learned formats find the rest. All credentials here are made up."""
 
+import hashlib
 import math
 import random
 import string
@@ -9,7 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import rows
-from trialweave.llm import secret_scan
+from trialweave.llm import queries, secret_scan
 from trialweave.llm.credential_formats import Sample
 from trialweave.llm.grammars import infer_automaton
 
@@ -69,6 +70,18 @@ def test_patterns_give_code_point_spans_in_order(spark):
     assert secrets_by_text(spark, list(cases)) == list(cases.values())
 
 
+def test_the_report_lists_whole_matches_while_only_the_value_is_redacted(spark, tmp_path):
+    # In the second text the key's name begins inside a run of hexadecimal digits.
+    docs = documents(spark, [(1, f'é token = "{HEX * 2}"'), (2, f"{HEX * 2}apikey=AKIA{'X7' * 8}"), (3, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = ["assign:2:43,hex:11:43", "hex:0:33,assign:32:59,access:39:59", ""]
+    digests = [hashlib.sha256(own.encode()).hexdigest() for own in spans]
+    expected = zip([1, 2, 3], [1, 1, 0], [0, 1, 0], [1, 1, 0], digests, spans)
+    assert sorted(queries.scan_for_secrets(spark, str(tmp_path)).collect()) == list(expected)
+    redacted = secret_scan.redact_secrets(docs, secret_scan.learn_formats(docs))
+    assert redacted.where("doc_id = 1").first().text == 'é token = "[REDACTED]"'
+
+
 def test_formats_learned_from_announced_keys_find_unannounced_ones_and_nothing_else(spark):
     announced = [f'{prose(seed, 20)} api_key = "{made_up_key(seed)}"' for seed in range(150)]
     bare = [f"é {prose(seed, 20)} ({made_up_key(seed)})." for seed in range(1000, 1100)]
