@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, mapping, rows, write_tables
+from tests.support import bag, mapping, plan_of, rows, write_tables
 from trialweave.operators.cooccurrence import Cooccurrence
 from trialweave.operators.recommend import explained_shares, first_meetings, trait_pulls, untried_candidates
 from trialweave.plans.insights.networks import cotrial_pagerank
@@ -125,3 +125,15 @@ def test_candidates_hold_the_best_untried_partners(spark, network, weights):
         }
         assert set(found[item, trait]) <= untried
         assert best(found[item, trait]) == best(untried)
+
+
+def test_candidates_keep_their_traits_columns_and_are_grouped_without_another_shuffle(spark, monkeypatch, network):
+    traits = [(item, "kind", trait, n, n / 2) for n, item in enumerate(ITEMS) for trait in ("common", f"t{n % 3}")]
+    table = spark.createDataFrame(traits, "item string, kind string, trait string, appeal long, pull double")
+    in_one_lane = rows(untried_candidates(network, table, k=3).drop("lane"))
+    monkeypatch.setattr("trialweave.operators.recommend.LANE_CANDIDATES", 40)
+    found = untried_candidates(network, table, k=3)
+    assert rows(found.drop("lane")) == in_one_lane and not found.where("lane > 0").isEmpty()
+    assert mapping(found, "item", "pull") == {item: n / 2 for n, item in enumerate(ITEMS)}
+    grouped = found.groupBy("item", "lane", "partner").agg(F.sum("pull"))
+    assert plan_of(grouped).count("Exchange") == plan_of(found).count("Exchange")
