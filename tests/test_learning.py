@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import mapping, published, rows, utc, write_tables
 from trialweave.functions.text import strip
+from trialweave.operators import learning
 from trialweave.operators.aliases import linked_mentions
 from trialweave.plans.learning import clustering, labels, matching, partners
 from trialweave.sources.tables import Tables
@@ -65,6 +66,27 @@ def test_a_later_drug_can_decide_the_type_and_a_very_rare_type_is_learned(spark,
     assert [found[place] for place in (20_005, 20_010, 20_015)] == ["Rare"] * 3
 
 
+def test_common_tokens_are_weighed_without_a_shuffle_and_predict_the_same(spark, monkeypatch, chance):
+    def tokens():
+        return [*chance.sample("abcdef", 3), f"rare{chance.randrange(200)}"]
+
+    examples = [(place, chance.choice("xyz"), tokens()) for place in range(600)]
+    table = spark.createDataFrame(examples, "row_ord long, label string, tokens array<string>")
+    shuffled, join = [], learning.fanned_out_join
+
+    def counted_join(asked, *others):
+        shuffled.append(asked.count())
+        return join(asked, *others)
+
+    def predicted(common_weights):
+        monkeypatch.setattr(learning, "COMMON_WEIGHTS", common_weights)
+        return rows(learning.classify(table.where("row_ord >= 100"), table.where("row_ord < 100")))
+
+    monkeypatch.setattr(learning, "fanned_out_join", counted_join)
+    assert predicted(0) == predicted(6 * 3) == predicted(1_000)
+    assert shuffled[:2] == [400, 100]
+
+
 def test_any_part_of_a_name_can_decide_the_reason(spark, tmp_path, chance):
     forms = {"Start": "Hydro{}-acid", "After a hyphen": "{}-serum", "After a slash": "{}/plasma", "Other": "{}-acid"}
     kinds = chance.choices(list(forms), k=800)
