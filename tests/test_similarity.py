@@ -48,6 +48,13 @@ def test_edit_neighbours(spark, vocabularies):
     assert rows(edit_neighbours(*frames(spark, vocabularies))) == expected
 
 
+def test_a_pair_is_a_candidate_once_however_many_signatures_it_shares(spark):
+    # The names are made up for the test.
+    names, known = ["novelinamab", "novelinmab", None], ["novelinamab", "otheravir", None]
+    found = edit_candidates(*frames(spark, [names, known]))
+    assert rows(found) == bag(("novelinamab", "novelinamab"), ("novelinmab", "novelinamab"))
+
+
 @pytest.mark.parametrize("threshold", [0.7, 0.5, 1.0])
 def test_trigram_neighbours(spark, vocabularies, threshold):
     grams = {name: {name[i : i + 3] for i in range(len(name) - 2)} for names in vocabularies for name in names}
