@@ -1,6 +1,7 @@
 """Building small data folders and comparing results."""
 
 import csv
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -90,6 +91,22 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def bytes_moved(spark, action):
+    """How many bytes the Spark jobs of ``action`` shuffle, spill and write."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(core.statusStore().lastStageAttempt, known)
+    return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes() for stage in stages)
+
+
 def run_sql(folder, query):
     """The column names and ``rows`` of a DuckDB query over a data folder."""
     with duckdb.connect() as database:

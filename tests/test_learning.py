@@ -2,12 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import islice, permutations
+from itertools import islice, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import mapping, published, rows, utc, write_tables
+from tests.support import bytes_moved, mapping, published, rows, utc, write_tables
 from trialweave.functions.text import strip
 from trialweave.operators import learning
 from trialweave.operators.aliases import linked_mentions
@@ -142,6 +142,37 @@ def test_misspellings_find_their_compound(spark, tmp_path, chance):
     assert rows(matching.learn_name_matcher(spark, relabelled)) == rows(result)
 
 
+def test_crowded_names_move_little_more_data_than_distant_ones(spark, tmp_path, chance):
+    def moved(folder, stems):
+        data_dir = write_tables(
+            tmp_path / folder,
+            compounds=[{"compound_name": "".join(letters)} for letters in stems[::2]],
+            trials=[{"drugs": "".join(letters)} for letters in stems[1::2]],
+        )
+        return bytes_moved(spark, lambda: matching.learn_name_matcher(spark, data_dir).collect())
+
+    alphabet = "abcdefghijklmnopqrstuvwxyz"
+    crowded = [("nove", *ending) for ending in product(alphabet, repeat=2)]
+    distant = [chance.choices(alphabet, k=6) for _ in crowded]
+    assert 0 < moved("crowded", crowded) < 1.5 * moved("distant", distant)
+
+
+def test_condensed_examples_teach_what_all_their_rows_do(spark):
+    number = F.col("id")
+    tokens = learning.tokens_where({f"by {divisor}": number % divisor == 0 for divisor in (2, 3, 5)})
+    training = spark.range(60_000).select(tokens.alias("tokens"), (number % 6 * (number % 7) < 2).alias("label"))
+    kinds = training.select("tokens").distinct()
+    assert rows(learning.condensed(training)) == rows(training.withColumn("weight", F.lit(1.0)))
+
+    few = learning.condensed(training, max_rows=5_000)
+    assert few.count() <= 5_000 + 2 * kinds.count()
+    totals = few.groupBy("tokens", "label").agg(F.round(F.sum("weight"), 6))
+    assert rows(totals) == rows(training.groupBy("tokens", "label").count())
+    expected = dict(list(rows(learning.score(training, kinds, 0.001))))
+    found = dict(list(rows(learning.score(few, kinds, 0.001, weight_col="weight"))))
+    assert found == pytest.approx(expected, abs=1.1 * 10**-learning.SCORE_DIGITS)
+
+
 def test_names_of_one_substance_form_one_cluster(spark, tmp_path):
     long_stem = "Azithromycin/hydroxychloroquine"
     substances = {

@@ -48,6 +48,15 @@ def test_edit_neighbours(spark, vocabularies):
     assert rows(edit_neighbours(*frames(spark, vocabularies))) == expected
 
 
+def test_further_columns_come_along_with_short_and_long_names(spark):
+    # The names are made up for the test.
+    short, long = "novelinamab", "novelinamab/otheravir/thirdomycin/fourthazole"
+    names = spark.createDataFrame(list(product([f"{short}e", f"{long}e", None], [1, None])), "text string, n int")
+    known = spark.createDataFrame([(short, "A"), (long, "B"), (None, "C")], "text string, owner string")
+    expected = [(f"{text}e", n, text, owner, 1) for text, owner in ((short, "A"), (long, "B")) for n in (1, None)]
+    assert rows(edit_neighbours(names, known), "name", "n", "match", "owner", "distance") == bag(*expected)
+
+
 def test_a_pair_is_a_candidate_once_however_many_signatures_it_shares(spark):
     # The names are made up for the test.
     names, known = ["novelinamab", "novelinmab", None], ["novelinamab", "otheravir", None]
