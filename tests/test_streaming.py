@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import awkward
-from tests.support import SCHEMAS, arrow_table, bag, rows, stated_rows, utc
+from tests.support import SCHEMAS, arrow_table, bag, link, rows, stated_rows, utc, write_tables
 from trialweave.plans.intake.loads import load_feed_files
 from trialweave.sources.store import TableStore
 from trialweave.streaming import feed, records
 from trialweave.streaming.runner import drain, source_options
-from trialweave.streaming.state import STATE_SETTINGS, first_sightings, stateful_session, thin_repeats
+from trialweave.streaming.state import JOIN_SETTINGS, STATE_SETTINGS, first_sightings, stateful_session, thin_repeats
 
 STREAMED = ("trials", "study_records")
 N_DELIVERIES = 3
@@ -166,6 +166,49 @@ def test_a_batch_costs_the_state_the_same_after_a_long_history_as_at_the_start(s
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_matching_opens_one_store_per_partition_and_looks_a_row_up_once_on_each_side(spark, tmp_path, monkeypatch):
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
+    trials = [{"raw_id": f"T{number}", "posted_at": utc("2020-03-01")} for number in range(1000)]
+    folder = write_tables(tmp_path, trials=trials, study_records=[(1, "T7", utc("2020-03-02"), None)])
+    assert rows(records.stream_match_records(spark, folder)) == bag((8, 1, "T7", 86_400))
+
+    (join,) = (state for state in progress[0]["stateOperators"] if state["operatorName"] == "symmetricHashJoin")
+    assert join["numStateStoreInstances"] == join["numShufflePartitions"]
+    assert join["customMetrics"]["rocksdbGetCount"] < 2.1 * len(trials)
+    assert all(spark.conf.get(key, None) is None for key in JOIN_SETTINGS)
+
+
+@pytest.mark.parametrize(
+    "first_run",
+    [
+        {},
+        {"join.stateFormatVersion": "2", "stateStore.rocksdb.trackTotalNumberOfRows": "true"},
+        {"stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"},
+    ],
+    ids=["by default", "in four stores", "on the heap"],
+)
+def test_matching_resumes_with_odd_rows_however_its_state_was_first_kept(spark, tmp_path, first_run):
+    def land(session, name, **tables):
+        for table, content in tables.items():
+            (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(table, content), tmp_path / f"{table}.parquet" / name)
+        return rows(records.stream_match_records(session, str(tmp_path), str(tmp_path / "store")))
+
+    def listing(row_ord, raw_id, posted_at=utc("2020-03-01")):
+        return {"row_ord": row_ord, "raw_id": raw_id, "posted_at": posted_at}
+
+    session = spark.newSession()
+    for key, value in first_run.items():
+        session.conf.set(f"spark.sql.streaming.{key}", value)
+    early = [listing(1, link("T1")), listing(1, link("T1")), listing(2, None), listing(3, "T2", None), listing(4, "")]
+    fetches = [(1, "T2", utc("2020-03-08"), None), (2, None, utc("2020-03-02"), None), (3, "T1", None, None)]
+    assert land(session, "early.parquet", trials=early, study_records=fetches * 2) == bag()
+    fetches += [(4, "T1", utc("2020-03-01"), None), (5, "", utc("2020-03-01 00:01"), None)]
+    found = land(spark, "late.parquet", trials=[listing(5, "T2")], study_records=fetches)
+    assert found == bag((1, 4, "T1", 0), (1, 4, "T1", 0), (4, 5, "", 60), (5, 1, "T2", 604_800))
+
+
 def test_a_revision_is_upserted_without_opening_the_stored_trials(spark, tmp_path):
     def land(name, trials):
         pq.write_table(arrow_table("trials", trials), tmp_path / "trials.parquet" / name)

stream_match_records: do less state-store work for each row

Symptom: stream_match_records took 678 CPU seconds a GB on 700,000 trials, nearly all of it in the join of the two streams.
Evidence: The join stage had 36 of 40 JVM seconds. It opened four RocksDB stores a partition and read every entry before writing it, only to count stored rows; the stores' preallocated files passed 0.3 GB of disk even on 7,000 trials.
Fix: The join keeps one store a partition and no longer counts its rows, so progress reports lack that total. Keys and lanes are unchanged, and existing output folders resume in the format they began with.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1597 -> 970 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10430 -> 3866 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 139 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1508 -> 862 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,7 @@ from trialweave.operators.documents import FETCH_COLUMNS
 from trialweave.sources.store import TableStore
 from trialweave.sources.tables import Tables
 from trialweave.streaming.runner import drain, source_options
-from trialweave.streaming.state import first_sightings, stateful_session
+from trialweave.streaming.state import first_sightings, stateful_session, tune_for_join
 
 
 def stream_interventions(
@@ -51,6 +51,7 @@ def stream_match_records(
     among tasks. ``within_hours`` and ``lanes`` shape that state, and must stay the same for one ``output_dir``.
     """
     tables, store = Tables(stateful_session(spark), data_dir), TableStore(spark, output_dir)
+    tune_for_join(tables.spark)
     options, reach = source_options(files_per_batch), within_hours * MICROS_PER_HOUR
     posted, fetched = F.unix_micros("posted_at"), F.unix_micros("fetched_at")
 

@@ -6,7 +6,7 @@ the stream first runs, and keeps them.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,26 +17,40 @@ from pyspark.sql import DataFrame, SparkSession
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 STATE_SETTINGS = {
     # The default store holds all keys on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # All stores of an executor share one cache of a fixed size.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
+JOIN_SETTINGS = {
+    # One store for each partition instead of four. A stream keeps the format of its first run.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting the stored rows, only for progress reports, costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def stateful_session(spark: SparkSession) -> SparkSession:
     """A copy of the session with those ``STATE_SETTINGS`` that it does not set itself. The caller's is not changed."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in STATE_SETTINGS.items():
-        if session.conf.get(key, None) is None:
-            session.conf.set(key, value)
+    _set_defaults(session, STATE_SETTINGS)
     return session
 
 
+def tune_for_join(session: SparkSession) -> None:
+    """Give a ``stateful_session`` those ``JOIN_SETTINGS`` that it does not set itself, if its state is in RocksDB.
+
+    A join of two streams writes two entries for every row, so work in the state store is most of its cost.
+    """
+    if session.conf.get(_PROVIDER) == STATE_SETTINGS[_PROVIDER]:
+        _set_defaults(session, JOIN_SETTINGS)
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key, in the batch in which it first arrives, however late its repeats come.
 
@@ -54,6 +68,12 @@ def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(partial(_first_rows, list(keys)), stream.schema)
 
 
+def _set_defaults(session: SparkSession, defaults: Mapping[str, str]) -> None:
+    for key, value in defaults.items():
+        if session.conf.get(key, None) is None:
+            session.conf.set(key, value)
+
+
 def _first_rows(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         numbered = pa.table([*batch.select(keys).columns, np.arange(batch.num_rows)], [*keys, "_place"])
