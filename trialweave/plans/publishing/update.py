@@ -31,11 +31,13 @@ _REVIEWED_COLUMNS = {
 _IGNORED = "NOT resolved AND ignored"
 _MISSING = "NOT resolved AND NOT ignored"
 
+# Trial types are first sought in this many rows at the start of the feed, so at most as many are broadcast.
+_OPENING_ROWS = 1000
+
 
 class _NameReview(NamedTuple):
-    """What one pass over the feed's drug lists gives: stored tables, from which all reports are then derived."""
+    """What one pass over the feed's drug lists gives: stored tables, from which all reports on names are derived."""
 
-    tallies: DataFrame
     names: DataFrame
     missing: DataFrame
 
@@ -56,11 +58,12 @@ def run_data_update(
     for name, columns in _REVIEWED_COLUMNS.items():
         require_columns(getattr(tables, name), columns, name)
     refreshed = refresh.refreshed_catalog(trials, compounds, tables.corrections, links_in_blocks)
-    catalog, review, missing_urls = side_by_side(
+    catalog, review, missing_urls, trial_types = side_by_side(
         spark,
         partial(checkpoint, refreshed.rows),
         partial(_review_names, trials, compounds, tables.ignored_names, tables),
         partial(_audit_urls, trials),
+        partial(_audit_types, trials, tables.corrections),
     )
     report = review.missing.withColumnsRenamed(refresh.REPORT_HEADERS)
     outputs = {
@@ -68,7 +71,8 @@ def run_data_update(
         "missing": partial(write_sorted_report, report, key="Drugs", list_col="Pubchem"),
         **refreshed.companions,
     }
-    _publish_with_audits(output_dir, outputs, {"missing_urls": missing_urls, **_name_audits(compounds, review)})
+    audits = {"missing_urls": missing_urls, **_name_audits(compounds, review), "trial_types": trial_types}
+    _publish_with_audits(output_dir, outputs, audits)
     has_trials = F.col("n_mentions") > 0 if links_in_blocks else F.col("trials_html").isNotNull()
     return _totals(missing_urls, review, catalog.select(has_trials.alias("has_trials")))
 
@@ -99,17 +103,19 @@ def run_update_from_files(
         partial(_load_ignore_lists, tables, ignore_dir),
     )
     refreshed = refresh.refreshed_catalog(feed.rows, sheets.rows, tables.corrections, links_in_blocks)
-    catalog, review, missing_urls = side_by_side(
+    catalog, review, missing_urls, trial_types = side_by_side(
         spark,
         partial(number_rows, refreshed.rows, LINE_ORDER, ROW_ORDER),
         partial(_review_names, feed.rows, sheets.rows, ignored.rows, tables),
         partial(_audit_urls, feed.rows),
+        partial(_audit_types, feed.rows, tables.corrections),
     )
     report = refresh.numbered_report(review.missing)
     outputs = {"catalog": partial(write_tsv, catalog.select(ROW_ORDER, *refreshed.rows.columns).drop("landed_at"))}
     for product in (report, refreshed, feed, sheets, ignored):
         outputs |= product.companions
-    _publish_with_audits(output_dir, outputs, {"missing_urls": missing_urls, **_name_audits(sheets.rows, review)})
+    audits = {"missing_urls": missing_urls, **_name_audits(sheets.rows, review), "trial_types": trial_types}
+    _publish_with_audits(output_dir, outputs, audits)
 
     links = "string(NULL) AS trials_html" if links_in_blocks else "trials_html"
     entries = ("'catalog' AS output", "row_ord AS place", "compound_name AS name", "pubchem", "drug_status", links)
@@ -123,22 +129,38 @@ def _load_ignore_lists(tables: Tables, ignore_dir: str | None) -> refresh.Produc
 
 
 def _review_names(trials: DataFrame, catalog: DataFrame, ignored: DataFrame, lookups: Tables) -> _NameReview:
-    tallies = checkpoint(mention_tallies(trials, lookups.corrections, by=["trial_type"], first_ord=F.min("row_ord")))
+    tallies = checkpoint(mention_tallies(trials, lookups.corrections))
     spellings = tallies.groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
     names = checkpoint(flag_ignored(flag_resolved(spellings, catalog), ignored))
-    return _NameReview(tallies, names, checkpoint(lookup_identifiers(names.where(_MISSING), lookups.name_registry)))
+    return _NameReview(names, checkpoint(lookup_identifiers(names.where(_MISSING), lookups.name_registry)))
 
 
 def _audit_urls(trials: DataFrame) -> DataFrame:
     return checkpoint(audit.audit_nulls(extract_anchors(trials), ["trial_url"]))
 
 
+def _audit_types(trials: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each ``trial_type`` among the mentions, sorted by the ``first_ord`` at which it is seen.
+
+    No later row can come first for a type that the feed's opening rows mention a drug under. So only the rows of the
+    other types, usually the rare ones, are tallied by spelling and type.
+    """
+
+    def first_seen(rows: DataFrame) -> DataFrame:
+        tallies = mention_tallies(rows, corrections, by=["trial_type"], first_ord=F.min(ROW_ORDER))
+        return checkpoint(audit.distinct_values(tallies, "trial_type", "first_ord"))
+
+    early = first_seen(trials.orderBy(F.asc_nulls_last(ROW_ORDER)).limit(_OPENING_ROWS))
+    settled = F.broadcast(early.select(F.col("trial_type").alias("_settled")))
+    late = first_seen(trials.join(settled, F.equal_null("trial_type", "_settled"), "left_anti"))
+    return early.union(late).orderBy("first_ord")
+
+
 def _name_audits(catalog: DataFrame, review: _NameReview) -> dict[str, DataFrame]:
     collisions = audit.case_collisions(review.names).withColumn("spellings", F.array_join("spellings", "|"))
     return {
         "case_collisions": collisions.orderBy(F.desc("n_spellings"), "lower_name"),
         "mention_counts": audit.mention_counts(review.names, catalog).orderBy(F.desc("n_joined"), "drug"),
-        "trial_types": audit.distinct_values(review.tallies, "trial_type", "first_ord").orderBy("first_ord"),
     }
 
 
