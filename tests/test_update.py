@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import bytes_moved, published, read_delimited, settings, write_tables
+from tests.support import bag, bytes_moved, link, published, read_delimited, rows, settings, write_tables
+from trialweave.operators.cleaning import common_spellings, mention_tallies
 from trialweave.plans.publishing.update import run_data_update
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -48,3 +49,33 @@ def test_spellings_are_not_shuffled_once_for_each_trial_type(spark, tmp_path):
         return moved_by_update(spark, tmp_path / str(n_types), trials=trials)
 
     assert moved(100) < 1.5 * moved(1)
+
+
+def test_mentions_of_a_common_spelling_are_not_shuffled_to_be_matched(spark, tmp_path):
+    def moved(n_rows):
+        trials = [{"raw_id": link(f"T{n}"), "drugs": "Placebo" if n else "A"} for n in range(n_rows)]
+        return moved_by_update(spark, tmp_path / str(n_rows), trials=trials, compounds=[{"compound_name": "A"}])
+
+    assert moved(50_000) < 1.5 * moved(2000)
+
+
+@pytest.mark.parametrize("most", [1, 4, 1000], ids=["none is common", "one is common", "all repeated ones are common"])
+def test_links_keep_their_feed_order_whichever_spellings_are_common(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr("trialweave.operators.cleaning.MAX_COMMON_SPELLINGS", most)
+    listings = [("T1", "A, A"), ("T2", "Ay"), (None, "A"), ("T3", None), ("T4", "ND:a, B"), ("T1", "A,"), ("", "Ay, C")]
+    folder = write_tables(
+        tmp_path / "in",
+        trials=[{"raw_id": raw_id, "drugs": drugs} for raw_id, drugs in listings],
+        corrections=[("Ay", "A"), ("ND:a", "A"), ("B", "ND:b"), ("C", "B"), ("C", "B"), (None, "A")],
+        compounds=[{"compound_name": name} for name in ("A", "B", "D", "", None)],
+    )
+    run_data_update(spark, folder, tmp_path / "out")
+    links = bag(*((line[1], line[-1]) for line in output(tmp_path / "out", "catalog")))
+    assert links == bag(("A", "T1, T1, T2, T4, T1, "), ("B", ", "), ("D", ""), ("", "T1"), ("", ""))
+
+
+@pytest.mark.parametrize("n_rare", [0, 1000])
+def test_the_common_spellings_do_not_grow_with_the_vocabulary(spark, monkeypatch, n_rare):
+    monkeypatch.setattr("trialweave.operators.cleaning.MAX_COMMON_SPELLINGS", 10)
+    trials = spark.createDataFrame([(f"A, D{n}, D{n}",) for n in range(n_rare)], "drugs string")
+    assert rows(common_spellings(mention_tallies(trials, {}))) == (bag(("A",)) if n_rare else bag())

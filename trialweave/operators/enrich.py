@@ -37,7 +37,8 @@ LIST_SEPARATOR = ", "
 # Shortens a block of links to what the caller needs of it, before the blocks are strung together.
 Condenser = Callable[[Column], Column]
 
-_REFRESHED_COLUMNS = ("compound_name", *NAME_LIST_COLUMNS, "drug_status")
+# What a refresh needs of the catalog.
+REFRESHED_COLUMNS = ("compound_name", *NAME_LIST_COLUMNS, "drug_status")
 
 
 def collect_trial_blocks(mentions: DataFrame, key: str = "drug", value: str = "raw_id") -> DataFrame:
@@ -94,6 +95,7 @@ def refresh_catalog(
     corrections: Corrections,
     match: str = "exact",
     condense: Condenser | None = None,
+    common: DataFrame | None = None,
 ) -> DataFrame:
     """The catalog as it is published: every row, with ``trials_html`` added and its status tagged.
 
@@ -101,8 +103,10 @@ def refresh_catalog(
     catalog spelling that equals the name in lower case, as a join through the alias index does.
     ``match="canonical"`` attaches mentions of any alias in any case, lists each trial once and adds
     ``n_trials``. Unknown catalog columns pass through.
+
+    A caller that knows the feed's ``common_spellings`` can pass them to make an exact match shuffle less.
     """
-    key, links = _links(trials, catalog, corrections, match)
+    key, links = _links(trials, catalog, corrections, match, common)
     rollup = collect_trials(links, "owner", "links", condense).withColumnRenamed("owner", key)
     enriched = join_to_aggregate(catalog, rollup, key)
     counts = [F.zeroifnull("n_mentions").alias("n_trials")] if match == "canonical" else []
@@ -110,7 +114,11 @@ def refresh_catalog(
 
 
 def refresh_in_blocks(
-    trials: DataFrame, catalog: DataFrame, corrections: Corrections, match: str = "exact"
+    trials: DataFrame,
+    catalog: DataFrame,
+    corrections: Corrections,
+    match: str = "exact",
+    common: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """``refresh_catalog`` as two tables, in which no cell and no task grows with a drug's trials.
 
@@ -118,7 +126,7 @@ def refresh_in_blocks(
     they give. The links come per ``block`` and ``compound_name``, or catalog ``row_ord`` if the match is canonical.
     Joined in the order of their blocks they are that cell.
     """
-    key, links = _links(trials, catalog, corrections, match)
+    key, links = _links(trials, catalog, corrections, match, common)
     count = "n_trials" if match == "canonical" else "n_mentions"
     totals = {count: F.count("*")} | ({} if match == "canonical" else {"n_links": F.sum("n_aliases")})
     rollup = links.groupBy("owner").agg(*(total.alias(name) for name, total in totals.items()))
@@ -151,13 +159,15 @@ def _as_published(tagged: DataFrame) -> DataFrame:
     return flatten_for_export(parse_list_columns(tagged, NAME_LIST_COLUMNS))
 
 
-def _links(trials: DataFrame, catalog: DataFrame, corrections: Corrections, match: str) -> tuple[str, DataFrame]:
+def _links(
+    trials: DataFrame, catalog: DataFrame, corrections: Corrections, match: str, common: DataFrame | None
+) -> tuple[str, DataFrame]:
     """The catalog column by which trials are attached; and its value as ``owner`` of a feed row's ``links``."""
-    require_columns(catalog, _REFRESHED_COLUMNS, "compounds")
+    require_columns(catalog, REFRESHED_COLUMNS, "compounds")
     require_columns(trials, (ROW_ORDER, "raw_id", "drugs"), "trials")
     listings = identified(trials.select(ROW_ORDER, "raw_id", "drugs"))
     if match == "exact":
-        return "compound_name", _links_by_name(listings, catalog, corrections)
+        return "compound_name", _links_by_name(listings, catalog, corrections, common)
     if match == "canonical":
         return ROW_ORDER, _links_by_alias(listings, catalog, corrections)
     raise ValueError(f"match must be 'exact' or 'canonical', not {match!r}")
@@ -172,9 +182,11 @@ def _alias_counts(catalog: DataFrame) -> DataFrame:
     return counts.select("drug", n_aliases).dropna()
 
 
-def _links_by_name(listings: DataFrame, catalog: DataFrame, corrections: Corrections) -> DataFrame:
+def _links_by_name(
+    listings: DataFrame, catalog: DataFrame, corrections: Corrections, common: DataFrame | None
+) -> DataFrame:
     """Each mention of a compound's exact name, as ``owner``, with the ``links`` it adds to that compound's list."""
-    mentions = mentions_of(listings, corrections, checkpoint(_alias_counts(catalog)))
+    mentions = mentions_of(listings, corrections, checkpoint(_alias_counts(catalog)), common)
     # Repeating a link in place avoids multiplying the mentions in a join to the alias index.
     links = F.array_join(F.array_repeat("raw_id", "n_aliases"), LIST_SEPARATOR)
     return mentions.select(F.col("drug").alias("owner"), ROW_ORDER, "n_aliases", links.alias("links"))

@@ -140,12 +140,17 @@ def export_catalog_tsv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def refreshed_catalog(
-    trials: DataFrame, catalog: DataFrame, corrections: DataFrame, links_in_blocks: bool = False, match: str = "exact"
+    trials: DataFrame,
+    catalog: DataFrame,
+    corrections: DataFrame,
+    links_in_blocks: bool = False,
+    match: str = "exact",
+    common: DataFrame | None = None,
 ) -> Product:
     """The catalog with its trials attached, or with ``trial_links`` to be published beside it."""
     if not links_in_blocks:
-        return Product(enrich.refresh_catalog(trials, catalog, corrections, match), {})
-    tagged, links = enrich.refresh_in_blocks(trials, catalog, corrections, match)
+        return Product(enrich.refresh_catalog(trials, catalog, corrections, match, common=common), {})
+    tagged, links = enrich.refresh_in_blocks(trials, catalog, corrections, match, common)
     return Product(tagged, {"trial_links": partial(write_tsv, links)})
 
 

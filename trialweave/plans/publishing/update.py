@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from trialweave.operators import audit
 from trialweave.operators.aliases import flag_ignored, flag_resolved
-from trialweave.operators.cleaning import extract_anchors, mention_tallies
+from trialweave.operators.cleaning import common_spellings, extract_anchors, mention_tallies
+from trialweave.operators.enrich import REFRESHED_COLUMNS
 from trialweave.operators.identifiers import lookup_identifiers
 from trialweave.operators.ordering import number_rows
 from trialweave.plans.intake.deliveries import landed_files
@@ -21,11 +22,12 @@ from trialweave.sources.sinks import Writer, publish, write_sorted_report, write
 from trialweave.sources.tables import Tables
 from trialweave.workspace import checkpoint, materialize, side_by_side
 
-# What the review of names reads. It is checked before any work starts, not hours into a large run.
-_REVIEWED_COLUMNS = {
+# What the update reads. It is checked before any work starts, not hours into a large run.
+_REQUIRED_COLUMNS = {
     "trials": ("row_ord", "raw_id", "drugs", "trial_type"),
     "ignored_names": ("drug",),
     "name_registry": REGISTRY_COLUMNS,
+    "compounds": REFRESHED_COLUMNS,
 }
 
 _IGNORED = "NOT resolved AND ignored"
@@ -55,13 +57,15 @@ def run_data_update(
     """
     tables = Tables(spark, data_dir)
     trials, compounds = tables.trials, tables.compounds
-    for name, columns in _REVIEWED_COLUMNS.items():
+    for name, columns in _REQUIRED_COLUMNS.items():
         require_columns(getattr(tables, name), columns, name)
-    refreshed = refresh.refreshed_catalog(trials, compounds, tables.corrections, links_in_blocks)
+    tallies = checkpoint(mention_tallies(trials, tables.corrections))
+    common = common_spellings(tallies)
+    refreshed = refresh.refreshed_catalog(trials, compounds, tables.corrections, links_in_blocks, common=common)
     catalog, review, missing_urls, trial_types = side_by_side(
         spark,
         partial(checkpoint, refreshed.rows),
-        partial(_review_names, trials, compounds, tables.ignored_names, tables),
+        partial(_review_names, tallies, compounds, tables.ignored_names, tables),
         partial(_audit_urls, trials),
         partial(_audit_types, trials, tables.corrections),
     )
@@ -102,11 +106,13 @@ def run_update_from_files(
         partial(refresh.load_sheets, tables, sheet_dir),
         partial(_load_ignore_lists, tables, ignore_dir),
     )
-    refreshed = refresh.refreshed_catalog(feed.rows, sheets.rows, tables.corrections, links_in_blocks)
+    tallies = checkpoint(mention_tallies(feed.rows, tables.corrections))
+    common = common_spellings(tallies)
+    refreshed = refresh.refreshed_catalog(feed.rows, sheets.rows, tables.corrections, links_in_blocks, common=common)
     catalog, review, missing_urls, trial_types = side_by_side(
         spark,
         partial(number_rows, refreshed.rows, LINE_ORDER, ROW_ORDER),
-        partial(_review_names, feed.rows, sheets.rows, ignored.rows, tables),
+        partial(_review_names, tallies, sheets.rows, ignored.rows, tables),
         partial(_audit_urls, feed.rows),
         partial(_audit_types, feed.rows, tables.corrections),
     )
@@ -128,8 +134,7 @@ def _load_ignore_lists(tables: Tables, ignore_dir: str | None) -> refresh.Produc
     return refresh.Product(accepted(parsed, "drug"), {"ignore_quarantine": quarantined(parsed).write.parquet})
 
 
-def _review_names(trials: DataFrame, catalog: DataFrame, ignored: DataFrame, lookups: Tables) -> _NameReview:
-    tallies = checkpoint(mention_tallies(trials, lookups.corrections))
+def _review_names(tallies: DataFrame, catalog: DataFrame, ignored: DataFrame, lookups: Tables) -> _NameReview:
     spellings = tallies.groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
     names = checkpoint(flag_ignored(flag_resolved(spellings, catalog), ignored))
     return _NameReview(names, checkpoint(lookup_identifiers(names.where(_MISSING), lookups.name_registry)))
