@@ -7,10 +7,10 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, mapping, plan_of, rows, write_tables
+from tests.support import bag, bytes_moved, link, mapping, plan_of, rows, settings, write_tables
 from trialweave.operators.cooccurrence import Cooccurrence
 from trialweave.operators.recommend import explained_shares, first_meetings, trait_pulls, untried_candidates
-from trialweave.plans.insights.networks import cotrial_pagerank
+from trialweave.plans.insights.networks import cotrial_pagerank, cotrial_pairs
 
 ITEMS = [f"d{number:02d}" for number in range(70)]
 
@@ -40,6 +40,41 @@ def test_repeated_pairs(network, groups, weights):
     assert rows(network.repeated_pairs()) == bag(*expected)
 
 
+@pytest.mark.parametrize(("task_rows", "most_common"), [(34, 60), (100_000, 1)], ids=["with hot keys", "without"])
+def test_repeated_pairs_are_the_same_however_groups_and_items_are_routed(spark, monkeypatch, task_rows, most_common):
+    monkeypatch.setattr("trialweave.operators.skew.TASK_ROWS", task_rows)
+    monkeypatch.setattr("trialweave.operators.skew.MAX_COMMON_KEYS", most_common)
+    chance = random.Random(7)
+    groups = [chance.sample(ITEMS, size) for size in (1, 2, 3) * 20 + (15, 16, 16, 17, 17, 32, 33)]
+    memberships = [(item, f"g{number}") for number, members in enumerate(groups) for item in members]
+    n = Counter(item for item, _ in memberships)
+    weights = Counter(pair for members in groups for pair in permutations(members, 2))
+    expected = [(a, b, shared, n[a], n[b]) for (a, b), shared in weights.items() if a < b and shared > 1]
+    network = Cooccurrence(spark.createDataFrame(memberships * 2, "item string, group string"), tile_items=8)
+    assert rows(network.repeated_pairs()) == bag(*expected)
+
+
+def test_pairs_ignore_nulls_empty_names_and_repeated_listings(spark, tmp_path):
+    listings = [(link("T1"), "A, b, a,"), ("T1", "B, A"), ("", "Ay"), ("", "B, , ND:c"), ("T2", "A, ND:c")]
+    trials = [{"raw_id": raw_id, "drugs": drugs} for raw_id, drugs in [*listings, ("T3", None), (None, "A, B")] * 2]
+    folder = write_tables(tmp_path, trials=trials, corrections=[("Ay", "A")])
+    assert rows(cotrial_pairs(spark, folder)) == bag(("a", "b", 2, 3, 2, round(2 / 3, 12)))
+
+
+def test_finding_pairs_does_not_move_a_name_for_each_membership(spark):
+    def moved(name_bytes):
+        chance = random.Random(8)
+        names = F.lit([chance.randbytes(name_bytes).hex() for _ in range(200)])
+        # Group after group holds one of a hundred fixed couples.
+        place = 2 * F.pmod(F.hash(F.floor(F.col("id") / 2)), F.lit(100)) + F.col("id") % 2
+        item, group = F.get(names, place.cast("int")).alias("item"), F.floor(F.col("id") / 2).alias("group")
+        network = Cooccurrence(spark.range(200_000).select(item, group))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return bytes_moved(spark, lambda: rows(network.repeated_pairs()))
+
+    assert moved(200) < 1.2 * moved(4)
+
+
 @pytest.mark.parametrize("whole_group_items", [30, 29], ids=["groups fit a task", "a group is too large"])
 def test_pagerank_job_equals_the_iteration_over_pairs(spark, tmp_path, monkeypatch, groups, weights, whole_group_items):
     monkeypatch.setattr("trialweave.operators.centrality.WHOLE_GROUP_ITEMS", whole_group_items)

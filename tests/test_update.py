@@ -61,7 +61,7 @@ def test_mentions_of_a_common_spelling_are_not_shuffled_to_be_matched(spark, tmp
 
 @pytest.mark.parametrize("most", [1, 4, 1000], ids=["none is common", "one is common", "all repeated ones are common"])
 def test_links_keep_their_feed_order_whichever_spellings_are_common(spark, tmp_path, monkeypatch, most):
-    monkeypatch.setattr("trialweave.operators.cleaning.MAX_COMMON_SPELLINGS", most)
+    monkeypatch.setattr("trialweave.operators.skew.MAX_COMMON_KEYS", most)
     listings = [("T1", "A, A"), ("T2", "Ay"), (None, "A"), ("T3", None), ("T4", "ND:a, B"), ("T1", "A,"), ("", "Ay, C")]
     folder = write_tables(
         tmp_path / "in",
@@ -76,6 +76,6 @@ def test_links_keep_their_feed_order_whichever_spellings_are_common(spark, tmp_p
 
 @pytest.mark.parametrize("n_rare", [0, 1000])
 def test_the_common_spellings_do_not_grow_with_the_vocabulary(spark, monkeypatch, n_rare):
-    monkeypatch.setattr("trialweave.operators.cleaning.MAX_COMMON_SPELLINGS", 10)
+    monkeypatch.setattr("trialweave.operators.skew.MAX_COMMON_KEYS", 10)
     trials = spark.createDataFrame([(f"A, D{n}, D{n}",) for n in range(n_rare)], "drugs string")
     assert rows(common_spellings(mention_tallies(trials, {}))) == (bag(("A",)) if n_rare else bag())

@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 
 from trialweave.functions.markup import anchor_text, anchor_url
 from trialweave.functions.text import named, null_to_empty, parse_flag, parse_list, quoted, split_commas
-from trialweave.operators.skew import join_common_in_place, skew_join
+from trialweave.operators.skew import common_keys, join_common_in_place, skew_join
 from trialweave.schema import FLAG_COLUMNS, require_columns
 from trialweave.workspace import checkpoint
 
 # The feed starts the name of an intervention that is not a drug with this.
 NON_DRUG_PREFIXES = ("ND:",)
 
-# A spelling is common if it has over one in this many mentions, so no feed has more common spellings than this.
-MAX_COMMON_SPELLINGS = 100_000
-
 Corrections = DataFrame | Mapping[str, str]
 
 
@@ -139,9 +136,8 @@ def mention_tallies(
 
 
 def common_spellings(tallies: DataFrame) -> DataFrame:
-    """The commonest values of ``raw_drug`` in stored ``mention_tallies``; at most ``MAX_COMMON_SPELLINGS``."""
-    (total,) = tallies.agg(F.zeroifnull(F.sum("n_mentions"))).first()
-    return tallies.where(F.col("n_mentions") > max(1, total / MAX_COMMON_SPELLINGS)).select("raw_drug")
+    """The commonest values of ``raw_drug`` in stored ``mention_tallies``, few enough to broadcast for any feed."""
+    return common_keys(tallies, "raw_drug", "n_mentions")
 
 
 def spelling_counts(trials: DataFrame, corrections: Corrections) -> DataFrame:

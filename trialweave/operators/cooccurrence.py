@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialweave.operators.partitioning import shuffle_width
-from trialweave.operators.skew import fanned_out_join, is_hot, skew_join
+from trialweave.operators.skew import common_keys, fanned_out_join, is_hot, join_common_in_place, skew_join
 from trialweave.workspace import materialize
 
 # Groups are matched in tiles of about this many items, so no task takes a large group whole.
@@ -63,7 +63,8 @@ class Cooccurrence:
         regulars = self.items.dropna(subset="home").where(F.col("n_groups") > 1).withColumn("home", large_home)
         network = copy.copy(self)
         network.items = items = materialize(regulars.withColumn("number", F.monotonically_increasing_id()))
-        away = materialize(network._away().select(F.col("number").alias("item"), "group", "size", "home"))
+        away = network._away(common_keys(items, "item", "n_groups"))
+        away = materialize(away.select(F.col("number").alias("item"), "group", "size", "home"))
         at_home = items.dropna(subset="home").select(F.col("home").alias("group"), F.col("number").alias("item"))
         network._residents = away.where(F.col("size") > SMALL_GROUP_ITEMS).select("group", "item").union(at_home)
 
@@ -148,9 +149,16 @@ class Cooccurrence:
         renamed._residents, renamed._expanded = renamed.members.select("group", "item"), renamed.members
         return renamed
 
-    def _away(self) -> DataFrame:
-        """The memberships outside the item's home, if it has one, with the columns of ``items``."""
-        return skew_join(self._expanded, self.items, "item").where(~F.equal_null("group", "home"))
+    def _away(self, common: DataFrame | None = None) -> DataFrame:
+        """The memberships outside the item's home, if it has one, with the columns of ``items``.
+
+        Those of the ``common`` items are not shuffled.
+        """
+        if common is None:
+            housed = skew_join(self._expanded, self.items, "item")
+        else:
+            housed = join_common_in_place(self._expanded, self.items, "item", common)
+        return housed.where(~F.equal_null("group", "home"))
 
     def _meetings(self, away: DataFrame) -> DataFrame:
         """Each ``item`` and ``partner`` that share ``n_away`` groups of ``away``; the item has the lower ``home``."""

@@ -21,6 +21,9 @@ TASK_ROWS = 100_000
 # This many rows of two numbers take about 64 MB as a broadcast hash table.
 BROADCAST_ROWS = 1_000_000
 
+# A key is common if it has over one in this many rows, so no table has more common keys than this.
+MAX_COMMON_KEYS = 100_000
+
 # One task merges the sketches of this many others.
 SKETCH_FAN_IN = 1024
 
@@ -69,10 +72,16 @@ def skew_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str], how
     return SkewedTable(rows, on).join(partners, how)
 
 
+def common_keys(counts: DataFrame, on: str, count: str) -> DataFrame:
+    """The commonest values of ``on``, at most ``MAX_COMMON_KEYS``, in a stored table with the ``count`` of each."""
+    (total,) = counts.agg(F.zeroifnull(F.sum(count))).first()
+    return counts.where(F.col(count) > max(1, total / MAX_COMMON_KEYS)).select(quoted(on))
+
+
 def join_common_in_place(rows: DataFrame, partners: DataFrame, on: str, common: DataFrame) -> DataFrame:
     """An inner ``skew_join`` that does not shuffle the rows whose key is in ``common``. It reads both sides twice.
 
-    Those keys and their partners are broadcast, so their number must have a bound that holds at any size.
+    Those keys and their partners are broadcast, so take them from ``common_keys`` and keep ``partners`` unique by key.
     """
     keys = F.broadcast(common.select(quoted(on)))
     in_place = rows.join(F.broadcast(partners.join(keys, on, "left_semi")), on)
