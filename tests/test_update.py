@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import bag, bytes_moved, link, published, read_delimited, rows, settings, write_tables
+from tests.support import bag, bytes_moved, link, plan_of, published, read_delimited, rows, settings, write_tables
 from trialweave.operators.cleaning import common_spellings, mention_tallies
 from trialweave.plans.publishing.update import run_data_update
 
@@ -79,3 +79,15 @@ def test_the_common_spellings_do_not_grow_with_the_vocabulary(spark, monkeypatch
     monkeypatch.setattr("trialweave.operators.skew.MAX_COMMON_KEYS", 10)
     trials = spark.createDataFrame([(f"A, D{n}, D{n}",) for n in range(n_rare)], "drugs string")
     assert rows(common_spellings(mention_tallies(trials, {}))) == (bag(("A",)) if n_rare else bag())
+
+
+def test_the_audits_of_names_only_sort_what_the_update_has_stored(spark, tmp_path, monkeypatch):
+    audits = {}
+    monkeypatch.setattr("trialweave.plans.publishing.update.preview", audits.__setitem__)
+    compounds = [{"compound_name": "A", "other_names": "a, Bee"}] * 2 + [{"compound_name": None}]
+    trials = [{"drugs": drugs} for drugs in ("A, a, A", None, "BEE,", "C")]
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        run_data_update(spark, write_tables(tmp_path, trials=trials, compounds=compounds))
+        assert [plan_of(audits[name]).count("Exchange") for name in ("mention_counts", "case_collisions")] == [1, 1]
+    assert rows(audits["mention_counts"]) == bag(("A", 2, 8), ("a", 1, 4), ("BEE", 1, 2), ("", 1, 1), ("C", 1, 1))
+    assert rows(audits["case_collisions"]) == bag(("a", 2, "A|a"))

@@ -12,10 +12,15 @@ from trialweave.schema import ROW_ORDER
 
 
 def mention_counts(spellings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add to ``drug`` and ``n_mentions`` the ``n_joined`` rows they become in a join to the alias index."""
-    n_aliases = build_alias_index(catalog).groupBy("alias").agg(F.count("*").alias("n_aliases"))
+    """Add to ``drug`` and ``n_mentions`` the ``n_joined`` rows they become in a join to the alias index.
+
+    Spellings that ``flag_resolved`` has counted against this catalog bring their ``n_aliases`` and need no join.
+    """
+    if "n_aliases" not in spellings.columns:
+        n_aliases = build_alias_index(catalog).groupBy("alias").agg(F.count("*").alias("n_aliases"))
+        spellings = resolve_aliases(spellings, n_aliases)
     n_joined = F.col("n_mentions") * F.coalesce("n_aliases", F.lit(1))
-    return resolve_aliases(spellings, n_aliases).select("drug", "n_mentions", n_joined.alias("n_joined"))
+    return spellings.select("drug", "n_mentions", n_joined.alias("n_joined"))
 
 
 def case_collisions(df: DataFrame, col: str = "drug") -> DataFrame:

@@ -136,8 +136,9 @@ def _load_ignore_lists(tables: Tables, ignore_dir: str | None) -> refresh.Produc
 
 def _review_names(tallies: DataFrame, catalog: DataFrame, ignored: DataFrame, lookups: Tables) -> _NameReview:
     spellings = tallies.groupBy("drug").agg(F.sum("n_mentions").alias("n_mentions"))
-    names = checkpoint(flag_ignored(flag_resolved(spellings, catalog), ignored))
-    return _NameReview(names, checkpoint(lookup_identifiers(names.where(_MISSING), lookups.name_registry)))
+    names = checkpoint(flag_ignored(flag_resolved(spellings, catalog, counted=True), ignored))
+    missing = lookup_identifiers(names.where(_MISSING).select("drug"), lookups.name_registry)
+    return _NameReview(names, checkpoint(missing))
 
 
 def _audit_urls(trials: DataFrame) -> DataFrame:
@@ -164,7 +165,8 @@ def _audit_types(trials: DataFrame, corrections: DataFrame) -> DataFrame:
 def _name_audits(catalog: DataFrame, review: _NameReview) -> dict[str, DataFrame]:
     collisions = audit.case_collisions(review.names).withColumn("spellings", F.array_join("spellings", "|"))
     return {
-        "case_collisions": collisions.orderBy(F.desc("n_spellings"), "lower_name"),
+        # A sort reads its input twice, first to choose its ranges.
+        "case_collisions": checkpoint(collisions).orderBy(F.desc("n_spellings"), "lower_name"),
         "mention_counts": audit.mention_counts(review.names, catalog).orderBy(F.desc("n_joined"), "drug"),
     }
 
